@@ -1,0 +1,44 @@
+"""Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _hadoop_path(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(path)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute location, scheme included, that Spark understands by a path."""
+    return _hadoop_path(spark, str(location))[1].toString()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may do without one."""
+    context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return configured
+    if context.master.startswith("local"):
+        return f"file:{tempfile.gettempdir()}"
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder that lasts until the application ends."""
+    filesystem, path = _hadoop_path(spark, f"{shared_root(spark)}/wattledger-{uuid.uuid4().hex}")
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return path.toString()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, by writing them to scratch space."""
+    location = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
