@@ -1,11 +1,15 @@
 """Compare Spark results with DuckDB's."""
 
 import math
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.catalog import find_queries
 from wattledger.sources.tables import SCHEMAS, table_path
 
 
@@ -17,6 +21,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def running_ahead(spark: SparkSession, data_dir: str, names: list[str]) -> Iterator[dict[str, Future]]:
+    """Compute queries as Arrow tables, a few at a time; on small tables one alone leaves most cores idle."""
+    queries, pool = find_queries(), ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name]) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls first."""
     found = map(tuple, (rows.select(*columns) if columns else rows).collect())

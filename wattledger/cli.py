@@ -23,7 +23,7 @@ def _read_rules(path: str) -> ImportRules:
 def _import_workbooks(spark: SparkSession, **options) -> None:
     for export in workbook_import.import_workbooks(spark, **options).toLocalIterator():
         if export.status == "ok":
-            print(f"{export.source_id} -> {export.output_path} ({export.line_count} lines)")
+            print(f"{export.source_id} -> {export.output_path.removeprefix('file:')} ({export.line_count} lines)")
         else:
             print(f"{export.source_id} rejected ({export.status}): {export.detail}")
 

@@ -200,8 +200,13 @@ postings AS (
            END AS split
     FROM contracts JOIN found USING (source_id, row_no)),
 allocations AS (
-    SELECT *, '{' || array_to_string([to_json(key_start || e.account_id) || ': ' || e.pct FOR e IN split], ', ') || '}'
-        AS allocation
+    SELECT *, '{' || array_to_string([
+        '"' || array_to_string([
+            if(letter < ' ', lower(to_json(letter)), to_json(letter)::VARCHAR)[2:-2]
+            FOR letter IN string_split(key_start || entry.account_id, '')
+        ], '') || '": ' || entry.pct
+        FOR entry IN split
+    ], ', ') || '}' AS allocation
     FROM postings),
 coded AS (SELECT * FROM allocations WHERE NOT is_edited),
 entries AS (
@@ -235,8 +240,13 @@ def sql_file(query: Callable) -> Path:
     return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
 
 
-def sql_for(query: Callable, rows: str = "contract_rows") -> str:
-    """A query's complete statement. With `rows='bound_rows'`, contracts are taken from the raw grids."""
+def with_definitions(statement: str, rows: str = "contract_rows") -> str:
+    """Make a statement complete. With `rows='bound_rows'`, contracts are taken from the raw grids."""
     input_rows = f"\ninput_rows AS (SELECT * FROM {rows})"
     definitions = ",".join([GRID_DEFINITIONS, CHART_DEFINITIONS, input_rows, CONTRACT_DEFINITIONS, POSTING_DEFINITIONS])
-    return f"WITH {definitions}\nSELECT * FROM (\n{sql_file(query).read_text(encoding='utf-8')})"
+    return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
+
+
+def sql_for(query: Callable, rows: str = "contract_rows") -> str:
+    """A query's complete statement."""
+    return with_definitions(sql_file(query).read_text(encoding="utf-8"), rows)

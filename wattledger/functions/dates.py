@@ -7,7 +7,7 @@ with `try_to_date` would raise and catch a JVM exception for every format that d
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions.text import as_column
+from wattledger.functions.columns import as_column
 
 # The years 1678 to 2261.
 _YEAR = r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
@@ -90,20 +90,27 @@ def _date_tokens(text: Column) -> Column:
     return F.trim(tokens)
 
 
+def _free_form_date(text: Column) -> Column:
+    iso = _date_tokens(text)
+    for form, rewriting in _FREE_FORMS:
+        # Tokens hold no hyphen, so later forms leave a rewritten date alone.
+        iso = F.regexp_replace(iso, rf"\A{form}\z", rewriting)
+    return F.regexp_extract(iso, r"\A\d+-\d+-\d+\z", 0).try_cast("date")
+
+
 def to_free_date(text: Column | str) -> Column:
     """Read what `to_date` reads, and also month names, partial or compact dates and day numbers.
 
     Day-first readings win, and a month, quarter or year alone stands for its first day.
     """
     text = as_column(text)
-    iso = _date_tokens(text)
-    for form, rewriting in _FREE_FORMS:
-        # Tokens hold no hyphen, so later forms leave a rewritten date alone.
-        iso = F.regexp_replace(iso, rf"\A{form}\z", rewriting)
+    # Inside `transform` the long chain of patterns stays out of the generated code, which it would
+    # make too large for the JVM to compile.
+    free_form = F.transform(F.array(text), _free_form_date)[0]
     return F.coalesce(
         to_date(text),
-        F.when(text.rlike(_DAY_NUMBER), F.date_add(F.lit(_DAY_ZERO), text.cast("int"))),
-        F.when(text.rlike(r"\d"), F.regexp_extract(iso, r"\A\d+-\d+-\d+\z", 0).try_cast("date")),
+        F.when(text.rlike(_DAY_NUMBER), F.date_add(F.lit(_DAY_ZERO), text.try_cast("int"))),
+        F.when(text.rlike(r"\d"), free_form),
     )
 
 

@@ -5,10 +5,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions.text import as_column, trimmed
+from wattledger.functions.columns import as_column
+from wattledger.functions.text import trimmed
 
 # A cast alone would also accept '12f', '0x1p3', 'inf' and 'nan'.
 _NUMBER = r"\A[+-]?(?:\d++[.,]?\d*+|[.,]\d++)(?:[eE][+-]?\d++)?\z"
+# The usual case, which cannot overflow.
+_ORDINARY_NUMBER = r"\A-?\d{1,99}+(?:[.,]\d*+)?\z"
 
 
 def finite(value: Column) -> Column:
@@ -19,7 +22,8 @@ def finite(value: Column) -> Column:
 def to_number(text: Column | str) -> Column:
     """Read a finite number with a decimal comma or dot; null otherwise, as for '1 200,00' or '12 €'."""
     text = as_column(text)
-    return finite(F.when(text.rlike(_NUMBER), F.replace(text, F.lit(","), F.lit(".")).cast("double")))
+    value = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
+    return F.when(text.rlike(_ORDINARY_NUMBER), value).when(text.rlike(_NUMBER), finite(value))
 
 
 def number_or_zero(text: Column | str) -> Column:

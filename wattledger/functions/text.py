@@ -10,11 +10,6 @@ from pyspark.sql.types import StringType
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def or_blank(text: Column | str) -> Column:
     """The text, or '' for null."""
     return F.coalesce(text, F.lit(""))
@@ -30,6 +25,11 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(or_blank(text), F.lit(WHITE_SPACE))
 
 
+def is_filled(text: Column | str) -> Column:
+    """Whether there is anything but white space; null for null. Cheaper than trimming both ends."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+
+
 def _fold_to_keys(texts: pa.Array) -> pa.Array:
     # Labels repeat heavily, so each distinct spelling in a batch is folded only once.
     encoded = texts.fill_null("").dictionary_encode()
@@ -60,9 +60,11 @@ def labelled(label: str, value: Column | str, unit: str = "") -> Column:
 
 def json_string(text: Column) -> Column:
     """Quote text for JSON. Non-ASCII stays as it is and hex escapes are in lower case."""
+    # Spark writes hex in upper case. Escaped backslashes stand aside as newlines while that is mended.
+    hex_escapes = [(f"\\u{code:04X}", f"\\u{code:04x}") for code in (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20))]
     escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-    for digit in "ABCDEF":
-        escaped = F.regexp_replace(escaped, rf"(?<!\\)((?:\\\\)*+\\u00[01]){digit}", f"$1{digit.lower()}")
+    for old, new in [("\\\\", "\n"), *hex_escapes, ("\n", "\\\\")]:
+        escaped = F.replace(escaped, F.lit(old), F.lit(new))
     quote = F.lit('"')
     return F.when(text.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(F.concat(quote, text, quote))
 

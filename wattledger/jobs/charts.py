@@ -1,7 +1,5 @@
 """Check and load the chart of analytic accounts, from workbooks or from a table."""
 
-import posixpath
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from wattledger.operators.accounts import AccountBook
 from wattledger.operators.chart import CHART_KEY, chart_index
 from wattledger.operators.grids import pick_cells
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.sources.folders import Folder, list_files
-from wattledger.sources.scratch import materialize, qualified
+from wattledger.sources.folders import Folder, list_files, one_file, split_location
+from wattledger.sources.scratch import materialize
 from wattledger.sources.stored import StoredTable
 from wattledger.sources.workbooks import file_verdicts, scan_sheets
 
@@ -45,12 +43,10 @@ def chart_rows(scanned: DataFrame) -> DataFrame:
 
 def read_chart_workbook(spark: SparkSession, location: str) -> DataFrame:
     """The rows of one chart workbook. Fails if it is absent, unreadable or lacks a required column."""
-    parent, name = posixpath.split(qualified(spark, location))
-    folder = Folder(parent)
-    if not folder.exists(name):
+    folder, name = split_location(spark, location)
+    if not folder.is_file(name):
         raise UnusableInputError(f"The chart {location} does not exist")
-    file = spark.range(1, numPartitions=1).select(F.lit(name).alias("source_id"), F.lit(name).alias("path"))
-    scanned = materialize(scan_sheets(file, sheet=None, folder=folder))
+    scanned = materialize(scan_sheets(one_file(spark, name), sheet=None, folder=folder))
     verdict = judge_charts(scanned).first()
     if verdict.missing_columns:
         raise MissingColumnsError(f"The chart {location}", verdict.missing_columns.split(","))
@@ -77,8 +73,7 @@ def load_chart_editions(spark: SparkSession, source: str, output: str) -> DataFr
     `source_id` is each edition's path. The others are listed with the reason in `<output>/rejected`.
     """
     folder = Folder.at(spark, source)
-    files = list_files(spark, folder).withColumn("source_id", F.col("path"))
-    scanned = materialize(scan_sheets(files, sheet=None, folder=folder))
+    scanned = materialize(scan_sheets(list_files(spark, folder), sheet=None, folder=folder))
     StoredTable(spark, f"{output}/rejected").replace(judge_charts(scanned).where(F.col("status") != "ok"))
     index = chart_index(chart_rows(scanned), edition=["source_id"])
     return StoredTable(spark, f"{output}/index").replace(index.select("source_id", *CHART_KEY, "account_id", "row_no"))

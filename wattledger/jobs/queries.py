@@ -51,7 +51,7 @@ def order_import_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every uploaded workbook into an import workbook, and read back the lines that were written."""
     archive, outbox = read_table(spark, data_dir, "export_files"), scratch_folder(spark)
-    report = workbook_import.import_workbooks(
+    workbook_import.import_workbooks(
         spark,
         restore(archive),
         restore_newest_chart(spark, data_dir),
@@ -59,8 +59,7 @@ def order_import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
         sheet=DEFAULT_RULES.upload_sheet,
         aliases=table_path(data_dir, "label_aliases"),
     )
-    lines = workbook_import.read_import_workbooks(report, Folder(outbox))
-    return by_upload(lines, archive, "line_pos", *IMPORT_COLUMNS)
+    return by_upload(workbook_import.read_import_workbooks(spark, outbox), archive, "line_pos", *IMPORT_COLUMNS)
 
 
 def order_import_copy_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.errors import UnusableInputError
 from wattledger.layout import IMPORT_COLUMNS, LINES_PER_CONTRACT, OUTPUT_SUFFIX
 from wattledger.operators.contracts import count_rows
 from wattledger.operators.grids import bind_headers, judge_headers
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.sources.folders import Folder, copy_files, list_files
+from wattledger.sources.folders import Folder, copy_files, list_files, one_file, split_location
 from wattledger.sources.scratch import materialize
 from wattledger.sources.stored import StoredTable
 from wattledger.sources.workbooks import file_verdicts, scan_sheets, sheet_grid
@@ -18,9 +19,15 @@ def output_name(file_name: Column | str) -> Column:
     return F.concat(F.regexp_replace(file_name, r"\.[^.]*\z", ""), F.lit(OUTPUT_SUFFIX))
 
 
-def list_uploads(spark: SparkSession, inbox: Folder) -> DataFrame:
-    """The files of a folder. A file's `source_id` is its path in the folder."""
-    return list_files(spark, inbox).withColumn("source_id", F.col("path"))
+def find_uploads(spark: SparkSession, source: str) -> tuple[Folder, DataFrame]:
+    """The inbox and its `list_files` for a folder, or for a single workbook."""
+    parent, name = split_location(spark, source)
+    if parent.is_file(name):
+        return parent, one_file(spark, name)
+    if not parent.exists(name):
+        raise UnusableInputError(f"{source} does not exist")
+    inbox = Folder.at(spark, source)
+    return inbox, list_files(spark, inbox)
 
 
 def judge_uploads(scanned: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
@@ -41,8 +48,8 @@ def judge_uploads(scanned: DataFrame, rules: ImportRules = DEFAULT_RULES) -> Dat
 
 def store_grids(spark: SparkSession, source: str, output: str, sheet: str = DEFAULT_RULES.upload_sheet) -> DataFrame:
     """Store one sheet of every workbook in a folder as a table of raw grids, and return it."""
-    inbox = Folder.at(spark, source)
-    return StoredTable(spark, output).replace(sheet_grid(scan_sheets(list_uploads(spark, inbox), sheet, inbox)))
+    inbox, files = find_uploads(spark, source)
+    return StoredTable(spark, output).replace(sheet_grid(scan_sheets(files, sheet, inbox)))
 
 
 def quarantine_uploads(
@@ -52,8 +59,8 @@ def quarantine_uploads(
 
     Returns all verdicts, which are also stored in `<output>/_report`.
     """
-    inbox = Folder.at(spark, source)
-    scanned = scan_sheets(list_uploads(spark, inbox), sheet or rules.upload_sheet, inbox)
+    inbox, files = find_uploads(spark, source)
+    scanned = scan_sheets(files, sheet or rules.upload_sheet, inbox)
     verdicts = StoredTable(spark, f"{output}/_report").replace(judge_uploads(scanned, rules))
     rejected = verdicts.where(F.col("status") != "ok").select(
         F.col("source_id").alias("path"), F.concat_ws("/", "status", "source_id").alias("new_path")

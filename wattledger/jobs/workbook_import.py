@@ -3,17 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.errors import UnusableInputError
 from wattledger.functions.text import or_blank
 from wattledger.jobs.charts import load_book
-from wattledger.jobs.uploads import judge_uploads, list_uploads, output_name
+from wattledger.jobs.uploads import find_uploads, judge_uploads, output_name
 from wattledger.layout import IMPORT_COLUMNS, IMPORT_HEADERS, LINES_PER_CONTRACT, OUTPUT_SUFFIX
 from wattledger.operators.accounts import AccountBook
 from wattledger.operators.contracts import keep_contracts
 from wattledger.operators.grids import bind_headers
 from wattledger.operators.lines import order_lines
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.sources.folders import Folder
+from wattledger.sources.folders import Folder, split_location
 from wattledger.sources.scratch import materialize
 from wattledger.sources.stored import StoredTable
 from wattledger.sources.workbooks import MAX_SHEET_LINES, scan_sheets, sheet_grid, write_sheets
@@ -33,21 +32,24 @@ def write_import_workbooks(
         return materialize(outcomes).select(
             "source_id",
             F.when(F.col("written"), "written").otherwise("too_large").alias("status"),
-            F.col("path").alias("output_path"),
+            F.concat(F.lit(f"{outbox.uri}/"), "path").alias("output_path"),
             "line_count",
             "header",
             F.col("control_total").alias("price_total"),
         )
 
 
-def read_import_workbooks(report: DataFrame, outbox: Folder) -> DataFrame:
-    """The lines in the workbooks that a report names, as the accounting system will see them."""
+def read_import_workbooks(spark: SparkSession, output: str) -> DataFrame:
+    """The lines in the workbooks that an output folder's report names, as the accounting system will see them."""
+    outbox = Folder.at(spark, output)
+    table = report_table(spark, outbox)
+    report = table.read() if table.exists() else spark.createDataFrame([], "source_id string, output_path string")
 
     def cell(position: int, name: str) -> Column:
         text = F.get("cells", position)
         return (text.cast("double") if name == "unit_price" else or_blank(text)).alias(name)
 
-    files = report.select("source_id", F.col("output_path").alias("path")).dropna()
+    files = report.select("source_id", outbox.relative("output_path")).dropna()
     lines = scan_sheets(files, sheet=None, folder=outbox, missing=()).where(F.col("row_no") > 1)
     cells = (cell(position, name) for position, name in enumerate(IMPORT_COLUMNS))
     return lines.select("source_id", (F.col("row_no") - 1).alias("line_pos"), *cells)
@@ -64,7 +66,7 @@ def _place_beside(files: DataFrame) -> DataFrame:
     Inputs whose names differ only in their extension would share that path, so they get a folder each.
     """
     beside = F.concat(F.regexp_replace("path", r"\.[^./]*\z", ""), F.lit(OUTPUT_SUFFIX))
-    files = materialize(files.withColumns({"beside": beside, "apart": own_folder_path()}))
+    files = files.withColumns({"beside": beside, "apart": own_folder_path()})
     inputs = files.join(files.select(F.explode(F.array("beside", "apart")).alias("path")), "path", "left_anti")
     shared = inputs.groupBy("beside").count().where(F.col("count") > 1)
     output_path = F.when(F.isnull("count"), F.col("beside")).otherwise(F.col("apart"))
@@ -78,6 +80,8 @@ def transform_uploads(files: DataFrame, inbox: Folder, outbox: Folder, book: Acc
     `price_total` of those that were written.
     """
     rules = book.rules
+    # A folder may change while the job runs, so its listing is fixed first.
+    files = materialize(files)
     scanned = materialize(scan_sheets(files, sheet, inbox))
     verdicts = judge_uploads(scanned, rules)
     paths = files.select("source_id", F.col("output_path").alias("path"))
@@ -106,16 +110,23 @@ def import_workbooks(
     aliases: str | None = None,
     rules: ImportRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Transform every export workbook under the folder `source`, and return the stored report.
+    """Transform the workbook `source`, or every one under that folder, and return the stored report.
 
-    `sheet` defaults to the working copy. Without `output`, each workbook is written beside its
-    input. A rejected export is reported with its reason and stops no other.
+    `sheet` defaults to the working copy. `output` is a folder, or for a single workbook may be the
+    .xlsx file to write; without it, each result is written beside its input. A rejected export is
+    reported with its reason and stops no other.
     """
+    inbox, files = find_uploads(spark, source)
     book = load_book(spark, chart, aliases, rules)
-    inbox, outbox = Folder.at(spark, source), Folder.at(spark, output or source)
-    if not inbox.exists():
-        raise UnusableInputError(f"The folder {source} does not exist")
-    files = list_uploads(spark, inbox)
-    files = _place_beside(files) if outbox == inbox else files.withColumn("output_path", own_folder_path())
+    outbox = Folder.at(spark, output) if output else inbox
+    is_single_workbook = inbox != Folder.at(spark, source)
+    if outbox == inbox:
+        files = _place_beside(files)
+    elif is_single_workbook and outbox.uri.lower().endswith(".xlsx"):
+        outbox, name = split_location(spark, output)
+        files = files.withColumn("output_path", F.lit(name))
+    else:
+        is_own_output = F.concat(F.lit(f"{inbox.uri}/"), "path").startswith(f"{outbox.uri}/")
+        files = files.where(~is_own_output).withColumn("output_path", own_folder_path())
     report = transform_uploads(files, inbox, outbox, book, sheet or rules.working_sheet)
     return report_table(spark, outbox).replace(report)

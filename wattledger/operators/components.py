@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.lookups import hash_part, join_short_rows
+from wattledger.operators.lookups import join_short_rows
 from wattledger.operators.ordered import overall, with_group_totals
+from wattledger.operators.partitions import hash_part
 from wattledger.sources.scratch import materialize
 
 MAX_EDGES_IN_MEMORY = 2_000_000

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import MissingColumnsError
 from wattledger.functions import terms
-from wattledger.functions.text import non_blank, trimmed
+from wattledger.functions.columns import computed_once
+from wattledger.functions.text import is_filled, trimmed
 from wattledger.layout import CONTENT_FIELDS, FIELDS, REQUIRED_FIELDS
 from wattledger.operators.lookups import join_short_rows
 from wattledger.operators.ordered import last_before, overall, sum_before, with_running
@@ -34,9 +35,10 @@ def require_columns(table: DataFrame, required: Sequence[str], what: str) -> Dat
 
 def standard_fields(rows: DataFrame) -> DataFrame:
     """Reduce a table to its row key and the 14 fields as text; absent optional fields are null."""
-    present = set(require_columns(rows, [*ROW_KEY, *REQUIRED_FIELDS], "The export table").columns)
-    fields = ((F.col(field) if field in present else F.lit(None)).cast("string").alias(field) for field in FIELDS)
-    return rows.select(*ROW_KEY, *fields)
+    types = dict(require_columns(rows, [*ROW_KEY, *REQUIRED_FIELDS], "The export table").dtypes)
+    others = (field for field in FIELDS if types.get(field) != "string")
+    as_text = {field: (F.col(field) if field in types else F.lit(None)).cast("string") for field in others}
+    return rows.withColumns(as_text).select(*ROW_KEY, *FIELDS)
 
 
 def trim_fields(rows: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -46,7 +48,7 @@ def trim_fields(rows: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
 
 def has_content() -> Column:
     """Whether a row names anything: a party, a product, a meter or a sum."""
-    return reduce(operator.or_, (trimmed(field) != "" for field in CONTENT_FIELDS))
+    return reduce(operator.or_, map(is_filled, CONTENT_FIELDS))
 
 
 def drop_blank_rows(rows: DataFrame) -> DataFrame:
@@ -81,20 +83,21 @@ def number_rows(rows: DataFrame, rules: ImportRules = DEFAULT_RULES, exports: Da
     row per export, only those exports are kept and its columns are added.
     """
     placed = with_running(
-        with_row_block(drop_blank_rows(rows)),
+        trim_fields(with_row_block(drop_blank_rows(rows)), ["client"]),
         group=["source_id"],
         block="row_block",
         order=["row_no"],
         columns={
             "rows_before": sum_before(F.lit(1)),
             "filled_rows": overall(F.sum, F.lit(1)),
-            "previous_client": last_before(non_blank(trimmed("client"))),
+            "previous_client": last_before(F.when(F.col("client") != "", F.col("client"))),
         },
         attributes=exports,
     )
     filled_rows = F.col("filled_rows")
     places = {"contract_no": F.col("rows_before") + 1, "contract_count": filled_rows - _footer_size(filled_rows, rules)}
-    return trim_fields(placed.withColumns(places).drop("rows_before", "filled_rows"))
+    texts = {field: trimmed(field) for field in FIELDS if field != "client"}
+    return placed.withColumns({**texts, **places}).drop("rows_before", "filled_rows")
 
 
 def is_footer() -> Column:
@@ -123,4 +126,4 @@ def count_rows(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame
 
 def with_deal(contracts: DataFrame, *columns: Column | str) -> DataFrame:
     """Select `meter`, `start_date` and `columns` from the contracts that have both."""
-    return contracts.select(terms.meter(), terms.start_date(), *columns).dropna(subset=terms.DEAL)
+    return contracts.select(computed_once(terms.meter(), terms.start_date(), *columns)).dropna(subset=terms.DEAL)

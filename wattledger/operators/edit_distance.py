@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.lookups import hash_part, join_short_rows
+from wattledger.operators.lookups import join_short_rows
+from wattledger.operators.partitions import hash_part, spread
 from wattledger.sources.scratch import materialize
 
 # A bucket is compared once that takes no more than this per member, and it has no more members than this.
@@ -39,29 +40,29 @@ def _entries(texts: DataFrame, within: Sequence[str], is_probe: bool, excesses:
 
 def _split(entries: DataFrame, edits: int) -> DataFrame:
     """Move each entry to the buckets of its segments, leaving in `rest` what lies around the segment."""
-    rest, size, excess = F.col("rest"), F.col("size"), F.col("excess")
-    cuts = [F.floor(size * segment / (edits + 1)).cast("int") for segment in range(edits + 2)]
-
-    def child(segment: int, shift: Column) -> Column:
-        start, end = cuts[segment] + shift, cuts[segment + 1] + shift
-        moved = F.struct(
-            F.xxhash64("bucket", F.lit(segment), rest.substr(start + 1, end - start)).alias("bucket"),
-            F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
-            (size - end + start).alias("size"),
-            F.lit(segment).alias("segment"),
-        )
-        in_reach = (F.abs(excess - shift) <= edits - segment) & (start >= 0) & (end <= size + excess)
-        return F.when(in_reach & (F.col("is_probe") | (shift == 0)), moved)
-
-    children = [child(segment, F.lit(shift)) for segment in range(edits) for shift in range(-segment, segment + 1)]
-    ends = {"head": F.xxhash64(F.left(rest, cuts[1])), "tail": F.xxhash64(F.right(rest, size - cuts[edits]))}
+    rest, size, excess, segment, shift, start, length = map(
+        F.col, ("rest", "size", "excess", "segment", "shift", "start", "length")
+    )
+
+    def cut(number: Column | int) -> Column:
+        return F.floor(size * number / (edits + 1)).cast("int")
+
+    # Some intact segment has no more edits before it than segments, and likewise after it.
+    reach = F.when(F.col("is_probe"), segment).otherwise(0)
+    in_reach = (F.abs(excess - shift) <= edits - segment) & (start >= 0) & (start + length <= size + excess)
+    moved = {
+        "bucket": F.xxhash64("bucket", segment, rest.substr(start + 1, length)),
+        "rest": F.concat(F.left(rest, start), F.substr(rest, start + length + 1)),
+        "size": size - length,
+        "head": F.xxhash64(F.left(rest, cut(1))),
+        "tail": F.xxhash64(F.right(rest, size - cut(edits))),
+    }
     return (
-        entries.withColumns(ends)
-        .withColumn("child", F.explode(F.array_distinct(F.array(*children, child(edits, excess)))))
-        .where(F.col("child").isNotNull())
-        .drop("bucket", "rest", "size", "segment")
-        .select("*", "child.*")
-        .drop("child")
+        entries.withColumn("segment", F.explode(F.lit(list(range(edits + 1)))))
+        .withColumn("shift", F.explode(F.sequence(-reach, reach)))
+        .withColumns({"start": cut(segment) + shift, "length": cut(segment + 1) - cut(segment)})
+        .where(in_reach)
+        .withColumns(moved)
     )
 
 
@@ -82,13 +83,13 @@ def _crowded_buckets(entries: DataFrame, edits: int, max_checks: int) -> DataFra
 
 def _close_pairs(entries: DataFrame, within: Sequence[str], edits: int, max_checks: int) -> DataFrame:
     settled = []
-    entries = materialize(entries.withColumn("part", hash_part("text")))
+    entries = materialize(spread(entries, "text").withColumn("part", hash_part("text")))
     while not entries.isEmpty():
         split = _split(entries, edits)
         crowded = materialize(_crowded_buckets(split, edits, max_checks))
         marked = join_short_rows(split, crowded, ["bucket"], "part", "left")
         settled.append(marked.where(F.isnull("covered")))
-        entries = materialize(marked.where(~F.col("covered")).drop("covered"))
+        entries = materialize(spread(marked.where(~F.col("covered")).select(*entries.columns), "text").distinct())
 
     columns = [*within, "bucket", "text", "parity"]
     small = reduce(DataFrame.union, (level.select(*columns, "is_probe") for level in [entries, *settled]))

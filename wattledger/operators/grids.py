@@ -8,6 +8,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import computed_once
 from wattledger.layout import FIELDS, HEADER_FIELDS, REQUIRED_FIELDS
 from wattledger.operators.contracts import ROW_KEY, join_exports
 from wattledger.rules import DEFAULT_RULES, ImportRules
@@ -67,7 +68,7 @@ def pick_cells(body: DataFrame, positions: DataFrame) -> DataFrame:
     """Replace each column of `positions`, a table of one row per export, by the cell found there."""
     names = [name for name in positions.columns if name != "source_id"]
     cells = (F.get("cells", F.col(name) - 1).alias(name) for name in names)
-    return join_exports(body, positions).select(*ROW_KEY, "row_block", *cells)
+    return join_exports(body, positions).select(*ROW_KEY, "row_block", computed_once(*cells))
 
 
 def bind_headers(grid: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:

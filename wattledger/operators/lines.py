@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import allocation, terms
+from wattledger.functions.columns import computed_once
 from wattledger.functions.dates import day_first_text
 from wattledger.functions.numbers import french_decimal, to_share, whole_percent
 from wattledger.functions.text import labelled
@@ -79,18 +80,19 @@ def order_lines(contracts: DataFrame, book: AccountBook, *carried: str) -> DataF
     The client is shown only where it changes, which is how the accounting system tells where a
     sales order starts. `carried` names contract columns to repeat on both lines.
     """
-    product, note = {**product_line(), "client": terms.shown_client()}, note_line()
-    is_product = F.col("line_no") == 0
 
-    def cell(name: str) -> Column:
-        empty = F.lit(None if name == "unit_price" else "")
-        return F.when(is_product, product.get(name, empty)).otherwise(note.get(name, empty)).alias(name)
+    def line(line_no: int, filled: dict[str, Column]) -> Column:
+        cells = {**dict.fromkeys(IMPORT_COLUMNS, F.lit("")), "unit_price": F.lit(None).cast("double"), **filled}
+        return F.struct(F.lit(line_no).alias("line_no"), *(cell.alias(name) for name, cell in cells.items()))
 
+    place = [*carried, *ROW_KEY, "contract_no"]
+    billing = [terms.shown_client().alias("client"), "share", "unit_price", *book.rules.field_plans]
+    noted = contracts.select("*", terms.mwh()).select(computed_once(*place, *billing, line(1, note_line()).alias("note")))
     line_pos = (F.col("contract_no") - 1) * LINES_PER_CONTRACT + F.col("line_no") + 1
     return (
-        allocate(contracts.select("*", terms.mwh()), book)
-        .withColumn("line_no", F.explode(F.lit([0, 1])))
-        .select(*carried, *ROW_KEY, "line_no", line_pos.alias("line_pos"), *map(cell, IMPORT_COLUMNS))
+        allocate(noted, book)
+        .select(*place, F.inline(F.array(line(0, product_line()), "note")))
+        .select(*carried, *ROW_KEY, "line_no", line_pos.alias("line_pos"), *IMPORT_COLUMNS)
     )
 
 

@@ -11,7 +11,6 @@ from wattledger.sources.scratch import materialize
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 64
-HASH_PARTS = 1024
 
 
 @dataclass(frozen=True)
@@ -56,8 +55,3 @@ def join_short_rows(rows: DataFrame, table: DataFrame, on: Sequence[str], part:
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
     return spread_join(rows, table, on, part, how)
-
-
-def hash_part(*columns: str) -> Column:
-    """A `part` for rows that have no natural blocks."""
-    return F.pmod(F.xxhash64(*columns), F.lit(HASH_PARTS))

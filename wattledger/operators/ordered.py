@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.operators.lookups import hash_part
+from wattledger.operators.partitions import hash_part
 
 
 class Running(NamedTuple):

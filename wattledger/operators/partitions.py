@@ -1,0 +1,18 @@
+"""Dealing rows out to tasks."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+HASH_PARTS = 1024
+
+
+def hash_part(*columns: str) -> Column:
+    """One of `HASH_PARTS` parts, for splitting a group that has no natural blocks. Retries give the same part."""
+    return F.pmod(F.xxhash64(*columns), F.lit(HASH_PARTS))
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal small rows that stand for much work out to all tasks. Spark would size tasks by their bytes."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, by)

@@ -11,8 +11,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.lookups import HASH_PARTS, hash_part, join_short_rows
+from wattledger.operators.lookups import join_short_rows
 from wattledger.operators.ordered import overall, sum_before, with_group_totals, with_running
+from wattledger.operators.partitions import HASH_PARTS, hash_part
 from wattledger.sources.scratch import materialize
 
 TILE_ROWS = 256

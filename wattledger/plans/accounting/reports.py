@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import allocation, terms
+from wattledger.functions.columns import computed_once
 from wattledger.functions.text import names_where
 from wattledger.operators.accounts import AccountBook
 from wattledger.operators.chart import MISSING_ID
@@ -86,6 +87,6 @@ def changed_allocations(contracts: DataFrame, old_book: AccountBook, new_book: A
     before = allocate(contracts, old_book).withColumn("old_allocation", text)
     return (
         new_book.with_codes(before)
-        .select(*ROW_KEY, "old_allocation", text.alias("new_allocation"), terms.amount())
+        .select(computed_once(*ROW_KEY, "old_allocation", text.alias("new_allocation"), terms.amount()))
         .where(F.col("old_allocation") != F.col("new_allocation"))
     )

@@ -75,8 +75,8 @@ def customer_segments(contracts: DataFrame, segments: int = 5, seed: int = 1) ->
     )
     # The upper limit keeps a sum that overflowed to infinity from spoiling every distance.
     logs = [F.log1p(F.greatest(F.least(measure, F.lit(1e308)), F.lit(0.0))) for measure in SEGMENT_MEASURES]
-    size, means, spreads = customers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    if size == 0:
+    means, spreads = customers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    if not any(spreads):
         return customers.withColumn("segment", F.lit(0))
 
     scaled = ((log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads))

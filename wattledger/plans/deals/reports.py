@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import terms
+from wattledger.functions.columns import computed_once
 from wattledger.functions.numbers import number_or_zero
 from wattledger.functions.text import name_list
 from wattledger.layout import FIELDS
@@ -60,10 +61,11 @@ def overlapping_deals(contracts: DataFrame) -> DataFrame:
 
 def renewals_due(contracts: DataFrame, today: date) -> DataFrame:
     """Meters whose latest contract ends within a year from `today`."""
-    latest = F.max(F.struct("end_date", *ROW_KEY, "account_name", "seller", "unit_price")).alias("latest")
+    details = [*ROW_KEY, "account_name", "seller", "unit_price"]
+    latest = F.max(F.struct("end_date", *details)).alias("latest")
     days_left = F.datediff("end_date", F.lit(today)).alias("days_left")
     return (
-        contracts.select("*", terms.meter(), terms.end_date())
+        contracts.select(computed_once(terms.meter(), terms.end_date(), *details))
         .where(F.col("meter").isNotNull() & (F.col("end_date") >= today))
         .groupBy("meter")
         .agg(latest)

@@ -104,11 +104,12 @@ def commission_accrual(contracts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("contracts"), F.sum("amount").alias("amount"))
     )
     first_month = F.trunc("start_date", "month")
-    month_offsets = F.sequence(F.lit(0), F.months_between(F.trunc("end_date", "month"), first_month).cast("int"))
+    later_months = F.months_between(F.trunc("end_date", "month"), first_month).cast("int")
     days_in_month = F.datediff(F.least("end_date", F.last_day("month")), F.greatest("start_date", "month")) + 1
     earned = F.col("amount") * days_in_month / (F.datediff("end_date", "start_date") + 1)
     return (
-        periods.withColumn("offset", F.explode(month_offsets))
+        periods.withColumn("later_months", later_months)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "later_months")))
         .withColumn("month", F.add_months(first_month, F.col("offset")))
         .groupBy("product_key", "month")
         .agg(F.sum("contracts").alias("active_count"), F.sum(earned).alias("accrued"))

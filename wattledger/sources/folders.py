@@ -15,9 +15,10 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.operators.partitions import spread
 from wattledger.sources.scratch import qualified
 
 _ENTRY = pa.schema([("path", pa.string()), ("size", pa.int64())])
@@ -48,11 +49,20 @@ class Folder:
         filesystem, root = self._opened
         return filesystem, posixpath.join(root, *path)
 
+    def relative(self, uri: str) -> Column:
+        """The `path` in this folder of a column of full locations."""
+        return F.substr(uri, F.lit(len(self.uri) + 2)).alias("path")
+
     def exists(self, path: str = "") -> bool:
         """Whether there is a file or folder at `path`."""
         filesystem, location = self._locate(path)
         return filesystem.get_file_info(location).type != fs.FileType.NotFound
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file at `path`."""
+        filesystem, location = self._locate(path)
+        return filesystem.get_file_info(location).is_file
+
     def entries(self, path: str = "", recursive: bool = False) -> list[dict]:
         """The `path` and `size` (None for a folder) of what lies in `path`.
 
@@ -94,15 +104,22 @@ class Folder:
             filesystem.delete_dir(location)
 
 
-def spread(files: DataFrame, by: str) -> DataFrame:
-    """Deal files out to all tasks. Left to itself, Spark would size tasks by the bytes of the paths."""
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(tasks, by)
+def split_location(spark: SparkSession, location: str) -> tuple[Folder, str]:
+    """The folder that holds `location`, and its name there."""
+    parent, name = posixpath.split(qualified(spark, location))
+    return Folder(parent), name
+
+
+def one_file(spark: SparkSession, path: str) -> DataFrame:
+    """A listing of a single file."""
+    return spark.range(1, numPartitions=1).select(F.lit(path).alias("source_id"), F.lit(path).alias("path"))
 
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The `path` and `size` of every file at any depth. Subfolders are walked in parallel."""
+    """The `path` and `size` of every file at any depth, with the path again as its `source_id`.
+
+    Subfolders are walked in parallel.
+    """
 
     def top_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
@@ -115,7 +132,8 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(folder.entries(subfolder, recursive=True), batch.schema)
 
     entries = spark.range(1, numPartitions=1).mapInArrow(top_level, _ENTRY_DDL)
-    return spread(entries, "path").mapInArrow(walk, _ENTRY_DDL).where(F.col("size").isNotNull())
+    files = spread(entries, "path").mapInArrow(walk, _ENTRY_DDL).dropna(subset="size")
+    return files.withColumn("source_id", F.col("path"))
 
 
 def write_files(files: DataFrame, folder: Folder) -> None:

@@ -5,6 +5,7 @@ in place. Nothing is overwritten or deleted, so a reader always sees one complet
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -17,6 +18,7 @@ from wattledger.sources.folders import Folder
 from wattledger.sources.scratch import materialize
 
 _MANIFEST = "_manifest.json"
+_PART_NAME = re.compile("rows-[0-9a-f]{32}")
 
 
 class StoredTable:
@@ -51,8 +53,8 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders of older versions and unfinished writes, for a retention job to clear."""
-        current = self._manifest()["parts"]
-        return [f"{self.folder.uri}/{entry['path']}" for entry in self.folder.entries() if entry["path"] not in current]
+        parts = {entry["path"] for entry in self.folder.entries() if _PART_NAME.fullmatch(entry["path"])}
+        return [f"{self.folder.uri}/{part}" for part in sorted(parts.difference(self._manifest()["parts"]))]
 
     def _manifest(self) -> dict:
         return json.loads(self.folder.read(_MANIFEST)) if self.exists() else {"batch_no": -1, "parts": []}

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattledger.sources.folders import Folder, spread
+from wattledger.operators.partitions import spread
+from wattledger.sources.folders import Folder
 from wattledger.sources.xlsx_reader import MAX_ROWS, Workbook
 from wattledger.sources.xlsx_writer import encode_sheet
 

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wattledger.sources.folders import Folder
 from wattledger.sources.scratch import scratch_folder
@@ -20,7 +21,7 @@ def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch:
     return keep_old_files(reader).parquet(folder)
 
 
-def keep_old_files(reader):
+def keep_old_files(reader: DataStreamReader) -> DataStreamReader:
     """By default Spark ignores a file that arrives with a time stamp over a week old."""
     return reader.option("maxFileAge", "36500d")
 
@@ -34,4 +35,6 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     landing = Folder(f"{scratch_folder(spark)}/{table}")
     rows.withColumn("wave", F.pmod(F.hash(*rows.columns), F.lit(batches))).write.parquet(landing.uri, partitionBy="wave")
     file_count = sum(entry["size"] is not None for entry in landing.entries(recursive=True))
+    if file_count == 0:
+        rows.write.parquet(f"{landing.uri}/empty")
     return table_stream(spark, landing.uri, table, math.ceil(file_count / batches))

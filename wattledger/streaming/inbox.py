@@ -8,7 +8,6 @@ from wattledger.jobs.charts import load_book
 from wattledger.jobs.workbook_import import own_folder_path, report_table, transform_uploads
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.sources.folders import Folder, list_files
-from wattledger.sources.scratch import materialize
 from wattledger.streaming.feeds import keep_old_files
 from wattledger.streaming.sinks import start
 
@@ -42,11 +41,11 @@ def watch_inbox(
             return
         # A zero-byte file starts a batch but gives it no row, so those are found by listing.
         empty = list_files(arrived.sparkSession, inbox).where(F.col("size") == 0).select("path")
-        paths = arrived.select(F.substr("path", F.lit(len(inbox.uri) + 2)).alias("path")).union(empty)
+        paths = arrived.select(inbox.relative("path")).union(empty)
         files = paths.withColumns({"source_id": F.col("path"), "output_path": own_folder_path()})
         if report.exists():
             files = files.join(report.read(), "source_id", "left_anti")
-        report.append(batch_no, transform_uploads(materialize(files), inbox, outbox, book, sheet or rules.upload_sheet))
+        report.append(batch_no, transform_uploads(files, inbox, outbox, book, sheet or rules.upload_sheet))
 
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     landed = keep_old_files(reader).load(inbox.uri, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)

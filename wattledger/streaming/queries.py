@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs.queries import by_upload, restore_newest_chart
-from wattledger.jobs.workbook_import import read_import_workbooks, report_table
+from wattledger.jobs.workbook_import import read_import_workbooks
 from wattledger.layout import IMPORT_COLUMNS
 from wattledger.ledger import Ledger
 from wattledger.sources.archive import restore
-from wattledger.sources.folders import Folder
 from wattledger.sources.scratch import scratch_folder
 from wattledger.sources.stored import KeyedTable
 from wattledger.sources.tables import read_table, table_path
@@ -27,11 +26,10 @@ def _final_totals(totals: DataFrame, *key: str) -> DataFrame:
 
 def order_import_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform each upload as it lands in a folder, and read back the lines that were written."""
-    archive, outbox = read_table(spark, data_dir, "export_files"), Folder(scratch_folder(spark))
+    archive, outbox = read_table(spark, data_dir, "export_files"), scratch_folder(spark)
     chart, aliases = restore_newest_chart(spark, data_dir), table_path(data_dir, "label_aliases")
-    watch_inbox(spark, restore(archive), chart, outbox.uri, aliases=aliases).awaitTermination()
-    lines = read_import_workbooks(report_table(spark, outbox).read(), outbox)
-    return by_upload(lines, archive, "line_pos", *IMPORT_COLUMNS)
+    watch_inbox(spark, restore(archive), chart, outbox, aliases=aliases).awaitTermination()
+    return by_upload(read_import_workbooks(spark, outbox), archive, "line_pos", *IMPORT_COLUMNS)
 
 
 def order_lines_row_stream(spark: SparkSession, data_dir: str) -> DataFrame:
