@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import tuples
-from wattledger.sources import scratch
+from wattledger.sources import scratch, stored
 from wattledger.sources.archive import restore
 from wattledger.sources.folders import Folder, list_files
 from wattledger.sources.stored import KeyedTable, StoredTable
@@ -30,8 +30,9 @@ def test_a_failed_write_leaves_the_table_and_its_neighbours_as_they_were(spark,
 
 
 @pytest.mark.parametrize("spread", [False, True])
-def test_batches_replace_their_keys_through_replays_and_compaction(spark, tmp_path, spread):
-    table = KeyedTable(spark, str(tmp_path), ["key"], spread_by=F.col("value") % 2 if spread else None, max_parts=3)
+def test_batches_replace_their_keys_through_replays_and_compaction(spark, tmp_path, monkeypatch, spread):
+    monkeypatch.setattr(stored, "PARTS_PER_FOLD", 2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], spread_by=F.col("value") % 2 if spread else None)
 
     def apply(batch_no: int, rows: list[tuple], cleared: str = "") -> list[tuple]:
         keys = spark.createDataFrame(zip(cleared), "key string")
@@ -43,7 +44,11 @@ def test_batches_replace_their_keys_through_replays_and_compaction(spark, tmp_pa
     assert apply(2, [("c", 99)]) == apply(1, [("c", 99)]) == [("a", 5), ("c", 4)]
     assert apply(3, [("a", 6), ("a", 7)]) == [("a", 6), ("a", 7), ("c", 4)]
     assert apply(4, [("b", 8)], cleared="c") == [("a", 6), ("a", 7), ("b", 8)]
-    assert len(table.superseded()) == 3
+    assert apply(5, [], cleared="a") == [("b", 8)]
+    assert apply(6, [("d", 9)]) == [("b", 8), ("d", 9)]
+    # Batches 5 and 6 are folded on their own, and must go on hiding the older rows of key "a".
+    assert apply(7, [("d", 10)]) == [("b", 8), ("d", 10)]
+    assert len(list(tmp_path.glob("rows-*"))) - len(table.superseded()) == 3
 
 
 def test_archived_uploads_cannot_escape_or_hide_in_their_folder(spark):

@@ -79,7 +79,8 @@ def test_a_folder_is_imported_and_a_rerun_mends_its_output(spark, tmp_path, char
         ("sud é/Contrats.xlsx", "ok", "", 12, 1319.5),
         ("vide.xlsx", "empty_file", "", None, None),
     ]
-    lines = workbook_import.read_import_workbooks(spark, str(outbox)).where(F.col("source_id") == "nord/Contrats.xlsx")
+    worked = report.where(F.col("source_id") == "nord/Contrats.xlsx")
+    lines = workbook_import.read_import_workbooks(worked, Folder.at(spark, outbox))
     assert [line[1:] for line in tuples(lines, "line_pos", *IMPORT_COLUMNS)] == worked_lines()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import terms
 from wattledger.operators.accounts import AccountBook
 from wattledger.operators.chart import CHART_KEY, edit_states, initial_states, latest_states, live_labels
-from wattledger.operators.contracts import ROW_KEY, join_exports, keep_contracts, row_block, with_deal
+from wattledger.operators.contracts import ROW_KEY, keep_contracts, row_block, rows_of, with_deal
 from wattledger.operators.deliveries import EXPORT_ORDER, deliveries, newest_versions
 from wattledger.operators.lines import order_lines
 from wattledger.rules import DEFAULT_RULES, ImportRules
@@ -23,11 +23,6 @@ def in_batches(rows: DataFrame, order: Column, count: int) -> Iterator[tuple[int
     return ((batch_no, rows.where(batch == batch_no)) for batch_no in range(1, count + 1))
 
 
-def _contracts_of(rows: DataFrame, exports: DataFrame, rules: ImportRules) -> DataFrame:
-    """The contracts of some exports, whose rows are picked out before anything is sorted."""
-    return keep_contracts(join_exports(rows, exports.select("source_id")), rules, exports)
-
-
 class CurrentOrderLines:
     """The order lines of the newest export of each `file_path`."""
 
@@ -50,7 +45,7 @@ class CurrentOrderLines:
             is_newer = F.isnull("stored") | (F.struct(*EXPORT_ORDER) > F.col("stored"))
             arrived = arrived.join(stored, "file_path", "left").where(is_newer).drop("stored")
         arrived = materialize(arrived)
-        lines = order_lines(_contracts_of(rows, arrived, self.book.rules), self.book, "file_path")
+        lines = order_lines(keep_contracts(rows_of(rows, arrived), self.book.rules, arrived), self.book, "file_path")
         self.lines.upsert(batch_no, lines, cleared=arrived)
         self.versions.upsert(batch_no, arrived)
 
@@ -84,8 +79,9 @@ class DealRegister:
         arrived = deliveries(log).select(*EXPORT_ORDER)
         if self.merged_exports.exists():
             arrived = arrived.join(self.merged_exports.read(), "source_id", "left_anti")
+        arrived = materialize(arrived)
         sightings = with_deal(
-            _contracts_of(rows, arrived, self.rules),
+            keep_contracts(rows_of(rows, arrived), self.rules, arrived),
             "export_time",
             *ROW_KEY,
             "account_name",

@@ -1,11 +1,11 @@
 """The batch jobs run on one folder of input tables. Each writes to scratch space and returns what it wrote."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import UnusableInputError
 from wattledger.jobs import charts, merges, table_import, uploads, workbook_import
-from wattledger.layout import IMPORT_COLUMNS, OUTPUT_SUFFIX
+from wattledger.layout import OUTPUT_SUFFIX
 from wattledger.ledger import Ledger
 from wattledger.operators.ordered import hour_block
 from wattledger.rules import DEFAULT_RULES
@@ -30,12 +30,20 @@ def restore_newest_chart(spark: SparkSession, data_dir: str) -> str:
     return f"{restore(edition.withColumn('file_name', F.lit('chart.xlsx')), 'chart_id')}/{best.chart_id}/chart.xlsx"
 
 
-def by_upload(results: DataFrame, archive: DataFrame, *columns: Column | str) -> DataFrame:
-    """Results on restored files, under the `source_id` and `output_name` of their archived upload."""
-    named = results.withColumn("source_id", archive_id()).join(archive.select("source_id", "file_name"), "source_id")
+def _by_upload(report: DataFrame, archive: DataFrame, *columns: str) -> DataFrame:
+    """A report on restored files, under the `source_id` and `output_name` of their archived upload."""
+    named = report.withColumn("source_id", archive_id()).join(archive.select("source_id", "file_name"), "source_id")
     return named.select("source_id", uploads.output_name("file_name").alias("output_name"), *columns)
 
 
+def written_lines(archive: DataFrame, output: str) -> DataFrame:
+    """Read back the workbooks that were written to `output` for the uploads of an archive."""
+    spark, outbox = archive.sparkSession, Folder(output)
+    table = workbook_import.report_table(spark, outbox)
+    report = table.read() if table.exists() else spark.createDataFrame([], "source_id string, output_path string")
+    return workbook_import.read_import_workbooks(_by_upload(report, archive, "output_path"), outbox)
+
+
 def order_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn export rows into ordered product and note lines, each commission split between accounts."""
     source, chart, aliases = (table_path(data_dir, n) for n in ("contract_rows", "chart_accounts", "label_aliases"))
@@ -59,7 +67,7 @@ def order_import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
         sheet=DEFAULT_RULES.upload_sheet,
         aliases=table_path(data_dir, "label_aliases"),
     )
-    return by_upload(workbook_import.read_import_workbooks(spark, outbox), archive, "line_pos", *IMPORT_COLUMNS)
+    return written_lines(archive, outbox)
 
 
 def order_import_copy_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +76,7 @@ def order_import_copy_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     report = workbook_import.import_workbooks(
         spark, restore(archive), restore_newest_chart(spark, data_dir), aliases=table_path(data_dir, "label_aliases")
     )
-    return by_upload(report.where(F.col("status") == "ok"), archive, "line_count", "price_total")
+    return _by_upload(report.where(F.col("status") == "ok"), archive, "line_count", "price_total")
 
 
 def write_import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,20 +39,18 @@ def write_import_workbooks(
         )
 
 
-def read_import_workbooks(spark: SparkSession, output: str) -> DataFrame:
-    """The lines in the workbooks that an output folder's report names, as the accounting system will see them."""
-    outbox = Folder.at(spark, output)
-    table = report_table(spark, outbox)
-    report = table.read() if table.exists() else spark.createDataFrame([], "source_id string, output_path string")
+def read_import_workbooks(written: DataFrame, outbox: Folder) -> DataFrame:
+    """The lines in the workbook at each row's `output_path`, after that row's other columns."""
 
     def cell(position: int, name: str) -> Column:
         text = F.get("cells", position)
         return (text.cast("double") if name == "unit_price" else or_blank(text)).alias(name)
 
-    files = report.select("source_id", outbox.relative("output_path")).dropna()
+    identity = F.struct(*written.drop("output_path").columns).alias("source_id")
+    files = written.dropna(subset="output_path").select(identity, outbox.relative("output_path"))
     lines = scan_sheets(files, sheet=None, folder=outbox, missing=()).where(F.col("row_no") > 1)
     cells = (cell(position, name) for position, name in enumerate(IMPORT_COLUMNS))
-    return lines.select("source_id", (F.col("row_no") - 1).alias("line_pos"), *cells)
+    return lines.select("source_id.*", (F.col("row_no") - 1).alias("line_pos"), *cells)
 
 
 def own_folder_path() -> Column:
@@ -80,8 +78,6 @@ def transform_uploads(files: DataFrame, inbox: Folder, outbox: Folder, book: Acc
     `price_total` of those that were written.
     """
     rules = book.rules
-    # A folder may change while the job runs, so its listing is fixed first.
-    files = materialize(files)
     scanned = materialize(scan_sheets(files, sheet, inbox))
     verdicts = judge_uploads(scanned, rules)
     paths = files.select("source_id", F.col("output_path").alias("path"))

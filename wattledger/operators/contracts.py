@@ -71,6 +71,13 @@ def join_exports(rows: DataFrame, exports: DataFrame) -> DataFrame:
     return join_short_rows(with_row_block(rows), exports, ["source_id"], "row_block")
 
 
+def rows_of(rows: DataFrame, exports: DataFrame) -> DataFrame:
+    """The rows of some exports. Their range of ids reaches the scan, which skips files that lie outside it."""
+    ids = exports.select("source_id")
+    lowest, highest = ids.agg(F.min("source_id"), F.max("source_id")).first()
+    return join_exports(rows.where(F.col("source_id").between(lowest, highest)), ids)
+
+
 def _footer_size(filled_rows: Column, rules: ImportRules) -> Column:
     return F.when(filled_rows >= rules.footer_rows, rules.footer_rows).otherwise(0).cast("long")
 

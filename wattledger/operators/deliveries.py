@@ -1,6 +1,6 @@
 """The delivery log. Exports sent under the same `file_path` are versions of one file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.text import trimmed
@@ -24,12 +24,21 @@ def newest_versions(exports: DataFrame) -> DataFrame:
 
 
 def neighbour_versions(exports: DataFrame) -> DataFrame:
-    """Each export with the `previous_id` and `next_id` of its file, null where there is none."""
-    source_id = F.col("source_id")
-    return with_running(
-        exports.withColumn("hour", hour_block("export_time")),
-        group=["file_path"],
-        block="hour",
-        order=EXPORT_ORDER,
-        columns={"previous_id": last_before(source_id), "next_id": next_after(source_id)},
-    ).select("source_id", "previous_id", "next_id")
+    """The exports whose file has other versions, each with its `previous_id` and `next_id` or null."""
+    neighbours = {"previous_id": last_before(F.col("source_id")), "next_id": next_after(F.col("source_id"))}
+    by_hour = exports.withColumn("hour", hour_block("export_time"))
+    linked = with_running(by_hour, ["file_path"], "hour", EXPORT_ORDER, neighbours)
+    return linked.select("source_id", *neighbours).dropna("all", subset=list(neighbours))
+
+
+def in_comparisons(rows: DataFrame) -> DataFrame:
+    """Repeat rows that carry `neighbour_versions` for each pair of `newer` and `older` export that they are in.
+
+    Grouping by the pair then compares two versions in one shuffle, without joining the rows to themselves.
+    """
+
+    def pair(newer: str, older: str) -> Column:
+        return F.struct(F.col(newer).alias("newer"), F.col(older).alias("older"))
+
+    pairs = F.array(pair("source_id", "previous_id"), pair("next_id", "source_id"))
+    return rows.select("*", F.inline(pairs)).dropna(subset=["newer", "older"])

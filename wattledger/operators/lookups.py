@@ -38,7 +38,7 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(on), how)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], part: str, how: str = "inner") -> DataFrame:

@@ -11,8 +11,8 @@ def hash_part(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(HASH_PARTS))
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal small rows that stand for much work out to all tasks. Spark would size tasks by their bytes."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, by)
+    return rows.repartition(tasks, *by)

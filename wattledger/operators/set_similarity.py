@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattledger.operators.lookups import join_short_rows
 from wattledger.operators.ordered import overall, sum_before, with_group_totals, with_running
-from wattledger.operators.partitions import HASH_PARTS, hash_part
+from wattledger.operators.partitions import HASH_PARTS, hash_part, spread
 from wattledger.sources.scratch import materialize
 
 TILE_ROWS = 256
@@ -24,7 +24,8 @@ def _fan_out(seeds: DataFrame, members: DataFrame, group: str, size: str, member
     tiles = F.ceil(F.col(size) / TILE_ROWS)
     tiled_seeds = seeds.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     tiled_members = members.withColumn("tile", F.pmod(F.xxhash64(member), tiles))
-    return tiled_seeds.join(tiled_members, [group, size, "tile"]).drop("tile")
+    keys = [group, size, "tile"]
+    return spread(tiled_seeds, *keys).join(spread(tiled_members, *keys).hint("merge"), keys).drop("tile")
 
 
 def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:

@@ -63,6 +63,12 @@ def allocation_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.allocation_exceptions(ledger.contracts(), ledger.book())
 
 
+def correcting_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts to post per analytic key when a corrected export replaces its previous version."""
+    ledger = Ledger(spark, data_dir)
+    return reports.correcting_entries(ledger.table("contract_rows"), ledger.deliveries(), ledger.book())
+
+
 def chart_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contracts that must be posted again because the chart was edited."""
     ledger = Ledger(spark, data_dir)

@@ -1,6 +1,6 @@
 """Views of what the import posts. `contracts` come from `operators.contracts.keep_contracts`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import allocation, terms
@@ -8,11 +8,14 @@ from wattledger.functions.columns import computed_once
 from wattledger.functions.text import names_where
 from wattledger.operators.accounts import AccountBook
 from wattledger.operators.chart import MISSING_ID
-from wattledger.operators.contracts import ROW_KEY
+from wattledger.operators.contracts import ROW_KEY, keep_contracts
+from wattledger.operators.deliveries import in_comparisons, neighbour_versions
 from wattledger.operators.lines import allocate, allocation_entries, note_line, product_line
 from wattledger.operators.ordered import sum_before, with_running
 from wattledger.sources.scratch import materialize
 
+HALF_CENT = 0.005
+
 
 def split_allocation(contracts: DataFrame, book: AccountBook) -> DataFrame:
     """Each contract's one or two analytic entries."""
@@ -81,6 +84,26 @@ def allocation_exceptions(contracts: DataFrame, book: AccountBook) -> DataFrame:
     )
 
 
+def correcting_entries(rows: DataFrame, exports: DataFrame, book: AccountBook) -> DataFrame:
+    """What to post when an export replaces a version that is already in the books.
+
+    One row per corrected export and analytic key whose allocated commission moves by half a cent or more.
+    """
+    entries = allocation_entries(keep_contracts(rows, book.rules, neighbour_versions(exports)), book)
+
+    def allocated(version: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("source_id") == F.col(version), F.col("allocated"))))
+
+    return (
+        in_comparisons(entries)
+        .groupBy("newer", "older", allocation.analytic_key("account_id").alias("analytic_key"))
+        .agg(allocated("older").alias("posted"), allocated("newer").alias("corrected"))
+        .withColumnsRenamed({"newer": "source_id", "older": "previous_id"})
+        .withColumn("correction", F.col("corrected") - F.col("posted"))
+        .where(F.abs(F.round("correction", 6)) >= HALF_CENT)
+    )
+
+
 def changed_allocations(contracts: DataFrame, old_book: AccountBook, new_book: AccountBook) -> DataFrame:
     """The contracts that two charts would post differently, with both allocations."""
     text = allocation.allocation_json()

@@ -21,6 +21,11 @@ def overlapping_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.overlapping_deals(Ledger(spark, data_dir).contracts())
 
 
+def supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a meter was between contracts."""
+    return reports.supply_gaps(Ledger(spark, data_dir).contracts())
+
+
 def renewals_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meters whose last contract runs out in the year of the renewal campaign."""
     return reports.renewals_due(Ledger(spark, data_dir).contracts(), RENEWAL_CAMPAIGN_START)

@@ -17,7 +17,7 @@ from wattledger.functions.numbers import number_or_zero
 from wattledger.functions.text import name_list
 from wattledger.layout import FIELDS
 from wattledger.operators.contracts import ROW_KEY, keep_contracts, with_deal
-from wattledger.operators.deliveries import EXPORT_ORDER, neighbour_versions, newest_versions
+from wattledger.operators.deliveries import EXPORT_ORDER, in_comparisons, neighbour_versions, newest_versions
 from wattledger.operators.lines import with_share
 from wattledger.operators.ordered import hour_block, last_before, max_before, next_after, sum_before, with_running
 from wattledger.operators.set_similarity import similar_sets
@@ -59,6 +59,14 @@ def overlapping_deals(contracts: DataFrame) -> DataFrame:
     return overlapping.withColumn("overlap_days", F.datediff(F.least("end_date", "covered_until"), "start_date") + 1)
 
 
+def supply_gaps(contracts: DataFrame) -> DataFrame:
+    """The stretches between two of a meter's contracts in which it had none, and so earned no commission."""
+    first_day, last_day = F.date_add("covered_until", 1), F.date_sub("start_date", 1)
+    gap_days = F.datediff(last_day, first_day) + 1
+    gaps = covered_periods(contracts).where(gap_days > 0)
+    return gaps.select("meter", first_day.alias("first_day"), last_day.alias("last_day"), gap_days.alias("gap_days"))
+
+
 def renewals_due(contracts: DataFrame, today: date) -> DataFrame:
     """Meters whose latest contract ends within a year from `today`."""
     details = [*ROW_KEY, "account_name", "seller", "unit_price"]
@@ -134,21 +142,15 @@ def export_changes(rows: DataFrame, exports: DataFrame, rules: ImportRules = DEF
     """
     compared = [field for field in FIELDS if field != "client"]
 
-    # A contract takes part in two comparisons: as the new side of its own, as the old side of the next.
-    def role(newer: str, older: str) -> Column:
-        return F.struct(F.col(newer).alias("newer"), F.col(older).alias("older"))
-
     def side(export: str) -> Column:
         return F.max_by(F.struct(*compared), F.when(F.col("source_id") == F.col(export), F.col("row_no")))
 
     def amount(version: str) -> Column:
         return F.when(F.col(version).isNotNull(), number_or_zero(f"{version}.unit_price")).alias(f"{version}_amount")
 
-    versioned = neighbour_versions(exports).dropna("all", subset=["previous_id", "next_id"])
+    contracts = keep_contracts(rows, rules, neighbour_versions(exports))
     sides = (
-        with_deal(keep_contracts(rows, rules, versioned), *ROW_KEY, "previous_id", "next_id", *compared)
-        .select("*", F.inline(F.array(role("source_id", "previous_id"), role("next_id", "source_id"))))
-        .dropna(subset=["newer", "older"])
+        in_comparisons(with_deal(contracts, *ROW_KEY, "previous_id", "next_id", *compared))
         .groupBy("newer", "older", *terms.DEAL)
         .agg(side("newer").alias("new"), side("older").alias("old"))
     )

@@ -18,6 +18,11 @@ def footer_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.footer_losses(read_table(spark, data_dir, "contract_rows"))
 
 
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile what each export bills with the total printed in its footer."""
+    return reports.control_totals(read_table(spark, data_dir, "contract_rows"))
+
+
 def field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field is blank or unreadable, per sending agency."""
     ledger = Ledger(spark, data_dir)

@@ -1,6 +1,6 @@
 """Checks on exports. `rows` are as delivered; `contracts` come from `operators.contracts.keep_contracts`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import terms
@@ -18,6 +18,7 @@ from wattledger.sources.scratch import materialize
 
 MAX_MONTHS = 1200
 OUTLIER_FACTOR = 10
+TOTAL_LABEL = "total"
 
 # Each reader, and the fields that it must be able to read.
 _READERS = {
@@ -48,6 +49,26 @@ def footer_losses(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFr
     return misjudged.select(*ROW_KEY, finding.alias("finding"), "client", terms.amount())
 
 
+def control_totals(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
+    """What each export bills, beside the total that its report prints and the `difference` between them.
+
+    The printed total is the price on the last row whose client reads 'Total'. A difference points to
+    unreadable prices, contracts cut as footer, a total row that is billed, or rows edited after the run.
+    """
+    price = F.col("price")
+    total_row_no = F.when((F.lower("client") == TOTAL_LABEL) & price.isNotNull(), F.col("row_no"))
+    return (
+        number_rows(rows, rules)
+        .select("*", terms.price())
+        .groupBy("source_id")
+        .agg(
+            F.max_by(price, total_row_no).alias("printed_total"),
+            F.zeroifnull(F.sum(F.when(~is_footer(), price))).alias("billed_total"),
+        )
+        .withColumn("difference", F.col("billed_total") - F.col("printed_total"))
+    )
+
+
 def field_quality(rows: DataFrame, exports: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Per sending agency ('' if unknown) and field: how many values are blank, unreadable and distinct."""
     senders = rows.select("source_id").distinct().join(exports.select("source_id", "agency"), "source_id", "left")
@@ -111,7 +132,7 @@ def commission_outliers(contracts: DataFrame, factor: float = OUTLIER_FACTOR) ->
 def header_drift(grid: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Every header text in use. One that names no field but is one edit from a known header `resembles` its field."""
 
-    def closeness(header: str, field: str):
+    def closeness(header: str, field: str) -> Column:
         distance = F.levenshtein("header_key", F.lit(constant_key(header)), 1)
         return F.when(distance >= 0, F.struct(distance.alias("distance"), F.lit(field).alias("field")))
 

@@ -7,10 +7,10 @@ millions of small uploads, and the empty ones need an answer too, so listing is
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.partitions import spread
-from wattledger.sources.scratch import qualified
+from wattledger.sources.scratch import materialize, qualified
 
-_ENTRY = pa.schema([("path", pa.string()), ("size", pa.int64())])
-_ENTRY_DDL = "path string, size bigint"
+_SHARED_OUT_LEVELS = 2
 
 
 @dataclass(frozen=True)
@@ -118,32 +117,44 @@ def one_file(spark: SparkSession, path: str) -> DataFrame:
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """The `path` and `size` of every file at any depth, with the path again as its `source_id`.
 
-    Subfolders are walked in parallel.
+    The top levels are opened one by one and dealt out again, so that subfolders are walked in parallel.
+    The folder is listed now, once: files that land later do not change the result.
     """
 
-    def top_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            yield pa.RecordBatch.from_pylist(folder.entries(), _ENTRY)
+    def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [batch.drop_null()]
+            for path in batch["path"].filter(batch["size"].is_null()).to_pylist():
+                found.append(pa.RecordBatch.from_pylist(folder.entries(path, recursive), batch.schema))
+            yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+
+    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(None).cast("long").alias("size"))
+    for _ in range(_SHARED_OUT_LEVELS):
+        entries = spread(entries.mapInArrow(partial(open_folders, recursive=False), entries.schema), "path")
+    files = entries.mapInArrow(partial(open_folders, recursive=True), entries.schema).dropna()
+    return materialize(files).withColumn("source_id", F.col("path"))
+
+
+def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Call `action` on the values of each row. Unlike `foreach`, this uses the Arrow workers already running."""
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch
-            for subfolder in batch["path"].filter(batch["size"].is_null()).to_pylist():
-                yield pa.RecordBatch.from_pylist(folder.entries(subfolder, recursive=True), batch.schema)
+            for values in zip(*batch.columns):
+                action(*(value.as_py() for value in values))
+        yield from ()
 
-    entries = spark.range(1, numPartitions=1).mapInArrow(top_level, _ENTRY_DDL)
-    files = spread(entries, "path").mapInArrow(walk, _ENTRY_DDL).dropna(subset="size")
-    return files.withColumn("source_id", F.col("path"))
+    rows.mapInArrow(run, rows.schema).write.format("noop").mode("append").save()
 
 
 def write_files(files: DataFrame, folder: Folder) -> None:
     """Write each row's `content` at its `path`."""
     with folder.staged() as target:
-        files.select("path", "content").foreach(lambda file: target.write(file.path, file.content))
+        _for_each(files.select("path", "content"), target.write)
 
 
 def copy_files(files: DataFrame, origin: Folder, destination: Folder) -> None:
     """Copy each row's `path` in one folder to its `new_path` in another."""
     with destination.staged() as target:
         copies = spread(files.select("path", "new_path"), "path")
-        copies.foreach(lambda file: target.write(file.new_path, origin.read(file.path)))
+        _for_each(copies, lambda path, new_path: target.write(new_path, origin.read(path)))

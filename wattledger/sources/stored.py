@@ -1,7 +1,7 @@
 """Output tables that a stop, a retry or a rerun cannot corrupt.
 
-Every write goes to a new folder of files, and counts only once a small manifest that names it is
-in place. Nothing is overwritten or deleted, so a reader always sees one complete version.
+Every write goes to a new folder of files, a part, and counts only once a small manifest that names
+it is in place. No part is overwritten or deleted, so a reader always sees one complete version.
 """
 
 import json
@@ -17,8 +17,13 @@ from wattledger.operators.lookups import spread_join
 from wattledger.sources.folders import Folder
 from wattledger.sources.scratch import materialize
 
+# This many parts of one generation are folded into one of the next. That keeps the parts few, and
+# rewrites a row only once each time the number of batches grows by this factor.
+PARTS_PER_FOLD = 8
+
 _MANIFEST = "_manifest.json"
 _PART_NAME = re.compile("rows-[0-9a-f]{32}")
+_NO_BATCH = -1
 
 
 class StoredTable:
@@ -34,101 +39,89 @@ class StoredTable:
         return self.folder.exists(_MANIFEST)
 
     def has_batch(self, batch_no: int) -> bool:
-        """Whether this batch is already in the table. Batch numbers must increase."""
+        """Whether this batch is already in the table. Batch numbers start at 0 or more and must increase."""
         return batch_no <= self._manifest()["batch_no"]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        return self._read_parts(self._manifest())
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been written at {self.folder.uri}")
+        manifest = self._manifest()
+        return self._rows_of(list(manifest["parts"]), manifest)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return it as stored."""
-        self._commit(rows, self._manifest()["batch_no"], earlier_parts=[])
+        self._commit(rows, self._manifest()["batch_no"], kept={})
         return self.read()
 
     def append(self, batch_no: int, rows: DataFrame) -> None:
         """Add a batch of rows, unless it is already there."""
         if not self.has_batch(batch_no):
-            self._commit(rows, batch_no, self._manifest()["parts"])
+            self._fold_small_parts()
+            self._commit(rows, batch_no, kept=self._manifest()["parts"])
 
     def superseded(self) -> list[str]:
-        """The folders of older versions and unfinished writes, for a retention job to clear."""
+        """The parts of older versions and unfinished writes, for a retention job to clear between runs."""
         parts = {entry["path"] for entry in self.folder.entries() if _PART_NAME.fullmatch(entry["path"])}
         return [f"{self.folder.uri}/{part}" for part in sorted(parts.difference(self._manifest()["parts"]))]
 
     def _manifest(self) -> dict:
-        return json.loads(self.folder.read(_MANIFEST)) if self.exists() else {"batch_no": -1, "parts": []}
+        """`parts` maps each current part, oldest first, to its generation."""
+        return json.loads(self.folder.read(_MANIFEST)) if self.exists() else {"batch_no": _NO_BATCH, "parts": {}}
 
-    def _read_parts(self, manifest: dict, first: int = 0) -> DataFrame:
-        if not manifest["parts"]:
-            raise FileNotFoundError(f"No table has been written at {self.folder.uri}")
-        parts = [f"{self.folder.uri}/{part}" for part in manifest["parts"][first:]]
-        return self.spark.read.load(parts, manifest["format"], StructType.fromJson(manifest["schema"]))
+    def _rows_of(self, parts: list[str], manifest: dict) -> DataFrame:
+        locations = [f"{self.folder.uri}/{part}" for part in parts]
+        return self.spark.read.load(locations, manifest["format"], StructType.fromJson(manifest["schema"]))
 
-    def _commit(self, rows: DataFrame, batch_no: int, earlier_parts: list[str]) -> None:
+    def _commit(self, rows: DataFrame, batch_no: int, kept: dict[str, int], generation: int = 0) -> None:
         part = f"rows-{uuid.uuid4().hex}"
         rows.write.save(f"{self.folder.uri}/{part}", self.file_format)
         manifest = {
             "batch_no": batch_no,
-            "parts": [*earlier_parts, part],
+            "parts": {**kept, part: generation},
             "format": self.file_format,
             "schema": rows.schema.jsonValue(),
         }
         self.folder.write(_MANIFEST, json.dumps(manifest).encode())
 
+    def _fold_small_parts(self) -> None:
+        manifest = self._manifest()
+        parts = list(manifest["parts"].items())
+        older, newest = dict(parts[:-PARTS_PER_FOLD]), dict(parts[-PARTS_PER_FOLD:])
+        generations = set(newest.values())
+        if len(newest) == PARTS_PER_FOLD and len(generations) == 1:
+            self._commit(self._rows_of(list(newest), manifest), manifest["batch_no"], older, generations.pop() + 1)
+            self._fold_small_parts()
+
 
 class KeyedTable(StoredTable):
     """A stored table in which a batch replaces all rows of the keys that it touches.
 
-    A batch writes only its own rows, and reading hides the older rows of its keys. Once
-    `max_parts` batches have piled up they are folded into one, which keeps reading cheap.
-    Where one key may have very many rows, give a `spread_by` column that splits them.
+    A batch writes only its own rows, and reading hides the older rows of its keys, which must not be
+    null. Where one key may have very many rows, give a `spread_by` column that splits them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        key: Sequence[str],
-        spread_by: Column | None = None,
-        max_parts: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, location: str, key: Sequence[str], spread_by: Column | None = None):
         super().__init__(spark, location)
         self.key = list(key)
         self.spread_by = spread_by
-        self.max_parts = max_parts
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        manifest = self._manifest()
-        rows = self._read_parts(manifest).where(~F.col("_cleared"))
-        columns = rows.drop("_part_no", "_cleared").columns
-        if len(manifest["parts"]) > 1:
-            changed = self._read_parts(manifest, first=1).groupBy(*self.key).agg(F.max("_part_no").alias("_newest"))
-            if self.spread_by is None:
-                rows = rows.join(changed, self.key, "left")
-            else:
-                rows = spread_join(rows.withColumn("_slice", self.spread_by), changed, self.key, "_slice", "left")
-            rows = rows.where(F.col("_part_no") >= F.coalesce("_newest", F.lit(0)))
-        return rows.select(*columns)
+        return super().read().where(~F.col("_cleared")).drop("_batch_no", "_cleared")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return it as stored."""
-        return super().replace(self._stamped(rows, part_no=0))
+        return super().replace(_stamped(rows, _NO_BATCH))
 
     def upsert(self, batch_no: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace the rows of the keys in `rows`, unless this batch is already there.
 
         The keys in `cleared` lose their old rows even when `rows` has none for them.
         """
-        if self.has_batch(batch_no):
-            return
-        if len(self._manifest()["parts"]) >= self.max_parts:
-            self.replace(self.read())
-        part_no = len(self._manifest()["parts"])
-        batch = self._stamped(rows, part_no)
+        batch = _stamped(rows, batch_no)
         if cleared is not None:
-            markers = self._stamped(cleared.select(*self.key), part_no, cleared=True)
+            markers = _stamped(cleared.select(*self.key), batch_no, cleared=True)
             batch = batch.unionByName(markers, allowMissingColumns=True)
         self.append(batch_no, batch)
 
@@ -144,6 +137,17 @@ class KeyedTable(StoredTable):
             changes = changes.unionByName(self.read().join(changes, self.key, "left_semi"))
         self.upsert(batch_no, combine(changes))
 
-    @staticmethod
-    def _stamped(rows: DataFrame, part_no: int, cleared: bool = False) -> DataFrame:
-        return rows.withColumns({"_part_no": F.lit(part_no), "_cleared": F.lit(cleared)})
+    def _rows_of(self, parts: list[str], manifest: dict) -> DataFrame:
+        rows = super()._rows_of(parts, manifest)
+        if len(parts) == 1:
+            return rows
+        changed = super()._rows_of(parts[1:], manifest).groupBy(*self.key).agg(F.max("_batch_no").alias("_newest"))
+        if self.spread_by is None:
+            dated = rows.join(changed, self.key, "left")
+        else:
+            dated = spread_join(rows.withColumn("_slice", F.hash(self.spread_by)), changed, self.key, "_slice", "left")
+        return dated.where(F.col("_batch_no") == F.coalesce("_newest", "_batch_no")).select(*rows.columns)
+
+
+def _stamped(rows: DataFrame, batch_no: int, cleared: bool = False) -> DataFrame:
+    return rows.withColumns({"_batch_no": F.lit(batch_no).cast("long"), "_cleared": F.lit(cleared)})

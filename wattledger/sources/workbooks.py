@@ -5,6 +5,7 @@ a sheet has at most 1,048,576 rows.
 """
 
 from collections.abc import Collection, Iterable, Iterator
+from functools import reduce
 from itertools import chain, groupby
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wattledger.operators.partitions import spread
 from wattledger.sources.folders import Folder
 from wattledger.sources.xlsx_reader import MAX_ROWS, Workbook
-from wattledger.sources.xlsx_writer import encode_sheet
+from wattledger.sources.xlsx_writer import header_xml, pack_workbook, rows_xml
 
 # Texts that stand for "no value" in an export.
 MISSING_TEXTS = frozenset(
@@ -41,7 +42,6 @@ _WRITTEN = pa.schema(
         ("path", pa.string()),
         ("written", pa.bool_()),
         ("line_count", pa.int64()),
-        ("header", pa.list_(pa.string())),
         ("control_total", pa.float64()),
     ]
 )
@@ -124,27 +124,37 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[start:end] for start, end in zip([0, *ends], ends))
 
 
-def _write_sheet(runs: Iterator[pa.RecordBatch], headers: dict[str, str], folder: Folder, max_lines: int) -> dict:
-    """Write one export, given as its lines and then the row that holds its path; return a `_WRITTEN` row."""
+def _rendered(batch: pa.RecordBatch, columns: list[str]) -> pa.RecordBatch:
+    """Replace the cells of each line by its `xml` and the `total` of its numbers."""
+    cells = batch.select(columns).columns
+    numbers = (column.fill_null(0.0) for column in cells if pa.types.is_floating(column.type))
+    return (
+        batch.drop_columns(columns)
+        .append_column("xml", rows_xml(cells, pc.add(batch["line_pos"], 1)))
+        .append_column("total", reduce(pc.add, numbers, pa.repeat(0.0, len(batch))))
+    )
+
+
+def _write_sheet(runs: Iterator[pa.RecordBatch], first_row: bytes, folder: Folder, max_lines: int) -> dict:
+    """Write one export, given as its `_rendered` lines and then the row that holds its path."""
     first = next(runs)
     expected = first["line_count"][0].as_py() or 0
-    outcome = {"line_count": 0, "control_total": 0.0}
+    if expected > max_lines:
+        return {"written": False, "line_count": expected}
+    outcome = {"written": True, "line_count": 0, "control_total": 0.0}
 
-    def lines() -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[bytes]:
+        yield first_row
         for run in chain([first], runs):
-            cells = run.filter(run["path"].is_null()).select(list(headers))
-            numbers = (column for column in cells.columns if pa.types.is_floating(column.type))
+            lines = run["xml"].drop_null().to_pylist()
             outcome["path"] = run["path"][-1].as_py()
-            outcome["line_count"] += len(cells)
-            outcome["control_total"] += sum(pc.sum(column, min_count=0).as_py() for column in numbers)
-            yield cells
+            outcome["line_count"] += len(lines)
+            outcome["control_total"] += pc.sum(run["total"]).as_py()
+            yield b"".join(lines)
 
-    header = list(headers.values())
-    content = encode_sheet(header, lines(), large=expected > _LONG_SHEET_LINES)
-    if expected > max_lines:
-        return {"written": False, "line_count": expected}
+    content = pack_workbook(rows(), large=expected > _LONG_SHEET_LINES)
     folder.write(outcome["path"], content)
-    return {**outcome, "written": True, "header": header}
+    return outcome
 
 
 def write_sheets(
@@ -164,11 +174,15 @@ def write_sheets(
         targets.select("source_id", "path"), allowMissingColumns=True
     )
 
+    header = list(headers.values())
+    first_row = header_xml(header)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for source_id, runs in groupby(_runs(batches), key=lambda run: run["source_id"][0]):
-            outcome = pa.RecordBatch.from_pylist([_write_sheet(runs, headers, folder, max_lines)], _WRITTEN)
+        rendered = (_rendered(batch, list(headers)) for batch in batches)
+        for source_id, runs in groupby(_runs(rendered), key=lambda run: run["source_id"][0]):
+            outcome = pa.RecordBatch.from_pylist([_write_sheet(runs, first_row, folder, max_lines)], _WRITTEN)
             yield outcome.append_column("source_id", pa.repeat(source_id, 1))
 
     schema = from_arrow_schema(_WRITTEN).add("source_id", rows.schema["source_id"].dataType)
     in_order = spread(rows, "source_id").sortWithinPartitions("source_id", F.asc_nulls_last("line_pos"))
-    return in_order.mapInArrow(write, schema)
+    return in_order.mapInArrow(write, schema).withColumn("header", F.when(F.col("written"), F.lit(header)))

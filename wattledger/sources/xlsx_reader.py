@@ -14,6 +14,8 @@ MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 # A part that inflates beyond this is a decompression bomb; the fullest real sheet is far smaller.
 MAX_PART_BYTES = 4 << 30
+# Larger parts are parsed piece by piece, which is slower but keeps no tree in memory.
+_STREAM_FROM_BYTES = 1 << 19
 
 # Built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -94,6 +96,9 @@ class Workbook:
 
     def _elements(self, part: str, name: str) -> Iterator[Element]:
         tag = self._namespace + name
+        if self._archive.getinfo(part).file_size <= _STREAM_FROM_BYTES:
+            yield from fromstring(self._archive.read(part)).iter(tag)
+            return
         with self._archive.open(part) as stream:
             for _, element in iterparse(stream):
                 if element.tag == tag:

@@ -1,10 +1,9 @@
-"""Task-side helper: a single-sheet .xlsx workbook (ECMA-376) from Arrow batches."""
+"""Task-side helper: a single-sheet .xlsx workbook (ECMA-376) from Arrow columns."""
 
 import io
 import re
 import zipfile
 from collections.abc import Iterable, Sequence
-from itertools import chain
 from string import ascii_uppercase
 
 import pyarrow as pa
@@ -53,19 +52,27 @@ def _escape(texts: pa.Array) -> pa.Array:
     return texts
 
 
-def _rows_xml(columns: Sequence[pa.Array], first_row: int) -> bytes:
-    """Doubles become number cells; text is stored inline, so it can never be taken for a formula."""
-    join = pc.binary_join_element_wise
-    row_no = pa.array(range(first_row, first_row + len(columns[0])), pa.int64()).cast(pa.string())
+def rows_xml(columns: Sequence[pa.Array], row_numbers: pa.Array) -> pa.Array:
+    """The XML of each row of up to 26 columns; '' and null give no cell.
+
+    Doubles become number cells. Text is stored inline, so it can never be taken for a formula.
+    """
+    row_no = row_numbers.cast(pa.string())
     cells = []
     for position, column in enumerate(columns):
-        start, text = f'<c r="{ascii_uppercase[position]}', column.cast(pa.string())
+        text = column.cast(pa.string())
         if pa.types.is_floating(column.type):
-            cell = join(start, row_no, '"><v>', text, "</v></c>", "")
+            value = ('"><v>', text, "</v></c>")
         else:
-            cell = join(start, row_no, '" t="inlineStr"><is><t xml:space="preserve">', _escape(text), "</t></is></c>", "")
+            value = ('" t="inlineStr"><is><t xml:space="preserve">', _escape(text), "</t></is></c>")
+        cell = pc.binary_join_element_wise(f'<c r="{ascii_uppercase[position]}', row_no, *value, "")
         cells.append(pc.if_else(pc.equal(text.fill_null(""), ""), "", cell))
-    return b"".join(join('<row r="', row_no, '">', *cells, "</row>", "").cast(pa.binary()).to_pylist())
+    return pc.binary_join_element_wise('<row r="', row_no, '">', *cells, "</row>", "").cast(pa.binary())
+
+
+def header_xml(header: Sequence[str]) -> bytes:
+    """The XML of row 1."""
+    return rows_xml([pa.array([name]) for name in header], pa.array([1]))[0].as_py()
 
 
 def _entry(name: str) -> zipfile.ZipInfo:
@@ -75,8 +82,8 @@ def _entry(name: str) -> zipfile.ZipInfo:
     return entry
 
 
-def encode_sheet(header: Sequence[str], batches: Iterable[pa.RecordBatch], large: bool = False) -> bytes:
-    """A workbook with a header row of up to 26 columns, then the batches' rows, compressed as they come.
+def pack_workbook(rows: Iterable[bytes], large: bool = False) -> bytes:
+    """A workbook around the XML of its rows, which is compressed as it comes.
 
     `large` lifts the 2 GiB limit on the uncompressed sheet, at the price of a less portable archive.
     """
@@ -86,9 +93,6 @@ def encode_sheet(header: Sequence[str], batches: Iterable[pa.RecordBatch], large
             archive.writestr(_entry(name), _DECLARATION + xml)
         with archive.open(_entry(_SHEET_PART), "w", force_zip64=large) as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><sheetData>'.encode())
-            next_row = 1
-            for columns in chain([[pa.array([name]) for name in header]], (batch.columns for batch in batches)):
-                sheet.write(_rows_xml(columns, next_row))
-                next_row += len(columns[0])
+            sheet.writelines(rows)
             sheet.write(b"</sheetData></worksheet>")
     return content.getvalue()

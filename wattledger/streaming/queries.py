@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.jobs.queries import by_upload, restore_newest_chart
-from wattledger.jobs.workbook_import import read_import_workbooks
-from wattledger.layout import IMPORT_COLUMNS
+from wattledger.jobs.queries import restore_newest_chart, written_lines
 from wattledger.ledger import Ledger
 from wattledger.sources.archive import restore
 from wattledger.sources.scratch import scratch_folder
@@ -29,7 +27,7 @@ def order_import_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, outbox = read_table(spark, data_dir, "export_files"), scratch_folder(spark)
     chart, aliases = restore_newest_chart(spark, data_dir), table_path(data_dir, "label_aliases")
     watch_inbox(spark, restore(archive), chart, outbox, aliases=aliases).awaitTermination()
-    return by_upload(read_import_workbooks(spark, outbox), archive, "line_pos", *IMPORT_COLUMNS)
+    return written_lines(archive, outbox)
 
 
 def order_lines_row_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.operators.accounts import AccountBook
-from wattledger.operators.contracts import join_exports, keep_contracts, row_block
+from wattledger.operators.contracts import keep_contracts, row_block, rows_of
 from wattledger.operators.lines import order_lines
 from wattledger.sources.scratch import materialize
 from wattledger.sources.stored import KeyedTable, StoredTable
@@ -31,7 +31,7 @@ class LiveOrderLines:
             return
         self.rows.append(batch_no, new_rows)
         touched = materialize(new_rows.select("source_id").distinct())
-        contracts = keep_contracts(join_exports(self.rows.read(), touched), self.book.rules)
+        contracts = keep_contracts(rows_of(self.rows.read(), touched), self.book.rules)
         self.lines.upsert(batch_no, order_lines(contracts, self.book), cleared=touched)
 
     def follow(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
