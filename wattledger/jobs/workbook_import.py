@@ -27,6 +27,8 @@ def write_import_workbooks(
     and `price_total`, all counted while writing.
     """
     sized = contracts.withColumn("line_count", F.col("contract_count") * LINES_PER_CONTRACT)
+    # An export that will be refused needs no lines beyond those that tell its size.
+    sized = sized.where((F.col("line_count") <= max_lines) | (F.col("contract_no") == 1))
     with outbox.staged() as folder:
         outcomes = write_sheets(order_lines(sized, book, "line_count"), targets, IMPORT_HEADERS, folder, max_lines)
         return materialize(outcomes).select(

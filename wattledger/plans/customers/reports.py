@@ -1,6 +1,6 @@
 """Reports on customers: the keys of account names. `contracts` come from `operators.contracts.keep_contracts`."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from wattledger.operators.ordered import overall, with_group_totals
 from wattledger.sources.scratch import materialize
 
 SEGMENT_MEASURES = ("meter_count", "contract_count", "mwh", "total")
+MIN_SEGMENT_SHARE = 0.02
+MAX_FITS = 3
 
 
 def _by_customer(contracts: DataFrame, *columns: Column) -> DataFrame:
@@ -58,6 +60,17 @@ def frequent_customers(contracts: DataFrame, one_in: int = 500) -> DataFrame:
     return with_total.where(F.col("contract_estimate") * one_in >= F.col("all_contracts"))
 
 
+def _fit_segments(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """Run k-means, and again from another start if a centre was spent on a handful of outliers."""
+    fits = []
+    for attempt in range(MAX_FITS):
+        fits.append(KMeans(k=segments, seed=seed + attempt, maxIter=50, tol=0.01).fit(points))
+        sizes = fits[-1].summary.clusterSizes
+        if min(sizes) >= MIN_SEGMENT_SHARE * sum(sizes):
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def customer_segments(contracts: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Cluster customers by k-means on the standardised logarithms of `SEGMENT_MEASURES`.
 
@@ -81,7 +94,7 @@ def customer_segments(contracts: DataFrame, segments: int = 5, seed: int = 1) ->
 
     scaled = ((log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads))
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    model = _fit_segments(points, segments, seed)
     by_size = sorted(range(len(model.clusterCenters())), key=lambda cluster: model.clusterCenters()[cluster].sum())
     segment = (F.array_position(F.lit(by_size), F.col("prediction")) - 1).cast("int")
     return model.transform(points).select("customer", *SEGMENT_MEASURES, segment.alias("segment"))

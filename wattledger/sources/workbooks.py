@@ -1,31 +1,30 @@
 """Many workbooks as one DataFrame of sheet rows, and back.
 
-A workbook is a compressed stream, so one task reads or writes each. The format bounds that work:
-a sheet has at most 1,048,576 rows.
+A workbook is one compressed stream, so one task decodes it, or joins its pieces. The format bounds
+that work: a sheet has at most 1,048,576 rows.
 """
 
 from collections.abc import Collection, Iterable, Iterator
-from functools import reduce
 from itertools import chain, groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wattledger.operators.partitions import spread
 from wattledger.sources.folders import Folder
 from wattledger.sources.xlsx_reader import MAX_ROWS, Workbook
-from wattledger.sources.xlsx_writer import header_xml, pack_workbook, rows_xml
+from wattledger.sources.xlsx_writer import deflate, header_xml, pack_workbook, rows_xml
 
 # Texts that stand for "no value" in an export.
 MISSING_TEXTS = frozenset(
     "#N/A|#N/A N/A|#NA|-1.#IND|-1.#QNAN|-NaN|-nan|1.#IND|1.#QNAN|<NA>|N/A|NA|NULL|NaN|None|n/a|nan|null".split("|")
 )
 MAX_SHEET_LINES = MAX_ROWS - 1
-# Only sheets longer than this can come near the size limit of a plain zip entry.
-_LONG_SHEET_LINES = 200_000
 _BATCH_ROWS = 8192
 
 _SCANNED = pa.schema(
@@ -37,6 +36,7 @@ _SCANNED = pa.schema(
         ("sheet_count", pa.int32()),
     ]
 )
+_PIECE = pa.schema([("piece", pa.binary()), ("piece_lines", pa.int64()), ("piece_total", pa.float64())])
 _WRITTEN = pa.schema(
     [
         ("path", pa.string()),
@@ -117,44 +117,25 @@ def sheet_grid(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("row_no") > 0).select("source_id", "row_no", "cells")
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches wherever `source_id` changes."""
-    for batch in batches:
-        ends = pc.run_end_encode(batch["source_id"]).run_ends.to_pylist()
-        yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+def _compress_pieces(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Turn each run of consecutive lines into one compressed `piece` of a sheet, in the task that holds it."""
+    schema = lines.select("source_id", "line_pos", "line_count").schema
+    schema = StructType([*schema, *from_arrow_schema(_PIECE)])
 
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positions, cells = batch["line_pos"].to_numpy(), batch.select(columns).columns
+            exports = batch["source_id"].dictionary_encode().indices.to_numpy()
+            starts = np.flatnonzero(np.r_[True, (np.diff(exports) != 0) | (np.diff(positions) != 1)])
+            lengths = np.diff(starts, append=len(batch))
+            rows = rows_xml(cells, pa.array(positions + 1)).to_pylist()
+            pieces = [deflate(b"".join(rows[start : start + length])) for start, length in zip(starts, lengths)]
+            numbers = (column.fill_null(0).to_numpy() for column in cells if pa.types.is_floating(column.type))
+            totals = np.add.reduceat(sum(numbers, np.zeros(len(batch))), starts)
+            first_lines = batch.drop_columns(columns).take(starts)
+            yield pa.record_batch([*first_lines.columns, pieces, lengths, totals], names=schema.names)
 
-def _rendered(batch: pa.RecordBatch, columns: list[str]) -> pa.RecordBatch:
-    """Replace the cells of each line by its `xml` and the `total` of its numbers."""
-    cells = batch.select(columns).columns
-    numbers = (column.fill_null(0.0) for column in cells if pa.types.is_floating(column.type))
-    return (
-        batch.drop_columns(columns)
-        .append_column("xml", rows_xml(cells, pc.add(batch["line_pos"], 1)))
-        .append_column("total", reduce(pc.add, numbers, pa.repeat(0.0, len(batch))))
-    )
-
-
-def _write_sheet(runs: Iterator[pa.RecordBatch], first_row: bytes, folder: Folder, max_lines: int) -> dict:
-    """Write one export, given as its `_rendered` lines and then the row that holds its path."""
-    first = next(runs)
-    expected = first["line_count"][0].as_py() or 0
-    if expected > max_lines:
-        return {"written": False, "line_count": expected}
-    outcome = {"written": True, "line_count": 0, "control_total": 0.0}
-
-    def rows() -> Iterator[bytes]:
-        yield first_row
-        for run in chain([first], runs):
-            lines = run["xml"].drop_null().to_pylist()
-            outcome["path"] = run["path"][-1].as_py()
-            outcome["line_count"] += len(lines)
-            outcome["control_total"] += pc.sum(run["total"]).as_py()
-            yield b"".join(lines)
-
-    content = pack_workbook(rows(), large=expected > _LONG_SHEET_LINES)
-    folder.write(outcome["path"], content)
-    return outcome
+    return lines.select("source_id", "line_pos", "line_count", *columns).mapInArrow(compress, schema)
 
 
 def write_sheets(
@@ -162,27 +143,39 @@ def write_sheets(
 ) -> DataFrame:
     """Write one workbook per row of `targets` (`source_id`, `path`), when the result is computed.
 
-    `lines` has the `source_id` of a target, `line_pos` from 1, the export's `line_count` and the
-    columns that `headers` maps to their headings. A target without lines gets only the header.
+    `lines` has a `source_id`, `line_pos` from 1, the export's `line_count` and the columns that
+    `headers` maps to their headings. A target without lines gets only the header. Lines are never
+    shuffled; only their compressed pieces are, so a long sheet is rendered by many tasks.
 
     The result tells per target whether it was `written`, its `line_count`, its `header` and the
-    `control_total` of its number cells. An export too long for a sheet is refused before its lines
-    are gathered: only its first line travels, to carry its size.
+    `control_total` of its number cells. An export too long for a sheet is refused, and only its
+    first line travels, to carry its size.
     """
     fitting = lines.where((F.col("line_count") <= max_lines) | (F.col("line_pos") == 1))
-    rows = fitting.select("source_id", "line_pos", "line_count", *headers).unionByName(
+    parts = _compress_pieces(fitting, list(headers)).unionByName(
         targets.select("source_id", "path"), allowMissingColumns=True
     )
-
     header = list(headers.values())
-    first_row = header_xml(header)
+    header_piece = deflate(header_xml(header))
+
+    def write_one(target: dict, *pieces: dict) -> dict:
+        if pieces and pieces[0]["line_count"] > max_lines:
+            return {"written": False, "line_count": pieces[0]["line_count"]}
+        folder.write(target["path"], pack_workbook([header_piece, *(piece["piece"] for piece in pieces)]))
+        return {
+            "path": target["path"],
+            "written": True,
+            "line_count": sum(piece["piece_lines"] for piece in pieces),
+            "control_total": sum(piece["piece_total"] for piece in pieces),
+        }
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rendered = (_rendered(batch, list(headers)) for batch in batches)
-        for source_id, runs in groupby(_runs(rendered), key=lambda run: run["source_id"][0]):
-            outcome = pa.RecordBatch.from_pylist([_write_sheet(runs, first_row, folder, max_lines)], _WRITTEN)
-            yield outcome.append_column("source_id", pa.repeat(source_id, 1))
-
-    schema = from_arrow_schema(_WRITTEN).add("source_id", rows.schema["source_id"].dataType)
-    in_order = spread(rows, "source_id").sortWithinPartitions("source_id", F.asc_nulls_last("line_pos"))
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for source_id, (first, *pieces) in groupby(rows, key=itemgetter("source_id")):
+            if first["path"] is not None:
+                yield pa.RecordBatch.from_pylist([{"source_id": source_id, **write_one(first, *pieces)}], outcome)
+
+    schema = from_arrow_schema(_WRITTEN).add("source_id", parts.schema["source_id"].dataType)
+    outcome = to_arrow_schema(schema)
+    in_order = spread(parts, "source_id").sortWithinPartitions("source_id", F.asc_nulls_first("line_pos"))
     return in_order.mapInArrow(write, schema).withColumn("header", F.when(F.col("written"), F.lit(header)))

@@ -1,8 +1,9 @@
-"""Task-side helper: a single-sheet .xlsx workbook (ECMA-376) from Arrow columns."""
+"""Task-side helper: a single-sheet .xlsx workbook (ECMA-376), built from pieces that are compressed apart."""
 
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterable, Sequence
 from string import ascii_uppercase
 
@@ -37,6 +38,7 @@ _FIXED_PARTS = {
         f'<Relationship Id="rId1" Type="{_LINK}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>'
     ),
 }
+_RAW_DEFLATE = -zlib.MAX_WBITS
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Characters that XML cannot hold are written as _xHHHH_, and so is the underscore of a look-alike.
 _NOT_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f]|[" + chr(0xFFFE) + chr(0xFFFF) + "]"
@@ -75,24 +77,29 @@ def header_xml(header: Sequence[str]) -> bytes:
     return rows_xml([pa.array([name]) for name in header], pa.array([1]))[0].as_py()
 
 
-def _entry(name: str) -> zipfile.ZipInfo:
-    """An archive entry without a time, so that the same rows always give the same bytes."""
-    entry = zipfile.ZipInfo(name)
-    entry.compress_type = zipfile.ZIP_DEFLATED
-    return entry
+def deflate(xml: bytes, last: bool = False) -> bytes:
+    """Compress a piece of a sheet so that pieces can be joined by plain concatenation."""
+    compressor = zlib.compressobj(level=3, wbits=_RAW_DEFLATE)
+    return compressor.compress(xml) + compressor.flush(zlib.Z_FINISH if last else zlib.Z_SYNC_FLUSH)
 
 
-def pack_workbook(rows: Iterable[bytes], large: bool = False) -> bytes:
-    """A workbook around the XML of its rows, which is compressed as it comes.
+def pack_workbook(row_pieces: Iterable[bytes]) -> bytes:
+    """A workbook around its `deflate`d rows. It holds no time stamp, so a retry gives the same bytes."""
+    opening = f'{_DECLARATION}<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><sheetData>'
+    pieces = [deflate(opening.encode()), *row_pieces, deflate(b"</sheetData></worksheet>", last=True)]
+    size = checksum = 0
+    for xml in map(zlib.decompressobj(_RAW_DEFLATE).decompress, pieces):
+        size, checksum = size + len(xml), zlib.crc32(xml, checksum)
+    is_large = size > zipfile.ZIP64_LIMIT
 
-    `large` lifts the 2 GiB limit on the uncompressed sheet, at the price of a less portable archive.
-    """
-    content = io.BytesIO()
+    content, sheet = io.BytesIO(), zipfile.ZipInfo(_SHEET_PART)
     with zipfile.ZipFile(content, "w") as archive:
         for name, xml in _FIXED_PARTS.items():
-            archive.writestr(_entry(name), _DECLARATION + xml)
-        with archive.open(_entry(_SHEET_PART), "w", force_zip64=large) as sheet:
-            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><sheetData>'.encode())
-            sheet.writelines(rows)
-            sheet.write(b"</sheetData></worksheet>")
+            archive.writestr(zipfile.ZipInfo(name), _DECLARATION + xml, zipfile.ZIP_DEFLATED)
+        # zipfile cannot take compressed data, so it is stored as it is and its entry is then relabelled.
+        with archive.open(sheet, "w", force_zip64=is_large) as stream:
+            stream.writelines(pieces)
+        sheet.compress_type, sheet.file_size, sheet.CRC = zipfile.ZIP_DEFLATED, size, checksum
+        content.seek(sheet.header_offset)
+        content.write(sheet.FileHeader(is_large))
     return content.getvalue()

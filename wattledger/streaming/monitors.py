@@ -1,9 +1,13 @@
 """Running views of arriving rows and delivery notices. Each takes streams, or tables, and returns one."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import terms
+from wattledger.functions.terms import DEAL
 from wattledger.operators.accounts import AccountBook
 from wattledger.operators.contracts import ROW_KEY, trim_fields, with_deal
 from wattledger.operators.deliveries import deliveries
@@ -45,8 +49,18 @@ def delivery_weeks(log: DataFrame) -> DataFrame:
 
 
 def new_deals(rows: DataFrame) -> DataFrame:
-    """One row per deal, taken from the first batch that holds it."""
-    return with_deal(trim_fields(rows), *ROW_KEY, terms.amount()).dropDuplicates(terms.DEAL)
+    """One row per deal, taken from the first batch that holds it.
+
+    On a stream, `dropDuplicates` shuffles every row, so the copies of a much-repeated deal are first
+    thinned out where they are read.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(DEAL).to_pandas(date_as_object=False).duplicated().to_numpy())
+
+    sightings = with_deal(trim_fields(rows), *ROW_KEY, terms.amount())
+    return sightings.mapInArrow(drop_nearby_copies, sightings.schema).dropDuplicates(DEAL)
 
 
 def delivery_matches(rows: DataFrame, log: DataFrame) -> DataFrame:
