@@ -48,8 +48,8 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def book(spark) -> AccountBook:
-    chart, aliases = samples.frame(spark, "chart_accounts", samples.CHART), samples.frame(spark, "label_aliases", samples.ALIASES)
-    return AccountBook.from_chart(chart, aliases)
+    chart = samples.frame(spark, "chart_accounts", samples.CHART)
+    return AccountBook.from_chart(chart, samples.frame(spark, "label_aliases", samples.ALIASES))
 
 
 @contextmanager

@@ -125,19 +125,23 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 _BLANKS = [None, "", " \t", "\xa0", "\x1f"]
 _ODD_DATES = [
-    *"31/02/2025|12/31/2025|13/13/2025|1/2-2025|29.2.2024|29/2/23|5.6.24|2025-4-3|2025-02-30|45000|à confirmer".split("|"),
+    *"31/02/2025|12/31/2025|13/13/2025|1/2-2025|29.2.2024|29/2/23|5.6.24|2025-4-3|2025-02-30".split("|"),
+    *"45000|à confirmer".split("|"),
     *"31/12/1677|1/1/1678|2261-12-31|2262-01-01|3/4/2025 24:00|3/4/2025 9:05|4/11/2018|00/00/0000|٣/٤/٢٠٢٥".split("|"),
 ]
+_ODD_PRICES = "0|-0|-12,5|1 200,50 €|1.200,50|1,200.50|1.2.3|,5|80,|+80|1E+03|1e999|12f|1_000|inf|n.c.|90000".split("|")
 _ODD_VALUES = {
     "client": ["a", " A ", "Énergie  Sud", "ENERGIE SUD", "⚡"],
     "account_name": ["Cœur d’Or ﬁn²", "電力", "Garage " + "du Grand Pont " * 40, "Garage " + "du Grand Pont " * 40 + "s"],
     "meter_id": ["00000000000000", "en attente", "1234567 1234567", "2,01524E+13", "1" * 15],
     "product": ["ELEC", " gaz\n", "Eau", "Gas", "Électrcité", "🌱"],
     "deal_type": ["Reconduction", "Renouvelement", "Autre", "CONQUÊTE (AUTRES)"],
-    "introducer": ["MAISON  ENERGIE", "Masion Energie", "Maison Énergie", "Maison Energie AA", "Gamma", "Delta", "Quoted"],
+    "introducer": [
+        "MAISON  ENERGIE", "Masion Energie", "Maison Énergie", "Maison Energie AA", "Gamma", "Delta", "Quoted"
+    ],
     "seller": ["Vendeur 99", "vendeur  1", "Blank Id", "No Id", "Vendeur"],
     "share": "1%|0,5%|0.01|1.2|0,125|0.575|-20|150|%|% 40|abc|1e30|inf|50/50|-0".split("|"),
-    "unit_price": "0|-0|-12,5|1 200,50 €|1.200,50|1,200.50|1.2.3|,5|80,|+80|1E+03|1e999|12f|1_000|inf|n.c.|90000".split("|"),
+    "unit_price": _ODD_PRICES,
     "signed_on": _ODD_DATES,
     "starts_on": _ODD_DATES,
     "ends_on": _ODD_DATES,
@@ -175,7 +179,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """Tables full of odd cases, in which one export, one meter and one file path each hold about a third."""
     draw = random.Random(seed)
     sizes = [300, 0, 1, 3, 4, 5, *(draw.randint(8, 40) for _ in range(14))]
-    exports = [[_awkward_contract(draw) for _ in range(size)] + FOOTER[: draw.choice([0, 2, 4, 4]) * (size > 5)] for size in sizes]
+    exports = [
+        [_awkward_contract(draw) for _ in range(size)] + FOOTER[: draw.choice([0, 2, 4, 4]) * (size > 5)]
+        for size in sizes
+    ]
     for original in (6, 6, 6, 7, 7, 8):
         resent = list(exports[original])
         if len(exports) % 2:
@@ -190,13 +197,20 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         run = moment(draw.randrange(12))
         delay = timedelta(seconds=draw.choice([-0.5, 0, 86_400, 86_400.5, 3e6]))
         path = "nord/lot.xlsx" if source_id in (1, 6, 7, 9, 20, 21, 22, 23) else f"sud/{source_id}.xlsx"
-        entry = (source_id, path, draw.choice(["nord", " nord ", "sud", None]), draw.choice([run, run, None]), run + delay)
+        entry = (
+            source_id, path, draw.choice(["nord", " nord ", "sud", None]), draw.choice([run, run, None]), run + delay
+        )
         log += [entry] * draw.choice([1, 1, 2])
 
-    layouts = [FIELDS, FIELDS[::-1], ("Column1", *FIELDS[2:7], None, "Column1"), FIELDS[4:], ("Client", *FIELDS, "PDL", "PDL")]
+    layouts = [
+        FIELDS, FIELDS[::-1], ("Column1", *FIELDS[2:7], None, "Column1"), FIELDS[4:], ("Client", *FIELDS, "PDL", "PDL")
+    ]
     layouts += [("Type ", "ENERGIE", "Duré", *FIELDS[5:]), (None, None)]
     grids = [row for n, rows in enumerate(exports) for row in grid(n, sheet(rows, layouts[n % len(layouts)]))]
-    grids = [(n, row_no, draw.choices([cells, cells[:4], None], [30, 1, 1])[0]) for n, row_no, cells in grids] + [(99, 3, ["x"])]
+    grids = [
+        (n, row_no, draw.choices([cells, cells[:4], None], [30, 1, 1])[0]) for n, row_no, cells in grids
+    ]
+    grids.append((99, 3, ["x"]))
 
     odd_accounts = [
         ("04\xa0- NIVEAU ", "Quoted", ' voir "8"\\u001B\x1b\t/é '),
@@ -226,7 +240,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "contract_rows": [row for source_id, rows in enumerate(exports) for row in export(source_id, rows)],
         "export_log": log,
         "sheet_rows": grids,
-        "export_files": [(n, "a.xlsx", moment(n % 3), draw.choice([b"", b"same", b"same", bytes([n])])) for n in range(30)],
+        "export_files": [
+            (n, "a.xlsx", moment(n % 3), draw.choice([b"", b"same", b"same", bytes([n])])) for n in range(30)
+        ],
         "chart_accounts": CHART + [(100 + n, *account) for n, account in enumerate(odd_accounts)],
         "chart_edits": edits + edits[::5],
         "label_aliases": ALIASES + odd_aliases,

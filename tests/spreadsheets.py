@@ -24,7 +24,9 @@ def archive(parts: dict[str, str]) -> bytes:
 def rows_xml(cells: list[list]) -> str:
     """Rows of inline text that rely on their order, as they carry no addresses."""
     cell = '<c t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>'
-    return "".join(f"<row>{''.join(cell.format(escape(text)) if text else '<c/>' for text in row)}</row>" for row in cells)
+    return "".join(
+        f"<row>{''.join(cell.format(escape(text)) if text else '<c/>' for text in row)}</row>" for row in cells
+    )
 
 
 def workbook(sheets: dict[str, str], shared: str = "", styles: str = "", date1904: bool = False) -> bytes:
@@ -46,7 +48,10 @@ def workbook(sheets: dict[str, str], shared: str = "", styles: str = "", date190
             "xl/styles.xml": f"<styleSheet {MAIN}>{styles}</styleSheet>",
             "xl/texts.xml": f"<sst {MAIN}>{shared}</sst>",
         }
-        | {path: f"<worksheet {MAIN}><sheetData>{xml}</sheetData></worksheet>" for path, xml in zip(paths, sheets.values())}
+        | {
+            path: f"<worksheet {MAIN}><sheetData>{xml}</sheetData></worksheet>"
+            for path, xml in zip(paths, sheets.values())
+        }
     )
 
 
@@ -75,7 +80,10 @@ def read_sample_sheet(content: bytes, sheet: str | None, missing: frozenset[str]
     tabs = [tab for tab in tags("xl/workbook.xml", "sheet") if sheet in (None, tab.getAttribute("name"))]
     if not tabs:
         return names or None, []
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in tags("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     shared = [text_of(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
     epoch = datetime(1904, 1, 1) if b'date1904="1"' in zipped.read("xl/workbook.xml") else datetime(1899, 12, 30)
     rows = []

@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, connect, running_ahead
 from tests.conftest import large_data_paths
+from tests.samples import write_tables
 from wattledger.catalog import find_queries
 from wattledger.crosscheck import sql_file, sql_for
 
@@ -29,6 +30,12 @@ def on_sample_tables(request, spark, data_dir):
         yield results
 
 
+@pytest.fixture(scope="class")
+def on_empty_tables(request, spark, tmp_path_factory):
+    with running_ahead(spark, write_tables(tmp_path_factory.mktemp("empty"), {}), selected(request)) as results:
+        yield results
+
+
 def check(name: str, result: Future, folder: str) -> None:
     statement = sql_for(QUERIES[name], rows="bound_rows" if name in FROM_GRIDS else "contract_rows")
     expected = connect(folder).sql(statement).to_arrow_table()
@@ -46,3 +53,13 @@ class TestSampleTables:
     @pytest.mark.parametrize("name", QUERIES)
     def test_matches_sql(self, name, on_sample_tables, data_dir):
         check(name, on_sample_tables[name], data_dir)
+
+
+class TestEmptyTables:
+    """The queries that look at their input before they plan, and so could trip over having none."""
+
+    @pytest.mark.parametrize(
+        "name", ["deal_register_merge", "stream_delivery_match", "customer_groups", "similar_customers"]
+    )
+    def test_gives_no_rows(self, name, on_empty_tables):
+        assert on_empty_tables[name].result().num_rows == 0

@@ -47,7 +47,9 @@ def test_portfolio_counts_are_within_five_percent(result, exact):
 
 
 def test_quantiles_are_within_one_percent_in_rank(result, exact):
-    truth = exact("SELECT product_key, type_key, list(price ORDER BY price) AS prices FROM contracts WHERE price NOTNULL GROUP BY ALL")
+    truth = exact("""
+        SELECT product_key, type_key, list(price ORDER BY price) AS prices
+        FROM contracts WHERE price NOTNULL GROUP BY ALL""")
     for group in result("approx_amount_quantiles").merge(truth, how="outer").itertuples():
         assert group.contract_count == len(group.prices)
         for quantile, estimate in ((0.5, group.p50), (0.9, group.p90), (0.99, group.p99)):
@@ -56,7 +58,9 @@ def test_quantiles_are_within_one_percent_in_rank(result, exact):
 
 
 def test_free_dates_add_only_day_numbers_to_the_sample_dates(result, exact):
-    both = result("format_free_dates").merge(exact("SELECT source_id, row_no, start_text AS strict FROM read_rows"), how="outer")
+    both = result("format_free_dates").merge(
+        exact("SELECT source_id, row_no, start_text AS strict FROM read_rows"), how="outer"
+    )
     is_day_number = both.strict.str.fullmatch(r"\d{5}")
     assert (both.start_text == both.strict)[~is_day_number].all()
     days = pd.to_datetime(both.strict[is_day_number].astype(int), unit="D", origin="1899-12-30")
@@ -68,7 +72,8 @@ def test_amount_estimates_halve_the_error_of_the_median(result, exact):
     train, test = rows[rows.subset == "train"], rows[rows.subset == "test"]
     assert len(rows) == len(exact("SELECT 1 FROM contracts WHERE amount >= 0")) and len(test) >= 500
     assert (np.isfinite(rows.estimate) & (rows.estimate > 0)).all()
-    assert np.log(test.estimate / test.amount).abs().mean() <= 0.5 * np.log(train.amount.median() / test.amount).abs().mean()
+    baseline = np.log(train.amount.median() / test.amount).abs().mean()
+    assert np.log(test.estimate / test.amount).abs().mean() <= 0.5 * baseline
 
 
 def test_deal_types_beat_the_commonest_type_by_fifteen_points(result, exact):
@@ -76,7 +81,8 @@ def test_deal_types_beat_the_commonest_type_by_fifteen_points(result, exact):
     train, test = rows[rows.subset == "train"], rows[rows.subset == "test"]
     assert len(rows) == len(exact("SELECT 1 FROM contracts")) and len(test) >= 500
     assert rows.predicted_type.isin(models.DEAL_TYPES).all()
-    assert (test.predicted_type == test.known_type).mean() >= (test.known_type == train.known_type.mode()[0]).mean() + 0.15
+    baseline = (test.known_type == train.known_type.mode()[0]).mean()
+    assert (test.predicted_type == test.known_type).mean() >= baseline + 0.15
 
 
 def test_switch_probabilities_rank_well_and_are_calibrated(result):
@@ -101,12 +107,19 @@ def test_segments_are_tight_and_settled(result):
 
 @pytest.mark.parametrize(
     ("model", "field", "changed", "output"),
-    [(models.estimate_amounts, "unit_price", "123456", "estimate"), (models.predict_deal_types, "deal_type", "Conquête", "predicted_type")],
+    [
+        (models.estimate_amounts, "unit_price", "123456", "estimate"),
+        (models.predict_deal_types, "deal_type", "Conquête", "predicted_type"),
+    ],
 )
 def test_held_out_outcomes_are_not_learned_from(spark, awkward_dir, model, field, changed, output):
     contracts = Ledger(spark, awkward_dir).contracts().where(~F.col("unit_price").startswith("-"))
-    altered = contracts.withColumn(field, F.when(F.col("meter_id").rlike(r"^\d{13}[89]$"), changed).otherwise(F.col(field)))
-    before, after = ([row[2] for row in tuples(model(rows), "source_id", "row_no", output)] for rows in (contracts, altered))
+    altered = contracts.withColumn(
+        field, F.when(F.col("meter_id").rlike(r"^\d{13}[89]$"), changed).otherwise(F.col(field))
+    )
+    before, after = (
+        [row[2] for row in tuples(model(rows), "source_id", "row_no", output)] for rows in (contracts, altered)
+    )
     assert after == pytest.approx(before)
 
 
@@ -118,7 +131,9 @@ def test_models_cope_with_one_training_row_or_none(spark, last_digit, expected):
         {"client": "B", "meter_id": meter, "starts_on": "1/1/2025", "annual_mwh": "1e300", "product": "Inconnu"},
     ]
     contracts = keep_contracts(frame(spark, "contract_rows", export(1, rows)))
-    for model, prediction in zip((models.estimate_amounts, models.predict_deal_types, models.predict_switches), expected):
+    for model, prediction in zip(
+        (models.estimate_amounts, models.predict_deal_types, models.predict_switches), expected
+    ):
         assert [row[-1] for row in model(contracts).collect()] == pytest.approx([prediction] * 2)
 
 

@@ -24,7 +24,9 @@ def apply(spark):
 
 
 EXAMPLES = {
-    "trimmed": (text.trimmed, {"\ta\xa0": "a", "a  b": "a  b", None: "", "\x1c\x85 \N{IDEOGRAPHIC SPACE}": "", "à": "à"}),
+    "trimmed": (
+        text.trimmed, {"\ta\xa0": "a", "a  b": "a  b", None: "", "\x1c\x85 \N{IDEOGRAPHIC SPACE}": "", "à": "à"}
+    ),
     "label_key": (
         text.label_key,
         {
@@ -43,7 +45,8 @@ EXAMPLES = {
     "to_number": (
         numbers.to_number,
         {"1234,5": 1234.5, ",5": 0.5, "80,": 80.0, "+80": 80.0, "1E+03": 1000.0, "-2.5e-1": -0.25}
-        | dict.fromkeys(["", ".", "1 200,00", "1.200,00", "12 €", "12f", "1_000", "0x1p3", "inf", "nan", "1e999", "9" * 400, "٣", None]),
+        | dict.fromkeys([None, "", ".", "1 200,00", "1.200,00", "12 €", "12f", "1_000", "0x1p3", "٣"])
+        | dict.fromkeys(["inf", "nan", "1e999", "9" * 400]),
     ),
     "to_lenient_number": (
         numbers.to_lenient_number,
@@ -52,21 +55,38 @@ EXAMPLES = {
     ),
     "to_percent": (
         numbers.to_percent,
-        {"0.75": 75, "75": 75, "75 %": 75, "1%": 100, "0,5%": 50, "0.01": 1, "0,125": 12, "0.575": 57, "1.5": 2, "-20": -20}
+        {
+            "0.75": 75,
+            "75": 75,
+            "75 %": 75,
+            "1%": 100,
+            "0,5%": 50,
+            "0.01": 1,
+            "0,125": 12,
+            "0.575": 57,
+            "1.5": 2,
+            "-20": -20,
+        }
         | dict.fromkeys(["", None, "abc", "%", "inf", "1e19"], 0),
     ),
-    "to_meter": (numbers.to_meter, {"00000000000042": "00000000000042", "0" * 14: None, "1" * 13: None, "1" * 15: None}),
+    "to_meter": (
+        numbers.to_meter, {"00000000000042": "00000000000042", "0" * 14: None, "1" * 13: None, "1" * 15: None}
+    ),
     "day_first_text": (
         dates.day_first_text,
         dict.fromkeys(["3/4/2025", "03-04-2025", "3.4.2025 9:30", "2025-04-03 00:00:00", "3/4/25"], "03/04/2025")
         | {"12/31/2025": "31/12/2025", "29/2/2024": "29/02/2024", "1/1/1678": "01/01/1678", "4/11/2018": "04/11/2018"}
-        | {same: same for same in ["31/02/2025", "45000", "3/4-2025", "3.4.25", "2025-4-3", "1/1/2262", "3/4/2025 24:00", ""]},
+        | {
+            same: same
+            for same in ["31/02/2025", "45000", "3/4-2025", "3.4.25", "2025-4-3", "1/1/2262", "3/4/2025 24:00", ""]
+        },
     ),
     "free_form": (
         lambda value: dates.day_first_text(value, free_form=True),
         dict.fromkeys(
             [
-                *("3/4/2025", "3 avril 2025", "Jeudi 3 avr. 2025 à 9h30", "April 3rd, 2025", "3-APR-25", "le 03 04 2025"),
+                *("3/4/2025", "3 avril 2025", "Jeudi 3 avr. 2025 à 9h30"),
+                *("April 3rd, 2025", "3-APR-25", "le 03 04 2025"),
                 *("2025/4/3", "20250403", "03042025", "3.4.25", "2025-04-03T10:00:00+02:00", "3avril2025", "45750"),
                 "Thu, 3 Apr 2025 9:30 PM",
             ],
@@ -74,7 +94,9 @@ EXAMPLES = {
         )
         | dict.fromkeys(["1er août 2025", "AOÛT 2025", "08/2025", "2025-08", "août-25"], "01/08/2025")
         | {"T3 2025": "01/07/2025", "2025Q4": "01/10/2025", "2025": "01/01/2025", "12/31/25": "31/12/2025"}
-        | {same: same for same in ["à confirmer", "dès que possible", "30 février 2025", "mai", "36", "00/00/0000", ""]},
+        | {
+            same: same for same in ["à confirmer", "dès que possible", "30 février 2025", "mai", "36", "00/00/0000", ""]
+        },
     ),
 }
 
@@ -104,7 +126,9 @@ def test_rounding_follows_the_exact_binary_value(apply):
     values = [step / 10_000 + base for step in range(-2000, 20_000, 5) for base in (0, 98_765)]
     exact = [Decimal(value).quantize(Decimal("0.001"), ROUND_HALF_EVEN) for value in values]
     assert apply(numbers.rounded, values, pa.float64()) == list(map(float, exact))
-    assert apply(numbers.french_decimal, values, pa.float64()) == [f"{value.normalize():f}".replace(".", ",") for value in exact]
+    assert apply(numbers.french_decimal, values, pa.float64()) == [
+        f"{value.normalize():f}".replace(".", ",") for value in exact
+    ]
 
 
 def test_whole_numbers_keep_their_zeros_without_decimals(apply):

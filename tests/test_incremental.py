@@ -73,12 +73,16 @@ def test_only_a_newer_version_replaces_the_lines_of_its_path(spark, tmp_path, bo
     for _ in range(2):
         table.apply(2, late_and_emptied, rows)
 
-    assert tuples(table.read(), "file_path", "source_id", "line_no") == [("a", 1, 0), ("a", 1, 1), ("c", 3, 0), ("c", 3, 1)]
+    assert tuples(table.read(), "file_path", "source_id", "line_no") == [
+        ("a", 1, 0), ("a", 1, 1), ("c", 3, 0), ("c", 3, 1)
+    ]
     assert tuples(table.versions.read(), "file_path", "source_id") == [("a", 1), ("b", 5), ("c", 3)]
 
 
 def test_the_register_counts_each_export_once(spark, tmp_path):
-    rows = frame(spark, "contract_rows", export(1, [deal("5"), deal("6")]) + export(2, [deal("7", account_name="Ancien")]))
+    rows = frame(
+        spark, "contract_rows", export(1, [deal("5"), deal("6")]) + export(2, [deal("7", account_name="Ancien")])
+    )
     register = DealRegister(spark, str(tmp_path))
     register.apply(1, frame(spark, "export_log", [notice(1, "a", 5)]), rows)
 
@@ -93,9 +97,13 @@ def test_the_register_counts_each_export_once(spark, tmp_path):
 
 def test_a_late_edit_does_not_revive_a_removed_label(spark, tmp_path):
     chart = StoredChart(spark, str(tmp_path))
-    chart.start_from(chart_index(frame(spark, "chart_accounts", [(2, "P", "a", "1"), (3, "P", "b", "2"), (4, "P", "c", "3")])))
+    chart.start_from(
+        chart_index(frame(spark, "chart_accounts", [(2, "P", "a", "1"), (3, "P", "b", "2"), (4, "P", "c", "3")]))
+    )
     chart.apply(1, frame(spark, "chart_edits", [(1, day(9), "P", "A", None, True), (2, day(9), "P", "B", "20", False)]))
-    chart.apply(2, frame(spark, "chart_edits", [(3, day(1), "P", "a", "10", False), (4, day(1), "P", "d", None, False)]))
+    chart.apply(
+        2, frame(spark, "chart_edits", [(3, day(1), "P", "a", "10", False), (4, day(1), "P", "d", None, False)])
+    )
     assert tuples(chart.read()) == [("P", "B", "20", 2), ("P", "C", "3", None), ("P", "D", "nan", 4)]
 
 
@@ -119,7 +127,9 @@ def test_a_stop_between_sink_and_checkpoint_counts_no_row_twice(spark, tmp_path,
     table = KeyedTable(spark, f"{tmp_path}/totals", ["partner_id"])
 
     def catch_up(source_id: int) -> None:
-        rows = feed("contract_rows", export(source_id, [deal("10", introducer="Alpha", share="50"), {"client": "Total"}]))
+        rows = feed(
+            "contract_rows", export(source_id, [deal("10", introducer="Alpha", share="50"), {"client": "Total"}])
+        )
         keep_current(monitors.partner_totals(rows, book), table, f"{tmp_path}/checkpoint").awaitTermination()
 
     with stopping_after_write(table):
@@ -133,7 +143,9 @@ def test_a_late_delivery_updates_its_week_and_a_repeat_does_not(spark, tmp_path,
     for batch in ([notice(1, "a", 6, 7), notice(2, "b", 27)], [notice(1, "a", 6, 7), notice(3, "c", 12, 31)]):
         query = keep_current(monitors.delivery_weeks(feed("export_log", batch)), table, f"{tmp_path}/checkpoint")
         query.awaitTermination()
-    assert tuples(table.read()) == [(date(2025, 1, 6), "nord", 2, 1, 19 * 86_400), (date(2025, 1, 27), "nord", 1, 0, 86_400)]
+    assert tuples(table.read()) == [
+        (date(2025, 1, 6), "nord", 2, 1, 19 * 86_400), (date(2025, 1, 27), "nord", 1, 0, 86_400)
+    ]
     assert "rocksdb" in query.lastProgress.json
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None, None]
 
@@ -142,7 +154,8 @@ def test_an_export_is_matched_when_its_other_side_arrives(spark, tmp_path, feed)
     table = KeyedTable(spark, f"{tmp_path}/matches", ["source_id"])
 
     def catch_up(rows_of: int, notice_of: int) -> list[tuple]:
-        rows, log = feed("contract_rows", export(rows_of, [{}, {}])), feed("export_log", [notice(notice_of, "a", 1)] * 2)
+        rows = feed("contract_rows", export(rows_of, [{}, {}]))
+        log = feed("export_log", [notice(notice_of, "a", 1)] * 2)
         keep_current(monitors.delivery_matches(rows, log), table, f"{tmp_path}/checkpoint").awaitTermination()
         return tuples(table.read(), "source_id", "state", "row_count")
 
@@ -159,7 +172,9 @@ def test_a_deal_is_not_passed_on_again_after_a_restart(spark, tmp_path, feed):
 
 
 def test_a_replay_passes_on_one_real_row_of_every_deal(spark, awkward_dir):
-    sightings = "SELECT meter, start_date, source_id, row_no, amount FROM read_rows WHERE meter NOTNULL AND start_date NOTNULL"
+    sightings = """
+        SELECT meter, start_date, source_id, row_no, amount
+        FROM read_rows WHERE meter NOTNULL AND start_date NOTNULL"""
     expected = set(connect(awkward_dir).sql(with_definitions(sightings)).fetchall())
     passed_on = tuples(stream_new_deals(spark, awkward_dir))
     assert set(passed_on) <= expected

@@ -21,7 +21,9 @@ from wattledger.operators.set_similarity import similar_sets
 def test_block_windows_equal_plain_windows(spark):
     draw = random.Random(1)
     places = draw.sample(range(-50, 900), 300)
-    rows = [(draw.choice("aaabcd"), place, place // 20, draw.choice([None] * 5 + [draw.randrange(99)])) for place in places]
+    rows = [
+        (draw.choice("aaabcd"), place, place // 20, draw.choice([None] * 5 + [draw.randrange(99)])) for place in places
+    ]
     frame = spark.createDataFrame([*rows, ("alone", 0, 0, None)], "key string, place int, block int, value int")
     value, window = F.col("value"), Window.partitionBy("key").orderBy("place")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -32,7 +34,9 @@ def test_block_windows_equal_plain_windows(spark):
         "next": (ordered.next_after(F.col("place")), F.lead("place").over(window)),
         "least": (ordered.overall(F.min, value), F.min(value).over(Window.partitionBy("key"))),
     }
-    in_blocks = ordered.with_running(frame, ["key"], "block", ["place"], {name: pair[0] for name, pair in pairs.items()})
+    in_blocks = ordered.with_running(
+        frame, ["key"], "block", ["place"], {name: pair[0] for name, pair in pairs.items()}
+    )
     plain = frame.withColumns({name: pair[1] for name, pair in pairs.items()})
     assert tuples(in_blocks, *plain.columns) == tuples(plain)
 
@@ -59,7 +63,9 @@ def test_medians_are_exact(spark):
         "close": [1 + draw.random() / 1e6 for _ in range(51)],
         "wide": [draw.lognormvariate(0, 5) for _ in range(400)],
     }
-    rows = spark.createDataFrame([(name, value) for name, values in groups.items() for value in values], ["name", "value"])
+    rows = spark.createDataFrame(
+        [(name, value) for name, values in groups.items() for value in values], ["name", "value"]
+    )
     medians = dict(exact_medians(rows, ["name"], "value").collect())
     assert medians == {name: statistics.median(values) for name, values in groups.items()}
 
@@ -91,7 +97,9 @@ def _mistyped(draw: random.Random, text: str) -> str:
 
 def _within(pairs, edits: int) -> list[tuple]:
     left, right = map(list, zip(*pairs))
-    distances = "SELECT a, b, levenshtein(a, b) AS distance FROM (SELECT unnest(?) AS a, unnest(?) AS b) WHERE distance <= ?"
+    distances = """
+        SELECT a, b, levenshtein(a, b) AS distance
+        FROM (SELECT unnest(?) AS a, unnest(?) AS b) WHERE distance <= ?"""
     return sorted(duckdb.execute(distances, [left, right, edits]).fetchall())
 
 
@@ -124,7 +132,9 @@ def test_close_matches_stay_within_their_group(spark, as_if_large):
 def test_similar_sets_finds_every_pair(spark, as_if_large, threshold):
     draw = random.Random(6)
     sets = [{0, 1000 + n} for n in range(20)] + [set(range(5))] * 6 + [set(range(4)), {7}]
-    sets += [{item for item in range(start, start + 30) if draw.random() < 0.92} for start in (0, 2, 50) for _ in range(10)]
+    sets += [
+        {item for item in range(start, start + 30) if draw.random() < 0.92} for start in (0, 2, 50) for _ in range(10)
+    ]
     rows = [(number, item) for number, items in enumerate(sets) for item in items]
     expected = [
         (first, second, len(a & b), len(a & b) / len(a | b))

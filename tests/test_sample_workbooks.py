@@ -54,7 +54,10 @@ def editions(data_dir) -> dict[int, tuple[str, list[str], list[tuple]]]:
         missing = [name for name in CHART_HEADERS.values() if name not in header] if tabs else []
         status = "missing_columns" if missing else "ok" if tabs else "unreadable" if file["content"] else "empty_file"
         body = enumerate(rows[1:] if status == "ok" else [], 2)
-        chart = [(n, *(dict(enumerate(cells)).get(header.index(name)) for name in CHART_HEADERS.values())) for n, cells in body]
+        chart = [
+            (n, *(dict(enumerate(cells)).get(header.index(name)) for name in CHART_HEADERS.values()))
+            for n, cells in body
+        ]
         found[file["chart_id"]] = status, missing, chart
     return found
 
@@ -72,9 +75,14 @@ def replace_view(connection, name: str, rows: list[tuple]) -> None:
 @pytest.mark.parametrize("name", EXPECTED)
 def test_uploads(name, results, editions, data_dir):
     tab = "Copie de Import ERP" if name == "order_import_copy_sheet" else "Import ERP"
-    decoded = {file["source_id"]: read_sample_sheet(file["content"], tab, MISSING_TEXTS) for file in archive_rows(data_dir, "export_files")}
+    decoded = {
+        file["source_id"]: read_sample_sheet(file["content"], tab, MISSING_TEXTS)
+        for file in archive_rows(data_dir, "export_files")
+    }
     connection = connect(data_dir)
-    replace_view(connection, "sheet_rows", [row for number, (_, rows) in decoded.items() for row in samples.grid(number, rows)])
+    replace_view(
+        connection, "sheet_rows", [row for number, (_, rows) in decoded.items() for row in samples.grid(number, rows)]
+    )
     replace_view(connection, "chart_accounts", editions[max(n for n in editions if editions[n][0] == "ok")][2])
     tabs = [list(decoded), [names for names, _ in decoded.values()]]
     connection.execute("CREATE TABLE upload_tabs AS SELECT unnest(?) AS source_id, unnest(?) AS tabs", tabs)
@@ -93,5 +101,7 @@ def test_chart_editions(results, editions, data_dir):
     connection, expected = connect(data_dir), []
     for number, (_, _, rows) in editions.items():
         replace_view(connection, "chart_accounts", rows)
-        expected += connection.sql(with_definitions(f"SELECT {number}, plan_key, label_key, account_id, row_no FROM chart")).fetchall()
+        expected += connection.sql(
+            with_definitions(f"SELECT {number}, plan_key, label_key, account_id, row_no FROM chart")
+        ).fetchall()
     assert sorted(tuple(row.values()) for row in results["chart_load"].result().to_pylist()) == sorted(expected)

@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import tuples
-from wattledger.sources import scratch, stored
+from wattledger import scratch
+from wattledger.sources import stored
 from wattledger.sources.archive import restore
 from wattledger.sources.folders import Folder, list_files
 from wattledger.sources.stored import KeyedTable, StoredTable
@@ -53,7 +54,9 @@ def test_batches_replace_their_keys_through_replays_and_compaction(spark, tmp_pa
 
 def test_archived_uploads_cannot_escape_or_hide_in_their_folder(spark):
     names = ["../../x.xlsx", "", "_hidden.xlsx", "é" * 200, "a:b.xlsx", "Relevé (1).XLSX"]
-    archive = spark.createDataFrame([(n, name, b"") for n, name in enumerate(names)], "source_id long, file_name string, content binary")
+    archive = spark.createDataFrame(
+        [(n, name, b"") for n, name in enumerate(names)], "source_id long, file_name string, content binary"
+    )
     expected = [(f"{n}/upload.xlsx", 0) for n in range(5)] + [("5/Relevé (1).XLSX", 0)]
     assert tuples(list_files(spark, Folder(restore(archive))), "path", "size") == expected
 

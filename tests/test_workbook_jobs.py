@@ -46,7 +46,10 @@ def written_rows(path: Path) -> list[list]:
 
 @pytest.fixture
 def chart(tmp_path) -> str:
-    cells = [[" ID ", "Plan", "Note", "Compte analytique", "ID"], *([id_, plan, None, label, "x"] for _, plan, label, id_ in samples.CHART)]
+    cells = [
+        [" ID ", "Plan", "Note", "Compte analytique", "ID"],
+        *([id_, plan, None, label, "x"] for _, plan, label, id_ in samples.CHART),
+    ]
     return f"{land(tmp_path, {'chart.xlsx': workbook({'Comptes': rows_xml(cells), 'Archives': ''})})}/chart.xlsx"
 
 
@@ -86,7 +89,9 @@ def test_a_folder_is_imported_and_a_rerun_mends_its_output(spark, tmp_path, char
 
 def test_the_command_line_imports_working_copies_beside_their_inputs(spark, tmp_path, chart, capsys):
     copy = upload(WORKED_EXPORT, "Copie de Import ERP")
-    files = {"a.v2.xlsx": copy, "a.v2_transforme.xlsx": b"old", "b.xlsx": copy, "b.xlsm": copy, "c.xlsx": upload(FOOTER)}
+    files = {
+        "a.v2.xlsx": copy, "a.v2_transforme.xlsx": b"old", "b.xlsx": copy, "b.xlsm": copy, "c.xlsx": upload(FOOTER)
+    }
     inbox = land(tmp_path / "in", files)
 
     assert main(["import", inbox, "--chart", chart]) == 0
@@ -124,7 +129,9 @@ def test_an_export_too_long_for_a_sheet_is_refused_alone(spark, tmp_path, book):
     rows = samples.export(1, WORKED_EXPORT) + samples.export(2, WORKED_EXPORT[1:])
     targets = spark.createDataFrame([(1, "1.xlsx"), (2, "2.xlsx"), (3, "3.xlsx")], "source_id long, path string")
     contracts = keep_contracts(samples.frame(spark, "contract_rows", rows))
-    outcomes = workbook_import.write_import_workbooks(contracts, book, targets, Folder.at(spark, tmp_path), max_lines=10)
+    outcomes = workbook_import.write_import_workbooks(
+        contracts, book, targets, Folder.at(spark, tmp_path), max_lines=10
+    )
     assert tuples(outcomes) == [
         (1, "too_large", None, 12, None, None),
         (2, "written", f"file:{tmp_path}/2.xlsx", 10, HEADER, 85.0),
@@ -134,7 +141,9 @@ def test_an_export_too_long_for_a_sheet_is_refused_alone(spark, tmp_path, book):
 
 
 def test_rejected_uploads_are_copied_to_quarantine(spark, tmp_path):
-    files = {"ok.xlsx": upload([]), "a/vide.xlsx": b"", "texte.xlsx": b"a;b", "court.xlsx": workbook({"Import ERP": ""})}
+    files = {
+        "ok.xlsx": upload([]), "a/vide.xlsx": b"", "texte.xlsx": b"a;b", "court.xlsx": workbook({"Import ERP": ""})
+    }
     assert main(["validate", land(tmp_path / "in", files), "--output", f"{tmp_path}/out"]) == 0
     assert files_under(tmp_path / "out") == ["empty_file/a/vide.xlsx", "no_header/court.xlsx", "unreadable/texte.xlsx"]
     assert (tmp_path / "out/unreadable/texte.xlsx").read_bytes() == b"a;b"
@@ -142,8 +151,15 @@ def test_rejected_uploads_are_copied_to_quarantine(spark, tmp_path):
 
 
 def test_every_upload_gets_a_json_receipt(spark, tmp_path):
-    rows = [(1, "a.b.xlsx", upload(WORKED_EXPORT)), (2, "nom", upload([])), (3, "c", b""), (4, "d", upload([], fields=["Type"]))]
-    receipts = uploads.issue_receipts(spark.createDataFrame(rows, "source_id long, file_name string, content binary"), str(tmp_path))
+    rows = [
+        (1, "a.b.xlsx", upload(WORKED_EXPORT)),
+        (2, "nom", upload([])),
+        (3, "c", b""),
+        (4, "d", upload([], fields=["Type"])),
+    ]
+    receipts = uploads.issue_receipts(
+        spark.createDataFrame(rows, "source_id long, file_name string, content binary"), str(tmp_path)
+    )
     assert tuples(receipts) == [
         (1, 200, 12, 13, "a.b_transforme.xlsx", None),
         (2, 200, 0, 13, "nom_transforme.xlsx", None),

@@ -67,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--aliases", help="plan, alias and target, as .csv or Parquet")
         return command
 
-    workbooks = job("import", _import_workbooks, "Write an import workbook per export.", "a workbook or a folder of them")
+    workbooks = job("import", _import_workbooks, "Write an import workbook per export.", "workbook or folder")
     workbooks.add_argument("--output", help="output folder (default: beside each input)")
     workbooks.add_argument("--sheet", help=f"default: {DEFAULT_RULES.working_sheet}")
 

@@ -9,7 +9,7 @@ import unicodedata
 from collections.abc import Callable
 from pathlib import Path
 
-from wattledger.layout import CONTENT_FIELDS, FIELDS, HEADER_FIELDS
+from wattledger.layout import CONTENT_FIELDS, FIELDS, HEADER_FIELDS, NAME_FIELDS
 
 _SPACE = r"[\pZ\t-\r\x1c-\x1f\x{85}]"
 # DuckDB removes accents but cannot decompose, so the compatibility forms common in French text are spelled out.
@@ -34,7 +34,8 @@ def _key(text: str) -> str:
 
 def _number(text: str) -> str:
     value = f"try_cast(replace({text}, ',', '.') AS DOUBLE)"
-    return rf"if(regexp_full_match({text}, '[+-]?(\d+[.,]?\d*|[.,]\d+)([eE][+-]?\d+)?') AND isfinite({value}), {value}, NULL)"
+    shape = r"[+-]?(\d+[.,]?\d*|[.,]\d+)([eE][+-]?\d+)?"
+    return f"if(regexp_full_match({text}, '{shape}') AND isfinite({value}), {value}, NULL)"
 
 
 def _date(text: str) -> str:
@@ -125,7 +126,7 @@ exports AS (
     FROM export_log),
 spellings AS (
     SELECT field, raw_text, {_key("raw_text")} AS label_key, count(*) AS row_count
-    FROM input_rows UNPIVOT INCLUDE NULLS (raw_text FOR field IN (client, account_name, product, deal_type, introducer, seller))
+    FROM input_rows UNPIVOT INCLUDE NULLS (raw_text FOR field IN ({", ".join(NAME_FIELDS)}))
     GROUP BY field, raw_text),
 read_rows AS (
     SELECT *,
@@ -139,8 +140,8 @@ read_rows AS (
            {_number("annual_mwh")} AS mwh,
            coalesce(replace(regexp_replace(printf('%.3f', mwh), '\.?0+$', ''), '.', ','), '') AS mwh_text,
            {_SHARE} AS share_number,
-           coalesce(try_cast(printf('%.0f', if(share_number BETWEEN 0 AND 1, share_number * 100, share_number)) AS BIGINT), 0)
-               AS first_pct,
+           if(share_number BETWEEN 0 AND 1, share_number * 100, share_number) AS exact_pct,
+           coalesce(try_cast(printf('%.0f', exact_pct) AS BIGINT), 0) AS first_pct,
            if(first_pct = 1, 100, first_pct) AS final_pct,
            {_date("signed_on")} AS signed_date, coalesce(strftime(signed_date, '%d/%m/%Y'), signed_on) AS signed_text,
            {_date("starts_on")} AS start_date, coalesce(strftime(start_date, '%d/%m/%Y'), starts_on) AS start_text,
@@ -194,9 +195,10 @@ postings AS (
                 WHEN ids['seller'] IS NOT NULL THEN 'seller' ELSE 'none' END AS partner_from,
            if(bu_id LIKE '49%', coalesce(ids['residual'], '76'), '') AS residual_id,
            concat_ws(',', bu_id, type_id, product_id) || ',' AS key_start,
+           greatest(100 - final_pct, 0) AS rest_pct,
            CASE WHEN residual_id = '' THEN [{account_id: partner_id, pct: final_pct}]
-                WHEN residual_id = partner_id THEN [{account_id: partner_id, pct: greatest(100 - final_pct, 0)}]
-                ELSE [{account_id: partner_id, pct: final_pct}, {account_id: residual_id, pct: greatest(100 - final_pct, 0)}]
+                WHEN residual_id = partner_id THEN [{account_id: partner_id, pct: rest_pct}]
+                ELSE [{account_id: partner_id, pct: final_pct}, {account_id: residual_id, pct: rest_pct}]
            END AS split
     FROM contracts JOIN found USING (source_id, row_no)),
 allocations AS (
@@ -211,7 +213,8 @@ allocations AS (
 coded AS (SELECT * FROM allocations WHERE NOT is_edited),
 entries AS (
     SELECT *, amount * pct / 100 AS allocated
-    FROM (SELECT *, (generate_subscripts(split, 1) - 1)::INTEGER AS entry_no, unnest(split, recursive := true) FROM coded)),
+    FROM (SELECT *, (generate_subscripts(split, 1) - 1)::INTEGER AS entry_no, unnest(split, recursive := true)
+          FROM coded)),
 notes AS (
     SELECT source_id, row_no, contract_no, 'NOTE' AS display_type,
            'RAISON SOCIALE : ' || account_name AS title,

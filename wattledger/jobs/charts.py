@@ -10,8 +10,8 @@ from wattledger.operators.accounts import AccountBook
 from wattledger.operators.chart import CHART_KEY, chart_index
 from wattledger.operators.grids import pick_cells
 from wattledger.rules import DEFAULT_RULES, ImportRules
+from wattledger.scratch import materialize
 from wattledger.sources.folders import Folder, list_files, one_file, split_location
-from wattledger.sources.scratch import materialize
 from wattledger.sources.stored import StoredTable
 from wattledger.sources.workbooks import file_verdicts, scan_sheets
 

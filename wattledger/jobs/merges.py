@@ -12,7 +12,7 @@ from wattledger.operators.contracts import ROW_KEY, keep_contracts, row_block, r
 from wattledger.operators.deliveries import EXPORT_ORDER, deliveries, newest_versions
 from wattledger.operators.lines import order_lines
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.sources.scratch import materialize
+from wattledger.scratch import materialize
 from wattledger.sources.stored import KeyedTable, StoredTable
 
 

@@ -9,9 +9,9 @@ from wattledger.layout import OUTPUT_SUFFIX
 from wattledger.ledger import Ledger
 from wattledger.operators.ordered import hour_block
 from wattledger.rules import DEFAULT_RULES
+from wattledger.scratch import scratch_folder
 from wattledger.sources.archive import archive_id, restore
 from wattledger.sources.folders import Folder
-from wattledger.sources.scratch import scratch_folder
 from wattledger.sources.tables import read_table, table_path
 from wattledger.sources.workbooks import scan_sheets
 
@@ -85,7 +85,8 @@ def write_import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = ledger.table("export_log").select("source_id").union(ledger.table("contract_rows").select("source_id"))
     targets = exports.distinct().withColumn("path", F.concat(F.col("source_id").cast("string"), F.lit(OUTPUT_SUFFIX)))
     outbox = Folder(scratch_folder(spark))
-    return workbook_import.write_import_workbooks(ledger.contracts(), ledger.book(), targets, outbox).drop("output_path")
+    outcomes = workbook_import.write_import_workbooks(ledger.contracts(), ledger.book(), targets, outbox)
+    return outcomes.drop("output_path")
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

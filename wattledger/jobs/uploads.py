@@ -8,8 +8,8 @@ from wattledger.layout import IMPORT_COLUMNS, LINES_PER_CONTRACT, OUTPUT_SUFFIX
 from wattledger.operators.contracts import count_rows
 from wattledger.operators.grids import bind_headers, judge_headers
 from wattledger.rules import DEFAULT_RULES, ImportRules
+from wattledger.scratch import materialize
 from wattledger.sources.folders import Folder, copy_files, list_files, one_file, split_location
-from wattledger.sources.scratch import materialize
 from wattledger.sources.stored import StoredTable
 from wattledger.sources.workbooks import file_verdicts, scan_sheets, sheet_grid
 

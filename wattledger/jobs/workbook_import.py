@@ -12,8 +12,8 @@ from wattledger.operators.contracts import keep_contracts
 from wattledger.operators.grids import bind_headers
 from wattledger.operators.lines import order_lines
 from wattledger.rules import DEFAULT_RULES, ImportRules
+from wattledger.scratch import materialize
 from wattledger.sources.folders import Folder, split_location
-from wattledger.sources.scratch import materialize
 from wattledger.sources.stored import StoredTable
 from wattledger.sources.workbooks import MAX_SHEET_LINES, scan_sheets, sheet_grid, write_sheets
 

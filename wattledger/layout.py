@@ -45,6 +45,5 @@ IMPORT_HEADERS = {
     "allocation": "Lignes de la commande/Distribution Analytique",
 }
 IMPORT_COLUMNS = tuple(IMPORT_HEADERS)
-LINE_COLUMNS = ("source_id", "row_no", "line_no", "line_pos", *IMPORT_COLUMNS)
 LINES_PER_CONTRACT = 2
 OUTPUT_SUFFIX = "_transforme.xlsx"

@@ -11,7 +11,6 @@ from wattledger.operators.chart import CHART_KEY, chart_index
 from wattledger.operators.contracts import ROW_KEY, require_columns
 from wattledger.operators.lookups import Lookup
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.sources.tables import SCHEMAS
 
 # The fields that may name the partner, in order of preference.
 PARTNER_FIELDS = ("introducer", "seller")
@@ -61,7 +60,7 @@ class AccountBook:
 
     def __init__(self, index: DataFrame, aliases: DataFrame | None = None, rules: ImportRules = DEFAULT_RULES):
         if aliases is None:
-            aliases = index.sparkSession.createDataFrame([], SCHEMAS["label_aliases"]).limit(0)
+            aliases = index.sparkSession.createDataFrame([], "plan string, alias string, target string").limit(0)
         self.rules = rules
         self.labels = Lookup.of(apply_aliases(index.select(*CHART_KEY, "account_id"), aliases, rules))
 

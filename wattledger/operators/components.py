@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wattledger.operators.lookups import join_short_rows
 from wattledger.operators.ordered import overall, with_group_totals
-from wattledger.operators.partitions import hash_part
-from wattledger.sources.scratch import materialize
+from wattledger.partitions import hash_part
+from wattledger.scratch import materialize
 
 MAX_EDGES_IN_MEMORY = 2_000_000
 

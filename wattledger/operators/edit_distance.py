@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.lookups import join_short_rows
-from wattledger.operators.partitions import hash_part, spread
-from wattledger.sources.scratch import materialize
+from wattledger.partitions import hash_part, spread
+from wattledger.scratch import materialize
 
 # A bucket is compared once that takes no more than this per member, and it has no more members than this.
 MAX_CHECKS_PER_MEMBER = 64

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.sources.scratch import materialize
+from wattledger.scratch import materialize
 
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 32 << 20

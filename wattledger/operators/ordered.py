@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.operators.partitions import hash_part
+from wattledger.partitions import hash_part
 
 
 class Running(NamedTuple):
@@ -110,22 +110,21 @@ def with_running(
         *(running.over(F.col(name), across_blocks).alias(f"_{name}") for name, running in columns.items()),
     )
     if attributes is not None:
-        outside = outside.join(attributes, list(group))
+        outside = outside.join(attributes.hint("merge"), list(group))
 
     in_block = Window.partitionBy(*keys).orderBy(*order)
-    return (
-        rows.withColumns({name: running.over(running.value, in_block) for name, running in columns.items()})
-        .join(outside, keys)
-        .withColumns({name: running.combine(F.col(name), F.col(f"_{name}")) for name, running in columns.items()})
-        .drop(*(f"_{name}" for name in columns))
-    )
+    inside = rows.withColumns({name: running.over(running.value, in_block) for name, running in columns.items()})
+    combined = {name: running.combine(F.col(name), F.col(f"_{name}")) for name, running in columns.items()}
+    # The window has already sorted the rows for a merge join, and summaries grow with the data.
+    return inside.join(outside.hint("merge"), keys).withColumns(combined).drop(*(f"_{name}" for name in columns))
 
 
 def with_group_totals(
     rows: DataFrame, group: Sequence[str], spread_by: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
     """Add `overall` columns to groups that have no order, cutting each by a hash of `spread_by`."""
-    return with_running(rows.withColumn("_part", hash_part(*spread_by)), group, "_part", ["_part"], columns).drop("_part")
+    parted = rows.withColumn("_part", hash_part(*spread_by))
+    return with_running(parted, group, "_part", ["_part"], columns).drop("_part")
 
 
 def hour_block(time: str) -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wattledger.operators.lookups import join_short_rows
 from wattledger.operators.ordered import overall, sum_before, with_group_totals, with_running
-from wattledger.operators.partitions import HASH_PARTS, hash_part, spread
-from wattledger.sources.scratch import materialize
+from wattledger.partitions import HASH_PARTS, hash_part, spread
+from wattledger.scratch import materialize
 
 TILE_ROWS = 256
 

@@ -12,7 +12,7 @@ from wattledger.operators.contracts import ROW_KEY, keep_contracts
 from wattledger.operators.deliveries import in_comparisons, neighbour_versions
 from wattledger.operators.lines import allocate, allocation_entries, note_line, product_line
 from wattledger.operators.ordered import sum_before, with_running
-from wattledger.sources.scratch import materialize
+from wattledger.scratch import materialize
 
 HALF_CENT = 0.005
 
@@ -20,17 +20,20 @@ HALF_CENT = 0.005
 def split_allocation(contracts: DataFrame, book: AccountBook) -> DataFrame:
     """Each contract's one or two analytic entries."""
     analytic_key = allocation.analytic_key("account_id").alias("analytic_key")
-    return allocation_entries(contracts, book).select(*ROW_KEY, "entry_no", "account_id", analytic_key, "pct", "allocated")
+    entries = allocation_entries(contracts, book)
+    return entries.select(*ROW_KEY, "entry_no", "account_id", analytic_key, "pct", "allocated")
 
 
 def product_lines(contracts: DataFrame, book: AccountBook) -> DataFrame:
     """Each contract's billable line, with its client even where the import would leave it out."""
-    return allocate(contracts, book).select(*ROW_KEY, *(cell.alias(name) for name, cell in product_line().items()))
+    cells = (cell.alias(name) for name, cell in product_line().items())
+    return allocate(contracts, book).select(*ROW_KEY, *cells)
 
 
 def note_lines(contracts: DataFrame) -> DataFrame:
     """Each contract's descriptive line."""
-    return contracts.select("*", terms.mwh()).select(*ROW_KEY, *(cell.alias(name) for name, cell in note_line().items()))
+    cells = (cell.alias(name) for name, cell in note_line().items())
+    return contracts.select("*", terms.mwh()).select(*ROW_KEY, *cells)
 
 
 def sales_orders(contracts: DataFrame) -> DataFrame:

@@ -20,8 +20,12 @@ _DATE_TEXTS = {"signed_on": "signed_text", "starts_on": "start_text", "ends_on":
 
 def spellings(rows: DataFrame, fields: Sequence[str] = NAME_FIELDS) -> DataFrame:
     """Each distinct `raw_text` of each `field`, null included, with its `label_key` and `row_count`."""
-    counts = rows.unpivot([], list(fields), "field", "raw_text").groupBy("field", "raw_text").count()
-    return counts.select("field", "raw_text", label_key("raw_text").alias("label_key"), F.col("count").alias("row_count"))
+    return (
+        rows.unpivot([], list(fields), "field", "raw_text")
+        .groupBy("field", "raw_text")
+        .agg(F.count("*").alias("row_count"))
+        .select("field", "raw_text", label_key("raw_text").alias("label_key"), "row_count")
+    )
 
 
 def amounts(rows: DataFrame) -> DataFrame:

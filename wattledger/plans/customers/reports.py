@@ -9,7 +9,7 @@ from wattledger.functions import terms
 from wattledger.operators.components import connected_components
 from wattledger.operators.edit_distance import close_texts
 from wattledger.operators.ordered import overall, with_group_totals
-from wattledger.sources.scratch import materialize
+from wattledger.scratch import materialize
 
 SEGMENT_MEASURES = ("meter_count", "contract_count", "mwh", "total")
 MIN_SEGMENT_SHARE = 0.02

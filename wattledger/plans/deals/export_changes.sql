@@ -12,8 +12,9 @@ deals AS (
 SELECT source_id, previous_id, meter, start_date,
        CASE WHEN older.amount IS NULL THEN 'added' WHEN newer.amount IS NULL THEN 'removed' ELSE 'changed' END
            AS change_kind,
-       coalesce(array_to_string([name FOR name IN map_keys(newer.cells) IF newer.cells[name] <> older.cells[name]], ','), '')
-           AS changed_fields,
+       coalesce(array_to_string(
+           [name FOR name IN map_keys(newer.cells) IF newer.cells[name] <> older.cells[name]], ','
+       ), '') AS changed_fields,
        older.amount AS old_amount, newer.amount AS new_amount
 FROM (SELECT * FROM versions JOIN deals ON export_id = source_id) AS newer
 FULL JOIN (SELECT * FROM versions JOIN deals ON export_id = previous_id) AS older

@@ -22,7 +22,7 @@ from wattledger.operators.lines import with_share
 from wattledger.operators.ordered import hour_block, last_before, max_before, next_after, sum_before, with_running
 from wattledger.operators.set_similarity import similar_sets
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.sources.scratch import materialize
+from wattledger.scratch import materialize
 
 NEAR_DUPLICATE = Fraction(4, 5)
 
@@ -115,8 +115,9 @@ def supplier_switches(contracts: DataFrame) -> DataFrame:
 
 def deal_history(rows: DataFrame, exports: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Each deal's commission terms as numbered versions, valid from the export that changed them to the next."""
-    contracts = with_deal(keep_contracts(rows, rules, exports), *EXPORT_ORDER, "row_no", "unit_price", "share", "introducer")
-    last = F.max(F.struct("row_no", "unit_price", "share", "introducer")).alias("last")
+    cells = ["row_no", "unit_price", "share", "introducer"]
+    contracts = with_deal(keep_contracts(rows, rules, exports), *EXPORT_ORDER, *cells)
+    last = F.max(F.struct(*cells)).alias("last")
     per_export = contracts.groupBy(*terms.DEAL, *EXPORT_ORDER).agg(last).select("*", "last.*")
     deal_terms = F.struct(terms.amount(), "share_pct", terms.key("introducer")).alias("terms")
     hour = hour_block("export_time").alias("hour")
@@ -154,12 +155,13 @@ def export_changes(rows: DataFrame, exports: DataFrame, rules: ImportRules = DEF
         .groupBy("newer", "older", *terms.DEAL)
         .agg(side("newer").alias("new"), side("older").alias("old"))
     )
+    differences = {field: F.col(f"old.{field}") != F.col(f"new.{field}") for field in compared}
     return sides.where(~F.col("old").eqNullSafe(F.col("new"))).select(
         F.col("newer").alias("source_id"),
         F.col("older").alias("previous_id"),
         *terms.DEAL,
         F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed").alias("change_kind"),
-        name_list({field: F.col(f"old.{field}") != F.col(f"new.{field}") for field in compared}).alias("changed_fields"),
+        name_list(differences).alias("changed_fields"),
         amount("old"),
         amount("new"),
     )

@@ -23,7 +23,7 @@ from wattledger.operators.contracts import ROW_KEY
 from wattledger.operators.ordered import overall, with_group_totals
 from wattledger.plans.deals.reports import supplied_deals
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.sources.scratch import materialize
+from wattledger.scratch import materialize
 
 DEAL_TYPES = ("CONQUETE", "RENOUVELLEMENT", "VENTE ADDITIONNELLE")
 # Labels are hashed to this many slots, which bounds the model however many spellings there are.
@@ -69,12 +69,10 @@ def estimate_amounts(contracts: DataFrame) -> DataFrame:
 
     A commission is roughly a rate times a volume, so its logarithm is fitted by ridge regression.
     """
-    labels = ("product_key", "deal_type_key", "supplier")
-    read = contracts.select(
-        *ROW_KEY, terms.amount(), terms.meter(), terms.key("product"), terms.key("deal_type"), terms.supplier(), *_log_sizes()
-    )
+    labels = [terms.key("product"), terms.key("deal_type"), terms.supplier()]
+    read = contracts.select(*ROW_KEY, terms.amount(), terms.meter(), *labels, *_log_sizes())
     examples = materialize(read.where(F.col("amount") >= 0).select("*", _subset(F.col("amount") > 0)))
-    examples = _with_features(examples, labels)
+    examples = _with_features(examples, ["product_key", "deal_type_key", "supplier"])
     training = _training_rows(examples).withColumn("label", F.log("amount"))
     estimate = F.lit(None).cast("double")
     if not training.isEmpty():
@@ -83,16 +81,17 @@ def estimate_amounts(contracts: DataFrame) -> DataFrame:
     return examples.select(*ROW_KEY, "subset", "amount", estimate.alias("estimate"))
 
 
-def _with_history(deals: DataFrame) -> DataFrame:
-    """Add `history`, four letters: has the meter, and has the customer, an earlier start, an earlier signature?"""
-    answers = []
-    for owner in ("meter", "customer"):
-        firsts = {f"first_{day}": overall(F.min, F.col(day)) for day in ("start_date", "signed_date")}
-        has_earlier = [F.when(F.col(owner) != "", F.col(first) < F.col(first.removeprefix("first_"))) for first in firsts]
-        letters = F.concat(*(F.when(answer, "y").when(~answer, "n").otherwise("?") for answer in has_earlier))
-        answers.append(f"{owner}_history")
-        deals = materialize(with_group_totals(deals, [owner], ROW_KEY, firsts).withColumn(answers[-1], letters).drop(*firsts))
-    return deals.withColumn("history", F.concat(*answers))
+def _with_history(deals: DataFrame, owner: str) -> DataFrame:
+    """Add `<owner>_history`: has the owner an earlier start, and an earlier signature? Each is 'y', 'n' or '?'."""
+    days = ["start_date", "signed_date"]
+
+    def answer(day: str) -> Column:
+        has_earlier = F.when(F.col(owner) != "", F.col(f"first_{day}") < F.col(day))
+        return F.when(has_earlier, "y").when(~has_earlier, "n").otherwise("?")
+
+    firsts = {f"first_{day}": overall(F.min, F.col(day)) for day in days}
+    compared = with_group_totals(materialize(deals), [owner], ROW_KEY, firsts)
+    return compared.withColumn(f"{owner}_history", F.concat(*map(answer, days))).drop(*firsts)
 
 
 def predict_deal_types(contracts: DataFrame) -> DataFrame:
@@ -101,13 +100,19 @@ def predict_deal_types(contracts: DataFrame) -> DataFrame:
     The model is the commonest type for each of the at most 81 histories, and overall for an unseen one.
     """
     known_type = F.when(F.col("deal_type_key").isin(*DEAL_TYPES), F.col("deal_type_key"))
-    deals = contracts.select(
-        *ROW_KEY, terms.key("deal_type"), terms.meter(), terms.customer(), terms.start_date(), terms.signed_date()
-    ).withColumns({"known_type": known_type, "meter": or_blank("meter")})
-    examples = _with_history(materialize(deals.select("*", _subset(F.col("known_type").isNotNull()))))
+    owners = [or_blank(terms.meter()).alias("meter"), terms.customer()]
+    examples = materialize(
+        contracts.select(*ROW_KEY, terms.key("deal_type"), *owners, terms.start_date(), terms.signed_date())
+        .withColumn("known_type", known_type)
+        .withColumn("subset", _subset(F.col("known_type").isNotNull()))
+        .transform(_with_history, "meter")
+        .transform(_with_history, "customer")
+        .select(*ROW_KEY, "subset", "known_type", F.concat("meter_history", "customer_history").alias("history"))
+    )
 
+    counts = _training_rows(examples).groupBy("history", "known_type").count()
     votes = defaultdict(Counter)
-    for history, deal_type, count in sorted(_training_rows(examples).groupBy("history", "known_type").count().collect()):
+    for history, deal_type, count in sorted(counts.collect()):
         votes[history][deal_type] = count
     predicted = F.lit(None).cast("string")
     if votes:

@@ -14,7 +14,7 @@ from wattledger.operators.medians import exact_medians
 from wattledger.operators.ordered import hour_block, overall, sum_before, with_running
 from wattledger.plans.cleaning.reports import column_map
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.sources.scratch import materialize
+from wattledger.scratch import materialize
 
 MAX_MONTHS = 1200
 OUTLIER_FACTOR = 10
@@ -42,7 +42,10 @@ def run_summary(rows: DataFrame, exports: DataFrame, rules: ImportRules = DEFAUL
 
 
 def footer_losses(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
-    """Where the fixed footer cut is wrong: a 'lost_contract' names a customer, meter or product; a 'kept_filler' none."""
+    """Where the fixed footer cut is wrong.
+
+    A 'lost_contract' is cut although it names a customer, meter or product; a 'kept_filler' names none.
+    """
     looks_real = F.concat("account_name", "meter_id", "product") != ""
     finding = F.when(looks_real, "lost_contract").otherwise("kept_filler")
     misjudged = number_rows(rows, rules).where(looks_real == is_footer())

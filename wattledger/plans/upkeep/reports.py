@@ -11,7 +11,7 @@ from wattledger.operators.contracts import ROW_KEY
 from wattledger.operators.edit_distance import close_matches
 from wattledger.plans.cleaning.reports import spellings
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.sources.scratch import materialize
+from wattledger.scratch import materialize
 
 TYPO_EDITS = 2
 

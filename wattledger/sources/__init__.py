@@ -1 +1 @@
-"""Reading and writing: tables, folders of workbooks and shared scratch space."""
+"""Reading and writing: input tables, stored tables and folders of workbooks."""

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.scratch import scratch_folder
 from wattledger.sources.folders import Folder, write_files
-from wattledger.sources.scratch import scratch_folder
 
 # Names that every file system accepts and that Spark does not hide.
 _PORTABLE_NAME = r"\A[\p{L}\p{N}][\p{L}\p{M}\p{N} ().,_-]*\z"

@@ -18,8 +18,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.operators.partitions import spread
-from wattledger.sources.scratch import materialize, qualified
+from wattledger.partitions import spread
+from wattledger.scratch import materialize, qualified
 
 _SHARED_OUT_LEVELS = 2
 
@@ -89,7 +89,11 @@ class Folder:
             filesystem.create_dir(parent)
         with filesystem.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
-        filesystem.move(draft, target)
+        if filesystem.type_name == "hdfs" and self.exists(path):
+            # HDFS cannot rename onto an existing file. There, a copy cut short is mended by the retry.
+            filesystem.copy_file(draft, target)
+        else:
+            filesystem.move(draft, target)
 
     @contextmanager
     def staged(self) -> Iterator["Folder"]:

@@ -1,7 +1,7 @@
 """Output tables that a stop, a retry or a rerun cannot corrupt.
 
 Every write goes to a new folder of files, a part, and counts only once a small manifest that names
-it is in place. No part is overwritten or deleted, so a reader always sees one complete version.
+it is in place. Nothing is overwritten or deleted, so a reader always sees one complete version.
 """
 
 import json
@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.operators.lookups import spread_join
+from wattledger.scratch import materialize
 from wattledger.sources.folders import Folder
-from wattledger.sources.scratch import materialize
 
 # This many parts of one generation are folded into one of the next. That keeps the parts few, and
 # rewrites a row only once each time the number of batches grows by this factor.
 PARTS_PER_FOLD = 8
 
-_MANIFEST = "_manifest.json"
 _PART_NAME = re.compile("rows-[0-9a-f]{32}")
 _NO_BATCH = -1
 
@@ -33,10 +32,11 @@ class StoredTable:
         self.spark = spark
         self.folder = Folder.at(spark, location)
         self.file_format = file_format
+        self._manifests = Folder(f"{self.folder.uri}/_manifests")
 
     def exists(self) -> bool:
         """Whether a write has completed."""
-        return self.folder.exists(_MANIFEST)
+        return self._version() > 0
 
     def has_batch(self, batch_no: int) -> bool:
         """Whether this batch is already in the table. Batch numbers start at 0 or more and must increase."""
@@ -65,9 +65,14 @@ class StoredTable:
         parts = {entry["path"] for entry in self.folder.entries() if _PART_NAME.fullmatch(entry["path"])}
         return [f"{self.folder.uri}/{part}" for part in sorted(parts.difference(self._manifest()["parts"]))]
 
+    def _version(self) -> int:
+        return max((int(entry["path"].removesuffix(".json")) for entry in self._manifests.entries()), default=0)
+
     def _manifest(self) -> dict:
-        """`parts` maps each current part, oldest first, to its generation."""
-        return json.loads(self.folder.read(_MANIFEST)) if self.exists() else {"batch_no": _NO_BATCH, "parts": {}}
+        """The latest manifest. Its `parts` maps each current part, oldest first, to its generation."""
+        if version := self._version():
+            return json.loads(self._manifests.read(f"{version}.json"))
+        return {"batch_no": _NO_BATCH, "parts": {}}
 
     def _rows_of(self, parts: list[str], manifest: dict) -> DataFrame:
         locations = [f"{self.folder.uri}/{part}" for part in parts]
@@ -82,7 +87,7 @@ class StoredTable:
             "format": self.file_format,
             "schema": rows.schema.jsonValue(),
         }
-        self.folder.write(_MANIFEST, json.dumps(manifest).encode())
+        self._manifests.write(f"{self._version() + 1}.json", json.dumps(manifest).encode())
 
     def _fold_small_parts(self) -> None:
         manifest = self._manifest()

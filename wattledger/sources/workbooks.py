@@ -4,7 +4,7 @@ A workbook is one compressed stream, so one task decodes it, or joins its pieces
 that work: a sheet has at most 1,048,576 rows.
 """
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattledger.operators.partitions import spread
+from wattledger.partitions import spread
 from wattledger.sources.folders import Folder
 from wattledger.sources.xlsx_reader import MAX_ROWS, Workbook
 from wattledger.sources.xlsx_writer import deflate, header_xml, pack_workbook, rows_xml

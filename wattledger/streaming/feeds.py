@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wattledger.scratch import scratch_folder
 from wattledger.sources.folders import Folder
-from wattledger.sources.scratch import scratch_folder
 from wattledger.sources.tables import SCHEMAS, read_table
 
 REPLAY_BATCHES = 3
@@ -33,7 +33,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     """
     rows = read_table(spark, data_dir, table)
     landing = Folder(f"{scratch_folder(spark)}/{table}")
-    rows.withColumn("wave", F.pmod(F.hash(*rows.columns), F.lit(batches))).write.parquet(landing.uri, partitionBy="wave")
+    wave = F.pmod(F.hash(*rows.columns), F.lit(batches))
+    rows.withColumn("wave", wave).write.parquet(landing.uri, partitionBy="wave")
     file_count = sum(entry["size"] is not None for entry in landing.entries(recursive=True))
     if file_count == 0:
         rows.write.parquet(f"{landing.uri}/empty")

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.jobs.charts import load_book
 from wattledger.jobs.workbook_import import own_folder_path, report_table, transform_uploads
 from wattledger.rules import DEFAULT_RULES, ImportRules
+from wattledger.scratch import materialize
 from wattledger.sources.folders import Folder, list_files
-from wattledger.sources.scratch import materialize
 from wattledger.streaming.feeds import keep_old_files
 from wattledger.streaming.sinks import start
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs.queries import restore_newest_chart, written_lines
 from wattledger.ledger import Ledger
+from wattledger.scratch import scratch_folder
 from wattledger.sources.archive import restore
-from wattledger.sources.scratch import scratch_folder
 from wattledger.sources.stored import KeyedTable
 from wattledger.sources.tables import read_table, table_path
 from wattledger.streaming import monitors

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.operators.accounts import AccountBook
 from wattledger.operators.contracts import keep_contracts, row_block, rows_of
 from wattledger.operators.lines import order_lines
-from wattledger.sources.scratch import materialize
+from wattledger.scratch import materialize
 from wattledger.sources.stored import KeyedTable, StoredTable
 from wattledger.streaming.sinks import start
 
