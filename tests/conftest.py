@@ -22,7 +22,7 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[4, 2]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "6g",

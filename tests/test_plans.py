@@ -36,6 +36,11 @@ def test_the_import_shuffles_and_sorts_its_rows_once(spark, data_dir, book, plan
     assert not any("source_id" in step for step in steps(text, "BroadcastExchange"))
 
 
+def test_asking_for_one_export_reads_only_that_export(spark, data_dir, book, plan):
+    text = plan(order_lines(Ledger(spark, data_dir).contracts(), book).where(F.col("source_id") == 7))
+    assert ["EqualTo(source_id,7)" in scan for scan in steps(text, "Scan parquet")] == [True, True]
+
+
 def test_the_import_stays_within_the_size_that_the_jvm_compiles(spark, data_dir, book, plan):
     lines = order_lines(Ledger(spark, data_dir).contracts(), book)
     lines.toArrow()

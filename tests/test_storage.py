@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tests.comparing import tuples
 from wattledger import scratch
 from wattledger.sources import stored
 from wattledger.sources.archive import restore
-from wattledger.sources.folders import Folder, list_files
+from wattledger.sources.folders import Folder, list_files, write_files
 from wattledger.sources.stored import KeyedTable, StoredTable
 
 
@@ -52,6 +53,19 @@ def test_batches_replace_their_keys_through_replays_and_compaction(spark, tmp_pa
     assert len(list(tmp_path.glob("rows-*"))) - len(table.superseded()) == 3
 
 
+def test_a_lost_task_is_retried_and_leaves_no_torn_file(spark, tmp_path):
+    class FailsOnFirstAttempt(Folder):
+        def write(self, path: str, content: bytes) -> None:
+            if TaskContext.get().attemptNumber() == 0 and path.endswith("5"):
+                (tmp_path / self.staging / f"{path}.partial").write_bytes(content[:1])
+                raise OSError("the executor was lost")
+            Folder.write(self, path, content)
+
+    files = spark.range(10, 40).selectExpr("string(id) AS path", "binary(string(id)) AS content")
+    write_files(files, FailsOnFirstAttempt(f"file:{tmp_path}"))
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {str(n): str(n) for n in range(10, 40)}
+
+
 def test_archived_uploads_cannot_escape_or_hide_in_their_folder(spark):
     names = ["../../x.xlsx", "", "_hidden.xlsx", "é" * 200, "a:b.xlsx", "Relevé (1).XLSX"]
     archive = spark.createDataFrame(

@@ -42,10 +42,10 @@ def _fold_to_keys(texts: pa.Array) -> pa.Array:
 def label_key(text: Column | str) -> Column:
     """The key that all spellings of a label share: ASCII, upper case, single-spaced, never null.
 
-    Spark has no Unicode decomposition, hence the Arrow function. It is flagged as nondeterministic
-    only so that a filter on the key is not pushed below it, which would compute every key twice.
+    Spark has no Unicode decomposition, hence the Arrow function. `or_blank` tells Spark that there are
+    no nulls, so that a join does not compute the key a second time just to check.
     """
-    return F.arrow_udf(_fold_to_keys, StringType()).asNondeterministic()(text)
+    return or_blank(F.arrow_udf(_fold_to_keys, StringType())(text))
 
 
 def constant_key(text: str) -> str:

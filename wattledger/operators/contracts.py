@@ -133,4 +133,4 @@ def count_rows(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame
 
 def with_deal(contracts: DataFrame, *columns: Column | str) -> DataFrame:
     """Select `meter`, `start_date` and `columns` from the contracts that have both."""
-    return contracts.select(computed_once(terms.meter(), terms.start_date(), *columns)).dropna(subset=terms.DEAL)
+    return contracts.select(computed_once(terms.meter(), terms.start_date()), *columns).dropna(subset=terms.DEAL)

@@ -88,7 +88,7 @@ def order_lines(contracts: DataFrame, book: AccountBook, *carried: str) -> DataF
     place = [*carried, *ROW_KEY, "contract_no"]
     billing = [terms.shown_client().alias("client"), "share", "unit_price", *book.rules.field_plans]
     note = line(1, note_line()).alias("note")
-    noted = contracts.select("*", terms.mwh()).select(computed_once(*place, *billing, note))
+    noted = contracts.select("*", terms.mwh()).select(*place, *billing, computed_once(note))
     line_pos = (F.col("contract_no") - 1) * LINES_PER_CONTRACT + F.col("line_no") + 1
     return (
         allocate(noted, book)

@@ -113,6 +113,6 @@ def changed_allocations(contracts: DataFrame, old_book: AccountBook, new_book: A
     before = allocate(contracts, old_book).withColumn("old_allocation", text)
     return (
         new_book.with_codes(before)
-        .select(computed_once(*ROW_KEY, "old_allocation", text.alias("new_allocation"), terms.amount()))
+        .select(*ROW_KEY, computed_once("old_allocation", text.alias("new_allocation")), terms.amount())
         .where(F.col("old_allocation") != F.col("new_allocation"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import terms
+from wattledger.functions.columns import computed_once
 from wattledger.operators.components import connected_components
 from wattledger.operators.edit_distance import close_texts
 from wattledger.operators.ordered import overall, with_group_totals
@@ -17,7 +18,7 @@ MAX_FITS = 3
 
 
 def _by_customer(contracts: DataFrame, *columns: Column) -> DataFrame:
-    return contracts.select(terms.customer(), *columns).where(F.col("customer") != "")
+    return contracts.select(computed_once(terms.customer()), *columns).where(F.col("customer") != "")
 
 
 def customer_groups(contracts: DataFrame) -> DataFrame:

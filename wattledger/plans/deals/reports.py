@@ -48,7 +48,8 @@ def double_billing(rows: DataFrame, exports: DataFrame, rules: ImportRules = DEF
 
 def covered_periods(contracts: DataFrame) -> DataFrame:
     """Each meter's distinct supply periods, with `covered_until`: the latest end among its earlier ones."""
-    periods = with_deal(contracts, terms.end_date()).where(F.col("start_date") <= F.col("end_date")).distinct()
+    dated = with_deal(contracts, computed_once(terms.end_date()))
+    periods = dated.where(F.col("start_date") <= F.col("end_date")).distinct()
     cover = {"covered_until": max_before(F.col("end_date"))}
     return with_running(materialize(periods), ["meter"], "start_date", ["start_date", "end_date"], cover)
 
@@ -73,7 +74,7 @@ def renewals_due(contracts: DataFrame, today: date) -> DataFrame:
     latest = F.max(F.struct("end_date", *details)).alias("latest")
     days_left = F.datediff("end_date", F.lit(today)).alias("days_left")
     return (
-        contracts.select(computed_once(terms.meter(), terms.end_date(), *details))
+        contracts.select(computed_once(terms.meter(), terms.end_date()), *details)
         .where(F.col("meter").isNotNull() & (F.col("end_date") >= today))
         .groupBy("meter")
         .agg(latest)
@@ -87,7 +88,7 @@ def supplied_deals(contracts: DataFrame, *fields: str) -> DataFrame:
     """One row per deal with a `supplier`, with the `fields` of its last contract and the meter's `next_supplier`."""
     last = F.max(F.struct(*ROW_KEY, "supplier", *fields)).alias("last")
     return (
-        with_deal(contracts, *ROW_KEY, terms.supplier(), *fields)
+        with_deal(contracts, *ROW_KEY, computed_once(terms.supplier()), *fields)
         .where(F.col("supplier") != "")
         .groupBy(*terms.DEAL)
         .agg(last)

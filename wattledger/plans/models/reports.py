@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import terms
+from wattledger.functions.columns import computed_once
 from wattledger.functions.numbers import to_number
 from wattledger.functions.text import or_blank
 from wattledger.operators.accounts import is_internal
@@ -70,7 +71,7 @@ def estimate_amounts(contracts: DataFrame) -> DataFrame:
     A commission is roughly a rate times a volume, so its logarithm is fitted by ridge regression.
     """
     labels = [terms.key("product"), terms.key("deal_type"), terms.supplier()]
-    read = contracts.select(*ROW_KEY, terms.amount(), terms.meter(), *labels, *_log_sizes())
+    read = contracts.select(*ROW_KEY, computed_once(terms.amount()), terms.meter(), *labels, *_log_sizes())
     examples = materialize(read.where(F.col("amount") >= 0).select("*", _subset(F.col("amount") > 0)))
     examples = _with_features(examples, ["product_key", "deal_type_key", "supplier"])
     training = _training_rows(examples).withColumn("label", F.log("amount"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import terms
+from wattledger.functions.columns import computed_once
 from wattledger.functions.dates import to_date
 from wattledger.functions.numbers import finite, to_lenient_number, to_meter, to_number, to_share
 from wattledger.functions.text import constant_key, or_blank
@@ -118,7 +119,7 @@ def commission_outliers(contracts: DataFrame, factor: float = OUTLIER_FACTOR) ->
     rate, median = F.col("rate"), F.col("median")
     per_mwh = finite(F.try_divide("price", F.col("mwh") * F.col("months") / 12))
     rates = materialize(
-        contracts.select(*ROW_KEY, terms.key("product"), terms.price(), terms.mwh(), terms.months())
+        contracts.select(*ROW_KEY, terms.key("product"), computed_once(terms.price(), terms.mwh(), terms.months()))
         .where((F.col("price") > 0) & (F.col("mwh") > 0) & (F.col("months") > 0))
         .select(*ROW_KEY, "product_key", per_mwh.alias("rate"))
         .dropna(subset="rate")

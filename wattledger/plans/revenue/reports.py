@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import terms
+from wattledger.functions.columns import computed_once
 from wattledger.functions.text import non_blank
 from wattledger.operators.accounts import AccountBook
 from wattledger.operators.lines import allocation_entries
@@ -55,7 +56,7 @@ def supplier_billing(contracts: DataFrame) -> DataFrame:
     """What each supplier is billed by month of signature, beside the same month a year earlier."""
     month = F.trunc(terms.signed_date(), "month").alias("month")
     months = (
-        contracts.select(terms.supplier(), month, terms.meter(), terms.mwh(), terms.amount())
+        contracts.select(terms.supplier(), computed_once(month), terms.meter(), terms.mwh(), terms.amount())
         .dropna(subset="month")
         .groupBy("supplier", "month")
         .agg(
@@ -79,10 +80,11 @@ def supplier_billing(contracts: DataFrame) -> DataFrame:
 
 def top_sellers(contracts: DataFrame, places: int = 10) -> DataFrame:
     """The sellers who signed the most commission in each quarter; equal cents go by name."""
+    quarter = F.trunc(terms.signed_date(), "quarter").alias("quarter")
     ranking = Window.partitionBy("quarter").orderBy(F.round("total", 2).desc(), "seller_key")
     quarter_text = F.date_format("quarter", "yyyy-'Q'Q").alias("signing_quarter")
     return (
-        contracts.select(F.trunc(terms.signed_date(), "quarter").alias("quarter"), terms.key("seller"), terms.amount())
+        contracts.select(computed_once(quarter, terms.key("seller")), terms.amount())
         .where(F.col("quarter").isNotNull() & (F.col("seller_key") != ""))
         .groupBy("quarter", "seller_key")
         .agg(F.count("*").alias("contract_count"), F.sum("amount").alias("total"))
@@ -98,7 +100,7 @@ def commission_accrual(contracts: DataFrame) -> DataFrame:
     Contracts with the same period are added up first, so only distinct periods are cut into months.
     """
     periods = (
-        contracts.select(terms.key("product"), terms.start_date(), terms.end_date(), terms.amount())
+        contracts.select(terms.key("product"), computed_once(terms.start_date(), terms.end_date()), terms.amount())
         .where(F.col("start_date") <= F.col("end_date"))
         .groupBy("product_key", "start_date", "end_date")
         .agg(F.count("*").alias("contracts"), F.sum("amount").alias("amount"))
@@ -124,7 +126,7 @@ def portfolio_counts(contracts: DataFrame) -> DataFrame:
     """
     year = F.year(terms.signed_date()).alias("year")
     sketches = (
-        contracts.select(terms.key("introducer"), year, terms.meter(), terms.customer())
+        contracts.select(terms.key("introducer"), computed_once(year), terms.meter(), terms.customer())
         .dropna(subset="year")
         .groupBy("introducer_key", "year")
         .agg(
@@ -148,7 +150,7 @@ def amount_quantiles(contracts: DataFrame) -> DataFrame:
     """The approximate median, 90th and 99th percentile of readable commissions, per product and deal type."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     groups = (
-        contracts.select(terms.key("product"), terms.key("deal_type").alias("type_key"), terms.price())
+        contracts.select(terms.key("product"), terms.key("deal_type").alias("type_key"), computed_once(terms.price()))
         .dropna(subset="price")
         .groupBy("product_key", "type_key")
         .agg(

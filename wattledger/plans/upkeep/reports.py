@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import terms
+from wattledger.functions.columns import computed_once
 from wattledger.functions.text import constant_key, label_key
 from wattledger.operators.accounts import PARTNER_FIELDS, AccountBook, is_internal, plan_key_of
 from wattledger.operators.chart import CHART_KEY, chart_index, keyed
@@ -26,7 +27,7 @@ def label_accounts(rows: DataFrame, book: AccountBook) -> DataFrame:
 def unmatched_labels(contracts: DataFrame, book: AccountBook) -> DataFrame:
     """The labels without an account, with their commonest spelling and the contracts and commission at stake."""
     cells = contracts.unpivot([*ROW_KEY, "unit_price"], list(book.rules.field_plans), "field", "spelling")
-    found = book.look_up(cells.withColumn("label_key", label_key("spelling")), salt_by=ROW_KEY)
+    found = book.look_up(cells.select("*", computed_once(label_key("spelling").alias("label_key"))), salt_by=ROW_KEY)
     misses = found.where(F.isnull("account_id") & (F.col("label_key") != ""))
 
     # One pass counts each label both by spelling and by export.
@@ -126,6 +127,6 @@ def house_misspellings(contracts: DataFrame, rules: ImportRules = DEFAULT_RULES)
             F.count_distinct("source_id").alias("export_count"),
             F.sum(terms.amount()).alias("total"),
         )
-        .select("spelling", distance.alias("distance"), "contract_count", "export_count", "total")
+        .select("spelling", computed_once(distance.alias("distance")), "contract_count", "export_count", "total")
         .where(F.col("distance") >= 0)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.operators.lookups import spread_join
+from wattledger.operators.lookups import join_short_rows
 from wattledger.scratch import materialize
 from wattledger.sources.folders import Folder
 
@@ -150,7 +150,8 @@ class KeyedTable(StoredTable):
         if self.spread_by is None:
             dated = rows.join(changed, self.key, "left")
         else:
-            dated = spread_join(rows.withColumn("_slice", F.hash(self.spread_by)), changed, self.key, "_slice", "left")
+            sliced = rows.withColumn("_slice", F.hash(self.spread_by))
+            dated = join_short_rows(sliced, changed, self.key, "_slice", "left")
         return dated.where(F.col("_batch_no") == F.coalesce("_newest", "_batch_no")).select(*rows.columns)
 
 
