@@ -113,6 +113,13 @@ def test_one_workbook_is_imported_to_a_named_file_under_changed_rules(spark, tmp
     assert len(written_rows(tmp_path / "out/orders.xlsx")) == 3
 
 
+def test_an_inbox_inside_the_output_folder_is_still_read(spark, tmp_path, chart):
+    inbox = land(tmp_path / "in", {"vide.xlsx": b""})
+    assert tuples(workbook_import.import_workbooks(spark, inbox, chart, str(tmp_path)), "status") == [("empty_file",)]
+    with pytest.raises(UnusableInputError, match="outside"):
+        watch_inbox(spark, inbox, chart, f"{inbox}/out")
+
+
 def test_nothing_is_imported_without_a_usable_chart(spark, tmp_path, capsys):
     charts = {"narrow.xlsx": workbook({"S": rows_xml([["Plan", "id"]])}), "empty.xlsx": b""}
     folder = land(tmp_path, {"in/a.xlsx": upload(WORKED_EXPORT), **charts})

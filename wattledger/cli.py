@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wattledger.catalog import find_queries
@@ -17,7 +18,10 @@ from wattledger.streaming.inbox import watch_inbox
 
 
 def _read_rules(path: str) -> ImportRules:
-    return ImportRules(**json.loads(Path(path).read_text(encoding="utf-8")))
+    try:
+        return ImportRules(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _import_workbooks(spark: SparkSession, **options) -> None:
@@ -101,7 +105,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     try:
         options.pop("run")(SparkSession.getActiveSession() or build_session(), **options)
-    except UnusableInputError as error:
+    except (UnusableInputError, AnalysisException) as error:
         print(f"wattledger: {error}", file=sys.stderr)
         return 1
     return 0

@@ -124,7 +124,8 @@ def import_workbooks(
         outbox, name = split_location(spark, output)
         files = files.withColumn("output_path", F.lit(name))
     else:
-        is_own_output = F.concat(F.lit(f"{inbox.uri}/"), "path").startswith(f"{outbox.uri}/")
-        files = files.where(~is_own_output).withColumn("output_path", own_folder_path())
+        files = files.withColumn("output_path", own_folder_path())
+        if inbox.holds(outbox):
+            files = files.where(~F.concat(F.lit(f"{inbox.uri}/"), "path").startswith(f"{outbox.uri}/"))
     report = transform_uploads(files, inbox, outbox, book, sheet or rules.working_sheet)
     return report_table(spark, outbox).replace(report)

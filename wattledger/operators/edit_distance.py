@@ -96,7 +96,7 @@ def _close_pairs(entries: DataFrame, within: Sequence[str], edits: int, max_chec
     probes = small.where("is_probe").select(*columns)
     indexed = small.where(~F.col("is_probe")).select(*columns).toDF(*within, "bucket", "match", "match_parity")
     may_be_close = F.bit_count(F.col("parity").bitwiseXOR(F.col("match_parity"))) <= 2 * edits
-    distance = F.when(may_be_close, F.levenshtein("text", "match", edits))
+    distance = F.when(F.col("text") == F.col("match"), 0).when(may_be_close, F.levenshtein("text", "match", edits))
     # Spark sizes both sides as they were before the split, and must not broadcast on that basis.
     met = probes.join(indexed.hint("merge"), [*within, "bucket"])
     return met.select(*within, "text", "match", distance.alias("distance")).where(F.col("distance") >= 0)

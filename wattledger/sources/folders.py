@@ -35,7 +35,7 @@ class Folder:
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Folder":
         """The folder that Spark would read at `location`."""
-        return cls(qualified(spark, location))
+        return cls(qualified(spark, location).rstrip("/"))
 
     @cached_property
     def _opened(self) -> tuple[fs.FileSystem, str]:
@@ -52,6 +52,10 @@ class Folder:
         """The `path` in this folder of a column of full locations."""
         return F.substr(uri, F.lit(len(self.uri) + 2)).alias("path")
 
+    def holds(self, other: "Folder") -> bool:
+        """Whether another folder is this one or lies within it."""
+        return f"{other.uri}/".startswith(f"{self.uri}/")
+
     def exists(self, path: str = "") -> bool:
         """Whether there is a file or folder at `path`."""
         filesystem, location = self._locate(path)

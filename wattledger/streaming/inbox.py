@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattledger.errors import UnusableInputError
 from wattledger.jobs.charts import load_book
 from wattledger.jobs.workbook_import import own_folder_path, report_table, transform_uploads
 from wattledger.rules import DEFAULT_RULES, ImportRules
@@ -32,8 +33,8 @@ def watch_inbox(
     one step, and is read once: a corrected export needs a new path.
     """
     inbox, outbox = Folder.at(spark, source), Folder.at(spark, output)
-    if f"{outbox.uri}/".startswith(f"{inbox.uri}/"):
-        raise ValueError("The output folder must lie outside the watched folder")
+    if inbox.holds(outbox):
+        raise UnusableInputError("The output folder must lie outside the watched folder")
     book = load_book(spark, chart, aliases, rules)
 
     def transform(arrived: DataFrame, batch_no: int) -> None:
