@@ -142,3 +142,9 @@ def test_similar_sets_finds_every_pair(spark, as_if_large, threshold):
         if Fraction(len(a & b), len(a | b)) >= threshold
     ]
     assert tuples(similar_sets(spark.createDataFrame(rows + rows[::3], ["set", "item"]), threshold)) == expected
+
+
+def test_close_texts_misses_nothing_among_all_short_texts_of_two_letters(spark):
+    texts = sorted("".join(letters) for length in range(9) for letters in product("AB", repeat=length))
+    found = close_texts(spark.createDataFrame(zip(texts), "text string"), 2, max_checks=0)
+    assert tuples(found) == _within(combinations(texts, 2), 2)

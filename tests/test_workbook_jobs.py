@@ -180,8 +180,8 @@ def test_every_upload_gets_a_json_receipt(spark, tmp_path):
 def test_the_inbox_stream_resumes_without_redoing_uploads(spark, tmp_path, chart, aliases):
     inbox, outbox = tmp_path / "in", tmp_path / "out"
 
-    def catch_up() -> None:
-        watch_inbox(spark, str(inbox), chart, str(outbox), aliases=aliases).awaitTermination()
+    def catch_up(**options) -> None:
+        watch_inbox(spark, str(inbox), chart, str(outbox), aliases=aliases, **options).awaitTermination()
 
     land(inbox, {"1/Relevé [1] 50%.xlsx": upload(WORKED_EXPORT), "2/vide.xlsx": b""})
     catch_up()
@@ -190,7 +190,10 @@ def test_the_inbox_stream_resumes_without_redoing_uploads(spark, tmp_path, chart
 
     land(inbox, {"3/ancien.xlsx": upload(WORKED_EXPORT), "4/vide.xlsx": b"", "5/texte.xlsx": b"a;b"})
     os.utime(inbox / "3/ancien.xlsx", (1e9, 1e9))
-    catch_up()
+    catch_up(files_per_batch=2)
+
+    land(inbox, {"6/neuf.xlsx": upload(FOOTER)})
+    catch_up(checkpoint=f"{tmp_path}/new checkpoint")
 
     assert (outbox / first).stat().st_mtime_ns == written_at
     report = workbook_import.report_table(spark, Folder.at(spark, outbox)).read()
@@ -200,4 +203,5 @@ def test_the_inbox_stream_resumes_without_redoing_uploads(spark, tmp_path, chart
         ("3/ancien.xlsx", "ok", 12),
         ("4/vide.xlsx", "empty_file", None),
         ("5/texte.xlsx", "unreadable", None),
+        ("6/neuf.xlsx", "ok", 0),
     ]

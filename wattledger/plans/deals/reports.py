@@ -19,7 +19,16 @@ from wattledger.layout import FIELDS
 from wattledger.operators.contracts import ROW_KEY, keep_contracts, with_deal
 from wattledger.operators.deliveries import EXPORT_ORDER, in_comparisons, neighbour_versions, newest_versions
 from wattledger.operators.lines import with_share
-from wattledger.operators.ordered import hour_block, last_before, max_before, next_after, sum_before, with_running
+from wattledger.operators.ordered import (
+    hour_block,
+    last_before,
+    max_before,
+    next_after,
+    overall,
+    sum_before,
+    with_group_totals,
+    with_running,
+)
 from wattledger.operators.set_similarity import similar_sets
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import materialize
@@ -30,19 +39,19 @@ NEAR_DUPLICATE = Fraction(4, 5)
 def double_billing(rows: DataFrame, exports: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Deals that several contracts of the newest exports would bill. `excess` is all but the first one's amount."""
     billed = with_deal(keep_contracts(rows, rules, newest_versions(exports)), "export_time", *ROW_KEY, terms.amount())
-    deals = billed.groupBy(*terms.DEAL).agg(
-        F.count("*").alias("contract_count"),
-        F.count_distinct("source_id").alias("export_count"),
-        F.min(F.struct(*EXPORT_ORDER, "row_no", "amount")).alias("first"),
-        F.sum("amount").alias("total"),
-    )
-    return deals.where(F.col("contract_count") > 1).select(
-        *terms.DEAL,
-        "contract_count",
-        "export_count",
-        F.col("first.source_id").alias("first_source_id"),
-        F.col("first.row_no").alias("first_row_no"),
-        (F.col("total") - F.col("first.amount")).alias("excess"),
+    turn = F.struct(*EXPORT_ORDER, "row_no")
+    totals = {"first": overall(F.min, turn), "contract_count": overall(F.sum, F.lit(1))}
+    return (
+        with_group_totals(materialize(billed), terms.DEAL, ROW_KEY, totals)
+        .where(F.col("contract_count") > 1)
+        .groupBy(*terms.DEAL, "contract_count")
+        .agg(
+            F.count_distinct("source_id").alias("export_count"),
+            F.min("first.source_id").alias("first_source_id"),
+            F.min("first.row_no").alias("first_row_no"),
+            # Taking the first amount from the total would lose the others beside a wildly large one.
+            F.sum(F.when(turn != F.col("first"), F.col("amount"))).alias("excess"),
+        )
     )
 
 

@@ -38,9 +38,13 @@ class StoredTable:
         """Whether a write has completed."""
         return self._version() > 0
 
+    def next_batch_no(self) -> int:
+        """The lowest batch number that the table still accepts."""
+        return self._manifest()["batch_no"] + 1
+
     def has_batch(self, batch_no: int) -> bool:
         """Whether this batch is already in the table. Batch numbers start at 0 or more and must increase."""
-        return batch_no <= self._manifest()["batch_no"]
+        return batch_no < self.next_batch_no()
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""

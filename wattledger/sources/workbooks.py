@@ -25,6 +25,8 @@ MISSING_TEXTS = frozenset(
     "#N/A|#N/A N/A|#NA|-1.#IND|-1.#QNAN|-NaN|-nan|1.#IND|1.#QNAN|<NA>|N/A|NA|NULL|NaN|None|n/a|nan|null".split("|")
 )
 MAX_SHEET_LINES = MAX_ROWS - 1
+# A small file can stand for endless cells, by repeating one long text or by using the last column.
+MAX_SHEET_BYTES = 2 << 30
 _BATCH_ROWS = 8192
 
 _SCANNED = pa.schema(
@@ -68,6 +70,8 @@ def _decode(content: bytes, sheet: str | None, missing: Collection[str]) -> list
             if len(rows) >= _BATCH_ROWS:
                 batches.append(pa.RecordBatch.from_pylist(rows, _SCANNED))
                 rows = []
+                if sum(batch.nbytes for batch in batches) > MAX_SHEET_BYTES:
+                    raise ValueError("the sheet is implausibly large")
         return [*batches, pa.RecordBatch.from_pylist(rows, _SCANNED)]
     except MemoryError:
         raise

@@ -26,29 +26,36 @@ def watch_inbox(
     rules: ImportRules = DEFAULT_RULES,
     every: str | None = None,
     files_per_batch: int = 100_000,
+    checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Write an import workbook under `output` for each new file under `source`.
 
     Every upload, rejected or not, gets one row in the output's `report_table`. A file must land in
-    one step, and is read once: a corrected export needs a new path.
+    one step, and is read once: a corrected export needs a new path. The chart is read at the start.
     """
     inbox, outbox = Folder.at(spark, source), Folder.at(spark, output)
     if inbox.holds(outbox):
         raise UnusableInputError("The output folder must lie outside the watched folder")
     book = load_book(spark, chart, aliases, rules)
-
-    def transform(arrived: DataFrame, batch_no: int) -> None:
-        report = report_table(arrived.sparkSession, outbox)
-        if report.has_batch(batch_no):
-            return
-        # A zero-byte file starts a batch but gives it no row, so those are found by listing.
-        empty = list_files(arrived.sparkSession, inbox).where(F.col("size") == 0).select("path")
-        paths = arrived.select(inbox.relative("path")).union(empty)
+    empty_files_due = True
+
+    def transform(arrived: DataFrame, _: int) -> None:
+        nonlocal empty_files_due
+        paths = arrived.select(inbox.relative("path"))
+        # A zero-byte file starts a batch but gives it no row, so those are found by listing. A run that
+        # only catches up covers the files that were there at its start, and lists them once.
+        if empty_files_due:
+            paths = paths.union(list_files(arrived.sparkSession, inbox).where(F.col("size") == 0).select("path"))
+            empty_files_due = every is not None
         files = paths.withColumns({"source_id": F.col("path"), "output_path": own_folder_path()})
+        # The report decides what is finished, so even the loss of the checkpoint repeats or skips nothing.
+        report = report_table(arrived.sparkSession, outbox)
         if report.exists():
             files = files.join(report.read(), "source_id", "left_anti")
-        report.append(batch_no, transform_uploads(materialize(files), inbox, outbox, book, sheet or rules.upload_sheet))
+        outcomes = transform_uploads(materialize(files), inbox, outbox, book, sheet or rules.upload_sheet)
+        report.append(report.next_batch_no(), outcomes)
 
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     landed = keep_old_files(reader).load(inbox.uri, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return start(spark, landed.select("path").writeStream.foreachBatch(transform), f"{outbox.uri}/_checkpoint", every)
+    writer = landed.select("path").writeStream.foreachBatch(transform)
+    return start(spark, writer, checkpoint or f"{outbox.uri}/_checkpoint", every)

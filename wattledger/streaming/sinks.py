@@ -31,7 +31,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
 
 
 def keep_current(totals: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Store the rows of a streaming aggregation as they change."""
+    """Store the rows of a streaming aggregation as they change. A new checkpoint needs a new table."""
 
     def store(changed: DataFrame, batch_no: int) -> None:
         if table.has_batch(batch_no):
