@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB's."""
+"""Run queries for the tests, and compare their results with DuckDB's."""
 
 import math
 from collections.abc import Iterator
@@ -7,9 +7,11 @@ from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.catalog import find_queries
+from wattledger.operators import contracts, lookups, set_similarity
 from wattledger.sources.tables import SCHEMAS, table_path
 
 
@@ -31,6 +33,17 @@ def running_ahead(spark: SparkSession, data_dir: str, names: list[str]) -> Itera
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def large_data_paths() -> Iterator[None]:
+    """Shrink the size bounds, so that a few rows take the paths meant for very many."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+        patch.setattr(lookups, "SALTS", 3)
+        patch.setattr(contracts, "ROW_BLOCK_BITS", 1)
+        patch.setattr(set_similarity, "TILE_ROWS", 2)
+        yield
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls first."""
     found = map(tuple, (rows.select(*columns) if columns else rows).collect())

@@ -2,13 +2,12 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from tests import samples
-from wattledger.operators import contracts, lookups, set_similarity
+from tests.comparing import large_data_paths
 from wattledger.operators.accounts import AccountBook
 from wattledger.session import build_session
 
@@ -52,17 +51,6 @@ def book(spark) -> AccountBook:
     return AccountBook.from_chart(chart, samples.frame(spark, "label_aliases", samples.ALIASES))
 
 
-@contextmanager
-def large_data_paths() -> Iterator[None]:
-    """Shrink the size bounds, so that a few rows take the paths meant for very many."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
-        patch.setattr(lookups, "SALTS", 3)
-        patch.setattr(contracts, "ROW_BLOCK_BITS", 1)
-        patch.setattr(set_similarity, "TILE_ROWS", 2)
-        yield
-
-
 @pytest.fixture
 def as_if_large() -> Iterator[None]:
     with large_data_paths():

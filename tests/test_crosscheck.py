@@ -4,8 +4,7 @@ from concurrent.futures import Future
 
 import pytest
 
-from tests.comparing import assert_same_rows, connect, running_ahead
-from tests.conftest import large_data_paths
+from tests.comparing import assert_same_rows, connect, large_data_paths, running_ahead
 from tests.samples import write_tables
 from wattledger.catalog import find_queries
 from wattledger.crosscheck import sql_file, sql_for
