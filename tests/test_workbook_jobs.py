@@ -205,3 +205,16 @@ def test_the_inbox_stream_resumes_without_redoing_uploads(spark, tmp_path, chart
         ("5/texte.xlsx", "unreadable", None),
         ("6/neuf.xlsx", "ok", 0),
     ]
+
+
+def test_a_polling_stream_answers_an_empty_file_that_lands_alone(spark, tmp_path, chart):
+    inbox, outbox = land(tmp_path / "in", {"a.xlsx": upload(FOOTER)}), tmp_path / "out"
+    stream = watch_inbox(spark, inbox, chart, str(outbox), every="1 second")
+    try:
+        stream.processAllAvailable()
+        land(tmp_path / "in", {"vide.xlsx": b""})
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    report = workbook_import.report_table(spark, Folder.at(spark, outbox)).read()
+    assert tuples(report, "source_id", "status") == [("a.xlsx", "ok"), ("vide.xlsx", "empty_file")]
