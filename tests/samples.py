@@ -164,7 +164,7 @@ def _awkward_contract(draw: random.Random) -> dict:
         "share": draw.choice(["0.75", "75 %"]),
         "unit_price": draw.choice(["100", "100,0", "250,25"]),
         "signed_on": f"{start - timedelta(draw.choice([-3, 40, 200])):%d/%m/%y}",
-        "starts_on": start.strftime(draw.choice(["%Y-%m-%d 00:00:00", "%d.%m.%Y"])),
+        "starts_on": start.strftime(draw.choice(["%Y-%m-%d 00:00:00", "%d.%m.%Y", "%m/%d/%Y"])),
         "ends_on": f"{start + timedelta(draw.choice([-1, 0, 364, 365, 729])):%d-%m-%Y}",
         "duration_months": draw.choice(["12", "24"]),
         "annual_mwh": f"{draw.uniform(5, 50):.4f}",

@@ -39,6 +39,16 @@ def term_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.term_mismatches(Ledger(spark, data_dir).contracts())
 
 
+def swapped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply dates that were probably typed month first, and that the import prints as another day."""
+    return reports.swapped_dates(Ledger(spark, data_dir).contracts())
+
+
+def share_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts that give an introducer more or less than its usual share."""
+    return reports.share_deviations(Ledger(spark, data_dir).contracts())
+
+
 def commission_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commissions far out of line with the energy sold, such as misplaced decimal marks."""
     return reports.commission_outliers(Ledger(spark, data_dir).contracts())

@@ -10,6 +10,7 @@ from wattledger.functions.numbers import finite, to_lenient_number, to_meter, to
 from wattledger.functions.text import constant_key, or_blank
 from wattledger.layout import FIELDS, HEADER_FIELDS, IMPORT_COLUMNS, LINES_PER_CONTRACT
 from wattledger.operators.contracts import ROW_KEY, count_rows, is_footer, keep_contracts, number_rows
+from wattledger.operators.lines import with_share
 from wattledger.operators.lookups import Lookup
 from wattledger.operators.medians import exact_medians
 from wattledger.operators.ordered import hour_block, overall, sum_before, with_running
@@ -18,6 +19,7 @@ from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import materialize
 
 MAX_MONTHS = 1200
+TOLERATED_DAYS = 1
 OUTLIER_FACTOR = 10
 TOTAL_LABEL = "total"
 
@@ -97,23 +99,83 @@ def zeroed_amounts(contracts: DataFrame) -> DataFrame:
     return unreadable.select(*ROW_KEY, F.col("unit_price").alias("price_text"), recovered)
 
 
+def _days_off_term(start: Column | str, end: Column | str) -> Column:
+    """The days from the last day that a whole number of `months` implies to `end`; null without such a number."""
+    months = F.col("months")
+    whole_months = F.when(months.between(1, MAX_MONTHS) & (months == F.rint(months)), months.try_cast("int"))
+    return F.datediff(end, F.add_months(start, whole_months)) + 1
+
+
 def term_mismatches(contracts: DataFrame) -> DataFrame:
     """One row per contract and way in which its dates and duration contradict each other, with the days off."""
-    months = F.col("months")
-    whole_months = F.when(months.between(1, MAX_MONTHS) & (months == F.rint(months)), months.cast("int"))
     length = F.datediff("end_date", "start_date")
     lateness = F.datediff("signed_date", "start_date")
-    drift = F.datediff("end_date", F.add_months("start_date", whole_months)) + 1
+    drift = _days_off_term("start_date", "end_date")
     findings = contracts.select(*ROW_KEY, terms.signed_date(), terms.start_date(), terms.end_date(), terms.months())
     days_off = {
         "ends_before_start": F.when(length < 0, length),
         "signed_after_start": F.when(lateness > 0, lateness),
-        "duration_differs": F.when(F.abs(drift) > 1, drift),
+        "duration_differs": F.when(F.abs(drift) > TOLERATED_DAYS, drift),
     }
     tests = F.array(*(F.struct(F.lit(name).alias("reason"), days.alias("days_off")) for name, days in days_off.items()))
     return findings.select(*ROW_KEY, F.inline(tests)).dropna(subset="days_off")
 
 
+def swapped_dates(contracts: DataFrame) -> DataFrame:
+    """Contracts whose period fits its duration only with day and month exchanged, as when typed month first.
+
+    The likely period swaps the start, or else the end, or else both.
+    """
+
+    def swapped(day: str) -> Column:
+        return F.when(F.day(day) <= 12, F.make_date(F.year(day), F.least(F.day(day), F.lit(12)), F.month(day)))
+
+    def if_it_fits(start: str, end: str) -> Column:
+        period = F.struct(F.col(start).alias("likely_start"), F.col(end).alias("likely_end"))
+        return F.when(F.abs(_days_off_term(start, end)) <= TOLERATED_DAYS, period)
+
+    likely = F.coalesce(
+        if_it_fits("swapped_start", "end_date"),
+        if_it_fits("start_date", "swapped_end"),
+        if_it_fits("swapped_start", "swapped_end"),
+    )
+    return (
+        contracts.select(*ROW_KEY, computed_once(terms.start_date(), terms.end_date(), terms.months()))
+        .where(F.abs(_days_off_term("start_date", "end_date")) > TOLERATED_DAYS)
+        .withColumns({"swapped_start": swapped("start_date"), "swapped_end": swapped("end_date")})
+        .select("*", computed_once(likely.alias("likely")))
+        .dropna(subset="likely")
+        .select(*ROW_KEY, "start_date", "end_date", "likely.*")
+    )
+
+
+def share_deviations(contracts: DataFrame, rules: ImportRules = DEFAULT_RULES, min_contracts: int = 10) -> DataFrame:
+    """Contracts that allocate another share than their introducer usually gets, with the euros `overpaid`.
+
+    An introducer has a usual share if more than half of its contracts, `min_contracts` or more, agree on one.
+    """
+    shares = materialize(
+        with_share(contracts, rules)
+        .select(*ROW_KEY, computed_once(terms.key("introducer")), "share_pct", terms.amount())
+        .where(F.col("introducer_key") != "")
+    )
+    is_usual = (F.max("count") * 2 > F.sum("count")) & (F.sum("count") >= min_contracts)
+    usual = (
+        shares.groupBy("introducer_key", "share_pct")
+        .count()
+        .groupBy("introducer_key")
+        .agg(F.when(is_usual, F.max_by("share_pct", "count")).alias("usual_pct"))
+        .dropna()
+    )
+    overpaid = F.col("amount") * (F.col("share_pct").cast("double") - F.col("usual_pct")) / 100
+    return (
+        Lookup.of(usual)
+        .join(shares, ["introducer_key"], salt_by=ROW_KEY, how="inner")
+        .where(F.col("share_pct") != F.col("usual_pct"))
+        .select(*ROW_KEY, "introducer_key", "share_pct", "usual_pct", overpaid.alias("overpaid"))
+    )
+
+
 def commission_outliers(contracts: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
     """Contracts whose commission per MWh is over `factor` times their product's median, or that far under it."""
     rate, median = F.col("rate"), F.col("median")
