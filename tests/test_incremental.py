@@ -13,6 +13,8 @@ from tests.samples import export, frame
 from wattledger.crosscheck import with_definitions
 from wattledger.jobs.merges import CurrentOrderLines, DealRegister, StoredChart
 from wattledger.operators.chart import chart_index
+from wattledger.operators.contracts import keep_contracts
+from wattledger.operators.lines import order_lines
 from wattledger.sources.stored import KeyedTable
 from wattledger.streaming import monitors
 from wattledger.streaming.feeds import table_stream
@@ -123,6 +125,17 @@ def test_late_rows_move_the_footer_and_a_restart_doubles_nothing(spark, tmp_path
     assert product_lines() == [(17, 1, "A"), (18, 3, "")]
 
 
+def test_an_export_that_arrives_in_order_has_only_its_end_rewritten(spark, tmp_path, book, as_if_large):
+    rows = export(1, [{"client": client} for client in "AAB" * 13 + "C   CA    ADD"])
+    live = LiveOrderLines(spark, str(tmp_path), book)
+    for batch_no, batch in enumerate([rows[:47], rows[47:]]):
+        live.apply(frame(spark, "contract_rows", batch), batch_no)
+
+    expected = tuples(order_lines(keep_contracts(frame(spark, "contract_rows", rows)), book))
+    assert tuples(live.read()) == expected
+    assert spark.read.parquet(f"{tmp_path}/lines/rows-*").count() < 1.5 * len(expected)
+
+
 def test_a_stop_between_sink_and_checkpoint_counts_no_row_twice(spark, tmp_path, book, feed):
     table = KeyedTable(spark, f"{tmp_path}/totals", ["partner_id"])
 

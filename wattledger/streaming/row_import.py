@@ -1,38 +1,69 @@
 """The import for exports whose rows arrive piecemeal and out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.operators.accounts import AccountBook
-from wattledger.operators.contracts import keep_contracts, row_block, rows_of
+from wattledger.operators.contracts import drop_blank_rows, is_footer, number_rows, rows_of
 from wattledger.operators.lines import order_lines
+from wattledger.rules import ImportRules
 from wattledger.scratch import materialize
 from wattledger.sources.stored import KeyedTable, StoredTable
 from wattledger.streaming.sinks import start
 
+_BLOCK = ["source_id", "row_block"]
+
+
+def _may_have_changed(rules: ImportRules) -> Column:
+    """New rows shift the lines below them. Above them, only rows that ended the export before can change."""
+    was_near_the_end = F.col("contract_no") > F.col("contract_count") - F.col("new_rows") - rules.footer_rows
+    return (F.col("row_no") >= F.col("first_new_row")) | was_near_the_end
+
+
+def _uncut_blocks(rows: DataFrame, touched: DataFrame, rules: ImportRules) -> DataFrame:
+    """The blocks of exports that may have been too short for a footer until now. Only these can lose lines."""
+    return (
+        drop_blank_rows(rows)
+        .groupBy(*_BLOCK)
+        .count()
+        .withColumn("filled_rows", F.sum("count").over(Window.partitionBy("source_id")))
+        .join(touched, "source_id")
+        .where(F.col("filled_rows") - F.col("new_rows") < rules.footer_rows)
+    )
+
 
 class LiveOrderLines:
     """The order lines of all rows seen so far.
 
-    One new row can move an export's footer and shift every later line, so the exports that a batch
-    touches are imported again. Their rows are kept in a table rather than in per-key stream state,
-    which would hold a whole export in one task.
+    Rows are kept in a table rather than in per-key stream state, which would hold a whole export in
+    one task. Each batch numbers the exports that it touches again, and rewrites the row blocks that
+    it may have changed. When an export arrives in order, those are only its last ones.
     """
 
     def __init__(self, spark: SparkSession, location: str, book: AccountBook):
         self.book = book
         self.checkpoint = f"{location}/_checkpoint"
         self.rows = StoredTable(spark, f"{location}/rows")
-        self.lines = KeyedTable(spark, f"{location}/lines", ["source_id"], spread_by=row_block())
+        self.lines = KeyedTable(spark, f"{location}/lines", _BLOCK)
 
     def apply(self, new_rows: DataFrame, batch_no: int) -> None:
         """Store a batch of rows and revise the lines of their exports."""
         if self.lines.has_batch(batch_no):
             return
+        rules = self.book.rules
         self.rows.append(batch_no, new_rows)
-        touched = materialize(new_rows.select("source_id").distinct())
-        contracts = keep_contracts(rows_of(self.rows.read(), touched), self.book.rules)
-        self.lines.upsert(batch_no, order_lines(contracts, self.book), cleared=touched)
+        touched = materialize(
+            new_rows.groupBy("source_id").agg(F.min("row_no").alias("first_new_row"), F.count("*").alias("new_rows"))
+        )
+        rows = rows_of(self.rows.read(), touched)
+        revised = (
+            number_rows(rows, rules, touched)
+            .withColumn("is_revised", F.bool_or(_may_have_changed(rules)).over(Window.partitionBy(*_BLOCK)))
+            .where("is_revised")
+        )
+        lines = order_lines(revised.where(~is_footer()), self.book, "row_block")
+        self.lines.upsert(batch_no, lines, cleared=_uncut_blocks(rows, touched, rules))
 
     def follow(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Apply a stream of export rows."""
@@ -40,4 +71,4 @@ class LiveOrderLines:
 
     def read(self) -> DataFrame:
         """The stored lines."""
-        return self.lines.read()
+        return self.lines.read().drop("row_block")
