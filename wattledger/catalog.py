@@ -7,9 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import wattledger
+from wattledger import jobs, plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
+QUERY_PACKAGES = (jobs, plans, streaming)
 
 
 def _is_query(function: Callable) -> bool:
@@ -18,11 +19,11 @@ def _is_query(function: Callable) -> bool:
 
 
 def find_queries() -> dict[str, Query]:
-    """The queries of all `queries` modules, by name."""
-    modules = pkgutil.walk_packages(wattledger.__path__, f"{wattledger.__name__}.")
+    """The queries on the broker's tables, by name."""
     return {
         name: function
-        for module in modules
+        for package in QUERY_PACKAGES
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if module.name.endswith(".queries")
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function) and _is_query(function)

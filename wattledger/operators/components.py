@@ -5,6 +5,7 @@ several roots links them, and those links are the next, smaller graph. Tasks nev
 a node, so a hub costs no more than its edges do.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -14,11 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.lookups import join_short_rows
-from wattledger.operators.ordered import overall, with_group_totals
 from wattledger.partitions import hash_part
 from wattledger.scratch import materialize
 
-MAX_EDGES_IN_MEMORY = 2_000_000
+MAX_EDGES_IN_MEMORY = 1_000_000
+
+
+def lowest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to `n_nodes` - 1, the lowest one that the edges (`a`, `b`) connect it to."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _local_roots(edges: pa.Table) -> pa.RecordBatch:
@@ -31,12 +41,7 @@ def _local_roots(edges: pa.Table) -> pa.RecordBatch:
     encoded = both_ends("").take(by_rank).dictionary_encode()
     ends = np.empty_like(by_rank)
     ends[by_rank] = encoded.indices.to_numpy()
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(encoded.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = lowest_reachable(*ends.reshape(2, -1), len(encoded.dictionary))
     return pa.record_batch({"node": encoded.dictionary, "root": encoded.dictionary.take(root)})
 
 
@@ -58,16 +63,19 @@ def _contract(edges: DataFrame, step: int, max_edges: int) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
-    """Give every `node` of the edges (`a`, `b`) a `component`, which is one of its nodes. Ids must be short."""
+    """Give every `node` of the edges (`a`, `b`) a `component`, which is one of its nodes."""
     edges = materialize(edges.select("a", "b"))
     contractions = []
     for step in count():
-        roots = materialize(_contract(edges, step, max_edges))
-        contractions.append(roots.groupBy("node").agg(F.min("root").alias("component")))
-        linked = with_group_totals(roots, ["node"], ["root"], {"b": overall(F.min, F.col("root"))})
-        edges = materialize(linked.select(F.col("root").alias("a"), "b").where(F.col("a") != F.col("b")).distinct())
-        if edges.isEmpty():
+        # A node has at most one root per batch of edges, however many edges it has.
+        roots = _contract(edges, step, max_edges).groupBy("node").agg(F.collect_set("root").alias("roots"))
+        roots = materialize(roots).withColumn("component", F.array_min("roots"))
+        contractions.append(roots.select("node", "component"))
+        links = roots.select(F.explode("roots").alias("a"), F.col("component").alias("b")).where("a != b")
+        if not (n_links := links.count()):
             break
+        # Fewer, fuller tasks see more of the remaining graph, and so need fewer steps.
+        edges = links.repartition(math.ceil(n_links / max_edges))
 
     components = contractions.pop()
     for finer in reversed(contractions):

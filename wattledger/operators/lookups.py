@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from wattledger.scratch import materialize
 
@@ -13,6 +14,27 @@ MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 64
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    size = F.lit(8 * len(table.columns)).cast("long")
+    for position, field in enumerate(table.schema):
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.coalesce(F.octet_length(table[position]), F.lit(0))
+        elif not isinstance(field.dataType, AtomicType):
+            size += F.coalesce(F.octet_length(table[position].cast("string")), F.lit(0))
+    return size
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table on the executors, and tell whether its rows and bytes are within the bounds."""
+    rows, size = table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table for a join on keys that few rows share, marked for broadcast if it is within the bounds."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, computed once and measured, that many rows will be joined to."""
@@ -23,9 +45,12 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Keep the table in memory if it is within the broadcast bounds, else in shared storage."""
-        head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-            return cls(table.sparkSession.createDataFrame(head, table.schema), is_small=True)
+        # The task that holds the first rows measures them, and hands over either all of them or none.
+        head, whole = table.limit(MAX_BROADCAST_ROWS + 1).coalesce(1), Window.partitionBy(F.spark_partition_id())
+        rows, size = F.count("*").over(whole), F.sum(_row_bytes(head)).over(whole)
+        measured = head.withColumn("_fits", (rows <= MAX_BROADCAST_ROWS) & (size <= MAX_BROADCAST_BYTES))
+        if (held := measured.where("_fits").drop("_fits").toArrow()).num_rows:
+            return cls(table.sparkSession.createDataFrame(held, table.schema), is_small=True)
         return cls(materialize(table), is_small=False)
 
     def subset(self, condition: Column, *columns: Column | str) -> "Lookup":
@@ -51,7 +76,7 @@ def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], part: str,
 
 
 def join_short_rows(rows: DataFrame, table: DataFrame, on: Sequence[str], part: str, how: str = "inner") -> DataFrame:
-    """`spread_join`, or a broadcast when a count shows that a table of short rows is within the bound."""
-    if table.count() <= MAX_BROADCAST_ROWS:
+    """`spread_join`, or a broadcast when the table is measured to be within the bounds."""
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return spread_join(rows, table, on, part, how)

@@ -1,6 +1,8 @@
 """Dealing rows out to tasks."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HASH_PARTS = 1024
@@ -11,8 +13,16 @@ def hash_part(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(HASH_PARTS))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def part_count(spark: SparkSession, full_parts: float) -> int:
+    """How many parts to cut some work into. Where full parts would leave tasks idle, they are made smaller."""
+    return max(math.ceil(full_parts), min(math.ceil(16 * full_parts), 2 * task_count(spark)), 1)
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal small rows that stand for much work out to all tasks. Spark would size tasks by their bytes."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *by)
+    return rows.repartition(task_count(rows.sparkSession), *by)
