@@ -1,0 +1,85 @@
+"""The symbols of a quality model: common words stand for themselves, and the others for their shape.
+
+Whether prose is well formed shows in its function words, case and punctuation. Its rare words only tell the
+topic, which a quality filter should not judge (Axelrod et al., "Data selection with fewer words", WMT 2015).
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattledger.llm.arrays import owners, positions, raw_bytes, run_bounds
+from wattledger.llm.texts import Words, split_words, text_slices
+
+START, END, UNKNOWN, FIRST_LEARNT = range(1, 5)
+# The punctuation that ordinary prose attaches to words.
+PUNCTUATION = ".,;:!?¡¿()\"'«»“”‘’"
+
+
+def _shapes(words: pa.Array) -> np.ndarray:
+    """A small number for each word, which tells its case, kind, rough length and punctuation."""
+    core = pc.utf8_trim(words, PUNCTUATION)
+    length = pc.utf8_length(core).to_numpy()
+    data, offsets = raw_bytes(words)
+    last = data[offsets[1:] - 1].astype(np.int64)
+    is_mark = np.array([value < 128 and not chr(value).isalnum() for value in range(256)])
+    marks = np.minimum(pc.utf8_length(words).to_numpy() - length, 3)
+    shape = (last * is_mark[last] * 4 + marks) * 4 + np.minimum(length // 4, 3)
+    for test in (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_alpha, pc.utf8_is_numeric):
+        shape = shape * 2 + test(core).to_numpy(zero_copy_only=False)
+    return shape
+
+
+def _keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each distinct word, and that of its shape."""
+    return words.distinct_hashes().view(np.int64), _shapes(words.distinct)
+
+
+@dataclass(frozen=True)
+class Alphabet:
+    """The keys of the words and shapes that have a symbol."""
+
+    keys: pa.Array
+
+    @classmethod
+    def fit(cls, texts: DataFrame, size: int) -> "Alphabet":
+        """Choose the words and shapes that are in the most texts, so that all symbols are below `size`."""
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches):
+                words = split_words(batch["text"])
+                for keys in _keys(words):
+                    distinct, code = np.unique(keys, return_inverse=True)
+                    uses = np.sort(code[words.codes] << 32 | owners(words.lengths))
+                    yield pa.record_batch({"key": distinct, "n": np.bincount(uses[run_bounds(uses)[:-1]] >> 32)})
+
+        totals = texts.mapInArrow(tally, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        commonest = totals.orderBy(F.desc("n"), "key").take(size - FIRST_LEARNT)
+        return cls(pa.array([row.key for row in commonest], pa.int64()))
+
+    @property
+    def size(self) -> int:
+        """One more than the highest symbol."""
+        return FIRST_LEARNT + len(self.keys)
+
+    def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of texts laid end to end, each text's between `START` and `END`, and how many each has.
+
+        A word is `UNKNOWN` if not even its shape has a symbol, or if it is said a third time in a row,
+        since an n-gram model would find nothing wrong with that.
+        """
+        words = split_words(texts)
+        own, of_shape = (pc.index_in(keys, self.keys) for keys in _keys(words))
+        spelt = (pc.coalesce(own, of_shape).fill_null(UNKNOWN - FIRST_LEARNT).to_numpy() + FIRST_LEARNT)[words.codes]
+        repeats = words.codes == np.roll(words.codes, 1)
+        spelt[repeats & np.roll(repeats, 1) & (positions(words.lengths) >= 2)] = UNKNOWN
+
+        lengths = words.lengths + 2
+        symbols = np.where(positions(lengths) == 0, START, END).astype("<u2")
+        symbols[np.arange(len(spelt)) + 2 * owners(words.lengths) + 1] = spelt
+        return symbols, lengths
