@@ -1,22 +1,30 @@
 """Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PROCESS_FOLDER = f"wattledger-{uuid.uuid4().hex}"
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
-def _hadoop_path(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+
+def hadoop_path(spark: SparkSession, location: str):
+    """Spark's own file system for a location, and the full path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute location, scheme included, that Spark understands by a path."""
-    return _hadoop_path(spark, str(location))[1].toString()
+    return hadoop_path(spark, location)[1].toString()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,19 +32,34 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return configured
-    if context.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", context.master):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that lasts until the application ends."""
-    filesystem, path = _hadoop_path(spark, f"{shared_root(spark)}/wattledger-{uuid.uuid4().hex}")
+    """Make a new, empty folder that lasts until the `scratch_scope` around it ends, or else the application."""
+    parent = _scope.get() or f"{shared_root(spark)}/{_PROCESS_FOLDER}"
+    filesystem, path = hadoop_path(spark, f"{parent}/{uuid.uuid4().hex}")
     filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+    if _scope.get() is None:
+        filesystem.deleteOnExit(path.getParent())
     return path.toString()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes inside the block. Its DataFrames are unusable afterwards."""
+    folder = scratch_folder(spark)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        filesystem, path = hadoop_path(spark, folder)
+        filesystem.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to scratch space."""
     location = f"{scratch_folder(rows.sparkSession)}/rows"
