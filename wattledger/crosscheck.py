@@ -38,6 +38,12 @@ def _number(text: str) -> str:
     return f"if(regexp_full_match({text}, '{shape}') AND isfinite({value}), {value}, NULL)"
 
 
+def _lenient_number(text: str) -> str:
+    bare = f"regexp_replace({text}, '{_SPACE}|€', '', 'g')"
+    dot, comma = f"strpos({bare}, '.')", f"strpos({bare}, ',')"
+    return _number(f"if({dot} * {comma} = 0, {bare}, replace({bare}, if({dot} < {comma}, '.', ','), ''))")
+
+
 def _date(text: str) -> str:
     day = rf"regexp_replace({text}, ' ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?$', '')"
     separated = r"\d\d?(/\d\d?/|-\d\d?-|\.\d\d?\.)\d{4}"
@@ -136,6 +142,7 @@ read_rows AS (
            {_key("introducer")} AS introducer_key, {_key("seller")} AS seller_key,
            if(regexp_full_match(meter_id, '\d{{14}}') AND meter_id <> repeat('0', 14), meter_id, NULL) AS meter,
            {_number("unit_price")} AS price, coalesce(price, 0) AS amount,
+           {_lenient_number("unit_price")} AS likely_price,
            {_number("duration_months")} AS months,
            {_number("annual_mwh")} AS mwh,
            coalesce(replace(regexp_replace(printf('%.3f', mwh), '\.?0+$', ''), '.', ','), '') AS mwh_text,

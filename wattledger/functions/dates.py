@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import as_column
+from wattledger.rules import DEFAULT_RULES, ImportRules
 
 # The years 1678 to 2261.
 _YEAR = r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
@@ -44,7 +45,10 @@ _FILLER_WORDS = (
     "monday|tuesday|wednesday|thursday|friday|saturday|sunday|mon|tue|wed|thu|fri|sat|sun|"
     "le|en|du|au|the|of|er|eme|st|nd|rd|th"
 )
-_CLOCK = r"(?:t|,? +(?:a |at )?)\d\d?(?::\d\d|h)[\d:.]*+ ?(?:[ap]m)? ?(?:z|utc|gmt|[+-]\d\d:?\d\d)?\z"
+_CLOCK = (
+    r"(?:(?<=\d)t|,? (?:a |at )?)(?:[01]?\d|2[0-3])(?::[0-5]\d(?::[0-5]\d(?:\.\d+)?)?|h(?:[0-5]\d)?)"
+    r" ?(?:[ap]m)? ?(?:z|utc|gmt|[+-]\d\d:?\d\d)?\z"
+)
 # Free forms in order of preference, as single-spaced tokens in which '#4' stands for a month's name.
 _FREE_FORMS = (
     (rf"{_DAY} #?{_MONTH} {_YEAR}", "$3-$2-$1"),
@@ -54,13 +58,13 @@ _FREE_FORMS = (
     (rf"#?{_MONTH} {_DAY} (\d\d)", "20$3-$1-$2"),
     (rf"([0-3]\d)(0\d|1[0-2]){_YEAR}", "$3-$2-$1"),
     (rf"{_YEAR}([01]\d)([0-3]\d)", "$1-$2-$3"),
+    (r"([0-3]\d)(0\d|1[0-2])(\d\d)", "20$3-$2-$1"),
     (rf"#?{_MONTH} {_YEAR}", "$2-$1-1"),
     (rf"{_YEAR} #?{_MONTH}", "$1-$2-1"),
-    (rf"#{_MONTH} (\d\d)", "20$2-$1-1"),
     (_YEAR, "$1-1-1"),
 )
-# Day numbers of 1982 to 2064, as left by a date cell that lost its format, and the day they count from.
-_DAY_NUMBER = r"\A[3-5]\d{4}\z"
+# What is left of a date cell that lost its format, maybe with a time as its fraction, and the day it counts from.
+_DAY_NUMBER = r"\A([1-9]\d{0,5})(?:[.,]\d+)?\z"
 _DAY_ZERO = "1899-12-30"
 
 
@@ -77,12 +81,16 @@ def to_date(text: Column | str) -> Column:
 def _date_tokens(text: Column) -> Column:
     """Reduce 'Jeudi 1er avr. 2025 à 9h30' to '1 #4 2025'. A quarter stands for its first month."""
     rewritings = [
+        (r"(?U)\s+", " "),
         (_CLOCK, ""),
         (r"(?<=\d)(?=[a-z])|(?<=[a-z])(?=\d)", " "),
+        (r"\b([1-4]) (?:er|eme|e) trimestre\b", "t $1"),
+        # 'mar' is Tuesday rather than March when the rest has a month of its own.
+        (rf"\Amar\b(?=.*\b(?:{'|'.join(_MONTH_NAMES)})\b|\W+\d+(?:\W+\d+\W+\d|/\d\d?\z))", ""),
         (rf"\b(?:{_FILLER_WORDS})\b", " "),
         *((rf"\b(?:{names})\b", f"#{month}") for month, names in enumerate(_MONTH_NAMES, 1)),
         *((rf"\b[qt] {quarter}\b", f"#{3 * quarter - 2}") for quarter in (1, 2, 3, 4)),
-        (r"(?U)[\s,./-]+", " "),
+        (r"[ ,./-]+", " "),
     ]
     tokens = F.translate(F.lower(text), "àéèû", "aeeu")
     for pattern, replacement in rewritings:
@@ -98,23 +106,25 @@ def _free_form_date(text: Column) -> Column:
     return F.regexp_extract(iso, r"\A\d+-\d+-\d+\z", 0).try_cast("date")
 
 
-def to_free_date(text: Column | str) -> Column:
-    """Read what `to_date` reads, and also month names, partial or compact dates and day numbers.
+def to_free_date(text: Column | str, day_numbers: tuple[int, int] = DEFAULT_RULES.day_numbers) -> Column:
+    """Read what `to_date` reads, and also month names, partial or compact dates, and the numbers in `day_numbers`.
 
-    Day-first readings win, and a month, quarter or year alone stands for its first day.
+    Day-first readings win, a year of two digits is 20yy, and a month, quarter or year alone stands for its first
+    day. No year is ever guessed: 'April 30' and 'Dec 25' are no dates, nor is one with an impossible time.
     """
     text = as_column(text)
+    day_number = F.regexp_extract(text, _DAY_NUMBER, 1).try_cast("int")
     # Inside `transform` the long chain of patterns stays out of the generated code, which it would
     # make too large for the JVM to compile.
     free_form = F.transform(F.array(text), _free_form_date)[0]
     return F.coalesce(
         to_date(text),
-        F.when(text.rlike(_DAY_NUMBER), F.date_add(F.lit(_DAY_ZERO), text.try_cast("int"))),
-        F.when(text.rlike(r"\d"), free_form),
+        F.when(day_number.between(*day_numbers), F.date_add(F.lit(_DAY_ZERO), day_number)),
+        F.when(text.rlike(r"\A(?=\w)[^#\d]*+\d[^#]*+(?<=\w)\z"), free_form),
     )
 
 
-def day_first_text(text: Column | str, free_form: bool = False) -> Column:
-    """Print a date as dd/MM/yyyy; text that is no date passes through."""
-    day = to_free_date(text) if free_form else to_date(text)
+def day_first_text(text: Column | str, rules: ImportRules = DEFAULT_RULES) -> Column:
+    """Print a date as dd/MM/yyyy; text that is no date under the rules passes through."""
+    day = to_free_date(text, rules.day_numbers) if rules.free_dates else to_date(text)
     return F.coalesce(F.date_format(day, "dd/MM/yyyy"), text)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.accounts import AccountBook
 from wattledger.operators.chart import chart_index
-from wattledger.operators.contracts import keep_contracts
+from wattledger.operators.contracts import drop_footer, keep_contracts
 from wattledger.operators.deliveries import deliveries
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.sources.tables import read_table
@@ -26,7 +26,11 @@ class Ledger:
 
     def contracts(self, exports: DataFrame | None = None) -> DataFrame:
         """All contracts, or those of `exports` together with its columns."""
-        return keep_contracts(self.table("contract_rows"), self.rules, exports)
+        return drop_footer(self.table("contract_rows"), self.rules, exports)
+
+    def numbered_contracts(self) -> DataFrame:
+        """All contracts with their place in their export, for what depends on line numbers or on the client above."""
+        return keep_contracts(self.table("contract_rows"), self.rules)
 
     def deliveries(self) -> DataFrame:
         """One row per logged export."""

@@ -8,7 +8,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.errors import MissingColumnsError
@@ -19,10 +19,13 @@ from wattledger.layout import CONTENT_FIELDS, FIELDS, REQUIRED_FIELDS
 from wattledger.operators.lookups import join_short_rows
 from wattledger.operators.ordered import last_before, overall, sum_before, with_running
 from wattledger.rules import DEFAULT_RULES, ImportRules
+from wattledger.scratch import materialize
 
 # An export is processed in blocks of 2 ** ROW_BLOCK_BITS consecutive rows.
 ROW_BLOCK_BITS = 12
 ROW_KEY = ["source_id", "row_no"]
+# The ids of a batch of exports reach a scan as about this many ranges.
+ID_RANGES = 32
 
 
 def require_columns(table: DataFrame, required: Sequence[str], what: str) -> DataFrame:
@@ -71,11 +74,31 @@ def join_exports(rows: DataFrame, exports: DataFrame) -> DataFrame:
     return join_short_rows(with_row_block(rows), exports, ["source_id"], "row_block")
 
 
+def scan_filter(exports: DataFrame) -> Column:
+    """A condition that holds for the rows of some exports, and for few others, in a form that a scan can use.
+
+    It has a range for each cluster of ids, so one late export does not widen it to all those in between.
+    Exports that are wanted from far down get ranges of their own.
+    """
+    position = F.col("source_id").cast("string").try_cast("double")
+    first_row_no = F.col("first_row_no") if "first_row_no" in exports.columns else F.lit(None).cast("long")
+    lowest, highest = exports.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
+    stretch = F.width_bucket(position, F.lit(lowest), F.lit(highest), ID_RANGES)
+    clusters = exports.groupBy(stretch, F.floor(F.log(16.0, first_row_no)))
+    condition = F.lit(False)
+    for *_, low, high, first in clusters.agg(F.min("source_id"), F.max("source_id"), F.min(first_row_no)).collect():
+        in_range = F.col("source_id").between(low, high)
+        condition |= in_range if first is None else in_range & (F.col("row_no") >= first)
+    return condition
+
+
 def rows_of(rows: DataFrame, exports: DataFrame) -> DataFrame:
-    """The rows of some exports. Their range of ids reaches the scan, which skips files that lie outside it."""
-    ids = exports.select("source_id")
-    lowest, highest = ids.agg(F.min("source_id"), F.max("source_id")).first()
-    return join_exports(rows.where(F.col("source_id").between(lowest, highest)), ids)
+    """The rows of some exports, with the columns of `exports`, read without the files that hold none of them.
+
+    If `exports` has a `first_row_no`, the rows above it are left out too.
+    """
+    found = join_exports(rows.where(scan_filter(exports)), exports)
+    return found.where(F.col("row_no") >= F.col("first_row_no")) if "first_row_no" in exports.columns else found
 
 
 def _footer_size(filled_rows: Column, rules: ImportRules) -> Column:
@@ -113,10 +136,26 @@ def is_footer() -> Column:
 
 
 def keep_contracts(rows: DataFrame, rules: ImportRules = DEFAULT_RULES, exports: DataFrame | None = None) -> DataFrame:
-    """The rows of `number_rows` that are not footer. Every report on contracts starts from these."""
+    """The rows of `number_rows` that are not footer. Where their place does not matter, `drop_footer` is cheaper."""
     return number_rows(rows, rules, exports).where(~is_footer())
 
 
+def drop_footer(rows: DataFrame, rules: ImportRules = DEFAULT_RULES, exports: DataFrame | None = None) -> DataFrame:
+    """The contracts of `keep_contracts`, without their numbers and previous client, and so without sorting them.
+
+    Each task reports only the last few row numbers of each export. They tell where its footer starts, and that
+    one number is joined back. A report's own filters and partial sums then run in the scan.
+    """
+    filled, size = drop_blank_rows(rows), rules.footer_rows
+    from_end = F.row_number().over(Window.partitionBy("source_id").orderBy(F.desc("row_no")))
+    last_rows = filled.select(*ROW_KEY, from_end.alias("from_end")).where(F.col("from_end") <= max(size, 1))
+    cutoffs = last_rows.groupBy("source_id").agg(F.when(F.count("*") == size, F.min("row_no")).alias("footer_from"))
+    if exports is not None:
+        cutoffs = cutoffs.join(exports, "source_id")
+    is_contract = F.isnull("footer_from") | (F.col("row_no") < F.col("footer_from"))
+    return trim_fields(join_exports(filled, materialize(cutoffs)).where(is_contract).drop("footer_from"))
+
+
 def count_rows(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Per export, `input_rows` split into `blank_rows`, `footer_rows` and `contract_count`."""
     counts = rows.groupBy("source_id").agg(F.count("*").alias("input_rows"), F.count_if(has_content()).alias("filled"))

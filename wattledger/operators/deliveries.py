@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.text import trimmed
-from wattledger.operators.ordered import hour_block, last_before, next_after, with_running
+from wattledger.operators.ordered import last_before, next_after, with_range_block, with_running
 
 # Sorts exports from the oldest to the newest.
 EXPORT_ORDER = ["export_time", "source_id"]
@@ -26,8 +26,8 @@ def newest_versions(exports: DataFrame) -> DataFrame:
 def neighbour_versions(exports: DataFrame) -> DataFrame:
     """The exports whose file has other versions, each with its `previous_id` and `next_id` or null."""
     neighbours = {"previous_id": last_before(F.col("source_id")), "next_id": next_after(F.col("source_id"))}
-    by_hour = exports.withColumn("hour", hour_block("export_time"))
-    linked = with_running(by_hour, ["file_path"], "hour", EXPORT_ORDER, neighbours)
+    blocked = with_range_block(exports.select("file_path", *EXPORT_ORDER), ["file_path"], EXPORT_ORDER)
+    linked = with_running(blocked, ["file_path"], "block", EXPORT_ORDER, neighbours)
     return linked.select("source_id", *neighbours).dropna("all", subset=list(neighbours))
 
 

@@ -12,6 +12,7 @@ from wattledger.functions.columns import computed_once
 from wattledger.layout import FIELDS, HEADER_FIELDS, REQUIRED_FIELDS
 from wattledger.operators.contracts import ROW_KEY, join_exports
 from wattledger.rules import DEFAULT_RULES, ImportRules
+from wattledger.scratch import materialize
 
 
 def field_named(header: Column) -> Column:
@@ -52,15 +53,21 @@ def judge_headers(headers: DataFrame) -> DataFrame:
     )
 
 
+def judge_grids(grid: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
+    """`judge_headers` for every export, with or without a header row, in one pass over the grid."""
+    header = F.when(F.col("row_no") == rules.header_row, F.col("cells")).alias("cells")
+    candidates = grid.select("source_id", header).distinct()
+    return judge_headers(candidates.groupBy("source_id").agg(F.first("cells", ignorenulls=True).alias("cells")))
+
+
 def validate_headers(grid: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """One `status` per export: 'no_header', 'missing_columns', 'duplicate_columns' or 'ok'."""
-    headers = grid.select("source_id").distinct().join(header_rows(grid, rules), "source_id", "left")
-    return judge_headers(headers).select("source_id", "status", "bad_fields")
+    return judge_grids(grid, rules).select("source_id", "status", "bad_fields")
 
 
-def column_positions(grid: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
-    """Per export with a valid header, the column of each field counted from 1; 0 if it has none."""
-    valid = judge_headers(header_rows(grid, rules)).where(F.col("status") == "ok")
+def column_positions(headers: DataFrame) -> DataFrame:
+    """Per judged header that is valid, the column of each field counted from 1; 0 if it has none."""
+    valid = headers.where(F.col("status") == "ok")
     return valid.select("source_id", *(F.array_position("named", field).cast("int").alias(field) for field in FIELDS))
 
 
@@ -71,6 +78,11 @@ def pick_cells(body: DataFrame, positions: DataFrame) -> DataFrame:
     return join_exports(body, positions).select(*ROW_KEY, "row_block", computed_once(*cells))
 
 
-def bind_headers(grid: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
-    """The rows below each valid header, with the 14 fields. Other columns and exports are dropped."""
-    return pick_cells(grid.where(F.col("row_no") > rules.header_row), column_positions(grid, rules))
+def bind_headers(grid: DataFrame, rules: ImportRules = DEFAULT_RULES, headers: DataFrame | None = None) -> DataFrame:
+    """The rows below each valid header, with the 14 fields. Other columns and exports are dropped.
+
+    A caller that has already judged and stored the `headers` passes them, and saves a pass over the grid.
+    """
+    if headers is None:
+        headers = materialize(judge_headers(header_rows(grid, rules)))
+    return pick_cells(grid.where(F.col("row_no") > rules.header_row), column_positions(headers))

@@ -56,7 +56,7 @@ def product_line() -> dict[str, Column]:
     }
 
 
-def note_line() -> dict[str, Column]:
+def note_line(rules: ImportRules = DEFAULT_RULES) -> dict[str, Column]:
     """The filled cells of a contract's descriptive line, with the wording printed on the order.
 
     They read the contract's fields and `terms.mwh`.
@@ -66,9 +66,9 @@ def note_line() -> dict[str, Column]:
         "display_type": F.lit("NOTE"),
         "title": labelled("RAISON SOCIALE", "account_name"),
         "meter_note": labelled("PDL", "meter_id"),
-        "signed_note": labelled("Date de signature", day_first_text("signed_on")),
-        "start_note": labelled("Date de début contrat", day_first_text("starts_on")),
-        "end_note": labelled("Date de fin de contrat", day_first_text("ends_on")),
+        "signed_note": labelled("Date de signature", day_first_text("signed_on", rules)),
+        "start_note": labelled("Date de début contrat", day_first_text("starts_on", rules)),
+        "end_note": labelled("Date de fin de contrat", day_first_text("ends_on", rules)),
         "duration_note": labelled("Durée du contrat (en mois)", "duration_months"),
         "consumption_note": labelled("Consommation annuelle de référence (CAR)", consumption, unit="  MWh/an"),
     }
@@ -87,7 +87,7 @@ def order_lines(contracts: DataFrame, book: AccountBook, *carried: str) -> DataF
 
     place = [*carried, *ROW_KEY, "contract_no"]
     billing = [terms.shown_client().alias("client"), "share", "unit_price", *book.rules.field_plans]
-    note = line(1, note_line()).alias("note")
+    note = line(1, note_line(book.rules)).alias("note")
     noted = contracts.select("*", terms.mwh()).select(*place, *billing, computed_once(note))
     line_pos = (F.col("contract_no") - 1) * LINES_PER_CONTRACT + F.col("line_no") + 1
     return (

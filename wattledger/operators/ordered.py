@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.partitions import hash_part
+from wattledger.partitions import hash_part, task_count
+from wattledger.scratch import materialize
 
 
 class Running(NamedTuple):
@@ -127,6 +128,11 @@ def with_group_totals(
     return with_running(parted, group, "_part", ["_part"], columns).drop("_part")
 
 
-def hour_block(time: str) -> Column:
-    """A block number for rows ordered by a timestamp without zone."""
-    return F.unix_date(F.col(time).cast("date")) * 24 + F.hour(time)
+def with_range_block(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Store rows with a `block` for `with_running`, where their order has no natural blocks.
+
+    Blocks are equal ranges of all rows, sorted by group and order. So they split a large group however its
+    rows bunch or tie in time, and leave a small one whole. The rows are computed twice, to find the ranges.
+    """
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *group, *order)
+    return materialize(ranges.withColumn("block", F.spark_partition_id()))

@@ -43,18 +43,18 @@ def note_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppress_repeated_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each contract's client only where it changes within the export."""
-    return Ledger(spark, data_dir).contracts().select(*ROW_KEY, "client", terms.shown_client())
+    return Ledger(spark, data_dir).numbered_contracts().select(*ROW_KEY, "client", terms.shown_client())
 
 
 def project_import_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines as a table with the accounting system's 13 headers, for loaders that take no workbook."""
     ledger = Ledger(spark, data_dir)
-    return import_layout(order_lines(ledger.contracts(), ledger.book()))
+    return import_layout(order_lines(ledger.numbered_contracts(), ledger.book()))
 
 
 def sales_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales orders that the import will create, with their totals."""
-    return reports.sales_orders(Ledger(spark, data_dir).contracts())
+    return reports.sales_orders(Ledger(spark, data_dir).numbered_contracts())
 
 
 def allocation_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:

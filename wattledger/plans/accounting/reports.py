@@ -1,4 +1,7 @@
-"""Views of what the import posts. `contracts` come from `operators.contracts.keep_contracts`."""
+"""Views of what the import posts.
+
+`contracts` come from `operators.contracts.drop_footer`, or from `keep_contracts` where orders are formed.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +11,11 @@ from wattledger.functions.columns import computed_once
 from wattledger.functions.text import names_where
 from wattledger.operators.accounts import AccountBook
 from wattledger.operators.chart import MISSING_ID
-from wattledger.operators.contracts import ROW_KEY, keep_contracts
+from wattledger.operators.contracts import ROW_KEY, drop_footer
 from wattledger.operators.deliveries import in_comparisons, neighbour_versions
 from wattledger.operators.lines import allocate, allocation_entries, note_line, product_line
 from wattledger.operators.ordered import sum_before, with_running
+from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import materialize
 
 HALF_CENT = 0.005
@@ -30,9 +34,9 @@ def product_lines(contracts: DataFrame, book: AccountBook) -> DataFrame:
     return allocate(contracts, book).select(*ROW_KEY, *cells)
 
 
-def note_lines(contracts: DataFrame) -> DataFrame:
+def note_lines(contracts: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Each contract's descriptive line."""
-    cells = (cell.alias(name) for name, cell in note_line().items())
+    cells = (cell.alias(name) for name, cell in note_line(rules).items())
     return contracts.select("*", terms.mwh()).select(*ROW_KEY, *cells)
 
 
@@ -92,7 +96,7 @@ def correcting_entries(rows: DataFrame, exports: DataFrame, book: AccountBook) -
 
     One row per corrected export and analytic key whose allocated commission moves by half a cent or more.
     """
-    entries = allocation_entries(keep_contracts(rows, book.rules, neighbour_versions(exports)), book)
+    entries = allocation_entries(drop_footer(rows, book.rules, neighbour_versions(exports)), book)
 
     def allocated(version: str) -> Column:
         return F.zeroifnull(F.sum(F.when(F.col("source_id") == F.col(version), F.col("allocated"))))

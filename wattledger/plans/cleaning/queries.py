@@ -6,6 +6,7 @@ from wattledger.layout import FIELDS
 from wattledger.ledger import Ledger
 from wattledger.operators import contracts, grids
 from wattledger.plans.cleaning import reports
+from wattledger.rules import ImportRules
 from wattledger.sources.tables import read_table
 
 
@@ -41,7 +42,7 @@ def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's contracts, trimmed and numbered, without blank and footer rows."""
-    return Ledger(spark, data_dir).contracts().select(*contracts.ROW_KEY, "contract_no", *FIELDS)
+    return Ledger(spark, data_dir).numbered_contracts().select(*contracts.ROW_KEY, "contract_no", *FIELDS)
 
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +72,4 @@ def format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_free_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates printed day first, including those typed with month names, in part or as day numbers."""
-    return reports.date_texts(read_table(spark, data_dir, "contract_rows"), free_form=True)
+    return reports.date_texts(read_table(spark, data_dir, "contract_rows"), ImportRules(free_dates=True))

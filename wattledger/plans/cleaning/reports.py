@@ -11,9 +11,10 @@ from wattledger.functions.numbers import french_decimal, rounded
 from wattledger.functions.text import label_key, names_where, or_blank
 from wattledger.layout import FIELDS, NAME_FIELDS
 from wattledger.operators.contracts import ROW_KEY, count_rows, trim_fields
-from wattledger.operators.grids import bind_headers, column_positions, field_named, header_rows
+from wattledger.operators.grids import bind_headers, column_positions, field_named, header_rows, judge_headers
 from wattledger.operators.lines import with_share
 from wattledger.rules import DEFAULT_RULES, ImportRules
+from wattledger.scratch import materialize
 
 _DATE_TEXTS = {"signed_on": "signed_text", "starts_on": "start_text", "ends_on": "end_text"}
 
@@ -46,9 +47,9 @@ def consumptions(rows: DataFrame) -> DataFrame:
     return read.select(*ROW_KEY, rounded("mwh").alias("mwh"), or_blank(french_decimal("mwh")).alias("mwh_text"))
 
 
-def date_texts(rows: DataFrame, free_form: bool = False) -> DataFrame:
+def date_texts(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Each row's three dates as dd/MM/yyyy, or as typed where they cannot be read."""
-    texts = (day_first_text(field, free_form).alias(name) for field, name in _DATE_TEXTS.items())
+    texts = (day_first_text(field, rules).alias(name) for field, name in _DATE_TEXTS.items())
     return trim_fields(rows, list(_DATE_TEXTS)).select(*ROW_KEY, *texts)
 
 
@@ -63,9 +64,10 @@ def column_map(grid: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame
 def defaulted_fields(grid: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """The optional fields for which an accepted export has no column, and how many contracts read them as blank."""
     absent = names_where({field: F.col(field) == 0 for field in FIELDS})
+    headers = materialize(judge_headers(header_rows(grid, rules)))
     return (
-        column_positions(grid, rules)
+        column_positions(headers)
         .select("source_id", F.explode(absent).alias("field"))
-        .join(count_rows(bind_headers(grid, rules), rules), "source_id", "left")
+        .join(count_rows(bind_headers(grid, rules, headers), rules), "source_id", "left")
         .select("source_id", "field", F.zeroifnull("contract_count").alias("contract_count"))
     )

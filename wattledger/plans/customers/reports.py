@@ -1,4 +1,4 @@
-"""Reports on customers: the keys of account names. `contracts` come from `operators.contracts.keep_contracts`."""
+"""Reports on customers: the keys of account names. `contracts` come from `operators.contracts.drop_footer`."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector

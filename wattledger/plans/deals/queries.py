@@ -33,7 +33,7 @@ def renewals_due(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How meters stay with or move between suppliers from one deal to the next."""
-    return reports.supplier_switches(Ledger(spark, data_dir).contracts())
+    return reports.supplier_switches(Ledger(spark, data_dir).numbered_contracts())
 
 
 def deal_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reports on deals: a meter with a start date, however often exports repeat it.
 
-`contracts` come from `operators.contracts.keep_contracts` and `exports` from
-`operators.deliveries.deliveries`. Once reduced to one row per deal, a meter has at most one row per
-calendar day, so a plain window over a meter is bounded.
+`contracts` come from `operators.contracts.drop_footer`, or from `keep_contracts` where the supplier is needed.
+`exports` come from `operators.deliveries.deliveries`. Once reduced to one row per deal, a meter has at most
+one row per calendar day, so a plain window over a meter is bounded.
 """
 
 from datetime import date
@@ -16,17 +16,17 @@ from wattledger.functions.columns import computed_once
 from wattledger.functions.numbers import number_or_zero
 from wattledger.functions.text import name_list
 from wattledger.layout import FIELDS
-from wattledger.operators.contracts import ROW_KEY, keep_contracts, with_deal
+from wattledger.operators.contracts import ROW_KEY, drop_footer, with_deal
 from wattledger.operators.deliveries import EXPORT_ORDER, in_comparisons, neighbour_versions, newest_versions
 from wattledger.operators.lines import with_share
 from wattledger.operators.ordered import (
-    hour_block,
     last_before,
     max_before,
     next_after,
     overall,
     sum_before,
     with_group_totals,
+    with_range_block,
     with_running,
 )
 from wattledger.operators.set_similarity import similar_sets
@@ -38,7 +38,7 @@ NEAR_DUPLICATE = Fraction(4, 5)
 
 def double_billing(rows: DataFrame, exports: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Deals that several contracts of the newest exports would bill. `excess` is all but the first one's amount."""
-    billed = with_deal(keep_contracts(rows, rules, newest_versions(exports)), "export_time", *ROW_KEY, terms.amount())
+    billed = with_deal(drop_footer(rows, rules, newest_versions(exports)), "export_time", *ROW_KEY, terms.amount())
     turn = F.struct(*EXPORT_ORDER, "row_no")
     totals = {"first": overall(F.min, turn), "contract_count": overall(F.sum, F.lit(1))}
     return (
@@ -126,17 +126,17 @@ def supplier_switches(contracts: DataFrame) -> DataFrame:
 def deal_history(rows: DataFrame, exports: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Each deal's commission terms as numbered versions, valid from the export that changed them to the next."""
     cells = ["row_no", "unit_price", "share", "introducer"]
-    contracts = with_deal(keep_contracts(rows, rules, exports), *EXPORT_ORDER, *cells)
+    contracts = with_deal(drop_footer(rows, rules, exports), *EXPORT_ORDER, *cells)
     last = F.max(F.struct(*cells)).alias("last")
     per_export = contracts.groupBy(*terms.DEAL, *EXPORT_ORDER).agg(last).select("*", "last.*")
     deal_terms = F.struct(terms.amount(), "share_pct", terms.key("introducer")).alias("terms")
-    hour = hour_block("export_time").alias("hour")
-    sightings = materialize(with_share(per_export, rules).select(*terms.DEAL, *EXPORT_ORDER, hour, deal_terms))
+    sightings = materialize(with_share(per_export, rules).select(*terms.DEAL, *EXPORT_ORDER, deal_terms))
+    sightings = with_range_block(sightings, terms.DEAL, EXPORT_ORDER)
 
-    compared = with_running(sightings, terms.DEAL, "hour", EXPORT_ORDER, {"before": last_before(F.col("terms"))})
+    compared = with_running(sightings, terms.DEAL, "block", EXPORT_ORDER, {"before": last_before(F.col("terms"))})
     changes = materialize(compared.where(~F.col("terms").eqNullSafe(F.col("before"))).drop("before"))
     validity = {"earlier": sum_before(F.lit(1)), "valid_to": next_after(F.col("export_time"))}
-    return with_running(changes, terms.DEAL, "hour", EXPORT_ORDER, validity).select(
+    return with_running(changes, terms.DEAL, "block", EXPORT_ORDER, validity).select(
         *terms.DEAL,
         (F.col("earlier") + 1).cast("int").alias("version_no"),
         "source_id",
@@ -159,7 +159,7 @@ def export_changes(rows: DataFrame, exports: DataFrame, rules: ImportRules = DEF
     def amount(version: str) -> Column:
         return F.when(F.col(version).isNotNull(), number_or_zero(f"{version}.unit_price")).alias(f"{version}_amount")
 
-    contracts = keep_contracts(rows, rules, neighbour_versions(exports))
+    contracts = drop_footer(rows, rules, neighbour_versions(exports))
     sides = (
         in_comparisons(with_deal(contracts, *ROW_KEY, "previous_id", "next_id", *compared))
         .groupBy("newer", "older", *terms.DEAL)

@@ -8,7 +8,7 @@ from wattledger.plans.models import reports
 
 def estimate_missing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the commission of contracts that the import bills as 0."""
-    return reports.estimate_amounts(Ledger(spark, data_dir).contracts())
+    return reports.estimate_amounts(Ledger(spark, data_dir).numbered_contracts())
 
 
 def predict_deal_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,4 +18,4 @@ def predict_deal_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_supplier_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each deal by the chance that its meter changes supplier at renewal."""
-    return reports.predict_switches(Ledger(spark, data_dir).contracts())
+    return reports.predict_switches(Ledger(spark, data_dir).numbered_contracts())

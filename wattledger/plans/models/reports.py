@@ -1,4 +1,6 @@
-"""Predictions. `contracts` come from `operators.contracts.keep_contracts`.
+"""Predictions.
+
+`contracts` come from `operators.contracts.drop_footer`, or from `keep_contracts` where the supplier is needed.
 
 Every row gets a `subset`. A model learns from 'train' rows only, is measured on 'test' rows, and is
 needed for 'score' rows, whose outcome is unknown. The split goes by the meter's last digit, so the
@@ -29,9 +31,6 @@ from wattledger.scratch import materialize
 DEAL_TYPES = ("CONQUETE", "RENOUVELLEMENT", "VENTE ADDITIONNELLE")
 # Labels are hashed to this many slots, which bounds the model however many spellings there are.
 LABEL_SLOTS = 512
-# Values outside these ranges are typing errors or placeholders, and count as unknown.
-PLAUSIBLE_MWH = (0.1, 1e6)
-PLAUSIBLE_MONTHS = (1, 120)
 
 
 def _subset(is_known: Column) -> Column:
@@ -43,16 +42,16 @@ def _training_rows(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("subset") == "train")
 
 
-def _log_sizes() -> list[Column]:
-    """`log_mwh` and `log_months`, read despite a trailing unit and null where implausible."""
+def _log_sizes(rules: ImportRules) -> list[Column]:
+    """`log_mwh` and `log_months`, read despite a trailing unit and null outside the plausible ranges of `rules`."""
 
     def logarithm(field: str, plausible: tuple[float, float]) -> Column:
         value = to_number(F.regexp_extract(field, r"\A([\d.,]++) ?+\p{L}*+\z", 1))
         return F.when(value.between(*plausible), F.log(value))
 
     return [
-        logarithm("annual_mwh", PLAUSIBLE_MWH).alias("log_mwh"),
-        logarithm("duration_months", PLAUSIBLE_MONTHS).alias("log_months"),
+        logarithm("annual_mwh", rules.plausible_mwh).alias("log_mwh"),
+        logarithm("duration_months", rules.plausible_months).alias("log_months"),
     ]
 
 
@@ -65,13 +64,13 @@ def _with_features(examples: DataFrame, labels: Sequence[str]) -> DataFrame:
     return assembler.transform(hashed.withColumns(unknown).fillna(0.0, sizes))
 
 
-def estimate_amounts(contracts: DataFrame) -> DataFrame:
+def estimate_amounts(contracts: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Estimate each commission from its terms, for the contracts that are billed as 0.
 
     A commission is roughly a rate times a volume, so its logarithm is fitted by ridge regression.
     """
     labels = [terms.key("product"), terms.key("deal_type"), terms.supplier()]
-    read = contracts.select(*ROW_KEY, computed_once(terms.amount()), terms.meter(), *labels, *_log_sizes())
+    read = contracts.select(*ROW_KEY, computed_once(terms.amount()), terms.meter(), *labels, *_log_sizes(rules))
     examples = materialize(read.where(F.col("amount") >= 0).select("*", _subset(F.col("amount") > 0)))
     examples = _with_features(examples, ["product_key", "deal_type_key", "supplier"])
     training = _training_rows(examples).withColumn("label", F.log("amount"))
@@ -131,7 +130,7 @@ def predict_switches(contracts: DataFrame, rules: ImportRules = DEFAULT_RULES) -
         "supplier",
         terms.key("product"),
         is_internal(rules).alias("is_internal"),
-        *_log_sizes(),
+        *_log_sizes(rules),
     )
     examples = _with_features(materialize(deals), ("supplier", "product_key", "is_internal"))
     training = _training_rows(examples).withColumn("label", F.col("switched").cast("double"))

@@ -1,4 +1,4 @@
-"""Checks on exports. `rows` are as delivered; `contracts` come from `operators.contracts.keep_contracts`."""
+"""Checks on exports. `rows` are as delivered; `contracts` come from `operators.contracts.drop_footer`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,11 @@ from wattledger.functions.dates import to_date
 from wattledger.functions.numbers import finite, to_lenient_number, to_meter, to_number, to_share
 from wattledger.functions.text import constant_key, or_blank
 from wattledger.layout import FIELDS, HEADER_FIELDS, IMPORT_COLUMNS, LINES_PER_CONTRACT
-from wattledger.operators.contracts import ROW_KEY, count_rows, is_footer, keep_contracts, number_rows
+from wattledger.operators.contracts import ROW_KEY, count_rows, drop_footer, is_footer, number_rows
 from wattledger.operators.lines import with_share
 from wattledger.operators.lookups import Lookup
 from wattledger.operators.medians import exact_medians
-from wattledger.operators.ordered import hour_block, overall, sum_before, with_running
+from wattledger.operators.ordered import overall, sum_before, with_range_block, with_running
 from wattledger.plans.cleaning.reports import column_map
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import materialize
@@ -56,29 +56,37 @@ def footer_losses(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFr
 
 
 def control_totals(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
-    """What each export bills, beside the total that its report prints and the `difference` between them.
+    """What each export bills, beside the total that its report prints, with the `difference` taken apart.
 
-    The printed total is the price on the last row whose client reads 'Total'. A difference points to
-    unreadable prices, contracts cut as footer, a total row that is billed, or rows edited after the run.
+    The printed total is the price on the last row whose client reads 'Total'. Four parts add up to the difference:
+    `unreadable_prices`, which are billed as 0 but can be guessed; the prices of rows `cut_as_footer`;
+    `billed_total_rows` that the footer cut missed; and what is left `unexplained`, such as later edits.
     """
-    price = F.col("price")
-    total_row_no = F.when((F.lower("client") == TOTAL_LABEL) & price.isNotNull(), F.col("row_no"))
+    price, is_total = F.col("price"), F.lower("client") == TOTAL_LABEL
+    causes = {
+        "unreadable_prices": F.when(~is_total & price.isNull(), -to_lenient_number("unit_price")),
+        "cut_as_footer": F.when(~is_total & is_footer(), -price),
+        "billed_total_rows": F.when(is_total & ~is_footer(), price),
+    }
+    difference = F.col("billed_total") - F.col("printed_total")
     return (
         number_rows(rows, rules)
         .select("*", terms.price())
         .groupBy("source_id")
         .agg(
-            F.max_by(price, total_row_no).alias("printed_total"),
+            F.max_by(price, F.when(is_total & price.isNotNull(), F.col("row_no"))).alias("printed_total"),
             F.zeroifnull(F.sum(F.when(~is_footer(), price))).alias("billed_total"),
+            *(F.zeroifnull(F.sum(cause)).alias(name) for name, cause in causes.items()),
         )
-        .withColumn("difference", F.col("billed_total") - F.col("printed_total"))
+        .select("source_id", "printed_total", "billed_total", difference.alias("difference"), *causes)
+        .withColumn("unexplained", F.col("difference") - sum(map(F.col, causes)))
     )
 
 
 def field_quality(rows: DataFrame, exports: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Per sending agency ('' if unknown) and field: how many values are blank, unreadable and distinct."""
     senders = rows.select("source_id").distinct().join(exports.select("source_id", "agency"), "source_id", "left")
-    contracts = keep_contracts(rows, rules, senders.withColumn("agency", or_blank("agency")))
+    contracts = drop_footer(rows, rules, senders.withColumn("agency", or_blank("agency")))
     values = contracts.unpivot("agency", list(FIELDS), "field", "value").groupBy("agency", "field", "value").count()
 
     is_blank, contract_count = F.col("value") == "", F.col("count")
@@ -149,17 +157,18 @@ def swapped_dates(contracts: DataFrame) -> DataFrame:
     )
 
 
-def share_deviations(contracts: DataFrame, rules: ImportRules = DEFAULT_RULES, min_contracts: int = 10) -> DataFrame:
+def share_deviations(contracts: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Contracts that allocate another share than their introducer usually gets, with the euros `overpaid`.
 
-    An introducer has a usual share if more than half of its contracts, `min_contracts` or more, agree on one.
+    An introducer has a usual share if more than half of its contracts agree on one. In-house deals are left
+    out: their share is the broker's own, so nobody is over- or underpaid.
     """
     shares = materialize(
         with_share(contracts, rules)
         .select(*ROW_KEY, computed_once(terms.key("introducer")), "share_pct", terms.amount())
-        .where(F.col("introducer_key") != "")
+        .where(~F.col("introducer_key").isin("", constant_key(rules.house_name)))
     )
-    is_usual = (F.max("count") * 2 > F.sum("count")) & (F.sum("count") >= min_contracts)
+    is_usual = F.max("count") * 2 > F.sum("count")
     usual = (
         shares.groupBy("introducer_key", "share_pct")
         .count()
@@ -218,13 +227,13 @@ def duplicate_uploads(uploads: DataFrame) -> DataFrame:
     digests = uploads.select(
         "source_id",
         "received_at",
-        hour_block("received_at").alias("hour"),
         F.sha2("content", 256).alias("digest"),
         F.length("content").cast("long").alias("size_bytes"),
     ).where(F.col("size_bytes") > 0)
     arrival = ["received_at", "source_id"]
     columns = {"earlier": sum_before(F.lit(1)), "first": overall(F.min, F.struct(*arrival))}
-    copies = with_running(materialize(digests), ["digest"], "hour", arrival, columns).where(F.col("earlier") > 0)
+    blocked = with_range_block(materialize(digests), ["digest"], arrival)
+    copies = with_running(blocked, ["digest"], "block", arrival, columns).where(F.col("earlier") > 0)
     return copies.select(
         "source_id",
         F.col("first.source_id").alias("first_source_id"),

@@ -1,9 +1,3 @@
-SELECT source_id, row_no, unit_price AS price_text,
-       if(regexp_full_match(plain, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(plain AS DOUBLE)),
-          try_cast(plain AS DOUBLE), NULL) AS recovered
-FROM (SELECT *,
-             regexp_replace(unit_price, '[\pZ\t-\r\x1c-\x1f\x{85}€]', '', 'g') AS bare,
-             strpos(bare, '.') AS dot, strpos(bare, ',') AS comma,
-             replace(if(dot * comma = 0, bare, replace(bare, if(dot < comma, '.', ','), '')), ',', '.') AS plain
-      FROM contracts
-      WHERE unit_price <> '' AND price IS NULL)
+SELECT source_id, row_no, unit_price AS price_text, likely_price AS recovered
+FROM contracts
+WHERE unit_price <> '' AND price IS NULL

@@ -20,7 +20,7 @@ def partner_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission billed to each energy supplier by month, against the year before."""
-    return reports.supplier_billing(Ledger(spark, data_dir).contracts())
+    return reports.supplier_billing(Ledger(spark, data_dir).numbered_contracts())
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

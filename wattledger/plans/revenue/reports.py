@@ -1,4 +1,7 @@
-"""Commission totals. `contracts` come from `operators.contracts.keep_contracts`; repeats all count."""
+"""Commission totals, in which repeated contracts all count.
+
+`contracts` come from `operators.contracts.drop_footer`, or from `keep_contracts` where the supplier is needed.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Where the chart and the exports disagree. `contracts` come from `operators.contracts.keep_contracts`."""
+"""Where the chart and the exports disagree. `contracts` come from `operators.contracts.drop_footer`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -34,6 +34,15 @@ class ImportRules:
     # Read the share a second time, so that a first result of 1 percent allocates 100.
     reread_share: bool = True
 
+    # Also read dates that were typed freely, such as '3 April 2025' or 'T1 2026'.
+    free_dates: bool = False
+    # Among those, the numbers that are taken for a date cell that lost its format: the days of 1982 to 2064.
+    day_numbers: tuple[int, int] = (30_000, 59_999)
+
+    # The predictions take a consumption or duration outside these ranges for a typing error, and do without it.
+    plausible_mwh: tuple[float, float] = (0.1, 1e6)
+    plausible_months: tuple[float, float] = (1, 1200)
+
     @property
     def field_plans(self) -> dict[str, str]:
         """The plan in which each label field is looked up."""

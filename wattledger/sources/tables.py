@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.layout import FIELDS
 
+_EXPORT_ROWS = "source_id bigint, row_no bigint, " + ", ".join(f"{field} string" for field in FIELDS)
 SCHEMAS = {
-    "contract_rows": "source_id bigint, row_no bigint, " + ", ".join(f"{field} string" for field in FIELDS),
+    "contract_rows": _EXPORT_ROWS,
+    "manual_rows": _EXPORT_ROWS,
     "sheet_rows": "source_id bigint, row_no bigint, cells array<string>",
     "export_files": "source_id bigint, file_name string, received_at timestamp_ntz, content binary",
     "export_log": (
