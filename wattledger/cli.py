@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from wattledger.catalog import find_queries
 from wattledger.errors import UnusableInputError
-from wattledger.jobs import table_import, uploads, workbook_import
+from wattledger.jobs import salvage, table_import, uploads, workbook_import
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.session import build_session
 from wattledger.streaming.inbox import watch_inbox
@@ -33,7 +33,7 @@ def _import_workbooks(spark: SparkSession, **options) -> None:
 
 
 def _import_rows(spark: SparkSession, **options) -> None:
-    print(f"{table_import.import_rows(spark, **options).count()} lines stored in {options['output']}")
+    print(f"{table_import.import_rows(spark, **options).count()} lines stored in {options['output']}/lines")
 
 
 def _import_grids(spark: SparkSession, **options) -> None:
@@ -48,6 +48,11 @@ def _validate(spark: SparkSession, **options) -> None:
     uploads.quarantine_uploads(spark, **options).groupBy("status").count().orderBy("status").show()
 
 
+def _salvage(spark: SparkSession, **options) -> None:
+    outcome = ["rejected_as", "salvaged"]
+    salvage.salvage_uploads(spark, **options).groupBy(*outcome).count().orderBy(*outcome).show()
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     result = find_queries()[name](spark, data_dir)
     if output:
@@ -81,9 +86,10 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (watch, validate):
         command.add_argument("--sheet", help=f"default: {DEFAULT_RULES.upload_sheet}")
 
+    recover = job("salvage", _salvage, "Recover the contracts of rejected uploads.", "folder", needs_chart=False)
     rows = job("import-rows", _import_rows, "Import a table of export rows.", "Parquet table with named columns")
     grids = job("import-grids", _import_grids, "Import a table of raw sheet rows.", "Parquet table with cell arrays")
-    for command in (watch, validate, rows, grids):
+    for command in (watch, validate, recover, rows, grids):
         command.add_argument("--output", required=True, help="output folder")
 
     queries = find_queries()

@@ -12,7 +12,7 @@ from wattledger.operators.grids import pick_cells
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import materialize
 from wattledger.sources.folders import Folder, list_files, one_file, split_location
-from wattledger.sources.stored import StoredTable
+from wattledger.sources.published import publish
 from wattledger.sources.workbooks import file_verdicts, scan_sheets
 
 _HEADER_ROW = 1
@@ -74,6 +74,6 @@ def load_chart_editions(spark: SparkSession, source: str, output: str) -> DataFr
     """
     folder = Folder.at(spark, source)
     scanned = materialize(scan_sheets(list_files(spark, folder), sheet=None, folder=folder))
-    StoredTable(spark, f"{output}/rejected").replace(judge_charts(scanned).where(F.col("status") != "ok"))
+    publish(judge_charts(scanned).where(F.col("status") != "ok"), output, "rejected")
     index = chart_index(chart_rows(scanned), edition=["source_id"])
-    return StoredTable(spark, f"{output}/index").replace(index.select("source_id", *CHART_KEY, "account_id", "row_no"))
+    return publish(index.select("source_id", *CHART_KEY, "account_id", "row_no"), output, "index")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from wattledger.functions import terms
 from wattledger.operators.accounts import AccountBook
 from wattledger.operators.chart import CHART_KEY, edit_states, initial_states, latest_states, live_labels
-from wattledger.operators.contracts import ROW_KEY, keep_contracts, row_block, rows_of, with_deal
+from wattledger.operators.contracts import ROW_KEY, drop_footer, keep_contracts, row_block, rows_of, with_deal
 from wattledger.operators.deliveries import EXPORT_ORDER, deliveries, newest_versions
 from wattledger.operators.lines import order_lines
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.scratch import materialize
+from wattledger.scratch import materialize, scratch_scope
 from wattledger.sources.stored import KeyedTable, StoredTable
 
 
@@ -44,10 +44,12 @@ class CurrentOrderLines:
             stored = self.versions.read().select("file_path", F.struct(*EXPORT_ORDER).alias("stored"))
             is_newer = F.isnull("stored") | (F.struct(*EXPORT_ORDER) > F.col("stored"))
             arrived = arrived.join(stored, "file_path", "left").where(is_newer).drop("stored")
-        arrived = materialize(arrived)
-        lines = order_lines(keep_contracts(rows_of(rows, arrived), self.book.rules, arrived), self.book, "file_path")
-        self.lines.upsert(batch_no, lines, cleared=arrived)
-        self.versions.upsert(batch_no, arrived)
+        with scratch_scope(rows.sparkSession):
+            arrived = materialize(arrived)
+            own_rows = materialize(rows_of(rows, arrived.select("source_id")))
+            contracts = keep_contracts(own_rows, self.book.rules, arrived)
+            self.lines.upsert(batch_no, order_lines(contracts, self.book, "file_path"), cleared=arrived)
+            self.versions.upsert(batch_no, arrived)
 
     def read(self) -> DataFrame:
         """The stored lines."""
@@ -79,19 +81,20 @@ class DealRegister:
         arrived = deliveries(log).select(*EXPORT_ORDER)
         if self.merged_exports.exists():
             arrived = arrived.join(self.merged_exports.read(), "source_id", "left_anti")
-        arrived = materialize(arrived)
-        sightings = with_deal(
-            keep_contracts(rows_of(rows, arrived), self.rules, arrived),
-            "export_time",
-            *ROW_KEY,
-            "account_name",
-            terms.end_date(),
-            terms.amount(),
-            F.col("export_time").alias("first_seen"),
-            F.lit(1).alias("times_seen"),
-        )
-        self.deals.merge(batch_no, sightings, _latest_deal_state)
-        self.merged_exports.append(batch_no, arrived.select("source_id"))
+        with scratch_scope(rows.sparkSession):
+            arrived = materialize(arrived)
+            sightings = with_deal(
+                drop_footer(materialize(rows_of(rows, arrived)), self.rules),
+                "export_time",
+                *ROW_KEY,
+                "account_name",
+                terms.end_date(),
+                terms.amount(),
+                F.col("export_time").alias("first_seen"),
+                F.lit(1).alias("times_seen"),
+            )
+            self.deals.merge(batch_no, sightings, _latest_deal_state)
+            self.merged_exports.append(batch_no, arrived.select("source_id"))
 
     def read(self) -> DataFrame:
         """The stored register."""

@@ -1,17 +1,18 @@
 """The batch jobs run on one folder of input tables. Each writes to scratch space and returns what it wrote."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import UnusableInputError
-from wattledger.jobs import charts, merges, table_import, uploads, workbook_import
+from wattledger.jobs import charts, close, merges, salvage, table_import, uploads, workbook_import
 from wattledger.layout import OUTPUT_SUFFIX
 from wattledger.ledger import Ledger
-from wattledger.operators.ordered import hour_block
-from wattledger.rules import DEFAULT_RULES
+from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import scratch_folder
 from wattledger.sources.archive import archive_id, restore
-from wattledger.sources.folders import Folder
+from wattledger.sources.folders import Folder, write_files
 from wattledger.sources.tables import read_table, table_path
 from wattledger.sources.workbooks import scan_sheets
 
@@ -27,7 +28,9 @@ def restore_newest_chart(spark: SparkSession, data_dir: str) -> str:
     if best is None:
         raise UnusableInputError(f"There is no chart workbook in {data_dir}")
     edition = read_table(spark, data_dir, "chart_files").where(F.col("chart_id") == best.chart_id)
-    return f"{restore(edition.withColumn('file_name', F.lit('chart.xlsx')), 'chart_id')}/{best.chart_id}/chart.xlsx"
+    folder = Folder(scratch_folder(spark))
+    write_files(edition.withColumn("path", F.lit("chart.xlsx")), folder)
+    return f"{folder.uri}/chart.xlsx"
 
 
 def _by_upload(report: DataFrame, archive: DataFrame, *columns: str) -> DataFrame:
@@ -36,12 +39,9 @@ def _by_upload(report: DataFrame, archive: DataFrame, *columns: str) -> DataFram
     return named.select("source_id", uploads.output_name("file_name").alias("output_name"), *columns)
 
 
-def written_lines(archive: DataFrame, output: str) -> DataFrame:
-    """Read back the workbooks that were written to `output` for the uploads of an archive."""
-    spark, outbox = archive.sparkSession, Folder(output)
-    table = workbook_import.report_table(spark, outbox)
-    report = table.read() if table.exists() else spark.createDataFrame([], "source_id string, output_path string")
-    return workbook_import.read_import_workbooks(_by_upload(report, archive, "output_path"), outbox)
+def written_lines(report: DataFrame, archive: DataFrame, output: str) -> DataFrame:
+    """Read back the workbooks that a report says were written to `output` for the uploads of an archive."""
+    return workbook_import.read_import_workbooks(_by_upload(report, archive, "output_path"), Folder(output))
 
 
 def order_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,12 @@ def order_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_import.import_rows(spark, source, chart, scratch_folder(spark), aliases)
 
 
+def order_import_free_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the import on hand-kept exports, printing freely typed dates day first on the note lines."""
+    source, chart, aliases = (table_path(data_dir, n) for n in ("manual_rows", "chart_accounts", "label_aliases"))
+    return table_import.import_rows(spark, source, chart, scratch_folder(spark), aliases, ImportRules(free_dates=True))
+
+
 def order_import_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the import on raw grids, each read by its own header row."""
     source, chart, aliases = (table_path(data_dir, n) for n in ("sheet_rows", "chart_accounts", "label_aliases"))
@@ -59,7 +65,7 @@ def order_import_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every uploaded workbook into an import workbook, and read back the lines that were written."""
     archive, outbox = read_table(spark, data_dir, "export_files"), scratch_folder(spark)
-    workbook_import.import_workbooks(
+    report = workbook_import.import_workbooks(
         spark,
         restore(archive),
         restore_newest_chart(spark, data_dir),
@@ -67,7 +73,7 @@ def order_import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
         sheet=DEFAULT_RULES.upload_sheet,
         aliases=table_path(data_dir, "label_aliases"),
     )
-    return written_lines(archive, outbox)
+    return written_lines(report, archive, outbox)
 
 
 def order_import_copy_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +91,7 @@ def write_import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = ledger.table("export_log").select("source_id").union(ledger.table("contract_rows").select("source_id"))
     targets = exports.distinct().withColumn("path", F.concat(F.col("source_id").cast("string"), F.lit(OUTPUT_SUFFIX)))
     outbox = Folder(scratch_folder(spark))
-    outcomes = workbook_import.write_import_workbooks(ledger.contracts(), ledger.book(), targets, outbox)
+    outcomes = workbook_import.write_import_workbooks(ledger.numbered_contracts(), ledger.book(), targets, outbox)
     return outcomes.drop("output_path")
 
 
@@ -102,6 +108,12 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumn("source_id", archive_id()).drop("detail")
 
 
+def salvage_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the contracts of uploads that were rejected for their sheet's name or their header."""
+    inbox = restore(read_table(spark, data_dir, "export_files"))
+    return salvage.salvage_uploads(spark, inbox, scratch_folder(spark)).withColumn("source_id", archive_id())
+
+
 def upload_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every upload with the size and name of its result, or with an error code and message."""
     return uploads.issue_receipts(read_table(spark, data_dir, "export_files"), scratch_folder(spark))
@@ -125,11 +137,23 @@ def typed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_import.store_typed_contracts(read_table(spark, data_dir, "contract_rows"), scratch_folder(spark))
 
 
+def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the books: each account's billed, earned, deferred and unbilled commission by month."""
+    ledger = Ledger(spark, data_dir)
+    rows, log = ledger.table("contract_rows"), ledger.table("export_log")
+    return close.close_books(rows, log, ledger.book(), scratch_folder(spark))
+
+
+def _deliveries_as_received(ledger: Ledger) -> Iterator[tuple[int, DataFrame]]:
+    hour = F.unix_date(F.col("received_at").cast("date")) * 24 + F.hour("received_at")
+    return merges.in_batches(ledger.table("export_log"), hour, BACKLOG_BATCHES)
+
+
 def order_import_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the deliveries in the order received, so that corrected exports replace their earlier versions."""
     ledger = Ledger(spark, data_dir)
     table = merges.CurrentOrderLines(spark, scratch_folder(spark), ledger.book())
-    for batch_no, log in merges.in_batches(ledger.table("export_log"), hour_block("received_at"), BACKLOG_BATCHES):
+    for batch_no, log in _deliveries_as_received(ledger):
         table.apply(batch_no, log, ledger.table("contract_rows"))
     return table.read()
 
@@ -138,7 +162,7 @@ def deal_register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries, in the order received, into a register of the latest state of each deal."""
     ledger = Ledger(spark, data_dir)
     register = merges.DealRegister(spark, scratch_folder(spark))
-    for batch_no, log in merges.in_batches(ledger.table("export_log"), hour_block("received_at"), BACKLOG_BATCHES):
+    for batch_no, log in _deliveries_as_received(ledger):
         register.apply(batch_no, log, ledger.table("contract_rows"))
     return register.read()
 

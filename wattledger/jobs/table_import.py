@@ -9,10 +9,11 @@ from wattledger.functions.text import name_list, non_blank
 from wattledger.jobs.charts import load_book
 from wattledger.layout import FIELDS, HEADER_FIELDS
 from wattledger.operators.contracts import ROW_KEY, keep_contracts, standard_fields
-from wattledger.operators.grids import bind_headers, validate_headers
+from wattledger.operators.grids import bind_headers, judge_grids
 from wattledger.operators.lines import order_lines
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.sources.stored import StoredTable
+from wattledger.scratch import materialize, scratch_scope
+from wattledger.sources.published import publish
 
 # The fields that have a type, and the typed column of each.
 _TYPED_COLUMNS = {
@@ -42,10 +43,10 @@ def import_rows(
     aliases: str | None = None,
     rules: ImportRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Turn a Parquet table of export rows into a stored table of order lines, and return that."""
+    """Turn a Parquet table of export rows into order lines, stored in `<output>/lines` and returned."""
     rows = standard_fields(rename_headers(spark.read.parquet(source)))
     lines = order_lines(keep_contracts(rows, rules), load_book(spark, chart, aliases, rules))
-    return StoredTable(spark, output).replace(lines)
+    return publish(lines, output, "lines")
 
 
 def import_grids(
@@ -62,9 +63,10 @@ def import_grids(
     """
     grid = spark.read.parquet(source)
     book = load_book(spark, chart, aliases, rules)
-    StoredTable(spark, f"{output}/rejected").replace(validate_headers(grid, rules).where(F.col("status") != "ok"))
-    lines = order_lines(keep_contracts(bind_headers(grid, rules), rules), book)
-    return StoredTable(spark, f"{output}/lines").replace(lines)
+    with scratch_scope(spark):
+        headers = materialize(judge_grids(grid, rules).drop("cells"))
+        publish(headers.where(F.col("status") != "ok").drop("named"), output, "rejected")
+        return publish(order_lines(keep_contracts(bind_headers(grid, rules, headers), rules), book), output, "lines")
 
 
 def type_contracts(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
@@ -91,12 +93,9 @@ def type_contracts(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataF
 
 def store_typed_contracts(rows: DataFrame, output: str, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """Store readable contracts in `<output>/clean` and the others in `<output>/quarantine`; return both."""
-    spark = rows.sparkSession
     is_clean = F.col("bad_fields") == ""
-    typed = type_contracts(rows, rules).withColumn("raw", F.when(~is_clean, F.col("raw"))).persist()
-    try:
-        clean = StoredTable(spark, f"{output}/clean").replace(typed.where(is_clean).drop("raw"))
-        quarantined = StoredTable(spark, f"{output}/quarantine").replace(typed.where(~is_clean))
-    finally:
-        typed.unpersist()
+    with scratch_scope(rows.sparkSession):
+        typed = materialize(type_contracts(rows, rules).withColumn("raw", F.when(~is_clean, F.col("raw"))))
+        clean = publish(typed.where(is_clean).drop("raw"), output, "clean")
+        quarantined = publish(typed.where(~is_clean), output, "quarantine")
     return clean.unionByName(quarantined.drop("raw"))

@@ -8,30 +8,44 @@ from wattledger.layout import IMPORT_COLUMNS, LINES_PER_CONTRACT, OUTPUT_SUFFIX
 from wattledger.operators.contracts import count_rows
 from wattledger.operators.grids import bind_headers, judge_headers
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.scratch import materialize
-from wattledger.sources.folders import Folder, copy_files, list_files, one_file, split_location
-from wattledger.sources.stored import StoredTable
+from wattledger.scratch import materialize, scratch_scope
+from wattledger.sources.folders import REPORT, Folder, copy_files, list_files, one_file, split_location
+from wattledger.sources.published import publish
 from wattledger.sources.workbooks import file_verdicts, scan_sheets, sheet_grid
 
+# An upload's sheets, and the field of each column of its header.
+LAYOUT = ["sheet_names", "named"]
+
+
+def file_stem(file_name: Column | str) -> Column:
+    """A name up to its last dot, if it has one."""
+    return F.regexp_replace(file_name, r"\.[^.]*\z", "")
+
 
 def output_name(file_name: Column | str) -> Column:
     """The name of an export's import workbook: 'Contrats.xlsx' gives 'Contrats_transforme.xlsx'."""
-    return F.concat(F.regexp_replace(file_name, r"\.[^.]*\z", ""), F.lit(OUTPUT_SUFFIX))
+    return F.concat(file_stem(file_name), F.lit(OUTPUT_SUFFIX))
 
 
-def find_uploads(spark: SparkSession, source: str) -> tuple[Folder, DataFrame]:
-    """The inbox and its `list_files` for a folder, or for a single workbook."""
+def find_uploads(spark: SparkSession, source: str, output: str) -> tuple[Folder, DataFrame]:
+    """The inbox and its `list_files` for a folder, or for a single workbook. An `output` folder in it is no input."""
     parent, name = split_location(spark, source)
     if parent.is_file(name):
         return parent, one_file(spark, name)
     if not parent.exists(name):
         raise UnusableInputError(f"{source} does not exist")
-    inbox = Folder.at(spark, source)
-    return inbox, list_files(spark, inbox)
+    inbox, outbox = Folder.at(spark, source), Folder.at(spark, output)
+    files = list_files(spark, inbox)
+    if inbox.holds(outbox) and inbox != outbox:
+        files = files.where(~F.concat(F.lit(f"{inbox.uri}/"), "path").startswith(f"{outbox.uri}/"))
+    return inbox, files
 
 
 def judge_uploads(scanned: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
-    """Per upload a `status`, which is 'ok' or the first fault of its file or header, with a `detail` in words."""
+    """Per upload a `status`, which is 'ok' or the first fault of its file or header, with a `detail` in words.
+
+    The `LAYOUT` columns are there for reading the upload further.
+    """
     header_detail = (
         F.when(F.col("status") == "no_header", f"Row {rules.header_row} holds no header.")
         .when(F.col("status") == "missing_columns", F.format_string("No column for: %s.", "bad_fields"))
@@ -41,15 +55,16 @@ def judge_uploads(scanned: DataFrame, rules: ImportRules = DEFAULT_RULES) -> Dat
         "source_id",
         F.coalesce("fault", "status").alias("status"),
         "bad_fields",
-        "sheet_count",
+        F.array_size("sheet_names").alias("sheet_count"),
         F.coalesce("fault_detail", header_detail).alias("detail"),
+        *LAYOUT,
     )
 
 
 def store_grids(spark: SparkSession, source: str, output: str, sheet: str = DEFAULT_RULES.upload_sheet) -> DataFrame:
-    """Store one sheet of every workbook in a folder as a table of raw grids, and return it."""
-    inbox, files = find_uploads(spark, source)
-    return StoredTable(spark, output).replace(sheet_grid(scan_sheets(files, sheet, inbox)))
+    """Store one sheet of every workbook in a folder as the table `<output>/grids`, and return it."""
+    inbox, files = find_uploads(spark, source, output)
+    return publish(sheet_grid(scan_sheets(files, sheet, inbox)), output, "grids")
 
 
 def quarantine_uploads(
@@ -57,11 +72,11 @@ def quarantine_uploads(
 ) -> DataFrame:
     """Judge every file of a folder and copy the rejected ones to `<output>/<status>/`.
 
-    Returns all verdicts, which are also stored in `<output>/_report`.
+    Returns all verdicts, which are also stored in `<output>/_report/uploads`.
     """
-    inbox, files = find_uploads(spark, source)
-    scanned = scan_sheets(files, sheet or rules.upload_sheet, inbox)
-    verdicts = StoredTable(spark, f"{output}/_report").replace(judge_uploads(scanned, rules))
+    inbox, files = find_uploads(spark, source, output)
+    scanned = scan_sheets(files, sheet or rules.upload_sheet, inbox, last_row=rules.header_row)
+    verdicts = publish(judge_uploads(scanned, rules).drop(*LAYOUT), f"{output}/{REPORT}", "uploads")
     rejected = verdicts.where(F.col("status") != "ok").select(
         F.col("source_id").alias("path"), F.concat_ws("/", "status", "source_id").alias("new_path")
     )
@@ -70,25 +85,22 @@ def quarantine_uploads(
 
 
 def issue_receipts(uploads: DataFrame, output: str, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
-    """Store one JSON receipt per upload (`source_id`, `file_name`, `content`), and return them.
+    """Store one JSON receipt per upload (`source_id`, `file_name`, `content`) in `<output>/receipts`, and return them.
 
     `code` is 200 with the size and name of the result, 400 for an empty file, and 500 for any other
     fault, which `detail` explains.
     """
-    scanned = materialize(scan_sheets(uploads, rules.upload_sheet))
-    sizes = count_rows(bind_headers(sheet_grid(scanned), rules), rules)
     accepted = F.col("status") == "ok"
-    receipts = (
-        uploads.select("source_id", "file_name")
-        .join(judge_uploads(scanned, rules), "source_id")
-        .join(sizes, "source_id", "left")
-        .select(
-            "source_id",
-            F.when(accepted, 200).when(F.col("status") == "empty_file", 400).otherwise(500).alias("code"),
-            F.when(accepted, F.zeroifnull("contract_count") * LINES_PER_CONTRACT).alias("line_count"),
-            F.when(accepted, len(IMPORT_COLUMNS)).alias("column_count"),
-            F.when(accepted, output_name("file_name")).alias("output_name"),
-            "detail",
-        )
-    )
-    return StoredTable(uploads.sparkSession, output, "json").replace(receipts)
+    receipt = [
+        F.when(accepted, 200).when(F.col("status") == "empty_file", 400).otherwise(500).alias("code"),
+        F.when(accepted, F.zeroifnull("contract_count") * LINES_PER_CONTRACT).alias("line_count"),
+        F.when(accepted, len(IMPORT_COLUMNS)).alias("column_count"),
+        F.when(accepted, output_name("file_name")).alias("output_name"),
+        "detail",
+    ]
+    with scratch_scope(uploads.sparkSession):
+        scanned = materialize(scan_sheets(uploads, rules.upload_sheet))
+        verdicts = materialize(judge_uploads(scanned, rules))
+        sizes = count_rows(bind_headers(sheet_grid(scanned), rules, verdicts), rules)
+        judged = uploads.select("source_id", "file_name").join(verdicts, "source_id").join(sizes, "source_id", "left")
+        return publish(judged.select("source_id", *receipt), output, "receipts", "json")

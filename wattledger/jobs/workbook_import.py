@@ -3,19 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.errors import UnusableInputError
 from wattledger.functions.text import or_blank
 from wattledger.jobs.charts import load_book
-from wattledger.jobs.uploads import find_uploads, judge_uploads, output_name
+from wattledger.jobs.uploads import LAYOUT, file_stem, find_uploads, judge_uploads
 from wattledger.layout import IMPORT_COLUMNS, IMPORT_HEADERS, LINES_PER_CONTRACT, OUTPUT_SUFFIX
 from wattledger.operators.accounts import AccountBook
 from wattledger.operators.contracts import keep_contracts
 from wattledger.operators.grids import bind_headers
 from wattledger.operators.lines import order_lines
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.scratch import materialize
-from wattledger.sources.folders import Folder, split_location
-from wattledger.sources.stored import StoredTable
-from wattledger.sources.workbooks import MAX_SHEET_LINES, scan_sheets, sheet_grid, write_sheets
+from wattledger.scratch import materialize, scratch_scope
+from wattledger.sources.folders import REPORT, Folder, fitting_name, split_location
+from wattledger.sources.published import publish
+from wattledger.sources.workbooks import MAX_SHEET_LINES, file_verdicts, scan_sheets, sheet_grid, write_sheets
 
 
 def write_import_workbooks(
@@ -42,7 +43,7 @@ def write_import_workbooks(
 
 
 def read_import_workbooks(written: DataFrame, outbox: Folder) -> DataFrame:
-    """The lines in the workbook at each row's `output_path`, after that row's other columns."""
+    """The lines in the workbook at each row's `output_path`, after that row's other columns. A lost one is an error."""
 
     def cell(position: int, name: str) -> Column:
         text = F.get("cells", position)
@@ -50,27 +51,45 @@ def read_import_workbooks(written: DataFrame, outbox: Folder) -> DataFrame:
 
     identity = F.struct(*written.drop("output_path").columns).alias("source_id")
     files = written.dropna(subset="output_path").select(identity, outbox.relative("output_path"))
-    lines = scan_sheets(files, sheet=None, folder=outbox, missing=()).where(F.col("row_no") > 1)
+    failure = F.format_string("The workbook of %s cannot be read back: %s", F.to_json("source_id"), "fault_detail")
+    is_line = F.when(F.isnull("fault"), F.col("row_no") > 1).otherwise(F.raise_error(failure))
+    lines = scan_sheets(files, sheet=None, folder=outbox, missing=()).where(is_line)
     cells = (cell(position, name) for position, name in enumerate(IMPORT_COLUMNS))
     return lines.select("source_id.*", (F.col("row_no") - 1).alias("line_pos"), *cells)
 
 
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1)
+
+
+def _next_to_input(*names: Column) -> Column:
+    parent = F.left("path", F.length("path") - F.length(_file_name()))
+    return F.concat(parent, F.concat_ws("/", *names, fitting_name(file_stem(_file_name()), OUTPUT_SUFFIX)))
+
+
 def own_folder_path() -> Column:
     """An output path that no other export can have: 'a/b.xlsx' gives 'a/b.xlsx.import/b_transforme.xlsx'."""
-    return F.concat("path", F.lit(".import/"), output_name(F.substring_index("path", "/", -1)))
+    return _next_to_input(fitting_name(_file_name(), ".import"))
 
 
-def _place_beside(files: DataFrame) -> DataFrame:
-    """Add an `output_path` beside each input, and leave out the files that are themselves such outputs.
+def _place_beside(files: DataFrame, folder: Folder) -> DataFrame:
+    """Add an `output_path` beside each input, and leave out the outputs of earlier runs.
 
-    Inputs whose names differ only in their extension would share that path, so they get a folder each.
+    Those are known by their content, not by their name; any other file is an input, and is never overwritten.
+    An output whose place is taken by such a file, or wanted by two inputs, goes to `own_folder_path` instead.
+    If that is taken too, `output_path` is null.
     """
-    beside = F.concat(F.regexp_replace("path", r"\.[^./]*\z", ""), F.lit(OUTPUT_SUFFIX))
-    files = files.withColumns({"beside": beside, "apart": own_folder_path()})
-    inputs = files.join(files.select(F.explode(F.array("beside", "apart")).alias("path")), "path", "left_anti")
-    shared = inputs.groupBy("beside").count().where(F.col("count") > 1)
-    output_path = F.when(F.isnull("count"), F.col("beside")).otherwise(F.col("apart"))
-    return inputs.join(shared, "beside", "left").select("source_id", "path", output_path.alias("output_path"))
+    places = F.posexplode(F.array(_next_to_input(), own_folder_path())).alias("choice", "place")
+    wishes = files.select("*", places)
+    wanted = materialize(wishes.groupBy("place").agg(F.count("*").alias("wishes")))
+    opened = scan_sheets(wanted.select("place", "place").toDF("source_id", "path"), None, folder, last_row=1)
+    is_output = (F.size("sheet_names") == 1) & (F.col("cells") == F.lit(list(IMPORT_HEADERS.values())))
+    free = file_verdicts(opened, header_row=1).where((F.col("fault") == "no_file") | is_output)
+    free = materialize(free.select(F.col("source_id").alias("place")).join(wanted, "place"))
+
+    inputs = wishes.join(free.select(F.col("place").alias("path")), "path", "left_anti").join(free, "place", "left")
+    first_free = F.min_by("place", F.when(F.col("wishes") == 1, F.col("choice")))
+    return materialize(inputs.groupBy(*files.columns).agg(first_free.alias("output_path")))
 
 
 def transform_uploads(files: DataFrame, inbox: Folder, outbox: Folder, book: AccountBook, sheet: str) -> DataFrame:
@@ -79,24 +98,23 @@ def transform_uploads(files: DataFrame, inbox: Folder, outbox: Folder, book: Acc
     Returns the `judge_uploads` verdict of every file, with the `output_path`, `line_count` and
     `price_total` of those that were written.
     """
-    rules = book.rules
+    rules, accepted = book.rules, F.col("status") == "ok"
     scanned = materialize(scan_sheets(files, sheet, inbox))
-    verdicts = judge_uploads(scanned, rules)
-    paths = files.select("source_id", F.col("output_path").alias("path"))
-    targets = verdicts.where(F.col("status") == "ok").join(paths, "source_id")
-    contracts = keep_contracts(bind_headers(sheet_grid(scanned), rules), rules)
+    verdicts = materialize(judge_uploads(scanned, rules))
+    targets = verdicts.where(accepted).join(files.select("source_id", F.col("output_path").alias("path")), "source_id")
+    contracts = keep_contracts(bind_headers(sheet_grid(scanned), rules, verdicts), rules)
     outcomes = write_import_workbooks(contracts, book, targets, outbox).withColumnRenamed("status", "outcome")
-    too_large = F.col("outcome") == "too_large"
-    refusals = {
-        "status": F.when(too_large, F.col("outcome")).otherwise(F.col("status")),
-        "detail": F.when(too_large, "The order lines do not fit on one sheet.").otherwise(F.col("detail")),
-    }
-    return verdicts.join(outcomes, "source_id", "left").withColumns(refusals).drop("outcome", "header")
 
+    def refusal(status: str, detail: str) -> Column:
+        return F.struct(F.lit(status).alias("status"), F.lit(detail).alias("detail"))
 
-def report_table(spark: SparkSession, outbox: Folder) -> StoredTable:
-    """Where an output folder records what became of each upload."""
-    return StoredTable(spark, f"{outbox.uri}/_report")
+    verdict = (
+        F.when(F.col("outcome") == "too_large", refusal("too_large", "The order lines do not fit on one sheet."))
+        .when(accepted & F.isnull("outcome"), refusal("name_taken", "Other files have the names for its result."))
+        .otherwise(F.struct("status", "detail"))
+    )
+    report = verdicts.join(outcomes, "source_id", "left")
+    return report.withColumns({"status": verdict.status, "detail": verdict.detail}).drop("outcome", "header", *LAYOUT)
 
 
 def import_workbooks(
@@ -112,20 +130,21 @@ def import_workbooks(
 
     `sheet` defaults to the working copy. `output` is a folder, or for a single workbook may be the
     .xlsx file to write; without it, each result is written beside its input. A rejected export is
-    reported with its reason and stops no other.
+    reported with its reason and stops no other. The report is the table `_report/uploads` in the output folder.
     """
-    inbox, files = find_uploads(spark, source)
-    book = load_book(spark, chart, aliases, rules)
-    outbox = Folder.at(spark, output) if output else inbox
-    is_single_workbook = inbox != Folder.at(spark, source)
-    if outbox == inbox:
-        files = _place_beside(files)
-    elif is_single_workbook and outbox.uri.lower().endswith(".xlsx"):
-        outbox, name = split_location(spark, output)
-        files = files.withColumn("output_path", F.lit(name))
-    else:
-        files = files.withColumn("output_path", own_folder_path())
-        if inbox.holds(outbox):
-            files = files.where(~F.concat(F.lit(f"{inbox.uri}/"), "path").startswith(f"{outbox.uri}/"))
-    report = transform_uploads(files, inbox, outbox, book, sheet or rules.working_sheet)
-    return report_table(spark, outbox).replace(report)
+    with scratch_scope(spark):
+        inbox, files = find_uploads(spark, source, output or source)
+        book = load_book(spark, chart, aliases, rules)
+        outbox = Folder.at(spark, output) if output else inbox
+        is_single_workbook = inbox != Folder.at(spark, source)
+        if outbox == inbox:
+            files = _place_beside(files, inbox)
+        elif outbox == Folder.at(spark, source):
+            raise UnusableInputError(f"The result would overwrite {source}")
+        elif is_single_workbook and outbox.uri.lower().endswith(".xlsx"):
+            outbox, name = split_location(spark, output)
+            files = files.withColumn("output_path", F.lit(name))
+        else:
+            files = files.withColumn("output_path", own_folder_path())
+        report = transform_uploads(files, inbox, outbox, book, sheet or rules.working_sheet)
+        return publish(report, f"{outbox.uri}/{REPORT}", "uploads")

@@ -4,23 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.scratch import scratch_folder
-from wattledger.sources.folders import Folder, write_files
+from wattledger.sources.folders import Folder, fitting_name, write_files
 
-# Names that every file system accepts and that Spark does not hide.
-_PORTABLE_NAME = r"\A[\p{L}\p{N}][\p{L}\p{M}\p{N} ().,_-]*\z"
-_MAX_NAME_BYTES = 200
+# Uploads are dealt over this many folders, so that as many tasks can list them.
+SHARDS = 256
 
 
 def restored_path(id_column: str) -> Column:
-    """`<id>/<file_name>`. A sender chooses the name, so one that is not safe as a path is replaced."""
+    """`<shard>/<id>/<file_name>`. A sender chooses the name, so what would lead out of its folder is escaped."""
     name = F.col("file_name")
-    is_safe = name.rlike(_PORTABLE_NAME) & (F.octet_length(name) <= _MAX_NAME_BYTES)
-    return F.concat_ws("/", F.col(id_column).cast("string"), F.when(is_safe, name).otherwise("upload.xlsx"))
+    for character in "/\\\0":
+        name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    name = F.when(name.isin("", ".", ".."), F.concat(F.lit("%"), name)).otherwise(fitting_name(name))
+    shard = F.pmod(F.xxhash64(id_column), F.lit(SHARDS))
+    return F.concat_ws("/", shard.cast("string"), F.col(id_column).cast("string"), name)
 
 
 def archive_id(path: str = "source_id") -> Column:
     """The archive's id of a restored file."""
-    return F.substring_index(path, "/", 1).cast("long")
+    return F.split_part(path, F.lit("/"), F.lit(2)).cast("long")
 
 
 def restore(archive: DataFrame, id_column: str = "source_id") -> str:

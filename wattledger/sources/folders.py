@@ -1,16 +1,19 @@
 """Folders of whole files on shared storage, listed, read and written by executors.
 
-Spark's own file index holds every path in one JVM and hides zero-byte files. An inbox may have
-millions of small uploads, and the empty ones need an answer too, so listing is a Spark job here.
+Spark's own file index holds every path in one JVM, and hides empty files and names that start with '_' or '.'.
+An inbox may have millions of uploads, and every one needs an answer, so listing is a Spark job here.
 """
 
+import math
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,10 +21,18 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.partitions import spread
+from wattledger.partitions import spread, task_count
 from wattledger.scratch import materialize, qualified
 
+REPORT, CHECKPOINT = "_report", "_checkpoint"
+MAX_NAME_BYTES = 255
+# A task opens files of about this size together, where each counts for `OPENING_BYTES` more.
+TASK_BYTES, OPENING_BYTES = 16 << 20, 4 << 10
+
 _SHARED_OUT_LEVELS = 2
+_ENTRIES_AT_ONCE = 10_000
+# What this library leaves in the folders that it writes to. None of it is named like a workbook.
+_OWN_FILES = rf"(?s)(\A|/)({REPORT}|{CHECKPOINT}|_staging-\p{{XDigit}}{{32}})/(?!.*\.(?i:xls.)\z)"
 
 
 @dataclass(frozen=True)
@@ -66,16 +77,24 @@ class Folder:
         filesystem, location = self._locate(path)
         return filesystem.get_file_info(location).is_file
 
-    def entries(self, path: str = "", recursive: bool = False) -> list[dict]:
-        """The `path` and `size` (None for a folder) of what lies in `path`.
-
-        As everywhere in Spark, names that start with '.' or '_' are hidden.
-        """
+    def _children(self, path: str) -> Iterator[tuple[str, int | None]]:
         filesystem, location = self._locate(path)
-        root_length = len(self._locate("")[1])
-        found = filesystem.get_file_info(fs.FileSelector(location, allow_not_found=True, recursive=recursive))
-        entries = ({"path": info.path[root_length:], "size": info.size} for info in found)
-        return [entry for entry in entries if not re.search(r"(^|/)[._]", entry["path"])]
+        if filesystem.type_name != "local":
+            found = filesystem.get_file_info(fs.FileSelector(location, allow_not_found=True))
+            yield from ((info.base_name, info.size) for info in found)
+            return
+        # PyArrow reads a whole directory before it returns any of it. A file may vanish while this one is read.
+        with suppress(FileNotFoundError), os.scandir(location.encode()) as found:
+            for entry in found:
+                with suppress(FileNotFoundError):
+                    yield entry.name.decode(errors="replace"), None if entry.is_dir() else entry.stat().st_size
+
+    def entries(self, path: str = "", recursive: bool = False) -> Iterator[dict]:
+        """Yield the `path` and `size` (None for a folder) of what lies in `path`, one directory at a time."""
+        for name, size in self._children(path):
+            yield {"path": posixpath.join(path, name), "size": size}
+            if recursive and size is None:
+                yield from self.entries(posixpath.join(path, name), recursive)
 
     def read(self, path: str) -> bytes:
         """The content of a file."""
@@ -117,6 +136,13 @@ def split_location(spark: SparkSession, location: str) -> tuple[Folder, str]:
     return Folder(parent), name
 
 
+def fitting_name(stem: Column, suffix: str = "") -> Column:
+    """`stem` and `suffix` as one file name. If no file system could hold that, the stem's end gives way to a hash."""
+    name = F.concat(stem, F.lit(suffix))
+    shortened = F.concat(F.substring(stem, 1, 48), F.lit("~"), F.md5(stem), F.lit(suffix))
+    return F.when(F.octet_length(name) <= MAX_NAME_BYTES, name).otherwise(shortened)
+
+
 def one_file(spark: SparkSession, path: str) -> DataFrame:
     """A listing of a single file."""
     return spark.range(1, numPartitions=1).select(F.lit(path).alias("source_id"), F.lit(path).alias("path"))
@@ -125,22 +151,31 @@ def one_file(spark: SparkSession, path: str) -> DataFrame:
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """The `path` and `size` of every file at any depth, with the path again as its `source_id`.
 
-    The top levels are opened one by one and dealt out again, so that subfolders are walked in parallel.
-    The folder is listed now, once: files that land later do not change the result.
+    Only this library's own reports, checkpoints and drafts are left out. The top levels are opened one
+    by one and dealt out again, so that subfolders are walked in parallel. The folder is listed now, once:
+    files that land later do not change the result.
     """
 
     def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [batch.drop_null()]
-            for path in batch["path"].filter(batch["size"].is_null()).to_pylist():
-                found.append(pa.RecordBatch.from_pylist(folder.entries(path, recursive), batch.schema))
-            yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+            yield batch.drop_null()
+            folders = batch["path"].filter(batch["size"].is_null()).to_pylist()
+            found = (entry for path in folders for entry in folder.entries(path, recursive))
+            yield from (pa.RecordBatch.from_pylist(some, batch.schema) for some in batched(found, _ENTRIES_AT_ONCE))
 
     entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(None).cast("long").alias("size"))
     for _ in range(_SHARED_OUT_LEVELS):
         entries = spread(entries.mapInArrow(partial(open_folders, recursive=False), entries.schema), "path")
     files = entries.mapInArrow(partial(open_folders, recursive=True), entries.schema).dropna()
-    return materialize(files).withColumn("source_id", F.col("path"))
+    return materialize(files.where(~F.col("path").rlike(_OWN_FILES))).withColumn("source_id", F.col("path"))
+
+
+def deal_files(files: DataFrame) -> DataFrame:
+    """Deal a listing out to as many tasks as its files need, by their number and, if it has that, their `size`."""
+    size = F.zeroifnull("size") if "size" in files.columns else F.lit(0)
+    count, work = files.agg(F.count("*"), F.zeroifnull(F.sum(size + OPENING_BYTES))).first()
+    tasks = max(math.ceil(work / TASK_BYTES), task_count(files.sparkSession))
+    return files.repartition(max(min(tasks, count), 1))
 
 
 def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
@@ -164,5 +199,5 @@ def write_files(files: DataFrame, folder: Folder) -> None:
 def copy_files(files: DataFrame, origin: Folder, destination: Folder) -> None:
     """Copy each row's `path` in one folder to its `new_path` in another."""
     with destination.staged() as target:
-        copies = spread(files.select("path", "new_path"), "path")
+        copies = deal_files(files).select("path", "new_path")
         _for_each(copies, lambda path, new_path: target.write(new_path, origin.read(path)))

@@ -1,4 +1,4 @@
-"""Output tables that a stop, a retry or a rerun cannot corrupt.
+"""Tables that merges and streams grow batch by batch, and that a stop or a replay cannot corrupt.
 
 Every write goes to a new folder of files, a part, and counts only once a small manifest that names
 it is in place. Nothing is overwritten or deleted, so a reader always sees one complete version.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.operators.lookups import join_short_rows
-from wattledger.scratch import materialize
+from wattledger.scratch import materialize, scratch_scope
 from wattledger.sources.folders import Folder
 
 # This many parts of one generation are folded into one of the next. That keeps the parts few, and
@@ -26,12 +26,11 @@ _NO_BATCH = -1
 
 
 class StoredTable:
-    """A table with one writer at a time, replaced as a whole or grown batch by batch."""
+    """A Parquet table with one writer at a time. For a result that is written whole, see `published`."""
 
-    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder.at(spark, location)
-        self.file_format = file_format
         self._manifests = Folder(f"{self.folder.uri}/_manifests")
 
     def exists(self) -> bool:
@@ -53,11 +52,6 @@ class StoredTable:
         manifest = self._manifest()
         return self._rows_of(list(manifest["parts"]), manifest)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return it as stored."""
-        self._commit(rows, self._manifest()["batch_no"], kept={})
-        return self.read()
-
     def append(self, batch_no: int, rows: DataFrame) -> None:
         """Add a batch of rows, unless it is already there."""
         if not self.has_batch(batch_no):
@@ -70,7 +64,8 @@ class StoredTable:
         return [f"{self.folder.uri}/{part}" for part in sorted(parts.difference(self._manifest()["parts"]))]
 
     def _version(self) -> int:
-        return max((int(entry["path"].removesuffix(".json")) for entry in self._manifests.entries()), default=0)
+        names = (entry["path"].removesuffix(".json") for entry in self._manifests.entries())
+        return max(map(int, filter(str.isdigit, names)), default=0)
 
     def _manifest(self) -> dict:
         """The latest manifest. Its `parts` maps each current part, oldest first, to its generation."""
@@ -80,17 +75,12 @@ class StoredTable:
 
     def _rows_of(self, parts: list[str], manifest: dict) -> DataFrame:
         locations = [f"{self.folder.uri}/{part}" for part in parts]
-        return self.spark.read.load(locations, manifest["format"], StructType.fromJson(manifest["schema"]))
+        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*locations)
 
     def _commit(self, rows: DataFrame, batch_no: int, kept: dict[str, int], generation: int = 0) -> None:
         part = f"rows-{uuid.uuid4().hex}"
-        rows.write.save(f"{self.folder.uri}/{part}", self.file_format)
-        manifest = {
-            "batch_no": batch_no,
-            "parts": {**kept, part: generation},
-            "format": self.file_format,
-            "schema": rows.schema.jsonValue(),
-        }
+        rows.write.parquet(f"{self.folder.uri}/{part}")
+        manifest = {"batch_no": batch_no, "parts": {**kept, part: generation}, "schema": rows.schema.jsonValue()}
         self._manifests.write(f"{self._version() + 1}.json", json.dumps(manifest).encode())
 
     def _fold_small_parts(self) -> None:
@@ -119,10 +109,6 @@ class KeyedTable(StoredTable):
         """The current rows. Later writes do not change the returned DataFrame."""
         return super().read().where(~F.col("_cleared")).drop("_batch_no", "_cleared")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return it as stored."""
-        return super().replace(_stamped(rows, _NO_BATCH))
-
     def upsert(self, batch_no: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace the rows of the keys in `rows`, unless this batch is already there.
 
@@ -141,10 +127,11 @@ class KeyedTable(StoredTable):
         """
         if self.has_batch(batch_no):
             return
-        if self.exists():
-            changes = materialize(combine(changes))
-            changes = changes.unionByName(self.read().join(changes, self.key, "left_semi"))
-        self.upsert(batch_no, combine(changes))
+        with scratch_scope(self.spark):
+            if self.exists():
+                changes = materialize(combine(changes))
+                changes = changes.unionByName(self.read().join(changes, self.key, "left_semi"))
+            self.upsert(batch_no, combine(changes))
 
     def _rows_of(self, parts: list[str], manifest: dict) -> DataFrame:
         rows = super()._rows_of(parts, manifest)

@@ -5,19 +5,19 @@ that work: a sheet has at most 1,048,576 rows.
 """
 
 from collections.abc import Collection, Iterator
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattledger.partitions import spread
-from wattledger.sources.folders import Folder
-from wattledger.sources.xlsx_reader import MAX_ROWS, Workbook
+from wattledger.sources.folders import Folder, deal_files
+from wattledger.sources.xlsx_reader import MAX_CELL_LENGTH, MAX_COLUMNS, MAX_ROWS, Workbook
 from wattledger.sources.xlsx_writer import deflate, header_xml, pack_workbook, rows_xml
 
 # Texts that stand for "no value" in an export.
@@ -25,9 +25,9 @@ MISSING_TEXTS = frozenset(
     "#N/A|#N/A N/A|#NA|-1.#IND|-1.#QNAN|-NaN|-nan|1.#IND|1.#QNAN|<NA>|N/A|NA|NULL|NaN|None|n/a|nan|null".split("|")
 )
 MAX_SHEET_LINES = MAX_ROWS - 1
-# A small file can stand for endless cells, by repeating one long text or by using the last column.
-MAX_SHEET_BYTES = 2 << 30
-_BATCH_ROWS = 8192
+# A small file can stand for a huge sheet, by repeating one long text. So rows are passed on in batches of
+# about this size, and a task holds back no more than `HELD_BATCHES` of them.
+BATCH_BYTES, HELD_BATCHES = 2 << 20, 32
 
 _SCANNED = pa.schema(
     [
@@ -35,7 +35,7 @@ _SCANNED = pa.schema(
         ("cells", pa.list_(pa.string())),
         ("fault", pa.string()),
         ("fault_detail", pa.string()),
-        ("sheet_count", pa.int32()),
+        ("sheet_names", pa.list_(pa.string())),
     ]
 )
 _PIECE = pa.schema([("piece", pa.binary()), ("piece_lines", pa.int64()), ("piece_total", pa.float64())])
@@ -49,66 +49,95 @@ _WRITTEN = pa.schema(
 )
 
 
-def _decode(content: bytes, sheet: str | None, missing: Collection[str]) -> list[pa.RecordBatch]:
-    """One file as `_SCANNED` rows. They are held back until its end, as damage may show only there."""
+def _verdict(fault: str | None, detail: str | None = None, sheet_names: list[str] | None = None) -> pa.RecordBatch:
+    return pa.record_batch([[0], [None], [fault], [detail], [sheet_names]], _SCANNED)
 
-    def verdict(fault: str | None, detail: str | None = None, sheet_count: int | None = None) -> pa.RecordBatch:
-        return pa.record_batch([[0], [None], [fault], [detail], [sheet_count]], _SCANNED)
 
+def _row_batches(book: Workbook, sheet: str, missing: Collection[str], last_row: int) -> Iterator[pa.RecordBatch]:
+    """Read a whole sheet, and yield its rows up to `last_row` in batches of bounded size."""
+    rows, size, previous = [], 0, 0
+    for filled_row, filled_cells in book.rows(sheet, missing):
+        if (length := sum(map(len, filter(None, filled_cells)))) > MAX_COLUMNS * MAX_CELL_LENGTH:
+            raise ValueError(f"row {filled_row} holds more text than the format allows")
+        for row_no in range(previous + 1, min(filled_row, last_row) + 1):
+            rows.append({"row_no": row_no, "cells": filled_cells if row_no == filled_row else []})
+            size += 64 + (length + 8 * len(filled_cells)) * (row_no == filled_row)
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _SCANNED)
+                rows, size = [], 0
+        previous = filled_row
+    yield pa.RecordBatch.from_pylist(rows, _SCANNED)
+
+
+def decode_sheet(
+    content: bytes | None, sheet: str | None, missing: Collection[str], last_row: int = MAX_ROWS
+) -> Iterator[pa.RecordBatch]:
+    """One file's verdict, and then its rows unless it has a fault.
+
+    Damage may show only at a sheet's end. A sheet too large to be held until then is therefore read twice:
+    once to check it, and once to pass its rows on.
+    """
+    if content is None:
+        return iter([_verdict("no_file", "The file is no longer there.")])
     if not content:
-        return [verdict("empty_file", "The file is empty.")]
+        return iter([_verdict("empty_file", "The file is empty.")])
     try:
         book = Workbook(content)
         names = book.sheet_names
-        if sheet is not None and sheet not in names:
-            return [verdict("no_sheet", f"No sheet is named {sheet!r}; found {names}.", len(names))]
-        batches, rows, last_row = [verdict(None, sheet_count=len(names))], [], 0
-        for row_no, cells in book.rows(names[0] if sheet is None else sheet, missing):
-            rows += ({"row_no": skipped, "cells": []} for skipped in range(last_row + 1, row_no))
-            rows.append({"row_no": row_no, "cells": cells})
-            last_row = row_no
-            if len(rows) >= _BATCH_ROWS:
-                batches.append(pa.RecordBatch.from_pylist(rows, _SCANNED))
-                rows = []
-                if sum(batch.nbytes for batch in batches) > MAX_SHEET_BYTES:
-                    raise ValueError("the sheet is implausibly large")
-        return [*batches, pa.RecordBatch.from_pylist(rows, _SCANNED)]
+        if (sheet := names[0] if sheet is None else sheet) not in names:
+            return iter([_verdict("no_sheet", f"No sheet is named {sheet!r}; found {names}.", names)])
+        batches = _row_batches(book, sheet, missing, last_row)
+        rows = list(islice(batches, HELD_BATCHES))
+        if sum(1 for _ in batches):
+            rows = _row_batches(book, sheet, missing, last_row)
+        return chain([_verdict(None, sheet_names=names)], rows)
     except MemoryError:
         raise
     except Exception as error:
         # Damaged archives and XML fail in too many ways to list, and none of them may stop the job.
-        return [verdict("unreadable", f"Not a readable .xlsx workbook: {error!r}.")]
+        return iter([_verdict("unreadable", f"Not a readable .xlsx workbook: {error!r}.")])
 
 
 def scan_sheets(
-    files: DataFrame, sheet: str | None, folder: Folder | None = None, missing: Collection[str] = MISSING_TEXTS
+    files: DataFrame,
+    sheet: Column | str | None,
+    folder: Folder | None = None,
+    missing: Collection[str] = MISSING_TEXTS,
+    last_row: int = MAX_ROWS,
 ) -> DataFrame:
-    """Decode the named sheet, or else the first, of every file.
+    """Decode the sheet of that name, or else the first, of every file. A column may name one for each file.
 
-    `files` has a `source_id` and either `content` or, with `folder`, a `path` in it. Each file gives
-    a row 0 with its verdict, then its sheet rows; `file_verdicts` and `sheet_grid` take them apart.
+    `files` has a `source_id` and either `content`, which is decoded where it is, or with `folder` a `path` in it.
+    Each file gives a row 0 with its verdict, then its sheet rows; `file_verdicts` and `sheet_grid` take them apart.
+    A caller that only needs the header names its `last_row`; the rest is still checked for damage.
     """
-    inputs = files.select("source_id", "path" if folder else "content")
+    files, source = (deal_files(files), "path") if folder else (files, "content")
+    inputs = files.select("source_id", source, F.lit(sheet).cast("string").alias("sheet"))
+
+    def load(source: bytes | str) -> bytes | None:
+        try:
+            return folder.read(source) if folder else source
+        except (FileNotFoundError, NotADirectoryError):
+            return None
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for source_id, source in chain.from_iterable(zip(*batch.columns) for batch in batches):
-            for rows in _decode(folder.read(source.as_py()) if folder else source.as_py(), sheet, missing):
+        for source_id, source, name in chain.from_iterable(zip(*batch.columns) for batch in batches):
+            for rows in decode_sheet(load(source.as_py()), name.as_py(), missing, last_row):
                 pending.append(rows.append_column("source_id", pa.repeat(source_id, len(rows))))
-                size += len(rows)
-                if size >= _BATCH_ROWS:
+                size += pending[-1].get_total_buffer_size()
+                if size >= BATCH_BYTES:
                     yield pa.concat_batches(pending)
                     pending, size = [], 0
         if pending:
             yield pa.concat_batches(pending)
 
-    schema = from_arrow_schema(_SCANNED).add("source_id", inputs.schema["source_id"].dataType)
-    return spread(inputs, "source_id").mapInArrow(scan, schema)
+    return inputs.mapInArrow(scan, from_arrow_schema(_SCANNED).add("source_id", inputs.schema["source_id"].dataType))
 
 
 def file_verdicts(scanned: DataFrame, header_row: int) -> DataFrame:
-    """Per file its `fault` ('empty_file', 'unreadable', 'no_sheet' or null) and its header `cells`."""
-    columns = ("fault", "fault_detail", "sheet_count", "cells")
+    """Per file its `sheet_names`, header `cells` and any `fault`: no_file, empty_file, unreadable or no_sheet."""
+    columns = ("fault", "fault_detail", "sheet_names", "cells")
     return (
         scanned.where(F.col("row_no").isin(0, header_row))
         .groupBy("source_id")

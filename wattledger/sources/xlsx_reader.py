@@ -12,8 +12,7 @@ from xml.etree.ElementTree import Element, fromstring, iterparse
 
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
-# A part that inflates beyond this is a decompression bomb; the fullest real sheet is far smaller.
-MAX_PART_BYTES = 4 << 30
+MAX_CELL_LENGTH = 32_767
 # Larger parts are parsed piece by piece, which is slower but keeps no tree in memory.
 _STREAM_FROM_BYTES = 1 << 19
 
@@ -46,8 +45,6 @@ class Workbook:
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
-        if any(part.file_size > MAX_PART_BYTES for part in self._archive.infolist()):
-            raise ValueError("a part of the archive is implausibly large")
         book_part = self._links("")["officeDocument"]
         book = fromstring(self._archive.read(book_part))
         if not book.tag.endswith("workbook"):

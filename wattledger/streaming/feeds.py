@@ -4,7 +4,6 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from wattledger.scratch import scratch_folder
 from wattledger.sources.folders import Folder
@@ -18,12 +17,8 @@ def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return keep_old_files(reader).parquet(folder)
-
-
-def keep_old_files(reader: DataStreamReader) -> DataStreamReader:
-    """By default Spark ignores a file that arrives with a time stamp over a week old."""
-    return reader.option("maxFileAge", "36500d")
+    # By default Spark ignores a file that arrives with a time stamp over a week old.
+    return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -35,7 +30,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     landing = Folder(f"{scratch_folder(spark)}/{table}")
     wave = F.pmod(F.hash(*rows.columns), F.lit(batches))
     rows.withColumn("wave", wave).write.parquet(landing.uri, partitionBy="wave")
-    file_count = sum(entry["size"] is not None for entry in landing.entries(recursive=True))
+    file_count = sum(entry["path"].endswith(".parquet") for entry in landing.entries(recursive=True))
     if file_count == 0:
         rows.write.parquet(f"{landing.uri}/empty")
     return table_stream(spark, landing.uri, table, math.ceil(file_count / batches))

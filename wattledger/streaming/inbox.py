@@ -1,4 +1,11 @@
-"""The workbook import as a service on a folder: each upload is transformed as it lands."""
+"""The workbook import as a service on a folder: each upload is transformed as it lands.
+
+Spark's file source would lose uploads here. It hides the names that start with '_' or '.', gives no row for an
+empty file, and remembers every path in one JVM. So the stream's source only keeps time, and each micro-batch
+has the executors list the folder. The report decides what is finished.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +13,55 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.errors import UnusableInputError
 from wattledger.jobs.charts import load_book
-from wattledger.jobs.workbook_import import own_folder_path, report_table, transform_uploads
+from wattledger.jobs.workbook_import import own_folder_path, transform_uploads
+from wattledger.operators.accounts import AccountBook
+from wattledger.partitions import hash_part
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.scratch import materialize
-from wattledger.sources.folders import Folder, list_files
-from wattledger.streaming.feeds import keep_old_files
+from wattledger.scratch import materialize, scratch_scope
+from wattledger.sources.folders import CHECKPOINT, REPORT, Folder, list_files
+from wattledger.sources.stored import StoredTable
 from wattledger.streaming.sinks import start
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_BATCH = 100_000
+
+
+def report_table(spark: SparkSession, outbox: Folder) -> StoredTable:
+    """Where the output folder of a watched inbox records what became of each upload."""
+    return StoredTable(spark, f"{outbox.uri}/{REPORT}")
+
+
+class Inbox:
+    """A folder of uploads, and the folder that their import workbooks and their report go to."""
+
+    def __init__(self, inbox: Folder, outbox: Folder, book: AccountBook, sheet: str, files_per_batch: int):
+        if not inbox.exists():
+            raise UnusableInputError(f"{inbox.uri} does not exist")
+        if inbox.holds(outbox):
+            raise UnusableInputError("The output folder must lie outside the watched folder")
+        self.inbox, self.outbox, self.book, self.sheet = inbox, outbox, book, sheet
+        self.files_per_batch = files_per_batch
+        # A digest of the paths in each hash part, as they were when all of them had last been answered.
+        self._answered: dict[int, int] = {}
+
+    def catch_up(self, spark: SparkSession) -> None:
+        """Answer the uploads that the report lacks. Only the hash parts whose paths changed are looked up in it."""
+        with scratch_scope(spark):
+            listing, part = list_files(spark, self.inbox), hash_part("source_id")
+            digests = dict(listing.groupBy(part).agg(F.bit_xor(F.xxhash64("source_id"))).collect())
+            if changed := [number for number, digest in digests.items() if self._answered.get(number) != digest]:
+                new, report = listing.where(part.isin(changed)), report_table(spark, self.outbox)
+                if report.exists():
+                    new = materialize(new.join(report.read().where(part.isin(changed)), "source_id", "left_anti"))
+                batches = math.ceil(new.count() / self.files_per_batch)
+                for batch in range(batches):
+                    self._answer(new.where(F.pmod(F.hash("path"), F.lit(batches)) == batch), report)
+            self._answered = digests
+
+    def _answer(self, files: DataFrame, report: StoredTable) -> None:
+        with scratch_scope(files.sparkSession):
+            files = files.withColumn("output_path", own_folder_path())
+            outcomes = transform_uploads(files, self.inbox, self.outbox, self.book, self.sheet)
+            report.append(report.next_batch_no(), outcomes)
 
 
 def watch_inbox(
@@ -25,37 +73,16 @@ def watch_inbox(
     aliases: str | None = None,
     rules: ImportRules = DEFAULT_RULES,
     every: str | None = None,
-    files_per_batch: int = 100_000,
+    files_per_batch: int = FILES_PER_BATCH,
     checkpoint: str | None = None,
 ) -> StreamingQuery:
-    """Write an import workbook under `output` for each new file under `source`.
+    """Write an import workbook under `output` for each new file under `source`, about `files_per_batch` at a time.
 
-    Every upload, rejected or not, gets one row in the output's `report_table`. A file must land in
-    one step, and is read once: a corrected export needs a new path. The chart is read at the start.
+    Every upload, rejected or not, gets one row in the output's `report_table`, even if the checkpoint is lost.
+    A file must land in one step, and is read once: a corrected export needs a new path. The chart is read at the start.
     """
-    inbox, outbox = Folder.at(spark, source), Folder.at(spark, output)
-    if inbox.holds(outbox):
-        raise UnusableInputError("The output folder must lie outside the watched folder")
-    book = load_book(spark, chart, aliases, rules)
-    empty_files_due = True
-
-    def transform(arrived: DataFrame, _: int) -> None:
-        nonlocal empty_files_due
-        paths = arrived.select(inbox.relative("path"))
-        # A zero-byte file starts a batch but gives it no row, so those are found by listing. A run that
-        # only catches up covers the files that were there at its start, and lists them once.
-        if empty_files_due:
-            paths = paths.union(list_files(arrived.sparkSession, inbox).where(F.col("size") == 0).select("path"))
-            empty_files_due = every is not None
-        files = paths.withColumns({"source_id": F.col("path"), "output_path": own_folder_path()})
-        # The report decides what is finished, so even the loss of the checkpoint repeats or skips nothing.
-        report = report_table(arrived.sparkSession, outbox)
-        if report.exists():
-            files = files.join(report.read(), "source_id", "left_anti")
-        outcomes = transform_uploads(materialize(files), inbox, outbox, book, sheet or rules.upload_sheet)
-        report.append(report.next_batch_no(), outcomes)
-
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    landed = keep_old_files(reader).load(inbox.uri, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    writer = landed.select("path").writeStream.foreachBatch(transform)
-    return start(spark, writer, checkpoint or f"{outbox.uri}/_checkpoint", every)
+    book, sheet = load_book(spark, chart, aliases, rules), sheet or rules.upload_sheet
+    inbox = Inbox(Folder.at(spark, source), Folder.at(spark, output), book, sheet, files_per_batch)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(lambda tick, _: inbox.catch_up(tick.sparkSession))
+    return start(spark, writer, checkpoint or f"{inbox.outbox.uri}/{CHECKPOINT}", every)

@@ -6,11 +6,12 @@ from wattledger.jobs.queries import restore_newest_chart, written_lines
 from wattledger.ledger import Ledger
 from wattledger.scratch import scratch_folder
 from wattledger.sources.archive import restore
+from wattledger.sources.folders import Folder
 from wattledger.sources.stored import KeyedTable
 from wattledger.sources.tables import read_table, table_path
 from wattledger.streaming import monitors
 from wattledger.streaming.feeds import replay_table
-from wattledger.streaming.inbox import watch_inbox
+from wattledger.streaming.inbox import report_table, watch_inbox
 from wattledger.streaming.row_import import LiveOrderLines
 from wattledger.streaming.sinks import append_to_parquet, keep_current
 
@@ -27,7 +28,9 @@ def order_import_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, outbox = read_table(spark, data_dir, "export_files"), scratch_folder(spark)
     chart, aliases = restore_newest_chart(spark, data_dir), table_path(data_dir, "label_aliases")
     watch_inbox(spark, restore(archive), chart, outbox, aliases=aliases).awaitTermination()
-    return written_lines(archive, outbox)
+    table = report_table(spark, Folder(outbox))
+    report = table.read() if table.exists() else spark.createDataFrame([], "source_id string, output_path string")
+    return written_lines(report, archive, outbox)
 
 
 def order_lines_row_stream(spark: SparkSession, data_dir: str) -> DataFrame:

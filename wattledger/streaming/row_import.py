@@ -1,69 +1,92 @@
 """The import for exports whose rows arrive piecemeal and out of order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattledger.functions.text import non_blank, trimmed
 from wattledger.operators.accounts import AccountBook
-from wattledger.operators.contracts import drop_blank_rows, is_footer, number_rows, rows_of
+from wattledger.operators.contracts import ROW_KEY, drop_blank_rows, keep_contracts, rows_of, with_row_block
 from wattledger.operators.lines import order_lines
 from wattledger.rules import ImportRules
-from wattledger.scratch import materialize
+from wattledger.scratch import materialize, scratch_scope
 from wattledger.sources.stored import KeyedTable, StoredTable
 from wattledger.streaming.sinks import start
 
 _BLOCK = ["source_id", "row_block"]
 
 
-def _may_have_changed(rules: ImportRules) -> Column:
-    """New rows shift the lines below them. Above them, only rows that ended the export before can change."""
-    was_near_the_end = F.col("contract_no") > F.col("contract_count") - F.col("new_rows") - rules.footer_rows
-    return (F.col("row_no") >= F.col("first_new_row")) | was_near_the_end
+def _summaries(rows: DataFrame) -> DataFrame:
+    """Per row block: its number of `rows`, its `first_row_no`, and its `last` named client with that row's number."""
+    client = non_blank(trimmed("client"))
+    last = F.when(client.isNotNull(), F.struct("row_no", client.alias("client")))
+    blocks = with_row_block(rows).groupBy(*_BLOCK)
+    return blocks.agg(F.count("*").alias("rows"), F.min("row_no").alias("first_row_no"), F.max(last).alias("last"))
 
 
-def _uncut_blocks(rows: DataFrame, touched: DataFrame, rules: ImportRules) -> DataFrame:
-    """The blocks of exports that may have been too short for a footer until now. Only these can lose lines."""
-    return (
-        drop_blank_rows(rows)
-        .groupBy(*_BLOCK)
-        .count()
-        .withColumn("filled_rows", F.sum("count").over(Window.partitionBy("source_id")))
-        .join(touched, "source_id")
-        .where(F.col("filled_rows") - F.col("new_rows") < rules.footer_rows)
+def _stale_blocks(summaries: DataFrame, batch_no: int, rules: ImportRules) -> DataFrame:
+    """The blocks whose lines a batch may change, with the `rows_above` and the `client_above` each.
+
+    New rows shift the lines below them. Above them, only the rows that ended the export before can change.
+    So an export's stale blocks are always its last ones.
+    """
+    blocks = summaries.groupBy(*_BLOCK).agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(F.col("batch_no") == batch_no, F.col("rows")).otherwise(0)).alias("new_rows"),
+        F.min("first_row_no").alias("first_row_no"),
+        F.max("last").alias("last"),
     )
+    export = Window.partitionBy("source_id")
+    up_to_here = export.orderBy("row_block")
+    above = up_to_here.rowsBetween(Window.unboundedPreceding, -1)
+    old_rows = F.sum(F.col("rows") - F.col("new_rows"))
+    ended_the_export = old_rows.over(export) - old_rows.over(up_to_here) < rules.footer_rows
+    return blocks.select(
+        *_BLOCK,
+        "first_row_no",
+        F.zeroifnull(F.sum("rows").over(above)).alias("rows_above"),
+        F.max("last").over(above)["client"].alias("client_above"),
+        ((F.sum("new_rows").over(up_to_here) > 0) | ended_the_export).alias("is_stale"),
+    ).where("is_stale")
 
 
 class LiveOrderLines:
     """The order lines of all rows seen so far.
 
-    Rows are kept in a table rather than in per-key stream state, which would hold a whole export in
-    one task. Each batch numbers the exports that it touches again, and rewrites the row blocks that
-    it may have changed. When an export arrives in order, those are only its last ones.
+    Rows are kept in a table rather than in per-key stream state, which would hold a whole export in one
+    task. A second table summarises their blocks, so a batch reads and rewrites only the blocks that it may
+    have changed. When an export arrives in order, those are only its last ones.
     """
 
     def __init__(self, spark: SparkSession, location: str, book: AccountBook):
         self.book = book
         self.checkpoint = f"{location}/_checkpoint"
         self.rows = StoredTable(spark, f"{location}/rows")
+        self.blocks = StoredTable(spark, f"{location}/blocks")
         self.lines = KeyedTable(spark, f"{location}/lines", _BLOCK)
 
     def apply(self, new_rows: DataFrame, batch_no: int) -> None:
         """Store a batch of rows and revise the lines of their exports."""
         if self.lines.has_batch(batch_no):
             return
-        rules = self.book.rules
-        self.rows.append(batch_no, new_rows)
-        touched = materialize(
-            new_rows.groupBy("source_id").agg(F.min("row_no").alias("first_new_row"), F.count("*").alias("new_rows"))
-        )
-        rows = rows_of(self.rows.read(), touched)
-        revised = (
-            number_rows(rows, rules, touched)
-            .withColumn("is_revised", F.bool_or(_may_have_changed(rules)).over(Window.partitionBy(*_BLOCK)))
-            .where("is_revised")
-        )
-        lines = order_lines(revised.where(~is_footer()), self.book, "row_block")
-        self.lines.upsert(batch_no, lines, cleared=_uncut_blocks(rows, touched, rules))
+        with scratch_scope(new_rows.sparkSession):
+            new_rows = drop_blank_rows(new_rows)
+            new_blocks = materialize(_summaries(new_rows).withColumn("batch_no", F.lit(batch_no).cast("long")))
+            self.rows.append(batch_no, new_rows.sortWithinPartitions(*ROW_KEY))
+            self.blocks.append(batch_no, new_blocks)
+
+            touched = rows_of(self.blocks.read(), new_blocks.select("source_id").distinct())
+            stale = materialize(_stale_blocks(touched, batch_no, self.book.rules))
+            first = F.min(F.struct("first_row_no", "rows_above", "client_above")).alias("first")
+            tails = materialize(stale.groupBy("source_id").agg(first).select("source_id", "first.*"))
+            # A tail is the whole export or has at least a footer's rows, so its own footer is the export's.
+            contracts = keep_contracts(rows_of(self.rows.read(), tails), self.book.rules).withColumns(
+                {
+                    "contract_no": F.col("contract_no") + F.col("rows_above"),
+                    "previous_client": F.coalesce("previous_client", "client_above"),
+                }
+            )
+            self.lines.upsert(batch_no, order_lines(contracts, self.book, "row_block"), cleared=stale)
 
     def follow(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Apply a stream of export rows."""
