@@ -37,7 +37,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01.", pytrace=False)
+    return os.path.join(folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -113,7 +113,7 @@ def test_segments_are_tight_and_settled(result):
     ],
 )
 def test_held_out_outcomes_are_not_learned_from(spark, awkward_dir, model, field, changed, output):
-    contracts = Ledger(spark, awkward_dir).contracts().where(~F.col("unit_price").startswith("-"))
+    contracts = Ledger(spark, awkward_dir).numbered_contracts().where(~F.col("unit_price").startswith("-"))
     altered = contracts.withColumn(
         field, F.when(F.col("meter_id").rlike(r"^\d{13}[89]$"), changed).otherwise(F.col(field))
     )

@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from wattledger import ImportRules
 from wattledger.functions import dates, numbers, text
 
 
@@ -82,7 +83,7 @@ EXAMPLES = {
         },
     ),
     "free_form": (
-        lambda value: dates.day_first_text(value, free_form=True),
+        lambda value: dates.day_first_text(value, ImportRules(free_dates=True)),
         dict.fromkeys(
             [
                 *("3/4/2025", "3 avril 2025", "Jeudi 3 avr. 2025 à 9h30"),
@@ -92,7 +93,13 @@ EXAMPLES = {
             ],
             "03/04/2025",
         )
-        | dict.fromkeys(["1er août 2025", "AOÛT 2025", "08/2025", "2025-08", "août-25"], "01/08/2025")
+        | dict.fromkeys(["1er août 2025", "AOÛT 2025", "08/2025", "2025-08", "010825"], "01/08/2025")
+        | dict.fromkeys(["mar. 3 juin 2025", "mar. 03/06/25", "MARDI\xa0 3 JUIN 2025 9H30", "3 Jun 25"], "03/06/2025")
+        | dict.fromkeys(["Mar 4, 2025", "mar. 4 mars 2025", "4-Mar-25", "Mar 4th 25"], "04/03/2025")
+        | dict.fromkeys(["46362,5", "46362.75"], "06/12/2026")
+        | {"1er trimestre 2025": "01/01/2025", "2E TRIMESTRE 2025": "01/04/2025", "3ème trimestre 2025": "01/07/2025"}
+        | {same: same for same in ["April 30", "Dec 25", "août-25", "mar. 28/03", "3 avril 2025 25:00", "29999"]}
+        | {same: same for same in ["3 ou 4 mai 2024", "-2025", "3 #4 2025"]}
         | {"T3 2025": "01/07/2025", "2025Q4": "01/10/2025", "2025": "01/01/2025", "12/31/25": "31/12/2025"}
         | {
             same: same for same in ["à confirmer", "dès que possible", "30 février 2025", "mai", "36", "00/00/0000", ""]

@@ -12,6 +12,7 @@ from tests.comparing import connect, tuples
 from tests.samples import export, frame
 from wattledger.crosscheck import with_definitions
 from wattledger.jobs.merges import CurrentOrderLines, DealRegister, StoredChart
+from wattledger.operators import contracts
 from wattledger.operators.chart import chart_index
 from wattledger.operators.contracts import keep_contracts
 from wattledger.operators.lines import order_lines
@@ -136,6 +137,17 @@ def test_an_export_that_arrives_in_order_has_only_its_end_rewritten(spark, tmp_p
     assert spark.read.parquet(f"{tmp_path}/lines/rows-*").count() < 1.5 * len(expected)
 
 
+def test_appending_to_a_long_export_reads_only_its_last_blocks(spark, tmp_path, book, monkeypatch):
+    filters, scan_filter = [], contracts.scan_filter
+    monkeypatch.setattr(contracts, "ROW_BLOCK_BITS", 4)
+    monkeypatch.setattr(contracts, "scan_filter", lambda exports: filters.append(scan_filter(exports)) or filters[-1])
+    rows, live = export(1, [{"client": "A"}] * 1000), LiveOrderLines(spark, str(tmp_path), book)
+    live.apply(frame(spark, "contract_rows", rows[:990]), 0)
+    live.apply(frame(spark, "contract_rows", rows[990:] + export(2, [{"client": "B"}])), 1)
+    assert live.rows.read().where(filters[-1]).count() < 50
+    assert live.read().count() == 2 * (996 + 1)
+
+
 def test_a_stop_between_sink_and_checkpoint_counts_no_row_twice(spark, tmp_path, book, feed):
     table = KeyedTable(spark, f"{tmp_path}/totals", ["partner_id"])
 

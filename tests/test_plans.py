@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from wattledger.catalog import find_queries
 from wattledger.layout import FIELDS
 from wattledger.ledger import Ledger
-from wattledger.operators.contracts import keep_contracts
+from wattledger.operators.contracts import keep_contracts, scan_filter
 from wattledger.operators.lines import order_lines
+from wattledger.operators.ordered import with_range_block
+from wattledger.sources.tables import read_table
+from wattledger.sources.workbooks import scan_sheets
 
 
 @pytest.fixture
@@ -28,7 +32,7 @@ def steps(plan_text: str, name: str) -> list[str]:
 
 
 def test_the_import_shuffles_and_sorts_its_rows_once(spark, data_dir, book, plan):
-    text = plan(order_lines(Ledger(spark, data_dir).contracts(), book))
+    text = plan(order_lines(Ledger(spark, data_dir).numbered_contracts(), book))
     (shuffle,) = (step for step in steps(text, "Exchange") if "account_name" in step)
     assert re.search(r"hashpartitioning\(source_id#\w+, row_block#", shuffle)
     assert sum("account_name" in step for step in steps(text, "Sort\n")) == 1
@@ -37,12 +41,12 @@ def test_the_import_shuffles_and_sorts_its_rows_once(spark, data_dir, book, plan
 
 
 def test_asking_for_one_export_reads_only_that_export(spark, data_dir, book, plan):
-    text = plan(order_lines(Ledger(spark, data_dir).contracts(), book).where(F.col("source_id") == 7))
+    text = plan(order_lines(Ledger(spark, data_dir).numbered_contracts(), book).where(F.col("source_id") == 7))
     assert ["EqualTo(source_id,7)" in scan for scan in steps(text, "Scan parquet")] == [True, True]
 
 
 def test_the_import_stays_within_the_size_that_the_jvm_compiles(spark, data_dir, book, plan):
-    lines = order_lines(Ledger(spark, data_dir).contracts(), book)
+    lines = order_lines(Ledger(spark, data_dir).numbered_contracts(), book)
     lines.toArrow()
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan(lines, "codegen"))]
     assert sizes and max(sizes) < 8000
@@ -55,6 +59,43 @@ def test_a_report_shuffles_only_the_columns_that_it_needs(spark, data_dir, plan)
     assert len(steps(text, "ArrowEvalPython")) == 1 and steps(text, "WindowGroupLimit")
 
 
+@pytest.mark.parametrize("name", ["analytic_codes", "partner_statements", "zeroed_amounts"])
+def test_a_report_that_needs_no_row_order_neither_sorts_nor_shuffles_contracts(spark, data_dir, plan, name):
+    text = plan(find_queries()[name](spark, data_dir))
+    assert not any("row_no" in step or "unit_price" in step for step in steps(text, "Sort\n") + steps(text, "Exchange"))
+    assert sum("contract_rows" in scan for scan in steps(text, "Scan parquet")) == 1
+
+
+def test_uploads_are_decoded_where_they_are_read(spark, data_dir, plan):
+    assert not steps(plan(scan_sheets(read_table(spark, data_dir, "export_files"), "Import ERP")), "Exchange")
+
+
+def test_the_grid_import_reads_its_grid_three_times(spark, data_dir, plan, monkeypatch):
+    scans, writer = [], DataFrameWriter.__init__
+
+    def watched(self, rows) -> None:
+        scans.extend(steps(plan(rows), "Scan parquet"))
+        writer(self, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    find_queries()["order_import_grids"](spark, data_dir)
+    assert sum("sheet_rows" in scan for scan in scans) == 3
+
+
+def test_a_burst_at_one_instant_is_cut_into_even_blocks(spark):
+    burst = spark.range(6000).selectExpr("'same' AS digest", "TIMESTAMP_NTZ'2025-01-01' AS received_at", "id")
+    sizes = with_range_block(burst, ["digest"], ["received_at", "id"]).groupBy("block").count().collect()
+    assert len(sizes) > 2 and all(block["count"] < 2 * 6000 / len(sizes) for block in sizes)
+
+
+def test_one_late_export_does_not_widen_the_scan(spark, tmp_path, plan):
+    spark.range(10_000).selectExpr("id AS source_id", "17L AS row_no").write.parquet(f"{tmp_path}/rows")
+    batch = spark.createDataFrame(zip([12, *range(9_900, 10_000)]), "source_id long")
+    scanned = spark.read.parquet(f"{tmp_path}/rows").where(scan_filter(batch))
+    assert scanned.count() == 101
+    assert "LessThanOrEqual(source_id,12)" in plan(scanned)
+
+
 def test_header_rows_are_picked_by_the_scan(spark, data_dir, plan):
     (scan,) = steps(plan(find_queries()["header_drift"](spark, data_dir)), "Scan parquet")
     assert "EqualTo(row_no,16)" in scan

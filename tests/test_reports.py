@@ -60,8 +60,11 @@ def test_a_corrected_share_moves_commission_between_two_accounts(spark, book):
     ]
 
 
-@pytest.mark.parametrize(("closing_rows", "billed"), [(3, 10.0), (4, 1220.0)])
-def test_control_totals_show_unreadable_prices_and_a_billed_total_row(spark, closing_rows, billed):
-    report = [{"unit_price": "10"}, {"unit_price": "1 200"}, {"client": "Total", "unit_price": "1210"}]
+@pytest.mark.parametrize(
+    ("closing_rows", "billed", "cut", "billed_total_row"), [(2, 10, -5, 0), (3, 15, 0, 0), (4, 1232, 0, 1217)]
+)
+def test_control_totals_explain_their_difference(spark, closing_rows, billed, cut, billed_total_row):
+    report = [*({"unit_price": price} for price in ("10", "1 200", "5")), {"client": "Total", "unit_price": "1217"}]
     rows = frame(spark, "contract_rows", export(1, report + [{"client": "Fin"}] * closing_rows))
-    assert tuples(quality.control_totals(rows)) == [(1, 1210.0, billed, billed - 1210)]
+    explained = (-1200.0, cut, billed_total_row, -2.0)
+    assert tuples(quality.control_totals(rows)) == [(1, 1217.0, billed, billed - 1217, *explained)]

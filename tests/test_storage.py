@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -9,26 +10,34 @@ from pyspark.sql import functions as F
 
 from tests.comparing import tuples
 from wattledger import scratch
-from wattledger.sources import stored
-from wattledger.sources.archive import restore
-from wattledger.sources.folders import Folder, list_files, write_files
-from wattledger.sources.stored import KeyedTable, StoredTable
-
-
-def test_a_failed_write_leaves_the_table_and_its_neighbours_as_they_were(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("someone else's file")
-    table = StoredTable(spark, str(tmp_path))
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    first = table.replace(spark.range(3))
+from wattledger.errors import UnusableInputError
+from wattledger.sources import folders, stored
+from wattledger.sources.archive import archive_id, restore
+from wattledger.sources.folders import Folder, deal_files, list_files, write_files
+from wattledger.sources.published import publish
+from wattledger.sources.stored import KeyedTable
+
+
+def test_any_reader_sees_a_published_table_once_after_a_failed_run_and_a_rerun(spark, tmp_path):
+    def seen() -> set[int]:
+        recursive = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+        return {spark.read.parquet(f"{tmp_path}/ids").count(), recursive.count(), pq.read_table(tmp_path).num_rows}
+
+    publish(spark.range(3), tmp_path, "ids")
     with pytest.raises(PySparkException):
-        table.replace(spark.range(100).where(F.assert_true(F.col("id") < 90).isNull()))
-    assert table.read().count() == 3
+        publish(spark.range(100).where(F.assert_true(F.col("id") < 90).isNull()), tmp_path, "ids")
+    assert seen() == {3}
+    assert publish(spark.range(5), tmp_path, "ids").count() == 5
+    assert seen() == {5}
+    assert [pq.read_table(earlier).num_rows for earlier in (tmp_path / "_superseded").iterdir()] == [3]
 
-    assert table.replace(spark.range(5)).count() == 5
-    assert first.count() == 3
-    assert len(table.superseded()) == 2
-    assert (tmp_path / "notes.txt").exists()
+
+def test_a_folder_that_no_run_wrote_is_not_replaced(spark, tmp_path):
+    (tmp_path / "ids").mkdir()
+    (tmp_path / "ids/notes.txt").write_text("someone else's file")
+    with pytest.raises(UnusableInputError, match="already exists"):
+        publish(spark.range(3), tmp_path, "ids")
+    assert [path.name for path in tmp_path.rglob("*")] == ["ids", "notes.txt"]
 
 
 @pytest.mark.parametrize("spread", [False, True])
@@ -66,13 +75,30 @@ def test_a_lost_task_is_retried_and_leaves_no_torn_file(spark, tmp_path):
     assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {str(n): str(n) for n in range(10, 40)}
 
 
-def test_archived_uploads_cannot_escape_or_hide_in_their_folder(spark):
-    names = ["../../x.xlsx", "", "_hidden.xlsx", "é" * 200, "a:b.xlsx", "Relevé (1).XLSX"]
-    archive = spark.createDataFrame(
-        [(n, name, b"") for n, name in enumerate(names)], "source_id long, file_name string, content binary"
-    )
-    expected = [(f"{n}/upload.xlsx", 0) for n in range(5)] + [("5/Relevé (1).XLSX", 0)]
-    assert tuples(list_files(spark, Folder(restore(archive))), "path", "size") == expected
+def test_archived_uploads_keep_every_name_that_cannot_leave_their_folder(spark):
+    kept = ["_hidden.xlsx", ".c.xlsx", "a:b.xlsx", "Contrats d'avril (1) 50%.XLSX"]
+    names = {name: name for name in kept} | {"../../x.xlsx": "..%2F..%2Fx.xlsx", "": "%", "..": "%..", "a\0": "a%00"}
+    rows = [(n, name, b"") for n, name in enumerate([*names, "é" * 200])]
+    folder = Folder(restore(spark.createDataFrame(rows, "source_id long, file_name string, content binary")))
+    restored = list_files(spark, folder).select(archive_id(), F.substring_index("path", "/", -1))
+    *fitting, (_, shortened) = tuples(restored)
+    assert fitting == list(enumerate(names.values())) and shortened.startswith("é" * 48 + "~")
+
+
+def test_a_listing_leaves_out_only_the_librarys_own_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_ENTRIES_AT_ONCE", 2)
+    uploads = [".c.xlsx", "_mars.xlsx", "_nord/a/b/c/_d", "_report/kept.XLSX", *(f"flat/{n}" for n in range(7))]
+    folder = Folder(f"file:{tmp_path}")
+    for path in [*uploads, "_report/uploads/_SUCCESS", "x/_checkpoint/0", f"_staging-{'0' * 32}/.1.partial"]:
+        folder.write(path, b"")
+    assert tuples(list_files(spark, folder), "path") == list(zip(uploads))
+
+
+def test_files_get_as_many_tasks_as_their_sizes_need(spark):
+    def tasks(count: int, size: int) -> int:
+        return deal_files(spark.range(count).withColumn("size", F.lit(size))).rdd.getNumPartitions()
+
+    assert [tasks(1, 1 << 30), tasks(50, 100), tasks(50, folders.TASK_BYTES // 2)] == [1, 4, 26]
 
 
 @pytest.mark.parametrize("path", ["../x", "/x", "a/../../x"])
@@ -86,6 +112,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
+    lasting = Folder(scratch.scratch_folder(spark))
+    with pytest.raises(InterruptedError), scratch.scratch_scope(spark):
+        passing = Folder(scratch.scratch_folder(spark))
+        raise InterruptedError
+    assert lasting.exists() and not passing.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,9 +2,11 @@
 
 import json
 import os
+import time
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import samples
@@ -13,13 +15,13 @@ from tests.samples import FOOTER, WORKED_EXPORT, sheet, worked_lines
 from tests.spreadsheets import rows_xml, workbook
 from wattledger.cli import main
 from wattledger.errors import MissingColumnsError, UnusableInputError
-from wattledger.jobs import uploads, workbook_import
+from wattledger.jobs import queries, salvage, uploads, workbook_import
 from wattledger.jobs.charts import read_chart_workbook
 from wattledger.layout import FIELDS, IMPORT_COLUMNS, IMPORT_HEADERS
 from wattledger.operators.contracts import keep_contracts
 from wattledger.sources.folders import Folder
 from wattledger.sources.xlsx_reader import Workbook
-from wattledger.streaming.inbox import watch_inbox
+from wattledger.streaming.inbox import Inbox, report_table, watch_inbox
 
 HEADER = list(IMPORT_HEADERS.values())
 
@@ -85,14 +87,32 @@ def test_a_folder_is_imported_and_a_rerun_mends_its_output(spark, tmp_path, char
     worked = report.where(F.col("source_id") == "nord/Contrats.xlsx")
     lines = workbook_import.read_import_workbooks(worked, Folder.at(spark, outbox))
     assert [line[1:] for line in tuples(lines, "line_pos", *IMPORT_COLUMNS)] == worked_lines()
+    land(outbox, {expected[1]: b"damaged since"})
+    with pytest.raises(PySparkException, match="cannot be read back"):
+        workbook_import.read_import_workbooks(worked, Folder.at(spark, outbox)).count()
+
+
+def test_no_upload_is_lost_for_its_name(spark, tmp_path, chart):
+    names = sorted(["a.xlsx", "_mars.xlsx", "_nord/b.xlsx", ".c.xlsx", "x" * 250 + ".xlsx"])
+    inbox = land(tmp_path / "in", dict.fromkeys(names, upload(WORKED_EXPORT)))
+    report = workbook_import.import_workbooks(spark, inbox, chart, f"{tmp_path}/out", "Import ERP")
+    assert tuples(report, "source_id", "line_count") == [(name, 12) for name in names]
+    assert all(len(written_rows(Path(row.output_path.removeprefix("file:")))) == 13 for row in report.collect())
+
+
+def test_an_archived_upload_is_written_under_the_name_that_is_reported(spark, tmp_path, chart):
+    archive = [(7, "Contrats d'avril.xlsx", None, upload(WORKED_EXPORT))]
+    tables = {"export_files": archive, "chart_files": [(1, "plan.xlsx", Path(chart).read_bytes())]}
+    lines = queries.order_import_workbooks(spark, samples.write_tables(tmp_path, tables))
+    assert tuples(lines, "source_id", "output_name") == [(7, "Contrats d'avril_transforme.xlsx")] * 12
+    assert list(Path(spark.conf.get("spark.checkpoint.dir")).rglob("Contrats d'avril_transforme.xlsx"))
 
 
 def test_the_command_line_imports_working_copies_beside_their_inputs(spark, tmp_path, chart, capsys):
     copy = upload(WORKED_EXPORT, "Copie de Import ERP")
-    files = {
-        "a.v2.xlsx": copy, "a.v2_transforme.xlsx": b"old", "b.xlsx": copy, "b.xlsm": copy, "c.xlsx": upload(FOOTER)
-    }
-    inbox = land(tmp_path / "in", files)
+    files = {"a.v2.xlsx": copy, "b.xlsx": copy, "b.xlsm": copy, "c.xlsx": upload(FOOTER)}
+    earlier_output = workbook({"Sheet1": rows_xml([HEADER])})
+    inbox = land(tmp_path / "in", files | {"a.v2_transforme.xlsx": earlier_output})
 
     assert main(["import", inbox, "--chart", chart]) == 0
 
@@ -105,6 +125,24 @@ def test_the_command_line_imports_working_copies_beside_their_inputs(spark, tmp_
     assert len(written_rows(tmp_path / "in/a.v2_transforme.xlsx")) == 13
 
 
+def test_an_export_that_is_named_like_an_output_is_imported_and_left_unchanged(spark, tmp_path, chart):
+    files = {"a.xlsx": upload(WORKED_EXPORT), "a_transforme.xlsx": upload(WORKED_EXPORT[1:]), "b.xlsx": upload([])}
+    files |= {"b_transforme.xlsx": b"notes", "b.xlsx.import/b_transforme.xlsx": b"more notes"}
+    inbox = land(tmp_path / "in", files)
+    for _ in range(2):
+        report = workbook_import.import_workbooks(spark, inbox, chart, sheet="Import ERP")
+        assert tuples(report, "source_id", "status", "output_path") == [
+            ("a.xlsx", "ok", f"file:{inbox}/a.xlsx.import/a_transforme.xlsx"),
+            ("a_transforme.xlsx", "ok", f"file:{inbox}/a_transforme_transforme.xlsx"),
+            ("b.xlsx", "name_taken", None),
+            ("b.xlsx.import/b_transforme.xlsx", "unreadable", None),
+            ("b_transforme.xlsx", "unreadable", None),
+        ]
+    assert {path: Path(inbox, path).read_bytes() for path in files} == files
+    with pytest.raises(UnusableInputError, match="overwrite"):
+        workbook_import.import_workbooks(spark, f"{inbox}/a.xlsx", chart, f"{inbox}/a.xlsx")
+
+
 def test_one_workbook_is_imported_to_a_named_file_under_changed_rules(spark, tmp_path, chart):
     land(tmp_path, {"a.xlsx": upload(WORKED_EXPORT), "rules.json": b'{"footer_rows": 9}'})
     options = ["--chart", chart, "--sheet", "Import ERP", "--rules", f"{tmp_path}/rules.json"]
@@ -157,6 +195,36 @@ def test_rejected_uploads_are_copied_to_quarantine(spark, tmp_path):
     assert files_under(tmp_path / "in") == sorted(files)
 
 
+def test_rejected_uploads_are_salvaged_from_their_first_usable_header(spark, tmp_path):
+    header = [" ÉNERGIE", "type", "Gestionnaire", "previsionnel  commision", "Prévisionnel commision"]
+    body = [["Gaz", None, None, "10,5", "99"], [], ["Gaz", None, None, "n.c."], *[["Total"]] * 4]
+    sheets = {"Notes": rows_xml([header[:2]]), "Feuil 2": rows_xml([["Titre"], header, *body]), "3": rows_xml([header])}
+    files = {
+        "moved.xlsx": workbook(sheets),
+        "doubled.xlsx": upload([], fields=[*FIELDS, "Client"]),
+        "narrow.xlsx": upload(WORKED_EXPORT, fields=FIELDS[:4]),
+        "ok.xlsx": upload(WORKED_EXPORT),
+        "texte.xlsx": b"a;b",
+        "vide.xlsx": b"",
+    }
+    inbox, output = land(tmp_path / "in", files), f"{tmp_path}/out"
+    assert main(["salvage", inbox, "--output", output]) == 0
+    report = salvage.salvage_uploads(spark, inbox, output)
+
+    absent = ",".join(sorted(set(FIELDS) - {"product", "deal_type", "introducer", "unit_price"}))
+    assert tuples(report) == [
+        ("doubled.xlsx", "duplicate_columns", True, "Import ERP", 16, "", 0, 0.0),
+        ("moved.xlsx", "no_sheet", True, "Feuil 2", 2, absent, 2, 10.5),
+        ("narrow.xlsx", "missing_columns", False, *[None] * 5),
+        ("texte.xlsx", "unreadable", False, *[None] * 5),
+        ("vide.xlsx", "empty_file", False, *[None] * 5),
+    ]
+    contracts = spark.read.parquet(f"{output}/contracts")
+    assert contracts.columns == ["source_id", "row_no", *FIELDS]
+    assert tuples(contracts, "row_no", "unit_price", "seller") == [(3, "10,5", ""), (5, "n.c.", "")]
+    assert {path: Path(inbox, path).read_bytes() for path in files_under(Path(inbox))} == files
+
+
 def test_every_upload_gets_a_json_receipt(spark, tmp_path):
     rows = [
         (1, "a.b.xlsx", upload(WORKED_EXPORT)),
@@ -196,7 +264,7 @@ def test_the_inbox_stream_resumes_without_redoing_uploads(spark, tmp_path, chart
     catch_up(checkpoint=f"{tmp_path}/new checkpoint")
 
     assert (outbox / first).stat().st_mtime_ns == written_at
-    report = workbook_import.report_table(spark, Folder.at(spark, outbox)).read()
+    report = report_table(spark, Folder.at(spark, outbox)).read()
     assert tuples(report, "source_id", "status", "line_count") == [
         ("1/Relevé [1] 50%.xlsx", "ok", 12),
         ("2/vide.xlsx", "empty_file", None),
@@ -207,14 +275,28 @@ def test_the_inbox_stream_resumes_without_redoing_uploads(spark, tmp_path, chart
     ]
 
 
-def test_a_polling_stream_answers_an_empty_file_that_lands_alone(spark, tmp_path, chart):
-    inbox, outbox = land(tmp_path / "in", {"a.xlsx": upload(FOOTER)}), tmp_path / "out"
-    stream = watch_inbox(spark, inbox, chart, str(outbox), every="1 second")
+def test_a_polling_stream_answers_empty_and_hidden_files_that_land_alone(spark, tmp_path, chart):
+    (inbox := tmp_path / "in").mkdir()
+    report = report_table(spark, Folder.at(spark, tmp_path / "out"))
+    files = {".c.xlsx": upload(WORKED_EXPORT), "_nord/_b.xlsx": upload(WORKED_EXPORT), "vide.xlsx": b""}
+    stream = watch_inbox(spark, str(inbox), chart, f"{tmp_path}/out", every="1 second")
     try:
-        stream.processAllAvailable()
-        land(tmp_path / "in", {"vide.xlsx": b""})
-        stream.processAllAvailable()
+        for batch_no, (path, content) in enumerate(files.items()):
+            Folder.at(spark, tmp_path).write(f"in/{path}", content)
+            deadline = time.monotonic() + 120
+            while not report.has_batch(batch_no):
+                assert not stream.awaitTermination(0.2) and time.monotonic() < deadline
     finally:
         stream.stop()
-    report = workbook_import.report_table(spark, Folder.at(spark, outbox)).read()
-    assert tuples(report, "source_id", "status") == [("a.xlsx", "ok"), ("vide.xlsx", "empty_file")]
+    assert tuples(report.read(), "source_id", "line_count") == list(zip(files, [12, 12, None]))
+
+
+def test_ten_polls_leave_no_scratch_and_idle_ones_write_nothing(spark, tmp_path, book):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    inbox, outbox = Folder.at(spark, land(tmp_path / "in", {"0.xlsx": b""})), Folder.at(spark, tmp_path / "out")
+    service, before = Inbox(inbox, outbox, book, "Import ERP", files_per_batch=10), set(shared.glob("*/*"))
+    for poll in range(10):
+        inbox.write(f"{poll // 4}.xlsx", upload(FOOTER))
+        service.catch_up(spark)
+    assert set(shared.glob("*/*")) == before
+    assert report_table(spark, outbox).next_batch_no() == report_table(spark, outbox).read().count() == 3
