@@ -38,12 +38,12 @@ class SignTables:
     planes: np.ndarray
 
     @classmethod
-    def sized_for(cls, vectors: Vectors, threshold: float, miss_rate: float, seed: int) -> "SignTables":
+    def sized_for(cls, count: int, width: int, threshold: float, miss_rate: float, seed: int) -> "SignTables":
         """As many bits as make buckets small, and as many tables as then miss a pair at the threshold that seldom."""
-        bits = max(MIN_BITS, math.ceil(math.log2(max(vectors.count, 1) / BUCKET_ROWS)))
+        bits = max(MIN_BITS, math.ceil(math.log2(max(count, 1) / BUCKET_ROWS)))
         apart = 1 - (1 - math.acos(threshold) / math.pi) ** bits
         tables = math.ceil(math.log(miss_rate) / math.log(apart)) if apart > 0 else 1
-        return cls(np.random.default_rng(seed).standard_normal((tables, bits, vectors.width)))
+        return cls(np.random.default_rng(seed).standard_normal((tables, bits, width)))
 
     def buckets(self, rows: np.ndarray, table: int) -> np.ndarray:
         """Each row's bucket in one table. The highest bits of a bucket name the table."""
@@ -122,7 +122,7 @@ def near_duplicate_vectors(
     share one are one vector.
     """
     vectors = Vectors.of(embeddings)
-    tables = SignTables.sized_for(vectors, threshold, miss_rate, seed)
+    tables = SignTables.sized_for(vectors.count, vectors.width, threshold, miss_rate, seed)
     hashed = materialize(_hash(vectors, tables, threshold))
     classes = collapse_copies(hashed)
     # There are fewer balls than `CENTRE_SAMPLE`.
