@@ -7,6 +7,9 @@ A row per n-gram would shuffle some twenty times the corpus. So the join is aggr
 2. Each shard joins what it received to its part of the table, and returns the values in the same order.
 3. Each block meets its replies, and sums them per document.
 
+With very many shards, a block's rows would shrink to single n-grams. Requests then travel in several hops: a
+relay merges what some blocks ask of a range of shards, and asks in their stead, as if it were a block itself.
+
 A block's n-grams do not depend on the order of its rows, so any step can be recomputed after a loss.
 """
 
@@ -20,13 +23,17 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattledger.llm.arrays import run_bounds
+from wattledger.llm.arrays import offsets_of, run_bounds
 from wattledger.partitions import part_count
 
 BLOCK_BYTES = 6 << 20
+# A block or relay cuts its n-grams into no more rows than this.
+MAX_FAN_OUT = 10_000
+
+_REQUESTS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "gaps": pa.binary(), "counts": pa.binary()})
 _REPLIES = pa.schema({"block": pa.int64(), "shard": pa.int64(), "values": pa.binary()})
-_REPLY_COLUMNS = "block long, shard long, values binary"
 
 
 def _pack(values: np.ndarray, bounds: np.ndarray) -> Iterator[bytes]:
@@ -48,19 +55,36 @@ def _unpack(packed: pa.ChunkedArray, kind: type) -> Iterator[np.ndarray]:
         yield np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _requested(requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The slots that some blocks ask one shard for, laid end to end, and the offsets of each block's."""
-    slots = [gaps.cumsum() for gaps in _unpack(requests["gaps"], np.int64)]
-    return np.concatenate(slots), np.cumsum([0, *map(len, slots)])
+def _ask(sender: int, places: np.ndarray, counts: np.ndarray | None, span: int) -> pa.Table:
+    """Cut sorted places, and their counts if there are any, into one request per range of `span` places."""
+    bounds = run_bounds(places // span)
+    firsts, gaps = bounds[:-1], np.diff(places, prepend=0)
+    gaps[firsts] = places[firsts]
+    packed_counts = [None] * len(firsts) if counts is None else list(_pack(counts, bounds))
+    columns = [[sender] * len(firsts), places[firsts] // span, list(_pack(gaps, bounds)), packed_counts]
+    return pa.table(columns, _REQUESTS)
+
+
+class _Asked:
+    """The distinct `places` that some requests ask for, in order, and the sums of their `counts` if they have any."""
 
+    def __init__(self, requests: pa.Table):
+        asked = [gaps.cumsum() for gaps in _unpack(requests["gaps"], np.int64)]
+        self._senders, self._bounds = requests.select(["block", "shard"]), offsets_of(list(map(len, asked)))
+        self.places, self._entries = np.unique(np.concatenate(asked), return_inverse=True)
+        self.counts = None
+        if not requests["counts"].null_count:
+            sent = np.concatenate(list(_unpack(requests["counts"], np.int64)))
+            self.counts = np.bincount(self._entries, sent).astype(np.int64)
 
-def _reply(requests: pa.Table, values: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    return pa.table([requests["block"], requests["shard"], list(_pack(values, bounds))], _REPLIES)
+    def reply(self, values: np.ndarray) -> pa.Table:
+        """The replies that give each sender the values of its own places."""
+        return pa.table([*self._senders.columns, list(_pack(values[self._entries], self._bounds))], _REPLIES)
 
 
-def _block_count(docs: DataFrame) -> int:
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-    return part_count(docs.sparkSession, size / BLOCK_BYTES)
+def _received(replies: pa.Table, kind: type) -> np.ndarray:
+    """The values that one sender got back, in the order of its places."""
+    return np.concatenate([np.empty(0, kind), *_unpack(replies.sort_by("shard")["values"], kind)])
 
 
 @dataclass(frozen=True)
@@ -70,61 +94,77 @@ class NgramJoin:
     explode: Callable[[pa.Table], np.ndarray]
     blocks: int
     shards: int
+    relays: int
 
     @classmethod
     def sized_for(cls, docs: DataFrame, explode: Callable[[pa.Table], np.ndarray]) -> "NgramJoin":
         """Measure the `text` of the documents, so that a block and a shard are as large for any corpus."""
-        blocks = _block_count(docs)
+        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+        blocks = part_count(docs.sparkSession, size / BLOCK_BYTES)
         # A key's shard is its remainder by a prime, and its slot in the shard is the quotient.
-        return cls(explode, blocks, next(n for n in count(blocks) if all(n % d for d in range(2, math.isqrt(n) + 1))))
+        shards = next(n for n in count(blocks) if all(n % divisor for divisor in range(2, math.isqrt(n) + 1)))
+        return cls(explode, blocks, shards, next(n for n in count() if MAX_FAN_OUT ** (n + 1) >= shards))
 
     @property
-    def _slots(self) -> int:
-        return (1 << 62) // self.shards + 1
+    def _fan_out(self) -> int:
+        return math.ceil(self.shards ** (1 / (self.relays + 1)))
 
-    def _places(self, block: pa.Table) -> np.ndarray:
-        """The n-grams of a block as numbers that sort by shard and then by slot."""
-        slot, place = np.divmod(self.explode(block), self.shards)
-        place *= self._slots
+    def _span(self, relays: int = 0) -> int:
+        """How many places a request covers while it has so many relays to go."""
+        return ((1 << 62) // self.shards + 1) * min(self._fan_out**relays, self.shards)
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """N-grams as numbers that sort by shard and then by slot."""
+        slot, place = np.divmod(keys, self.shards)
+        place *= self._span()
         place += slot
         return place
 
     def _blocks(self, rows: DataFrame) -> GroupedData:
         return rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(self.blocks))).groupBy("block")
 
-    def _requests(self, rows: DataFrame, with_counts: bool) -> GroupedData:
+    def _route(self, requests: DataFrame, relays: int, answer: Callable, kind: type) -> DataFrame:
+        """The replies to requests that have so many relays to go before the shards `answer` them."""
+        if not relays:
+            return answer(requests.groupBy("shard"))
+        fan_out = self._fan_out
+
+        def forward(held: pa.Table) -> pa.Table:
+            asked = _Asked(held)
+            return _ask(held["block"][0].as_py() // fan_out, asked.places, asked.counts, self._span(relays - 1))
+
+        def hand_back(held: pa.Table, replies: pa.Table) -> pa.Table:
+            return _Asked(held).reply(_received(replies, kind))
+
+        def by_relay(rows: DataFrame, blocks: str, shards: str) -> GroupedData:
+            return rows.withColumns({"blocks": F.expr(blocks), "shards": F.expr(shards)}).groupBy("blocks", "shards")
+
+        held = by_relay(requests, f"block div {fan_out}", "shard")
+        replies = self._route(held.applyInArrow(forward, from_arrow_schema(_REQUESTS)), relays - 1, answer, kind)
+        both = held.cogroup(by_relay(replies, "block", f"shard div {fan_out}"))
+        return both.applyInArrow(hand_back, from_arrow_schema(_REPLIES))
+
+    def _join(self, rows: DataFrame, answer: Callable, counted: bool, total: Callable, schema: str) -> DataFrame:
+        kind = np.int64 if counted else np.float32
+
         def ask(block: pa.Table) -> pa.Table:
-            places = np.sort(self._places(block), axis=None)
+            places = np.sort(self._places(self.explode(block)), axis=None)
             runs = run_bounds(places)
-            shard, slot = np.divmod(places[runs[:-1]], self._slots)
-            bounds = run_bounds(shard)
-            firsts, gaps = bounds[:-1], np.diff(slot, prepend=0)
-            gaps[firsts] = slot[firsts]
-            counts = list(_pack(np.diff(runs).astype(np.uint32), bounds)) if with_counts else [None] * len(firsts)
-            return pa.table(
-                {
-                    "block": pa.repeat(block["block"][0], len(firsts)),
-                    "shard": shard[firsts],
-                    "gaps": pa.array(list(_pack(gaps, bounds)), pa.binary()),
-                    "counts": pa.array(counts, pa.binary()),
-                }
-            )
-
-        requests = self._blocks(rows).applyInArrow(ask, "block long, shard long, gaps binary, counts binary")
-        return requests.groupBy("shard")
-
-    def _total(self, rows: DataFrame, replies: DataFrame, kind: type, total: Callable, schema: str) -> DataFrame:
-        def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-            places = self._places(block)
+            counts = np.diff(runs) if counted else None
+            return _ask(block["block"][0].as_py(), places[runs[:-1]], counts, self._span(self.relays))
+
+        def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
+            places = self._places(self.explode(block))
             order = np.argsort(places, axis=None)
             runs = run_bounds(places.ravel()[order])
             entries = np.empty(places.shape, np.int32)
             entries.ravel()[order] = np.repeat(np.arange(len(runs) - 1, dtype=np.int32), np.diff(runs))
             del places, order, runs
-            values = np.concatenate([np.empty(0, kind), *_unpack(answers.sort_by("shard")["values"], kind)])
-            return total(block, entries, values)
+            return total(block, entries, _received(replies, kind))
 
-        return self._blocks(rows).cogroup(replies.groupBy("block")).applyInArrow(finish, schema)
+        blocks = self._blocks(rows)
+        replies = self._route(blocks.applyInArrow(ask, from_arrow_schema(_REQUESTS)), self.relays, answer, kind)
+        return blocks.cogroup(replies.groupBy("block")).applyInArrow(finish, schema)
 
     def with_weights(self, rows: DataFrame, table: DataFrame, total: Callable, schema: str) -> DataFrame:
         """Join to a `table` of `gram` and `weight`. An n-gram's value is the sum of its weights, or 0.
@@ -133,30 +173,29 @@ class NgramJoin:
         block's n-grams and says where the value of each is; equal n-grams have the same entry.
         """
 
-        def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+        def look_up(requests: pa.Table, shard: pa.Table) -> pa.Table:
             if not len(requests):
                 return _REPLIES.empty_table()
-            slots, bounds = _requested(requests)
-            # A last slot beyond all real ones ends every search.
-            stored = np.append(shard["gram"].to_numpy() // self.shards, self._slots)
-            held, entry = np.unique(stored, return_inverse=True)
-            sums = np.bincount(entry, np.append(shard["weight"].to_numpy(), 0))
-            at = np.searchsorted(held, slots)
-            return _reply(requests, np.where(held[at] == slots, sums[at], 0).astype(np.float32), bounds)
-
-        shards = table.select(F.pmod("gram", F.lit(self.shards)).alias("shard"), "gram", F.col("weight").cast("float"))
-        requests = self._requests(rows, with_counts=False)
-        replies = requests.cogroup(shards.groupBy("shard")).applyInArrow(answer, _REPLY_COLUMNS)
-        return self._total(rows, replies, np.float32, total, schema)
+            asked, held = _Asked(requests), self._places(shard["gram"].to_numpy())
+            at = np.searchsorted(asked.places[:-1], held)
+            matched = shard["weight"].to_numpy() * (asked.places[at] == held)
+            return asked.reply(np.bincount(at, matched, len(asked.places)).astype(np.float32))
+
+        def answer(requests: GroupedData) -> DataFrame:
+            shard = F.pmod("gram", F.lit(self.shards)).alias("shard")
+            shards = table.select(shard, "gram", F.col("weight").cast("float")).groupBy("shard")
+            return requests.cogroup(shards).applyInArrow(look_up, from_arrow_schema(_REPLIES))
+
+        return self._join(rows, answer, False, total, schema)
 
     def with_own_counts(self, rows: DataFrame, total: Callable, schema: str) -> DataFrame:
         """Like `with_weights`, for the table that says how often each n-gram occurs in all the rows themselves."""
 
-        def answer(requests: pa.Table) -> pa.Table:
-            slots, bounds = _requested(requests)
-            entry = np.unique(slots, return_inverse=True)[1]
-            counts = np.bincount(entry, np.concatenate(list(_unpack(requests["counts"], np.uint32))))
-            return _reply(requests, counts.astype(np.int64)[entry], bounds)
+        def add_up(requests: pa.Table) -> pa.Table:
+            asked = _Asked(requests)
+            return asked.reply(asked.counts)
+
+        def answer(requests: GroupedData) -> DataFrame:
+            return requests.applyInArrow(add_up, from_arrow_schema(_REPLIES))
 
-        replies = self._requests(rows, with_counts=True).applyInArrow(answer, _REPLY_COLUMNS)
-        return self._total(rows, replies, np.int64, total, schema)
+        return self._join(rows, answer, True, total, schema)
