@@ -19,7 +19,7 @@ from wattledger.llm.queries import BYTE_RANKS, read_corpus_table, tempered_mixtu
 from wattledger.llm.selection import keep_chosen
 from wattledger.llm.text_dedup import near_duplicate_texts
 from wattledger.llm.toxicity import drop_toxic, fit_toxicity
-from wattledger.scratch import materialize
+from wattledger.scratch import scratch_folder, scratch_scope
 from wattledger.session import build_session
 
 
@@ -62,7 +62,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. Each result is written as Parquet to the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = f"{scratch_folder(spark)}/documents"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
 
 
