@@ -60,6 +60,12 @@ def test_an_empty_table_gives_no_rows(spark):
     assert NeighbourIndex.build(nothing).search(nothing).collect() == []
 
 
+def test_a_lone_vector_has_no_neighbours_and_no_queries_have_no_answers(spark):
+    lone = embeddings(spark, [(1, [1.0, 2.0])])
+    index = NeighbourIndex.build(lone)
+    assert index.search(lone).collect() == index.search(embeddings(spark, [])).collect() == []
+
+
 def test_the_traversal_reaches_every_leaf_once():
     points = clustered(20, 40, 0.5)
     tree = KMeansTree.fit(np.concatenate([points, 2 * points[:1].repeat(50, axis=0)]), 10, branching=4, seed=0)

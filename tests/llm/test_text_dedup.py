@@ -108,5 +108,17 @@ def test_rows_that_share_an_id_are_one_document_and_rows_without_one_are_none(sp
     assert tuples(found) == [(2, 22, 2, True), (3, 23, 2, False), (4, 1, 4, True)]
 
 
+def test_texts_that_differ_only_in_case_still_link_with_their_near_copies(spark):
+    texts = [prose(random.Random(n), 60) for n in range(20)]
+    rows = list(enumerate([*map(str.upper, texts), *texts, *map(str.title, texts), *(f"{text} end" for text in texts)]))
+    found = near_duplicate_texts(documents(spark, rows))
+    assert tuples(found, "doc_id", "component_id") == [(n, n % 20) for n in range(80)]
+
+
+def test_copies_are_represented_by_one_whole_row(spark):
+    rows = spark.createDataFrame([("f", 3, "c"), ("f", 1, "a"), (None, 2, "b")], ["fingerprint", "id", "other"])
+    assert tuples(buckets.collapse_copies(rows.coalesce(1))) == [("f", 1, 2, "a")]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_texts(documents(spark, [])).collect() == []

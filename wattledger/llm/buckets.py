@@ -84,11 +84,8 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
-    """One stored row per `fingerprint`, with the smallest `id` that has it and their number as `size`.
-
-    The other columns must follow from the fingerprint. Rows without one are left out.
-    """
-    others = [F.first(name).alias(name) for name in rows.columns if name not in ("fingerprint", "id")]
+    """Store the row of smallest `id` for each `fingerprint` but null, with the number of its rows as `size`."""
+    others = [F.min_by(name, "id").alias(name) for name in rows.columns if name not in ("fingerprint", "id")]
     copies = rows.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint")
     return materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("size"), *others))
 
