@@ -3,11 +3,15 @@
 from concurrent.futures import Future
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, connect, large_data_paths, running_ahead
+from tests.comparing import assert_same_rows, connect, large_data_paths, running_ahead, tuples
 from tests.samples import write_tables
+from wattledger import ImportRules
 from wattledger.catalog import find_queries
 from wattledger.crosscheck import sql_file, sql_for
+from wattledger.plans.cleaning.reports import date_texts
+from wattledger.sources.tables import read_table
 
 QUERIES = {name: query for name, query in find_queries().items() if sql_file(query).exists()}
 FROM_GRIDS = {"order_import_grids", "default_columns"}
@@ -54,6 +58,16 @@ class TestSampleTables:
         check(name, on_sample_tables[name], data_dir)
 
 
+def test_free_dates_change_nothing_in_the_import_but_its_dates(spark, data_dir):
+    lines, notes = find_queries()["order_import_free_dates"](spark, data_dir), ["signed_note", "start_note", "end_note"]
+    strict = connect(data_dir).sql(sql_for(QUERIES["order_import"], rows="manual_rows")).to_arrow_table()
+    assert_same_rows(lines.drop(*notes).toArrow(), strict.drop_columns(notes))
+
+    values = (F.regexp_extract(note, r"(?s) : (.*)", 1) for note in notes)
+    printed = set(tuples(lines.where("line_no = 1").select("source_id", "row_no", *values)))
+    assert printed < set(tuples(date_texts(read_table(spark, data_dir, "manual_rows"), ImportRules(free_dates=True))))
+
+
 class TestEmptyTables:
     """The queries that look at their input before they plan, and so could trip over having none."""
 

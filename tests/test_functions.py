@@ -93,7 +93,7 @@ EXAMPLES = {
             ],
             "03/04/2025",
         )
-        | dict.fromkeys(["1er août 2025", "AOÛT 2025", "08/2025", "2025-08", "010825"], "01/08/2025")
+        | dict.fromkeys(["1er août 2025", "AOÛT 2025", "08/2025", "2025-08", "010825", "aou\u0302t 2025"], "01/08/2025")
         | dict.fromkeys(["mar. 3 juin 2025", "mar. 03/06/25", "MARDI\xa0 3 JUIN 2025 9H30", "3 Jun 25"], "03/06/2025")
         | dict.fromkeys(["Mar 4, 2025", "mar. 4 mars 2025", "4-Mar-25", "Mar 4th 25"], "04/03/2025")
         | dict.fromkeys(["46362,5", "46362.75"], "06/12/2026")

@@ -81,6 +81,7 @@ def to_date(text: Column | str) -> Column:
 def _date_tokens(text: Column) -> Column:
     """Reduce 'Jeudi 1er avr. 2025 à 9h30' to '1 #4 2025'. A quarter stands for its first month."""
     rewritings = [
+        (r"\p{M}+", ""),
         (r"(?U)\s+", " "),
         (_CLOCK, ""),
         (r"(?<=\d)(?=[a-z])|(?<=[a-z])(?=\d)", " "),
