@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.comparing import tuples
 from tests.llm.corpus import INSULTS, documents, labels, prose, with_words
+from wattledger.llm import mixing
 from wattledger.llm.selection import keep_chosen
 from wattledger.scratch import materialize
 
@@ -65,6 +66,23 @@ def test_documents_pass_through_unchanged_until_they_are_tokenized(after):
     assert tuples(after["byte_bpe"], "doc_id", "decoded_sha256") == digests
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("toxicity", [None, 1, 2, 3, 3, 4, 5]),
+        ("quality", [3, 4, 5]),
+        ("near_duplicates", [1, 2, 3, 5]),
+        ("mixing", [1, 2, 3, 4, 5]),
+        ("byte_bpe", [None, 1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, monkeypatch, name, kept):
+    monkeypatch.setattr(mixing, "uniform_draw", lambda *_: F.lit(0))
+    rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "twice"), (5, "on and " * 100_000)]
+    folder = write_corpus(spark, tmp_path, [], [(None, None, None), (3, None, None)])
+    assert ids(dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), folder)) == kept
+
+
 def test_decisions_apply_alike_when_they_are_too_many_to_broadcast(spark, as_if_large):
     docs = documents(spark, [(None, "a"), (1, "b"), (1, "b"), (2, "c"), (2, "bad"), (3, "d"), (4, "bad")])
     kept = keep_chosen(docs, docs.select("doc_id", (F.col("text") != "bad").alias("kept")))

@@ -112,7 +112,8 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary, packed: bool = False) ->
     `decoded` from `token_ends[i - 1]` to `token_ends[i]`, so a span of tokens can be traced to its text.
     With `packed`, ids and ends are bytes, as little-endian unsigned 32-bit integers, instead of arrays.
 
-    Each row gives one row, repeated rows and null ids too. A null or empty text has no tokens.
+    Each row gives one row, repeated rows and null ids too. A null or empty text has no tokens, a long one is
+    encoded whole, and of equal pairs the leftmost is merged first. Other columns are ignored.
     """
     encoder = _Encoder(vocabulary)
 

@@ -37,7 +37,7 @@ def _number_of(axis: str, values: Sequence) -> Column:
 def tempered_targets(rows: DataFrame, exponents: Mapping[str, float], max_values: int = 250) -> Targets:
     """Weigh each value by its `n_tokens` to the axis's exponent: 1 keeps the shares, and 0 makes them equal.
 
-    An axis's `max_values` largest values get a weight each, and all the others share one.
+    An axis's `max_values` largest values get a weight each, the first by name if they tie. All others share one.
     """
     total, targets = rows.agg(F.sum(_tokens())).first()[0] or 0, {}
     for axis, exponent in exponents.items():
@@ -94,6 +94,7 @@ def mix_to_targets(rows: DataFrame, targets: Targets, token_share: float = 0.7,
     out. Null or negative `n_tokens` count as 0.
 
     The draw depends on `doc_id` and `seed` alone, so rows that share an id, or lack one, share their draw.
+    Other columns are ignored.
     """
     named = {axis: [value for value in weights if value is not OTHERS] for axis, weights in targets.items()}
     shape = [len(values) + 1 for values in named.values()]

@@ -181,7 +181,8 @@ class NeighbourIndex:
         `score` is the exact cosine in double precision, and ties go to the smaller id. A query never finds the
         row that has its own id, and gets fewer than `k` rows only if the index has no more. `recall` is the share
         of true neighbours to reach; the column of that name has the share that was measured.
-        Queries that are unusable, or not as wide as the index, get no rows.
+        Queries that are unusable, or not as wide as the index, get no rows. Repeated ones are answered once,
+        and other columns are ignored.
         """
         vectors = Vectors.of(queries.where(F.size("embedding") == self.width))._replace(width=self.width)
         visits, measured = self.calibrate(vectors, k, recall)

@@ -35,7 +35,7 @@ def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, key_bi
     copies and boilerplate. N-grams are told apart by hashes of `key_bits` bits, at most 62.
 
     Each row gives one row, null ids too, and repeated rows count as copies of each other. A text without
-    words has the `log_score` 0, and null means.
+    words has the `log_score` 0 and null means, and a long one is scored whole. Other columns are ignored.
     """
 
     def explode(block: pa.Table) -> np.ndarray:

@@ -184,8 +184,8 @@ def near_duplicate_texts(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     them all as one. Texts are linked if the Jaccard similarity of their sets reaches the threshold, ties
     included. `component_id` is the smallest id that links lead to, and that document is `kept`.
 
-    A text without words is linked with nothing. Rows without an id are left out. Rows that share an id are
-    one document, whose text is the one with the most shingles.
+    A null text, or one without words, is linked with nothing; a long one counts whole. Rows without an id are left
+    out, and rows that share one are one document: that with the most shingles. Other columns are ignored.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("id"), whole_text())
     texts = texts.withColumn("text_hash", F.xxhash64("text"))

@@ -83,7 +83,8 @@ def count_tokens(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     """Give every row's `doc_id` the `n_bytes` and `n_tokens` of its `text`, without a shuffle.
 
     Each row gives one row, repeated rows and null ids too. A null or empty text counts 0 and 0. No
-    tokens are added, and none are cut off. Of equal pairs in a word, the leftmost is merged first.
+    tokens are added, and none are cut off however long the text. Of equal pairs in a word, the leftmost is
+    merged first. Other columns are ignored.
     """
     n_bytes = F.octet_length(whole_text()).cast("long")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), per_text(tokenizer.count, "long").alias("n_tokens"))

@@ -183,7 +183,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Give every row's `doc_id` its `score`, and `predicted` 1 if that is `threshold` or more, without a shuffle.
 
-    A score depends on nothing but the text. Each row gives one row, repeated rows and null ids too.
+    A score depends on the whole text and on no other column. Null and empty texts get the lowest score.
+    Each row gives one row, repeated rows and null ids too.
     """
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

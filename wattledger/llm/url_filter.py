@@ -116,7 +116,7 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = N
     URL all has, the surest and then the best supported. Without either, the page is allowed. Blocking wins ties.
 
     Both kinds are found through one inverted index, by host suffix and by rarest token. Rows that repeat
-    a `page_id` and `url` give one row, and listed rules with a null are ignored.
+    a `page_id` and `url` give one row. Listed rules with a null are ignored, and so are other columns.
     """
     listed = listed.select("host", "path", "verdict").dropna().withColumn("host", _lower(F.col("host")))
     index = _inverted_index(listed, _no_mined_rules(pages.sparkSession) if mined is None else mined)

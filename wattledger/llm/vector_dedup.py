@@ -119,7 +119,7 @@ def near_duplicate_vectors(
     `component_id` is the smallest id that links lead to, and that vector is `kept`.
 
     Vectors that `Vectors.of` leaves out are linked with nothing. Rows without an id are left out, and rows that
-    share one are one vector.
+    share one are one vector. Other columns are ignored.
     """
     vectors = Vectors.of(embeddings)
     tables = SignTables.sized_for(vectors.count, vectors.width, threshold, miss_rate, seed)
