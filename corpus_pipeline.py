@@ -3,8 +3,9 @@
 DATA_DIR holds `documents.parquet` and `labels.parquet`. Each stage works on all that the one before kept, and
 its result is stored before the next begins. All stages but the last return the columns that they were given.
 
-An empty table stays empty. Null and empty texts, rows without a `doc_id` and all but one of the rows that
-share a `doc_id` go at the quality stage. A null `lang` or `source` is a value like any other.
+In every stage, texts count whole, other columns pass through whatever their names, a null `lang` or `source`
+is a value like any other, and an empty table stays empty. The three middle stages decide by `doc_id`: they drop
+the rows that lack one, and keep at most one of the rows that share one.
 """
 
 import argparse
@@ -24,27 +25,30 @@ from wattledger.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the confirmed toxic documents, and drop all that read like them."""
+    """Learn from the confirmed toxic documents, and drop all that score 0.5 or more. Null and empty texts stay."""
     return drop_toxic(docs, fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose perplexity is above their language's threshold."""
+    """Drop the documents whose perplexity is above their language's threshold, and null and empty texts."""
     return keep_chosen(docs, classify_quality(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share four fifths of their five-word shingles."""
+    """Keep the smallest id of each group that shares four fifths of its five-word shingles, and all empty texts."""
     return keep_chosen(docs, near_duplicate_texts(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to target shares of sources, languages and topics."""
+    """Sample the documents to target shares of sources, languages and topics. Null and empty texts weigh nothing."""
     return keep_chosen(docs, tempered_mixture(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids and byte offsets, as little-endian 32-bit integers, and a digest of what they spell."""
+    """Each row's token ids and byte offsets, as little-endian 32-bit integers, and a digest of what they spell.
+
+    Null and empty texts have no tokens.
+    """
     encoded = encode(docs, ByteVocabulary.read(vocabulary_path(BYTE_RANKS)), packed=True)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
