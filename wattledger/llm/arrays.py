@@ -19,6 +19,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would else stay as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

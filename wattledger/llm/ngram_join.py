@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattledger.llm.arrays import offsets_of, run_bounds
+from wattledger.llm.arrays import offsets_of, release_memory, run_bounds
 from wattledger.partitions import part_count
 
 BLOCK_BYTES = 6 << 20
@@ -160,7 +160,9 @@ class NgramJoin:
             entries = np.empty(places.shape, np.int32)
             entries.ravel()[order] = np.repeat(np.arange(len(runs) - 1, dtype=np.int32), np.diff(runs))
             del places, order, runs
-            return total(block, entries, _received(replies, kind))
+            totals = total(block, entries, _received(replies, kind))
+            release_memory()
+            return totals
 
         blocks = self._blocks(rows)
         replies = self._route(blocks.applyInArrow(ask, from_arrow_schema(_REQUESTS)), self.relays, answer, kind)

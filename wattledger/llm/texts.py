@@ -7,14 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import GOLDEN, binary_array, mix, offsets_of, raw_bytes, slices_by_weight
+from wattledger.llm.arrays import GOLDEN, binary_array, mix, offsets_of, raw_bytes, release_memory, slices_by_weight
 
 SLICE_BYTES = 3 << 20
-# What a row is taken to cost besides its text, so that a slice of short texts has few rows too.
+# What a row is taken to cost at least, so that a slice of short texts has few rows too.
 ROW_BYTES = 2048
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -23,7 +24,8 @@ def whole_text() -> Column:
 
 
 def _slices(texts: pa.Array) -> Iterator[slice]:
-    return slices_by_weight(pc.binary_length(texts).to_numpy() + ROW_BYTES, SLICE_BYTES)
+    weights = np.maximum(pc.binary_length(texts).to_numpy(), ROW_BYTES).astype(np.int64)
+    return slices_by_weight(weights, weights.sum() // max(round(weights.sum() / SLICE_BYTES), 1) + 1)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,13 +34,21 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def per_text(compute: Callable[..., pa.Array], return_type: str, *others: Column) -> Column:
-    """A column that `compute` derives from slices of the `text` column, and of `others` if there are any."""
+    """A column that `compute` derives from slices of the `text` column, and of `others` if there are any.
+
+    An executor holds several copies of each batch outside its heap. So unless the session has chosen a batch
+    size of its own, this lowers it to that of a slice.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SIZE_SETTING, None) is None:
+        settings.set(BATCH_SIZE_SETTING, SLICE_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else [batch]
             for rows in _slices(columns[0]):
                 yield compute(*(column[rows] for column in columns))
+        release_memory()
 
     return F.arrow_udf(run, return_type)(whole_text(), *others)
 
