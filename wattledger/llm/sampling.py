@@ -29,4 +29,4 @@ def sample_texts(docs: DataFrame, limit: int, among: DataFrame | None = None) ->
     if among is not None:
         ids = among.select("doc_id").join(ids, "doc_id", "left_semi").distinct()
     chosen = docs.join(F.broadcast(bounded_sample(ids, "doc_id", limit)), "doc_id", "left_semi")
-    return spread(chosen.select(whole_text()), "text").distinct()
+    return spread(chosen.select(whole_text()).distinct(), "text")
