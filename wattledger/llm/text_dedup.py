@@ -5,7 +5,7 @@
 3. Every member of a bucket is compared with the bucket's leader. That is linear work, and joins most near copies.
 4. The members that are still apart are compared with each other, in tiles.
 
-A comparison first asks the sketches. Only texts that may have a link are fetched, once for a whole batch of
+A comparison first asks the sketches. Only texts that may have a link are sent on, once for a whole batch of
 pairs, and the link is confirmed on their full sets.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import (
@@ -124,8 +124,7 @@ def _screen(batch: pa.Table, rule: Resemblance, in_bands: bool) -> pa.Table:
     left, right = ids[pairs[:, np.argsort(ids[pairs[0]])]]
     involved, first = np.unique(ids[pairs], return_index=True)
     partners = list_array(right, np.append(np.searchsorted(left, involved), len(left)))
-    documents = batch.select(["batch", "id", "group", "text_hash"]).take(pairs.ravel()[first])
-    return documents.append_column("partners", partners)
+    return batch.select(["batch", "id", "group"]).take(pairs.ravel()[first]).append_column("partners", partners)
 
 
 def _confirm(batch: pa.Table, rule: Resemblance) -> pa.Table:
@@ -150,33 +149,40 @@ def _confirm(batch: pa.Table, rule: Resemblance) -> pa.Table:
     return pa.table([pa.array(ends, pa.int64()) for ends in (merged_into.keys(), merged_into.values())], ["a", "b"])
 
 
-def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, rule: Resemblance, in_bands: bool) -> DataFrame:
+def _links(members: DataFrame, candidates: DataFrame, rule: Resemblance, in_bands: bool) -> DataFrame:
     """The confirmed links within buckets: those of bands, whose groups are components, or else those of leaders."""
-    sketches = classes.select("id", "n_shingles", "registers", "text_hash")
-    tiles = cut_into_tiles(members, PART_WEIGHT).join(sketches, "id").groupBy("batch")
-    schema = "batch long, id long, group long, text_hash long, partners array<long>"
+    tiles = cut_into_tiles(members, PART_WEIGHT).join(candidates.drop("text"), "id").groupBy("batch")
+    schema = "batch long, id long, group long, partners array<long>"
     likely = materialize(tiles.applyInArrow(lambda batch: _screen(batch, rule, in_bands), schema))
-    wanted = broadcast_if_small(likely.select("id", "text_hash").distinct())
-    fetched = texts.join(wanted, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"])
     connected = likely if in_bands else likely.withColumn("group", F.col("id"))
-    batches = connected.join(fetched, ["id", "text_hash"]).groupBy("batch")
+    batches = connected.join(candidates.select("id", "text"), "id").groupBy("batch")
     return batches.applyInArrow(lambda batch: _confirm(batch, rule), "a long, b long")
 
 
+def _weight() -> Column:
+    return (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight")
+
+
 def _followers(classes: DataFrame, rule: Resemblance) -> DataFrame:
     """Every member (`bucket`, `id`, `weight`) of a bucket but the one of smallest id, which is its `leader`."""
     band = F.col("band")
     values = F.substring("registers", band * rule.band_size + 1, F.lit(rule.band_size))
     members = classes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(rule.bands - 1)))).select(
-        (F.shiftleft(F.xxhash64(values), BAND_BITS) + band).alias("bucket"),
-        "id",
-        (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"),
+        (F.shiftleft(F.xxhash64(values), BAND_BITS) + band).alias("bucket"), "id", _weight()
     )
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
     shared = salted_join(members, materialize(buckets.where(F.col("size") > 1)), "bucket")
     return materialize(shared.where(F.col("id") != F.col("leader")).drop("size"))
 
 
+def _candidates(followers: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Store the sketch and the text of each document that shares a bucket, so that the corpus is not read again."""
+    sharing = followers.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
+    sketches = materialize(classes.join(sharing, "id").select("id", "text_hash", "n_shingles", "registers"))
+    fetched = texts.join(broadcast_if_small(sketches), ["id", "text_hash"])
+    return materialize(fetched.dropDuplicates(["id", "text_hash"]).drop("text_hash"))
+
+
 def near_duplicate_texts(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Return `doc_id`, `n_shingles`, `component_id` and `kept` for every document (`doc_id`, `text`).
 
@@ -194,15 +200,16 @@ def near_duplicate_texts(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     sketches = materialize(rows.groupBy("id").agg(F.max("row").alias("row")).select("id", "row.*"))
     classes = collapse_copies(sketches)
     followers = _followers(classes, rule)
+    candidates = _candidates(followers, classes, texts)
 
     # A leader and all who follow it in any band make a bucket of two groups.
     following = followers.select(F.col("leader").alias("bucket"), "id", "weight").distinct()
-    leading = classes.select(F.col("id").alias("bucket"), "id", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
+    leading = candidates.select(F.col("id").alias("bucket"), "id", _weight())
     stars = following.union(leading).withColumn("group", (F.col("id") == F.col("bucket")).cast("long"))
-    joined = materialize(smallest_reachable(_links(stars, classes, texts, rule, in_bands=False)))
+    joined = materialize(smallest_reachable(_links(stars, candidates, rule, in_bands=False)))
 
     rest = followers.join(broadcast_if_small(joined), "id", "left")
     rest = rest.withColumn("group", F.coalesce("component_id", "id"))
-    components = smallest_reachable(_links(rest, classes, texts, rule, in_bands=True).union(joined))
+    components = smallest_reachable(_links(rest, candidates, rule, in_bands=True).union(joined))
     labelled = expand_copies(sketches, classes.select("id", "fingerprint", "size"), components)
     return labelled.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
