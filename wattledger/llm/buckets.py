@@ -10,6 +10,7 @@ from wattledger.scratch import materialize
 
 ROWS_PER_SALT = 500
 MAX_SALTED_KEYS = 100_000
+PARTS_PER_BATCH = 4
 # The columns that name a tile, which is a pair of parts of a bucket.
 TILE = ["bucket", "low", "high"]
 
@@ -34,8 +35,8 @@ def cut_into_tiles(members: DataFrame, part_weight: int) -> DataFrame:
     of about `part_weight`, and each two parts make a tile. But the bucket's heaviest group has parts of its
     own, which never meet each other, so a flood of near copies costs linear work. No member is left out.
 
-    Returns `id`, `group`, `part`, the `TILE` columns and `batch`. A batch has whole tiles of about two
-    parts' weight together, and is meant for one call of vectorised code.
+    Returns `id`, `group`, `part`, the `TILE` columns and `batch`. A batch has whole tiles that weigh
+    as much as a few parts, and is meant for one call of vectorised code.
     """
     groups = members.groupBy("bucket", "group").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
     buckets = groups.groupBy("bucket").agg(
@@ -62,7 +63,8 @@ def cut_into_tiles(members: DataFrame, part_weight: int) -> DataFrame:
     )
     main_parts, rest_parts = F.col("main_parts"), F.col("rest_parts")
     copied = F.col("weight") * (rest_parts + main_parts) - F.col("main_weight") * main_parts
-    batches = part_count(members.sparkSession, (layout.agg(F.sum(copied)).first()[0] or 0) / (2 * part_weight))
+    load = layout.agg(F.sum(copied)).first()[0] or 0
+    batches = part_count(members.sparkSession, load / (PARTS_PER_BATCH * part_weight))
 
     in_main, draw = F.col("group").eqNullSafe(F.col("main_group")), F.xxhash64("id")
     placed = salted_join(members.select("bucket", "id", "group"), layout, "bucket").select(

@@ -37,7 +37,7 @@ from wattledger.operators.lookups import broadcast_if_small
 from wattledger.scratch import materialize
 
 # A part of a bucket holds about this many shingles, where each document counts for `DOCUMENT_WEIGHT` more.
-PART_WEIGHT, DOCUMENT_WEIGHT = 1_000_000, 1_000
+PART_WEIGHT, DOCUMENT_WEIGHT = 300_000, 1_000
 PAIRS_AT_ONCE = 40_000
 # The lowest bits of a bucket's key say which band it belongs to.
 BAND_BITS = 10
