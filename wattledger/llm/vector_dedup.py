@@ -1,17 +1,18 @@
 """Group embeddings that point almost the same way.
 
 Equal vectors are collapsed into one. The signs of random projections then hash every vector into one bucket
-of each of several tables, where it is compared exactly with the others. A pair is counted only in the first
-table that brings it together, and tiles return counts and spanning edges, never pairs.
+of each of several tables. Only a signature of 32 bytes travels to all those buckets. The vector follows where
+another signature is close, and is compared exactly. A pair is counted only in the first table that brings it
+together, and tiles return counts and spanning edges, never pairs.
 
 Vectors within half the threshold's angle of one centre are all linked with each other, by the triangle
 inequality. A flood of near copies is counted as such a ball, without comparing its members.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import list_array, run_bounds
+from wattledger.llm.arrays import binary_array, list_array, raw_bytes, run_bounds
 from wattledger.llm.buckets import TILE, collapse_copies, cut_into_tiles, expand_copies, smallest_reachable
 from wattledger.llm.vectors import Vectors, as_matrix, cosines
 from wattledger.operators.components import lowest_reachable
@@ -27,23 +28,39 @@ from wattledger.scratch import materialize
 
 BUCKET_ROWS, PART_ROWS = 512, 1024
 MIN_BITS, TABLE_SHIFT = 4, 48
+SIGNATURE_BITS = 256
 # The centres of balls are sought in a sample of this size. That only saves work, and changes no result.
 CENTRE_SAMPLE = 2048
 
 
 @dataclass(frozen=True)
 class SignTables:
-    """Random hyperplanes, as an array of tables by bits by dimensions."""
+    """Random hyperplanes, as tables by bits by dimensions, and more of them for signatures.
+
+    The signatures of linked vectors are taken to differ in no more than `max_distance` bits.
+    """
 
     planes: np.ndarray
+    signature_planes: np.ndarray
+    max_distance: int
 
     @classmethod
     def sized_for(cls, count: int, width: int, threshold: float, miss_rate: float, seed: int) -> "SignTables":
-        """As many bits as make buckets small, and as many tables as then miss a pair at the threshold that seldom."""
+        """As many bits as make buckets small, and as many tables as then miss a pair at the threshold that seldom.
+
+        A hundredth of the misses is allowed to the signatures.
+        """
         bits = max(MIN_BITS, math.ceil(math.log2(max(count, 1) / BUCKET_ROWS)))
-        apart = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-        tables = math.ceil(math.log(miss_rate) / math.log(apart)) if apart > 0 else 1
-        return cls(np.random.default_rng(seed).standard_normal((tables, bits, width)))
+        flip, n = math.acos(threshold) / math.pi, SIGNATURE_BITS
+        tables = math.ceil(math.log(0.99 * miss_rate) / math.log1p(-((1 - flip) ** bits))) if flip else 1
+        up_to = accumulate(math.comb(n, k) * flip**k * (1 - flip) ** (n - k) for k in range(n))
+        normal = np.random.default_rng(seed).standard_normal
+        return cls(normal((tables, bits, width)), normal((n, width)), sum(1 - p > miss_rate / 100 for p in up_to))
+
+    def signatures(self, rows: np.ndarray) -> pa.Array:
+        """Each row's signature, as bytes."""
+        packed = np.packbits(rows @ self.signature_planes.T > 0, axis=1)
+        return binary_array(packed, np.arange(len(rows) + 1) * packed.shape[1])
 
     def buckets(self, rows: np.ndarray, table: int) -> np.ndarray:
         """Each row's bucket in one table. The highest bits of a bucket name the table."""
@@ -62,7 +79,7 @@ def _ball_centres(sample: np.ndarray, radius: float) -> np.ndarray:
 
 
 def _hash(vectors: Vectors, tables: SignTables, threshold: float) -> DataFrame:
-    """Add each vector's `fingerprint`, its `buckets`, and the first `ball` that holds it, if any does."""
+    """Add each vector's `fingerprint`, `signature` and `buckets`, and the first `ball` that holds it, if any does."""
     width, radius = vectors.width, math.cos(math.acos(threshold) / 2) + 1e-9
     centres = _ball_centres(vectors.sample(CENTRE_SAMPLE)[1], radius)
 
@@ -76,39 +93,65 @@ def _hash(vectors: Vectors, tables: SignTables, threshold: float) -> DataFrame:
                     "id": batch["id"],
                     "embedding": batch["embedding"],
                     "fingerprint": pa.array(map(xxhash.xxh3_128_digest, rows), pa.binary()),
+                    "signature": tables.signatures(rows),
                     "buckets": list_array(buckets.ravel(), np.arange(len(rows) + 1) * buckets.shape[1]),
                     "ball": pa.array(ball, mask=ball == len(centres)),
                 }
             )
 
     kind = dict(vectors.rows.dtypes)["embedding"]
-    schema = f"id long, embedding {kind}, fingerprint binary, buckets array<long>, ball long"
+    schema = f"id long, embedding {kind}, fingerprint binary, signature binary, buckets array<long>, ball long"
     return vectors.rows.mapInArrow(describe, schema)
 
 
+def _close_pairs(batch: pa.Table, are_close: Callable) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Each tile of a sorted batch, with the positions in it of the pairs that meet there and `are_close`."""
+    bucket, low, high, part, group = (batch[name].to_numpy() for name in [*TILE, "part", "group"])
+    for start, stop in pairwise(run_bounds(bucket, low, high)):
+        left, right = (start + np.flatnonzero(part[start:stop] == side[start]) for side in (low, high))
+        a, b = np.nonzero(are_close(left, right))
+        a, b = left[a], right[b]
+        meet = (group[a] != group[b]) & ((a < b) | (low[start] != high[start]))
+        yield slice(start, stop), a[meet] - start, b[meet] - start
+
+
+def _screen(batch: pa.Table, max_distance: int) -> pa.Table:
+    """The members of each tile whose signature is close to that of another."""
+    batch = batch.sort_by([(name, "ascending") for name in TILE])
+    bits = np.unpackbits(raw_bytes(batch["signature"].combine_chunks())[0]).reshape(len(batch), -1)
+    signs, least = 2 * bits.astype(np.float32) - 1, bits.shape[1] - 2 * max_distance
+    wanted = np.zeros(len(batch), bool)
+    for tile, a, b in _close_pairs(batch, lambda left, right: signs[left] @ signs[right].T >= least):
+        wanted[tile][np.append(a, b)] = True
+    return batch.drop_columns("signature").filter(wanted)
+
+
 def _compare(batch: pa.Table, tables: SignTables, threshold: float) -> pa.Table:
     """For each vector of each tile that has links there: how many, copies included, and a `root` that they lead to."""
     batch = batch.sort_by([(name, "ascending") for name in TILE])
-    bucket, low, high = (batch[name].to_numpy() for name in TILE)
-    part, group, ids, size = (batch[name].to_numpy() for name in ("part", "group", "id", "size"))
+    bucket, ids, size = (batch[name].to_numpy() for name in ("bucket", "id", "size"))
     rows = as_matrix(batch["embedding"], tables.planes.shape[2])
     n_links, root = np.zeros(len(batch), np.int64), ids.copy()
-    for start, stop in pairwise(run_bounds(bucket, low, high)):
-        tile = slice(start, stop)
-        left, right = (np.flatnonzero(part[tile] == side[start]) for side in (low, high))
-        linked = cosines(rows[tile][left], rows[tile][right]) >= threshold
-        linked &= group[tile][left, None] != group[tile][right]
-        a, b = np.nonzero(np.triu(linked) if low[start] == high[start] else linked)
-        a, b = left[a], right[b]
-        for table in range(bucket[start] >> TABLE_SHIFT):
+    for tile, a, b in _close_pairs(batch, lambda left, right: cosines(rows[left], rows[right]) >= threshold):
+        for table in range(bucket[tile.start] >> TABLE_SHIFT):
             if len(a):
                 earlier = tables.buckets(rows[tile], table)
                 a, b = (ends[earlier[a] != earlier[b]] for ends in (a, b))
-        n_links[tile] = np.bincount(np.append(a, b), size[tile][np.append(b, a)], stop - start)
-        root[tile] = ids[tile][lowest_reachable(a, b, stop - start)]
+        n_links[tile] = np.bincount(np.append(a, b), size[tile][np.append(b, a)], len(ids[tile]))
+        root[tile] = ids[tile][lowest_reachable(a, b, len(ids[tile]))]
     return pa.table({"id": ids, "n_links": n_links, "root": root}).filter(n_links > 0)
 
 
+def _links(classes: DataFrame, tables: SignTables, threshold: float) -> DataFrame:
+    """What `_compare` finds in all buckets."""
+    members = classes.select(F.explode("buckets").alias("bucket"), "id", "group", F.lit(1).alias("weight"))
+    signed = cut_into_tiles(members, PART_ROWS).join(classes.select("id", "signature"), "id")
+    schema = signed.drop("signature").schema.toNullable()
+    likely = signed.groupBy("batch").applyInArrow(lambda batch: _screen(batch, tables.max_distance), schema)
+    batches = likely.join(classes.select("id", "size", "embedding"), "id").groupBy("batch")
+    return batches.applyInArrow(lambda batch: _compare(batch, tables, threshold), "id long, n_links long, root long")
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.9, miss_rate: float = 1e-4, seed: int = 0
 ) -> DataFrame:
@@ -129,11 +172,7 @@ def near_duplicate_vectors(
     balls = classes.groupBy("ball").agg(F.min("id").alias("ball_id"), F.sum("size").alias("ball_size"))
     classes = classes.join(F.broadcast(materialize(balls)), "ball", "left")
     classes = classes.withColumn("group", F.coalesce("ball_id", "id"))
-
-    members = classes.select(F.explode("buckets").alias("bucket"), "id", "group", F.lit(1).alias("weight"))
-    tiles = cut_into_tiles(members, PART_ROWS).join(classes.select("id", "size", "embedding"), "id").groupBy("batch")
-    schema = "id long, n_links long, root long"
-    found = materialize(tiles.applyInArrow(lambda batch: _compare(batch, tables, threshold), schema))
+    found = materialize(_links(classes, tables, threshold))
 
     edges = found.select("id", "root").union(classes.select("id", "group")).toDF("a", "b").where("a != b")
     counted = classes.join(found.groupBy("id").agg(F.sum("n_links").alias("outside")), "id", "left")
