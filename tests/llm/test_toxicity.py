@@ -30,6 +30,17 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert sum(predicted == (n % 5 == 0) for n, predicted in found) >= 495
 
 
+def test_a_flood_of_toxic_near_copies_condemns_no_clean_document(spark):
+    draw = random.Random(5)
+    spam = with_words(draw, prose(draw, 200), INSULTS[:1] * 3)
+    flood = [(n, with_words(draw, spam, [prose(draw, 1)] * (n % 4 == 0))) for n in range(1000, 1500)]
+    known = [(n, None, int(n % 5 == 0 or n >= 1000)) for n in range(0, 1500, 2)]
+    model = fit_toxicity(documents(spark, corpus(0, 1000) + flood), labels(spark, known))
+    found = tuples(score_toxicity(documents(spark, corpus(1, 500)), model), "doc_id", "predicted")
+    assert not any(predicted for n, predicted in found if n % 5)
+    assert sum(predicted for _, predicted in found) >= 97
+
+
 def test_an_unseen_inflection_and_the_end_of_a_long_text_count(spark, model):
     long_text = prose(random.Random(2), 5_000)
     rows = [(1, "You Zorkbrain, you ZORKLING!"), (2, long_text), (3, f"{long_text} {' '.join(INSULTS * 20)}")]

@@ -83,6 +83,17 @@ class Resemblance:
             registers=binary_array(registers, np.arange(len(texts) + 1) * registers.shape[1]),
         )
 
+    def sketch_column(self) -> Column:
+        """The `sketch` of each row's `text`."""
+        return per_text(self.sketch, "n_shingles long, fingerprint binary, registers binary")
+
+    def with_buckets(self, sketches: DataFrame) -> DataFrame:
+        """Repeat each row for every band of its `registers`, with the `bucket` that the band puts it in."""
+        band = F.col("band")
+        values = F.substring("registers", band * self.band_size + 1, F.lit(self.band_size))
+        banded = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(self.bands - 1))))
+        return banded.withColumn("bucket", F.shiftleft(F.xxhash64(values), BAND_BITS) + band).drop("band")
+
 
 def _pairs(batch: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows that meet in a tile and differ in group, a bounded number at a time. Rows must be sorted."""
@@ -165,11 +176,7 @@ def _weight() -> Column:
 
 def _followers(classes: DataFrame, rule: Resemblance) -> DataFrame:
     """Every member (`bucket`, `id`, `weight`) of a bucket but the one of smallest id, which is its `leader`."""
-    band = F.col("band")
-    values = F.substring("registers", band * rule.band_size + 1, F.lit(rule.band_size))
-    members = classes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(rule.bands - 1)))).select(
-        (F.shiftleft(F.xxhash64(values), BAND_BITS) + band).alias("bucket"), "id", _weight()
-    )
+    members = rule.with_buckets(classes).select("bucket", "id", _weight())
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
     shared = salted_join(members, materialize(buckets.where(F.col("size") > 1)), "bucket")
     return materialize(shared.where(F.col("id") != F.col("leader")).drop("size"))
@@ -195,8 +202,7 @@ def near_duplicate_texts(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("id"), whole_text())
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    sketch = per_text(rule.sketch, "n_shingles long, fingerprint binary, registers binary")
-    rows = texts.withColumn("sketch", sketch).select("id", F.struct("sketch.*", "text_hash").alias("row"))
+    rows = texts.withColumn("sketch", rule.sketch_column()).select("id", F.struct("sketch.*", "text_hash").alias("row"))
     sketches = materialize(rows.groupBy("id").agg(F.max("row").alias("row")).select("id", "row.*"))
     classes = collapse_copies(sketches)
     followers = _followers(classes, rule)

@@ -8,6 +8,7 @@ from going negative stops the model from memorising (Kiryo et al., NeurIPS 2017)
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import list_array, offsets_of, owners, run_bounds
-from wattledger.llm.sampling import sample_texts
+from wattledger.llm.sampling import bounded_sample, hashed_texts, thin_near_copies
 from wattledger.llm.texts import per_text, split_words, text_slices
+from wattledger.partitions import spread
 from wattledger.scratch import materialize
 
 # A word's terms are the word itself and its first few letters, which its inflections share.
@@ -150,6 +152,19 @@ def _collect_counts(examples: DataFrame, terms: pa.Array) -> tuple[_Counts, np.n
     return _Counts(terms, row, term, times, rows["n_words"].to_numpy()), rows["toxic"].to_numpy()
 
 
+def _draw_samples(docs: DataFrame, labels: DataFrame, max_toxic: int, max_unlabelled: int) -> DataFrame:
+    """Each `doc_id` of the confirmed, the unlabelled and the labelled `sample`, and whether it is `toxic` there."""
+    ids = docs.select("doc_id").dropna()
+    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic")).dropna()
+    labelled = materialize(verdicts.join(ids, "doc_id", "left_semi"))
+    samples = {
+        "confirmed": bounded_sample(labelled.where("toxic"), "doc_id", max_toxic),
+        "unlabelled": bounded_sample(ids, "doc_id", max_unlabelled).distinct().withColumn("toxic", F.lit(False)),
+        "labelled": bounded_sample(labelled, "doc_id", max_unlabelled),
+    }
+    return reduce(DataFrame.union, (rows.withColumn("sample", F.lit(name)) for name, rows in samples.items()))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -162,22 +177,27 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from `docs` (`doc_id`, `text`) and the `labels` (`doc_id`, `toxic`) that confirm some as toxic with a 1.
 
-    No document is ever taken to be clean. `prior` is the toxic share of the corpus; by default it is that
-    of the labels, so give it if they hold nothing but confirmations. Null labels are ignored.
+    No document is ever taken to be clean. `prior` is the toxic share of the corpus's different texts; by default
+    it is that of the labelled ones, so give it if they are all confirmations. Null labels are ignored, and a
+    document with both labels is confirmed.
 
-    The fit uses uniform samples of at most `max_toxic` confirmed and `max_unlabelled` arbitrary documents, in
-    which copies count once. Only the counts of at most `max_terms` terms in them are collected.
-    Without a confirmed document, every text scores 0.
+    The fit uses uniform samples of at most `max_toxic` confirmed and `max_unlabelled` arbitrary documents, and as
+    many labelled ones for the prior. In each, a group of copies or near copies counts about once, so a flood
+    neither shifts the prior nor makes its harmless words look toxic. Only the counts of at most `max_terms`
+    terms are collected. Without a confirmed document, every text scores 0.
     """
-    confirmed = sample_texts(docs, max_toxic, among=labels.where(F.col("toxic") == 1)).withColumn("toxic", F.lit(True))
-    examples = materialize(confirmed.union(sample_texts(docs, max_unlabelled).withColumn("toxic", F.lit(False))))
-    toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    drawn = thin_near_copies(_draw_samples(docs, labels, max_toxic, max_unlabelled), docs)
+    is_labelled = F.col("sample") == "labelled"
+    toxic_share, labelled_share = drawn.agg(
+        F.avg(F.when(~is_labelled, F.col("toxic").cast("int"))),
+        (F.count_if(is_labelled & F.col("toxic")) + 0.5) / (F.count_if(is_labelled) + 1),
+    ).first()
     if toxic_share in (None, 0, 1):
         return ToxicityModel(pa.array([], pa.string()), np.zeros((2, 0)), -np.inf)
-    if prior is None:
-        prior = labels.agg((F.count_if(F.col("toxic") == 1) + 0.5) / (F.count("toxic") + 1)).first()[0]
+    texts = hashed_texts(docs).join(F.broadcast(drawn.where(~is_labelled)), ["doc_id", "text_hash"])
+    examples = materialize(spread(texts.select("text", "toxic").distinct(), "text", "toxic"))
     counts, toxic = _collect_counts(examples, _enriched_terms(examples, toxic_share, max_terms))
-    return _minimize_risk(counts, toxic, prior, sparsity, steps)
+    return _minimize_risk(counts, toxic, labelled_share if prior is None else prior, sparsity, steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
