@@ -29,6 +29,9 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 LENGTH_SMOOTHING = 100
 MIN_TOXIC_DOCUMENTS = 3
 MIN_ENRICHMENT_Z = 3.5
+# Too low a prior teaches the model that some toxic texts are clean, while the non-negative risk absorbs one that
+# is a little high. So the odds that the labels give are raised by this factor.
+PRIOR_MARGIN = 1.1
 
 
 class _Counts(NamedTuple):
@@ -178,8 +181,8 @@ def fit_toxicity(
     """Learn from `docs` (`doc_id`, `text`) and the `labels` (`doc_id`, `toxic`) that confirm some as toxic with a 1.
 
     No document is ever taken to be clean. `prior` is the toxic share of the corpus's different texts; by default
-    it is that of the labelled ones, so give it if they are all confirmations. Null labels are ignored, and a
-    document with both labels is confirmed.
+    it is a little above that of the labelled ones, so give it if they are all confirmations. Null labels are
+    ignored, and a document with both labels is confirmed.
 
     The fit uses uniform samples of at most `max_toxic` confirmed and `max_unlabelled` arbitrary documents, and as
     many labelled ones for the prior. In each, a group of copies or near copies counts about once, so a flood
@@ -187,17 +190,17 @@ def fit_toxicity(
     terms are collected. Without a confirmed document, every text scores 0.
     """
     drawn = thin_near_copies(_draw_samples(docs, labels, max_toxic, max_unlabelled), docs)
-    is_labelled = F.col("sample") == "labelled"
-    toxic_share, labelled_share = drawn.agg(
-        F.avg(F.when(~is_labelled, F.col("toxic").cast("int"))),
-        (F.count_if(is_labelled & F.col("toxic")) + 0.5) / (F.count_if(is_labelled) + 1),
+    is_labelled, is_toxic = F.col("sample") == "labelled", F.col("toxic")
+    toxic_share, odds = drawn.agg(
+        F.avg(F.when(~is_labelled, is_toxic.cast("int"))),
+        PRIOR_MARGIN * (F.count_if(is_labelled & is_toxic) + 0.5) / (F.count_if(is_labelled & ~is_toxic) + 0.5),
     ).first()
     if toxic_share in (None, 0, 1):
         return ToxicityModel(pa.array([], pa.string()), np.zeros((2, 0)), -np.inf)
     texts = hashed_texts(docs).join(F.broadcast(drawn.where(~is_labelled)), ["doc_id", "text_hash"])
     examples = materialize(spread(texts.select("text", "toxic").distinct(), "text", "toxic"))
     counts, toxic = _collect_counts(examples, _enriched_terms(examples, toxic_share, max_terms))
-    return _minimize_risk(counts, toxic, labelled_share if prior is None else prior, sparsity, steps)
+    return _minimize_risk(counts, toxic, odds / (1 + odds) if prior is None else prior, sparsity, steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
