@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.comparing import tuples
+from tests.comparing import large_data_paths, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, table, words_of
 from wattledger.llm.mixing import OTHERS, mix_to_targets, rake, tempered_targets
 from wattledger.llm.sampling import bounded_sample
@@ -28,12 +28,16 @@ def test_raking_meets_the_marginals_and_keeps_the_odds_ratio():
     assert tokens * rake(tokens, TWO_BY_TWO, EVEN, 60) == pytest.approx([20, 10, 10, 20], rel=1e-4)
 
 
-def test_a_budget_that_scarce_values_cannot_supply_is_lowered():
+def test_scarce_values_are_taken_whole_and_the_others_fill_the_budget():
     tokens = np.array([800.0, 100.0, 200.0, 100.0])
-    probability = rake(tokens, TWO_BY_TWO, EVEN, 1000)
-    taken = (tokens * probability).reshape(2, 2)
-    assert probability.max() <= 1 and 370 < taken.sum() <= 400
-    assert [*taken.sum(axis=0), *taken.sum(axis=1)] == pytest.approx([taken.sum() / 2] * 4, rel=1e-3)
+    assert tokens * rake(tokens, TWO_BY_TWO, EVEN, 1000) == pytest.approx([600, 100, 200, 100], rel=1e-4)
+
+
+@pytest.mark.parametrize("budget", [50, 400, 700, 1000])
+def test_the_budget_holds_where_cells_cannot_supply_the_marginals(budget):
+    tokens = np.array([500.0, 10.0, 10.0, 500.0])
+    probability = rake(tokens, TWO_BY_TWO, [np.array([3.0, 1.0]), np.array([1.0, 3.0])], budget)
+    assert tokens @ probability == pytest.approx(budget) and 0 <= probability.min() <= probability.max() <= 1
 
 
 def test_contradictory_targets_still_give_probabilities():
@@ -61,10 +65,32 @@ def test_the_sample_meets_all_three_marginals_whatever_the_partitioning(spark):
     assert tuples(again, "doc_id", "kept") == tuples(mixed, "doc_id", "kept")
 
 
-def test_tempering_pools_nulls_with_the_smallest_values(spark):
-    sizes = {"a": 100, "b": 16, "c": 5, None: 4, "d": None}
+def test_tempering_weighs_null_and_every_value_that_has_tokens(spark):
+    sizes = {"a": 100, "b": 16, "c": 9, None: 4, "d": None}
     rows = described(spark, [(1, source, None, None, size) for source, size in sizes.items()])
-    assert tempered_targets(rows, {"source": 0.5}, max_values=2) == {"source": {"a": 10, "b": 4, OTHERS: 3}}
+    assert dict(tempered_targets(rows, {"source": 0.5})["source"].collect()) == {"a": 10, "b": 4, "c": 3, OTHERS: 2}
+
+
+def test_a_thousand_equal_sources_are_kept_alike(spark):
+    rows = described(spark, [(n, f"site{n}", "en", 0, 100) for n in range(1000)])
+    mixed = mix_to_targets(rows, tempered_targets(rows, {"source": 0.5, "lang": 0.7, "topic": 0.7}))
+    assert [row.probability for row in mixed.collect()] == pytest.approx([0.7] * 1000)
+
+
+def test_raking_by_joins_gives_every_source_its_marginal_too(spark):
+    sizes = {None: 2, **{f"site{n}": (200, 450)[n % 2] for n in range(300)}}
+    cells = [(source, lang, 0, size) for source, size in sizes.items() for lang in ("en", None, "unwanted")]
+    rows = described(spark, [(n, *cell) for n, cell in enumerate(cells)])
+    targets = {**tempered_targets(rows, {"source": 0.5}), "lang": {"en": 3, OTHERS: 2, "unwanted": 0}}
+    with large_data_paths():
+        found = mix_to_targets(rows, targets, 0.3).toArrow().sort_by("doc_id").to_pandas()
+    in_memory = mix_to_targets(rows, targets, 0.3).toArrow().sort_by("doc_id").to_pandas()
+    assert list(found.probability) == pytest.approx(list(in_memory.probability), abs=1e-9)
+
+    taken, budget = found.n_tokens * found.probability, 0.3 * found.n_tokens.sum()
+    assert list(found.probability[:3]) == [1, 1, 0] and taken[found.lang == "en"].sum() == pytest.approx(0.6 * budget)
+    wanted = {f"site{n}": (budget - 4) * (2, 3)[n % 2] / 750 for n in range(300)}
+    assert dict(taken.groupby(found.source).sum()) == pytest.approx(wanted)
 
 
 @pytest.mark.parametrize(

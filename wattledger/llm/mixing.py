@@ -2,113 +2,192 @@
 
 Tokens are summed per cell, which is one value on each axis. Iterative proportional fitting (Deming and Stephan,
 1940) rakes the cells to the marginals, and a document is drawn with the probability that its cell was given.
-Only values that have a target are told apart, so the number of cells is bounded before any is counted.
+An axis may have any number of values. Cells that are measured to be few are raked in memory, and else the same
+steps run as joins.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattledger.llm.sampling import uniform_draw
+from wattledger.operators.lookups import fits_broadcast, join_short_rows
+from wattledger.partitions import hash_part
+from wattledger.scratch import materialize
 
-# For each axis, the weight wanted for each value. `OTHERS` stands for null and all unnamed values together.
-Targets = Mapping[str, Mapping[object, float]]
+# For each axis, the weight wanted for each value: a mapping, or a table with one row per `value` and its `weight`.
+# `OTHERS` stands for null and all unnamed values together.
+Targets = Mapping[str, Mapping[object, float] | DataFrame]
 OTHERS = None
-MAX_CELLS = 2_000_000
 TOLERANCE, MAX_SWEEPS = 1e-6, 300
+MAX_FACTOR = 1e100
 
 
 def _tokens() -> Column:
     return F.greatest(F.col("n_tokens"), F.lit(0))
 
 
-def _number_of(axis: str, values: Sequence) -> Column:
-    """The position of an axis's value among `values`, from 1, and 0 for all others."""
-    if not values:
-        return F.lit(0)
-    numbers = F.create_map(*(F.lit(item) for number, value in enumerate(values, start=1) for item in (value, number)))
-    return F.coalesce(F.try_element_at(numbers, F.col(axis)), F.lit(0))
-
-
-def tempered_targets(rows: DataFrame, exponents: Mapping[str, float], max_values: int = 250) -> Targets:
+def tempered_targets(rows: DataFrame, exponents: Mapping[str, float]) -> Targets:
     """Weigh each value by its `n_tokens` to the axis's exponent: 1 keeps the shares, and 0 makes them equal.
 
-    An axis's `max_values` largest values get a weight each, the first by name if they tie. All others share one.
+    Every value that has tokens gets a weight of its own, and so does null.
     """
-    total, targets = rows.agg(F.sum(_tokens())).first()[0] or 0, {}
+    targets = {}
     for axis, exponent in exponents.items():
-        sums = rows.where(F.col(axis).isNotNull()).groupBy(F.col(axis).alias("value")).agg(F.sum(_tokens()).alias("n"))
-        sizes = dict(sums.orderBy(F.desc("n"), "value").take(max_values))
-        sizes[OTHERS] = total - sum(sizes.values())
-        targets[axis] = {value: size**exponent for value, size in sizes.items() if size > 0}
+        sizes = rows.groupBy(F.col(axis).alias("value")).agg(F.sum(_tokens()).alias("n"))
+        targets[axis] = sizes.where(F.col("n") > 0).select("value", F.pow("n", F.lit(exponent)).alias("weight"))
     return targets
 
 
-def _sweep(tokens: np.ndarray, cells: np.ndarray, wanted: Sequence[np.ndarray], cap: float) -> tuple[np.ndarray, float]:
-    """Rake towards the wanted tokens, taking at most `cap` of a cell's. Return the shares taken and the worst miss."""
-    factors = np.ones(len(tokens))
+def _goals(supply: np.ndarray, weight: np.ndarray, budget: float) -> np.ndarray:
+    """Share out the budget by weight. A scarce value gives all that it has, and the others make up for it."""
+    scarce = supply == 0
+    while not scarce.all():
+        wanted = weight * (budget - supply[scarce].sum()) / weight[~scarce].sum()
+        if (wanted < supply)[~scarce].all():
+            return np.where(scarce, supply, wanted)
+        scarce |= wanted >= supply
+    return supply
 
-    def marginal(values: np.ndarray, goal: np.ndarray) -> np.ndarray:
-        return np.bincount(values, tokens * np.minimum(factors, cap), len(goal))
 
-    for _ in range(MAX_SWEEPS):
-        for values, goal in zip(cells, wanted):
-            have = marginal(values, goal)
-            factors = np.minimum(factors * np.divide(goal, have, out=np.sign(goal), where=have > 0)[values], 1e100)
-        miss = max(np.abs(marginal(values, goal) - goal).sum() / goal.sum() for values, goal in zip(cells, wanted))
-        if miss <= TOLERANCE:
-            break
-    return np.minimum(factors, cap), miss
+def _to_budget(whole: float, taken: float, rest: float, budget: float) -> tuple[float, float, float]:
+    """What makes raked cells hold the budget, even if their marginals could not all be met.
+
+    The cells of scarce values hold `whole` tokens, and `taken` of the other cells' `rest` are taken. Return the
+    probability of the former, and a slope and an offset for the probabilities of the latter.
+    """
+    wanted = min(budget - whole, rest)
+    if wanted <= 0:
+        return min(budget / whole, 1.0), 0.0, 0.0
+    if wanted <= taken:
+        return 1.0, wanted / taken, 0.0
+    offset = (wanted - taken) / (rest - taken)
+    return 1.0, 1 - offset, offset
 
 
 def rake(tokens: np.ndarray, cells: np.ndarray, weights: Sequence[np.ndarray], budget: float) -> np.ndarray:
     """The probability of each cell, given its `tokens` and, in one row of `cells` per axis, its values.
 
-    No document is drawn twice. If scarce values cannot supply their share of `budget` tokens, the budget is
-    lowered until they can. If the targets contradict each other, the marginals at which raking settles replace them.
+    No document is drawn twice. A value that cannot supply its share of `budget` tokens is taken whole, and the
+    others of its axis make up for it. If the targets contradict each other or ask too much of some cells, the
+    budget still holds, and the marginals at which raking settles replace them.
     """
     allowed = np.all([weight[values] > 0 for values, weight in zip(cells, weights)], axis=0)
     tokens = tokens * allowed
     if not tokens.any() or budget <= 0:
         return np.zeros(len(tokens))
-    present = [weight * (np.bincount(values, tokens, len(weight)) > 0) for values, weight in zip(cells, weights)]
-    free, _ = _sweep(tokens, cells, [weight / weight.sum() for weight in present], np.inf)
-    shares = [np.bincount(values, tokens * free, len(weight)) for values, weight in zip(cells, weights)]
-    while budget * free[tokens > 0].max() > 1:
-        capped, miss = _sweep(tokens, cells, [budget * share for share in shares], 1.0)
-        if miss <= 100 * TOLERANCE:
-            return capped * allowed
-        budget *= 0.95
-    return np.minimum(budget * free, 1) * allowed
+    if budget >= tokens.sum():
+        return allowed.astype(float)
+    supplies = [np.bincount(values, tokens, len(weight)) for values, weight in zip(cells, weights)]
+    goals = [_goals(supply, weight, budget) for supply, weight in zip(supplies, weights)]
+    scarce = [(goal >= supply) & (supply > 0) for goal, supply in zip(goals, supplies)]
+    whole, factors = np.any([short[values] for values, short in zip(cells, scarce)], axis=0), np.ones(len(tokens))
+    for _ in range(MAX_SWEEPS):
+        miss = 0
+        for values, goal in zip(cells, goals):
+            have = np.bincount(values, tokens * np.where(whole, 1, np.minimum(factors, 1)), len(goal))
+            step = np.divide(goal, have, out=np.sign(goal), where=have > 0)
+            factors, miss = np.minimum(factors * step[values], MAX_FACTOR), max(miss, np.abs(have - goal).sum())
+        if miss <= TOLERANCE * budget:
+            break
+    shares, rest = np.minimum(factors, 1), tokens * ~whole
+    of_whole, slope, offset = _to_budget(tokens @ whole, rest @ shares, rest.sum(), budget)
+    return np.where(whole, of_whole, slope * shares + offset) * allowed
+
+
+def _goals_by_joins(cells: DataFrame, group: str, budget: float) -> DataFrame:
+    """`_goals` for the values in the column `group`: each one's `goal`, and whether it is `scarce`."""
+    sums = F.sum("tokens").alias("supply"), F.max(f"{group}.weight").alias("weight")
+    values, level = materialize(cells.groupBy(group).agg(*sums)), 0.0
+    while True:
+        scarce = F.col("weight") * level >= F.col("supply")
+        given, weight = values.agg(F.sum(F.when(scarce, values.supply)), F.sum(F.when(~scarce, values.weight))).first()
+        if weight is None or (higher := (budget - (given or 0)) / weight) <= level:
+            goal = F.least("supply", F.col("weight") * level)
+            return values.select(group, goal.alias("goal"), scarce.alias("scarce"))
+        level = higher
+
+
+def _rake_by_joins(cells: DataFrame, groups: Sequence[str], token_share: float) -> DataFrame:
+    """`rake` for any number of cells. Only sums over all of them are collected."""
+    tokens, allowed = F.col("tokens"), F.array_min(F.array(*(f"{group}.weight" for group in groups))) > 0
+    budget, supply = cells.agg(token_share * F.sum(tokens), F.sum(F.when(allowed, tokens))).first()
+    if not supply or budget <= 0:
+        return cells.select("_cell", F.lit(0.0).alias("probability"))
+    if budget >= supply:
+        return cells.select("_cell", allowed.cast("double").alias("probability"))
+    goals = {group: _goals_by_joins(cells.where(allowed), group, budget) for group in groups}
+    raked = cells.where(allowed).withColumns({"whole": F.lit(False), "factor": F.lit(1.0)})
+    for group in groups:
+        raked = join_short_rows(raked, goals[group], [group], "part").withColumnRenamed("goal", f"{group}_goal")
+        raked = materialize(raked.withColumn("whole", F.col("whole") | F.col("scarce")).drop("scarce"))
+
+    whole, share = F.col("whole"), F.least("factor", F.lit(1.0))
+    have = F.sum(F.when(whole, tokens).otherwise(tokens * share))
+    for _ in range(MAX_SWEEPS):
+        miss = 0
+        for group in groups:
+            goal = F.max(f"{group}_goal")
+            step = F.coalesce(F.try_divide(goal, have), F.sign(goal))
+            steps = materialize(raked.groupBy(group).agg(step.alias("step"), F.abs(have - goal).alias("miss")))
+            miss = max(miss, steps.agg(F.sum("miss")).first()[0])
+            raked = join_short_rows(raked, steps.drop("miss"), [group], "part")
+            factor = F.least(F.col("factor") * F.col("step"), F.lit(MAX_FACTOR))
+            raked = materialize(raked.withColumn("factor", factor).drop("step"))
+        if miss <= TOLERANCE * budget:
+            break
+    rest = tokens * (~whole).cast("int")
+    sums = raked.agg(F.sum(tokens - rest), F.sum(rest * share), F.sum(rest)).first()
+    of_whole, slope, offset = _to_budget(*sums, budget)
+    plan = raked.select("_cell", F.when(whole, of_whole).otherwise(slope * share + offset).alias("probability"))
+    return plan.union(cells.where(~allowed).select("_cell", F.lit(0.0)))
+
+
+def _rake_in_memory(cells: DataFrame, groups: Sequence[str], token_share: float) -> DataFrame:
+    """`rake` for a table of cells that is small enough to collect."""
+    held, numbers, weights = cells.coalesce(1).sortWithinPartitions("_cell").toArrow(), [], []
+    for group in groups:
+        value, weight = held[group].combine_chunks().flatten()
+        numbers.append(value.dictionary_encode("encode").indices.to_numpy())
+        weights.append(weight.to_numpy()[np.unique(numbers[-1], return_index=True)[1]])
+    tokens = held["tokens"].to_numpy()
+    probability = rake(tokens, np.array(numbers), weights, token_share * tokens.sum())
+    return cells.sparkSession.createDataFrame(pa.table({"_cell": held["_cell"], "probability": probability}))
+
+
+def _with_group(cells: DataFrame, axis: str, weights: Mapping[object, float] | DataFrame, group: str) -> DataFrame:
+    """Add the column `group`: the `value` whose marginal a cell counts towards on an axis, and its `weight`."""
+    cells = cells.withColumn("value", F.col("_cell")[axis])
+    if not isinstance(weights, DataFrame):
+        schema = StructType().add("value", cells.schema["value"].dataType).add("weight", "double")
+        weights = cells.sparkSession.createDataFrame(zip(weights, map(float, weights.values())), schema)
+    weights = materialize(weights.select("value", F.col("weight").cast("double")))
+    others = weights.where(F.isnull("value")).agg(F.sum("weight")).first()[0] or 0.0
+    named, weight = F.when(F.col("weight").isNotNull(), F.col("value")), F.coalesce("weight", F.lit(others))
+    weighed = join_short_rows(cells, weights, ["value"], "part", "left")
+    return weighed.withColumn(group, F.struct(named.alias("value"), weight.alias("weight"))).drop("value", "weight")
 
 
 def mix_to_targets(rows: DataFrame, targets: Targets, token_share: float = 0.7, seed: int = 0) -> DataFrame:
     """Return `doc_id`, the axes, `n_tokens`, `probability` and `kept` for every row.
 
-    The kept rows are expected to meet the `targets` and to hold `token_share` of all `n_tokens`, or less where
-    `rake` says so. A value without a weight is never kept, and the weight of one that does not occur is shared
-    out. Null or negative `n_tokens` count as 0.
+    The kept rows are expected to hold `token_share` of all `n_tokens`, if values with a weight have so many, and
+    to meet the `targets` as far as `rake` can. A value without a weight is never kept, and the weight of one that
+    does not occur is shared out. Null or negative `n_tokens` count as 0.
 
     The draw depends on `doc_id` and `seed` alone, so rows that share an id, or lack one, share their draw.
     Other columns are ignored.
     """
-    named = {axis: [value for value in weights if value is not OTHERS] for axis, weights in targets.items()}
-    shape = [len(values) + 1 for values in named.values()]
-    if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"The targets allow more than {MAX_CELLS} combinations. Pool small values as OTHERS.")
-    cell = F.lit(0)
-    for axis, values in named.items():
-        cell = cell * (len(values) + 1) + _number_of(axis, values)
-    placed = rows.select("doc_id", *targets, _tokens().alias("n_tokens"), cell.alias("_cell"))
-
-    counted = placed.groupBy("_cell").agg(F.sum("n_tokens").cast("double").alias("tokens")).toArrow().sort_by("_cell")
-    tokens, cells = counted["tokens"].to_numpy(), np.array(np.unravel_index(counted["_cell"].to_numpy(), shape))
-    weights = [np.array([targets[axis].get(value, 0) for value in [OTHERS, *named[axis]]], float) for axis in targets]
-    probability = rake(tokens, cells, weights, token_share * tokens.sum())
-    plan = rows.sparkSession.createDataFrame(pa.table({"_cell": counted["_cell"], "probability": probability}))
-    drawn = placed.join(F.broadcast(plan), "_cell").drop("_cell")
-    return drawn.withColumn("kept", uniform_draw("doc_id", f"mix {seed}") < F.col("probability"))
+    placed = rows.select("doc_id", *targets, _tokens().alias("n_tokens"), F.struct(*targets).alias("_cell"))
+    cells = placed.groupBy("_cell").agg(F.sum("n_tokens").cast("double").alias("tokens"))
+    cells, groups = cells.withColumn("part", hash_part("_cell")), [f"axis_{n}" for n in range(len(targets))]
+    for group, (axis, weights) in zip(groups, targets.items()):
+        cells = _with_group(cells, axis, weights, group)
+    cells = materialize(cells)
+    plan = (_rake_in_memory if fits_broadcast(cells) else _rake_by_joins)(cells, groups, token_share)
+    drawn = join_short_rows(placed.withColumn("_part", hash_part("doc_id")), plan, ["_cell"], "_part")
+    return drawn.drop("_cell", "_part").withColumn("kept", uniform_draw("doc_id", f"mix {seed}") < F.col("probability"))
