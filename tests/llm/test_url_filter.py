@@ -1,10 +1,15 @@
 """Listed and mined URL rules. All addresses are made up."""
 
+import random
+from collections import Counter
+from itertools import combinations
+
 import pyarrow as pa
 import pytest
 
 from tests.comparing import tuples
 from tests.llm.corpus import table
+from wattledger.llm import url_filter
 from wattledger.llm.queries import URL_RULES
 from wattledger.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_url_rules
 
@@ -79,7 +84,44 @@ def test_mined_rules_judge_new_urls_unless_a_listed_rule_fits(spark, mined):
 def test_urls_with_very_many_common_tokens_are_mined_in_bounded_work(spark):
     common = "/".join(f"t{n}" for n in range(200))
     rows = [(f"http://{'bad' if n % 2 else 'good'}.net/{common}?{n}", (ALLOW, BLOCK)[n % 2]) for n in range(60)]
-    assert tuples(mine_url_rules(labelled(spark, rows), max_tokens=6), "tokens") == [(["host:bad"],), (["host:good"],)]
+    assert tuples(mine_url_rules(labelled(spark, rows)), "tokens") == [(["host:bad"],), (["host:good"],)]
+
+
+def test_the_template_of_a_large_site_does_not_hide_a_rare_decisive_token(spark):
+    site = "http://big.net/" + "/".join(f"t{n}" for n in range(12))
+    rows = [(f"{site}?{n}", ALLOW) for n in range(300)] + [(f"{site}/casino?{n}", BLOCK) for n in range(12)]
+    rows += [(f"http://other.net/?{n}", (ALLOW, BLOCK)[n % 2]) for n in range(600)]
+    rules = mine_url_rules(labelled(spark, rows))
+    found = filter_urls(pages(spark, [(1, f"{site}/casino"), (2, site)]), listed(spark, []), rules)
+    assert tuples(found, "page_id", "verdict") == [(1, BLOCK), (2, ALLOW)]
+
+
+def test_deeply_nested_paths_are_mined_whole(spark):
+    paths = {depth: "/".join(f"t{n}" for n in range(depth + 1)) for depth in range(40)}
+    rows = [(f"http://a.net/{paths[depth]}#{n}", (ALLOW, BLOCK)[depth >= 20]) for depth in paths for n in range(10)]
+    expected = sorted(([f"path:t{n}"], BLOCK, min(20 / (40 - n), 1)) for n in range(15, 40))
+    assert sorted(tuples(mine_url_rules(labelled(spark, rows)), "tokens", "verdict", "confidence")) == expected
+
+
+@pytest.mark.parametrize("by_joins", [False, True])
+def test_mined_rules_match_counting_every_subset(spark, monkeypatch, by_joins):
+    if by_joins:
+        monkeypatch.setattr(url_filter, "MAX_LISTED_SETS", 0)
+    draw, rows, counts = random.Random(0), [], Counter()
+    for n in range(400):
+        words = sorted(word for group in ("ab", "cde", "f", "g", "h") if draw.random() < 0.6 for word in group)
+        verdict = BLOCK if draw.random() < (0.9 if {"a", "c", "f"} <= set(words) else 0.15) else ALLOW
+        rows.append((f"http:///{'/'.join(words)}#{n}", verdict))
+        counts.update((body, verdict) for size in range(1, 9) for body in combinations(words, size))
+    sure = {(body, verdict): n / (counts[body, ALLOW] + counts[body, BLOCK]) for (body, verdict), n in counts.items()}
+    expected = [
+        ([f"path:{word}" for word in body], verdict, confidence, counts[body, verdict] / len(rows))
+        for (body, verdict), confidence in sure.items()
+        if counts[body, verdict] >= 10 and confidence >= 0.8
+        if all(confidence > sure.get((rest, verdict), 0) for rest in combinations(body, len(body) - 1))
+    ]
+    found = tuples(mine_url_rules(labelled(spark, rows)), "tokens", "verdict", "confidence", "support")
+    assert len(expected) >= 6 and sorted(found) == sorted(expected)
 
 
 def test_empty_tables_give_no_rules_and_no_rows(spark):

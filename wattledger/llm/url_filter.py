@@ -3,18 +3,23 @@
 Everything here is DataFrame code and Spark's FP-growth; no Python runs on the executors.
 """
 
+import math
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.sampling import bounded_sample
 from wattledger.operators.lookups import join_short_rows
-from wattledger.partitions import hash_part
+from wattledger.partitions import hash_part, spread
 from wattledger.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # The host, the path and the query of a URL.
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+# FP-growth lists every frequent set. Where there could be more than this, joins find the same rules instead.
+MAX_LISTED_SETS = 2_000_000
 
 
 def _part(group: int) -> Column:
@@ -40,24 +45,90 @@ def _no_mined_rules(spark: SparkSession) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{columns}>>")))
 
 
-def _transactions(examples: DataFrame, token_stats: DataFrame, max_tokens: int) -> DataFrame:
-    """The `items` of each example: its verdict and its most telling frequent tokens."""
+def _frequent_items(examples: DataFrame, min_count: int) -> DataFrame:
+    """The frequent tokens. Those that are in the very same `n` URLs are the `members` of one `item`.
+
+    Equal sets of URLs are recognised by their size and a 128-bit fingerprint.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "url")) for half in range(2))
+    by_token = examples.select("url", F.explode(url_tokens()).alias("token")).groupBy("token")
+    tokens = by_token.agg(F.count("*").alias("n"), F.array(*halves).alias("urls")).where(F.col("n") >= min_count)
+    items = tokens.groupBy("n", "urls").agg(F.min("token").alias("item"), F.collect_list("token").alias("members"))
+    return items.drop("urls")
+
+
+def _transactions(examples: DataFrame, items: DataFrame) -> DataFrame:
+    """The `verdict` of each example, and all its frequent `items`."""
     uses = examples.withColumns({"token": F.explode_outer(url_tokens()), "part": hash_part("url")})
-    rated = join_short_rows(uses, token_stats, ["token"], "part", "left")
-    ranked = F.sort_array(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("telling", "token"))), asc=False)
-    items = F.concat(F.array("verdict"), F.slice(ranked["token"], 1, max_tokens))
-    return rated.groupBy("url", "verdict").agg(items.alias("items")).select("items")
+    found = join_short_rows(uses, items.select("item", F.explode("members").alias("token")), ["token"], "part", "left")
+    return found.groupBy("url", "verdict").agg(F.sort_array(F.collect_set("item")).alias("items")).drop("url")
+
 
+def _rules_by_fp_growth(transactions: DataFrame, support: float, confidence: float) -> DataFrame:
+    """Every `body` of items that makes a `verdict` likely."""
+    baskets = transactions.select(F.concat(F.array("verdict"), "items").alias("items"))
+    rules = FPGrowth(minSupport=support, minConfidence=confidence).fit(baskets).associationRules.select(
+        F.sort_array("antecedent").alias("body"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
+    )
+    return rules.where(F.col("verdict").isin(ALLOW, BLOCK))
 
-def _pruned(rules: DataFrame, token_stats: DataFrame) -> DataFrame:
-    """The rules that are surer than all with one token less, each with its rarest token as `key`."""
-    simpler = rules.select(F.col("tokens").alias("rest"), "verdict", F.col("confidence").alias("without"))
-    uses = rules.withColumns({"token": F.explode("tokens"), "part": hash_part("tokens")})
-    uses = join_short_rows(uses, token_stats, ["token"], "part")
-    uses = uses.withColumn("rest", F.array_remove("tokens", F.col("token"))).join(simpler, ["rest", "verdict"], "left")
-    rarest = F.min(F.struct("n", "token"))["token"]
-    judged = uses.groupBy(*rules.columns).agg(rarest.alias("key"), F.max("without").alias("without"))
-    return judged.where(F.col("confidence") > F.coalesce("without", F.lit(0))).select("key", *rules.columns)
+
+def _with_one_less(bodies: DataFrame, simpler: DataFrame, measure: str) -> DataFrame:
+    """A row for each item of each body, with the `measure` that `simpler` has for the body `without` it, if any."""
+    rests = F.transform("body", lambda item: F.array_remove("body", item))
+    uses = bodies.withColumns({"rest": F.explode(rests), "part": hash_part("body")})
+    known = simpler.select(F.col("body").alias("rest"), "verdict", F.col(measure).alias("without"))
+    return join_short_rows(uses, known, ["rest", "verdict"], "part", "left").fillna(0, "without")
+
+
+def _rules_by_joins(transactions: DataFrame, total: int, min_count: int, confidence: float) -> DataFrame:
+    """The rules of FP-growth, less some that `_pruned` would drop. Bodies grow by one item at a time.
+
+    An item can only make a rule surer by excluding an example with the other verdict. If it excludes none from
+    a body, it excludes none from a larger one, so that body need not grow.
+    """
+    held = spread(transactions.groupBy(F.col("verdict").alias("label"), "items").count(), "items")
+    held, levels = held.withColumn("body", F.array().cast("array<string>")), []
+    later = F.filter("items", lambda item: item > F.coalesce(F.array_max("body"), F.lit("")))
+    hits = F.when(F.col("verdict") == BLOCK, F.col("blocked")).otherwise(F.col("n") - F.col("blocked"))
+    sums = F.sum("count").alias("n"), F.sum(F.col("count") * (F.col("label") == BLOCK).cast("int")).alias("blocked")
+    while True:
+        held = held.withColumn("item", F.explode(later)).withColumn("body", F.concat("body", F.array("item")))
+        counts = held.groupBy("body").agg(*sums).withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+        counts = counts.select("body", "verdict", hits.alias("hits"), (F.col("n") - hits).alias("misses"))
+        level = materialize(counts.where(F.col("hits") >= min_count))
+        if levels:
+            judged = _with_one_less(level, levels[-1], "misses").groupBy(*level.columns)
+            level = materialize(judged.agg(F.min("without").alias("least")).where("misses < least").drop("least"))
+        levels.append(level)
+        growing = level.where("misses > 0").select("body").distinct()
+        if growing.isEmpty():
+            break
+        held = join_short_rows(held.withColumn("part", hash_part("items")), growing, ["body"], "part")
+        held = spread(materialize(held.drop("item", "part")), "items", "body")
+    sure, share = F.col("hits") / (F.col("hits") + F.col("misses")), F.col("hits") / total
+    rules = reduce(DataFrame.unionByName, levels).where(sure >= confidence)
+    return rules.select("body", "verdict", sure.alias("confidence"), share.alias("support"))
+
+
+def _pruned(rules: DataFrame) -> DataFrame:
+    """The rules that are surer than all with one item less."""
+    judged = _with_one_less(rules, rules, "confidence").groupBy(*rules.columns).agg(F.max("without").alias("best"))
+    return judged.where(F.col("confidence") > F.col("best")).drop("best")
+
+
+def _spelt_out(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """A rule for each way to choose one of the members of every item, with the rarest of these `tokens` as `key`."""
+    places = [f"choice_{n}" for n in range(rules.agg(F.max(F.size("body"))).first()[0] or 1)]
+    uses = rules.withColumns({"item": F.explode("body"), "part": hash_part("body")})
+    members = F.transform("members", lambda token: F.struct("n", token.alias("token")))
+    by_rule = join_short_rows(uses, items, ["item"], "part").groupBy(*rules.columns)
+    spelt = by_rule.agg(F.collect_list(members).alias("choices"))
+    for n, place in enumerate(places):
+        spelt = spelt.withColumn(place, F.explode_outer(F.get("choices", n)))
+    chosen = F.array_compact(F.array(*places))
+    key, tokens = F.array_min(chosen)["token"], F.sort_array(chosen["token"])
+    return spelt.select(key.alias("key"), tokens.alias("tokens"), "verdict", "confidence", "support")
 
 
 def mine_url_rules(
@@ -66,34 +137,33 @@ def mine_url_rules(
     min_confidence: float = 0.8,
     min_examples: int = 10,
     max_examples: int = 200_000,
-    max_tokens: int = 10,
 ) -> DataFrame:
     """Mine rules from URLs (`url`) that have a `verdict`: combinations of `tokens` that make one verdict likely.
 
     A rule must hold for `min_support` of the examples, and for `min_examples` at least, with `min_confidence`.
     It must also be surer than every rule that has one token less. Its `key` is its rarest token.
 
-    The fit uses a uniform sample of at most `max_examples` distinct URLs, each with its `max_tokens` most telling
-    tokens, since FP-growth lists every frequent subset. Rows with a null are ignored, and a URL with both
-    verdicts is blocked. Too few examples give no rules.
+    The fit uses a uniform sample of at most `max_examples` distinct URLs, each with all its tokens. Rows with
+    a null are ignored, and a URL with both verdicts is blocked. Too few examples give no rules.
     """
     known = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     distinct = materialize(known.groupBy("url").agg(F.max("verdict").alias("verdict")))
-    examples, blocked = bounded_sample(distinct, "url", max_examples), F.avg((F.col("verdict") == BLOCK).cast("int"))
-    total, base_rate = examples.agg(F.count("*"), blocked).first()
+    examples = bounded_sample(distinct, "url", max_examples)
+    total = examples.count()
     if total < max(min_examples, 1):
         return _no_mined_rules(labelled.sparkSession)
 
     support = max(min_support, (min_examples - 0.5) / total)
-    by_token = examples.select("verdict", F.explode(url_tokens()).alias("token")).groupBy("token")
-    telling = F.abs(blocked - base_rate) * F.sqrt(F.count("*"))
-    token_stats = by_token.agg(F.count("*").alias("n"), telling.alias("telling"))
-    token_stats = materialize(token_stats.where(F.col("n") >= support * total))
-    transactions = materialize(_transactions(examples, token_stats, max_tokens))
-    rules = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(transactions).associationRules.select(
-        F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
-    )
-    return _pruned(materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK))), token_stats)
+    min_count = max(math.ceil(support * total), 1)
+    items = materialize(_frequent_items(examples, min_count))
+    transactions = materialize(_transactions(examples, items))
+    # Each frequent set is a subset of `min_count` transactions or more.
+    subsets = transactions.agg(F.sum(F.pow(F.lit(2.0), F.size("items") + 1))).first()[0]
+    if subsets / min_count <= MAX_LISTED_SETS:
+        rules = _rules_by_fp_growth(transactions, support, min_confidence)
+    else:
+        rules = _rules_by_joins(transactions, total, min_count, min_confidence)
+    return _spelt_out(materialize(_pruned(materialize(rules))), items)
 
 
 def _inverted_index(listed: DataFrame, mined: DataFrame) -> DataFrame:
