@@ -118,6 +118,19 @@ def test_topics_follow_the_subject_rather_than_the_language(spark):
     assert {topic for _, topic in found} == {0, 1}
 
 
+def test_a_language_that_the_sample_misses_is_still_split_by_subject(spark):
+    sampled = {row.id for row in bounded_sample(spark.range(400), "id", 60).collect()}
+    rare, draw, rows = sorted(set(range(400)) - sampled)[::5], random.Random(0), []
+    for n in range(400):
+        # The rare language's everyday words are those of one subject in the common language.
+        lang, everyday, subject = *(("rare", "x") if n in rare else ("common", "a")), "xy"[n // 200]
+        words = [f"{draw.choice([everyday, everyday, subject])}word{draw.randrange(12)}" for _ in range(300)]
+        rows.append((n, " ".join(words), lang))
+    found = tuples(describe_documents(documents(spark, rows), n_topics=2, max_sample=60), "doc_id", "topic")
+    assert sorted(Counter((n // 200, topic) for n, topic in found).values()) == [200, 200]
+    assert {topic for _, topic in found} == {0, 1}
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_odd_texts_get_a_topic_and_a_word_count(spark, texts):
     found = tuples(describe_documents(documents(spark, enumerate(texts))).dropna(subset="topic"), "doc_id", "n_tokens")

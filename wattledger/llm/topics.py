@@ -1,19 +1,29 @@
 """Give documents a topic, for corpora that come without one and are to be mixed by it."""
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import list_array, owners, struct_array
+from wattledger.llm.arrays import binary_array, list_array, owners, raw_bytes, run_bounds, struct_array
 from wattledger.llm.sampling import bounded_sample
 from wattledger.llm.texts import Words, per_text, split_words
-from wattledger.llm.vectors import spherical_kmeans, unit
+from wattledger.llm.vectors import norms, spherical_kmeans, unit
+from wattledger.operators.lookups import join_short_rows
+from wattledger.partitions import hash_part
+from wattledger.scratch import materialize
 
 WIDTH = 256
 # Shorter words are mostly function words, which tell nothing about a topic.
 MIN_WORD_BYTES = 5
+# Vectors are stored as integers in these units, so that their sums do not depend on the order of the rows.
+PROFILE_UNIT, POINT_UNIT = 1 << 24, 1 << 14
+# K-means ends once a step brings the points closer to their centres by less than this share.
+MIN_GAIN, MAX_STEPS = 1e-3, 12
 
 
 def _profiles(words: Words) -> np.ndarray:
@@ -24,32 +34,90 @@ def _profiles(words: Words) -> np.ndarray:
     return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1)
 
 
+def _packed(vectors: np.ndarray, kind: type) -> pa.Array:
+    values = np.rint(vectors).astype(kind)
+    return binary_array(values, np.arange(len(values) + 1) * WIDTH * values.itemsize)
+
+
+def _unpacked(vectors: pa.Array, kind: type) -> np.ndarray:
+    return raw_bytes(vectors)[0].view(kind).reshape(-1, WIDTH)
+
+
+def _means(rows: DataFrame, grouped: Callable[[pa.RecordBatch], tuple[pa.Array, np.ndarray]], kind: str) -> DataFrame:
+    """The size `n` and the `mean` vector of each `group`. `grouped` gives the groups and the vectors of a batch."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups, vectors in map(grouped, filter(len, batches)):
+            coded = groups.dictionary_encode()
+            order = np.argsort(coded.indices.to_numpy())
+            bounds = run_bounds(coded.indices.to_numpy()[order])
+            sums = np.add.reduceat(vectors[order], bounds[:-1], dtype=np.int64)
+            sums = list_array(sums.ravel(), np.arange(len(bounds)) * WIDTH)
+            yield pa.record_batch({"group": coded.dictionary, "n": np.diff(bounds), "sums": sums})
+
+    parts = rows.mapInArrow(add_up, f"group {kind}, n long, sums array<long>")
+    by_slot = parts.select("group", "n", F.posexplode("sums").alias("slot", "sum")).groupBy("group", "slot")
+    slots = by_slot.agg(F.sum("n").alias("n"), (F.sum("sum") / F.sum("n")).alias("mean"))
+    return slots.groupBy("group", "n").agg(F.sort_array(F.collect_list(F.struct("slot", "mean")))["mean"].alias("mean"))
+
+
+def _centred_points(docs: DataFrame) -> DataFrame:
+    """Each row's `n_tokens` and its `point`: the direction from its language's mean profile to its own."""
+
+    def measure(texts: pa.Array) -> pa.Array:
+        words = split_words(pc.ascii_lower(texts))
+        return struct_array(profile=_packed(PROFILE_UNIT * _profiles(words), np.int32), n_tokens=words.lengths)
+
+    def by_language(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        return batch["group"], _unpacked(batch["profile"], np.int32)
+
+    def centre(profiles: pa.Array, means: pa.Array) -> pa.Array:
+        centred = _unpacked(profiles, np.int32) - pc.list_flatten(means).to_numpy().reshape(-1, WIDTH)
+        return _packed(POINT_UNIT * unit(centred), np.int16)
+
+    about, key = per_text(measure, "profile binary, n_tokens long"), F.xxhash64("doc_id", "text")
+    measured = docs.select("doc_id", "source", "lang", key.alias("key"), about.alias("about"))
+    profiled = materialize(measured.select("doc_id", "source", "lang", "key", "about.*")).withColumns(
+        {"group": F.coalesce(F.col("lang").cast("string"), F.lit("")), "part": hash_part("key")}
+    )
+    means = materialize(_means(profiled.select("group", "profile"), by_language, "string"))
+    point = F.arrow_udf(centre, "binary")("profile", "mean").alias("point")
+    with_mean = join_short_rows(profiled, means, ["group"], "part")
+    return materialize(with_mean.select("doc_id", "source", "lang", "key", "n_tokens", point))
+
+
+def _nearest(centres: np.ndarray, points: pa.Array) -> pa.Array:
+    return pa.array((_unpacked(points, np.int16) @ centres.T).argmax(axis=1), pa.int32())
+
+
+def _by_topic(centres: np.ndarray, batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    return _nearest(centres, batch["point"]), _unpacked(batch["point"], np.int16)
+
+
+def _fit_centres(points: DataFrame, n_topics: int, max_sample: int, seed: int) -> np.ndarray:
+    """K-means on the sphere over all points, starting from the centres of a sample."""
+    sample = bounded_sample(points, "doc_id", max_sample).select("key", "point").toArrow().sort_by("key")
+    centres, closeness = np.zeros((1, WIDTH)), 0
+    if len(sample):
+        starts = unit(_unpacked(sample["point"].combine_chunks(), np.int16).astype(float))
+        centres = spherical_kmeans(starts, n_topics, np.random.default_rng(seed))
+    for _ in range(MAX_STEPS):
+        topics = sorted(_means(points.select("point"), partial(_by_topic, centres), "int").collect())
+        sums = np.array([np.multiply(topic.n, topic.mean) for topic in topics] or [np.zeros(WIDTH)])
+        centres, before, closeness = unit(sums), closeness, norms(sums).sum()
+        if closeness <= before * (1 + MIN_GAIN):
+            break
+    return centres
+
+
 def describe_documents(docs: DataFrame, n_topics: int = 8, max_sample: int = 10_000, seed: int = 0) -> DataFrame:
     """Return `doc_id`, `source`, `lang`, `topic` and `n_tokens`, its number of words, for every row's whole `text`.
 
-    Topics are k-means clusters of word frequencies, fitted on a uniform sample of at most `max_sample` rows.
-    Each language's mean is taken off first, or the clusters would merely be the languages.
+    Topics are k-means clusters of word frequencies. Each language's mean is taken off first, or the clusters would
+    merely be the languages. Means and clusters come from all rows; a uniform sample of at most `max_sample` only
+    gives the centres to start from.
     """
-    language = F.coalesce(F.col("lang").cast("string"), F.lit(""))
-
-    def profile(texts: pa.Array) -> pa.Array:
-        return list_array(_profiles(split_words(pc.ascii_lower(texts))).ravel(), np.arange(len(texts) + 1) * WIDTH)
-
-    columns = [language, per_text(profile, "array<double>"), F.xxhash64("doc_id", "text")]
-    sample = bounded_sample(docs, "doc_id", max_sample).select(columns).toDF("language", "profile", "key")
-    sample = sample.toArrow().sort_by("key")
-    points = pc.list_flatten(sample["profile"]).to_numpy().reshape(-1, WIDTH)
-    coded = sample["language"].combine_chunks().dictionary_encode()
-    languages, spoken = coded.dictionary, coded.indices.to_numpy()
-    # The last mean serves the languages that the sample lacks.
-    centres = means = np.array([*(points[spoken == n].mean(axis=0) for n in range(len(languages))), np.zeros(WIDTH)])
-    if len(points):
-        centres = spherical_kmeans(unit(points - means[spoken]), n_topics, np.random.default_rng(seed))
-
-    def describe(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        words = split_words(pc.ascii_lower(texts))
-        centred = _profiles(words) - means[pc.index_in(langs, languages).fill_null(-1).to_numpy()]
-        return struct_array(topic=(centred @ centres.T).argmax(axis=1).astype(np.int32), n_tokens=words.lengths)
-
-    about = per_text(describe, "topic int, n_tokens long", language).alias("about")
-    return docs.select("doc_id", "source", "lang", about).select("doc_id", "source", "lang", "about.*")
+    points = _centred_points(docs)
+    centres = _fit_centres(points, n_topics, max_sample, seed)
+    topic = F.arrow_udf(lambda column: _nearest(centres, column), "int")("point")
+    return points.select("doc_id", "source", "lang", topic.alias("topic"), "n_tokens")
