@@ -73,6 +73,24 @@ def test_the_traversal_reaches_every_leaf_once():
     assert np.bincount(tree.assign(points)).max() <= 10
 
 
+def test_recall_is_not_calibrated_on_the_points_that_the_tree_was_fitted_on(spark, monkeypatch):
+    samples, sample = [], Vectors.sample
+
+    def recorded(*arguments):
+        samples.append(sample(*arguments))
+        return samples[-1]
+
+    monkeypatch.setattr(Vectors, "sample", recorded)
+    vectors = clustered(400, 10, 0.5)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    found = NeighbourIndex.build(table, max_sample=400).search(table, k=5, recall=0.9).collect()
+    nearest = np.argsort(-all_cosines(vectors), axis=1)[:, :5]
+    recall = np.mean([row.vec_id in nearest[row.query_id] for row in found])
+    assert recall >= 0.9 and found[0].recall == pytest.approx(recall, abs=0.03)
+    (fitted, _), (calibrated, _) = samples
+    assert np.isin(calibrated, fitted).mean() < 0.2
+
+
 @pytest.mark.parametrize(("spread", "most_visits"), [(0.3, 0.15), (9.0, 0.8)])
 def test_the_calibrated_recall_holds_for_other_queries(spark, spread, most_visits):
     vectors = clustered(60, 50, spread)

@@ -108,9 +108,10 @@ class NeighbourIndex:
     def calibrate(self, queries: Vectors, k: int, recall: float, max_queries: int = 400) -> Calibration:
         """Widen the search until a sample of the queries finds that share of its true neighbours, with a margin.
 
-        The margin is two standard errors, so that the queries outside the sample do as well.
+        The margin is two standard errors, so that the queries outside the sample do as well. The sample is drawn
+        independently of the tree's, since the points that shaped the leaves are not typical queries.
         """
-        (query_ids, sample), width = queries.sample(max_queries), self.width
+        (query_ids, sample), width = queries.sample(max_queries, "calibration"), self.width
 
         def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in map(pa.table, batches):

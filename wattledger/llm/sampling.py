@@ -17,12 +17,15 @@ def uniform_draw(key: str, purpose: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key, F.lit(purpose)), 11) / float(1 << 53)
 
 
-def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """A uniform sample of at most `limit` rows, or all if there are no more. The rows stay where they are."""
+def bounded_sample(rows: DataFrame, key: str, limit: int, purpose: str = "sample") -> DataFrame:
+    """A uniform sample of at most `limit` rows, or all if there are no more. The rows stay where they are.
+
+    Samples for one `purpose` favour the same keys, and those for different ones are independent.
+    """
     total = rows.count()
     if total <= limit:
         return rows
-    draw, ample = uniform_draw(key, "sample"), (1.2 * limit + 100) / total
+    draw, ample = uniform_draw(key, purpose), (1.2 * limit + 100) / total
     lowest = rows.select(draw.alias("draw")).where(F.col("draw") < ample).orderBy("draw").limit(limit + 1)
     found, highest = lowest.agg(F.count("*"), F.max("draw")).first()
     return rows.where(draw < (highest if found > limit else ample))

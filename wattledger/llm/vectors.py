@@ -69,8 +69,8 @@ class Vectors(NamedTuple):
         width, count = widths.first() or (1, 0)
         return cls(rows.where(F.size("embedding") == width), count, width)
 
-    def sample(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    def sample(self, limit: int, purpose: str = "sample") -> tuple[np.ndarray, np.ndarray]:
         """Collect the ids and vectors of a uniform sample of at most `limit` rows, in the order of their ids."""
         limit = min(limit, MAX_SAMPLE_VALUES // self.width)
-        table = bounded_sample(self.rows, "id", limit).toArrow().sort_by("id")
+        table = bounded_sample(self.rows, "id", limit, purpose).toArrow().sort_by("id")
         return table["id"].to_numpy(), as_matrix(table["embedding"], self.width)
