@@ -1,6 +1,7 @@
 """The toxicity classifier, on documents that it has not seen. The insults are made up."""
 
 import random
+import string
 
 import pytest
 
@@ -41,6 +42,19 @@ def test_a_flood_of_toxic_near_copies_condemns_no_clean_document(spark):
     assert sum(predicted for _, predicted in found) >= 97
 
 
+def test_a_large_toxic_vocabulary_does_not_crowd_out_rare_insults(spark):
+    draw = random.Random(6)
+    # Random letters stand for insults, made up for the test.
+    common = ["".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(200)]
+    insults = [draw.sample(common, 40) for _ in range(200)] + [INSULTS[:1] * 3] * 12 + [[]] * 1500
+    rows = [(n, " ".join([prose(draw, 60), *words])) for n, words in enumerate(insults)]
+    known = [(n, None, int(bool(words))) for n, words in enumerate(insults)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, known))
+    unseen = [(n, " ".join([prose(draw, 60), *INSULTS[:1] * 3 * (n % 2)])) for n in range(40)]
+    found = tuples(score_toxicity(documents(spark, unseen), model), "doc_id", "predicted")
+    assert found == [(n, n % 2) for n in range(40)]
+
+
 def test_an_unseen_inflection_and_the_end_of_a_long_text_count(spark, model):
     long_text = prose(random.Random(2), 5_000)
     rows = [(1, "You Zorkbrain, you ZORKLING!"), (2, long_text), (3, f"{long_text} {' '.join(INSULTS * 20)}")]

@@ -120,8 +120,8 @@ def _minimize_risk(counts: _Counts, toxic: np.ndarray, prior: float, sparsity: f
     return ToxicityModel(counts.terms.filter(used), weights[:, used], float(parameters[-1]))
 
 
-def _enriched_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pa.Array:
-    """The terms that are most clearly commoner in the toxic examples than in the unlabelled ones."""
+def _enriched_terms(examples: DataFrame, toxic_share: float) -> pa.Array:
+    """All terms that are clearly commoner in the toxic examples than in the unlabelled ones."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -135,7 +135,7 @@ def _enriched_terms(examples: DataFrame, toxic_share: float, max_terms: int) ->
     expected = F.col("total") * toxic_share
     z = F.try_divide(F.col("hits") - expected, F.sqrt(expected * (1 - toxic_share)))
     enriched = totals.where((F.col("hits") >= MIN_TOXIC_DOCUMENTS) & (z >= MIN_ENRICHMENT_Z))
-    return pa.array([row.term for row in enriched.orderBy(z.desc(), "term").take(max_terms)], pa.string())
+    return enriched.select("term").toArrow().sort_by("term")["term"].combine_chunks()
 
 
 def _collect_counts(examples: DataFrame, terms: pa.Array) -> tuple[_Counts, np.ndarray]:
@@ -174,7 +174,6 @@ def fit_toxicity(
     prior: float | None = None,
     max_toxic: int = 3_000,
     max_unlabelled: int = 9_000,
-    max_terms: int = 1_024,
     sparsity: float = 1e-5,
     steps: int = 400,
 ) -> ToxicityModel:
@@ -186,8 +185,8 @@ def fit_toxicity(
 
     The fit uses uniform samples of at most `max_toxic` confirmed and `max_unlabelled` arbitrary documents, and as
     many labelled ones for the prior. In each, a group of copies or near copies counts about once, so a flood
-    neither shifts the prior nor makes its harmless words look toxic. Only the counts of at most `max_terms`
-    terms are collected. Without a confirmed document, every text scores 0.
+    neither shifts the prior nor makes its harmless words look toxic. Every term that is enriched in the confirmed
+    documents takes part, and only `sparsity` prunes them. Without a confirmed document, every text scores 0.
     """
     drawn = thin_near_copies(_draw_samples(docs, labels, max_toxic, max_unlabelled), docs)
     is_labelled, is_toxic = F.col("sample") == "labelled", F.col("toxic")
@@ -199,7 +198,7 @@ def fit_toxicity(
         return ToxicityModel(pa.array([], pa.string()), np.zeros((2, 0)), -np.inf)
     texts = hashed_texts(docs).join(F.broadcast(drawn.where(~is_labelled)), ["doc_id", "text_hash"])
     examples = materialize(spread(texts.select("text", "toxic").distinct(), "text", "toxic"))
-    counts, toxic = _collect_counts(examples, _enriched_terms(examples, toxic_share, max_terms))
+    counts, toxic = _collect_counts(examples, _enriched_terms(examples, toxic_share))
     return _minimize_risk(counts, toxic, odds / (1 + odds) if prior is None else prior, sparsity, steps)
 
 
