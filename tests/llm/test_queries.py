@@ -26,10 +26,19 @@ def result(spark, data_dir):
     return joined
 
 
-@pytest.mark.parametrize("query", [queries.duplicate_documents, queries.document_scores, queries.duplicate_embeddings])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.duplicate_documents,
+        queries.document_scores,
+        queries.duplicate_embeddings,
+        queries.resampled_documents,
+        queries.rule_verdicts,
+    ],
+)
 def test_matches_sql(spark, data_dir, query):
     connection = duckdb.connect()
-    for name in ("documents", "embeddings"):
+    for name in ("documents", "embeddings", "benchmark"):
         connection.read_parquet(table_path(data_dir, name)).create_view(name)
     assert_same_rows(query(spark, data_dir).toArrow(), connection.sql(sql_file(query).read_text()).to_arrow_table())
 

@@ -4,16 +4,22 @@ documents   doc_id, text, lang, source
 labels      doc_id, quality and toxic (0 or 1), for some documents
 embeddings  vec_id, embedding
 pages       page_id, url
+benchmark   text, as an example of what a model should be good at
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.byte_bpe import ByteVocabulary, encode
+from wattledger.llm.importance import HashedNgrams, ImportanceModel, resample
 from wattledger.llm.merging import vocabulary_path
 from wattledger.llm.mixing import mix_to_targets, tempered_targets
 from wattledger.llm.neighbours import NeighbourIndex
 from wattledger.llm.quality import classify_quality
+from wattledger.llm.quality_rules import BASE_RULES, apply_rules
 from wattledger.llm.stupid_backoff import backoff_scores
 from wattledger.llm.text_dedup import Resemblance, near_duplicate_texts
 from wattledger.llm.token_counts import WordTokenizer, count_tokens
@@ -21,6 +27,7 @@ from wattledger.llm.topics import describe_documents
 from wattledger.llm.toxicity import fit_toxicity, score_toxicity
 from wattledger.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_url_rules
 from wattledger.llm.vector_dedup import near_duplicate_vectors
+from wattledger.llm.whitening import Axes, Whitening, quantize
 from wattledger.scratch import materialize
 from wattledger.sources.tables import table_path
 
@@ -122,3 +129,46 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = labels.select("doc_id", F.when(unwanted, BLOCK).when(~unwanted, ALLOW).alias("verdict"))
     by_label = shown.join(verdicts, "doc_id").select("url", "verdict")
     return filter_urls(pages, listed, mine_url_rules(by_list.union(by_label))).drop("url")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, favouring those whose words are typical of the benchmark."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    model = ImportanceModel.fit(docs, target, HashedNgrams(longest=1))
+    return resample(docs, model, percent=10, min_words=20, seed=2024)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, whether the rules for prose keep it, and if not why."""
+    too_short, repetitive = (rule.is_broken() for rule in BASE_RULES)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = apply_rules(read_corpus_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, (too_short | repetitive).alias("base_failed"), "kept", "broken_rules")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each embedding and each of its first 32 whitened components, with figures that vouch for the fit.
+
+    `deviation` is the squared distance of the quantized vector from the mean, times the square of the number
+    `n` of vectors. It is exact, or null if no long can hold it.
+    """
+    points = quantize(read_corpus_table(spark, data_dir, "embeddings"), steps=64, offset=1_000_000)
+    whitening = Whitening.fit(points, components=32)
+
+    def of_its_axes(figure: Callable[[Axes], object], kind: str) -> Column:
+        figures = F.lit(json.dumps({width: figure(axes) for width, axes in whitening.axes.items()}))
+        return F.from_json(figures, f"map<string, {kind}>")[F.size("point").cast("string")]
+
+    n, sums = of_its_axes(lambda axes: axes.count, "long"), of_its_axes(lambda axes: [*axes.sums], "array<decimal(38)>")
+    gaps = F.zip_with("point", sums, lambda x, total: (x.cast("decimal(19)") * n - total).try_cast("long"))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    shares = of_its_axes(lambda axes: axes.explained.tolist(), "array<double>").alias("explained")
+    vectors = whitening.apply(points).select("vec_id", n.alias("n"), deviation.alias("deviation"), "whitened", shares)
+    return vectors.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "axis")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "axis.*",
+        F.lit(whitening.identity_error(points)).alias("identity_error"),
+    )
