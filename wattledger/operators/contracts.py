@@ -16,10 +16,9 @@ from wattledger.functions import terms
 from wattledger.functions.columns import computed_once
 from wattledger.functions.text import is_filled, trimmed
 from wattledger.layout import CONTENT_FIELDS, FIELDS, REQUIRED_FIELDS
-from wattledger.operators.lookups import join_short_rows
+from wattledger.operators.lookups import Lookup, join_short_rows
 from wattledger.operators.ordered import last_before, overall, sum_before, with_running
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.scratch import materialize
 
 # An export is processed in blocks of 2 ** ROW_BLOCK_BITS consecutive rows.
 ROW_BLOCK_BITS = 12
@@ -146,14 +145,14 @@ def drop_footer(rows: DataFrame, rules: ImportRules = DEFAULT_RULES, exports: Da
     Each task reports only the last few row numbers of each export. They tell where its footer starts, and that
     one number is joined back. A report's own filters and partial sums then run in the scan.
     """
-    filled, size = drop_blank_rows(rows), rules.footer_rows
+    filled, size = with_row_block(drop_blank_rows(rows)), rules.footer_rows
     from_end = F.row_number().over(Window.partitionBy("source_id").orderBy(F.desc("row_no")))
     last_rows = filled.select(*ROW_KEY, from_end.alias("from_end")).where(F.col("from_end") <= max(size, 1))
-    cutoffs = last_rows.groupBy("source_id").agg(F.when(F.count("*") == size, F.min("row_no")).alias("footer_from"))
-    if exports is not None:
-        cutoffs = cutoffs.join(exports, "source_id")
+    footer_from = F.when(F.count("*") == size, F.min("row_no")).alias("footer_from")
+    cutoffs = last_rows.groupBy("source_id").agg(footer_from)
+    cutoffs = Lookup.stored(cutoffs if exports is None else cutoffs.join(exports, "source_id"))
     is_contract = F.isnull("footer_from") | (F.col("row_no") < F.col("footer_from"))
-    return trim_fields(join_exports(filled, materialize(cutoffs)).where(is_contract).drop("footer_from"))
+    return trim_fields(cutoffs.join_by_part(filled, ["source_id"], "row_block").where(is_contract).drop("footer_from"))
 
 
 def count_rows(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from wattledger.scratch import materialize
+from wattledger.scratch import materialize, materialize_observed
 
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -24,10 +24,13 @@ def _row_bytes(table: DataFrame) -> Column:
     return size
 
 
+def _within_bounds(rows: int, size: int | None) -> bool:
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table on the executors, and tell whether its rows and bytes are within the bounds."""
-    rows, size = table.agg(F.count("*"), F.sum(_row_bytes(table))).first()
-    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+    return _within_bounds(*table.agg(F.count("*"), F.sum(_row_bytes(table))).first())
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -53,6 +56,22 @@ class Lookup:
             return cls(table.sparkSession.createDataFrame(held, table.schema), is_small=True)
         return cls(materialize(table), is_small=False)
 
+    @classmethod
+    def stored(cls, table: DataFrame) -> "Lookup":
+        """Keep the table in shared storage, and measure it while it is written. For one that grows with the data."""
+        stored, measured = materialize_observed(table, rows=F.count("*"), size=F.sum(_row_bytes(table)))
+        return cls(stored, _within_bounds(**measured))
+
+    def hinted(self) -> DataFrame:
+        """The table for a join on keys that few rows share, marked for broadcast if it is within the bounds."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
+    def join_by_part(self, rows: DataFrame, on: Sequence[str], part: str, how: str = "inner") -> DataFrame:
+        """Join the table to `rows`: as a broadcast within the bounds, and by `spread_join` beyond them."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return spread_join(rows, self.table, on, part, how)
+
     def subset(self, condition: Column, *columns: Column | str) -> "Lookup":
         """Some of the rows and columns, without measuring again."""
         return Lookup(self.table.where(condition).select(*columns), self.is_small)
@@ -77,6 +96,4 @@ def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], part: str,
 
 def join_short_rows(rows: DataFrame, table: DataFrame, on: Sequence[str], part: str, how: str = "inner") -> DataFrame:
     """`spread_join`, or a broadcast when the table is measured to be within the bounds."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return spread_join(rows, table, on, part, how)
+    return Lookup(table, fits_broadcast(table)).join_by_part(rows, on, part, how)
