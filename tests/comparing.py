@@ -7,11 +7,13 @@ from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.catalog import find_queries
 from wattledger.operators import contracts, lookups, set_similarity
+from wattledger.sources.stored import KeyedTable, StoredTable
 from wattledger.sources.tables import SCHEMAS, table_path
 
 
@@ -71,3 +73,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for ours, theirs in zip(_in_order(actual), _in_order(expected)):
         assert all(map(_agree, ours, theirs)), f"{ours} != {theirs}"
     assert actual.num_rows == expected.num_rows
+
+
+def seen_by_any_reader(table: KeyedTable | StoredTable, *columns: str) -> list[tuple]:
+    """The `tuples` of a table, which the plain Parquet readers of Spark and of PyArrow must find too."""
+    rows, folder = table.read(), table.folder.uri.removeprefix("file:")
+    found = table.spark.read.parquet(folder).select(*rows.columns)
+    assert_same_rows(found.toArrow(), pq.read_table(folder, columns=rows.columns))
+    assert (current := tuples(rows, *columns)) == tuples(found, *columns)
+    return current

@@ -1,14 +1,19 @@
-"""Build and read workbooks by hand, independently of the library's reader and writer."""
+"""Build and read workbooks by hand, independently of the library's reader and writer, and lay them out in folders."""
 
 import io
 import re
 import zipfile
+from collections.abc import Iterable
 from datetime import datetime, timedelta
+from itertools import chain
+from pathlib import Path
 from xml.dom.minidom import parseString
 from xml.sax.saxutils import escape, quoteattr
 
 import numpy as np
 
+from wattledger.sources.xlsx_reader import Workbook
+
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
@@ -94,3 +99,32 @@ def read_sample_sheet(content: bytes, sheet: str | None, missing: frozenset[str]
             position = (ord(first or "@") - ord("@")) * 26 + ord(last) - ord("A")
             rows[-1] += [None] * (position - len(rows[-1])) + [text]
     return names, rows
+
+
+def padded(content: bytes, part: str, before: str, padding: Iterable[bytes]) -> bytes:
+    """A workbook with pieces of XML inserted into one of its parts, without ever holding that part whole."""
+    result = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as source, zipfile.ZipFile(result, "w", zipfile.ZIP_DEFLATED) as target:
+        for name in source.namelist():
+            head, mark, tail = source.read(name).partition(before.encode())
+            with target.open(name, "w") as stream:
+                stream.writelines(chain([head], padding if name == part else [], [mark, tail]))
+    return result.getvalue()
+
+
+def land(folder: Path, files: dict[str, bytes]) -> str:
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
+def files_under(folder: Path) -> list[str]:
+    """The current files of a folder."""
+    paths = (str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file())
+    return sorted(path for path in paths if not path.startswith(("_report", "_checkpoint", "_superseded")))
+
+
+def written_rows(path: Path) -> list[list]:
+    """The cells of a workbook that the library wrote, as the library reads them."""
+    return [cells for _, cells in Workbook(path.read_bytes()).rows("Sheet1")]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
-from tests.comparing import connect, tuples
+from tests.comparing import connect, seen_by_any_reader, tuples
 from tests.samples import export, frame
 from wattledger.crosscheck import with_definitions
 from wattledger.jobs.merges import CurrentOrderLines, DealRegister, StoredChart
@@ -76,7 +76,7 @@ def test_only_a_newer_version_replaces_the_lines_of_its_path(spark, tmp_path, bo
     for _ in range(2):
         table.apply(2, late_and_emptied, rows)
 
-    assert tuples(table.read(), "file_path", "source_id", "line_no") == [
+    assert seen_by_any_reader(table.lines, "file_path", "source_id", "line_no") == [
         ("a", 1, 0), ("a", 1, 1), ("c", 3, 0), ("c", 3, 1)
     ]
     assert tuples(table.versions.read(), "file_path", "source_id") == [("a", 1), ("b", 5), ("c", 3)]
@@ -96,6 +96,7 @@ def test_the_register_counts_each_export_once(spark, tmp_path):
         register.apply(batch_no, repeated_and_late, rows)
 
     assert tuples(register.read()) == [(METER, date(2025, 2, 1), 1, 18, "", None, 6.0, day(1), 3)]
+    assert seen_by_any_reader(register.deals, "times_seen") == [(3,)]
 
 
 def test_a_late_edit_does_not_revive_a_removed_label(spark, tmp_path):
@@ -107,7 +108,7 @@ def test_a_late_edit_does_not_revive_a_removed_label(spark, tmp_path):
     chart.apply(
         2, frame(spark, "chart_edits", [(3, day(1), "P", "a", "10", False), (4, day(1), "P", "d", None, False)])
     )
-    assert tuples(chart.read()) == [("P", "B", "20", 2), ("P", "C", "3", None), ("P", "D", "nan", 4)]
+    assert seen_by_any_reader(chart.index) == [("P", "B", "20", 2), ("P", "C", "3", None), ("P", "D", "nan", 4)]
 
 
 def test_late_rows_move_the_footer_and_a_restart_doubles_nothing(spark, tmp_path, book, feed):
@@ -115,7 +116,7 @@ def test_late_rows_move_the_footer_and_a_restart_doubles_nothing(spark, tmp_path
     live = LiveOrderLines(spark, f"{tmp_path}/live", book)
 
     def product_lines() -> list[tuple]:
-        return tuples(live.read().where("line_no = 0"), "row_no", "line_pos", "client")
+        return seen_by_any_reader(live.lines, "row_no", "line_pos", "client")[::2]
 
     live.follow(feed("contract_rows", rows[1:4])).awaitTermination()
     assert product_lines() == [(18, 1, "A"), (19, 3, "B"), (20, 5, "")]
@@ -128,13 +129,14 @@ def test_late_rows_move_the_footer_and_a_restart_doubles_nothing(spark, tmp_path
 
 def test_an_export_that_arrives_in_order_has_only_its_end_rewritten(spark, tmp_path, book, as_if_large):
     rows = export(1, [{"client": client} for client in "AAB" * 13 + "C   CA    ADD"])
-    live = LiveOrderLines(spark, str(tmp_path), book)
+    live = LiveOrderLines(spark, str(tmp_path), book, partitions=200)
     for batch_no, batch in enumerate([rows[:47], rows[47:]]):
         live.apply(frame(spark, "contract_rows", batch), batch_no)
 
     expected = tuples(order_lines(keep_contracts(frame(spark, "contract_rows", rows)), book))
     assert tuples(live.read()) == expected
-    assert spark.read.parquet(f"{tmp_path}/lines/rows-*").count() < 1.5 * len(expected)
+    ever_written = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("lines/**/*.parquet"))
+    assert ever_written < 1.5 * len(expected)
 
 
 def test_appending_to_a_long_export_reads_only_its_last_blocks(spark, tmp_path, book, monkeypatch):
@@ -160,7 +162,7 @@ def test_a_stop_between_sink_and_checkpoint_counts_no_row_twice(spark, tmp_path,
     with stopping_after_write(table):
         catch_up(1)
     catch_up(2)
-    assert tuples(table.read()) == [("31", 2, 20.0, 10.0)]
+    assert seen_by_any_reader(table) == [("31", 2, 20.0, 10.0)]
 
 
 def test_a_late_delivery_updates_its_week_and_a_repeat_does_not(spark, tmp_path, feed):
@@ -168,7 +170,7 @@ def test_a_late_delivery_updates_its_week_and_a_repeat_does_not(spark, tmp_path,
     for batch in ([notice(1, "a", 6, 7), notice(2, "b", 27)], [notice(1, "a", 6, 7), notice(3, "c", 12, 31)]):
         query = keep_current(monitors.delivery_weeks(feed("export_log", batch)), table, f"{tmp_path}/checkpoint")
         query.awaitTermination()
-    assert tuples(table.read()) == [
+    assert seen_by_any_reader(table) == [
         (date(2025, 1, 6), "nord", 2, 1, 19 * 86_400), (date(2025, 1, 27), "nord", 1, 0, 86_400)
     ]
     assert "rocksdb" in query.lastProgress.json
@@ -182,7 +184,7 @@ def test_an_export_is_matched_when_its_other_side_arrives(spark, tmp_path, feed)
         rows = feed("contract_rows", export(rows_of, [{}, {}]))
         log = feed("export_log", [notice(notice_of, "a", 1)] * 2)
         keep_current(monitors.delivery_matches(rows, log), table, f"{tmp_path}/checkpoint").awaitTermination()
-        return tuples(table.read(), "source_id", "state", "row_count")
+        return seen_by_any_reader(table, "source_id", "state", "row_count")
 
     assert catch_up(rows_of=1, notice_of=2) == [(1, "no_log", 2), (2, "no_rows", 0)]
     assert catch_up(rows_of=2, notice_of=1) == [(1, "matched", 2), (2, "matched", 2)]

@@ -8,14 +8,14 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.comparing import tuples
+from tests.comparing import seen_by_any_reader, tuples
 from wattledger import scratch
 from wattledger.errors import UnusableInputError
-from wattledger.sources import folders, stored
+from wattledger.sources import folders
 from wattledger.sources.archive import archive_id, restore
 from wattledger.sources.folders import Folder, deal_files, list_files, write_files
-from wattledger.sources.published import publish
-from wattledger.sources.stored import KeyedTable
+from wattledger.sources.published import OutputFolder, publish
+from wattledger.sources.stored import KeyedTable, StoredTable
 
 
 def test_any_reader_sees_a_published_table_once_after_a_failed_run_and_a_rerun(spark, tmp_path):
@@ -41,14 +41,13 @@ def test_a_folder_that_no_run_wrote_is_not_replaced(spark, tmp_path):
 
 
 @pytest.mark.parametrize("spread", [False, True])
-def test_batches_replace_their_keys_through_replays_and_compaction(spark, tmp_path, monkeypatch, spread):
-    monkeypatch.setattr(stored, "PARTS_PER_FOLD", 2)
-    table = KeyedTable(spark, str(tmp_path), ["key"], spread_by=F.col("value") % 2 if spread else None)
+def test_any_reader_sees_each_current_row_once_through_replays(spark, tmp_path, as_if_large, spread):
+    table = KeyedTable(spark, str(tmp_path), ["key"], F.col("value") % 2 if spread else None, partitions=3)
 
     def apply(batch_no: int, rows: list[tuple], cleared: str = "") -> list[tuple]:
         keys = spark.createDataFrame(zip(cleared), "key string")
         table.upsert(batch_no, spark.createDataFrame(rows, "key string, value int"), keys)
-        return tuples(table.read())
+        return seen_by_any_reader(table)
 
     apply(1, [("a", 1), ("a", 2), ("b", 3), ("c", 4)])
     assert apply(2, [("a", 5)], cleared="bz") == [("a", 5), ("c", 4)]
@@ -57,9 +56,58 @@ def test_batches_replace_their_keys_through_replays_and_compaction(spark, tmp_pa
     assert apply(4, [("b", 8)], cleared="c") == [("a", 6), ("a", 7), ("b", 8)]
     assert apply(5, [], cleared="a") == [("b", 8)]
     assert apply(6, [("d", 9)]) == [("b", 8), ("d", 9)]
-    # Batches 5 and 6 are folded on their own, and must go on hiding the older rows of key "a".
-    assert apply(7, [("d", 10)]) == [("b", 8), ("d", 10)]
-    assert len(list(tmp_path.glob("rows-*"))) - len(table.superseded()) == 3
+    assert apply(7, [("d", 10)]) == apply(8, []) == [("b", 8), ("d", 10)]
+    assert apply(9, [], cleared="bd") == []
+
+
+def numbered(spark, keys: range, value: str):
+    return spark.range(keys.start, keys.stop).withColumn("value", F.lit(value))
+
+
+def test_a_batch_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"], partitions=8).upsert(0, numbered(spark, range(100), "old"))
+    before = set(tmp_path.glob("key_hash*/*.parquet"))
+    reopened = KeyedTable(spark, str(tmp_path), ["id"], partitions=5)
+    reopened.upsert(1, numbered(spark, range(7, 8), "new"))
+    assert len({file.parent for file in before ^ set(tmp_path.glob("key_hash*/*.parquet"))}) == 1 < len(before)
+    assert seen_by_any_reader(reopened) == [(n, "new" if n == 7 else "old") for n in range(100)]
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2, 4])
+def test_a_stop_between_any_two_renames_doubles_nothing_and_is_finished_by_a_rerun(spark, tmp_path, renames):
+    def counted(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    def stopping_rename(*arguments) -> None:
+        if len(done) == renames:
+            raise InterruptedError
+        rename(*arguments)
+        done.append(arguments)
+        if len(done) == renames:
+            raise InterruptedError
+
+    def apply(batch_no: int) -> KeyedTable:
+        table = KeyedTable(spark, str(tmp_path), ["id"], partitions=3)
+        table.merge(batch_no, spark.range(20).withColumn("n", F.lit(1).cast("long")), counted)
+        return table
+
+    apply(0)
+    rename, done = OutputFolder.rename, []
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(OutputFolder, "rename", stopping_rename)
+        apply(1)
+    meanwhile = pq.read_table(tmp_path)["id"].to_pylist()
+    assert len(meanwhile) == len(set(meanwhile))
+    assert seen_by_any_reader(apply(1)) == [(n, 2) for n in range(20)]
+
+
+def test_a_growing_table_takes_each_batch_once_and_no_foreign_folder(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/ids")
+    for batch_no, count in [(0, 2), (0, 9), (3, 0), (4, 1), (2, 9)]:
+        table.append(batch_no, spark.range(count))
+    assert seen_by_any_reader(table) == [(0,), (0,), (1,)]
+    with pytest.raises(UnusableInputError, match="already exists"):
+        KeyedTable(spark, str(tmp_path), ["id"])
 
 
 def test_a_lost_task_is_retried_and_leaves_no_torn_file(spark, tmp_path):
@@ -86,11 +134,12 @@ def test_archived_uploads_keep_every_name_that_cannot_leave_their_folder(spark):
 
 
 def test_a_listing_leaves_out_only_the_librarys_own_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "_ENTRIES_AT_ONCE", 2)
+    monkeypatch.setattr(folders, "ENTRIES_AT_ONCE", 2)
     uploads = [".c.xlsx", "_mars.xlsx", "_nord/a/b/c/_d", "_report/kept.XLSX", *(f"flat/{n}" for n in range(7))]
     folder = Folder(f"file:{tmp_path}")
     for path in [*uploads, "_report/uploads/_SUCCESS", "x/_checkpoint/0", f"_staging-{'0' * 32}/.1.partial"]:
         folder.write(path, b"")
+    folder.write(f"_superseded/workbooks-{'0' * 32}/a_transforme.xlsx", b"")
     assert tuples(list_files(spark, folder), "path") == list(zip(uploads))
 
 

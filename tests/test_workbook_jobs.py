@@ -5,6 +5,7 @@ import os
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,16 +13,18 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.comparing import tuples
 from tests.samples import FOOTER, WORKED_EXPORT, sheet, worked_lines
-from tests.spreadsheets import rows_xml, workbook
+from tests.spreadsheets import files_under, land, padded, rows_xml, workbook, written_rows
 from wattledger.cli import main
 from wattledger.errors import MissingColumnsError, UnusableInputError
 from wattledger.jobs import queries, salvage, uploads, workbook_import
 from wattledger.jobs.charts import read_chart_workbook
 from wattledger.layout import FIELDS, IMPORT_COLUMNS, IMPORT_HEADERS
 from wattledger.operators.contracts import keep_contracts
+from wattledger.sources import outbox as delivering
 from wattledger.sources.folders import Folder
-from wattledger.sources.xlsx_reader import Workbook
-from wattledger.streaming.inbox import Inbox, report_table, watch_inbox
+from wattledger.sources.outbox import Outbox
+from wattledger.sources.stored import StoredTable
+from wattledger.streaming.inbox import report_table, watch_inbox
 
 HEADER = list(IMPORT_HEADERS.values())
 
@@ -30,22 +33,6 @@ def upload(rows: list[dict], name: str = "Import ERP", fields=FIELDS) -> bytes:
     return workbook({name: rows_xml(sheet(rows, fields))})
 
 
-def land(folder: Path, files: dict[str, bytes]) -> str:
-    for path, content in files.items():
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(content)
-    return str(folder)
-
-
-def files_under(folder: Path) -> list[str]:
-    paths = (str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file())
-    return sorted(path for path in paths if not path.startswith(("_report", "_checkpoint")))
-
-
-def written_rows(path: Path) -> list[list]:
-    return [cells for _, cells in Workbook(path.read_bytes()).rows("Sheet1")]
-
-
 @pytest.fixture
 def chart(tmp_path) -> str:
     cells = [
@@ -92,6 +79,70 @@ def test_a_folder_is_imported_and_a_rerun_mends_its_output(spark, tmp_path, char
         workbook_import.read_import_workbooks(worked, Folder.at(spark, outbox)).count()
 
 
+def named_by_report(spark, outbox: Path) -> list[str]:
+    paths = tuples(spark.read.parquet(f"{outbox}/_report/uploads").select("output_path").dropna())
+    return [path.removeprefix(f"file:{outbox}/") for (path,) in paths]
+
+
+@pytest.mark.parametrize("output", ["out", "in"])
+def test_after_a_rerun_the_workbooks_are_exactly_those_of_the_report(spark, tmp_path, chart, output):
+    inbox, outbox = tmp_path / "in", tmp_path / output
+
+    def run() -> list[str]:
+        workbook_import.import_workbooks(spark, str(inbox), chart, str(outbox), "Import ERP")
+        return [path for path in files_under(outbox) if path.endswith("_transforme.xlsx")]
+
+    land(inbox, dict.fromkeys(["broken.xlsx", "changed.xlsx", "same.xlsx", "withdrawn.xlsx"], upload(WORKED_EXPORT)))
+    _, changed, same, _ = run()
+    land(inbox, {"broken.xlsx": b"a;b", "changed.xlsx": upload(FOOTER)})
+    (inbox / "withdrawn.xlsx").rename(tmp_path / "withdrawn.xlsx")
+
+    assert run() == named_by_report(spark, outbox) == [changed, same]
+    assert written_rows(outbox / changed) == [HEADER]
+    retired = sorted(path.name for path in (outbox / "_superseded").rglob("*.xlsx") if path.is_file())
+    assert retired == [f"{stem}_transforme.xlsx" for stem in ("broken", "changed", "withdrawn")]
+
+
+def test_a_run_on_one_workbook_leaves_the_results_of_others(spark, tmp_path, chart):
+    def run(source: str, output: str) -> list[tuple]:
+        source, output = f"{tmp_path}/{source}", f"{tmp_path}/out/{output}"
+        return tuples(workbook_import.import_workbooks(spark, source, chart, output, "Import ERP"), "status")
+
+    land(tmp_path, {"nord/a.xlsx": upload(WORKED_EXPORT), "sud/a.xlsx": upload(FOOTER)})
+    assert run("nord/a.xlsx", "nord.xlsx") == run("sud/a.xlsx", "sud.xlsx") == [("ok",)]
+    land(tmp_path, {"sud/a.xlsx": b""})
+    assert run("sud/a.xlsx", "sud.xlsx") == [("empty_file",)]
+    assert files_under(tmp_path / "out") == named_by_report(spark, tmp_path / "out") == ["nord.xlsx"]
+
+
+def test_a_failed_job_changes_no_workbook_and_a_stopped_one_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    def deliver(names: str, cell: str) -> dict[str, str]:
+        targets = spark.createDataFrame(zip(names, names), "source_id string, path string")
+        lines = targets.selectExpr("source_id", "1L AS line_pos", "1 AS line_count", f"{cell} AS n")
+        Outbox(Folder.at(spark, tmp_path)).deliver(lines, targets, {"n": "N"})
+        return current()
+
+    def current() -> dict[str, str]:
+        return {path: written_rows(tmp_path / path)[1][0] for path in files_under(tmp_path)}
+
+    def failing_at(last: str, step):
+        def run(delivery, path: str, content) -> None:
+            step(delivery, path, content)
+            assert path != last, "stopped by the test"
+
+        return run
+
+    assert deliver("abcd", "'first'") == dict.fromkeys("abcd", "first")
+    land(tmp_path, {"d": workbook({"Sheet1": rows_xml([["N"], ["edited by hand"]])})})
+    before = current()
+    for step in ("draft", "place"):
+        with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped by the test"):
+            patch.setattr(delivering._Delivery, step, failing_at("e", getattr(delivering._Delivery, step)))
+            deliver("e", "'second'")
+        assert current() == (before if step == "draft" else {"d": "edited by hand", "e": "second"})
+    assert deliver("af", "'third'") == {"a": "third", "d": "edited by hand", "f": "third"}
+
+
 def test_no_upload_is_lost_for_its_name(spark, tmp_path, chart):
     names = sorted(["a.xlsx", "_mars.xlsx", "_nord/b.xlsx", ".c.xlsx", "x" * 250 + ".xlsx"])
     inbox = land(tmp_path / "in", dict.fromkeys(names, upload(WORKED_EXPORT)))
@@ -175,7 +226,7 @@ def test_an_export_too_long_for_a_sheet_is_refused_alone(spark, tmp_path, book):
     targets = spark.createDataFrame([(1, "1.xlsx"), (2, "2.xlsx"), (3, "3.xlsx")], "source_id long, path string")
     contracts = keep_contracts(samples.frame(spark, "contract_rows", rows))
     outcomes = workbook_import.write_import_workbooks(
-        contracts, book, targets, Folder.at(spark, tmp_path), max_lines=10
+        contracts, book, targets, Outbox(Folder.at(spark, tmp_path)), max_lines=10
     )
     assert tuples(outcomes) == [
         (1, "too_large", None, 12, None, None),
@@ -195,6 +246,26 @@ def test_rejected_uploads_are_copied_to_quarantine(spark, tmp_path):
     assert files_under(tmp_path / "in") == sorted(files)
 
 
+def test_an_upload_that_exhausts_its_decoder_gets_a_status_and_the_others_keep_theirs(spark, tmp_path):
+    good, megabyte = upload(WORKED_EXPORT), b" " * (1 << 20)
+    files = {
+        "good.xlsx": good,
+        "padded.xlsx": padded(good, "xl/workbook.xml", "<sheets>", [b"<a/>" * 250_000, *[megabyte] * 300]),
+        "endless tag.xlsx": padded(good, "xl/workbook.xml", "<sheets>", [b'<a b="', *[megabyte] * 80, b'"/>']),
+        "film.mp4": megabyte * 20,
+        "vide.xlsx": b"",
+    }
+    verdicts = uploads.quarantine_uploads(spark, land(tmp_path / "in", files), f"{tmp_path}/out")
+    assert tuples(verdicts.select("source_id", "status", F.col("detail").contains("exhausts"))) == [
+        ("endless tag.xlsx", "unreadable", True),
+        ("film.mp4", "unreadable", False),
+        ("good.xlsx", "ok", None),
+        ("padded.xlsx", "ok", None),
+        ("vide.xlsx", "empty_file", False),
+    ]
+    assert (tmp_path / "out/unreadable/film.mp4").read_bytes() == files["film.mp4"]
+
+
 def test_rejected_uploads_are_salvaged_from_their_first_usable_header(spark, tmp_path):
     header = [" ÉNERGIE", "type", "Gestionnaire", "previsionnel  commision", "Prévisionnel commision"]
     body = [["Gaz", None, None, "10,5", "99"], [], ["Gaz", None, None, "n.c."], *[["Total"]] * 4]
@@ -248,23 +319,27 @@ def test_every_upload_gets_a_json_receipt(spark, tmp_path):
 def test_the_inbox_stream_resumes_without_redoing_uploads(spark, tmp_path, chart, aliases):
     inbox, outbox = tmp_path / "in", tmp_path / "out"
 
-    def catch_up(**options) -> None:
-        watch_inbox(spark, str(inbox), chart, str(outbox), aliases=aliases, **options).awaitTermination()
+    def catch_up(**options) -> int:
+        """Run the stream, and tell how many uploads were new to it."""
+        stream = watch_inbox(spark, str(inbox), chart, str(outbox), aliases=aliases, **options)
+        stream.awaitTermination()
+        return sum(batch.stateOperators[0].numRowsUpdated for batch in stream.recentProgress)
 
     land(inbox, {"1/Relevé [1] 50%.xlsx": upload(WORKED_EXPORT), "2/vide.xlsx": b""})
-    catch_up()
+    assert catch_up() == 2
     (first,) = files_under(outbox)
     written_at = (outbox / first).stat().st_mtime_ns
 
     land(inbox, {"3/ancien.xlsx": upload(WORKED_EXPORT), "4/vide.xlsx": b"", "5/texte.xlsx": b"a;b"})
     os.utime(inbox / "3/ancien.xlsx", (1e9, 1e9))
-    catch_up(files_per_batch=2)
+    assert catch_up(files_per_batch=2) == 3
 
     land(inbox, {"6/neuf.xlsx": upload(FOOTER)})
     catch_up(checkpoint=f"{tmp_path}/new checkpoint")
 
     assert (outbox / first).stat().st_mtime_ns == written_at
-    report = report_table(spark, Folder.at(spark, outbox)).read()
+    report = spark.read.parquet(f"{outbox}/_report/arrivals")
+    assert pq.read_table(outbox / "_report/arrivals").num_rows == 6
     assert tuples(report, "source_id", "status", "line_count") == [
         ("1/Relevé [1] 50%.xlsx", "ok", 12),
         ("2/vide.xlsx", "empty_file", None),
@@ -280,23 +355,33 @@ def test_a_polling_stream_answers_empty_and_hidden_files_that_land_alone(spark,
     report = report_table(spark, Folder.at(spark, tmp_path / "out"))
     files = {".c.xlsx": upload(WORKED_EXPORT), "_nord/_b.xlsx": upload(WORKED_EXPORT), "vide.xlsx": b""}
     stream = watch_inbox(spark, str(inbox), chart, f"{tmp_path}/out", every="1 second")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("*/*"))
     try:
         for batch_no, (path, content) in enumerate(files.items()):
             Folder.at(spark, tmp_path).write(f"in/{path}", content)
             deadline = time.monotonic() + 120
             while not report.has_batch(batch_no):
                 assert not stream.awaitTermination(0.2) and time.monotonic() < deadline
+        stream.processAllAvailable()
+        assert not stream.awaitTermination(3)
     finally:
         stream.stop()
     assert tuples(report.read(), "source_id", "line_count") == list(zip(files, [12, 12, None]))
-
-
-def test_ten_polls_leave_no_scratch_and_idle_ones_write_nothing(spark, tmp_path, book):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    inbox, outbox = Folder.at(spark, land(tmp_path / "in", {"0.xlsx": b""})), Folder.at(spark, tmp_path / "out")
-    service, before = Inbox(inbox, outbox, book, "Import ERP", files_per_batch=10), set(shared.glob("*/*"))
-    for poll in range(10):
-        inbox.write(f"{poll // 4}.xlsx", upload(FOOTER))
-        service.catch_up(spark)
-    assert set(shared.glob("*/*")) == before
-    assert report_table(spark, outbox).next_batch_no() == report_table(spark, outbox).read().count() == 3
+    # Batches leave no scratch behind, and idle polls start none.
+    assert set(shared.glob("*/*")) == scratch
+    assert report.next_batch_no() == 3 and len(list(tmp_path.glob("out/_checkpoint/commits/[0-9]*"))) <= 4
+
+
+def test_a_stream_stopped_after_reporting_a_batch_answers_only_the_later_uploads(spark, tmp_path, chart, monkeypatch):
+    def append_and_stop(*arguments) -> None:
+        append(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    inbox, append = land(tmp_path / "in", {"a.xlsx": upload(WORKED_EXPORT)}), StoredTable.append
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped by the test"):
+        patch.setattr(StoredTable, "append", append_and_stop)
+        watch_inbox(spark, inbox, chart, f"{tmp_path}/out").awaitTermination()
+    watch_inbox(spark, land(tmp_path / "in", {"b.xlsx": b""}), chart, f"{tmp_path}/out").awaitTermination()
+    report = spark.read.parquet(f"{tmp_path}/out/_report/arrivals")
+    assert tuples(report, "source_id", "status", "batch_no") == [("a.xlsx", "ok", 0), ("b.xlsx", "empty_file", 1)]

@@ -13,3 +13,7 @@ class MissingColumnsError(UnusableInputError):
     def __init__(self, what: str, columns: Sequence[str]):
         super().__init__(f"{what} lacks required columns: {', '.join(columns)}")
         self.columns = tuple(columns)
+
+
+class StorageError(RuntimeError):
+    """The storage failed while a file was read. That says nothing about the file, so its task is tried again."""

@@ -15,6 +15,8 @@ from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import materialize, scratch_scope
 from wattledger.sources.stored import KeyedTable, StoredTable
 
+CHART_PARTITIONS = 4
+
 
 def in_batches(rows: DataFrame, order: Column, count: int) -> Iterator[tuple[int, DataFrame]]:
     """Cut a backlog into `count` numbered batches that each span an equal range of a numeric `order`."""
@@ -24,11 +26,11 @@ def in_batches(rows: DataFrame, order: Column, count: int) -> Iterator[tuple[int
 
 
 class CurrentOrderLines:
-    """The order lines of the newest export of each `file_path`."""
+    """The order lines of the newest export of each `file_path`, as the Parquet table `<location>/lines`."""
 
-    def __init__(self, spark: SparkSession, location: str, book: AccountBook):
+    def __init__(self, spark: SparkSession, location: str, book: AccountBook, partitions: int | None = None):
         self.book = book
-        self.lines = KeyedTable(spark, f"{location}/lines", ["file_path"], spread_by=row_block())
+        self.lines = KeyedTable(spark, f"{location}/lines", ["file_path"], row_block(), partitions)
         self.versions = KeyedTable(spark, f"{location}/versions", ["file_path"])
 
     def apply(self, batch_no: int, log: DataFrame, rows: DataFrame) -> None:
@@ -66,11 +68,13 @@ def _latest_deal_state(sightings: DataFrame) -> DataFrame:
 
 
 class DealRegister:
-    """The latest known state of every deal, with when it was first seen and how often."""
+    """The latest known state of every deal, with when it was first seen and how often, in `<location>/deals`."""
 
-    def __init__(self, spark: SparkSession, location: str, rules: ImportRules = DEFAULT_RULES):
+    def __init__(
+        self, spark: SparkSession, location: str, rules: ImportRules = DEFAULT_RULES, partitions: int | None = None
+    ):
         self.rules = rules
-        self.deals = KeyedTable(spark, f"{location}/deals", terms.DEAL)
+        self.deals = KeyedTable(spark, f"{location}/deals", terms.DEAL, partitions=partitions)
         self.merged_exports = StoredTable(spark, f"{location}/exports")
 
     def apply(self, batch_no: int, log: DataFrame, rows: DataFrame) -> None:
@@ -102,19 +106,33 @@ class DealRegister:
 
 
 class StoredChart:
-    """A chart index under a feed of edits. Removals are remembered, so a late edit cannot undo them."""
+    """A chart index under a feed of edits, as the Parquet table `<location>/index`.
+
+    A second table remembers each label's deciding edit, removals included, so that a late edit cannot undo one.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.states = KeyedTable(spark, location, CHART_KEY)
+        self.index = KeyedTable(spark, f"{location}/index", CHART_KEY, partitions=CHART_PARTITIONS)
+        self.states = KeyedTable(spark, f"{location}/states", CHART_KEY, partitions=CHART_PARTITIONS)
 
     def start_from(self, index: DataFrame) -> None:
         """Store the unedited index as batch 0."""
-        self.states.upsert(0, initial_states(index))
+        self._merge(0, initial_states(index))
 
     def apply(self, batch_no: int, edits: DataFrame) -> None:
         """Apply a batch of additions, renumberings and removals."""
-        self.states.merge(batch_no, edit_states(edits), latest_states)
+        self._merge(batch_no, edit_states(edits))
+
+    def _merge(self, batch_no: int, changes: DataFrame) -> None:
+        # The index is written last: after a stop in between, it is derived from the same states again.
+        if self.index.has_batch(batch_no):
+            return
+        with scratch_scope(changes.sparkSession):
+            changes = materialize(changes)
+            self.states.merge(batch_no, changes, latest_states)
+            decided = self.states.read().join(changes, CHART_KEY, "left_semi")
+            self.index.upsert(batch_no, live_labels(decided), cleared=decided)
 
     def read(self) -> DataFrame:
         """The stored index, with the `edit_id` that decided each edited label."""
-        return live_labels(self.states.read())
+        return self.index.read()

@@ -15,12 +15,13 @@ from wattledger.operators.lines import order_lines
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import materialize, scratch_scope
 from wattledger.sources.folders import REPORT, Folder, fitting_name, split_location
-from wattledger.sources.published import publish
-from wattledger.sources.workbooks import MAX_SHEET_LINES, file_verdicts, scan_sheets, sheet_grid, write_sheets
+from wattledger.sources.outbox import Outbox
+from wattledger.sources.published import publish, read_published
+from wattledger.sources.workbooks import MAX_SHEET_LINES, file_verdicts, scan_sheets, sheet_grid
 
 
 def write_import_workbooks(
-    contracts: DataFrame, book: AccountBook, targets: DataFrame, outbox: Folder, max_lines: int = MAX_SHEET_LINES
+    contracts: DataFrame, book: AccountBook, targets: DataFrame, outbox: Outbox, max_lines: int = MAX_SHEET_LINES
 ) -> DataFrame:
     """Write the order lines of each export in `targets` (`source_id`, `path`) as a workbook.
 
@@ -30,32 +31,34 @@ def write_import_workbooks(
     sized = contracts.withColumn("line_count", F.col("contract_count") * LINES_PER_CONTRACT)
     # An export that will be refused needs no lines beyond those that tell its size.
     sized = sized.where((F.col("line_count") <= max_lines) | (F.col("contract_no") == 1))
-    with outbox.staged() as folder:
-        outcomes = write_sheets(order_lines(sized, book, "line_count"), targets, IMPORT_HEADERS, folder, max_lines)
-        return materialize(outcomes).select(
-            "source_id",
-            F.when(F.col("written"), "written").otherwise("too_large").alias("status"),
-            F.concat(F.lit(f"{outbox.uri}/"), "path").alias("output_path"),
-            "line_count",
-            "header",
-            F.col("control_total").alias("price_total"),
-        )
+    return outbox.deliver(order_lines(sized, book, "line_count"), targets, IMPORT_HEADERS, max_lines).select(
+        "source_id",
+        F.when(F.col("written"), "written").otherwise("too_large").alias("status"),
+        F.concat(F.lit(f"{outbox.folder.uri}/"), "path").alias("output_path"),
+        "line_count",
+        "header",
+        F.col("control_total").alias("price_total"),
+    )
 
 
-def read_import_workbooks(written: DataFrame, outbox: Folder) -> DataFrame:
-    """The lines in the workbook at each row's `output_path`, after that row's other columns. A lost one is an error."""
+def import_cells() -> list[Column]:
+    """The `cells` of a row of an import workbook as the 13 columns of an order line."""
 
     def cell(position: int, name: str) -> Column:
         text = F.get("cells", position)
-        return (text.cast("double") if name == "unit_price" else or_blank(text)).alias(name)
+        return (text.try_cast("double") if name == "unit_price" else or_blank(text)).alias(name)
+
+    return [cell(position, name) for position, name in enumerate(IMPORT_COLUMNS)]
 
+
+def read_import_workbooks(written: DataFrame, outbox: Folder) -> DataFrame:
+    """The lines in the workbook at each row's `output_path`, after that row's other columns. A lost one is an error."""
     identity = F.struct(*written.drop("output_path").columns).alias("source_id")
     files = written.dropna(subset="output_path").select(identity, outbox.relative("output_path"))
     failure = F.format_string("The workbook of %s cannot be read back: %s", F.to_json("source_id"), "fault_detail")
     is_line = F.when(F.isnull("fault"), F.col("row_no") > 1).otherwise(F.raise_error(failure))
     lines = scan_sheets(files, sheet=None, folder=outbox, missing=()).where(is_line)
-    cells = (cell(position, name) for position, name in enumerate(IMPORT_COLUMNS))
-    return lines.select("source_id.*", (F.col("row_no") - 1).alias("line_pos"), *cells)
+    return lines.select("source_id.*", (F.col("row_no") - 1).alias("line_pos"), *import_cells())
 
 
 def _file_name() -> Column:
@@ -92,7 +95,7 @@ def _place_beside(files: DataFrame, folder: Folder) -> DataFrame:
     return materialize(inputs.groupBy(*files.columns).agg(first_free.alias("output_path")))
 
 
-def transform_uploads(files: DataFrame, inbox: Folder, outbox: Folder, book: AccountBook, sheet: str) -> DataFrame:
+def transform_uploads(files: DataFrame, inbox: Folder, outbox: Outbox, book: AccountBook, sheet: str) -> DataFrame:
     """Write the import workbook of each acceptable file (`source_id`, `path`, `output_path`).
 
     Returns the `judge_uploads` verdict of every file, with the `output_path`, `line_count` and
@@ -131,20 +134,31 @@ def import_workbooks(
     `sheet` defaults to the working copy. `output` is a folder, or for a single workbook may be the
     .xlsx file to write; without it, each result is written beside its input. A rejected export is
     reported with its reason and stops no other. The report is the table `_report/uploads` in the output folder.
+
+    Afterwards the folder's import workbooks are exactly those that its report names: one whose upload is now
+    rejected, or gone, has moved to `_superseded`. A run on a single workbook changes only what concerns that one.
     """
     with scratch_scope(spark):
         inbox, files = find_uploads(spark, source, output or source)
         book = load_book(spark, chart, aliases, rules)
         outbox = Folder.at(spark, output) if output else inbox
         is_single_workbook = inbox != Folder.at(spark, source)
+        is_own = F.col("source_id") == split_location(spark, source)[1] if is_single_workbook else F.lit(True)
+        replaced = is_own
         if outbox == inbox:
             files = _place_beside(files, inbox)
         elif outbox == Folder.at(spark, source):
             raise UnusableInputError(f"The result would overwrite {source}")
         elif is_single_workbook and outbox.uri.lower().endswith(".xlsx"):
+            # Uploads of one name may come from different folders, so here it is the named file that is replaced.
+            is_own = F.coalesce(F.col("output_path") == outbox.uri, is_own)
             outbox, name = split_location(spark, output)
-            files = files.withColumn("output_path", F.lit(name))
+            files, replaced = files.withColumn("output_path", F.lit(name)), F.col("path") == name
         else:
             files = files.withColumn("output_path", own_folder_path())
-        report = transform_uploads(files, inbox, outbox, book, sheet or rules.working_sheet)
-        return publish(report, f"{outbox.uri}/{REPORT}", "uploads")
+        report = transform_uploads(files, inbox, Outbox(outbox, replaced), book, sheet or rules.working_sheet)
+        reports = f"{outbox.uri}/{REPORT}"
+        if is_single_workbook and (earlier := read_published(spark, reports, "uploads")) is not None:
+            others = report.limit(0).unionByName(earlier, allowMissingColumns=True).where(~is_own)
+            report = report.unionByName(others.join(report, "output_path", "left_anti"))
+        return publish(report, reports, "uploads").where(is_own)

@@ -25,8 +25,8 @@ def archive_id(path: str = "source_id") -> Column:
     return F.split_part(path, F.lit("/"), F.lit(2)).cast("long")
 
 
-def restore(archive: DataFrame, id_column: str = "source_id") -> str:
-    """Write each row's `content` to a new scratch folder, and return that folder."""
-    folder = Folder(scratch_folder(archive.sparkSession))
+def restore(archive: DataFrame, id_column: str = "source_id", into: str | None = None) -> str:
+    """Write each row's `content` to a folder, by default a new one in scratch space, and return that folder."""
+    folder = Folder.at(archive.sparkSession, into or scratch_folder(archive.sparkSession))
     write_files(archive.withColumn("path", restored_path(id_column)), folder)
     return folder.uri

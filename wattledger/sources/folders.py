@@ -4,16 +4,19 @@ Spark's own file index holds every path in one JVM, and hides empty files and na
 An inbox may have millions of uploads, and every one needs an answer, so listing is a Spark job here.
 """
 
+import io
 import math
 import os
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import batched
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,18 +24,50 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.errors import StorageError
 from wattledger.partitions import spread, task_count
 from wattledger.scratch import materialize, qualified
+from wattledger.sources.published import SUPERSEDED
 
-REPORT, CHECKPOINT = "_report", "_checkpoint"
+REPORT, CHECKPOINT, RETIRED = "_report", "_checkpoint", f"{SUPERSEDED}/workbooks"
 MAX_NAME_BYTES = 255
 # A task opens files of about this size together, where each counts for `OPENING_BYTES` more.
 TASK_BYTES, OPENING_BYTES = 16 << 20, 4 << 10
+# No more of a file than this is fetched at once.
+FETCHED_BYTES = 16 << 20
 
 _SHARED_OUT_LEVELS = 2
-_ENTRIES_AT_ONCE = 10_000
-# What this library leaves in the folders that it writes to. None of it is named like a workbook.
-_OWN_FILES = rf"(?s)(\A|/)({REPORT}|{CHECKPOINT}|_staging-\p{{XDigit}}{{32}})/(?!.*\.(?i:xls.)\z)"
+ENTRIES_AT_ONCE = 10_000
+# What this library leaves in the folders that it writes to. Only the retired workbooks are named like workbooks.
+OWN_FILES = (
+    rf"(?s)(\A|/)(({REPORT}|{CHECKPOINT}|_staging-[0-9a-f]{{32}})/(?!.*\.(?i:xls.)(?!.))|{RETIRED}-[0-9a-f]{{32}}/)"
+)
+
+
+class _FileByRanges(io.RawIOBase):
+    """A stored file of which only the ranges that are read get fetched."""
+
+    def __init__(self, stored: pa.NativeFile):
+        self._stored, self._size, self._position = stored, stored.size(), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = min(max((0, self._position, self._size)[whence] + offset, 0), self._size)
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        start = self._position
+        if (size := self.seek(self._size if size < 0 else start + size) - start) > FETCHED_BYTES:
+            raise MemoryError("its table of contents is too long")
+        try:
+            return self._stored.read_at(size, start)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+    def close(self) -> None:
+        self._stored.close()
 
 
 @dataclass(frozen=True)
@@ -55,9 +90,11 @@ class Folder:
             return fs.LocalFileSystem(), root
         return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(root)}")
 
-    def _locate(self, *path: str) -> tuple[fs.FileSystem, str]:
+    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        if posixpath.isabs(path) or ".." in path.split("/"):
+            raise ValueError(f"{path!r} lies outside {self.uri}")
         filesystem, root = self._opened
-        return filesystem, posixpath.join(root, *path)
+        return filesystem, posixpath.join(root, path)
 
     def relative(self, uri: str) -> Column:
         """The `path` in this folder of a column of full locations."""
@@ -77,46 +114,57 @@ class Folder:
         filesystem, location = self._locate(path)
         return filesystem.get_file_info(location).is_file
 
-    def _children(self, path: str) -> Iterator[tuple[str, int | None]]:
+    def _children(self, path: str, wanted: Callable[[str], bool]) -> Iterator[tuple[str, int | None]]:
         filesystem, location = self._locate(path)
         if filesystem.type_name != "local":
             found = filesystem.get_file_info(fs.FileSelector(location, allow_not_found=True))
-            yield from ((info.base_name, info.size) for info in found)
+            children = ((posixpath.join(path, info.base_name), info.size) for info in found)
+            yield from ((child, size) for child, size in children if wanted(child))
             return
         # PyArrow reads a whole directory before it returns any of it. A file may vanish while this one is read.
         with suppress(FileNotFoundError), os.scandir(location.encode()) as found:
             for entry in found:
-                with suppress(FileNotFoundError):
-                    yield entry.name.decode(errors="replace"), None if entry.is_dir() else entry.stat().st_size
+                if wanted(child := posixpath.join(path, entry.name.decode(errors="replace"))):
+                    with suppress(FileNotFoundError):
+                        yield child, None if entry.is_dir() else entry.stat().st_size
 
-    def entries(self, path: str = "", recursive: bool = False) -> Iterator[dict]:
-        """Yield the `path` and `size` (None for a folder) of what lies in `path`, one directory at a time."""
-        for name, size in self._children(path):
-            yield {"path": posixpath.join(path, name), "size": size}
+    def entries(self, path: str = "", recursive: bool = False, wanted: Callable[[str], bool] = bool) -> Iterator[dict]:
+        """Yield the `path` and `size` (None for a folder) of what lies in `path`, one directory at a time.
+
+        Of what lies directly in it, only the `wanted` paths are looked at.
+        """
+        for child, size in self._children(path, wanted):
+            yield {"path": child, "size": size}
             if recursive and size is None:
-                yield from self.entries(posixpath.join(path, name), recursive)
+                yield from self.entries(child, recursive)
 
-    def read(self, path: str) -> bytes:
-        """The content of a file."""
+    def open(self, path: str) -> BinaryIO:
+        """A file for reading. A small one is fetched at once, and a large one is never held whole."""
         filesystem, location = self._locate(path)
-        with filesystem.open_input_stream(location, compression=None) as stream:
-            return stream.read()
+        stored = filesystem.open_input_file(location)
+        if stored.size() > FETCHED_BYTES:
+            return _FileByRanges(stored)
+        with stored:
+            return io.BytesIO(stored.read())
 
-    def write(self, path: str, content: bytes) -> None:
+    def write(self, path: str, content: bytes | BinaryIO) -> None:
         """Create or replace a file in one step, so that a retried or lost task leaves no torn file."""
-        if posixpath.isabs(path) or ".." in path.split("/"):
-            raise ValueError(f"{path!r} lies outside {self.uri}")
-        filesystem, target = self._locate(path)
-        _, draft = self._locate(self.staging, f".{uuid.uuid4().hex}.partial")
-        for parent in {posixpath.dirname(draft), posixpath.dirname(target)}:
-            filesystem.create_dir(parent)
-        with filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        if filesystem.type_name == "hdfs" and self.exists(path):
+        draft = posixpath.join(self.staging, f".{uuid.uuid4().hex}.partial")
+        (filesystem, _), (_, location) = self._locate(path), self._locate(draft)
+        filesystem.create_dir(posixpath.dirname(location))
+        with filesystem.open_output_stream(location, compression=None) as stream:
+            shutil.copyfileobj(io.BytesIO(content) if isinstance(content, bytes) else content, stream, FETCHED_BYTES)
+        self.move(draft, path)
+
+    def move(self, path: str, new_path: str) -> None:
+        """Give a file another path, in place of any file that is there."""
+        (filesystem, origin), (_, target) = self._locate(path), self._locate(new_path)
+        filesystem.create_dir(posixpath.dirname(target))
+        if filesystem.type_name == "hdfs" and self.exists(new_path):
             # HDFS cannot rename onto an existing file. There, a copy cut short is mended by the retry.
-            filesystem.copy_file(draft, target)
+            filesystem.copy_file(origin, target)
         else:
-            filesystem.move(draft, target)
+            filesystem.move(origin, target)
 
     @contextmanager
     def staged(self) -> Iterator["Folder"]:
@@ -161,13 +209,13 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
             yield batch.drop_null()
             folders = batch["path"].filter(batch["size"].is_null()).to_pylist()
             found = (entry for path in folders for entry in folder.entries(path, recursive))
-            yield from (pa.RecordBatch.from_pylist(some, batch.schema) for some in batched(found, _ENTRIES_AT_ONCE))
+            yield from (pa.RecordBatch.from_pylist(some, batch.schema) for some in batched(found, ENTRIES_AT_ONCE))
 
     entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(None).cast("long").alias("size"))
     for _ in range(_SHARED_OUT_LEVELS):
         entries = spread(entries.mapInArrow(partial(open_folders, recursive=False), entries.schema), "path")
     files = entries.mapInArrow(partial(open_folders, recursive=True), entries.schema).dropna()
-    return materialize(files.where(~F.col("path").rlike(_OWN_FILES))).withColumn("source_id", F.col("path"))
+    return materialize(files.where(~F.col("path").rlike(OWN_FILES))).withColumn("source_id", F.col("path"))
 
 
 def deal_files(files: DataFrame) -> DataFrame:
@@ -178,7 +226,7 @@ def deal_files(files: DataFrame) -> DataFrame:
     return files.repartition(max(min(tasks, count), 1))
 
 
-def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
+def for_each(rows: DataFrame, action: Callable[..., None]) -> None:
     """Call `action` on the values of each row. Unlike `foreach`, this uses the Arrow workers already running."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,11 +241,15 @@ def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
 def write_files(files: DataFrame, folder: Folder) -> None:
     """Write each row's `content` at its `path`."""
     with folder.staged() as target:
-        _for_each(files.select("path", "content"), target.write)
+        for_each(files.select("path", "content"), target.write)
 
 
 def copy_files(files: DataFrame, origin: Folder, destination: Folder) -> None:
     """Copy each row's `path` in one folder to its `new_path` in another."""
     with destination.staged() as target:
-        copies = deal_files(files).select("path", "new_path")
-        _for_each(copies, lambda path, new_path: target.write(new_path, origin.read(path)))
+
+        def copy(path: str, new_path: str) -> None:
+            with origin.open(path) as content:
+                target.write(new_path, content)
+
+        for_each(deal_files(files).select("path", "new_path"), copy)

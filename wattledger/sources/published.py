@@ -6,7 +6,7 @@ complete run, or for the moment between two renames none, but never a part of on
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.errors import UnusableInputError
 from wattledger.scratch import hadoop_path
@@ -15,27 +15,68 @@ from wattledger.scratch import hadoop_path
 OWNER_MARK, DRAFTS, SUPERSEDED = "_WATTLEDGER", "_drafts", "_superseded"
 
 
+class OutputFolder:
+    """A folder of results as Spark's own file system sees it. Nothing in it is ever deleted."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._filesystem, self._root = hadoop_path(spark, location)
+        self.uri = self._root.toString()
+
+    def _at(self, path: str):
+        return self._root.suffix(f"/{path}")
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        return self._filesystem.exists(self._at(path))
+
+    def names(self, path: str = "") -> list[str]:
+        """What lies in a folder; nothing if there is no such folder."""
+        found = self._filesystem.listStatus(self._at(path)) if self.exists(path) else []
+        return [entry.getPath().getName() for entry in found]
+
+    def require_own(self, path: str) -> None:
+        """Fail if `path` holds anything that a reader would see, unless this library has marked it as its own."""
+        if not self.exists(f"{path}/{OWNER_MARK}") and any(name[0] not in "_." for name in self.names(path)):
+            raise UnusableInputError(f"{self.uri}/{path} already exists, and is not the result of an earlier run")
+
+    def mark(self, path: str) -> None:
+        """Mark a folder as this library's own."""
+        self._filesystem.createNewFile(self._at(f"{path}/{OWNER_MARK}"))
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder, unless it is there."""
+        self._filesystem.mkdirs(self._at(path))
+
+    def draft(self, rows: DataFrame, file_format: str = "parquet", partition_by: str | None = None) -> str:
+        """Write rows where no reader looks, and return that path."""
+        path = f"{DRAFTS}/{uuid.uuid4().hex}"
+        rows.write.save(f"{self.uri}/{path}", file_format, partitionBy=partition_by)
+        return path
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Move a folder in one step. What was at `new_path` is kept in `SUPERSEDED`."""
+        target = self._at(new_path)
+        if self._filesystem.exists(target):
+            self.rename(new_path, f"{SUPERSEDED}/{new_path}-{uuid.uuid4().hex}")
+        self._filesystem.mkdirs(target.getParent())
+        if not self._filesystem.rename(self._at(path), target):
+            raise OSError(f"Could not rename {self.uri}/{path} to {target}")
+
+
 def publish(rows: DataFrame, output: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Make `rows` the table `<output>/<name>`, and return it as stored.
 
     The table of an earlier run is kept in `<output>/_superseded`. A folder that no run wrote is never touched.
     """
-    spark, run = rows.sparkSession, f"{name}-{uuid.uuid4().hex}"
-    filesystem, table = hadoop_path(spark, f"{output}/{name}")
-
-    def at(*path: str):
-        return hadoop_path(spark, "/".join([str(output), *path]))[1]
-
-    def rename(origin, target) -> None:
-        filesystem.mkdirs(target.getParent())
-        if not filesystem.rename(origin, target):
-            raise OSError(f"Could not rename {origin} to {target}")
-
-    if filesystem.exists(table) and not filesystem.exists(at(name, OWNER_MARK)):
-        raise UnusableInputError(f"{table} already exists, and is not the result of an earlier run")
-    rows.write.save(at(DRAFTS, run).toString(), file_format)
-    filesystem.createNewFile(at(DRAFTS, run, OWNER_MARK))
-    if filesystem.exists(table):
-        rename(table, at(SUPERSEDED, run))
-    rename(at(DRAFTS, run), table)
-    return spark.read.load(table.toString(), file_format, rows.schema)
+    folder = OutputFolder(rows.sparkSession, output)
+    folder.require_own(name)
+    draft = folder.draft(rows, file_format)
+    folder.mark(draft)
+    folder.rename(draft, name)
+    return rows.sparkSession.read.load(f"{folder.uri}/{name}", file_format, rows.schema)
+
+
+def read_published(spark: SparkSession, output: str, name: str) -> DataFrame | None:
+    """The Parquet table that the last run published under that name, if any did."""
+    folder = OutputFolder(spark, output)
+    return spark.read.parquet(f"{folder.uri}/{name}") if folder.exists(f"{name}/{OWNER_MARK}") else None

@@ -1,124 +1,130 @@
-"""Tables that merges and streams grow batch by batch, and that a stop or a replay cannot corrupt.
+"""Tables that merges and streams change batch by batch, as ordinary partitioned Parquet.
 
-Every write goes to a new folder of files, a part, and counts only once a small manifest that names
-it is in place. Nothing is overwritten or deleted, so a reader always sees one complete version.
+Spark, PyArrow or any other reader that is pointed at such a folder finds each current row once, and needs nothing
+from this library. Partitions are written under a hidden name and then renamed into place, so a stop leaves no half
+partition and a replayed batch is recognised. A table takes one writer at a time.
 """
 
-import json
-import re
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wattledger.operators.lookups import join_short_rows
-from wattledger.scratch import materialize, scratch_scope
-from wattledger.sources.folders import Folder
+from wattledger.partitions import task_count
+from wattledger.scratch import materialize, materialize_observed, scratch_scope
+from wattledger.sources.published import OutputFolder
 
-# This many parts of one generation are folded into one of the next. That keeps the parts few, and
-# rewrites a row only once each time the number of batches grows by this factor.
-PARTS_PER_FOLD = 8
+PARTITIONS_PER_TASK = 2
 
-_PART_NAME = re.compile("rows-[0-9a-f]{32}")
-_NO_BATCH = -1
+_BATCH, _HASH, _APPLIED = "batch_no", "key_hash_mod_", "_applied"
 
 
-class StoredTable:
-    """A Parquet table with one writer at a time. For a result that is written whole, see `published`."""
+class _BatchedTable:
+    """A table that takes each numbered batch once. Batch numbers start at 0 or more and must increase."""
+
+    _batches_in = ""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.folder = Folder.at(spark, location)
-        self._manifests = Folder(f"{self.folder.uri}/_manifests")
-
-    def exists(self) -> bool:
-        """Whether a write has completed."""
-        return self._version() > 0
+        self.folder = OutputFolder(spark, location)
+        self.folder.require_own("")
 
     def next_batch_no(self) -> int:
         """The lowest batch number that the table still accepts."""
-        return self._manifest()["batch_no"] + 1
+        names = (name.partition("=") for name in self.folder.names(self._batches_in))
+        return max((int(number) for column, _, number in names if column == _BATCH), default=-1) + 1
 
     def has_batch(self, batch_no: int) -> bool:
-        """Whether this batch is already in the table. Batch numbers start at 0 or more and must increase."""
+        """Whether this batch is already in the table."""
         return batch_no < self.next_batch_no()
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
+    def exists(self) -> bool:
+        """Whether a batch has been written."""
+        return self.next_batch_no() > 0
+
+    def _accept(self, draft: str, batch_no: int) -> None:
+        self.folder.mark("")
+        self.folder.rename(draft, f"{self._batches_in}/{_BATCH}={batch_no}")
+
+    def _partitioned_rows(self) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"No table has been written at {self.folder.uri}")
-        manifest = self._manifest()
-        return self._rows_of(list(manifest["parts"]), manifest)
+        return self.spark.read.parquet(self.folder.uri)
+
+
+class StoredTable(_BatchedTable):
+    """A table that only grows, with a partition `batch_no=N` for each batch."""
 
     def append(self, batch_no: int, rows: DataFrame) -> None:
         """Add a batch of rows, unless it is already there."""
         if not self.has_batch(batch_no):
-            self._fold_small_parts()
-            self._commit(rows, batch_no, kept=self._manifest()["parts"])
-
-    def superseded(self) -> list[str]:
-        """The parts of older versions and unfinished writes, for a retention job to clear between runs."""
-        parts = {entry["path"] for entry in self.folder.entries() if _PART_NAME.fullmatch(entry["path"])}
-        return [f"{self.folder.uri}/{part}" for part in sorted(parts.difference(self._manifest()["parts"]))]
-
-    def _version(self) -> int:
-        names = (entry["path"].removesuffix(".json") for entry in self._manifests.entries())
-        return max(map(int, filter(str.isdigit, names)), default=0)
-
-    def _manifest(self) -> dict:
-        """The latest manifest. Its `parts` maps each current part, oldest first, to its generation."""
-        if version := self._version():
-            return json.loads(self._manifests.read(f"{version}.json"))
-        return {"batch_no": _NO_BATCH, "parts": {}}
-
-    def _rows_of(self, parts: list[str], manifest: dict) -> DataFrame:
-        locations = [f"{self.folder.uri}/{part}" for part in parts]
-        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*locations)
-
-    def _commit(self, rows: DataFrame, batch_no: int, kept: dict[str, int], generation: int = 0) -> None:
-        part = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder.uri}/{part}")
-        manifest = {"batch_no": batch_no, "parts": {**kept, part: generation}, "schema": rows.schema.jsonValue()}
-        self._manifests.write(f"{self._version() + 1}.json", json.dumps(manifest).encode())
-
-    def _fold_small_parts(self) -> None:
-        manifest = self._manifest()
-        parts = list(manifest["parts"].items())
-        older, newest = dict(parts[:-PARTS_PER_FOLD]), dict(parts[-PARTS_PER_FOLD:])
-        generations = set(newest.values())
-        if len(newest) == PARTS_PER_FOLD and len(generations) == 1:
-            self._commit(self._rows_of(list(newest), manifest), manifest["batch_no"], older, generations.pop() + 1)
-            self._fold_small_parts()
-
-
-class KeyedTable(StoredTable):
-    """A stored table in which a batch replaces all rows of the keys that it touches.
-
-    A batch writes only its own rows, and reading hides the older rows of its keys, which must not be
-    null. Where one key may have very many rows, give a `spread_by` column that splits them.
+            self._accept(self.folder.draft(rows), batch_no)
+
+    def read(self) -> DataFrame:
+        """The rows so far. Later batches do not change the returned DataFrame."""
+        return self._partitioned_rows().drop(_BATCH)
+
+
+class KeyedTable(_BatchedTable):
+    """A table in which a batch replaces all rows of the keys that it touches. Keys must not be null.
+
+    Rows are partitioned by a hash of their key, as in `key_hash_mod_16=3`, and a batch reads and rewrites only
+    the partitions of its own keys. That is Spark's dynamic partition overwrite, except that the old partitions
+    are kept in `_superseded`, and that a stop midway is finished from the new ones rather than computed again.
+
+    A new table gets `partitions` partitions, by default a few per task, and keeps that number for good. Give
+    many more than a batch has keys. Where one key may have very many rows, give a `spread_by` column that splits them.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str], spread_by: Column | None = None):
+    _batches_in = _APPLIED
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str],
+        spread_by: Column | None = None,
+        partitions: int | None = None,
+    ):
         super().__init__(spark, location)
-        self.key = list(key)
-        self.spread_by = spread_by
+        self.key, self.spread_by = list(key), spread_by
+        names = self.folder.names() + self.folder.names(self._last_accepted())
+        stored = (name.partition("=")[0] for name in names if name.startswith(_HASH))
+        self._column = next(stored, f"{_HASH}{partitions or PARTITIONS_PER_TASK * task_count(spark)}")
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
-        return super().read().where(~F.col("_cleared")).drop("_batch_no", "_cleared")
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether this batch is already in the table. For the writer: it first finishes one that a stop cut short."""
+        self._move_in()
+        return super().has_batch(batch_no)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only the partitions of the keys in `near`. Use them before the next batch is applied."""
+        rows = self._partitioned_rows()
+        if near is not None:
+            rows = rows.where(F.col(self._column).isin(near.agg(F.collect_set(self._partition())).first()[0]))
+        return rows.drop(self._column)
 
     def upsert(self, batch_no: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace the rows of the keys in `rows`, unless this batch is already there.
 
         The keys in `cleared` lose their old rows even when `rows` has none for them.
         """
-        batch = _stamped(rows, batch_no)
+        if self.has_batch(batch_no):
+            return
+        changes = rows.withColumn("_is_row", F.lit(True))
         if cleared is not None:
-            markers = _stamped(cleared.select(*self.key), batch_no, cleared=True)
-            batch = batch.unionByName(markers, allowMissingColumns=True)
-        self.append(batch_no, batch)
+            changes = changes.unionByName(cleared.select(*self.key), allowMissingColumns=True)
+        with scratch_scope(self.spark):
+            changes, seen = materialize_observed(changes, touched=F.collect_set(self._partition()))
+            current, touched = changes.where("_is_row").drop("_is_row"), list(seen["touched"])
+            if self.exists():
+                stored = self._partitioned_rows().where(F.col(self._column).isin(touched))
+                current = current.unionByName(self._without(stored, changes).select(*rows.columns))
+            else:
+                touched.append(0)
+            self._accept(self._draft(current, touched), batch_no)
+        self._move_in()
 
     def merge(self, batch_no: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Insert the new keys of `changes` and update the known ones, in a table of one row per key.
@@ -130,21 +136,38 @@ class KeyedTable(StoredTable):
         with scratch_scope(self.spark):
             if self.exists():
                 changes = materialize(combine(changes))
-                changes = changes.unionByName(self.read().join(changes, self.key, "left_semi"))
+                changes = changes.unionByName(self.read(near=changes).join(changes, self.key, "left_semi"))
             self.upsert(batch_no, combine(changes))
 
-    def _rows_of(self, parts: list[str], manifest: dict) -> DataFrame:
-        rows = super()._rows_of(parts, manifest)
-        if len(parts) == 1:
-            return rows
-        changed = super()._rows_of(parts[1:], manifest).groupBy(*self.key).agg(F.max("_batch_no").alias("_newest"))
-        if self.spread_by is None:
-            dated = rows.join(changed, self.key, "left")
-        else:
-            sliced = rows.withColumn("_slice", F.hash(self.spread_by))
-            dated = join_short_rows(sliced, changed, self.key, "_slice", "left")
-        return dated.where(F.col("_batch_no") == F.coalesce("_newest", "_batch_no")).select(*rows.columns)
-
+    def _partition(self) -> Column:
+        # As text, a key hashes alike whether a batch has it as int or as bigint.
+        key = (F.col(name).cast("string") for name in self.key)
+        return F.pmod(F.xxhash64(*key), F.lit(int(self._column.removeprefix(_HASH)))).cast("int")
 
-def _stamped(rows: DataFrame, batch_no: int, cleared: bool = False) -> DataFrame:
-    return rows.withColumns({"_batch_no": F.lit(batch_no).cast("long"), "_cleared": F.lit(cleared)})
+    def _without(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        keys = changes.select(*self.key).distinct()
+        if self.spread_by is None:
+            return stored.join(keys, self.key, "left_anti")
+        return join_short_rows(stored.withColumn("_slice", F.hash(self.spread_by)), keys, self.key, "_slice", "anti")
+
+    def _draft(self, rows: DataFrame, touched: list[int]) -> str:
+        """Write the next version of the `touched` partitions. One that has no rows left is an empty folder."""
+        placed = rows.withColumn(self._column, self._partition()).hint("rebalance", self._column)
+        draft = self.folder.draft(placed, partition_by=self._column)
+        emptied = {f"{self._column}={partition}" for partition in touched}.difference(self.folder.names(draft))
+        for name in emptied:
+            if name.endswith("=0"):
+                # Partition 0 always has a file, so that readers find the columns of a table without rows.
+                rows.limit(0).write.parquet(f"{self.folder.uri}/{draft}/{name}")
+            else:
+                self.folder.make_folder(f"{draft}/{name}")
+        return draft
+
+    def _last_accepted(self) -> str:
+        return f"{_APPLIED}/{_BATCH}={self.next_batch_no() - 1}"
+
+    def _move_in(self) -> None:
+        accepted = self._last_accepted()
+        for name in self.folder.names(accepted):
+            if name.startswith(_HASH):
+                self.folder.rename(f"{accepted}/{name}", name)

@@ -4,9 +4,13 @@ A workbook is one compressed stream, so one task decodes it, or joins its pieces
 that work: a sheet has at most 1,048,576 rows.
 """
 
-from collections.abc import Collection, Iterator
+import hashlib
+import io
+from collections.abc import Callable, Collection, Iterator
+from contextlib import AbstractContextManager, nullcontext
 from itertools import chain, groupby, islice
 from operator import itemgetter
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattledger.errors import StorageError
 from wattledger.partitions import spread
 from wattledger.sources.folders import Folder, deal_files
-from wattledger.sources.xlsx_reader import MAX_CELL_LENGTH, MAX_COLUMNS, MAX_ROWS, Workbook
+from wattledger.sources.xlsx_reader import DECODER_BYTES, MAX_ROWS, Workbook
 from wattledger.sources.xlsx_writer import deflate, header_xml, pack_workbook, rows_xml
 
 # Texts that stand for "no value" in an export.
@@ -42,6 +47,7 @@ _PIECE = pa.schema([("piece", pa.binary()), ("piece_lines", pa.int64()), ("piece
 _WRITTEN = pa.schema(
     [
         ("path", pa.string()),
+        ("digest", pa.string()),
         ("written", pa.bool_()),
         ("line_count", pa.int64()),
         ("control_total", pa.float64()),
@@ -57,8 +63,7 @@ def _row_batches(book: Workbook, sheet: str, missing: Collection[str], last_row:
     """Read a whole sheet, and yield its rows up to `last_row` in batches of bounded size."""
     rows, size, previous = [], 0, 0
     for filled_row, filled_cells in book.rows(sheet, missing):
-        if (length := sum(map(len, filter(None, filled_cells)))) > MAX_COLUMNS * MAX_CELL_LENGTH:
-            raise ValueError(f"row {filled_row} holds more text than the format allows")
+        length = sum(map(len, filter(None, filled_cells)))
         for row_no in range(previous + 1, min(filled_row, last_row) + 1):
             rows.append({"row_no": row_no, "cells": filled_cells if row_no == filled_row else []})
             size += 64 + (length + 8 * len(filled_cells)) * (row_no == filled_row)
@@ -70,7 +75,11 @@ def _row_batches(book: Workbook, sheet: str, missing: Collection[str], last_row:
 
 
 def decode_sheet(
-    content: bytes | None, sheet: str | None, missing: Collection[str], last_row: int = MAX_ROWS
+    content: bytes | BinaryIO | None,
+    sheet: str | None,
+    missing: Collection[str],
+    last_row: int = MAX_ROWS,
+    memory: int = DECODER_BYTES,
 ) -> Iterator[pa.RecordBatch]:
     """One file's verdict, and then its rows unless it has a fault.
 
@@ -79,10 +88,11 @@ def decode_sheet(
     """
     if content is None:
         return iter([_verdict("no_file", "The file is no longer there.")])
-    if not content:
+    file = io.BytesIO(content) if isinstance(content, bytes) else content
+    if not file.seek(0, io.SEEK_END):
         return iter([_verdict("empty_file", "The file is empty.")])
     try:
-        book = Workbook(content)
+        book = Workbook(file, memory)
         names = book.sheet_names
         if (sheet := names[0] if sheet is None else sheet) not in names:
             return iter([_verdict("no_sheet", f"No sheet is named {sheet!r}; found {names}.", names)])
@@ -91,8 +101,10 @@ def decode_sheet(
         if sum(1 for _ in batches):
             rows = _row_batches(book, sheet, missing, last_row)
         return chain([_verdict(None, sheet_names=names)], rows)
-    except MemoryError:
+    except StorageError:
         raise
+    except MemoryError as error:
+        return iter([_verdict("unreadable", f"The file exhausts its decoder: {str(error) or 'no memory is left'}.")])
     except Exception as error:
         # Damaged archives and XML fail in too many ways to list, and none of them may stop the job.
         return iter([_verdict("unreadable", f"Not a readable .xlsx workbook: {error!r}.")])
@@ -104,26 +116,32 @@ def scan_sheets(
     folder: Folder | None = None,
     missing: Collection[str] = MISSING_TEXTS,
     last_row: int = MAX_ROWS,
+    memory: int = DECODER_BYTES,
 ) -> DataFrame:
     """Decode the sheet of that name, or else the first, of every file. A column may name one for each file.
 
     `files` has a `source_id` and either `content`, which is decoded where it is, or with `folder` a `path` in it.
     Each file gives a row 0 with its verdict, then its sheet rows; `file_verdicts` and `sheet_grid` take them apart.
     A caller that only needs the header names its `last_row`; the rest is still checked for damage.
+    Files and sheets may be of any size. One that needs more than `memory` for a single tag or row is unreadable.
     """
     files, source = (deal_files(files), "path") if folder else (files, "content")
     inputs = files.select("source_id", source, F.lit(sheet).cast("string").alias("sheet"))
 
-    def load(source: bytes | str) -> bytes | None:
+    def opened(source: bytes | str) -> AbstractContextManager[bytes | BinaryIO | None]:
         try:
-            return folder.read(source) if folder else source
+            return folder.open(source) if folder else nullcontext(source)
         except (FileNotFoundError, NotADirectoryError):
-            return None
+            return nullcontext()
+
+    def decode(source: bytes | str, name: str | None) -> Iterator[pa.RecordBatch]:
+        with opened(source) as content:
+            yield from decode_sheet(content, name, missing, last_row, memory)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         for source_id, source, name in chain.from_iterable(zip(*batch.columns) for batch in batches):
-            for rows in decode_sheet(load(source.as_py()), name.as_py(), missing, last_row):
+            for rows in decode(source.as_py(), name.as_py()):
                 pending.append(rows.append_column("source_id", pa.repeat(source_id, len(rows))))
                 size += pending[-1].get_total_buffer_size()
                 if size >= BATCH_BYTES:
@@ -172,16 +190,20 @@ def _compress_pieces(lines: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def write_sheets(
-    lines: DataFrame, targets: DataFrame, headers: dict[str, str], folder: Folder, max_lines: int = MAX_SHEET_LINES
+    lines: DataFrame,
+    targets: DataFrame,
+    headers: dict[str, str],
+    store: Callable[[str, bytes], None],
+    max_lines: int = MAX_SHEET_LINES,
 ) -> DataFrame:
-    """Write one workbook per row of `targets` (`source_id`, `path`), when the result is computed.
+    """Have the tasks `store` one workbook per row of `targets` (`source_id`, `path`), when the result is computed.
 
     `lines` has a `source_id`, `line_pos` from 1, the export's `line_count` and the columns that
     `headers` maps to their headings. A target without lines gets only the header. Lines are never
     shuffled; only their compressed pieces are, so a long sheet is rendered by many tasks.
 
-    The result tells per target whether it was `written`, its `line_count`, its `header` and the
-    `control_total` of its number cells. An export too long for a sheet is refused, and only its
+    The result tells per target whether it was `written`, its `digest`, `line_count` and `header`, and
+    the `control_total` of its number cells. An export too long for a sheet is refused, and only its
     first line travels, to carry its size.
     """
     fitting = lines.where((F.col("line_count") <= max_lines) | (F.col("line_pos") == 1))
@@ -194,9 +216,11 @@ def write_sheets(
     def write_one(target: dict, *pieces: dict) -> dict:
         if pieces and pieces[0]["line_count"] > max_lines:
             return {"written": False, "line_count": pieces[0]["line_count"]}
-        folder.write(target["path"], pack_workbook([header_piece, *(piece["piece"] for piece in pieces)]))
+        content = pack_workbook([header_piece, *(piece["piece"] for piece in pieces)])
+        store(target["path"], content)
         return {
             "path": target["path"],
+            "digest": hashlib.sha256(content).hexdigest(),
             "written": True,
             "line_count": sum(piece["piece_lines"] for piece in pieces),
             "control_total": sum(piece["piece_total"] for piece in pieces),

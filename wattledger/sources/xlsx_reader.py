@@ -8,18 +8,27 @@ from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import cached_property
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from typing import BinaryIO
+
+from wattledger.sources.xml_parts import Outline, PackedTexts, footprint, read_elements
 
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
-MAX_CELL_LENGTH = 32_767
-# Larger parts are parsed piece by piece, which is slower but keeps no tree in memory.
-_STREAM_FROM_BYTES = 1 << 19
+# The memory for something that cannot be read piece by piece, such as one row. No file, part or sheet is bounded.
+DECODER_BYTES = 256 << 20
+
+# What is read of each kind of part. A text is plain or in formatted runs; phonetic hints are left out.
+_LINKS = Outline(["Relationships/Relationship"])
+_BOOK = Outline(["workbook", "workbook/workbookPr", "workbook/sheets/sheet"])
+_STYLES = Outline(["styleSheet/numFmts/numFmt", "styleSheet/cellXfs/xf"])
+_SHARED_TEXTS = Outline(["sst/si"], texts=["sst/si/t", "sst/si/r/t"])
+_ROW = "worksheet/sheetData/row"
+_SHEET = Outline([_ROW, f"{_ROW}/c", f"{_ROW}/c/v"], texts=[f"{_ROW}/c/v", f"{_ROW}/c/is/t", f"{_ROW}/c/is/r/t"])
 
 # Built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 # Quoted text, escaped and padding characters, colours and locales within a number format.
-_FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\[\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
@@ -29,7 +38,8 @@ def _unescape(text: str) -> str:
 
 def _column_no(address: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    # Four letters are already beyond the last column.
+    for letter in address[:4].rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -40,22 +50,31 @@ def _plain_number(value: float) -> str:
     return f"{Decimal(text):f}" if "e" in text else text.removesuffix(".0")
 
 
-class Workbook:
-    """An opened workbook. Any damage raises, here or while its rows are read."""
+def _shows_a_date(format_code: str) -> bool:
+    symbols = _FORMAT_LITERALS.sub("", format_code).partition(";")[0]
+    return bool(re.search("[dmyhs]", symbols, re.IGNORECASE))
 
-    def __init__(self, content: bytes):
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
-        book_part = self._links("")["officeDocument"]
-        book = fromstring(self._archive.read(book_part))
-        if not book.tag.endswith("workbook"):
+
+class Workbook:
+    """An opened workbook. Any damage raises, here or while its rows are read.
+
+    Parts of any size are read. `MemoryError` is raised, the same for the same bytes, if a single tag or row, or
+    the names of the sheets and number formats, would take more than `memory`.
+    """
+
+    def __init__(self, content: bytes | BinaryIO, memory: int = DECODER_BYTES):
+        self._archive = zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content)
+        self._memory, self._sheet_links, self._from_1904 = memory, {}, False
+        book_part, name = self._links("", {"officeDocument"})["officeDocument"], None
+        for name, attributes, _ in self._elements(book_part, _BOOK):
+            if name == "workbookPr":
+                self._from_1904 |= attributes.get("date1904") in ("1", "true")
+            elif name == "sheet":
+                (link,) = (link for key, link in attributes.items() if key.endswith(":id"))
+                self._remember(self._sheet_links, attributes["name"], link)
+        if name != "workbook":
             raise ValueError("the document is not a workbook")
-        self._namespace = book.tag.removesuffix("workbook")
-        self._parts = self._links(book_part)
-        self._from_1904 = any(flags.get("date1904") in ("1", "true") for flags in book.iterfind("{*}workbookPr"))
-        self._sheet_links = {
-            sheet.get("name"): next(link for name, link in sheet.items() if name.endswith("}id"))
-            for sheet in book.iterfind("{*}sheets/{*}sheet")
-        }
+        self._parts = self._links(book_part, {"styles", "sharedStrings", *self._sheet_links.values()})
 
     @property
     def sheet_names(self) -> list[str]:
@@ -64,83 +83,91 @@ class Workbook:
 
     def rows(self, sheet: str, missing: Collection[str] = ()) -> Iterator[tuple[int, list[str | None]]]:
         """Yield (row number, cells from column A on) for rows with a value. Texts in `missing` are no value."""
-        row_no = 0
-        for row in self._elements(self._parts[self._sheet_links[sheet]], "row"):
-            previous, row_no = row_no, int(row.get("r") or row_no + 1)
-            if not previous < row_no <= MAX_ROWS:
-                raise ValueError(f"row {row_no} is out of place")
-            cells, column_no = [], 0
-            for cell in row:
-                address = cell.get("r")
+        cells, stored, row_no, column_no, length = [], "", 0, 0, 0
+        for name, attributes, text in self._elements(self._parts[self._sheet_links[sheet]], _SHEET):
+            if name == "v":
+                stored = text
+            elif name == "c":
+                address, kind = attributes.get("r"), attributes.get("t", "n")
                 column_no = _column_no(address) if address else column_no + 1
-                text = self._cell_text(cell)
+                text = text if kind == "inlineStr" else stored
+                text = text and self._cell_text(text, kind, attributes.get("s", "0"))
                 if text and text not in missing:
                     if not 0 < column_no <= MAX_COLUMNS:
-                        raise ValueError(f"cell {address} lies outside the sheet")
+                        raise ValueError("a cell lies outside the sheet")
+                    if 4 * (length := length + len(text)) > self._memory:
+                        raise MemoryError("one of its rows holds too much text")
                     cells += [None] * (column_no - len(cells))
                     cells[column_no - 1] = text
-            if cells:
-                yield row_no, cells
+                stored = ""
+            else:
+                previous, row_no = row_no, int(attributes.get("r") or row_no + 1)
+                if not previous < row_no <= MAX_ROWS:
+                    raise ValueError(f"row {row_no} is out of place")
+                if cells:
+                    yield row_no, cells
+                cells, column_no, length = [], 0, 0
+
+    def _remember(self, table: dict[str, str], key: str, value: str) -> None:
+        """Put an entry in a table that lasts as long as the workbook, and so lessens the memory for all else."""
+        self._memory -= footprint([key, value]) - footprint([key, table[key]] if key in table else [])
+        if self._memory < 0:
+            raise MemoryError("it names too many sheets or formats")
+        table[key] = value
+
+    def _elements(self, part: str, outline: Outline) -> Iterator[tuple[str, dict[str, str], str]]:
+        # The format allows no other methods, and zipfile would unpack those all at once.
+        if self._archive.getinfo(part).compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+            raise ValueError("a part is neither stored nor deflated")
+        with self._archive.open(part) as stream:
+            yield from read_elements(stream, outline, self._memory)
 
-    def _links(self, part: str) -> dict[str, str]:
-        """The parts that a part links to, both by link id and by kind."""
+    def _links(self, part: str, wanted: set[str]) -> dict[str, str]:
+        """The parts that a part links to, under the `wanted` link ids and kinds."""
         folder, name = posixpath.split(part)
         targets = {}
-        for link in fromstring(self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
-            target = posixpath.normpath(posixpath.join("/", folder, link.get("Target"))).lstrip("/")
-            targets[link.get("Id")] = targets[posixpath.basename(link.get("Type"))] = target
+        for _, link, _ in self._elements(posixpath.join(folder, "_rels", f"{name}.rels"), _LINKS):
+            for key in wanted.intersection([link.get("Id"), posixpath.basename(link["Type"])]):
+                target = posixpath.normpath(posixpath.join("/", folder, link["Target"]))
+                self._remember(targets, key, target.lstrip("/"))
         return targets
 
-    def _elements(self, part: str, name: str) -> Iterator[Element]:
-        tag = self._namespace + name
-        if self._archive.getinfo(part).file_size <= _STREAM_FROM_BYTES:
-            yield from fromstring(self._archive.read(part)).iter(tag)
-            return
-        with self._archive.open(part) as stream:
-            for _, element in iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
-
     @cached_property
-    def _shared_texts(self) -> list[str]:
-        return [self._rich_text(item) for item in self._elements(self._parts["sharedStrings"], "si")]
+    def _shared_texts(self) -> PackedTexts:
+        return PackedTexts(text for _, _, text in self._elements(self._parts["sharedStrings"], _SHARED_TEXTS))
 
     @cached_property
-    def _date_styles(self) -> set[str]:
-        if "styles" not in self._parts:
-            return set()
-        styles = fromstring(self._archive.read(self._parts["styles"]))
-        is_date = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True)
-        for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
-            symbols = _FORMAT_LITERALS.sub("", custom.get("formatCode", "")).split(";")[0]
-            is_date[custom.get("numFmtId")] = bool(re.search("[dmyhs]", symbols, re.IGNORECASE))
-        cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
-        return {str(number) for number, style in cell_styles if is_date.get(style.get("numFmtId"))}
-
-    def _rich_text(self, item: Element) -> str:
-        """Plain text and formatted runs, joined. Phonetic hints are left out."""
-        pieces = (item, *item.findall(self._namespace + "r"))
-        return _unescape("".join([piece.findtext(self._namespace + "t", "") for piece in pieces]))
-
-    def _cell_text(self, cell: Element) -> str | None:
-        kind = cell.get("t", "n")
-        if kind == "inlineStr":
-            item = cell.find(self._namespace + "is")
-            return None if item is None else self._rich_text(item)
-        stored = cell.findtext(self._namespace + "v")
-        if not stored or kind == "e":
-            return None
+    def _styles(self) -> tuple[PackedTexts, dict[str, str]]:
+        """The id of each style's number format, and for each id that is known whether it shows a 'date'."""
+        shows = dict.fromkeys(map(str, _DATE_FORMAT_IDS), "date")
+
+        def format_ids() -> Iterator[str]:
+            for name, attributes, _ in self._elements(self._parts["styles"], _STYLES):
+                format_id = attributes.get("numFmtId", "")
+                if name == "xf":
+                    yield format_id
+                else:
+                    self._remember(shows, format_id, "date" if _shows_a_date(attributes.get("formatCode", "")) else "")
+
+        return PackedTexts(format_ids() if "styles" in self._parts else []), shows
+
+    def _is_date_style(self, style: str) -> bool:
+        format_ids, shows = self._styles
+        try:
+            return shows.get(format_ids[int(style)]) == "date"
+        except (IndexError, ValueError):
+            return False
+
+    def _cell_text(self, stored: str, kind: str, style: str) -> str | None:
         if kind == "s":
-            return self._shared_texts[int(stored)]
+            return _unescape(self._shared_texts[int(stored)])
         if kind == "n":
-            number = float(stored)
-            return self._date_text(number) if cell.get("s", "0") in self._date_styles else _plain_number(number)
+            return self._date_text(float(stored)) if self._is_date_style(style) else _plain_number(float(stored))
         if kind == "b":
             return str(stored in ("1", "true"))
         if kind == "d" and stored[4:5] == "-":
             return datetime.fromisoformat(stored[:19]).isoformat(" ")
-        return _unescape(stored)
+        return None if kind == "e" else _unescape(stored)
 
     def _date_text(self, days: float) -> str | None:
         # The 1900 system counts a 29 February 1900 that never was, as day 60.

@@ -1,9 +1,4 @@
-"""The workbook import as a service on a folder: each upload is transformed as it lands.
-
-Spark's file source would lose uploads here. It hides the names that start with '_' or '.', gives no row for an
-empty file, and remembers every path in one JVM. So the stream's source only keeps time, and each micro-batch
-has the executors list the folder. The report decides what is finished.
-"""
+"""The workbook import as a service on a folder: each upload is transformed as it lands."""
 
 import math
 
@@ -15,53 +10,64 @@ from wattledger.errors import UnusableInputError
 from wattledger.jobs.charts import load_book
 from wattledger.jobs.workbook_import import own_folder_path, transform_uploads
 from wattledger.operators.accounts import AccountBook
-from wattledger.partitions import hash_part
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.scratch import materialize, scratch_scope
-from wattledger.sources.folders import CHECKPOINT, REPORT, Folder, list_files
+from wattledger.scratch import materialize_observed, scratch_scope
+from wattledger.sources.folders import CHECKPOINT, REPORT, Folder
+from wattledger.sources.outbox import Outbox
 from wattledger.sources.stored import StoredTable
-from wattledger.streaming.sinks import start
+from wattledger.streaming.arrivals import arriving_files
+from wattledger.streaming.sinks import start, was_cut_short
 
 FILES_PER_BATCH = 100_000
 
 
 def report_table(spark: SparkSession, outbox: Folder) -> StoredTable:
-    """Where the output folder of a watched inbox records what became of each upload."""
-    return StoredTable(spark, f"{outbox.uri}/{REPORT}")
+    """The Parquet table `_report/arrivals` of an output folder, which records what became of each upload."""
+    return StoredTable(spark, f"{outbox.uri}/{REPORT}/arrivals")
 
 
 class Inbox:
-    """A folder of uploads, and the folder that their import workbooks and their report go to."""
+    """A folder of uploads, and the folder that their import workbooks and their `report` go to."""
 
-    def __init__(self, inbox: Folder, outbox: Folder, book: AccountBook, sheet: str, files_per_batch: int):
-        if not inbox.exists():
-            raise UnusableInputError(f"{inbox.uri} does not exist")
-        if inbox.holds(outbox):
+    def __init__(self, spark: SparkSession, source: str, output: str, book: AccountBook, sheet: str | None = None):
+        self.spark, self.inbox, outbox = spark, Folder.at(spark, source), Folder.at(spark, output)
+        if not self.inbox.exists():
+            raise UnusableInputError(f"{self.inbox.uri} does not exist")
+        if self.inbox.holds(outbox):
             raise UnusableInputError("The output folder must lie outside the watched folder")
-        self.inbox, self.outbox, self.book, self.sheet = inbox, outbox, book, sheet
-        self.files_per_batch = files_per_batch
-        # A digest of the paths in each hash part, as they were when all of them had last been answered.
-        self._answered: dict[int, int] = {}
-
-    def catch_up(self, spark: SparkSession) -> None:
-        """Answer the uploads that the report lacks. Only the hash parts whose paths changed are looked up in it."""
-        with scratch_scope(spark):
-            listing, part = list_files(spark, self.inbox), hash_part("source_id")
-            digests = dict(listing.groupBy(part).agg(F.bit_xor(F.xxhash64("source_id"))).collect())
-            if changed := [number for number, digest in digests.items() if self._answered.get(number) != digest]:
-                new, report = listing.where(part.isin(changed)), report_table(spark, self.outbox)
-                if report.exists():
-                    new = materialize(new.join(report.read().where(part.isin(changed)), "source_id", "left_anti"))
-                batches = math.ceil(new.count() / self.files_per_batch)
-                for batch in range(batches):
-                    self._answer(new.where(F.pmod(F.hash("path"), F.lit(batches)) == batch), report)
-            self._answered = digests
-
-    def _answer(self, files: DataFrame, report: StoredTable) -> None:
-        with scratch_scope(files.sparkSession):
+        self.outbox, self.report = Outbox(outbox, replaces=False), report_table(spark, outbox)
+        self.book, self.sheet = book, sheet or book.rules.upload_sheet
+
+    def watch(
+        self, every: str | None = None, files_per_batch: int = FILES_PER_BATCH, checkpoint: str | None = None
+    ) -> StreamingQuery:
+        """Start answering uploads. A burst is answered about `files_per_batch` at a time, so a stop loses little."""
+        is_resuming = True
+
+        def answer_all(files: DataFrame, _: int) -> None:
+            nonlocal is_resuming
+            # Only the first batch can hold finished uploads: those of a batch cut short, or of a lost checkpoint.
+            if is_resuming and self.report.exists():
+                files = files.join(self.report.read(), "source_id", "left_anti")
+            with scratch_scope(self.spark):
+                files, counted = materialize_observed(files, files=F.count("*"))
+                parts = math.ceil(counted["files"] / files_per_batch)
+                for part in range(parts):
+                    self._answer(files.where(F.pmod(F.hash("path"), F.lit(parts)) == part))
+            is_resuming = False
+
+        writer = arriving_files(self.spark, self.inbox).writeStream.foreachBatch(answer_all)
+        checkpoint = checkpoint or f"{self.outbox.folder.uri}/{CHECKPOINT}"
+        if not every and was_cut_short(self.spark, checkpoint):
+            # Spark catches up on a Python source in a single batch, which this time is only the unfinished one.
+            start(self.spark, writer, checkpoint).awaitTermination()
+        return start(self.spark, writer, checkpoint, every)
+
+    def _answer(self, files: DataFrame) -> None:
+        with scratch_scope(self.spark):
             files = files.withColumn("output_path", own_folder_path())
             outcomes = transform_uploads(files, self.inbox, self.outbox, self.book, self.sheet)
-            report.append(report.next_batch_no(), outcomes)
+            self.report.append(self.report.next_batch_no(), outcomes)
 
 
 def watch_inbox(
@@ -76,13 +82,10 @@ def watch_inbox(
     files_per_batch: int = FILES_PER_BATCH,
     checkpoint: str | None = None,
 ) -> StreamingQuery:
-    """Write an import workbook under `output` for each new file under `source`, about `files_per_batch` at a time.
+    """Write an import workbook under `output` for each new file under `source`.
 
     Every upload, rejected or not, gets one row in the output's `report_table`, even if the checkpoint is lost.
     A file must land in one step, and is read once: a corrected export needs a new path. The chart is read at the start.
     """
-    book, sheet = load_book(spark, chart, aliases, rules), sheet or rules.upload_sheet
-    inbox = Inbox(Folder.at(spark, source), Folder.at(spark, output), book, sheet, files_per_batch)
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    writer = ticks.writeStream.foreachBatch(lambda tick, _: inbox.catch_up(tick.sparkSession))
-    return start(spark, writer, checkpoint or f"{inbox.outbox.uri}/{CHECKPOINT}", every)
+    inbox = Inbox(spark, source, output, load_book(spark, chart, aliases, rules), sheet)
+    return inbox.watch(every, files_per_batch, checkpoint)

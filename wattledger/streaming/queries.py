@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.jobs.queries import restore_newest_chart, written_lines
+from wattledger.jobs.charts import load_book
+from wattledger.jobs.queries import as_received, restore_newest_chart, written_lines
 from wattledger.ledger import Ledger
 from wattledger.scratch import scratch_folder
 from wattledger.sources.archive import restore
@@ -11,7 +12,7 @@ from wattledger.sources.stored import KeyedTable
 from wattledger.sources.tables import read_table, table_path
 from wattledger.streaming import monitors
 from wattledger.streaming.feeds import replay_table
-from wattledger.streaming.inbox import report_table, watch_inbox
+from wattledger.streaming.inbox import Inbox, report_table
 from wattledger.streaming.row_import import LiveOrderLines
 from wattledger.streaming.sinks import append_to_parquet, keep_current
 
@@ -24,10 +25,12 @@ def _final_totals(totals: DataFrame, *key: str) -> DataFrame:
 
 
 def order_import_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transform each upload as it lands in a folder, and read back the lines that were written."""
-    archive, outbox = read_table(spark, data_dir, "export_files"), scratch_folder(spark)
-    chart, aliases = restore_newest_chart(spark, data_dir), table_path(data_dir, "label_aliases")
-    watch_inbox(spark, restore(archive), chart, outbox, aliases=aliases).awaitTermination()
+    """Transform each upload as it lands in a folder, across a restart, and read back the lines that were written."""
+    archive, inbox, outbox = read_table(spark, data_dir, "export_files"), scratch_folder(spark), scratch_folder(spark)
+    book = load_book(spark, restore_newest_chart(spark, data_dir), table_path(data_dir, "label_aliases"))
+    for _, wave in as_received(archive):
+        restore(wave, into=inbox)
+        Inbox(spark, inbox, outbox, book).watch().awaitTermination()
     table = report_table(spark, Folder(outbox))
     report = table.read() if table.exists() else spark.createDataFrame([], "source_id string, output_path string")
     return written_lines(report, archive, outbox)

@@ -32,7 +32,7 @@ def _stale_blocks(summaries: DataFrame, batch_no: int, rules: ImportRules) -> Da
     """
     blocks = summaries.groupBy(*_BLOCK).agg(
         F.sum("rows").alias("rows"),
-        F.sum(F.when(F.col("batch_no") == batch_no, F.col("rows")).otherwise(0)).alias("new_rows"),
+        F.sum(F.when(F.col("arrived_in") == batch_no, F.col("rows")).otherwise(0)).alias("new_rows"),
         F.min("first_row_no").alias("first_row_no"),
         F.max("last").alias("last"),
     )
@@ -51,19 +51,19 @@ def _stale_blocks(summaries: DataFrame, batch_no: int, rules: ImportRules) -> Da
 
 
 class LiveOrderLines:
-    """The order lines of all rows seen so far.
+    """The order lines of all rows seen so far, as the Parquet table `<location>/lines`.
 
     Rows are kept in a table rather than in per-key stream state, which would hold a whole export in one
-    task. A second table summarises their blocks, so a batch reads and rewrites only the blocks that it may
+    task. A second table summarises their blocks, so a batch reads and recomputes only the blocks that it may
     have changed. When an export arrives in order, those are only its last ones.
     """
 
-    def __init__(self, spark: SparkSession, location: str, book: AccountBook):
+    def __init__(self, spark: SparkSession, location: str, book: AccountBook, partitions: int | None = None):
         self.book = book
         self.checkpoint = f"{location}/_checkpoint"
         self.rows = StoredTable(spark, f"{location}/rows")
         self.blocks = StoredTable(spark, f"{location}/blocks")
-        self.lines = KeyedTable(spark, f"{location}/lines", _BLOCK)
+        self.lines = KeyedTable(spark, f"{location}/lines", _BLOCK, partitions=partitions)
 
     def apply(self, new_rows: DataFrame, batch_no: int) -> None:
         """Store a batch of rows and revise the lines of their exports."""
@@ -71,7 +71,7 @@ class LiveOrderLines:
             return
         with scratch_scope(new_rows.sparkSession):
             new_rows = drop_blank_rows(new_rows)
-            new_blocks = materialize(_summaries(new_rows).withColumn("batch_no", F.lit(batch_no).cast("long")))
+            new_blocks = materialize(_summaries(new_rows).withColumn("arrived_in", F.lit(batch_no).cast("long")))
             self.rows.append(batch_no, new_rows.sortWithinPartitions(*ROW_KEY))
             self.blocks.append(batch_no, new_blocks)
 

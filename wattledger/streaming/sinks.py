@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattledger.sources.published import OutputFolder
 from wattledger.sources.stored import KeyedTable
 
 # Input may be late by any margin, so state is never evicted and must not live on the JVM heap.
@@ -30,6 +31,13 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
             spark.conf.unset(name)
 
 
+def was_cut_short(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the last batch that a stream began was never finished."""
+    folder = OutputFolder(spark, checkpoint)
+    begun, finished = (map(int, filter(str.isdigit, folder.names(log))) for log in ("offsets", "commits"))
+    return max(begun, default=-1) > max(finished, default=-1)
+
+
 def keep_current(totals: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Store the rows of a streaming aggregation as they change. A new checkpoint needs a new table."""
 
