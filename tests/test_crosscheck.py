@@ -72,7 +72,11 @@ class TestEmptyTables:
     """The queries that look at their input before they plan, and so could trip over having none."""
 
     @pytest.mark.parametrize(
-        "name", ["deal_register_merge", "stream_delivery_match", "customer_groups", "similar_customers"]
+        "name",
+        [
+            *("deal_register_merge", "stream_delivery_match", "customer_groups", "similar_customers"),
+            *("correction_sheets", "repair_contracts", "commission_bridge"),
+        ],
     )
     def test_gives_no_rows(self, name, on_empty_tables):
         assert on_empty_tables[name].result().num_rows == 0

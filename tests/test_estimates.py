@@ -58,7 +58,7 @@ def test_quantiles_are_within_one_percent_in_rank(result, exact):
 
 
 def test_free_dates_add_only_day_numbers_to_the_sample_dates(result, exact):
-    both = result("format_free_dates").merge(
+    both = result("format_free_dates").query("origin == 'contract_rows'").merge(
         exact("SELECT source_id, row_no, start_text AS strict FROM read_rows"), how="outer"
     )
     is_day_number = both.strict.str.fullmatch(r"\d{5}")

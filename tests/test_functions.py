@@ -70,6 +70,13 @@ EXAMPLES = {
         }
         | dict.fromkeys(["", None, "abc", "%", "inf", "1e19"], 0),
     ),
+    "french_text": (
+        numbers.french_text,
+        {"1234.5678": "1234,568", " 100.0\xa0": "100", "1e3": "1000", "-0.0001": "-0", "\t36 mois ": "36 mois"}
+        | {None: ""}
+        | {same: same for same in ["12,3456", "80,", "n.c.", "1.200.50", "inf", "1e999", ""]},
+    ),
+    "label_value": (text.label_value, {"PDL : a : b\nc": "a : b\nc", "PDL : ": "", "PDL": "", None: ""}),
     "to_meter": (
         numbers.to_meter, {"00000000000042": "00000000000042", "0" * 14: None, "1" * 13: None, "1" * 15: None}
     ),
@@ -86,19 +93,21 @@ EXAMPLES = {
         lambda value: dates.day_first_text(value, ImportRules(free_dates=True)),
         dict.fromkeys(
             [
-                *("3/4/2025", "3 avril 2025", "Jeudi 3 avr. 2025 à 9h30"),
-                *("April 3rd, 2025", "3-APR-25", "le 03 04 2025"),
-                *("2025/4/3", "20250403", "03042025", "3.4.25", "2025-04-03T10:00:00+02:00", "3avril2025", "45750"),
-                "Thu, 3 Apr 2025 9:30 PM",
+                *("3/4/2025", "3 avril 2025", "Jeudi 3 avr. 2025 9h30"),
+                *("April 3rd, 2025", "3-APR-25", "03 04 2025", "2025 avril 3", "2025-04-03T23:30:00.000Z"),
+                *("2025/4/3", "20250403", "03042025", "3.4.25", "2025-04-03T10:00:00+02:00", "45750"),
+                *("Sun, 3 Apr 2025 17:05:00", "lun 20250403T9:30"),
             ],
             "03/04/2025",
         )
+        | {same: same for same in ["le 03 04 2025", "3avril2025", "3 avr. 2025 à 9h30", "3 Apr 2025 9:30 PM"]}
+        | {same: same for same in ["fin 2025", "lundi avril 2025", "2025 9:30", "2025T4", "y2025m1d1", "3/4/2025."]}
         | dict.fromkeys(["1er août 2025", "AOÛT 2025", "08/2025", "2025-08", "010825", "aou\u0302t 2025"], "01/08/2025")
         | dict.fromkeys(["mar. 3 juin 2025", "mar. 03/06/25", "MARDI\xa0 3 JUIN 2025 9H30", "3 Jun 25"], "03/06/2025")
         | dict.fromkeys(["Mar 4, 2025", "mar. 4 mars 2025", "4-Mar-25", "Mar 4th 25"], "04/03/2025")
         | dict.fromkeys(["46362,5", "46362.75"], "06/12/2026")
         | {"1er trimestre 2025": "01/01/2025", "2E TRIMESTRE 2025": "01/04/2025", "3ème trimestre 2025": "01/07/2025"}
-        | {same: same for same in ["April 30", "Dec 25", "août-25", "mar. 28/03", "3 avril 2025 25:00", "29999"]}
+        | {same: same for same in ["April 30", "Dec 25", "août-25", "lun. 28/03", "3 avril 2025 25:00", "29999"]}
         | {same: same for same in ["3 ou 4 mai 2024", "-2025", "3 #4 2025"]}
         | {"T3 2025": "01/07/2025", "2025Q4": "01/10/2025", "2025": "01/01/2025", "12/31/25": "31/12/2025"}
         | {

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 from wattledger.catalog import find_queries
 from wattledger.errors import UnusableInputError
-from wattledger.jobs import salvage, table_import, uploads, workbook_import
+from wattledger.jobs import corrections, recovery, repairs, salvage, table_import, uploads, workbook_import
+from wattledger.jobs.charts import load_book
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.session import build_session
 from wattledger.streaming.inbox import watch_inbox
@@ -53,6 +54,22 @@ def _salvage(spark: SparkSession, **options) -> None:
     salvage.salvage_uploads(spark, **options).groupBy(*outcome).count().orderBy(*outcome).show()
 
 
+def _rebuild_ledger(spark: SparkSession, source: str, output: str) -> None:
+    print(f"{recovery.rebuild_ledger(spark, source, output).count()} entries stored in {output}/ledger")
+
+
+def _repair(spark: SparkSession, source: str, output: str, rules: ImportRules) -> None:
+    repaired = repairs.store_repaired_contracts(table_import.read_export_rows(spark, source), output, rules)
+    repaired.groupBy("filled_fields").count().orderBy("filled_fields").show(truncate=False)
+
+
+def _send_corrections(spark: SparkSession, source: str, log: str, output: str, **chart) -> None:
+    rows, book = table_import.read_export_rows(spark, source), load_book(spark, **chart)
+    items = corrections.send_correction_sheets(rows, spark.read.parquet(log), book, output)
+    for path, count in items.groupBy("path").count().orderBy("path").toLocalIterator():
+        print(f"{output}/{path} ({count} contracts)")
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     result = find_queries()[name](spark, data_dir)
     if output:
@@ -89,7 +106,15 @@ def build_parser() -> argparse.ArgumentParser:
     recover = job("salvage", _salvage, "Recover the contracts of rejected uploads.", "folder", needs_chart=False)
     rows = job("import-rows", _import_rows, "Import a table of export rows.", "Parquet table with named columns")
     grids = job("import-grids", _import_grids, "Import a table of raw sheet rows.", "Parquet table with cell arrays")
-    for command in (watch, validate, recover, rows, grids):
+    repair = job("repair", _repair, "Fill the gaps in contracts.", "Parquet table of export rows", needs_chart=False)
+    send = job("corrections", _send_corrections, "Write each agency its faults.", "Parquet table of export rows")
+    send.add_argument("--log", required=True, help="Parquet table of deliveries, which names the agencies")
+
+    summary = "Rebuild a ledger from finished import workbooks."
+    ledger = commands.add_parser("ledger", help=summary, description=summary)
+    ledger.set_defaults(run=_rebuild_ledger)
+    ledger.add_argument("source", help="workbook or folder")
+    for command in (watch, validate, recover, rows, grids, repair, send, ledger):
         command.add_argument("--output", required=True, help="output folder")
 
     queries = find_queries()

@@ -30,6 +30,11 @@ def residual_pct() -> Column:
     return F.when(~F.col("residual_id").isin(F.lit(""), F.col("partner_id")), _rest_pct())
 
 
+def total_pct() -> Column:
+    """The sum of the percentages posted, which need not be 100."""
+    return (partner_pct() + F.zeroifnull(residual_pct())).alias("total_pct")
+
+
 def analytic_key(account_id: Column | str) -> Column:
     """The four axes of an entry, as in '49,11,21,31'. Unknown ones stay empty."""
     return F.concat_ws(",", "bu_id", "type_id", "product_id", account_id)

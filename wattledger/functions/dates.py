@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import as_column
+from wattledger.functions.text import label_key
 from wattledger.rules import DEFAULT_RULES, ImportRules
 
 # The years 1678 to 2261.
@@ -24,44 +25,56 @@ _NUMERIC_FORMS = (
     (rf"{_DAY}/{_MONTH}/(\d\d)", "20$3-$2-$1"),
 )
 
-# French and English month names and their abbreviations, without accents, from January on.
+# French and English month names and their abbreviations, as lookup keys, from January on.
 _MONTH_NAMES = (
-    "janvier|janv|january|jan",
-    "fevrier|fevr|fev|february|feb",
-    "mars|march|mar",
-    "avril|avr|april|apr",
-    "mai|may",
-    "juin|june|jun",
-    "juillet|juill|juil|july|jul",
-    "aout|aou|august|aug",
-    "septembre|september|sept|sep",
-    "octobre|october|oct",
-    "novembre|november|nov",
-    "decembre|december|dec",
-)
-# Words that say nothing about the day: weekdays, articles and ordinal endings.
-_FILLER_WORDS = (
-    "lundi|mardi|mercredi|jeudi|vendredi|samedi|dimanche|lun|mer|jeu|ven|sam|dim|"
-    "monday|tuesday|wednesday|thursday|friday|saturday|sunday|mon|tue|wed|thu|fri|sat|sun|"
-    "le|en|du|au|the|of|er|eme|st|nd|rd|th"
+    "JANVIER|JANV|JANUARY|JAN",
+    "FEVRIER|FEVR|FEV|FEBRUARY|FEB",
+    "MARS|MARCH|MAR",
+    "AVRIL|AVR|APRIL|APR",
+    "MAI|MAY",
+    "JUIN|JUNE|JUN",
+    "JUILLET|JUIL|JULY|JUL",
+    "AOUT|AUGUST|AUG",
+    "SEPTEMBRE|SEPTEMBER|SEPT|SEP",
+    "OCTOBRE|OCTOBER|OCT",
+    "NOVEMBRE|NOVEMBER|NOV",
+    "DECEMBRE|DECEMBER|DEC",
 )
+_WEEKDAYS = (
+    "LUNDI MARDI MERCREDI JEUDI VENDREDI SAMEDI DIMANCHE MONDAY TUESDAY WEDNESDAY THURSDAY FRIDAY SATURDAY SUNDAY"
+).split()
+# The number that each name of a month stands for. A quarter stands for its first month.
+_MONTH_NUMBERS = {name: month for month, names in enumerate(_MONTH_NAMES, 1) for name in names.split("|")}
+_QUARTER_MONTHS = {
+    spelling.format(quarter): 3 * quarter - 2
+    for quarter in (1, 2, 3, 4)
+    for spelling in ("Q{}", "T{}", "{}ER TRIMESTRE", "{}E TRIMESTRE", "{}EME TRIMESTRE")
+}
+
+_GAP = "[ ,./-]++"
+_FREE_DAY, _FREE_MONTH = rf"{_DAY}(?:ER|ST|ND|RD|TH)?", rf"(0?[1-9]|1[0-2]|{'|'.join(_MONTH_NUMBERS)})"
+_PERIOD = rf"(0?[1-9]|1[0-2]|{'|'.join(_MONTH_NUMBERS | _QUARTER_MONTHS)})"
+_WEEKDAY = rf"(?:(?:{'|'.join(f'{name[:3]}(?:{name[3:]})?' for name in _WEEKDAYS)}){_GAP})?"
 _CLOCK = (
-    r"(?:(?<=\d)t|,? (?:a |at )?)(?:[01]?\d|2[0-3])(?::[0-5]\d(?::[0-5]\d(?:\.\d+)?)?|h(?:[0-5]\d)?)"
-    r" ?(?:[ap]m)? ?(?:z|utc|gmt|[+-]\d\d:?\d\d)?\z"
+    r"(?:(?: |(?<=\d)T)(?:[01]?\d|2[0-3])(?:H[0-5]\d|:[0-5]\d(?::[0-5]\d(?:\.\d+)?)?)(?:Z|[+-]\d\d:\d\d)?)?"
+)
+# Forms of a lookup key in order of preference, each with its rewriting. No key has small letters, so a date that has
+# been rewritten to 'y2025mAVRILd3' fits no later form, and nothing that was typed can pass for one.
+_FULL_FORMS = (
+    (_GAP.join([_FREE_DAY, _FREE_MONTH, _YEAR]), "y$3m$2d$1"),
+    (_GAP.join([_FREE_DAY, _FREE_MONTH, r"(\d\d)"]), "y20$3m$2d$1"),
+    (_GAP.join([_YEAR, _FREE_MONTH, _FREE_DAY]), "y$1m$2d$3"),
+    (_GAP.join([_FREE_MONTH, _FREE_DAY, _YEAR]), "y$3m$1d$2"),
+    (_GAP.join([_FREE_MONTH, _FREE_DAY, r"(\d\d)"]), "y20$3m$1d$2"),
+    (rf"{_YEAR}(0\d|1[0-2])(\d\d)", "y$1m$2d$3"),
+    (rf"(\d\d)(\d\d){_YEAR}", "y$3m$2d$1"),
+    (r"(\d\d)(\d\d)(\d\d)", "y20$3m$2d$1"),
 )
-# Free forms in order of preference, as single-spaced tokens in which '#4' stands for a month's name.
 _FREE_FORMS = (
-    (rf"{_DAY} #?{_MONTH} {_YEAR}", "$3-$2-$1"),
-    (rf"{_YEAR} #?{_MONTH} {_DAY}", "$1-$2-$3"),
-    (rf"#?{_MONTH} {_DAY} {_YEAR}", "$3-$1-$2"),
-    (rf"{_DAY} #?{_MONTH} (\d\d)", "20$3-$2-$1"),
-    (rf"#?{_MONTH} {_DAY} (\d\d)", "20$3-$1-$2"),
-    (rf"([0-3]\d)(0\d|1[0-2]){_YEAR}", "$3-$2-$1"),
-    (rf"{_YEAR}([01]\d)([0-3]\d)", "$1-$2-$3"),
-    (r"([0-3]\d)(0\d|1[0-2])(\d\d)", "20$3-$2-$1"),
-    (rf"#?{_MONTH} {_YEAR}", "$2-$1-1"),
-    (rf"{_YEAR} #?{_MONTH}", "$1-$2-1"),
-    (_YEAR, "$1-1-1"),
+    *((_WEEKDAY + form + _CLOCK, rewriting) for form, rewriting in _FULL_FORMS),
+    (_PERIOD + _GAP + _YEAR, "y$2m$1d1"),
+    (rf"{_YEAR}(?:{_GAP}|(?=Q)){_PERIOD}", "y$1m$2d1"),
+    (_YEAR, "y$1m1d1"),
 )
 # What is left of a date cell that lost its format, maybe with a time as its fraction, and the day it counts from.
 _DAY_NUMBER = r"\A([1-9]\d{0,5})(?:[.,]\d+)?\z"
@@ -78,54 +91,47 @@ def to_date(text: Column | str) -> Column:
     return iso.try_cast("date")
 
 
-def _date_tokens(text: Column) -> Column:
-    """Reduce 'Jeudi 1er avr. 2025 à 9h30' to '1 #4 2025'. A quarter stands for its first month."""
-    rewritings = [
-        (r"\p{M}+", ""),
-        (r"(?U)\s+", " "),
-        (_CLOCK, ""),
-        (r"(?<=\d)(?=[a-z])|(?<=[a-z])(?=\d)", " "),
-        (r"\b([1-4]) (?:er|eme|e) trimestre\b", "t $1"),
-        # 'mar' is Tuesday rather than March when the rest has a month of its own.
-        (rf"\Amar\b(?=.*\b(?:{'|'.join(_MONTH_NAMES)})\b|\W+\d+(?:\W+\d+\W+\d|/\d\d?\z))", ""),
-        (rf"\b(?:{_FILLER_WORDS})\b", " "),
-        *((rf"\b(?:{names})\b", f"#{month}") for month, names in enumerate(_MONTH_NAMES, 1)),
-        *((rf"\b[qt] {quarter}\b", f"#{3 * quarter - 2}") for quarter in (1, 2, 3, 4)),
-        (r"[ ,./-]+", " "),
-    ]
-    tokens = F.translate(F.lower(text), "àéèû", "aeeu")
-    for pattern, replacement in rewritings:
-        tokens = F.regexp_replace(tokens, pattern, replacement)
-    return F.trim(tokens)
-
-
-def _free_form_date(text: Column) -> Column:
-    iso = _date_tokens(text)
+def _rewritten_date(parts: Column) -> Column:
+    months = F.str_to_map(F.lit(",".join(f"{name}:{n}" for name, n in (_MONTH_NUMBERS | _QUARTER_MONTHS).items())))
+    year, month, day = (F.get(parts, place) for place in (1, 2, 3))
+    return F.concat(year, F.lit("-"), F.coalesce(months[month], month), F.lit("-"), day).try_cast("date")
+
+
+def _rewritten_parts(key: Column) -> Column:
     for form, rewriting in _FREE_FORMS:
-        # Tokens hold no hyphen, so later forms leave a rewritten date alone.
-        iso = F.regexp_replace(iso, rf"\A{form}\z", rewriting)
-    return F.regexp_extract(iso, r"\A\d+-\d+-\d+\z", 0).try_cast("date")
+        key = F.regexp_replace(key, rf"\A{form}\z", rewriting)
+    return F.split(key, "[ymd]")
 
 
 def to_free_date(text: Column | str, day_numbers: tuple[int, int] = DEFAULT_RULES.day_numbers) -> Column:
     """Read what `to_date` reads, and also month names, partial or compact dates, and the numbers in `day_numbers`.
 
-    Day-first readings win, a year of two digits is 20yy, and a month, quarter or year alone stands for its first
-    day. No year is ever guessed: 'April 30' and 'Dec 25' are no dates, nor is one with an impossible time.
+    Case, accents and spacing do not matter, but the whole text must be the date. A full date may have a weekday
+    before it and a time after it. Day-first readings win, a year of two digits is 20yy, and a month, quarter or
+    year alone stands for its first day. Nothing is guessed: 'Dec 25', 'fin 2025' and '31 avril 2025' are no dates.
     """
-    text = as_column(text)
-    day_number = F.regexp_extract(text, _DAY_NUMBER, 1).try_cast("int")
+
+    def read(key: Column) -> Column:
+        day_number = F.regexp_extract(key, _DAY_NUMBER, 1).try_cast("int")
+        counted = F.when(day_number.between(*day_numbers), F.date_add(F.lit(_DAY_ZERO), day_number))
+        return F.coalesce(F.transform(F.array(_rewritten_parts(key)), _rewritten_date)[0], counted)
+
     # Inside `transform` the long chain of patterns stays out of the generated code, which it would
     # make too large for the JVM to compile.
-    free_form = F.transform(F.array(text), _free_form_date)[0]
-    return F.coalesce(
-        to_date(text),
-        F.when(day_number.between(*day_numbers), F.date_add(F.lit(_DAY_ZERO), day_number)),
-        F.when(text.rlike(r"\A(?=\w)[^#\d]*+\d[^#]*+(?<=\w)\z"), free_form),
-    )
+    return F.coalesce(to_date(text), F.transform(F.array(label_key(text)), read)[0])
 
 
 def day_first_text(text: Column | str, rules: ImportRules = DEFAULT_RULES) -> Column:
     """Print a date as dd/MM/yyyy; text that is no date under the rules passes through."""
     day = to_free_date(text, rules.day_numbers) if rules.free_dates else to_date(text)
     return F.coalesce(F.date_format(day, "dd/MM/yyyy"), text)
+
+
+def month_no(day: Column | str) -> Column:
+    """A day's month, counted so that consecutive months have consecutive numbers."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def first_day(month: Column | str) -> Column:
+    """The first day of the month with that `month_no`."""
+    return F.make_date(F.floor(as_column(month) / 12).cast("int"), F.pmod(month, F.lit(12)) + 1, F.lit(1))

@@ -77,6 +77,15 @@ def french_decimal(value: Column | str, places: int = 3) -> Column:
     return F.replace(F.call_function("format_number", settled, F.lit(pattern)), F.lit("."), F.lit(","))
 
 
+def french_text(text: Column | str, places: int = 3) -> Column:
+    """Print a cell for French readers: a number with a decimal dot as `french_decimal`, and all else just trimmed.
+
+    So '1234.5678' gives '1234,568', while '12,3456' and '36 mois' stay as typed. Null gives ''.
+    """
+    text = trimmed(text)
+    return F.coalesce(F.when(~text.contains(","), french_decimal(to_number(text), places)), text)
+
+
 def rounded(value: Column | str, places: int = 3) -> Column:
     """The double that `french_decimal` prints."""
     return F.replace(french_decimal(value, places), F.lit(","), F.lit(".")).cast("double")

@@ -9,6 +9,7 @@ from wattledger.functions.text import label_key, non_blank
 
 # A deal is one supply period of one meter, however many exports repeat it.
 DEAL = ["meter", "start_date"]
+MAX_MONTHS = 1200
 
 
 def amount() -> Column:
@@ -46,6 +47,21 @@ def end_date() -> Column:
     return to_date("ends_on").alias("end_date")
 
 
+def _whole_months() -> Column:
+    count = F.col("months")
+    return F.when(count.between(1, MAX_MONTHS) & (count == F.rint(count)), count.try_cast("int"))
+
+
+def expected_end(start: Column | str) -> Column:
+    """The last day of a supply that starts then and lasts `months`; null unless that column is a whole number."""
+    return F.date_sub(F.add_months(start, _whole_months()), 1)
+
+
+def expected_start(end: Column | str) -> Column:
+    """The first day of a supply that ends then and lasts `months`; null unless that column is a whole number."""
+    return F.add_months(F.date_add(end, 1), -_whole_months())
+
+
 def meter() -> Column:
     """The delivery point, null for placeholders and malformed ids."""
     return to_meter("meter_id").alias("meter")

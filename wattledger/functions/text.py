@@ -58,6 +58,11 @@ def labelled(label: str, value: Column | str, unit: str = "") -> Column:
     return F.concat(F.lit(f"{label} : "), value, *([F.lit(unit)] if unit else []))
 
 
+def label_value(text: Column | str) -> Column:
+    """What follows the first ' : ' of a `labelled` text; '' if there is no such mark or no text."""
+    return F.regexp_extract(or_blank(text), r"(?s) : (.*)", 1)
+
+
 def json_string(text: Column) -> Column:
     """Quote text for JSON. Non-ASCII stays as it is and hex escapes are in lower case."""
     # Spark writes hex in upper case. Escaped backslashes stand aside as newlines while that is mended.

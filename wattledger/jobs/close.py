@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import terms
 from wattledger.functions.columns import computed_once
+from wattledger.functions.dates import first_day, month_no
 from wattledger.operators.accounts import AccountBook
 from wattledger.operators.contracts import ROW_KEY, drop_footer
 from wattledger.operators.deliveries import EXPORT_ORDER, deliveries, newest_versions
@@ -29,14 +30,6 @@ def _billed_once(rows: DataFrame, exports: DataFrame, rules: ImportRules) -> Dat
     return dated.groupBy(*terms.DEAL, alone).agg(F.min(F.struct(*cells)).alias("first")).select("start_date", "first.*")
 
 
-def _month_no(day: Column | str) -> Column:
-    return F.year(day) * 12 + F.month(day) - 1
-
-
-def _first_day(month_no: Column) -> Column:
-    return F.make_date(F.floor(month_no / 12).cast("int"), F.pmod(month_no, F.lit(12)) + 1, F.lit(1))
-
-
 def monthly_balances(rows: DataFrame, exports: DataFrame, book: AccountBook) -> DataFrame:
     """The `FIGURES` of each `account_id` in every `close_month` from its first billing or earning to its last.
 
@@ -47,14 +40,14 @@ def monthly_balances(rows: DataFrame, exports: DataFrame, book: AccountBook) ->
     has_period = F.col("start_date") <= F.col("end_date")
     days = [F.when(has_period, F.col(day)).otherwise(billed_on).alias(day) for day in ("start_date", "end_date")]
     contracts = _billed_once(rows, exports, book.rules).select("*", computed_once(terms.end_date()))
-    periods = allocation_entries(contracts, book).groupBy("account_id", _month_no(billed_on).alias("billed_in"), *days)
+    periods = allocation_entries(contracts, book).groupBy("account_id", month_no(billed_on).alias("billed_in"), *days)
 
     month, billed_in, value = F.col("month"), F.col("billed_in"), F.col("value")
-    span = F.sequence(F.least(billed_in, _month_no("start_date")), F.greatest(billed_in, _month_no("end_date")))
+    span = F.sequence(F.least(billed_in, month_no("start_date")), F.greatest(billed_in, month_no("end_date")))
     length = F.datediff("end_date", "start_date") + 1
 
-    def days_before(month_no: Column) -> Column:
-        return F.greatest(F.least(F.datediff(_first_day(month_no), "start_date"), length), F.lit(0))
+    def days_before(number: Column) -> Column:
+        return F.greatest(F.least(F.datediff(first_day(number), "start_date"), length), F.lit(0))
 
     elapsed = days_before(month + 1)
     figures = [
@@ -73,7 +66,7 @@ def monthly_balances(rows: DataFrame, exports: DataFrame, book: AccountBook) ->
     without_gaps = months.withColumn("until", until).withColumn("closed", F.explode(F.sequence(month, "until")))
     return without_gaps.select(
         "account_id",
-        F.date_format(_first_day(F.col("closed")), "yyyy-MM").alias("close_month"),
+        F.date_format(first_day(F.col("closed")), "yyyy-MM").alias("close_month"),
         *(F.zeroifnull(F.when(F.col("closed") == month, F.col(name))).alias(name) for name in FIGURES),
     )
 

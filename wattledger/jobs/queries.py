@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import UnusableInputError
-from wattledger.jobs import charts, close, merges, salvage, table_import, uploads, workbook_import
+from wattledger.jobs import charts, close, corrections, merges, repairs, salvage, table_import, uploads, workbook_import
 from wattledger.layout import OUTPUT_SUFFIX
 from wattledger.ledger import Ledger
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import scratch_folder
 from wattledger.sources.archive import archive_id, restore
 from wattledger.sources.folders import Folder, write_files
+from wattledger.sources.outbox import Outbox
 from wattledger.sources.tables import read_table, table_path
 from wattledger.sources.workbooks import scan_sheets
 
@@ -90,7 +91,7 @@ def write_import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Ledger(spark, data_dir)
     exports = ledger.table("export_log").select("source_id").union(ledger.table("contract_rows").select("source_id"))
     targets = exports.distinct().withColumn("path", F.concat(F.col("source_id").cast("string"), F.lit(OUTPUT_SUFFIX)))
-    outbox = Folder(scratch_folder(spark))
+    outbox = Outbox(Folder(scratch_folder(spark)))
     outcomes = workbook_import.write_import_workbooks(ledger.numbered_contracts(), ledger.book(), targets, outbox)
     return outcomes.drop("output_path")
 
@@ -137,6 +138,18 @@ def typed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_import.store_typed_contracts(read_table(spark, data_dir, "contract_rows"), scratch_folder(spark))
 
 
+def repair_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill gaps in contracts from their own terms and the same meter's nearest contract, and say which."""
+    return repairs.store_repaired_contracts(read_table(spark, data_dir, "contract_rows"), scratch_folder(spark))
+
+
+def correction_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each agency its faulty contracts as workbooks that name the faults, and return their rows."""
+    ledger = Ledger(spark, data_dir)
+    rows, log = ledger.table("contract_rows"), ledger.table("export_log")
+    return corrections.send_correction_sheets(rows, log, ledger.book(), scratch_folder(spark)).drop("path")
+
+
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the books: each account's billed, earned, deferred and unbilled commission by month."""
     ledger = Ledger(spark, data_dir)
@@ -144,16 +157,17 @@ def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return close.close_books(rows, log, ledger.book(), scratch_folder(spark))
 
 
-def _deliveries_as_received(ledger: Ledger) -> Iterator[tuple[int, DataFrame]]:
+def as_received(backlog: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """Cut rows into numbered batches by their `received_at`."""
     hour = F.unix_date(F.col("received_at").cast("date")) * 24 + F.hour("received_at")
-    return merges.in_batches(ledger.table("export_log"), hour, BACKLOG_BATCHES)
+    return merges.in_batches(backlog, hour, BACKLOG_BATCHES)
 
 
 def order_import_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the deliveries in the order received, so that corrected exports replace their earlier versions."""
     ledger = Ledger(spark, data_dir)
     table = merges.CurrentOrderLines(spark, scratch_folder(spark), ledger.book())
-    for batch_no, log in _deliveries_as_received(ledger):
+    for batch_no, log in as_received(ledger.table("export_log")):
         table.apply(batch_no, log, ledger.table("contract_rows"))
     return table.read()
 
@@ -162,7 +176,7 @@ def deal_register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries, in the order received, into a register of the latest state of each deal."""
     ledger = Ledger(spark, data_dir)
     register = merges.DealRegister(spark, scratch_folder(spark))
-    for batch_no, log in _deliveries_as_received(ledger):
+    for batch_no, log in as_received(ledger.table("export_log")):
         register.apply(batch_no, log, ledger.table("contract_rows"))
     return register.read()
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import UnusableInputError
 from wattledger.functions import terms
+from wattledger.functions.faults import TYPED_FIELDS, unreadable_fields
 from wattledger.functions.text import name_list, non_blank
 from wattledger.jobs.charts import load_book
 from wattledger.layout import FIELDS, HEADER_FIELDS
@@ -15,17 +16,6 @@ from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import materialize, scratch_scope
 from wattledger.sources.published import publish
 
-# The fields that have a type, and the typed column of each.
-_TYPED_COLUMNS = {
-    "meter_id": "meter",
-    "unit_price": "price",
-    "duration_months": "months",
-    "annual_mwh": "mwh",
-    "signed_on": "signed_date",
-    "starts_on": "start_date",
-    "ends_on": "end_date",
-}
-
 
 def rename_headers(rows: DataFrame) -> DataFrame:
     """Give columns that still carry a CRM header the name of their field."""
@@ -35,6 +25,11 @@ def rename_headers(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def read_export_rows(spark: SparkSession, source: str) -> DataFrame:
+    """A Parquet table of export rows under the 14 fields, whether its columns are named by field or by header."""
+    return standard_fields(rename_headers(spark.read.parquet(source)))
+
+
 def import_rows(
     spark: SparkSession,
     source: str,
@@ -44,7 +39,7 @@ def import_rows(
     rules: ImportRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Turn a Parquet table of export rows into order lines, stored in `<output>/lines` and returned."""
-    rows = standard_fields(rename_headers(spark.read.parquet(source)))
+    rows = read_export_rows(spark, source)
     lines = order_lines(keep_contracts(rows, rules), load_book(spark, chart, aliases, rules))
     return publish(lines, output, "lines")
 
@@ -83,12 +78,11 @@ def type_contracts(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataF
         terms.signed_date(),
         terms.start_date(),
         terms.end_date(),
-        *_TYPED_COLUMNS,
+        *TYPED_FIELDS,
         "raw",
     )
-    unreadable = {field: (F.col(field) != "") & F.isnull(column) for field, column in _TYPED_COLUMNS.items()}
-    judged = typed.withColumns({"customer": non_blank("customer"), "bad_fields": name_list(unreadable)})
-    return judged.drop(*_TYPED_COLUMNS)
+    judged = typed.withColumns({"customer": non_blank("customer"), "bad_fields": name_list(unreadable_fields())})
+    return judged.drop(*TYPED_FIELDS)
 
 
 def store_typed_contracts(rows: DataFrame, output: str, rules: ImportRules = DEFAULT_RULES) -> DataFrame:

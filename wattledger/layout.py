@@ -27,6 +27,8 @@ NAME_FIELDS = ("client", "account_name", "product", "deal_type", "introducer", "
 
 # The chart's columns and their headers in a chart workbook.
 CHART_HEADERS = {"plan": "Plan", "label": "Compte analytique", "account_id": "ID"}
+# Posted for a chart row without an id, so that the gap shows in the accounts.
+MISSING_ID = "nan"
 
 # The 13 columns of the sales-order import and the headers that the accounting system expects.
 IMPORT_HEADERS = {

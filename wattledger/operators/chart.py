@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import terms
 from wattledger.functions.text import trimmed
-from wattledger.layout import CHART_HEADERS
+from wattledger.layout import CHART_HEADERS, MISSING_ID
 from wattledger.operators.contracts import require_columns
 
 CHART_KEY = ["plan_key", "label_key"]
-# Posted for a chart row without an id, so that the gap shows in the accounts.
-MISSING_ID = "nan"
 
 
 def _account_id() -> Column:

@@ -17,9 +17,9 @@ def deliveries(log: DataFrame) -> DataFrame:
     )
 
 
-def newest_versions(exports: DataFrame) -> DataFrame:
-    """The `export_time` and `source_id` of the newest export of each `file_path`."""
-    newest = F.max(F.struct(*EXPORT_ORDER)).alias("newest")
+def newest_versions(exports: DataFrame, *carried: str) -> DataFrame:
+    """The `export_time`, `source_id` and `carried` columns of the newest export of each `file_path`."""
+    newest = F.max(F.struct(*EXPORT_ORDER, *carried)).alias("newest")
     return exports.groupBy("file_path").agg(newest).select("file_path", "newest.*")
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import allocation, terms
 from wattledger.functions.columns import computed_once
+from wattledger.functions.faults import doubtful_allocation
 from wattledger.functions.text import names_where
 from wattledger.operators.accounts import AccountBook
-from wattledger.operators.chart import MISSING_ID
 from wattledger.operators.contracts import ROW_KEY, drop_footer
 from wattledger.operators.deliveries import in_comparisons, neighbour_versions
 from wattledger.operators.lines import allocate, allocation_entries, note_line, product_line
@@ -74,21 +74,8 @@ def sales_orders(contracts: DataFrame) -> DataFrame:
 
 def allocation_exceptions(contracts: DataFrame, book: AccountBook) -> DataFrame:
     """One row per contract and `reason` why an accountant should look at its split before posting."""
-    total_pct = allocation.partner_pct() + F.zeroifnull(allocation.residual_pct())
-    reasons = {
-        "share_reread": F.col("first_pct") != F.col("share_pct"),
-        "share_out_of_range": ~F.col("share_pct").between(0, 100),
-        "entries_merged": allocation.entries_merge(),
-        "total_not_100": F.col("total_pct") != 100,
-        "no_type_account": F.col("type_id").isin("", MISSING_ID),
-        "no_product_account": F.col("product_id").isin("", MISSING_ID),
-        "no_partner_account": F.col("partner_id").isin("", MISSING_ID, book.rules.no_partner_id),
-    }
-    return (
-        allocate(contracts, book)
-        .withColumn("total_pct", total_pct)
-        .select(*ROW_KEY, F.explode(names_where(reasons)).alias("reason"), terms.amount(), "total_pct")
-    )
+    reason = F.explode(names_where(doubtful_allocation(book.rules))).alias("reason")
+    return allocate(contracts, book).select(*ROW_KEY, reason, terms.amount(), allocation.total_pct())
 
 
 def correcting_entries(rows: DataFrame, exports: DataFrame, book: AccountBook) -> DataFrame:

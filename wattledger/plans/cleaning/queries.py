@@ -1,6 +1,7 @@
 """The cleaning steps, run on one folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.layout import FIELDS
 from wattledger.ledger import Ledger
@@ -71,5 +72,9 @@ def format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_free_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dates printed day first, including those typed with month names, in part or as day numbers."""
-    return reports.date_texts(read_table(spark, data_dir, "contract_rows"), ImportRules(free_dates=True))
+    """The dates of exported and hand-kept rows printed day first, however freely they were typed."""
+    exported, by_hand = (
+        read_table(spark, data_dir, table).withColumn("origin", F.lit(table))
+        for table in ("contract_rows", "manual_rows")
+    )
+    return reports.date_texts(exported.union(by_hand), ImportRules(free_dates=True), "origin")

@@ -47,10 +47,10 @@ def consumptions(rows: DataFrame) -> DataFrame:
     return read.select(*ROW_KEY, rounded("mwh").alias("mwh"), or_blank(french_decimal("mwh")).alias("mwh_text"))
 
 
-def date_texts(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
-    """Each row's three dates as dd/MM/yyyy, or as typed where they cannot be read."""
+def date_texts(rows: DataFrame, rules: ImportRules = DEFAULT_RULES, *carried: str) -> DataFrame:
+    """Each row's three dates as dd/MM/yyyy, or as typed where they cannot be read, after its `carried` columns."""
     texts = (day_first_text(field, rules).alias(name) for field, name in _DATE_TEXTS.items())
-    return trim_fields(rows, list(_DATE_TEXTS)).select(*ROW_KEY, *texts)
+    return trim_fields(rows, list(_DATE_TEXTS)).select(*carried, *ROW_KEY, *texts)
 
 
 def column_map(grid: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import terms
 from wattledger.functions.columns import computed_once
 from wattledger.functions.dates import to_date
+from wattledger.functions.faults import TOLERATED_DAYS, contradicting_terms, days_off_term
 from wattledger.functions.numbers import finite, to_lenient_number, to_meter, to_number, to_share
 from wattledger.functions.text import constant_key, or_blank
 from wattledger.layout import FIELDS, HEADER_FIELDS, IMPORT_COLUMNS, LINES_PER_CONTRACT
@@ -18,8 +19,6 @@ from wattledger.plans.cleaning.reports import column_map
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import materialize
 
-MAX_MONTHS = 1200
-TOLERATED_DAYS = 1
 OUTLIER_FACTOR = 10
 TOTAL_LABEL = "total"
 
@@ -107,24 +106,10 @@ def zeroed_amounts(contracts: DataFrame) -> DataFrame:
     return unreadable.select(*ROW_KEY, F.col("unit_price").alias("price_text"), recovered)
 
 
-def _days_off_term(start: Column | str, end: Column | str) -> Column:
-    """The days from the last day that a whole number of `months` implies to `end`; null without such a number."""
-    months = F.col("months")
-    whole_months = F.when(months.between(1, MAX_MONTHS) & (months == F.rint(months)), months.try_cast("int"))
-    return F.datediff(end, F.add_months(start, whole_months)) + 1
-
-
 def term_mismatches(contracts: DataFrame) -> DataFrame:
     """One row per contract and way in which its dates and duration contradict each other, with the days off."""
-    length = F.datediff("end_date", "start_date")
-    lateness = F.datediff("signed_date", "start_date")
-    drift = _days_off_term("start_date", "end_date")
     findings = contracts.select(*ROW_KEY, terms.signed_date(), terms.start_date(), terms.end_date(), terms.months())
-    days_off = {
-        "ends_before_start": F.when(length < 0, length),
-        "signed_after_start": F.when(lateness > 0, lateness),
-        "duration_differs": F.when(F.abs(drift) > TOLERATED_DAYS, drift),
-    }
+    days_off = contradicting_terms()
     tests = F.array(*(F.struct(F.lit(name).alias("reason"), days.alias("days_off")) for name, days in days_off.items()))
     return findings.select(*ROW_KEY, F.inline(tests)).dropna(subset="days_off")
 
@@ -140,7 +125,7 @@ def swapped_dates(contracts: DataFrame) -> DataFrame:
 
     def if_it_fits(start: str, end: str) -> Column:
         period = F.struct(F.col(start).alias("likely_start"), F.col(end).alias("likely_end"))
-        return F.when(F.abs(_days_off_term(start, end)) <= TOLERATED_DAYS, period)
+        return F.when(F.abs(days_off_term(start, end)) <= TOLERATED_DAYS, period)
 
     likely = F.coalesce(
         if_it_fits("swapped_start", "end_date"),
@@ -149,7 +134,7 @@ def swapped_dates(contracts: DataFrame) -> DataFrame:
     )
     return (
         contracts.select(*ROW_KEY, computed_once(terms.start_date(), terms.end_date(), terms.months()))
-        .where(F.abs(_days_off_term("start_date", "end_date")) > TOLERATED_DAYS)
+        .where(F.abs(days_off_term("start_date", "end_date")) > TOLERATED_DAYS)
         .withColumns({"swapped_start": swapped("start_date"), "swapped_end": swapped("end_date")})
         .select("*", computed_once(likely.alias("likely")))
         .dropna(subset="likely")

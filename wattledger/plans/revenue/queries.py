@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.ledger import Ledger
-from wattledger.plans.revenue import reports
+from wattledger.plans.revenue import bridge, reports
 
 
 def analytic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,11 @@ def commission_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.commission_accrual(Ledger(spark, data_dir).contracts())
 
 
+def commission_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in recurring yearly commission, by customers won, won back, grown, shrunk and lost."""
+    return bridge.commission_bridge(Ledger(spark, data_dir).contracts())
+
+
 def approx_portfolio_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct meters and customers each introducer brought."""
     return reports.portfolio_counts(Ledger(spark, data_dir).contracts())
