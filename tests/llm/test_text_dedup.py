@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_linked, with_words, words_of
-from wattledger.llm import buckets, text_dedup
+from wattledger.llm import buckets, crowds, text_dedup
 from wattledger.llm.setsketch import JointLikelihood, sketch_sets
 from wattledger.llm.text_dedup import Resemblance, near_duplicate_texts
 
@@ -96,11 +96,53 @@ def test_groups_are_the_same_when_buckets_are_cut_and_nothing_is_broadcast(spark
     monkeypatch.setattr(text_dedup, "PART_WEIGHT", 25_000)
     monkeypatch.setattr(text_dedup, "PAIRS_AT_ONCE", 200)
     monkeypatch.setattr(buckets, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(text_dedup, "PANEL_SIZE", 1)
+    for module in (text_dedup, crowds):
+        monkeypatch.setattr(module, "CROWD_SIZE", 4)
     texts = hard_cases()
     found = near_duplicate_texts(documents(spark, texts.items()), Resemblance(shingle_words=4))
     assert tuples(found) == plain_groups(texts, 4)
 
 
+def loose_group(size: int, vocabulary: int = 400) -> dict[int, str]:
+    """Near copies with one to four words replaced, so that most pairs just fail to be linked."""
+    draw, words = random.Random(1), [f"w{n}" for n in range(vocabulary)]
+    original = prose(draw, 120)
+    return {n: with_words(draw, original, draw.choices(words, k=draw.randint(1, 4))) for n in range(size)}
+
+
+def test_the_bounds_on_a_crowd_keep_every_linked_pair_and_few_others(spark):
+    draw, rule = random.Random(2), Resemblance(shingle_words=4)
+    passage = prose(draw, 80)
+    texts = [*loose_group(300, vocabulary=2).values(), *(f"{passage} {prose(draw, n % 50)}" for n in range(200))]
+    docs = spark.createDataFrame([(n, n, text) for n, text in enumerate(texts)], "id long, group long, text string")
+    members = defaultdict(set)
+    for rows in crowds.Crowds.of(docs, rule.shingle_sets, rule.threshold):
+        for bucket, doc_id in tuples(rows, "bucket", "id"):
+            members[bucket].add(doc_id)
+    kept = {pair for bucket in members.values() for pair in combinations(sorted(bucket), 2)}
+
+    sets = [set(zip(*(text.split()[n:] for n in range(4)))) for text in texts]
+    linked = {(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 5 * len(x & y) >= 4 * len(x | y)}
+    assert linked <= kept and len(kept) < 500 * 499 / 2 / 3
+
+
+def test_doubling_a_loose_group_about_doubles_the_rows_and_bytes_that_are_compared(spark, monkeypatch):
+    def counted(members, part_weight):
+        tiles = buckets.cut_into_tiles(members, part_weight)
+        # Each of these rows fetches one sketch and at most one text, and all texts are about as long.
+        rows[-1] += tiles.count()
+        return tiles
+
+    rows = []
+    monkeypatch.setattr(text_dedup, "cut_into_tiles", counted)
+    for texts in map(loose_group, (3_000, 1_500)):
+        rows.append(0)
+        found = near_duplicate_texts(documents(spark, texts.items()), Resemblance(shingle_words=4))
+    assert rows[0] < 2.4 * rows[1]
+    assert tuples(found) == plain_groups(texts, 4)
+
+
 def test_rows_that_share_an_id_are_one_document_and_rows_without_one_are_none(spark):
     text = " ".join("abcdefghijklmnopqrstuvwxyz")
     rows = [(None, text), (2, text), (2, text), (2, "short"), (3, f"{text} !"), (4, "short")]

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.components import connected_components
-from wattledger.operators.lookups import join_short_rows
+from wattledger.operators.lookups import Lookup
 from wattledger.partitions import hash_part, part_count, task_count
-from wattledger.scratch import materialize
+from wattledger.scratch import materialize, materialize_observed
 
 ROWS_PER_SALT = 500
 MAX_SALTED_KEYS = 100_000
@@ -50,21 +50,19 @@ def cut_into_tiles(members: DataFrame, part_weight: int) -> DataFrame:
         return F.least(F.ceil(weight / part_weight), size)
 
     rest = parts(F.col("weight") - F.col("main.weight"), F.col("size") - F.col("main.size"))
-    layout = materialize(
-        buckets.where(F.col("size") > F.col("main.size")).select(
-            "bucket",
-            "size",
-            F.col("weight").cast("double"),
-            F.when(is_heavy, F.col("main.group")).alias("main_group"),
-            F.when(is_heavy, F.col("main.weight")).otherwise(0.0).alias("main_weight"),
-            F.when(is_heavy, parts(F.col("main.weight"), F.col("main.size"))).otherwise(0).alias("main_parts"),
-            F.when(is_heavy, rest).otherwise(1).alias("rest_parts"),
-        )
+    layout = buckets.where(F.col("size") > F.col("main.size")).select(
+        "bucket",
+        "size",
+        F.col("weight").cast("double"),
+        F.when(is_heavy, F.col("main.group")).alias("main_group"),
+        F.when(is_heavy, F.col("main.weight")).otherwise(0.0).alias("main_weight"),
+        F.when(is_heavy, parts(F.col("main.weight"), F.col("main.size"))).otherwise(0).alias("main_parts"),
+        F.when(is_heavy, rest).otherwise(1).alias("rest_parts"),
     )
     main_parts, rest_parts = F.col("main_parts"), F.col("rest_parts")
     copied = F.col("weight") * (rest_parts + main_parts) - F.col("main_weight") * main_parts
-    load = layout.agg(F.sum(copied)).first()[0] or 0
-    batches = part_count(members.sparkSession, load / (PARTS_PER_BATCH * part_weight))
+    layout, measured = materialize_observed(layout, load=F.sum(copied))
+    batches = part_count(members.sparkSession, (measured["load"] or 0) / (PARTS_PER_BATCH * part_weight))
 
     in_main, draw = F.col("group").eqNullSafe(F.col("main_group")), F.xxhash64("id")
     placed = salted_join(members.select("bucket", "id", "group"), layout, "bucket").select(
@@ -81,8 +79,8 @@ def cut_into_tiles(members: DataFrame, part_weight: int) -> DataFrame:
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """For each `id` at an end of the edges (`a`, `b`), its `component_id`: the smallest id that it is connected to."""
     nodes = connected_components(edges).withColumn("part", hash_part("node"))
-    smallest = materialize(nodes.groupBy("component").agg(F.min("node").alias("component_id")))
-    return join_short_rows(nodes, smallest, ["component"], "part").select(F.col("node").alias("id"), "component_id")
+    smallest = Lookup.stored(nodes.groupBy("component").agg(F.min("node").alias("component_id")))
+    return smallest.join_by_part(nodes, ["component"], "part").select(F.col("node").alias("id"), "component_id")
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:

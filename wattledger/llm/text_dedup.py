@@ -3,7 +3,9 @@
 1. Each text is sketched, and texts with equal sets are collapsed into one.
 2. Bands of registers put similar sketches in the same buckets.
 3. Every member of a bucket is compared with the bucket's leader. That is linear work, and joins most near copies.
-4. The members that are still apart are compared with each other, in tiles.
+4. In small buckets, the members that are still apart are compared with each other.
+5. A crowd fills buckets in every band, so it is taken out of them and handled once. `crowds` rules out most of its
+   pairs by exact bounds. Its stragglers then meet a panel of leaders, and only those still apart meet everyone.
 
 A comparison first asks the sketches. Only texts that may have a link are sent on, once for a whole batch of
 pairs, and the link is confirmed on their full sets.
@@ -16,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import (
@@ -31,14 +33,17 @@ from wattledger.llm.arrays import (
     struct_array,
 )
 from wattledger.llm.buckets import TILE, collapse_copies, cut_into_tiles, expand_copies, salted_join, smallest_reachable
+from wattledger.llm.crowds import CROWD_SIZE, Crowds
 from wattledger.llm.setsketch import JointLikelihood, sketch_sets
 from wattledger.llm.texts import per_text, split_words, whole_text
-from wattledger.operators.lookups import broadcast_if_small
+from wattledger.operators.lookups import Lookup
+from wattledger.partitions import hash_part
 from wattledger.scratch import materialize
 
 # A part of a bucket holds about this many shingles, where each document counts for `DOCUMENT_WEIGHT` more.
 PART_WEIGHT, DOCUMENT_WEIGHT = 300_000, 1_000
 PAIRS_AT_ONCE = 40_000
+PANEL_SIZE = 64
 # The lowest bits of a bucket's key say which band it belongs to.
 BAND_BITS = 10
 
@@ -116,12 +121,13 @@ def _screen(batch: pa.Table, rule: Resemblance, in_bands: bool) -> pa.Table:
     """The documents of a batch of tiles that may have a link, each with the ids of the `partners` to try."""
     batch = batch.sort_by([(name, "ascending") for name in [*TILE, "part", "group"]])
     registers = raw_bytes(batch["registers"].combine_chunks())[0].reshape(len(batch), -1)
-    ids, sizes = batch["id"].to_numpy(), batch["n_shingles"].to_numpy()
+    ids, sizes, component = (batch[name].to_numpy() for name in ("id", "n_shingles", "component"))
     band = batch["bucket"].to_numpy() % (1 << BAND_BITS)
     # Far below this many equal registers, the likelihood is not worth working out.
     few = registers.shape[1] * rule.threshold - 3 * np.sqrt(registers.shape[1])
     likely = []
     for pairs in map(np.array, _pairs(batch)):
+        pairs = pairs[:, component[pairs[0]] != component[pairs[1]]]
         pairs = pairs[:, rule.reached(sizes[pairs].min(axis=0), sizes[pairs].max(axis=0))]
         equal = registers[pairs[0]] == registers[pairs[1]]
         close = np.count_nonzero(equal, axis=1) >= few
@@ -135,15 +141,15 @@ def _screen(batch: pa.Table, rule: Resemblance, in_bands: bool) -> pa.Table:
     left, right = ids[pairs[:, np.argsort(ids[pairs[0]])]]
     involved, first = np.unique(ids[pairs], return_index=True)
     partners = list_array(right, np.append(np.searchsorted(left, involved), len(left)))
-    return batch.select(["batch", "id", "group"]).take(pairs.ravel()[first]).append_column("partners", partners)
+    return batch.select(["batch", "id", "component"]).take(pairs.ravel()[first]).append_column("partners", partners)
 
 
 def _confirm(batch: pa.Table, rule: Resemblance) -> pa.Table:
-    """Links (`a`, `b`) between groups, enough to connect all that the full sets of the likely pairs connect."""
+    """Links (`a`, `b`) between components, enough to connect all that the full sets of the likely pairs connect."""
     shingles, sizes = rule.shingle_sets(batch["text"].combine_chunks())
     ids = batch["id"].to_pylist()
     sets = dict(zip(ids, np.split(shingles, offsets_of(sizes)[1:-1])))
-    group, merged_into = dict(zip(ids, batch["group"].to_pylist())), {}
+    group, merged_into = dict(zip(ids, batch["component"].to_pylist())), {}
 
     def root(document: int) -> int:
         while group[document] in merged_into:
@@ -160,16 +166,21 @@ def _confirm(batch: pa.Table, rule: Resemblance) -> pa.Table:
     return pa.table([pa.array(ends, pa.int64()) for ends in (merged_into.keys(), merged_into.values())], ["a", "b"])
 
 
-def _links(members: DataFrame, candidates: DataFrame, rule: Resemblance, in_bands: bool) -> DataFrame:
-    """The confirmed links within buckets: those of bands, whose groups are components, or else those of leaders."""
+def _links(members: DataFrame, candidates: DataFrame, rule: Resemblance, in_bands: bool = False) -> DataFrame:
+    """The confirmed links between the candidates' components, by members of one bucket that differ in group."""
     tiles = cut_into_tiles(members, PART_WEIGHT).join(candidates.drop("text"), "id").groupBy("batch")
-    schema = "batch long, id long, group long, partners array<long>"
+    schema = "batch long, id long, component long, partners array<long>"
     likely = materialize(tiles.applyInArrow(lambda batch: _screen(batch, rule, in_bands), schema))
-    connected = likely if in_bands else likely.withColumn("group", F.col("id"))
-    batches = connected.join(candidates.select("id", "text"), "id").groupBy("batch")
+    batches = likely.join(candidates.select("id", "text"), "id").groupBy("batch")
     return batches.applyInArrow(lambda batch: _confirm(batch, rule), "a long, b long")
 
 
+def _with_component(rows: DataFrame, known: Lookup, name: str = "component") -> DataFrame:
+    """Add the smallest id that each row's `id` is `known` to be connected to."""
+    joined = rows.join(known.hinted(), "id", "left")
+    return joined.withColumn(name, F.coalesce("component_id", "id")).drop("component_id")
+
+
 def _weight() -> Column:
     return (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight")
 
@@ -185,11 +196,51 @@ def _followers(classes: DataFrame, rule: Resemblance) -> DataFrame:
 def _candidates(followers: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Store the sketch and the text of each document that shares a bucket, so that the corpus is not read again."""
     sharing = followers.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
-    sketches = materialize(classes.join(sharing, "id").select("id", "text_hash", "n_shingles", "registers"))
-    fetched = texts.join(broadcast_if_small(sketches), ["id", "text_hash"])
+    sketches = Lookup.stored(classes.join(sharing, "id").select("id", "text_hash", "n_shingles", "registers"))
+    fetched = texts.join(sketches.hinted(), ["id", "text_hash"])
     return materialize(fetched.dropDuplicates(["id", "text_hash"]).drop("text_hash"))
 
 
+def _panels(circles: DataFrame) -> DataFrame:
+    """For each circle a bucket of two groups: its most central members, and those outside its largest component."""
+    components = circles.groupBy("bucket", "group").count().groupBy("bucket")
+    largest = components.agg(F.count("*").alias("n"), F.max(F.struct("count", "group"))["group"].alias("largest"))
+    members = circles.withColumn("part", hash_part("id"))
+    members = Lookup.stored(largest.where("n > 1")).join_by_part(members, ["bucket"], "part")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("centrality"), F.xxhash64("id")))
+    panel = members.withColumn("place", place).where(F.col("place") <= PANEL_SIZE)
+    sides = enumerate([panel, members.where(F.col("group") != F.col("largest"))])
+    leading, following = (rows.select("bucket", "id", _weight(), F.lit(side).alias("group")) for side, rows in sides)
+    return materialize(leading.union(following))
+
+
+def _links_in_crowds(crowded: DataFrame, known: Lookup, rule: Resemblance) -> DataFrame:
+    """Links that connect all that can be connected among the `crowded` candidates, however many bands they share."""
+    crowds, candidates = Crowds.of(crowded, rule.shingle_sets, rule.threshold), crowded.drop("group")
+    by_panels = materialize(_links(_panels(crowds.circles), _with_component(candidates, known), rule))
+    known = Lookup.stored(smallest_reachable(by_panels.union(known.table)))
+    members = crowds.rare.union(crowds.circles.select(*crowds.rare.columns)).select("bucket", "id", _weight())
+    return _links(_with_component(members, known, "group"), _with_component(candidates, known), rule).union(by_panels)
+
+
+def _links_among_followers(followers: DataFrame, candidates: DataFrame, known: Lookup, rule: Resemblance) -> DataFrame:
+    """The links that the leaders have not made `known`."""
+    members = _with_component(followers, known, "group").withColumn("part", hash_part("id"))
+    is_crowded = ((F.count("*") > CROWD_SIZE) & (F.min("group") < F.max("group"))).alias("is_crowded")
+    crowded = Lookup.stored(members.groupBy("bucket").agg(is_crowded).where("is_crowded").select("bucket"))
+    groups = Lookup.stored(crowded.join_by_part(members, ["bucket"], "part").select("group").distinct())
+    if (first_group := groups.table.agg(F.min("group")).first()[0]) is None:
+        return _links(members, _with_component(candidates, known), rule, in_bands=True)
+
+    in_crowds = _with_component(candidates, known, "group").withColumn("part", hash_part("id"))
+    in_crowds = materialize(groups.join_by_part(in_crowds, ["group"], "part").drop("part"))
+    # In the bands, all members of crowds now pass for one group, and so meet only the others.
+    merged = groups.subset(F.lit(True), "group", F.lit(first_group).alias("crowd"))
+    members = merged.join_by_part(members, ["group"], "part", "left").withColumn("group", F.coalesce("crowd", "group"))
+    in_bands = _links(members, _with_component(candidates, known), rule, in_bands=True)
+    return in_bands.union(_links_in_crowds(in_crowds, known, rule))
+
+
 def near_duplicate_texts(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Return `doc_id`, `n_shingles`, `component_id` and `kept` for every document (`doc_id`, `text`).
 
@@ -212,10 +263,7 @@ def near_duplicate_texts(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     following = followers.select(F.col("leader").alias("bucket"), "id", "weight").distinct()
     leading = candidates.select(F.col("id").alias("bucket"), "id", _weight())
     stars = following.union(leading).withColumn("group", (F.col("id") == F.col("bucket")).cast("long"))
-    joined = materialize(smallest_reachable(_links(stars, candidates, rule, in_bands=False)))
-
-    rest = followers.join(broadcast_if_small(joined), "id", "left")
-    rest = rest.withColumn("group", F.coalesce("component_id", "id"))
-    components = smallest_reachable(_links(rest, candidates, rule, in_bands=True).union(joined))
+    known = Lookup.stored(smallest_reachable(_links(stars, candidates.withColumn("component", F.col("id")), rule)))
+    components = smallest_reachable(_links_among_followers(followers, candidates, known, rule).union(known.table))
     labelled = expand_copies(sketches, classes.select("id", "fingerprint", "size"), components)
     return labelled.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
