@@ -1,16 +1,18 @@
 """Listed and mined URL rules. All addresses are made up."""
 
 import random
+import re
 from collections import Counter
-from itertools import combinations
+from contextlib import nullcontext
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
 
-from tests.comparing import tuples
-from tests.llm.corpus import table
+from tests.comparing import large_data_paths, tuples
+from tests.llm.corpus import labels, table
 from wattledger.llm import url_filter
-from wattledger.llm.queries import URL_RULES
+from wattledger.llm.queries import URL_RULES, labelled_urls
 from wattledger.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_url_rules
 
 JUDGED = {
@@ -64,8 +66,8 @@ def test_blocking_wins_a_tie_and_repeated_pages_are_judged_once(spark, as_if_lar
 
 
 def test_only_frequent_sure_and_minimal_rules_are_mined(mined):
-    blocking = tuples(mined.where(mined.verdict == BLOCK), "tokens", "confidence")
-    assert blocking == [(["host:casino"], 1.0), (["host:free", "path:pills"], 1.0)]
+    blocking = tuples(mined.where(mined.verdict == BLOCK), "items", "confidence")
+    assert blocking == [([["host:casino"]], 1.0), ([["host:free"], ["path:pills"]], 1.0)]
 
 
 def test_mined_rules_judge_new_urls_unless_a_listed_rule_fits(spark, mined):
@@ -84,7 +86,24 @@ def test_mined_rules_judge_new_urls_unless_a_listed_rule_fits(spark, mined):
 def test_urls_with_very_many_common_tokens_are_mined_in_bounded_work(spark):
     common = "/".join(f"t{n}" for n in range(200))
     rows = [(f"http://{'bad' if n % 2 else 'good'}.net/{common}?{n}", (ALLOW, BLOCK)[n % 2]) for n in range(60)]
-    assert tuples(mine_url_rules(labelled(spark, rows)), "tokens") == [(["host:bad"],), (["host:good"],)]
+    assert tuples(mine_url_rules(labelled(spark, rows)), "items") == [([["host:bad"]],), ([["host:good"]],)]
+
+
+def test_templates_stay_whole_in_a_rule_and_any_of_their_tokens_matches(spark):
+    templates = {name: "/".join(f"{name}{n}" for n in range(30)) for name in "abc"}
+    paths = {"/".join(map(templates.get, names)): len(names) == 3 for names in ["abc", "ab", "ac", "bc"]}
+    rows = [(f"http:///{path}#{n}", (ALLOW, BLOCK)[bad]) for path, bad in paths.items() for n in range(40)]
+    rules = mine_url_rules(labelled(spark, rows))
+    assert [list(map(len, items)) for (items,) in tuples(rules, "items")] == [[30, 30, 30]]
+    found = filter_urls(pages(spark, [(1, "http:///a7/b12/c29"), (2, "http:///a7/a8/b1")]), listed(spark, []), rules)
+    assert tuples(found, "page_id", "verdict") == [(1, BLOCK), (2, ALLOW)]
+
+
+def test_one_url_with_many_frequent_tokens_counts_for_each_of_them(spark):
+    rows = [(f"http:///t{token}#{n}", BLOCK) for token in range(25) for n in range(9)]
+    rows += [("http:///" + "/".join(f"t{token}" for token in range(25)), BLOCK)]
+    expected = sorted(([[f"path:t{token}"]], 10 / len(rows)) for token in range(25))
+    assert tuples(mine_url_rules(labelled(spark, rows)), "items", "support") == expected
 
 
 def test_the_template_of_a_large_site_does_not_hide_a_rare_decisive_token(spark):
@@ -99,14 +118,13 @@ def test_the_template_of_a_large_site_does_not_hide_a_rare_decisive_token(spark)
 def test_deeply_nested_paths_are_mined_whole(spark):
     paths = {depth: "/".join(f"t{n}" for n in range(depth + 1)) for depth in range(40)}
     rows = [(f"http://a.net/{paths[depth]}#{n}", (ALLOW, BLOCK)[depth >= 20]) for depth in paths for n in range(10)]
-    expected = sorted(([f"path:t{n}"], BLOCK, min(20 / (40 - n), 1)) for n in range(15, 40))
-    assert sorted(tuples(mine_url_rules(labelled(spark, rows)), "tokens", "verdict", "confidence")) == expected
+    expected = sorted(([[f"path:t{n}"]], BLOCK, min(20 / (40 - n), 1)) for n in range(15, 40))
+    assert sorted(tuples(mine_url_rules(labelled(spark, rows)), "items", "verdict", "confidence")) == expected
 
 
-@pytest.mark.parametrize("by_joins", [False, True])
-def test_mined_rules_match_counting_every_subset(spark, monkeypatch, by_joins):
-    if by_joins:
-        monkeypatch.setattr(url_filter, "MAX_LISTED_SETS", 0)
+@pytest.mark.parametrize("largest_set", [url_filter.MAX_SET_ITEMS, 3, 1])
+def test_mined_rules_match_counting_every_subset(spark, monkeypatch, largest_set):
+    monkeypatch.setattr(url_filter, "MAX_SET_ITEMS", largest_set)
     draw, rows, counts = random.Random(0), [], Counter()
     for n in range(400):
         words = sorted(word for group in ("ab", "cde", "f", "g", "h") if draw.random() < 0.6 for word in group)
@@ -120,10 +138,47 @@ def test_mined_rules_match_counting_every_subset(spark, monkeypatch, by_joins):
         if counts[body, verdict] >= 10 and confidence >= 0.8
         if all(confidence > sure.get((rest, verdict), 0) for rest in combinations(body, len(body) - 1))
     ]
-    found = tuples(mine_url_rules(labelled(spark, rows)), "tokens", "verdict", "confidence", "support")
+    rules = tuples(mine_url_rules(labelled(spark, rows)), "items", "verdict", "confidence", "support")
+    found = [(sorted(tokens), *figures) for items, *figures in rules for tokens in product(*items)]
     assert len(expected) >= 6 and sorted(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("bounds", [nullcontext, large_data_paths])
+def test_the_index_matches_trying_every_rule_on_every_url(spark, bounds):
+    draw = random.Random(1)
+    items = [[f"{part}:{word}" for word in words] for part in ("host", "path") for words in ("a", "bc", "def", "g")]
+    rules = [
+        (draw.sample(items, draw.randint(2, 4)), draw.choice([ALLOW, BLOCK]), draw.choice([0.8, 1.0]), n % 3 / 10)
+        for n in range(40)
+    ]
+    urls = ["http://{}.{}/{}/{}?{}".format(*draw.choices("abcdefgxyz", k=5)) for _ in range(500)]
+
+    def by_every_rule(url: str) -> tuple:
+        parts = zip(("host", "path"), re.match(r"http://(.*?)(/.*)\?", url).groups())
+        tokens = {f"{part}:{word}" for part, text in parts for word in re.findall(r"\w+", text)}
+        fitting = [
+            (confidence, support, verdict, " ".join(sorted(members[0] for members in body)))
+            for body, verdict, confidence, support in rules
+            if all(tokens.intersection(members) for members in body)
+        ]
+        return max(fitting)[2:] if fitting else (ALLOW, None)
+
+    text, share = pa.string(), pa.float64()
+    mined = table(spark, rules, items=pa.list_(pa.list_(text)), verdict=text, confidence=share, support=share)
+    with bounds():
+        found = filter_urls(pages(spark, enumerate(urls)), listed(spark, []), mined)
+    expected = [(n, *by_every_rule(url)) for n, url in enumerate(urls)]
+    assert tuples(found, "page_id", "verdict", "mined_rule") == expected
+    assert len({rule for *_, rule in expected}) > 10
+
+
+def test_pages_take_the_verdict_of_the_document_that_they_show(spark, as_if_large):
+    urls = ["http://a.net/en/1.html?page=2", "http://b.net/1", "http://a.net/2", "http://a.net/3", "http://a.net/", None]
+    known = labels(spark, [(1, 1, 1), (2, 1, 0), (3, None, None), (None, 0, 0)])
+    found = dict(tuples(labelled_urls(pages(spark, enumerate(urls)), known).dropna()))
+    assert found == {urls[0]: BLOCK, urls[1]: BLOCK, urls[2]: ALLOW}
+
+
 def test_empty_tables_give_no_rules_and_no_rows(spark):
     rules = mine_url_rules(labelled(spark, []))
     assert rules.collect() == filter_urls(pages(spark, []), listed(spark, []), rules).collect() == []

@@ -28,6 +28,8 @@ from wattledger.llm.toxicity import fit_toxicity, score_toxicity
 from wattledger.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_url_rules
 from wattledger.llm.vector_dedup import near_duplicate_vectors
 from wattledger.llm.whitening import Axes, Whitening, quantize
+from wattledger.operators.lookups import join_short_rows
+from wattledger.partitions import hash_part
 from wattledger.scratch import materialize
 from wattledger.sources.tables import table_path
 
@@ -113,22 +115,24 @@ def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
-def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL.
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `url` and `verdict` of the pages that show a labelled document, whose id is the number in their path.
 
-    Rules are mined from the pages whose verdict is known: those that the list decides, and those that show a
-    labelled document, whose id is the number in their path. Toxic and poor documents are to be blocked.
+    Toxic and poor documents are to be blocked.
     """
+    number = F.regexp_extract("url", r"://[^?#]*/(\d+)", 1).try_cast("long")
+    shown = pages.select("url", number.alias("doc_id"), hash_part("page_id").alias("part"))
+    unwanted = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    verdicts = labels.select("doc_id", F.when(unwanted, BLOCK).when(~unwanted, ALLOW).alias("verdict"))
+    return join_short_rows(shown, verdicts, ["doc_id"], "part").select("url", "verdict")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: by the list where it fits, and else by rules mined from the labels."""
     pages, labels = (read_corpus_table(spark, data_dir, name) for name in ("pages", "labels"))
     rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     listed = spark.range(1).select(F.inline(rules)).toDF("host", "path", "verdict")
-    by_list = filter_urls(pages, listed).where(F.col("rule").isNotNull()).select("url", "verdict")
-
-    shown = pages.select("url", F.regexp_extract("url", r"://[^?#]*/(\d+)", 1).try_cast("long").alias("doc_id"))
-    unwanted = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    verdicts = labels.select("doc_id", F.when(unwanted, BLOCK).when(~unwanted, ALLOW).alias("verdict"))
-    by_label = shown.join(verdicts, "doc_id").select("url", "verdict")
-    return filter_urls(pages, listed, mine_url_rules(by_list.union(by_label))).drop("url")
+    return filter_urls(pages, listed, mine_url_rules(labelled_urls(pages, labels))).drop("url")
 
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:

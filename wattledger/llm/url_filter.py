@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.sampling import bounded_sample
-from wattledger.operators.lookups import join_short_rows
-from wattledger.partitions import hash_part, spread
-from wattledger.scratch import materialize
+from wattledger.operators.lookups import Lookup, join_short_rows
+from wattledger.partitions import hash_part
+from wattledger.scratch import materialize, materialize_observed
 
 ALLOW, BLOCK = "allow", "block"
 # The host, the path and the query of a URL.
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-# FP-growth lists every frequent set. Where there could be more than this, joins find the same rules instead.
-MAX_LISTED_SETS = 2_000_000
+# FP-growth lists every subset of a frequent set, so it is given baskets in which none is larger than this.
+MAX_SET_ITEMS = 10
 
 
 def _part(group: int) -> Column:
@@ -41,94 +41,96 @@ def url_tokens() -> Column:
 
 
 def _no_mined_rules(spark: SparkSession) -> DataFrame:
-    columns = "key string, tokens array<string>, verdict string, confidence double, support double"
+    columns = "items array<array<string>>, verdict string, confidence double, support double"
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{columns}>>")))
 
 
 def _frequent_items(examples: DataFrame, min_count: int) -> DataFrame:
-    """The frequent tokens. Those that are in the very same `n` URLs are the `members` of one `item`.
+    """The frequent tokens. Those that are in the very same URLs are the `members` of one `item`.
 
-    Equal sets of URLs are recognised by their size and a 128-bit fingerprint.
+    Equal sets of URLs are recognised by their size and a 128-bit fingerprint. Items sort from the rarest on.
     """
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "url")) for half in range(2))
     by_token = examples.select("url", F.explode(url_tokens()).alias("token")).groupBy("token")
     tokens = by_token.agg(F.count("*").alias("n"), F.array(*halves).alias("urls")).where(F.col("n") >= min_count)
-    items = tokens.groupBy("n", "urls").agg(F.min("token").alias("item"), F.collect_list("token").alias("members"))
-    return items.drop("urls")
+    items = tokens.groupBy("n", "urls").agg(F.sort_array(F.collect_list("token")).alias("members"))
+    return items.select(F.format_string("%012d%s", "n", F.col("members")[0]).alias("item"), "members")
 
 
 def _transactions(examples: DataFrame, items: DataFrame) -> DataFrame:
-    """The `verdict` of each example, and all its frequent `items`."""
+    """The `verdict` of each example, all its frequent `items`, and a `part` by which to split large groups."""
     uses = examples.withColumns({"token": F.explode_outer(url_tokens()), "part": hash_part("url")})
     found = join_short_rows(uses, items.select("item", F.explode("members").alias("token")), ["token"], "part", "left")
-    return found.groupBy("url", "verdict").agg(F.sort_array(F.collect_set("item")).alias("items")).drop("url")
+    return found.groupBy("url", "verdict", "part").agg(F.sort_array(F.collect_set("item")).alias("items")).drop("url")
 
 
-def _rules_by_fp_growth(transactions: DataFrame, support: float, confidence: float) -> DataFrame:
-    """Every `body` of items that makes a `verdict` likely."""
-    baskets = transactions.select(F.concat(F.array("verdict"), "items").alias("items"))
-    rules = FPGrowth(minSupport=support, minConfidence=confidence).fit(baskets).associationRules.select(
-        F.sort_array("antecedent").alias("body"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
-    )
-    return rules.where(F.col("verdict").isin(ALLOW, BLOCK))
+def _telling_items(projected: DataFrame, min_count: int) -> DataFrame:
+    """Leave each transaction the `items` that could make a rule on its `prefix` surer.
 
-
-def _with_one_less(bodies: DataFrame, simpler: DataFrame, measure: str) -> DataFrame:
-    """A row for each item of each body, with the `measure` that `simpler` has for the body `without` it, if any."""
-    rests = F.transform("body", lambda item: F.array_remove("body", item))
-    uses = bodies.withColumns({"rest": F.explode(rests), "part": hash_part("body")})
-    known = simpler.select(F.col("body").alias("rest"), "verdict", F.col(measure).alias("without"))
-    return join_short_rows(uses, known, ["rest", "verdict"], "part", "left").fillna(0, "without")
+    Such an item is frequent beside the prefix but not always there, and the prefix is seen with both verdicts.
+    """
+    uses = projected.select("prefix", F.explode(F.concat("items", F.array("verdict"))).alias("item"))
+    is_verdict, count = F.col("item").isin(ALLOW, BLOCK), F.col("count")
+    prefixes = uses.groupBy("prefix", "item").count().groupBy("prefix").agg(
+        F.count_if(is_verdict).alias("verdicts"),
+        F.sum(F.when(is_verdict, count)).alias("n"),
+        F.collect_list(F.when(~is_verdict & (count >= min_count), F.struct("item", "count"))).alias("frequent"),
+    )
+    telling = F.filter("frequent", lambda entry: entry["count"] < F.col("n"))["item"].alias("telling")
+    undecided = Lookup.stored(prefixes.where(F.col("verdicts") == 2).select("prefix", telling))
+    kept = undecided.join_by_part(projected, ["prefix"], "part")
+    return kept.withColumn("items", F.array_intersect("items", "telling")).where(F.size("items") > 0).drop("telling")
 
 
-def _rules_by_joins(transactions: DataFrame, total: int, min_count: int, confidence: float) -> DataFrame:
-    """The rules of FP-growth, less some that `_pruned` would drop. Bodies grow by one item at a time.
+def _baskets(transactions: DataFrame, min_count: int) -> DataFrame:
+    """What FP-growth mines: the `items` of each transaction, with its verdict among them.
 
-    An item can only make a rule surer by excluding an example with the other verdict. If it excludes none from
-    a body, it excludes none from a larger one, so that body need not grow.
+    Where enough long transactions could share a very large set, they are projected first (Han et al., 2004):
+    each item becomes a prefix, and is followed by the commoner items, marked with that prefix. That changes no
+    count, and the sets that it spares FP-growth are those whose rules would be pruned.
     """
-    held = spread(transactions.groupBy(F.col("verdict").alias("label"), "items").count(), "items")
-    held, levels = held.withColumn("body", F.array().cast("array<string>")), []
-    later = F.filter("items", lambda item: item > F.coalesce(F.array_max("body"), F.lit("")))
-    hits = F.when(F.col("verdict") == BLOCK, F.col("blocked")).otherwise(F.col("n") - F.col("blocked"))
-    sums = F.sum("count").alias("n"), F.sum(F.col("count") * (F.col("label") == BLOCK).cast("int")).alias("blocked")
+    held, baskets = transactions.withColumn("prefix", F.lit("")), []
+    marked = F.concat(F.array("verdict"), F.transform("items", lambda item: F.concat("prefix", item))).alias("items")
     while True:
-        held = held.withColumn("item", F.explode(later)).withColumn("body", F.concat("body", F.array("item")))
-        counts = held.groupBy("body").agg(*sums).withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
-        counts = counts.select("body", "verdict", hits.alias("hits"), (F.col("n") - hits).alias("misses"))
-        level = materialize(counts.where(F.col("hits") >= min_count))
-        if levels:
-            judged = _with_one_less(level, levels[-1], "misses").groupBy(*level.columns)
-            level = materialize(judged.agg(F.min("without").alias("least")).where("misses < least").drop("least"))
-        levels.append(level)
-        growing = level.where("misses > 0").select("body").distinct()
-        if growing.isEmpty():
-            break
-        held = join_short_rows(held.withColumn("part", hash_part("items")), growing, ["body"], "part")
-        held = spread(materialize(held.drop("item", "part")), "items", "body")
-    sure, share = F.col("hits") / (F.col("hits") + F.col("misses")), F.col("hits") / total
-    rules = reduce(DataFrame.unionByName, levels).where(sure >= confidence)
-    return rules.select("body", "verdict", sure.alias("confidence"), share.alias("support"))
+        long = held.where(F.size("items") > MAX_SET_ITEMS).groupBy("prefix").count()
+        wide = Lookup.stored(long.where(F.col("count") >= min_count))
+        if wide.table.isEmpty():
+            return reduce(DataFrame.union, baskets, held.select(marked))
+        held = wide.join_by_part(held, ["prefix"], "part", "left")
+        cuts = held.where(F.isnotnull("count")).select("*", F.posexplode("items").alias("place", "item"))
+        prefix, rest = F.concat("prefix", "item", F.lit(" ")), F.slice("items", F.col("place") + 2, F.size("items"))
+        projected = cuts.select("verdict", "part", prefix.alias("prefix"), rest.alias("items"))
+        baskets += [held.where(F.isnull("count")).select(marked), projected.select(F.array("verdict", "prefix"))]
+        held = materialize(_telling_items(projected, min_count))
+
+
+def _association_rules(transactions: DataFrame, min_count: int, confidence: float) -> DataFrame:
+    """Every `body` of items that makes a `verdict` likely, and the number `n` of examples that have both."""
+    baskets, measured = materialize_observed(_baskets(transactions, min_count), n=F.count("*"))
+    model = FPGrowth(minSupport=(min_count - 0.5) / measured["n"], minConfidence=confidence).fit(baskets)
+    rules = model.associationRules.select(
+        F.sort_array(F.array_distinct(F.split(F.trim(F.array_join("antecedent", " ")), " +"))).alias("body"),
+        F.col("consequent")[0].alias("verdict"),
+        "confidence",
+        F.round(F.col("support") * measured["n"]).alias("n"),
+    )
+    return rules.where(F.col("verdict").isin(ALLOW, BLOCK))
 
 
 def _pruned(rules: DataFrame) -> DataFrame:
     """The rules that are surer than all with one item less."""
-    judged = _with_one_less(rules, rules, "confidence").groupBy(*rules.columns).agg(F.max("without").alias("best"))
-    return judged.where(F.col("confidence") > F.col("best")).drop("best")
+    rests = F.transform("body", lambda item: F.array_remove("body", item))
+    uses = rules.withColumns({"rest": F.explode(rests), "part": hash_part("body")})
+    simpler = rules.select(F.col("body").alias("rest"), "verdict", F.col("confidence").alias("without"))
+    judged = join_short_rows(uses, simpler, ["rest", "verdict"], "part", "left").groupBy(*rules.columns)
+    return judged.agg(F.zeroifnull(F.max("without")).alias("best")).where("confidence > best").drop("best")
 
 
-def _spelt_out(rules: DataFrame, items: DataFrame) -> DataFrame:
-    """A rule for each way to choose one of the members of every item, with the rarest of these `tokens` as `key`."""
-    places = [f"choice_{n}" for n in range(rules.agg(F.max(F.size("body"))).first()[0] or 1)]
+def _with_members(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the `items` of each body as lists of their tokens, the rarest item first."""
     uses = rules.withColumns({"item": F.explode("body"), "part": hash_part("body")})
-    members = F.transform("members", lambda token: F.struct("n", token.alias("token")))
     by_rule = join_short_rows(uses, items, ["item"], "part").groupBy(*rules.columns)
-    spelt = by_rule.agg(F.collect_list(members).alias("choices"))
-    for n, place in enumerate(places):
-        spelt = spelt.withColumn(place, F.explode_outer(F.get("choices", n)))
-    chosen = F.array_compact(F.array(*places))
-    key, tokens = F.array_min(chosen)["token"], F.sort_array(chosen["token"])
-    return spelt.select(key.alias("key"), tokens.alias("tokens"), "verdict", "confidence", "support")
+    return by_rule.agg(F.sort_array(F.collect_list(F.struct("item", "members")))["members"].alias("items"))
 
 
 def mine_url_rules(
@@ -138,10 +140,11 @@ def mine_url_rules(
     min_examples: int = 10,
     max_examples: int = 200_000,
 ) -> DataFrame:
-    """Mine rules from URLs (`url`) that have a `verdict`: combinations of `tokens` that make one verdict likely.
+    """Mine rules from URLs (`url`) that have a `verdict`: combinations of `items` that make one verdict likely.
 
+    An item is a list of tokens that the examples never show apart, so that any one of them stands for it.
     A rule must hold for `min_support` of the examples, and for `min_examples` at least, with `min_confidence`.
-    It must also be surer than every rule that has one token less. Its `key` is its rarest token.
+    It must also be surer than every rule that has one item less. Its rarest item comes first.
 
     The fit uses a uniform sample of at most `max_examples` distinct URLs, each with all its tokens. Rows with
     a null are ignored, and a URL with both verdicts is blocked. Too few examples give no rules.
@@ -153,26 +156,28 @@ def mine_url_rules(
     if total < max(min_examples, 1):
         return _no_mined_rules(labelled.sparkSession)
 
-    support = max(min_support, (min_examples - 0.5) / total)
-    min_count = max(math.ceil(support * total), 1)
+    min_count = max(math.ceil(min_support * total), min_examples, 1)
     items = materialize(_frequent_items(examples, min_count))
-    transactions = materialize(_transactions(examples, items))
-    # Each frequent set is a subset of `min_count` transactions or more.
-    subsets = transactions.agg(F.sum(F.pow(F.lit(2.0), F.size("items") + 1))).first()[0]
-    if subsets / min_count <= MAX_LISTED_SETS:
-        rules = _rules_by_fp_growth(transactions, support, min_confidence)
-    else:
-        rules = _rules_by_joins(transactions, total, min_count, min_confidence)
-    return _spelt_out(materialize(_pruned(materialize(rules))), items)
-
-
-def _inverted_index(listed: DataFrame, mined: DataFrame) -> DataFrame:
-    """Each rule under the `key` that finds it, as a struct that sorts the better of two rules last."""
+    rules = _association_rules(materialize(_transactions(examples, items)), min_count, min_confidence)
+    spelt = _with_members(materialize(_pruned(materialize(rules))), items)
+    return materialize(spelt.select("items", "verdict", "confidence", (F.col("n") / total).alias("support")))
+
+
+def _inverted_index(listed: DataFrame, mined: DataFrame) -> Lookup:
+    """What each `key` leads to: `listed` rules, `mined` ones, and the `item` that it stands for in the latter.
+
+    A rule is a struct that sorts the better of two last, and an item is named by its first token.
+    """
     rule = F.concat("host", "path")
     as_listed = F.struct(F.length(rule).alias("length"), "verdict", rule.alias("rule"), "path")
     by_host = listed.select(F.concat(F.lit("."), "host").alias("key"), as_listed.alias("listed"))
-    by_token = mined.select("key", F.struct("confidence", "support", "verdict", "tokens").alias("mined"))
-    return materialize(by_host.unionByName(by_token, allowMissingColumns=True))
+    names = F.sort_array(F.transform("items", lambda members: members[0]))
+    keyed = mined.withColumn("key", F.explode(F.col("items")[0])).withColumn("items", names)
+    by_rarest = keyed.select("key", F.struct("confidence", "support", "verdict", "items").alias("mined"))
+    items = mined.select(F.explode("items").alias("members")).distinct()
+    by_member = items.select(F.explode("members").alias("key"), F.col("members")[0].alias("item"))
+    by_token = by_rarest.unionByName(by_member, allowMissingColumns=True)
+    return Lookup.stored(by_host.unionByName(by_token, allowMissingColumns=True))
 
 
 def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = None) -> DataFrame:
@@ -182,10 +187,10 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = N
     `?` or `#`. Both are empty for a null URL or one without `://`.
 
     A `listed` rule (`host`, `path`, `verdict`) fits its host and all subdomains, if the page's path starts with
-    its own. The longest that fits decides, and is the `rule`. Otherwise the `mined` rule decides whose tokens the
+    its own. The longest that fits decides, and is the `rule`. Otherwise the `mined` rule decides whose items the
     URL all has, the surest and then the best supported. Without either, the page is allowed. Blocking wins ties.
 
-    Both kinds are found through one inverted index, by host suffix and by rarest token. Rows that repeat
+    Both kinds are found through one inverted index, by host suffix and by rarest item. Rows that repeat
     a `page_id` and `url` give one row. Listed rules with a null are ignored, and so are other columns.
     """
     listed = listed.select("host", "path", "verdict").dropna().withColumn("host", _lower(F.col("host")))
@@ -193,21 +198,21 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = N
     # No rule can fit a suffix that has more labels than the longest listed host.
     depth = listed.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     suffixes = F.array(*(F.concat(F.lit("."), F.substring_index("host", ".", -n)) for n in range(1, depth + 1)))
-    parsed = pages.select("page_id", "url").withColumns(
-        {"host": _lower(_part(1)), "path": _part(2), "tokens": url_tokens(), "part": hash_part("page_id")}
-    )
-    probes = parsed.withColumn("key", F.explode(F.concat(suffixes, "tokens")))
-    best = join_short_rows(probes, index, ["key"], "part", "left").groupBy("page_id", "url", "host", "path").agg(
+    parsed = pages.select("page_id", "url", _lower(_part(1)).alias("host"), _part(2).alias("path"))
+    probes = parsed.withColumns({"part": hash_part("page_id"), "key": F.explode(F.concat(suffixes, url_tokens()))})
+    found = index.join_by_part(probes, ["key"], "part", "left").groupBy(*parsed.columns).agg(
         F.max(F.when(F.col("path").startswith(F.col("listed.path")), F.col("listed"))).alias("listed"),
-        F.max(F.when(F.size(F.array_except("mined.tokens", "tokens")) == 0, F.col("mined"))).alias("mined"),
+        F.collect_set("item").alias("items"),
+        F.collect_set("mined").alias("mined"),
     )
-    return best.select(
+    fitting = F.filter("mined", lambda rule: F.size(F.array_except(rule["items"], "items")) == 0)
+    return found.withColumn("mined", F.array_max(fitting)).select(
         "page_id",
         "host",
         "path",
         "listed.rule",
         F.coalesce("listed.verdict", "mined.verdict", F.lit(ALLOW)).alias("verdict"),
-        F.array_join("mined.tokens", " ").alias("mined_rule"),
+        F.array_join("mined.items", " ").alias("mined_rule"),
         F.col("mined.verdict").alias("mined_verdict"),
         F.col("mined.confidence").alias("mined_confidence"),
         "url",
