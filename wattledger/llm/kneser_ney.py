@@ -1,138 +1,193 @@
-"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), estimated and applied by joins.
+"""An interpolated modified Kneser-Ney model of words (Chen and Goodman, 1998), estimated and applied by joins.
 
 With discounted counts u and the mass g that a context holds back, p(w | h) = u(h w) + g(h) * p(w | h less its
-first symbol). The model is stored as logarithms that add up: log g for each context, and for each n-gram
+first word). The model is stored as logarithms that add up: log g for each context, and for each n-gram
 log(p / (g * p of its suffix)). A text's log-probability is then the sum over those of its n-grams that the
 table holds, of all orders, so that one join replaces the usual chain of lookups.
 
-An n-gram is a number whose digits are its symbols, in the base of the alphabet's size.
+Every word and n-gram of the trusted text is in the model, under a hash. Below the single words lies a distribution
+over all possible ones, by their shape, which is all that a word outside the trusted text has.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.llm.alphabet import END, START, UNKNOWN, Alphabet
-from wattledger.llm.arrays import binary_array, offsets_of, positions, raw_bytes
-from wattledger.llm.ngram_join import NgramJoin
-from wattledger.llm.texts import per_text, text_slices, whole_text
-from wattledger.scratch import materialize
+from wattledger.llm.arrays import offsets_of, positions
+from wattledger.llm.sharded_weights import KEY_BITS, Exploded, ShardedWeights
+from wattledger.llm.spelling import N_SHAPES, START, Spelt
+from wattledger.llm.texts import text_slices, whole_text
+from wattledger.scratch import materialize, materialize_observed, scratch_folder, scratch_scope, shuffles_freed
 
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
-# The number of words that are taken to share the probability of the unknown symbol.
-UNKNOWN_WORDS = 10_000_000
+# The number of possible words that are taken to share the probability of a shape.
+WORDS_PER_SHAPE = 10_000_000
+# Added to the number of different trusted words of each shape.
+SHAPE_SMOOTHING = 0.01
+# An n-gram's key is the XOR of its words' hashes, each rotated by this many bits for every word that follows it.
+_TURN = 21
 
 
-def _ngrams(symbols: np.ndarray, lengths: np.ndarray, order: int, base: int) -> np.ndarray:
-    """Row n - 1 has the n symbols that end at each position. A text is preceded by any number of `START`."""
-    grams, firsts = np.empty((order, len(symbols)), np.int64), offsets_of(lengths)[:-1]
-    grams[0] = symbols
+def _key(words: Sequence[str]) -> Column:
+    """The key of the n-gram in some columns, which name its last word first."""
+    turns = ((word, _TURN * back % 64) for back, word in enumerate(words))
+    turned = (F.shiftleft(word, turn).bitwiseOR(F.shiftrightunsigned(word, 64 - turn)) for word, turn in turns)
+    return F.shiftrightunsigned(reduce(Column.bitwiseXOR, turned, F.lit(0).cast("long")), 64 - KEY_BITS)
+
+
+def _keys(spelt: Spelt, order: int) -> np.ndarray:
+    """Row n - 1 has the `_key` of the n words that end at each place. Any number of `START` precede a text."""
+    keys, firsts = np.empty((order, len(spelt.hashes)), np.uint64), offsets_of(spelt.lengths)[:-1]
+    keys[0] = spelt.hashes.view(np.uint64)
     for n in range(1, order):
-        grams[n] = np.roll(grams[n - 1], 1) * base + symbols
-        grams[n, firsts] = grams[n - 1, firsts] * base + START
-    return grams
-
-
-def _discount(counts: DataFrame) -> Column:
-    """What is taken from a `count`, estimated from how many n-grams have the counts 1 to 4."""
-    have = counts.agg(*(F.count_if(F.col("count") == k) for k in range(1, 5))).first()
-    discounts = DEFAULT_DISCOUNTS
-    if all(have):
-        ratio = have[0] / (have[0] + 2 * have[1])
-        estimated = [k - (k + 1) * ratio * have[k] / have[k - 1] for k in (1, 2, 3)]
-        discounts = estimated if min(estimated) > 0 else discounts
-    return F.when(F.col("count") == 1, discounts[0]).when(F.col("count") == 2, discounts[1]).otherwise(discounts[2])
-
-
-def _weights(counts: DataFrame, order: int, base: int) -> DataFrame:
-    """The table of `gram` and `weight`, from the `count` of each `gram` of the highest order.
-
-    No key here can be hot: a context or a suffix has at most one n-gram per symbol.
-    """
-    # Below the highest order, an n-gram's count is the number of different symbols seen before it.
-    levels = {order: counts}
-    for n in range(order - 1, 0, -1):
-        levels[n] = materialize(levels[n + 1].groupBy((F.col("gram") % base**n).alias("gram")).count())
-
-    parts, shorter = [], None
-    same_context = Window.partitionBy("context")
-    for n in range(1, order + 1):
-        level, discount = levels[n].withColumn("context", F.expr(f"gram div {base}")), _discount(levels[n])
-        if shorter is None:
-            level = level.withColumn("lower", F.lit(1 / (base - END)))
+        before = np.roll(keys[n - 1], 1)
+        before[firsts] = keys[n - 1, firsts]
+        keys[n] = (before << _TURN | before >> 64 - _TURN) ^ keys[0]
+    return (keys >> 64 - KEY_BITS).view(np.int64)
+
+
+def _count_ngrams(texts: DataFrame, words: Sequence[str]) -> DataFrame:
+    """The `count` of each n-gram of the highest order, partitioned by context."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            spelt = Spelt.of(batch["text"])
+            place = positions(spelt.lengths)
+            _, first, count = np.unique(_keys(spelt, len(words))[-1, place > 0], return_index=True, return_counts=True)
+            ends = np.flatnonzero(place)[first]
+            grams = (np.where(place >= back, np.roll(spelt.hashes, back), START)[ends] for back in range(len(words)))
+            yield pa.record_batch([*grams, count], [*words, "count"])
+
+    tallies = texts.mapInArrow(tally, ", ".join(f"{name} long" for name in [*words, "count"]))
+    return tallies.repartition(*words[1:]).groupBy(*words).agg(F.sum("count").alias("count"))
+
+
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """The `shape` of each different word `w0`."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for spelt in (Spelt.of(batch["text"]) for batch in text_slices(batches)):
+            words, first = np.unique(spelt.hashes, return_index=True)
+            yield pa.record_batch({"w0": words, "shape": spelt.shapes[first]}).filter(words != START)
+
+    return texts.mapInArrow(tally, "w0 long, shape long").distinct()
+
+
+def _word_probabilities(vocabulary: DataFrame) -> np.ndarray:
+    """The probability of any one word of each shape, before the counts of words are heard."""
+    sizes = vocabulary.groupBy("shape").count().toArrow()
+    shares = np.bincount(sizes["shape"], sizes["count"], N_SHAPES) + SHAPE_SMOOTHING
+    return shares / shares.sum() / WORDS_PER_SHAPE
+
+
+def _discounts(have: Sequence[int]) -> Sequence[float]:
+    """What is taken from counts of 1, 2 and more, estimated from how many n-grams `have` the counts 1 to 4."""
+    if not all(have):
+        return DEFAULT_DISCOUNTS
+    ratio = have[0] / (have[0] + 2 * have[1])
+    estimated = [k - (k + 1) * ratio * have[k] / have[k - 1] for k in (1, 2, 3)]
+    return estimated if min(estimated) > 0 else DEFAULT_DISCOUNTS
+
+
+class _Level(NamedTuple):
+    """The stored n-grams of one order, each with its `own` share and the `mass` that its context holds back."""
+
+    grams: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, counts: DataFrame, words: Sequence[str]) -> "_Level":
+        """Discount a table of counts. A context has one row for each word at most, however often it occurs."""
+        count, kind = F.col("count"), F.least("count", F.lit(3))
+        sums = {"total": F.sum(count), **{f"kind_{k}": F.count_if(kind == k) for k in (1, 2, 3)}}
+        figures = {"size": F.count("*"), **{f"have_{k}": F.count_if(count == k) for k in (1, 2, 3, 4)}}
+        if context := words[1:]:
+            same_context = Window.partitionBy(*context)
+            columns = {name: value.over(same_context) for name, value in sums.items()}
+            columns["leads"] = F.col("w0") == F.min("w0").over(same_context)
+            stored, measured = materialize_observed(counts.withColumns(columns), **figures)
         else:
-            level = level.withColumn("suffix", F.col("gram") % base ** (n - 1)).join(shorter, "suffix")
-        total, held_back = F.sum("count").over(same_context), F.sum(discount).over(same_context)
-        gain = F.log1p((F.col("count") - discount) / (held_back * F.col("lower")))
-        once_per_context = F.col("gram") == F.min("gram").over(same_context)
-        level = level.withColumns({"gain": gain, "mass": held_back / total, "leads": once_per_context})
-        shorter = level.select("gram", F.exp("gain") * F.col("mass") * F.col("lower")).toDF("suffix", "lower")
-        entries = F.array(
-            F.struct("gram", F.col("gain").alias("weight")),
-            F.when(F.col("leads"), F.struct(F.col("context").alias("gram"), F.log("mass").alias("weight"))),
+            stored, measured = materialize_observed(counts, **figures, **sums)
+            stored = stored.withColumns({"leads": F.lit(False), **{name: F.lit(measured[name] or 0) for name in sums}})
+        discounts = _discounts([measured[f"have_{k}"] for k in (1, 2, 3, 4)])
+        held_back = sum(discount * F.col(f"kind_{k}") for k, discount in enumerate(discounts, 1))
+        left = count - F.lit(list(discounts))[kind - 1]
+        shares = [F.try_divide(left, "total").alias("own"), F.try_divide(held_back, "total").alias("mass")]
+        return cls(stored.select(*words, "leads", *shares), measured["size"])
+
+
+def _interpolated(grams: DataFrame, words: Sequence[str], shorter: DataFrame) -> DataFrame:
+    """Store each n-gram's `key`, `weight` and `probability`, and once for each `context` its `backoff`."""
+    shares = [F.col(name).cast("float") for name in ("own", "mass")]
+    lower = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("lower"))
+    joined = grams.select(*words, "leads", *shares).join(lower, _key(words[:-1] or words) == F.col("suffix"))
+    inherited = F.col("mass").cast("double") * F.col("lower")
+    return materialize(
+        joined.select(
+            _key(words).alias("key"),
+            F.log1p(F.col("own") / inherited).cast("float").alias("weight"),
+            (F.col("own") + inherited).cast("float").alias("probability"),
+            F.when(F.col("leads"), _key(words[1:])).alias("context"),
+            F.when(F.col("leads"), F.log("mass")).cast("float").alias("backoff"),
         )
-        parts.append(level.select(F.inline(F.array_compact(entries))))
-    return reduce(DataFrame.union, parts)
+    )
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A model's `weights`, in shared storage, and the log-probability `floor` that every symbol starts from."""
+    """A model's `weights`, in shared storage, and for each shape the log-probability that its words start from."""
 
-    alphabet: Alphabet
     order: int
-    weights: DataFrame
-    floor: float
+    weights: ShardedWeights
+    floors: np.ndarray
 
     @classmethod
-    def fit(cls, trusted: DataFrame, order: int = 3, symbols: int = 2048) -> "KneserNeyModel":
-        """Learn from the `text` of all rows, with fewer than `symbols` symbols. Without rows, all are as likely."""
-        if symbols > 1 << 16 or symbols**order > 1 << 62:
-            raise ValueError("A symbol must fit in 16 bits, and an n-gram in 62.")
-        texts = materialize(trusted.select(whole_text()))
-        alphabet = Alphabet.fit(texts, symbols)
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                spelt, lengths = alphabet.spell(batch["text"])
-                grams = _ngrams(spelt, lengths, order, alphabet.size)[-1, positions(lengths) > 0]
-                yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "count"])
-
-        counts = texts.mapInArrow(tally, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-        weights = materialize(_weights(materialize(counts), order, alphabet.size))
-        of_no_context = weights.where(F.col("gram") == 0).agg(F.sum("weight")).first()[0] or 0.0
-        return cls(alphabet, order, weights, of_no_context - math.log(alphabet.size - END))
+    def fit(cls, trusted: DataFrame, order: int = 3) -> "KneserNeyModel":
+        """Learn from the whole `text` of all rows. Without rows, all words are as likely."""
+        if order < 2:
+            raise ValueError("A Kneser-Ney model needs an order of 2 or more.")
+        spark, words = trusted.sparkSession, [f"w{back}" for back in range(order)]
+        location = f"{scratch_folder(spark)}/weights"
+        with scratch_scope(spark), shuffles_freed(spark):
+            texts = materialize(trusted.select(whole_text()))
+            levels = [_Level.of(_count_ngrams(texts, words), words)]
+            # Below the highest order, an n-gram's count is the number of different words seen before it.
+            for n in range(order - 1, 0, -1):
+                levels.insert(0, _Level.of(levels[0].grams.groupBy(*words[:n]).count(), words[:n]))
+
+            vocabulary = materialize(_vocabulary(texts))
+            by_shape = _word_probabilities(vocabulary)
+            of_shape = F.arrow_udf(lambda shapes: pa.array(by_shape[shapes.to_numpy()]), "double")
+            shorter, entries = vocabulary.select(_key(["w0"]).alias("key"), of_shape("shape").alias("probability")), []
+            for n, level in enumerate(levels, 1):
+                shorter = _interpolated(level.grams, words[:n], shorter)
+                entries += [shorter.select("key", "weight"), shorter.select("context", "backoff").dropna()]
+            size = sum(level.size for level in levels)
+            weights = ShardedWeights.store(reduce(DataFrame.union, entries), size, location)
+            (for_new_words,) = levels[0].grams.select("mass").first() or [1.0]
+        return cls(order, weights, math.log(for_new_words) + np.log(by_shape))
 
     def perplexity(self, docs: DataFrame, *carried: str) -> DataFrame:
         """Return the `carried` columns, `n_words` and the `perplexity` of the whole `text` of every row.
 
         The end of a text is predicted like a word, so null and empty texts have a perplexity too.
         """
-        alphabet, order, floor = self.alphabet, self.order, self.floor
-
-        def spell(texts: pa.Array) -> pa.Array:
-            symbols, lengths = alphabet.spell(texts)
-            return binary_array(symbols, 2 * offsets_of(lengths))
-
-        def read(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            data, offsets = raw_bytes(block["symbols"].combine_chunks())
-            return data.view("<u2"), np.diff(offsets) // 2
-
-        def total(block: pa.Table, entries: np.ndarray, weights: np.ndarray) -> pa.Table:
-            symbols, lengths = read(block)
-            terms = weights[entries].sum(axis=0, dtype=float) - (symbols == UNKNOWN) * math.log(UNKNOWN_WORDS)
-            mean = np.add.reduceat(terms, offsets_of(lengths)[:-1]) / (lengths - 1) + floor
-            columns = {name: block[name] for name in carried}
-            return pa.table({**columns, "n_words": lengths - 2, "perplexity": np.exp(-mean)})
-
-        rows = docs.select(*carried, per_text(spell, "binary").alias("symbols"))
-        schema = ", ".join([*map(" ".join, rows.dtypes[:-1]), "n_words long", "perplexity double"])
-        join = NgramJoin.sized_for(docs, lambda block: _ngrams(*read(block), order, alphabet.size))
-        return join.with_weights(rows, self.weights, total, schema)
+        order, floors = self.order, self.floors
+
+        def explode(texts: pa.Array) -> Exploded:
+            spelt = Spelt.of(texts).without_stutter()
+            firsts, terms = offsets_of(spelt.lengths)[:-1], floors[spelt.shapes]
+            terms[firsts] = 0
+            return Exploded(_keys(spelt, order), spelt.lengths, np.add.reduceat(terms, firsts))
+
+        n_words = F.col("length") - 2
+        perplexity = F.exp(-F.col("total") / (n_words + 1)).alias("perplexity")
+        return self.weights.totals(docs, carried, explode).select(*carried, n_words.alias("n_words"), perplexity)

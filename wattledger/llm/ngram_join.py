@@ -1,10 +1,10 @@
-"""Join the n-grams of all documents to a table that is sharded by n-gram, and total the matches per document.
+"""Join the n-grams of all documents to their counts, which are sharded by n-gram, and total them per document.
 
 A row per n-gram would shuffle some twenty times the corpus. So the join is aggregated and columnar:
 
 1. Documents are hashed into blocks of a few megabytes. A block explodes into its distinct n-grams, and
    sends each shard its share of them as one compressed row. A frequent n-gram costs one entry per block.
-2. Each shard joins what it received to its part of the table, and returns the values in the same order.
+2. Each shard adds up what it received into its part of the count table, and returns the counts in the same order.
 3. Each block meets its replies, and sums them per document.
 
 With very many shards, a block's rows would shrink to single n-grams. Requests then travel in several hops: a
@@ -20,12 +20,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattledger.llm.arrays import offsets_of, release_memory, run_bounds
+from wattledger.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from wattledger.partitions import part_count
 
 BLOCK_BYTES = 6 << 20
@@ -36,55 +36,35 @@ _REQUESTS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "gaps": pa.bina
 _REPLIES = pa.schema({"block": pa.int64(), "shard": pa.int64(), "values": pa.binary()})
 
 
-def _pack(values: np.ndarray, bounds: np.ndarray) -> Iterator[bytes]:
-    """Compress each run of values, one byte position after the other, since each has statistics of its own."""
-    planes, compressor = values.view(np.uint8).reshape(len(values), values.itemsize), zstandard.ZstdCompressor(level=1)
-    for start, stop in zip(bounds, bounds[1:]):
-        stream = compressor.compressobj(size=planes[start:stop].size)
-        parts = [
-            stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for plane in planes[start:stop].T
-        ]
-        yield b"".join([*parts, stream.flush()])
-
-
-def _unpack(packed: pa.ChunkedArray, kind: type) -> Iterator[np.ndarray]:
-    decompressor = zstandard.ZstdDecompressor()
-    for value in packed.to_pylist():
-        planes = np.frombuffer(decompressor.decompress(value), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-        yield np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
-def _ask(sender: int, places: np.ndarray, counts: np.ndarray | None, span: int) -> pa.Table:
-    """Cut sorted places, and their counts if there are any, into one request per range of `span` places."""
+def _ask(sender: int, places: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Cut sorted places and their counts into one request per range of `span` places."""
     bounds = run_bounds(places // span)
-    firsts, gaps = bounds[:-1], np.diff(places, prepend=0)
-    gaps[firsts] = places[firsts]
-    packed_counts = [None] * len(firsts) if counts is None else list(_pack(counts, bounds))
-    columns = [[sender] * len(firsts), places[firsts] // span, list(_pack(gaps, bounds)), packed_counts]
-    return pa.table(columns, _REQUESTS)
+    shards = places[bounds[:-1]] // span
+    return pa.table([[sender] * len(shards), shards, pack_sorted(places, bounds), pack(counts, bounds)], _REQUESTS)
 
 
 class _Asked:
-    """The distinct `places` that some requests ask for, in order, and the sums of their `counts` if they have any."""
+    """The distinct `places` that some requests ask for, in order, and the sums of their `counts`."""
 
     def __init__(self, requests: pa.Table):
-        asked = [gaps.cumsum() for gaps in _unpack(requests["gaps"], np.int64)]
+        asked = list(unpack_sorted(requests["gaps"]))
         self._senders, self._bounds = requests.select(["block", "shard"]), offsets_of(list(map(len, asked)))
         self.places, self._entries = np.unique(np.concatenate(asked), return_inverse=True)
-        self.counts = None
-        if not requests["counts"].null_count:
-            sent = np.concatenate(list(_unpack(requests["counts"], np.int64)))
-            self.counts = np.bincount(self._entries, sent).astype(np.int64)
+        self.counts = np.bincount(self._entries, np.concatenate(list(unpack(requests["counts"])))).astype(np.int64)
 
     def reply(self, values: np.ndarray) -> pa.Table:
         """The replies that give each sender the values of its own places."""
-        return pa.table([*self._senders.columns, list(_pack(values[self._entries], self._bounds))], _REPLIES)
+        return pa.table([*self._senders.columns, pack(values[self._entries], self._bounds)], _REPLIES)
+
 
+def _answer(requests: pa.Table) -> pa.Table:
+    asked = _Asked(requests)
+    return asked.reply(asked.counts)
 
-def _received(replies: pa.Table, kind: type) -> np.ndarray:
+
+def _received(replies: pa.Table) -> np.ndarray:
     """The values that one sender got back, in the order of its places."""
-    return np.concatenate([np.empty(0, kind), *_unpack(replies.sort_by("shard")["values"], kind)])
+    return np.concatenate([np.empty(0, np.int64), *unpack(replies.sort_by("shard")["values"])])
 
 
 @dataclass(frozen=True)
@@ -123,10 +103,10 @@ class NgramJoin:
     def _blocks(self, rows: DataFrame) -> GroupedData:
         return rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(self.blocks))).groupBy("block")
 
-    def _route(self, requests: DataFrame, relays: int, answer: Callable, kind: type) -> DataFrame:
-        """The replies to requests that have so many relays to go before the shards `answer` them."""
+    def _route(self, requests: DataFrame, relays: int) -> DataFrame:
+        """The replies to requests that have so many relays to go before the shards answer them."""
         if not relays:
-            return answer(requests.groupBy("shard"))
+            return requests.groupBy("shard").applyInArrow(_answer, from_arrow_schema(_REPLIES))
         fan_out = self._fan_out
 
         def forward(held: pa.Table) -> pa.Table:
@@ -134,24 +114,27 @@ class NgramJoin:
             return _ask(held["block"][0].as_py() // fan_out, asked.places, asked.counts, self._span(relays - 1))
 
         def hand_back(held: pa.Table, replies: pa.Table) -> pa.Table:
-            return _Asked(held).reply(_received(replies, kind))
+            return _Asked(held).reply(_received(replies))
 
         def by_relay(rows: DataFrame, blocks: str, shards: str) -> GroupedData:
             return rows.withColumns({"blocks": F.expr(blocks), "shards": F.expr(shards)}).groupBy("blocks", "shards")
 
         held = by_relay(requests, f"block div {fan_out}", "shard")
-        replies = self._route(held.applyInArrow(forward, from_arrow_schema(_REQUESTS)), relays - 1, answer, kind)
+        replies = self._route(held.applyInArrow(forward, from_arrow_schema(_REQUESTS)), relays - 1)
         both = held.cogroup(by_relay(replies, "block", f"shard div {fan_out}"))
         return both.applyInArrow(hand_back, from_arrow_schema(_REPLIES))
 
-    def _join(self, rows: DataFrame, answer: Callable, counted: bool, total: Callable, schema: str) -> DataFrame:
-        kind = np.int64 if counted else np.float32
+    def with_own_counts(self, rows: DataFrame, total: Callable, schema: str) -> DataFrame:
+        """Join to the table that says how often each n-gram occurs in all the rows.
+
+        `total(block, entries, counts)` returns the result rows of a block. `entries` has the shape of the
+        block's n-grams and says where the count of each is; equal n-grams have the same entry.
+        """
 
         def ask(block: pa.Table) -> pa.Table:
             places = np.sort(self._places(self.explode(block)), axis=None)
             runs = run_bounds(places)
-            counts = np.diff(runs) if counted else None
-            return _ask(block["block"][0].as_py(), places[runs[:-1]], counts, self._span(self.relays))
+            return _ask(block["block"][0].as_py(), places[runs[:-1]], np.diff(runs), self._span(self.relays))
 
         def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
             places = self._places(self.explode(block))
@@ -160,44 +143,10 @@ class NgramJoin:
             entries = np.empty(places.shape, np.int32)
             entries.ravel()[order] = np.repeat(np.arange(len(runs) - 1, dtype=np.int32), np.diff(runs))
             del places, order, runs
-            totals = total(block, entries, _received(replies, kind))
+            totals = total(block, entries, _received(replies))
             release_memory()
             return totals
 
         blocks = self._blocks(rows)
-        replies = self._route(blocks.applyInArrow(ask, from_arrow_schema(_REQUESTS)), self.relays, answer, kind)
+        replies = self._route(blocks.applyInArrow(ask, from_arrow_schema(_REQUESTS)), self.relays)
         return blocks.cogroup(replies.groupBy("block")).applyInArrow(finish, schema)
-
-    def with_weights(self, rows: DataFrame, table: DataFrame, total: Callable, schema: str) -> DataFrame:
-        """Join to a `table` of `gram` and `weight`. An n-gram's value is the sum of its weights, or 0.
-
-        `total(block, entries, values)` returns the result rows of a block. `entries` has the shape of the
-        block's n-grams and says where the value of each is; equal n-grams have the same entry.
-        """
-
-        def look_up(requests: pa.Table, shard: pa.Table) -> pa.Table:
-            if not len(requests):
-                return _REPLIES.empty_table()
-            asked, held = _Asked(requests), self._places(shard["gram"].to_numpy())
-            at = np.searchsorted(asked.places[:-1], held)
-            matched = shard["weight"].to_numpy() * (asked.places[at] == held)
-            return asked.reply(np.bincount(at, matched, len(asked.places)).astype(np.float32))
-
-        def answer(requests: GroupedData) -> DataFrame:
-            shard = F.pmod("gram", F.lit(self.shards)).alias("shard")
-            shards = table.select(shard, "gram", F.col("weight").cast("float")).groupBy("shard")
-            return requests.cogroup(shards).applyInArrow(look_up, from_arrow_schema(_REPLIES))
-
-        return self._join(rows, answer, False, total, schema)
-
-    def with_own_counts(self, rows: DataFrame, total: Callable, schema: str) -> DataFrame:
-        """Like `with_weights`, for the table that says how often each n-gram occurs in all the rows themselves."""
-
-        def add_up(requests: pa.Table) -> pa.Table:
-            asked = _Asked(requests)
-            return asked.reply(asked.counts)
-
-        def answer(requests: GroupedData) -> DataFrame:
-            return requests.applyInArrow(add_up, from_arrow_schema(_REPLIES))
-
-        return self._join(rows, answer, True, total, schema)
