@@ -5,16 +5,17 @@ import math
 import numpy as np
 import pytest
 
-from tests.comparing import tuples
+from tests.comparing import large_data_paths, tuples
 from tests.llm.corpus import embeddings, smallest_linked
-from wattledger.llm import neighbours, vector_dedup
+from wattledger.llm import neighbours, vector_crowds, vector_dedup
 from wattledger.llm.kmeans_tree import KMeansTree
 from wattledger.llm.neighbours import NeighbourIndex
+from wattledger.llm.sampling import uniform_draw
 from wattledger.llm.vector_dedup import near_duplicate_vectors
 from wattledger.llm.vectors import Vectors
 
 WIDTH = 24
-UNUSABLE = [None, [], [0.0] * WIDTH, [1.0] * 3, *([odd] + [1.0] * (WIDTH - 1) for odd in (None, math.nan, math.inf))]
+UNUSABLE = [None, [], [0.0] * WIDTH, *([odd] + [1.0] * (WIDTH - 1) for odd in (None, math.nan, math.inf))]
 
 
 def clustered(n_clusters: int, size: int, spread: float, seed: int = 0) -> np.ndarray:
@@ -28,26 +29,58 @@ def all_cosines(vectors: np.ndarray) -> np.ndarray:
     return directions @ directions.T - 9 * np.eye(len(vectors))
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_links_and_groups_match_comparing_every_pair(spark, monkeypatch, crowded):
-    if crowded:
+def by_every_pair(vectors: np.ndarray, first_id: int = 0) -> list[tuple]:
+    linked = all_cosines(vectors) >= 0.9
+    smallest = smallest_linked(range(len(vectors)), np.argwhere(linked).tolist())
+    return [(first_id + n, linked[n].sum(), first_id + smallest[n], smallest[n] == n) for n in range(len(vectors))]
+
+
+@pytest.mark.parametrize("centre_sample", [None, 12, 2048])
+def test_links_and_groups_match_comparing_every_pair(spark, monkeypatch, centre_sample):
+    if centre_sample:
         monkeypatch.setattr(vector_dedup, "PART_ROWS", 60)
-        monkeypatch.setattr(vector_dedup, "CENTRE_SAMPLE", 12)
+        monkeypatch.setattr(vector_crowds, "CENTRE_SAMPLE", centre_sample)
     angles = np.arange(0, 3, 0.4)
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, WIDTH - 2)])
     loose, flood = clustered(6, 30, 0.33), clustered(1, 200, 0.15, seed=1)
     vectors = np.concatenate([chain, loose, flood, [loose[0]] * 20, 3 * flood[:5], clustered(150, 1, 0, seed=2)])
     vectors = np.random.default_rng(3).permutation(vectors)
 
-    linked = all_cosines(vectors) >= 0.9
-    smallest = smallest_linked(range(len(vectors)), np.argwhere(linked).tolist())
-    expected = [(n, linked[n].sum(), smallest[n], smallest[n] == n) for n in range(len(vectors))]
+    expected = by_every_pair(vectors)
     expected += [(n, 0, n, True) for n in range(len(vectors), len(vectors) + 2 * len(UNUSABLE))]
     rows = list(enumerate(vectors.tolist() + UNUSABLE * 2))
     table = embeddings(spark, [*rows, rows[0], (1, None), (None, rows[0][1])])
     assert tuples(near_duplicate_vectors(table, miss_rate=1e-7)) == expected
 
 
+def test_touching_crowds_of_two_lengths_match_comparing_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "PART_ROWS", 40)
+    random = np.random.default_rng(4)
+    angles = random.uniform(0, 2.5, 500)
+    band = np.column_stack([np.cos(angles), np.sin(angles), 0.15 * random.standard_normal((500, 3))])
+    flood = np.concatenate([clustered(1, 250, 0.3), clustered(1, 100, 0.6)])
+    table = embeddings(spark, enumerate([*band.tolist(), *flood.tolist(), [1.0, 2.0], [1.0, 2.0], [7.0]]))
+    few = [(850, 1, 850, True), (851, 1, 850, False), (852, 0, 852, True)]
+    with large_data_paths():
+        found = tuples(near_duplicate_vectors(table, miss_rate=1e-7))
+    assert found == by_every_pair(band) + by_every_pair(flood, 500) + few
+
+
+def test_a_loose_crowd_is_compared_once_and_not_in_every_table(spark, monkeypatch):
+    tiled, cut_into_tiles = [], vector_dedup.cut_into_tiles
+
+    def recorded(*arguments):
+        tiled.append(cut_into_tiles(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(vector_dedup, "cut_into_tiles", recorded)
+    monkeypatch.setattr(vector_dedup, "PART_ROWS", 200)
+    crowd = clustered(1, 1000, 0.24)
+    assert 0.9 < np.median(all_cosines(crowd)) < 0.95
+    assert tuples(near_duplicate_vectors(embeddings(spark, enumerate(crowd.tolist())))) == by_every_pair(crowd)
+    assert tiled[0].count() < 1.2 * len(crowd) * len(crowd) / 200
+
+
 def test_a_cosine_at_the_threshold_links_at_any_magnitude(spark):
     rows = [(1, [4.0, 3.0]), (2, [2.0**900, 0.0]), (3, [2.0**-900, 0.0]), (4, [4.0, -3.000001])]
     found = near_duplicate_vectors(embeddings(spark, rows), threshold=0.8)
@@ -87,8 +120,34 @@ def test_recall_is_not_calibrated_on_the_points_that_the_tree_was_fitted_on(spar
     nearest = np.argsort(-all_cosines(vectors), axis=1)[:, :5]
     recall = np.mean([row.vec_id in nearest[row.query_id] for row in found])
     assert recall >= 0.9 and found[0].recall == pytest.approx(recall, abs=0.03)
-    (fitted, _), (calibrated, _) = samples
-    assert np.isin(calibrated, fitted).mean() < 0.2
+    fitted = table.where(uniform_draw("vec_id", "tree") < 400 / len(vectors))
+    assert np.isin(samples[0]["id"], tuples(fitted, "vec_id")).mean() < 0.2
+
+
+@pytest.mark.parametrize(("n_clusters", "most_scanned"), [(30, 0.3), (600, 0.05)])
+def test_leaves_stay_small_far_beyond_the_sample(spark, n_clusters, most_scanned):
+    vectors = clustered(n_clusters, 20, 0.4)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    index = NeighbourIndex.build(table, leaf_rows=16, max_sample=150)
+    sizes = [size for (size,) in tuples(index.rows.groupBy("node", "leaf").count(), "count")]
+    assert sum(sizes) == len(vectors) and np.mean(sizes) <= 16 and max(sizes) <= 3 * 16
+
+    found = index.search(table.where("vec_id % 7 = 0"), k=5).collect()
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-directions[::7] @ directions.T, axis=1)[:, 1:6]
+    assert len(found) == nearest.size and found[0].scanned < most_scanned
+    assert np.mean([row.vec_id in nearest[row.query_id // 7] for row in found]) >= 0.9
+
+
+def test_each_length_of_vector_is_searched_among_its_own(spark):
+    spaces = [clustered(10, 20, 0.5), clustered(5, 20, 0.5, seed=1)[:, :7], np.array([[1.0, 2.0], [1.0, 2.0]])]
+    table, expected, first = embeddings(spark, enumerate(row for space in spaces for row in space.tolist())), [], 0
+    for space in spaces:
+        nearest = np.argsort(-all_cosines(space), axis=1)[:, : min(3, len(space) - 1)]
+        expected += [(first + n, rank + 1, first + other) for (n, rank), other in np.ndenumerate(nearest)]
+        first += len(space)
+    found = NeighbourIndex.build(table, leaf_rows=16).search(table, k=3, recall=1.0)
+    assert tuples(found, "query_id", "rank", "vec_id") == expected
 
 
 @pytest.mark.parametrize(("spread", "most_visits"), [(0.3, 0.15), (9.0, 0.8)])
@@ -96,8 +155,9 @@ def test_the_calibrated_recall_holds_for_other_queries(spark, spread, most_visit
     vectors = clustered(60, 50, spread)
     table = embeddings(spark, enumerate(vectors.tolist()))
     index, queries = NeighbourIndex.build(table, leaf_rows=24, max_sample=1500), table.where("vec_id % 3 = 0")
-    assert index.leaf_sizes.sum() == len(vectors)
-    assert index.calibrate(Vectors.of(queries), 5, 0.9).visits < most_visits * index.tree.n_leaves
+    n_leaves = index.rows.select("node", "leaf").distinct().count()
+    assert index.rows.count() == len(vectors)
+    assert index.calibrate(Vectors.of(queries), 5, 0.9).visits < most_visits * n_leaves
 
     found, cosines = tuples(index.search(queries, k=5, recall=0.9)), all_cosines(vectors)
     assert [row[:2] for row in found] == [(n, rank) for n in range(0, len(vectors), 3) for rank in range(1, 6)]

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from heapq import heappop, heappush
 
 import numpy as np
+import pyarrow as pa
 
 from wattledger.llm.vectors import spherical_kmeans, unit
 
 ROOT = 0
+TREE_COLUMNS = "centres array<double>, children array<long>, leaf array<long>"
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,16 @@ class KMeansTree:
         leaf[leaves] = range(len(leaves))
         return cls(np.array(centres), np.array([children.get(node, (0, 0)) for node in range(len(centres))]), leaf)
 
+    @classmethod
+    def from_row(cls, row: pa.Table) -> "KMeansTree":
+        """Read the `TREE_COLUMNS` of a table's first row."""
+        centres, children, leaf = (row[name][0].values.to_numpy() for name in ("centres", "children", "leaf"))
+        return cls(centres.reshape(len(leaf), -1), children.reshape(len(leaf), 2), leaf)
+
+    def as_row(self) -> dict[str, list]:
+        """The `TREE_COLUMNS` of a table with one row."""
+        return {name: [values.ravel()] for name, values in vars(self).items()}
+
     @property
     def n_leaves(self) -> int:
         """The number of leaves."""

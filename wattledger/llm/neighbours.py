@@ -1,57 +1,149 @@
 """Approximate nearest neighbours by cosine, with a recall that is measured rather than hoped for.
 
-A k-means tree is fitted on a sample and every row is filed under a leaf. A sample of the queries is answered
-by brute force, to learn how many leaves a search must visit. Each query then travels to the cells that hold
-its leaves; a cell is a run of neighbouring leaves that one task can search.
+The k-means tree has a root for each length of vector, and grows in tiers on the executors. A tier is a table of
+subtrees: one for each leaf of the tier above, fitted on a sample of its rows. Tiers are added until every leaf
+is a cell that one task can search, and a last one cuts the cells into small leaves. So no part of the tree is
+ever on the driver, and a leaf is as small in any table.
+
+A query descends tier by tier, best bin first. Of the leaves that it may visit, it grants the r-th best branch
+one r-th. A sample of the queries is answered by brute force, to learn how many visits a search needs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from operator import indexOf
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import list_array, offsets_of, owners, positions, run_bounds
-from wattledger.llm.kmeans_tree import KMeansTree
-from wattledger.llm.vectors import Vectors, as_matrix, cosines, norms
-from wattledger.partitions import spread
-from wattledger.scratch import materialize
+from wattledger.llm.arrays import owners, positions, run_bounds
+from wattledger.llm.kmeans_tree import TREE_COLUMNS, KMeansTree
+from wattledger.llm.sampling import uniform_draw
+from wattledger.llm.vectors import MAX_SAMPLE_VALUES, Vectors, as_matrix, by_width, cosines, norms
+from wattledger.operators.lookups import Lookup
+from wattledger.partitions import hash_part, spread
+from wattledger.scratch import materialize, materialize_observed
 
 CELL_ROWS, QUERIES_AT_ONCE = 4096, 512
 MIN_LEAF_POINTS = 8
-_MATCH_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "leaf": pa.int32()})
-_MATCHES = "query_id long, vec_id long, score double, leaf int"
+_MATCHES = "query_id long, vec_id long, score double"
 
 
 class Calibration(NamedTuple):
-    """How many leaves a search visits, and the recall that this gave on the sampled queries."""
+    """How many leaves a search may visit, and the recall that this gave on the sampled queries."""
 
     visits: int
     recall: float
 
 
-def _best(scores: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, rows: pa.Table, k: int) -> pa.Table:
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return as_matrix(rows["embedding"], len(rows["embedding"][0]))
+
+
+def _below(leaf: str) -> Column:
+    """A `node` is named by the length of its vectors and the leaves that lead to it."""
+    return F.array_append("node", F.col(leaf))
+
+
+def _columns(rows: DataFrame) -> str:
+    return ", ".join(map(" ".join, rows.dtypes))
+
+
+def _meet(left: DataFrame, right: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply `work` to what two stored tables have at each `node`, in tasks of bounded size.
+
+    A crowded node is cut both ways, by `id`, and each part of one table meets each part of the other.
+    """
+    parts = F.greatest(F.round(F.count("*") / CELL_ROWS), F.lit(1)).cast("long")
+    across, down = left.groupBy("node").agg(parts.alias("across")), right.groupBy("node").agg(parts.alias("down"))
+    cuts, key = Lookup.stored(across.join(down, "node")), ["node", "across", "down"]
+
+    def dealt(rows: DataFrame, one_of: str, each_of: str) -> GroupedData:
+        own, all_others = F.pmod(F.xxhash64("id"), F.col(one_of)), F.sequence(F.lit(0), F.col(each_of) - 1)
+        placed = cuts.join_by_part(rows.withColumn("part", hash_part("id")), ["node"], "part")
+        placed = placed.select(*rows.columns, own.alias(one_of), F.explode(all_others).alias(each_of))
+        return spread(placed.toDF(*placed.columns), *key).groupBy(*key)
+
+    def run(some: pa.Table, others: pa.Table) -> pa.Table:
+        return work(some.drop_columns(key[1:]), others) if len(some) and len(others) else pa.table({})
+
+    return dealt(left, "across", "down").cogroup(dealt(right, "down", "across")).applyInArrow(run, schema)
+
+
+def _fit_tier(rows: DataFrame, leaf_rows: int, branching: int, max_sample: int, seed: int) -> tuple[DataFrame, bool]:
+    """Store a subtree for each `node`, with the sampled `sizes` of its leaves, and tell whether any has several."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        points, n_rows = _matrix(sample), sample["n_rows"][0].as_py()
+        tree = KMeansTree.fit(points, max(MIN_LEAF_POINTS, leaf_rows * len(points) // n_rows), branching, seed)
+        sizes = np.bincount(tree.assign(points), minlength=tree.n_leaves)
+        return pa.table({"node": sample["node"][:1], "id": [0], "n_rows": [n_rows], "sizes": [sizes], **tree.as_row()})
+
+    nodes = Lookup.stored(rows.groupBy("node").agg(F.count("*").alias("n_rows"), F.min("id").alias("first")))
+    sized = nodes.join_by_part(rows.withColumn("part", hash_part("id")), ["node"], "part")
+    share = F.least(F.lit(max_sample), MAX_SAMPLE_VALUES / F.size("embedding")) / F.col("n_rows")
+    drawn = (F.col("n_rows") > leaf_rows) & (uniform_draw("id", "tree") < share)
+    samples = spread(sized.where(drawn | (F.col("id") == F.col("first"))), "node").groupBy("node")
+    trees = samples.applyInArrow(fit, f"node array<int>, id long, n_rows long, sizes array<long>, {TREE_COLUMNS}")
+    tier, measured = materialize_observed(trees, splits=F.bool_or(F.size("sizes") > 1))
+    return tier, bool(measured["splits"])
+
+
+def _file_rows(rows: DataFrame, tier: DataFrame) -> DataFrame:
+    """Store each row with the `leaf` that it reaches in the subtree of its `node`."""
+
+    def assign(some: pa.Table, subtree: pa.Table) -> pa.Table:
+        return some.append_column("leaf", pa.array(KMeansTree.from_row(subtree).assign(_matrix(some))))
+
+    return materialize(_meet(rows, tier, assign, f"{_columns(rows)}, leaf int"))
+
+
+def _choose_leaves(probes: pa.Table, subtree: pa.Table, k: int) -> pa.Table:
+    """Add each query's best `leaves`, in order, and about how many rows they hold.
+
+    It gets as many as its `visits`, and more while they are not known to hold `k` rows besides its own.
+    """
+    tree, sizes = KMeansTree.from_row(subtree), subtree["sizes"][0].as_py()
+    chosen, seen = [[] for _ in range(len(probes))], [0] * len(probes)
+    for n, (query, visits) in enumerate(zip(_matrix(probes), probes["visits"].to_pylist())):
+        for leaf in tree.best_bins_first(query):
+            chosen[n].append(leaf)
+            seen[n] += sizes[leaf]
+            if len(chosen[n]) >= visits and seen[n] > k:
+                break
+    n_rows = np.array(seen) * (subtree["n_rows"][0].as_py() / sum(sizes))
+    return probes.append_column("leaves", pa.array(chosen, pa.list_(pa.int32()))).append_column("n_rows", [n_rows])
+
+
+def _count_visits(targets: pa.Table, subtree: pa.Table) -> pa.Table:
+    """Add how many leaves each query visits before it has reached a given `leaf`, as that leaf's `rank`."""
+    tree, leaves = KMeansTree.from_row(subtree), targets["leaf"].to_pylist()
+    ranks = [1 + indexOf(tree.best_bins_first(query), leaf) for query, leaf in zip(_matrix(targets), leaves)]
+    return targets.append_column("rank", pa.array(ranks))
+
+
+def _best(scores: np.ndarray, queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """Each query's `k` best other rows among those that have a score.
 
     A matrix product rounds differently at different places. So it only shortlists, and the shortlist is scored
     pair by pair: equal vectors then tie exactly, in whichever tasks they are.
     """
-    ids, vectors = rows["id"].to_numpy(), as_matrix(rows["embedding"], queries.shape[1])
+    (query_ids, left), (ids, right) = ((table["id"].to_numpy(), _matrix(table)) for table in (queries, rows))
     scores[query_ids[:, None] == ids] = -np.inf
     last = min(k, len(ids))
     query, row = np.nonzero(scores > np.partition(scores, -last, axis=1)[:, [-last]] - 1e-12)
-    chunks = np.array_split(np.array([query, row]), 1 + (len(row) * queries.shape[1] >> 21), axis=1)
-    dots = [(queries[some_queries] * vectors[some_rows]).sum(axis=1) for some_queries, some_rows in chunks]
-    exact = np.concatenate(dots) / (norms(queries)[query] * norms(vectors)[row])
+    chunks = np.array_split(np.array([query, row]), 1 + (len(row) * left.shape[1] >> 21), axis=1)
+    dots = [(left[some_queries] * right[some_rows]).sum(axis=1) for some_queries, some_rows in chunks]
+    exact = np.concatenate(dots) / (norms(left)[query] * norms(right)[row])
     order = np.lexsort([ids[row], -exact, query])[positions(np.bincount(query)) < k]
-    columns = [query_ids[query[order]], ids[row[order]], exact[order], rows["leaf"].to_numpy()[row[order]]]
-    return pa.table(columns, _MATCH_SCHEMA)
+    return pa.table({"query_id": query_ids[query[order]], "vec_id": ids[row[order]], "score": exact[order]})
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
@@ -59,51 +151,74 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _search_cell(probes: pa.Table, rows: pa.Table, width: int, k: int) -> pa.Table:
+def _search_cell(probes: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """Compare each query with the rows of the `leaves` that it asks for, and with no others."""
-    if not len(probes) or not len(rows):
-        return _MATCH_SCHEMA.empty_table()
-    rows = rows.sort_by("leaf")
-    queries, vectors = as_matrix(probes["embedding"], width), as_matrix(rows["embedding"], width)
-    leaf, asked = rows["leaf"].to_numpy(), pc.list_flatten(probes["leaves"]).to_numpy()
-    asker = owners(pc.list_value_length(probes["leaves"]).to_numpy())
-    scores = np.full((len(queries), len(vectors)), -np.inf)
-    for start, stop in pairwise(run_bounds(leaf)):
-        visitors = asker[asked == leaf[start]]
-        scores[visitors, start:stop] = cosines(queries[visitors], vectors[start:stop])
-    return _best(scores, probes["id"].to_numpy(), queries, rows, k)
+    rows, matches = rows.sort_by("leaf"), []
+    vectors, leaf = _matrix(rows), rows["leaf"].to_numpy()
+    for some in (probes[first : first + QUERIES_AT_ONCE] for first in range(0, len(probes), QUERIES_AT_ONCE)):
+        queries, asked = _matrix(some), pc.list_flatten(some["leaves"]).to_numpy()
+        asker = owners(pc.list_value_length(some["leaves"]).to_numpy())
+        scores = np.full((len(queries), len(vectors)), -np.inf)
+        for start, stop in pairwise(run_bounds(leaf)):
+            visitors = asker[asked == leaf[start]]
+            scores[visitors, start:stop] = cosines(queries[visitors], vectors[start:stop])
+        matches.append(_best(scores, some, rows, k))
+    return pa.concat_tables(matches)
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """A tree, the stored `rows` (`id`, `embedding`, `leaf`) and the number of rows in each leaf."""
+    """The stored `tiers` of subtrees, the stored `rows` (`id`, `embedding`, `node`, `leaf`) and their number."""
 
-    tree: KMeansTree
+    tiers: tuple[DataFrame, ...]
     rows: DataFrame
-    leaf_sizes: np.ndarray
+    count: int
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, leaf_rows: int = 64, branching: int = 16, max_sample: int = 100_000, seed: int = 0
+        cls, embeddings: DataFrame, leaf_rows: int = 64, branching: int = 16, max_sample: int = 10_000, seed: int = 0
     ) -> "NeighbourIndex":
         """Index every usable vector (`vec_id`, `embedding`); `Vectors.of` says which those are.
 
-        The tree is fitted on a uniform sample of at most `max_sample` vectors, which also bounds its size.
-        Leaves hold up to about `leaf_rows` rows, or more once the sample is too small a part of all.
+        Each subtree is fitted on a uniform sample of its rows, of about `max_sample` at most. Leaves hold up to
+        about `leaf_rows` rows in a table of any size; only equal vectors, which no split can part, make one larger.
         """
-        vectors = Vectors.of(embeddings)
-        width, sample = vectors.width, vectors.sample(max_sample)[1]
-        leaf_points = max(MIN_LEAF_POINTS, leaf_rows * len(sample) // max(vectors.count, 1))
-        tree = KMeansTree.fit(sample, leaf_points, branching, seed)
-        leaf = F.arrow_udf(lambda column: pa.array(tree.assign(as_matrix(column, width))), "int")
-        rows = materialize(vectors.rows.withColumn("leaf", leaf("embedding")))
-        sizes = rows.groupBy("leaf").count().toArrow()
-        return cls(tree, rows, np.bincount(sizes["leaf"], sizes["count"], tree.n_leaves).astype(np.int64))
-
-    @property
-    def width(self) -> int:
-        """The length of the indexed vectors."""
-        return self.tree.centres.shape[1]
+        vectors, tiers = Vectors.of(embeddings), []
+        rows = vectors.rows.withColumn("node", F.array(F.size("embedding")))
+        fit = partial(_fit_tier, branching=branching, max_sample=max_sample, seed=seed)
+        # A cell is small enough for one task, and for its sample to shape leaves of the wanted size.
+        cell_rows = min(CELL_ROWS, leaf_rows * max_sample // MIN_LEAF_POINTS)
+        while not rows.groupBy("node").count().where(F.col("count") > cell_rows).isEmpty():
+            tier, splits = fit(rows, 3 * cell_rows // 4)
+            if not splits:
+                break
+            tiers.append(tier)
+            rows = _file_rows(rows, tier).select("id", "embedding", _below("leaf").alias("node"))
+        last, _ = fit(rows, leaf_rows)
+        return cls((*tiers, last), _file_rows(rows, last), vectors.count)
+
+    def _true_neighbours(self, sample: pa.Table, k: int) -> DataFrame:
+        """The `k` nearest rows of a few queries, by comparing them with all rows."""
+
+        def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked = {points.shape[1]: (queries, points) for queries, points in by_width(sample)}
+            for rows, vectors in (alike for batch in batches for alike in by_width(batch)):
+                if vectors.shape[1] in asked:
+                    queries, points = asked[vectors.shape[1]]
+                    yield from _best(cosines(points, vectors), queries, rows, k).to_batches()
+
+        return _ranked(self.rows.select("id", "embedding").mapInArrow(compare_all, _MATCHES), k)
+
+    def _visits_needed(self, queries: Vectors, sample: pa.Table, k: int) -> pa.Table:
+        """For each true neighbour of each sampled query's `id`, the least `visits` with which a search reaches it."""
+        truth = F.broadcast(self._true_neighbours(sample, k).select("query_id", F.col("vec_id").alias("id")))
+        paths = self.rows.join(truth, "id").select(F.col("query_id").alias("id"), _below("leaf").alias("path"))
+        targets = queries.rows.join(F.broadcast(paths), "id").withColumn("visits", F.lit(1).cast("long"))
+        for depth, tier in enumerate(self.tiers, 1):
+            here = materialize(targets.withColumns({"node": F.slice("path", 1, depth), "leaf": F.col("path")[depth]}))
+            ranked = _meet(here, tier, _count_visits, f"{_columns(here)}, rank long")
+            targets = ranked.withColumn("visits", F.col("visits") * F.col("rank")).drop("rank")
+        return targets.select("id", "visits").toArrow()
 
     def calibrate(self, queries: Vectors, k: int, recall: float, max_queries: int = 400) -> Calibration:
         """Widen the search until a sample of the queries finds that share of its true neighbours, with a margin.
@@ -111,83 +226,40 @@ class NeighbourIndex:
         The margin is two standard errors, so that the queries outside the sample do as well. The sample is drawn
         independently of the tree's, since the points that shaped the leaves are not typical queries.
         """
-        (query_ids, sample), width = queries.sample(max_queries, "calibration"), self.width
-
-        def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in map(pa.table, batches):
-                scores = cosines(sample, as_matrix(rows["embedding"], width))
-                yield from _best(scores, query_ids, sample, rows, k).to_batches()
-
-        truth = _ranked(self.rows.mapInArrow(compare_all, _MATCHES), k).toArrow()
-        query, leaf = np.searchsorted(query_ids, truth["query_id"]), truth["leaf"].to_numpy()
-        needed = np.empty(len(truth), np.int64)
-        for row in np.unique(query):
-            needed[query == row] = 1 + np.argsort(list(self.tree.best_bins_first(sample[row])))[leaf[query == row]]
-
+        truth = self._visits_needed(queries, queries.sample(max_queries, "calibration"), k)
+        query, needed = np.unique(truth["id"].to_numpy(), return_inverse=True)[1], truth["visits"].to_numpy()
         visits = 1
         while visits < needed.max(initial=0):
-            recalls = np.bincount(query, needed <= visits)[np.unique(query)] / np.unique(query, return_counts=True)[1]
+            recalls = np.bincount(query, needed <= visits) / np.bincount(query)
             if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= recall:
                 return Calibration(visits, float(recalls.mean()))
             visits = math.ceil(1.1 * visits)
         return Calibration(visits, 1.0)
 
-    def _probes(self, queries: DataFrame, visits: int, k: int, cell_of: np.ndarray) -> DataFrame:
-        """A row for each query and `cell`, with the `leaves` to visit there."""
-        tree, sizes, width = self.tree, self.leaf_sizes, self.width
-
-        def route(query: np.ndarray) -> list[int]:
-            leaves, seen = [], 0
-            for leaf in tree.best_bins_first(query):
-                if len(leaves) >= visits and seen > k:
-                    break
-                leaves.append(leaf)
-                seen += sizes[leaf]
-            return sorted(leaves)
-
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (batch[start : start + 64] for batch in batches for start in range(0, len(batch), 64)):
-                routes = list(map(route, as_matrix(batch["embedding"], width)))
-                leaves, query = np.concatenate(routes, dtype=np.int32), owners(list(map(len, routes)))
-                bounds = run_bounds(query, cell_of[leaves])
-                probes = batch.take(query[bounds[:-1]]).append_column("cell", pa.array(cell_of[leaves[bounds[:-1]]]))
-                yield probes.append_column("leaves", list_array(leaves, bounds))
-
-        kind = dict(queries.dtypes)["embedding"]
-        return spread(queries, "id").mapInArrow(probe, f"id long, embedding {kind}, cell long, leaves array<int>")
-
-    def _grid(self, probes: DataFrame, cell_of: np.ndarray) -> tuple[GroupedData, GroupedData]:
-        """Group probes and rows alike. A crowded cell is cut both ways, and each block of queries meets each of rows.
-
-        The two tables that are broadcast have at most one row per leaf.
-        """
-        leaves = pa.table({"leaf": np.arange(len(cell_of), dtype=np.int32), "cell": cell_of, "size": self.leaf_sizes})
-        leaves = probes.sparkSession.createDataFrame(leaves)
-        row_parts = F.greatest(F.round(F.sum("size") / CELL_ROWS), F.lit(1)).cast("long").alias("row_parts")
-        query_parts = F.ceil(F.count("*") / QUERIES_AT_ONCE).alias("query_parts")
-        cuts = F.broadcast(probes.groupBy("cell").agg(query_parts).join(leaves.groupBy("cell").agg(row_parts), "cell"))
-
-        def dealt(rows: DataFrame, payload: str, one_of: str, each_of: str) -> GroupedData:
-            own, all_others = F.pmod(F.xxhash64("id"), F.col(one_of)), F.sequence(F.lit(0), F.col(each_of) - 1)
-            placed = rows.join(cuts, "cell").withColumns({one_of: own, each_of: F.explode(all_others)})
-            key = ["cell", "query_parts", "row_parts"]
-            return placed.select(*key, "id", "embedding", payload).groupBy(*key)
-
-        rows = self.rows.join(F.broadcast(leaves.drop("size")), "leaf")
-        return dealt(probes, "leaves", "query_parts", "row_parts"), dealt(rows, "leaf", "row_parts", "query_parts")
+    def _probes(self, queries: DataFrame, visits: int, k: int) -> tuple[DataFrame, float]:
+        """A row for each query and cell, with the `leaves` to visit there, and about how many rows all those hold."""
+        probes = queries.withColumns({"node": F.array(F.size("embedding")), "visits": F.lit(visits).cast("long")})
+        for tier in self.tiers:
+            schema = f"{_columns(probes)}, leaves array<int>, n_rows double"
+            routes = _meet(probes, tier, partial(_choose_leaves, k=k), schema)
+            routed, measured = materialize_observed(routes, n_rows=F.sum("n_rows"))
+            branches = routed.select("*", F.posexplode("leaves").alias("place", "leaf"))
+            granted = F.expr("visits div (place + 1)").alias("visits")
+            probes = branches.select("id", "embedding", _below("leaf").alias("node"), granted)
+        return routed.select("id", "embedding", "node", "leaves"), measured["n_rows"] or 0.0
 
     def search(self, queries: DataFrame, k: int = 10, recall: float = 0.95) -> DataFrame:
         """The `k` nearest rows found for each query (`vec_id`, `embedding`): `query_id`, `rank`, `vec_id`, `score`.
 
         `score` is the exact cosine in double precision, and ties go to the smaller id. A query never finds the
-        row that has its own id, and gets fewer than `k` rows only if the index has no more. `recall` is the share
-        of true neighbours to reach; the column of that name has the share that was measured.
-        Queries that are unusable, or not as wide as the index, get no rows. Repeated ones are answered once,
-        and other columns are ignored.
+        row that has its own id, and gets fewer than `k` rows only if the index has no more of its length. `recall`
+        is the share of true neighbours to reach. The column of that name has the share that was measured, and
+        `scanned` has the share of all rows that a query was compared with, on average.
+        Unusable queries get no rows, repeated ones are answered once, and other columns are ignored.
         """
-        vectors = Vectors.of(queries.where(F.size("embedding") == self.width))._replace(width=self.width)
+        vectors = Vectors.of(queries)
         visits, measured = self.calibrate(vectors, k, recall)
-        cell_of, width = offsets_of(self.leaf_sizes)[:-1] // CELL_ROWS, self.width
-        probes, rows = self._grid(materialize(self._probes(vectors.rows, visits, k, cell_of)), cell_of)
-        matches = probes.cogroup(rows).applyInArrow(lambda left, right: _search_cell(left, right, width, k), _MATCHES)
-        return _ranked(matches, k).select("query_id", "rank", "vec_id", "score", F.lit(measured).alias("recall"))
+        probes, compared = self._probes(vectors.rows, visits, k)
+        nearest = _ranked(_meet(probes, self.rows, partial(_search_cell, k=k), _MATCHES), k)
+        figures = {"recall": F.lit(measured), "scanned": F.lit(compared / max(vectors.count * self.count, 1))}
+        return nearest.select("query_id", "rank", "vec_id", "score").withColumns(figures)

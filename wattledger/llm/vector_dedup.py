@@ -5,47 +5,65 @@ of each of several tables. Only a signature of 32 bytes travels to all those buc
 another signature is close, and is compared exactly. A pair is counted only in the first table that brings it
 together, and tiles return counts and spanning edges, never pairs.
 
-Vectors within half the threshold's angle of one centre are all linked with each other, by the triangle
-inequality. A flood of near copies is counted as such a ball, without comparing its members.
+A flood of near copies would fill a bucket in every table. It is taken out of them all, and gets one bucket of its
+own with every vector that could be linked to it (`vector_crowds`).
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import binary_array, list_array, raw_bytes, run_bounds
 from wattledger.llm.buckets import TILE, collapse_copies, cut_into_tiles, expand_copies, smallest_reachable
-from wattledger.llm.vectors import Vectors, as_matrix, cosines
+from wattledger.llm.vector_crowds import with_crowds
+from wattledger.llm.vectors import Vectors, by_width, cosines
 from wattledger.operators.components import lowest_reachable
+from wattledger.operators.lookups import Lookup
+from wattledger.partitions import hash_part
 from wattledger.scratch import materialize
 
 BUCKET_ROWS, PART_ROWS = 512, 1024
 MIN_BITS, TABLE_SHIFT = 4, 48
 SIGNATURE_BITS = 256
-# The centres of balls are sought in a sample of this size. That only saves work, and changes no result.
-CENTRE_SAMPLE = 2048
+
+
+class Hyperplanes(NamedTuple):
+    """Random hyperplanes in one space: tables by bits by dimensions, and more of them for signatures."""
+
+    of_tables: np.ndarray
+    of_signatures: np.ndarray
+
+    def signatures(self, rows: np.ndarray) -> pa.Array:
+        """Each row's signature, as bytes."""
+        packed = np.packbits(rows @ self.of_signatures.T > 0, axis=1)
+        return binary_array(packed, np.arange(len(rows) + 1) * packed.shape[1])
+
+    def buckets(self, rows: np.ndarray, table: int) -> np.ndarray:
+        """Each row's bucket in one table. From its highest bits down, it holds the table, the length and the signs."""
+        bits, width = self.of_tables[table].shape
+        signs = (rows @ self.of_tables[table].T > 0) @ (1 << np.arange(bits))
+        return signs | (width << bits) % (1 << TABLE_SHIFT) | table << TABLE_SHIFT
 
 
 @dataclass(frozen=True)
 class SignTables:
-    """Random hyperplanes, as tables by bits by dimensions, and more of them for signatures.
-
-    The signatures of linked vectors are taken to differ in no more than `max_distance` bits.
-    """
+    """How many tables of how many bits. Signatures of linked vectors are taken to differ in `max_distance` at most."""
 
-    planes: np.ndarray
-    signature_planes: np.ndarray
+    tables: int
+    bits: int
     max_distance: int
+    seed: int
 
     @classmethod
-    def sized_for(cls, count: int, width: int, threshold: float, miss_rate: float, seed: int) -> "SignTables":
+    def sized_for(cls, count: int, threshold: float, miss_rate: float, seed: int) -> "SignTables":
         """As many bits as make buckets small, and as many tables as then miss a pair at the threshold that seldom.
 
         A hundredth of the misses is allowed to the signatures.
@@ -54,56 +72,59 @@ class SignTables:
         flip, n = math.acos(threshold) / math.pi, SIGNATURE_BITS
         tables = math.ceil(math.log(0.99 * miss_rate) / math.log1p(-((1 - flip) ** bits))) if flip else 1
         up_to = accumulate(math.comb(n, k) * flip**k * (1 - flip) ** (n - k) for k in range(n))
-        normal = np.random.default_rng(seed).standard_normal
-        return cls(normal((tables, bits, width)), normal((n, width)), sum(1 - p > miss_rate / 100 for p in up_to))
+        return cls(tables, bits, sum(1 - p > miss_rate / 100 for p in up_to), seed)
 
-    def signatures(self, rows: np.ndarray) -> pa.Array:
-        """Each row's signature, as bytes."""
-        packed = np.packbits(rows @ self.signature_planes.T > 0, axis=1)
-        return binary_array(packed, np.arange(len(rows) + 1) * packed.shape[1])
+    def planes(self, width: int) -> Hyperplanes:
+        """The hyperplanes for vectors of one length, which are the same in every task."""
+        normal = np.random.default_rng(self.seed).standard_normal
+        return Hyperplanes(normal((self.tables, self.bits, width)), normal((SIGNATURE_BITS, width)))
 
-    def buckets(self, rows: np.ndarray, table: int) -> np.ndarray:
-        """Each row's bucket in one table. The highest bits of a bucket name the table."""
-        signs = rows @ self.planes[table].T > 0
-        return signs @ (1 << np.arange(signs.shape[1])) | table << TABLE_SHIFT
 
-
-def _ball_centres(sample: np.ndarray, radius: float) -> np.ndarray:
-    """Sampled vectors that have others within the cosine `radius`, chosen greedily so that each covers new ones."""
-    near, covered, centres = cosines(sample, sample) >= radius, np.zeros(len(sample), bool), []
-    for row in np.argsort(-near.sum(axis=1), kind="stable"):
-        if not covered[row] and (near[row] & ~covered).sum() > 1:
-            centres.append(row)
-            covered |= near[row]
-    return sample[centres]
-
-
-def _hash(vectors: Vectors, tables: SignTables, threshold: float) -> DataFrame:
-    """Add each vector's `fingerprint`, `signature` and `buckets`, and the first `ball` that holds it, if any does."""
-    width, radius = vectors.width, math.cos(math.acos(threshold) / 2) + 1e-9
-    centres = _ball_centres(vectors.sample(CENTRE_SAMPLE)[1], radius)
+def _hash(vectors: Vectors, tables: SignTables) -> DataFrame:
+    """Add each vector's `fingerprint`, `signature` and `buckets`."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = as_matrix(batch["embedding"], width)
-            buckets = np.column_stack([tables.buckets(rows, table) for table in range(len(tables.planes))])
-            ball = np.column_stack([cosines(rows, centres) >= radius, np.ones(len(rows), bool)]).argmax(axis=1)
+        for alike, rows in (part for batch in batches for part in by_width(batch)):
+            planes = tables.planes(rows.shape[1])
+            buckets = np.column_stack([planes.buckets(rows, table) for table in range(tables.tables)])
             yield pa.record_batch(
                 {
-                    "id": batch["id"],
-                    "embedding": batch["embedding"],
+                    "id": alike["id"],
+                    "embedding": alike["embedding"],
                     "fingerprint": pa.array(map(xxhash.xxh3_128_digest, rows), pa.binary()),
-                    "signature": tables.signatures(rows),
-                    "buckets": list_array(buckets.ravel(), np.arange(len(rows) + 1) * buckets.shape[1]),
-                    "ball": pa.array(ball, mask=ball == len(centres)),
+                    "signature": planes.signatures(rows),
+                    "buckets": list_array(buckets.ravel(), np.arange(len(rows) + 1) * tables.tables),
                 }
             )
 
     kind = dict(vectors.rows.dtypes)["embedding"]
-    schema = f"id long, embedding {kind}, fingerprint binary, signature binary, buckets array<long>, ball long"
+    schema = f"id long, embedding {kind}, fingerprint binary, signature binary, buckets array<long>"
     return vectors.rows.mapInArrow(describe, schema)
 
 
+def _with_totals(rows: DataFrame, key: str, how: str = "inner", **totals: Column) -> DataFrame:
+    """Join to each row some aggregates over the rows that share its `key`."""
+    table = Lookup.stored(rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items())))
+    return table.join_by_part(rows.withColumn("part", hash_part("id")), [key], "part", how).drop("part")
+
+
+def _in_crowded_buckets(classes: DataFrame) -> Vectors:
+    """The vectors whose bucket in the first table is too large for one tile."""
+    placed = classes.select("id", "embedding", F.col("buckets")[0].alias("bucket"))
+    return Vectors.stored(_with_totals(placed, "bucket", n=F.count("*")).where(F.col("n") > PART_ROWS))
+
+
+def _members(classes: DataFrame) -> DataFrame:
+    """Each `id` in each `bucket` where it is compared. Those of one `group` are not compared with each other.
+
+    A crowd's bucket is negative. Its guests form one group there, since they meet each other elsewhere.
+    """
+    buckets = F.when(F.isnull("crowd"), F.col("buckets")).otherwise(F.array(-F.col("crowd")))
+    at_home = classes.select(F.explode(buckets).alias("bucket"), "id", "group")
+    guests = classes.select(F.explode(F.transform("guest_of", F.negative)).alias("bucket"), "id")
+    return at_home.unionByName(_with_totals(guests, "bucket", group=F.min("id"))).withColumn("weight", F.lit(1))
+
+
 def _close_pairs(batch: pa.Table, are_close: Callable) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Each tile of a sorted batch, with the positions in it of the pairs that meet there and `are_close`."""
     bucket, low, high, part, group = (batch[name].to_numpy() for name in [*TILE, "part", "group"])
@@ -126,16 +147,14 @@ def _screen(batch: pa.Table, max_distance: int) -> pa.Table:
     return batch.drop_columns("signature").filter(wanted)
 
 
-def _compare(batch: pa.Table, tables: SignTables, threshold: float) -> pa.Table:
+def _compare(batch: pa.Table, rows: np.ndarray, tables: SignTables, threshold: float) -> pa.Table:
     """For each vector of each tile that has links there: how many, copies included, and a `root` that they lead to."""
-    batch = batch.sort_by([(name, "ascending") for name in TILE])
     bucket, ids, size = (batch[name].to_numpy() for name in ("bucket", "id", "size"))
-    rows = as_matrix(batch["embedding"], tables.planes.shape[2])
-    n_links, root = np.zeros(len(batch), np.int64), ids.copy()
+    planes, n_links, root = tables.planes(rows.shape[1]), np.zeros(len(batch), np.int64), ids.copy()
     for tile, a, b in _close_pairs(batch, lambda left, right: cosines(rows[left], rows[right]) >= threshold):
         for table in range(bucket[tile.start] >> TABLE_SHIFT):
             if len(a):
-                earlier = tables.buckets(rows[tile], table)
+                earlier = planes.buckets(rows[tile], table)
                 a, b = (ends[earlier[a] != earlier[b]] for ends in (a, b))
         n_links[tile] = np.bincount(np.append(a, b), size[tile][np.append(b, a)], len(ids[tile]))
         root[tile] = ids[tile][lowest_reachable(a, b, len(ids[tile]))]
@@ -144,12 +163,16 @@ def _compare(batch: pa.Table, tables: SignTables, threshold: float) -> pa.Table:
 
 def _links(classes: DataFrame, tables: SignTables, threshold: float) -> DataFrame:
     """What `_compare` finds in all buckets."""
-    members = classes.select(F.explode("buckets").alias("bucket"), "id", "group", F.lit(1).alias("weight"))
-    signed = cut_into_tiles(members, PART_ROWS).join(classes.select("id", "signature"), "id")
+
+    def compare(batch: pa.Table) -> pa.Table:
+        spaces = by_width(batch.sort_by([(name, "ascending") for name in TILE]))
+        return pa.concat_tables(_compare(alike, rows, tables, threshold) for alike, rows in spaces)
+
+    signed = cut_into_tiles(_members(classes), PART_ROWS).join(classes.select("id", "signature"), "id")
     schema = signed.drop("signature").schema.toNullable()
     likely = signed.groupBy("batch").applyInArrow(lambda batch: _screen(batch, tables.max_distance), schema)
     batches = likely.join(classes.select("id", "size", "embedding"), "id").groupBy("batch")
-    return batches.applyInArrow(lambda batch: _compare(batch, tables, threshold), "id long, n_links long, root long")
+    return batches.applyInArrow(compare, "id long, n_links long, root long")
 
 
 def near_duplicate_vectors(
@@ -161,16 +184,15 @@ def near_duplicate_vectors(
     A pair right at the threshold is missed with the probability `miss_rate`, and closer pairs far more seldom.
     `component_id` is the smallest id that links lead to, and that vector is `kept`.
 
-    Vectors that `Vectors.of` leaves out are linked with nothing. Rows without an id are left out, and rows that
-    share one are one vector. Other columns are ignored.
+    Each vector is compared with all others of its length. Those that `Vectors.of` leaves out are linked with
+    nothing. Rows without an id are left out, and rows that share one are one vector. Other columns are ignored.
     """
     vectors = Vectors.of(embeddings)
-    tables = SignTables.sized_for(vectors.count, vectors.width, threshold, miss_rate, seed)
-    hashed = materialize(_hash(vectors, tables, threshold))
+    tables = SignTables.sized_for(vectors.count, threshold, miss_rate, seed)
+    hashed = materialize(_hash(vectors, tables))
     classes = collapse_copies(hashed)
-    # There are fewer balls than `CENTRE_SAMPLE`.
-    balls = classes.groupBy("ball").agg(F.min("id").alias("ball_id"), F.sum("size").alias("ball_size"))
-    classes = classes.join(F.broadcast(materialize(balls)), "ball", "left")
+    classes = with_crowds(classes, _in_crowded_buckets(classes), threshold, min_size=PART_ROWS // 2)
+    classes = _with_totals(classes, "ball", "left", ball_id=F.min("id"), ball_size=F.sum("size"))
     classes = classes.withColumn("group", F.coalesce("ball_id", "id"))
     found = materialize(_links(classes, tables, threshold))
 

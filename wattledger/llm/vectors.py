@@ -1,5 +1,6 @@
 """What the operators on embeddings share: which vectors take part, cosines, and k-means on the sphere."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.sampling import bounded_sample
-from wattledger.scratch import materialize
+from wattledger.scratch import materialize_observed
 
 # A sample has no more numbers than this, however wide its vectors are.
 MAX_SAMPLE_VALUES = 8_000_000
@@ -21,6 +22,14 @@ def as_matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
+def by_width(rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows of each length of `embedding`, in their order, with their vectors as a matrix."""
+    widths = pc.list_value_length(rows["embedding"]).to_numpy()
+    for width in np.unique(widths).tolist():
+        alike = rows.filter(widths == width)
+        yield alike, as_matrix(alike["embedding"], width)
+
+
 def norms(rows: np.ndarray) -> np.ndarray:
     """The length of each row."""
     return np.sqrt((rows * rows).sum(axis=1))
@@ -48,29 +57,35 @@ def spherical_kmeans(points: np.ndarray, k: int, random: np.random.Generator, ro
 
 
 class Vectors(NamedTuple):
-    """The stored rows (`id`, `embedding`) that take part in a search, their number and their `width`."""
+    """The stored rows (`id`, `embedding`) that take part in a search, their number and their greatest length.
+
+    Vectors of different lengths have no cosine, so each is compared with all the others of its own length.
+    """
 
     rows: DataFrame
     count: int
-    width: int
+    max_width: int
 
     @classmethod
     def of(cls, embeddings: DataFrame) -> "Vectors":
         """Take the rows (`vec_id`, `embedding`) that have an id and a direction.
 
-        That leaves out vectors that are null, empty or zero, that hold a null, an infinity or NaN, or that
-        are not of the commonest length. Of several usable vectors with one id, the greatest counts.
+        That leaves out vectors that are null, empty or zero, or that hold a null, an infinity or NaN.
+        Of several usable vectors with one id, the greatest counts.
         """
         finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
         usable = embeddings.select(F.col("vec_id").cast("long").alias("id"), "embedding").dropna()
         usable = usable.where(finite & F.exists("embedding", lambda value: value != 0))
-        rows = materialize(usable.groupBy("id").agg(F.max("embedding").alias("embedding")))
-        widths = rows.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width")
-        width, count = widths.first() or (1, 0)
-        return cls(rows.where(F.size("embedding") == width), count, width)
-
-    def sample(self, limit: int, purpose: str = "sample") -> tuple[np.ndarray, np.ndarray]:
-        """Collect the ids and vectors of a uniform sample of at most `limit` rows, in the order of their ids."""
-        limit = min(limit, MAX_SAMPLE_VALUES // self.width)
-        table = bounded_sample(self.rows, "id", limit, purpose).toArrow().sort_by("id")
-        return table["id"].to_numpy(), as_matrix(table["embedding"], self.width)
+        return cls.stored(usable.groupBy("id").agg(F.max("embedding").alias("embedding")))
+
+    @classmethod
+    def stored(cls, rows: DataFrame) -> "Vectors":
+        """Store and measure rows that are known to be usable."""
+        widest = F.coalesce(F.max(F.size("embedding")), F.lit(1))
+        stored, measured = materialize_observed(rows.select("id", "embedding"), count=F.count("*"), max_width=widest)
+        return cls(stored, **measured)
+
+    def sample(self, limit: int, purpose: str = "sample") -> pa.Table:
+        """Collect a uniform sample of at most `limit` rows, in the order of their ids."""
+        limit = min(limit, max(MAX_SAMPLE_VALUES // self.max_width, 1))
+        return bounded_sample(self.rows, "id", limit, purpose).toArrow().sort_by("id")
