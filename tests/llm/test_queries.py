@@ -64,10 +64,16 @@ def test_quality_agrees_with_the_labels(result):
     assert (rows.kept == rows.quality).mean() > 0.98
 
 
-def test_toxicity_is_right_on_held_out_documents(result):
+def test_toxicity_is_right_on_held_out_documents_whose_labels_change_no_score(spark, data_dir, result, tmp_path):
     rows = result(queries.document_toxicity, "labels")
     assert list(rows.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in rows.doc_id]
-    assert (rows.predicted == rows.toxic)[rows.held_out].mean() > 0.95
+    unseen = rows[rows.held_out]
+    assert (unseen.predicted == unseen.toxic).mean() > 0.95 and unseen.predicted[unseen.toxic == 1].mean() > 0.6
+
+    rows[["doc_id"]].assign(toxic=rows.toxic ^ rows.held_out.astype(int)).to_parquet(tmp_path / "labels.parquet")
+    pd.read_parquet(table_path(data_dir, "documents")).to_parquet(tmp_path / "documents.parquet")
+    flipped = dict(queries.document_toxicity(spark, str(tmp_path)).select("doc_id", "score").collect())
+    assert list(rows.score) == [flipped[doc_id] for doc_id in rows.doc_id]
 
 
 def test_the_mixture_favours_small_languages(result):

@@ -1,13 +1,20 @@
 """The toxicity classifier, on documents that it has not seen. The insults are made up."""
 
+import math
 import random
 import string
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import tuples
 from tests.llm.corpus import INSULTS, ODD_TEXTS, documents, labels, prose, with_words
-from wattledger.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from wattledger.llm import toxicity
+from wattledger.llm.floods import Floods
+from wattledger.llm.texts import split_words
+from wattledger.llm.toxicity import Examples, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from wattledger.operators.lookups import Lookup
 
 
 def corpus(seed: int, size: int) -> list[tuple]:
@@ -23,7 +30,7 @@ def model(spark) -> ToxicityModel:
     confirmed = [(n, None, 1) for n in range(0, 1500, 15)]
     odd = [(None, 1, 1), (3, 1, None), (99_999, 1, 1), confirmed[0]]
     docs = documents(spark, [*corpus(0, 1500), *enumerate(ODD_TEXTS, 2000), (None, "no id")])
-    return fit_toxicity(docs, labels(spark, confirmed + odd), prior=0.2, max_toxic=80, max_unlabelled=1000)
+    return fit_toxicity(docs, labels(spark, confirmed + odd), prior=0.2, max_toxic=80, max_toxic_bytes=30_000)
 
 
 def test_unseen_documents_are_told_apart(spark, model):
@@ -31,6 +38,37 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert sum(predicted == (n % 5 == 0) for n, predicted in found) >= 495
 
 
+def test_the_risks_and_their_gradients_match_the_definition_over_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "EXAMPLES_PER_TASK", 100)
+    rows, confirmed, terms = [*corpus(7, 300), (300, None), (None, "the zork")], range(0, 300, 10), ["zork", "the "]
+
+    def plain_risks(parameters: np.ndarray) -> np.ndarray:
+        def score(text: str | None) -> float:
+            words = (text or "").split()
+            counts = [sum(f"{word} ".startswith(term) for word in words) for term in terms]
+            densities = [200 * count / (len(words) + 100) for count in counts]
+            return 1 / (1 + math.exp(-parameters @ [*map(math.log1p, counts + densities), 1]))
+
+        of_all, of_toxic = [score(text) for _, text in rows], [score(rows[n][1]) for n in confirmed]
+        return np.array([-0.2 * np.log(of_toxic).mean(), np.mean(of_all) - 0.2 * np.mean(of_toxic)])
+
+    verdicts = Lookup.stored(spark.createDataFrame([(n, True) for n in confirmed] + [(1, False)], ["doc_id", "toxic"]))
+    docs, parameters = documents(spark, rows), np.array([0.7, 0.1, 1.3, 0.2, -2.0])
+    examples = Examples.of(docs, verdicts, pa.array(terms), Floods.find(docs))
+    slopes = [(plain_risks(parameters + step) - plain_risks(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(5)]
+    found = examples.risks(0.2, parameters)
+    assert found.T == pytest.approx(np.array([plain_risks(parameters), *slopes]), abs=1e-8)
+    assert (examples._replace(rows=examples.rows.repartition(7)).risks(0.2, parameters) == found).all()
+
+
+def test_a_flood_weighs_about_as_much_as_one_document(spark):
+    draw = random.Random(8)
+    spam, own = prose(draw, 200), [prose(draw, 200) for _ in range(50)]
+    texts = [*own, *(with_words(draw, spam, ["other"] * (n % 2)) for n in range(400)), "", ""]
+    weights = Floods.find(documents(spark, enumerate(texts))).weigh(split_words(pa.array(texts)))
+    assert (weights[:50] == 1).all() and 1 <= weights[50:450].sum() < 2 and list(weights[450:]) == [0.5, 0.5]
+
+
 def test_a_flood_of_toxic_near_copies_condemns_no_clean_document(spark):
     draw = random.Random(5)
     spam = with_words(draw, prose(draw, 200), INSULTS[:1] * 3)

@@ -3,13 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.text_dedup import Resemblance
 from wattledger.llm.texts import whole_text
 from wattledger.partitions import spread
-from wattledger.scratch import materialize
-
-# Thinning a sample need not find every link, so a few bands are enough.
-NEAR_COPIES = Resemblance(bands=8)
 
 
 def uniform_draw(key: str, purpose: str) -> Column:
@@ -38,22 +33,3 @@ def sample_texts(docs: DataFrame, limit: int, among: DataFrame | None = None) ->
         ids = among.select("doc_id").join(ids, "doc_id", "left_semi").distinct()
     chosen = docs.join(F.broadcast(bounded_sample(ids, "doc_id", limit)), "doc_id", "left_semi")
     return spread(chosen.select(whole_text()).distinct(), "text")
-
-
-def hashed_texts(docs: DataFrame) -> DataFrame:
-    """Each row's `doc_id` and whole `text`, with a `text_hash` that tells apart the rows of one id."""
-    return docs.select("doc_id", whole_text()).withColumn("text_hash", F.xxhash64("text"))
-
-
-def thin_near_copies(drawn: DataFrame, docs: DataFrame) -> DataFrame:
-    """Leave about one of each group of copies or near copies in each of some bounded samples of `docs`.
-
-    `drawn` has a row for each `sample` and `doc_id`. One stays if no smaller id of its sample shares a band of
-    its sketch, and gains the `text_hash` of the one text that stands for its id.
-    """
-    texts = hashed_texts(docs).join(F.broadcast(drawn), "doc_id").withColumn("sketch", NEAR_COPIES.sketch_column())
-    sketches = texts.groupBy(*drawn.columns).agg(F.max(F.struct("text_hash", "sketch.registers")).alias("text"))
-    members = NEAR_COPIES.with_buckets(sketches.select(*drawn.columns, "text.*"))
-    leader = F.min_by(F.struct(*drawn.columns, "text_hash"), "doc_id").alias("leader")
-    buckets_led = members.groupBy("sample", "bucket").agg(leader).groupBy("leader").count()
-    return materialize(buckets_led.where(F.col("count") == NEAR_COPIES.bands).select("leader.*"))

@@ -3,12 +3,16 @@
 Moderators confirm toxic documents but seldom vouch for clean ones. Unlabelled text is a mixture of both,
 so its loss, less the toxic share's part in it, estimates the loss on clean text. Keeping that estimate
 from going negative stops the model from memorising (Kiryo et al., NeurIPS 2017).
+
+The confirmed documents propose terms, and counts over the whole corpus tell which of them are enriched. Every
+document is then stored as its counts of those few terms. Each step of the fit sums the risk and its gradient over
+that table, partition by partition, so only the parameters ever reach the driver.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import list_array, offsets_of, owners, run_bounds
-from wattledger.llm.sampling import bounded_sample, hashed_texts, thin_near_copies
-from wattledger.llm.texts import per_text, split_words, text_slices
-from wattledger.partitions import spread
-from wattledger.scratch import materialize
+from wattledger.llm.arrays import list_array, offsets_of, owners, run_bounds, struct_array
+from wattledger.llm.floods import Floods
+from wattledger.llm.sampling import sample_texts
+from wattledger.llm.texts import Words, per_text, split_words, text_slices, whole_text
+from wattledger.operators.lookups import Lookup
+from wattledger.partitions import hash_part
+from wattledger.scratch import materialize, materialize_observed, scratch_scope
 
 # A word's terms are the word itself and its first few letters, which its inflections share.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
@@ -32,6 +38,10 @@ MIN_ENRICHMENT_Z = 3.5
 # Too low a prior teaches the model that some toxic texts are clean, while the non-negative risk absorbs one that
 # is a little high. So the odds that the labels give are raised by this factor.
 PRIOR_MARGIN = 1.1
+EXAMPLES_PER_TASK = 100_000
+# Shares of the corpus are rounded to multiples of this before they are added. Their sums are then exact, so the
+# model is the same for any partitioning and after any retry.
+_GRAIN = 2.0**-46
 
 
 class _Counts(NamedTuple):
@@ -44,9 +54,8 @@ class _Counts(NamedTuple):
     n_words: np.ndarray
 
 
-def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> _Counts:
+def _count_terms(words: Words, terms: pa.Array | None = None) -> _Counts:
     """Count the given terms, or all. A term that is a whole word ends in a space."""
-    words = split_words(texts)
     bare = pc.utf8_lower(pc.ascii_trim(words.distinct, string.punctuation))
     whole = pc.binary_join_element_wise(bare, "", " ")
     candidates = pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(bare, 0, n) for n in STEM_LENGTHS)])
@@ -85,7 +94,7 @@ class ToxicityModel:
     bias: float
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        counts = _count_terms(texts, self.terms)
+        counts = _count_terms(split_words(texts), self.terms)
         return pa.array(_sigmoid(_margins(counts, _features(counts), self.weights, self.bias)))
 
     def score(self) -> Column:
@@ -93,79 +102,134 @@ class ToxicityModel:
         return per_text(self._score, "double")
 
 
-def _minimize_risk(counts: _Counts, toxic: np.ndarray, prior: float, sparsity: float, steps: int) -> ToxicityModel:
-    """Projected Adam on the non-negative estimate of the risk.
+def _rounded(shares: np.ndarray) -> np.ndarray:
+    return np.rint(shares / _GRAIN) * _GRAIN
 
-    Missing a toxic text costs the logistic loss. Flagging a clean one costs the score itself: that loss is
-    bounded, so an error in the prior can only move its estimate by as much.
-    """
-    features, n_terms = _features(counts), len(counts.terms)
-    as_toxic = toxic * prior / toxic.sum()
-    as_clean = ~toxic / (~toxic).sum() - as_toxic
-    parameters = np.append(np.zeros(2 * n_terms), np.log(prior / (1 - prior)))
-    mean, square = np.zeros((2, len(parameters)))
-    for step in range(1, steps + 1):
-        scores = _sigmoid(_margins(counts, features, parameters[:-1].reshape(2, -1), parameters[-1]))
-        clean_risk, clean_slope = as_clean @ scores, as_clean * scores * (1 - scores)
-        # A negative risk can only come from overfitting, so the step then goes back up.
-        slope = as_toxic * (scores - 1) + clean_slope if clean_risk >= 0 else -clean_slope
-        by_term = [np.bincount(counts.term, slope[counts.row] * values, n_terms) + sparsity for values in features]
-        gradient = np.append(by_term, slope.sum())
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        rate = 0.3 * (1 - step / (steps + 1))
-        parameters -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
-        parameters[:-1] = parameters[:-1].clip(min=0)
-    weights = parameters[:-1].reshape(2, -1)
-    used = weights.any(axis=0)
-    return ToxicityModel(counts.terms.filter(used), weights[:, used], float(parameters[-1]))
 
+def _sum_over(rows: DataFrame, size: int, terms_of: Callable[[Iterator[pa.RecordBatch]], Iterator]) -> np.ndarray:
+    """Add up the vectors of `size` numbers that all partitions yield. A task sends its own sum, less the zeros."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(terms_of(batches), np.zeros(size))
+        yield pa.record_batch({"place": np.flatnonzero(total), "value": total[total != 0]})
+
+    sums = rows.mapInArrow(add_up, "place long, value double").groupBy("place").sum("value").toArrow()
+    return np.bincount(*(column.to_numpy() for column in sums.columns), size).astype(float)
 
-def _enriched_terms(examples: DataFrame, toxic_share: float) -> pa.Array:
-    """All terms that are clearly commoner in the toxic examples than in the unlabelled ones."""
+
+def _within_bytes(texts: DataFrame, limit: int) -> DataFrame:
+    """As many of some few, stored, distinct texts as `limit` bytes hold, in an arbitrary but fixed order."""
+    key, size = F.xxhash64("text").alias("key"), F.octet_length("text").alias("size")
+    sizes = texts.select(key, size).where(F.col("size") <= limit).toArrow().sort_by("key")
+    beyond = sizes["key"].filter(np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) > limit)
+    return texts.where((size <= limit) & (key < beyond[0].as_py() if len(beyond) else F.lit(True)))
+
+
+def _proposed_terms(confirmed: DataFrame) -> pa.Array:
+    """The terms that several of the confirmed texts have, sorted."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            counts = _count_terms(batch["text"])
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[counts.row]
-            hits, total = (np.bincount(term, minlength=len(counts.terms)) for term in (counts.term[toxic], counts.term))
-            yield pa.record_batch({"term": counts.terms, "hits": hits, "total": total})
-
-    tallies = examples.mapInArrow(tally, "term string, hits long, total long")
-    totals = tallies.groupBy("term").agg(F.sum("hits").alias("hits"), F.sum("total").alias("total"))
-    expected = F.col("total") * toxic_share
-    z = F.try_divide(F.col("hits") - expected, F.sqrt(expected * (1 - toxic_share)))
-    enriched = totals.where((F.col("hits") >= MIN_TOXIC_DOCUMENTS) & (z >= MIN_ENRICHMENT_Z))
-    return enriched.select("term").toArrow().sort_by("term")["term"].combine_chunks()
-
-
-def _collect_counts(examples: DataFrame, terms: pa.Array) -> tuple[_Counts, np.ndarray]:
-    """The counts of the chosen terms in all examples, in a fixed order, and which examples are toxic."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            counts = _count_terms(batch["text"], terms)
-            offsets = offsets_of(np.bincount(counts.row, minlength=len(batch)))
-            lists = {name: list_array(getattr(counts, name).astype(np.int32), offsets) for name in ("term", "count")}
-            yield pa.record_batch({"key": batch["key"], "toxic": batch["toxic"], "n_words": counts.n_words, **lists})
-
-    schema = "key long, toxic boolean, n_words long, term array<int>, count array<int>"
-    rows = examples.withColumn("key", F.xxhash64("text", "toxic")).mapInArrow(count, schema).toArrow().sort_by("key")
-    term, times = (pc.list_flatten(rows[name]).to_numpy().astype(np.int64) for name in ("term", "count"))
-    row = owners(pc.list_value_length(rows["term"]).to_numpy())
-    return _Counts(terms, row, term, times, rows["n_words"].to_numpy()), rows["toxic"].to_numpy()
-
-
-def _draw_samples(docs: DataFrame, labels: DataFrame, max_toxic: int, max_unlabelled: int) -> DataFrame:
-    """Each `doc_id` of the confirmed, the unlabelled and the labelled `sample`, and whether it is `toxic` there."""
-    ids = docs.select("doc_id").dropna()
-    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic")).dropna()
-    labelled = materialize(verdicts.join(ids, "doc_id", "left_semi"))
-    samples = {
-        "confirmed": bounded_sample(labelled.where("toxic"), "doc_id", max_toxic),
-        "unlabelled": bounded_sample(ids, "doc_id", max_unlabelled).distinct().withColumn("toxic", F.lit(False)),
-        "labelled": bounded_sample(labelled, "doc_id", max_unlabelled),
-    }
-    return reduce(DataFrame.union, (rows.withColumn("sample", F.lit(name)) for name, rows in samples.items()))
+        for counts in (_count_terms(split_words(batch["text"])) for batch in text_slices(batches)):
+            yield pa.record_batch({"term": counts.terms, "n": np.bincount(counts.term, minlength=len(counts.terms))})
+
+    totals = confirmed.mapInArrow(tally, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    common = totals.where(F.col("n") >= MIN_TOXIC_DOCUMENTS).select("term")
+    return common.toArrow().sort_by("term")["term"].combine_chunks()
+
+
+def _texts_with(docs: DataFrame, floods: Floods, terms: pa.Array) -> tuple[np.ndarray, float]:
+    """How many of the texts have each term, and how many there are, both by their weights."""
+    n_rows = max(docs.count(), 1)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for words in (split_words(batch["text"]) for batch in text_slices(batches)):
+            counts, shares = _count_terms(words, terms), _rounded(floods.weigh(words) / n_rows)
+            yield np.append(np.bincount(counts.term, shares[counts.row], len(terms)), shares.sum())
+
+    totals = np.round(n_rows * _sum_over(docs.select(whole_text()), len(terms) + 1, tally), 3)
+    return totals[:-1], totals[-1]
+
+
+def _enriched_terms(confirmed: DataFrame, docs: DataFrame, floods: Floods) -> pa.Array:
+    """All terms that are clearly commoner in the confirmed texts than in the corpus."""
+    if not len(terms := _proposed_terms(confirmed)):
+        return terms
+    hits, n_confirmed = _texts_with(confirmed, Floods.find(confirmed), terms)
+    others, n_docs = _texts_with(docs, floods, terms)
+    share = n_confirmed / (n_confirmed + n_docs)
+    expected = (hits + others) * share
+    least = np.maximum(expected + MIN_ENRICHMENT_Z * np.sqrt(expected * (1 - share)), MIN_TOXIC_DOCUMENTS)
+    return terms.filter(hits >= least)
+
+
+class Examples(NamedTuple):
+    """Every document as its stored counts of some terms, and the total weights of all, the labelled and the toxic."""
+
+    rows: DataFrame
+    everyone: float
+    labelled: float
+    toxic: float
+
+    @classmethod
+    def of(cls, docs: DataFrame, verdicts: Lookup, terms: pa.Array, floods: Floods) -> "Examples":
+        """Describe all rows (`doc_id`, `text`). `verdicts` says for some `doc_id` whether it is `toxic`."""
+
+        def describe(texts: pa.Array) -> pa.Array:
+            counts = _count_terms(words := split_words(texts), terms)
+            offsets = offsets_of(np.bincount(counts.row, minlength=len(texts)))
+            lists = {name: list_array(getattr(counts, name), offsets) for name in ("term", "count")}
+            return struct_array(weight=floods.weigh(words), n_words=counts.n_words, **lists)
+
+        described = per_text(describe, "weight double, n_words long, term array<long>, count array<long>")
+        rows = docs.select("doc_id", described.alias("example")).withColumn("part", hash_part("example"))
+        judged = verdicts.join_by_part(materialize(rows), ["doc_id"], "part", "left")
+        judged = judged.repartition(1 + docs.count() // EXAMPLES_PER_TASK).select("example.*", "toxic")
+        weight = F.col("weight").cast("decimal(22, 18)")
+        sets = {"everyone": F.lit(True), "labelled": F.isnotnull("toxic"), "toxic": F.col("toxic")}
+        stored, totals = materialize_observed(judged, **{name: F.sum(F.when(sets[name], weight)) for name in sets})
+        return cls(stored.fillna(False, "toxic"), *(float(totals[name] or 0) for name in sets))
+
+    def risks(self, prior: float, parameters: np.ndarray) -> np.ndarray:
+        """A row for the risk on toxic texts and one for the estimated risk on clean ones: its value, then its gradient.
+
+        `parameters` are the weights of the terms' counts, those of their densities, and the bias. Missing a toxic
+        text costs the logistic loss. Flagging a clean one costs the score itself: that loss is bounded, so an error
+        in the prior can only move its estimate by as much.
+        """
+        per_toxic, per_text = prior / self.toxic, 1 / self.everyone
+        terms_of = partial(map, partial(_risks, parameters=parameters, per_toxic=per_toxic, per_text=per_text))
+        return _sum_over(self.rows, 2 * (1 + len(parameters)), terms_of).reshape(2, -1)
+
+
+def _risks(examples: pa.RecordBatch, parameters: np.ndarray, per_toxic: float, per_text: float) -> np.ndarray:
+    """What some of the `Examples` add to their `risks`."""
+    term, times = (pc.list_flatten(examples[name]).to_numpy() for name in ("term", "count"))
+    row = owners(pc.list_value_length(examples["term"]).to_numpy())
+    counts, weights = _Counts(None, row, term, times, examples["n_words"].to_numpy()), parameters[:-1].reshape(2, -1)
+    features, weight = _features(counts), examples["weight"].to_numpy()
+    scores = _sigmoid(margins := _margins(counts, features, weights, parameters[-1]))
+    as_toxic = weight * per_toxic * examples["toxic"].to_numpy(zero_copy_only=False)
+    as_clean, sums = weight * per_text - as_toxic, []
+    losses = as_toxic * np.logaddexp(0, -margins), as_clean * scores
+    for loss, slope in zip(losses, (as_toxic * (scores - 1), as_clean * scores * (1 - scores))):
+        by_term = (np.bincount(term, _rounded(slope[row] * values), weights.shape[1]) for values in features)
+        sums += [_rounded(loss).sum(), *by_term, _rounded(slope).sum()]
+    return np.hstack(sums)
+
+
+def _minimize(risks: Callable[[np.ndarray], np.ndarray], start: np.ndarray, sparsity: float, steps: int) -> np.ndarray:
+    """Projected Adam on the non-negative estimate of the risk. Its memory is short, as the gradients are exact."""
+    parameters, (mean, square) = start.copy(), np.zeros((2, len(start)))
+    for step in range(1, steps + 1):
+        on_toxic, on_clean = risks(parameters)
+        # A negative risk can only come from overfitting, so the step then goes back up.
+        gradient = on_toxic[1:] + on_clean[1:] if on_clean[0] >= 0 else -on_clean[1:]
+        gradient[:-1] += sparsity
+        mean, square = mean + (gradient - mean) / 2, square + (gradient**2 - square) / 5
+        rate = 0.5 * (1 - step / (steps + 1))
+        parameters -= rate * (mean / (1 - 0.5**step)) / (np.sqrt(square / (1 - 0.8**step)) + 1e-3)
+        parameters[:-1] = parameters[:-1].clip(min=0)
+    return parameters
 
 
 def fit_toxicity(
@@ -173,33 +237,37 @@ def fit_toxicity(
     labels: DataFrame,
     prior: float | None = None,
     max_toxic: int = 3_000,
-    max_unlabelled: int = 9_000,
+    max_toxic_bytes: int = 64 << 20,
     sparsity: float = 1e-5,
-    steps: int = 400,
+    steps: int = 30,
 ) -> ToxicityModel:
     """Learn from `docs` (`doc_id`, `text`) and the `labels` (`doc_id`, `toxic`) that confirm some as toxic with a 1.
 
-    No document is ever taken to be clean. `prior` is the toxic share of the corpus's different texts; by default
-    it is a little above that of the labelled ones, so give it if they are all confirmations. Null labels are
-    ignored, and a document with both labels is confirmed.
+    No document is ever taken to be clean. `prior` is the toxic share of the corpus; by default it is a little above
+    that of the labelled documents, so give it if they are all confirmations. Null labels are ignored, and a document
+    with both labels is confirmed.
 
-    The fit uses uniform samples of at most `max_toxic` confirmed and `max_unlabelled` arbitrary documents, and as
-    many labelled ones for the prior. In each, a group of copies or near copies counts about once, so a flood
-    neither shifts the prior nor makes its harmless words look toxic. Every term that is enriched in the confirmed
-    documents takes part, and only `sparsity` prunes them. Without a confirmed document, every text scores 0.
+    Every row counts in the fit as unlabelled text, and every confirmed one as toxic too. A flood of copies or near
+    copies shares a small weight (`Floods`), so it neither shifts the prior nor makes its harmless words look toxic.
+    Only the proposal of terms uses a sample: at most `max_toxic` confirmed documents, of `max_toxic_bytes` together.
+    Each of their terms that is enriched takes part, and only `sparsity` prunes them. Each of the `steps` is one pass
+    over the stored counts. Without a confirmed document, every text scores 0.
     """
-    drawn = thin_near_copies(_draw_samples(docs, labels, max_toxic, max_unlabelled), docs)
-    is_labelled, is_toxic = F.col("sample") == "labelled", F.col("toxic")
-    toxic_share, odds = drawn.agg(
-        F.avg(F.when(~is_labelled, is_toxic.cast("int"))),
-        PRIOR_MARGIN * (F.count_if(is_labelled & is_toxic) + 0.5) / (F.count_if(is_labelled & ~is_toxic) + 0.5),
-    ).first()
-    if toxic_share in (None, 0, 1):
-        return ToxicityModel(pa.array([], pa.string()), np.zeros((2, 0)), -np.inf)
-    texts = hashed_texts(docs).join(F.broadcast(drawn.where(~is_labelled)), ["doc_id", "text_hash"])
-    examples = materialize(spread(texts.select("text", "toxic").distinct(), "text", "toxic"))
-    counts, toxic = _collect_counts(examples, _enriched_terms(examples, toxic_share))
-    return _minimize_risk(counts, toxic, odds / (1 + odds) if prior is None else prior, sparsity, steps)
+    with scratch_scope(docs.sparkSession):
+        verdicts = Lookup.stored(labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic")).dropna())
+        confirmed = materialize(sample_texts(docs, max_toxic, among=verdicts.table.where("toxic")))
+        if confirmed.isEmpty():
+            return ToxicityModel(pa.array([], pa.string()), np.zeros((2, 0)), -np.inf)
+        floods = Floods.find(docs)
+        terms = _enriched_terms(_within_bytes(confirmed, max_toxic_bytes), docs, floods)
+        examples = Examples.of(docs, verdicts, terms, floods)
+        odds = PRIOR_MARGIN * (examples.toxic + 0.5) / (examples.labelled - examples.toxic + 0.5)
+        prior = odds / (1 + odds) if prior is None else prior
+        start = np.append(np.zeros(2 * len(terms)), np.log(prior / (1 - prior)))
+        parameters = _minimize(partial(examples.risks, prior), start, sparsity, steps)
+    weights = parameters[:-1].reshape(2, -1)
+    used = weights.any(axis=0)
+    return ToxicityModel(terms.filter(used), weights[:, used], float(parameters[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
