@@ -56,7 +56,8 @@ class HashedNgrams:
         for n in range(1, self.longest + 1):
             if n > 1:
                 # A CRC can be continued, so an n-gram is never put together.
-                checksums = np.fromiter(map(zlib.crc32, map(b" ".__add__, words[n - 1 :]), checksums.tolist()), np.int64)
+                last_words = map(b" ".__add__, words[n - 1 :])
+                checksums = np.fromiter(map(zlib.crc32, last_words, checksums.tolist()), np.int64)
             if n >= self.shortest:
                 within_a_text = text_of[: len(checksums)] == text_of[n - 1 :]
                 owners.append(text_of[n - 1 :][within_a_text])
