@@ -173,7 +173,7 @@ def test_the_index_matches_trying_every_rule_on_every_url(spark, bounds):
 
 
 def test_pages_take_the_verdict_of_the_document_that_they_show(spark, as_if_large):
-    urls = ["http://a.net/en/1.html?page=2", "http://b.net/1", "http://a.net/2", "http://a.net/3", "http://a.net/", None]
+    urls = ["http://a.net/en/1.html?p=2", "http://b.net/1", "http://a.net/2", "http://a.net/3", "http://a.net/", None]
     known = labels(spark, [(1, 1, 1), (2, 1, 0), (3, None, None), (None, 0, 0)])
     found = dict(tuples(labelled_urls(pages(spark, enumerate(urls)), known).dropna()))
     assert found == {urls[0]: BLOCK, urls[1]: BLOCK, urls[2]: ALLOW}

@@ -32,7 +32,7 @@ UNIT = 2.0**-20
 SHARD_ENTRIES = 400_000
 # The filter has a 64-bit word for so many entries, and 32 MB at most. Beyond that it only lets more through.
 ENTRIES_PER_WORD, MAX_SCREEN_BITS = 5, 22
-SLICES_PER_BLOCK, BATCHES_PER_PIECE = 3, 32
+SLICES_PER_BLOCK, BATCHES_PER_PIECE = 5, 32
 # There is a copy of a shard for each time that the corpus holds this much text.
 TEXT_BYTES_PER_TASK = 64 << 20
 
@@ -59,12 +59,22 @@ def _marks(keys: np.ndarray) -> np.ndarray:
     return reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in range(0, 24, 6)))
 
 
+def _inverted(keys: list[np.ndarray], rows: list[np.ndarray], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and each use of one as its rank times `n_rows` plus its row, both sorted."""
+    coded = pa.chunked_array(keys).dictionary_encode().combine_chunks()
+    distinct, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    uses = (rank * n_rows)[coded.indices.to_numpy()]
+    uses += np.concatenate(rows)
+    uses.sort()
+    return distinct, uses
+
+
 def _requests(slices: Sequence[pa.RecordBatch], explode: Callable, screen: np.ndarray, shard_bits: int) -> pa.Table:
     """What one block sends to each shard. One of the requests also carries the block's `rows`, less their texts."""
     keys, rows, described, n_rows = [], [], [], 0
     for batch in slices:
         exploded = explode(batch["text"])
-        row = owners(exploded.lengths) + n_rows
+        row = (owners(exploded.lengths) + n_rows).astype(np.int32)
         for some in exploded.keys:
             may_match = _marks(some) & ~screen[some >> KEY_BITS - _bits_for(len(screen))] == 0
             keys.append(some[may_match])
@@ -75,8 +85,8 @@ def _requests(slices: Sequence[pa.RecordBatch], explode: Callable, screen: np.nd
     with pa.ipc.new_stream(sink := pa.BufferOutputStream(), described[0].schema) as stream:
         stream.write(pa.Table.from_batches(described))
 
-    keys, rank = np.unique(np.concatenate(keys), return_inverse=True)
-    uses, bounds = np.sort(rank * n_rows + np.concatenate(rows)), _shard_bounds(keys, shard_bits)
+    keys, uses = _inverted(keys, rows, n_rows)
+    bounds = _shard_bounds(keys, shard_bits)
     block, shards = slices[0]["_row"][0].as_py(), range(1 << shard_bits)
     carrier = hash((block, n_rows)) % len(shards)
     return pa.table(
@@ -101,6 +111,7 @@ def _look_up(requests: pa.Table, shard: pa.Table) -> pa.Table:
         at, (rank, row) = np.searchsorted(held, keys), np.divmod(uses, n_rows)
         matched = weights[at] * (held[at] == keys)
         sums += pack(np.bincount(row, matched[rank - rank[:1]], n_rows).astype(np.int64), [0, n_rows])
+    release_memory()
     return requests.select(["block", "rows"]).append_column("sums", pa.array(sums, pa.binary()))
 
 
@@ -120,7 +131,7 @@ class ShardedWeights:
 
     @classmethod
     def store(cls, entries: DataFrame, n_entries: int, location: str) -> "ShardedWeights":
-        """Write about `n_entries` rows of `key` and `weight`. Keys are hashes below 2 ** 62, and their weights add up."""
+        """Write about `n_entries` rows of `key` and `weight`. A key is a 62-bit hash, and its weights add up."""
         shard_bits = _bits_for(n_entries / SHARD_ENTRIES)
         screen_bits = max(min(_bits_for(n_entries / ENTRIES_PER_WORD), MAX_SCREEN_BITS), shard_bits)
 
@@ -157,7 +168,7 @@ class ShardedWeights:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for slices in batched(text_slices(batches), SLICES_PER_BLOCK):
                 yield from _requests(slices, explode, screen, shard_bits).to_batches()
-            release_memory()
+                release_memory()
 
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
         batches = 1 + size // (TEXT_BYTES_PER_TASK << shard_bits)
