@@ -10,7 +10,7 @@ copies of a deal never fall on both sides.
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -26,7 +26,7 @@ from wattledger.operators.contracts import ROW_KEY
 from wattledger.operators.ordered import overall, with_group_totals
 from wattledger.plans.deals.reports import supplied_deals
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.scratch import materialize
+from wattledger.scratch import materialize, scratch_folder
 
 DEAL_TYPES = ("CONQUETE", "RENOUVELLEMENT", "VENTE ADDITIONNELLE")
 # Labels are hashed to this many slots, which bounds the model however many spellings there are.
@@ -121,6 +121,12 @@ def predict_deal_types(contracts: DataFrame) -> DataFrame:
     return examples.select(*ROW_KEY, "subset", "known_type", predicted.alias("predicted_type"))
 
 
+def _without_summary(model: LogisticRegressionModel, folder: str) -> LogisticRegressionModel:
+    """A fresh model's summary holds the session, which no task can be sent once it has observed a query."""
+    model.save(f"{folder}/model")
+    return LogisticRegressionModel.load(f"{folder}/model")
+
+
 def predict_switches(contracts: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:
     """The probability that a meter leaves its supplier after each deal, by logistic regression on that deal alone."""
     deals = supplied_deals(contracts, "product", "introducer", "annual_mwh", "duration_months").select(
@@ -137,5 +143,6 @@ def predict_switches(contracts: DataFrame, rules: ImportRules = DEFAULT_RULES) -
     probability = F.lit(None).cast("double")
     if not training.isEmpty():
         model = LogisticRegression(family="binomial", regParam=0.005, maxIter=30, tol=1e-4).fit(training)
+        model = _without_summary(model, scratch_folder(contracts.sparkSession))
         examples, probability = model.transform(examples), vector_to_array(F.col("probability"))[1]
     return examples.select(*terms.DEAL, "subset", "switched", probability.alias("probability"))
