@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 from tests.comparing import large_data_paths, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, table, words_of
-from wattledger.llm.mixing import OTHERS, mix_to_targets, rake, tempered_targets
+from wattledger.llm.mixing import OTHERS, MissedTargets, mix_to_targets, rake, tempered_targets
 from wattledger.llm.sampling import bounded_sample
 from wattledger.llm.topics import describe_documents
 
@@ -33,6 +34,7 @@ def test_scarce_values_are_taken_whole_and_the_others_fill_the_budget():
     assert tokens * rake(tokens, TWO_BY_TWO, EVEN, 1000) == pytest.approx([600, 100, 200, 100], rel=1e-4)
 
 
+@pytest.mark.filterwarnings("ignore::wattledger.llm.mixing.MissedTargets")
 @pytest.mark.parametrize("budget", [50, 400, 700, 1000])
 def test_the_budget_holds_where_cells_cannot_supply_the_marginals(budget):
     tokens = np.array([500.0, 10.0, 10.0, 500.0])
@@ -40,11 +42,27 @@ def test_the_budget_holds_where_cells_cannot_supply_the_marginals(budget):
     assert tokens @ probability == pytest.approx(budget) and 0 <= probability.min() <= probability.max() <= 1
 
 
-def test_contradictory_targets_still_give_probabilities():
-    probability = rake(np.array([10.0, 10.0]), np.array([[0, 1], [0, 1]]), [np.ones(2), np.array([1.0, 3.0])], 8)
+def test_contradictory_targets_are_reported_and_still_give_probabilities():
+    with pytest.warns(MissedTargets, match="25.000% of the tokens"):
+        probability = rake(np.array([10.0, 10.0]), np.array([[0, 1], [0, 1]]), [np.ones(2), np.array([1.0, 3.0])], 8)
     assert probability == pytest.approx([0.2, 0.6])
 
 
+def test_three_axes_are_raked_as_by_scaling_a_dictionary_in_turn(spark):
+    draw = random.Random(1)
+    targets = {"source": {"a": 0.5, "b": 0.3, "c": 0.2}, "lang": {"en": 0.4, "fr": 0.6}, "topic": {0: 0.7, 1: 0.3}}
+    supply = {cell: draw.randint(100, 900) for cell in list(product(*targets.values()))[1:]}
+    taken, budget = dict(supply), sum(supply.values()) / 10
+    for _ in range(200):
+        for axis, shares in enumerate(targets.values()):
+            have = {value: sum(n for cell, n in taken.items() if cell[axis] == value) for value in shares}
+            taken = {cell: n * budget * shares[cell[axis]] / have[cell[axis]] for cell, n in taken.items()}
+
+    rows = described(spark, [(n, *cell, size) for n, (cell, size) in enumerate(supply.items())])
+    found = dict(tuples(mix_to_targets(rows, targets, token_share=0.1), "doc_id", "probability"))
+    assert found == pytest.approx({n: taken[cell] / supply[cell] for n, cell in enumerate(supply)}, rel=1e-4)
+
+
 def test_the_sample_meets_all_three_marginals_whatever_the_partitioning(spark):
     draw, rows = random.Random(0), []
     for n in range(30_000):
@@ -137,6 +155,14 @@ def test_odd_texts_get_a_topic_and_a_word_count(spark, texts):
     assert found == list(enumerate(map(len, map(words_of, texts))))
 
 
+def test_repeated_rows_and_null_columns_are_described_alike(spark):
+    rows = [(1, "first subject", None), (1, "first subject", None), (None, "first subject", ""), (2, "other matter")]
+    found = tuples(describe_documents(documents(spark, [*rows, (3, None), (4, "")]), n_topics=3))
+    assert [row[:3] for row in found[:3]] == [(None, None, ""), (1, None, None), (1, None, None)]
+    topics = [topic for *_, topic, _ in found]
+    assert topics[0] == topics[1] == topics[2] != topics[3] and topics[4] == topics[5] != topics[0]
+
+
 def test_a_sample_never_exceeds_its_bound(spark):
     assert bounded_sample(spark.range(5000), "id", 300).count() == 300
     assert bounded_sample(spark.range(5000).selectExpr("id % 20 AS id"), "id", 300).count() <= 300

@@ -6,6 +6,7 @@ An axis may have any number of values. Cells that are measured to be few are rak
 steps run as joins.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from wattledger.llm.sampling import uniform_draw
 from wattledger.operators.lookups import fits_broadcast, join_short_rows
 from wattledger.partitions import hash_part
-from wattledger.scratch import materialize
+from wattledger.scratch import materialize, scratch_folder, scratch_scope
 
 # For each axis, the weight wanted for each value: a mapping, or a table with one row per `value` and its `weight`.
 # `OTHERS` stands for null and all unnamed values together.
@@ -27,6 +28,15 @@ TOLERANCE, MAX_SWEEPS = 1e-6, 300
 MAX_FACTOR = 1e100
 
 
+class MissedTargets(UserWarning):
+    """Raking has not met all marginals. They contradict each other, or ask more of some cells than those hold."""
+
+
+def _report_miss(miss: float, budget: float) -> None:
+    message = f"After {MAX_SWEEPS} sweeps, {miss / budget / 2:.3%} of the tokens miss their target on some axis."
+    warnings.warn(MissedTargets(message), stacklevel=3)
+
+
 def _tokens() -> Column:
     return F.greatest(F.col("n_tokens"), F.lit(0))
 
@@ -74,7 +84,7 @@ def rake(tokens: np.ndarray, cells: np.ndarray, weights: Sequence[np.ndarray], b
 
     No document is drawn twice. A value that cannot supply its share of `budget` tokens is taken whole, and the
     others of its axis make up for it. If the targets contradict each other or ask too much of some cells, the
-    budget still holds, and the marginals at which raking settles replace them.
+    budget still holds, the marginals at which raking settles replace them, and `MissedTargets` says by how much.
     """
     allowed = np.all([weight[values] > 0 for values, weight in zip(cells, weights)], axis=0)
     tokens = tokens * allowed
@@ -94,6 +104,8 @@ def rake(tokens: np.ndarray, cells: np.ndarray, weights: Sequence[np.ndarray], b
             factors, miss = np.minimum(factors * step[values], MAX_FACTOR), max(miss, np.abs(have - goal).sum())
         if miss <= TOLERANCE * budget:
             break
+    else:
+        _report_miss(miss, budget)
     shares, rest = np.minimum(factors, 1), tokens * ~whole
     of_whole, slope, offset = _to_budget(tokens @ whole, rest @ shares, rest.sum(), budget)
     return np.where(whole, of_whole, slope * shares + offset) * allowed
@@ -128,18 +140,27 @@ def _rake_by_joins(cells: DataFrame, groups: Sequence[str], token_share: float)
 
     whole, share = F.col("whole"), F.least("factor", F.lit(1.0))
     have = F.sum(F.when(whole, tokens).otherwise(tokens * share))
-    for _ in range(MAX_SWEEPS):
-        miss = 0
-        for group in groups:
-            goal = F.max(f"{group}_goal")
-            step = F.coalesce(F.try_divide(goal, have), F.sign(goal))
-            steps = materialize(raked.groupBy(group).agg(step.alias("step"), F.abs(have - goal).alias("miss")))
-            miss = max(miss, steps.agg(F.sum("miss")).first()[0])
-            raked = join_short_rows(raked, steps.drop("miss"), [group], "part")
-            factor = F.least(F.col("factor") * F.col("step"), F.lit(MAX_FACTOR))
-            raked = materialize(raked.withColumn("factor", factor).drop("step"))
+    spark, turns = cells.sparkSession, scratch_folder(cells.sparkSession)
+    for sweep in range(MAX_SWEEPS):
+        # Sweeps take turns with two tables, and free all else as they go.
+        miss, result = 0, f"{turns}/{sweep % 2}"
+        with scratch_scope(spark):
+            for group in groups:
+                goal = F.max(f"{group}_goal")
+                step = F.coalesce(F.try_divide(goal, have), F.sign(goal))
+                steps = materialize(raked.groupBy(group).agg(step.alias("step"), F.abs(have - goal).alias("miss")))
+                miss = max(miss, steps.agg(F.sum("miss")).first()[0])
+                raked = join_short_rows(raked, steps.drop("miss"), [group], "part")
+                factor = F.least(F.col("factor") * F.col("step"), F.lit(MAX_FACTOR))
+                raked = raked.withColumn("factor", factor).drop("step")
+                if group != groups[-1]:
+                    raked = materialize(raked)
+            raked.write.parquet(result, mode="overwrite")
+        raked = spark.read.schema(raked.schema).parquet(result)
         if miss <= TOLERANCE * budget:
             break
+    else:
+        _report_miss(miss, budget)
     rest = tokens * (~whole).cast("int")
     sums = raked.agg(F.sum(tokens - rest), F.sum(rest * share), F.sum(rest)).first()
     of_whole, slope, offset = _to_budget(*sums, budget)

@@ -116,6 +116,11 @@ def describe_documents(docs: DataFrame, n_topics: int = 8, max_sample: int = 10_
     Topics are k-means clusters of word frequencies. Each language's mean is taken off first, or the clusters would
     merely be the languages. Means and clusters come from all rows; a uniform sample of at most `max_sample` only
     gives the centres to start from.
+
+    A null `lang` shares the mean of the empty one, and both it and a null `source` are returned as they are. Null
+    and empty texts have 0 tokens, and the topic that is least like their language's mean. A text that is as near to
+    two topics gets the lower one. Each row gives one row: repeated rows all count, and get the same topic, and so do
+    those without an id. An empty table gives no rows, and other columns are ignored.
     """
     points = _centred_points(docs)
     centres = _fit_centres(points, n_topics, max_sample, seed)
