@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,11 +124,11 @@ def _add_up(replies: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class ShardedWeights:
-    """The stored `shards` of a table, two to the power `shard_bits` of them, and the `screen` that its keys pass."""
+    """The stored `shards` of a table, two to the power `shard_bits` of them, and each one's part of the `screen`."""
 
     shards: DataFrame
     shard_bits: int
-    screen: np.ndarray
+    screen: Broadcast
 
     @classmethod
     def store(cls, entries: DataFrame, n_entries: int, location: str) -> "ShardedWeights":
@@ -156,16 +157,16 @@ class ShardedWeights:
         pieces = entries.mapInArrow(cut, schema).groupBy("shard")
         pieces.applyInArrow(merge, f"{schema}, screen binary").write.parquet(location)
         shards = entries.sparkSession.read.schema(f"{schema}, screen binary").parquet(location)
-        screen = np.zeros(1 << screen_bits, np.int64)
-        for shard, part in shards.select("shard", "screen").collect():
-            screen.reshape(1 << shard_bits, -1)[shard] = np.frombuffer(part, np.int64)
+        parts, empty = dict(shards.select("shard", "screen").toLocalIterator()), bytes(8 << screen_bits - shard_bits)
+        screen = entries.sparkSession.sparkContext.broadcast([parts.get(n, empty) for n in range(1 << shard_bits)])
         return cls(shards.drop("screen"), shard_bits, screen)
 
     def totals(self, docs: DataFrame, carried: Sequence[str], explode: Callable[[pa.Array], Exploded]) -> DataFrame:
         """Return the `carried` columns of every row, the `length` of its exploded `text` and its `total` weight."""
-        screen, shard_bits = self.screen, self.shard_bits
+        screen_parts, shard_bits = self.screen, self.shard_bits
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            screen = np.frombuffer(b"".join(screen_parts.value), np.int64)
             for slices in batched(text_slices(batches), SLICES_PER_BLOCK):
                 yield from _requests(slices, explode, screen, shard_bits).to_batches()
                 release_memory()
