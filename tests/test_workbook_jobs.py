@@ -246,6 +246,46 @@ def test_rejected_uploads_are_copied_to_quarantine(spark, tmp_path):
     assert files_under(tmp_path / "in") == sorted(files)
 
 
+def test_after_a_rerun_the_quarantine_holds_exactly_what_its_report_rejects(spark, tmp_path):
+    files = {"mended.xlsx": b"", "worse.xlsx": b"", "same.xlsx": b"a;b", "gone.xlsx": b"c;d", "edited.xlsx": b"e;f"}
+    inbox, quarantine = land(tmp_path / "in", files), tmp_path / "in" / "out"
+    uploads.quarantine_uploads(spark, inbox, str(quarantine))
+    land(tmp_path / "in", {"mended.xlsx": upload([]), "worse.xlsx": b"g;h", "edited.xlsx": upload([])})
+    land(quarantine, {"unreadable/edited.xlsx": b"someone is working on this"})
+    (tmp_path / "in/gone.xlsx").unlink()
+
+    verdicts = uploads.quarantine_uploads(spark, inbox, str(quarantine))
+    assert tuples(verdicts.where("status != 'ok'"), "source_id") == [("same.xlsx",), ("worse.xlsx",)]
+    assert files_under(quarantine) == ["unreadable/edited.xlsx", "unreadable/same.xlsx", "unreadable/worse.xlsx"]
+    assert [path.read_bytes() for path in quarantine.glob("_superseded/*/unreadable/*")] == [b"c;d"]
+
+    land(tmp_path / "in", {"worse.xlsx": upload([])})
+    alone = uploads.quarantine_uploads(spark, f"{inbox}/worse.xlsx", str(quarantine))
+    assert tuples(alone, "source_id", "status") == [("worse.xlsx", "ok")]
+    assert files_under(quarantine) == ["unreadable/edited.xlsx", "unreadable/same.xlsx"]
+    assert sorted(pq.read_table(quarantine / "_report/uploads")["status"].to_pylist()) == [*["ok"] * 3, "unreadable"]
+
+
+def test_an_upload_that_leaves_before_its_quarantine_stops_no_other(spark, tmp_path, monkeypatch):
+    inbox, list_files = land(tmp_path / "in", {"leaves.xlsx": b"a;b", "stays.xlsx": b""}), uploads.list_files
+
+    def list_and_lose_one(*arguments):
+        listing = list_files(*arguments)
+        (tmp_path / "in/leaves.xlsx").unlink()
+        return listing
+
+    monkeypatch.setattr(uploads, "list_files", list_and_lose_one)
+    verdicts = uploads.quarantine_uploads(spark, inbox, f"{tmp_path}/out")
+    assert tuples(verdicts, "source_id", "status") == [("leaves.xlsx", "no_file"), ("stays.xlsx", "empty_file")]
+    assert files_under(tmp_path / "out") == ["empty_file/stays.xlsx"]
+
+
+def test_an_inbox_cannot_be_its_own_quarantine(spark, tmp_path):
+    inbox = land(tmp_path, {"vide.xlsx": b""})
+    with pytest.raises(UnusableInputError, match="folder of its own"):
+        uploads.quarantine_uploads(spark, inbox, inbox)
+
+
 def test_an_upload_that_exhausts_its_decoder_gets_a_status_and_the_others_keep_theirs(spark, tmp_path):
     good, megabyte = upload(WORKED_EXPORT), b" " * (1 << 20)
     files = {

@@ -9,8 +9,9 @@ from wattledger.operators.contracts import count_rows
 from wattledger.operators.grids import bind_headers, judge_headers
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import materialize, scratch_scope
-from wattledger.sources.folders import REPORT, Folder, copy_files, list_files, one_file, split_location
-from wattledger.sources.published import publish
+from wattledger.sources.folders import REPORT, Folder, list_files, one_file, split_location
+from wattledger.sources.outbox import Outbox
+from wattledger.sources.published import publish, read_published
 from wattledger.sources.workbooks import file_verdicts, scan_sheets, sheet_grid
 
 # An upload's sheets, and the field of each column of its header.
@@ -72,16 +73,28 @@ def quarantine_uploads(
 ) -> DataFrame:
     """Judge every file of a folder and copy the rejected ones to `<output>/<status>/`.
 
-    Returns all verdicts, which are also stored in `<output>/_report/uploads`.
+    Returns all verdicts, which are also stored in `<output>/_report/uploads`. A file that leaves while the job
+    runs keeps its verdict, has no copy, and stops no other.
+
+    Afterwards the copies are exactly those that the report rejects: one whose upload has been mended, has another
+    fault or is gone has moved to `_superseded`. A run on a single workbook changes only what concerns that one.
     """
-    inbox, files = find_uploads(spark, source, output)
-    scanned = scan_sheets(files, sheet or rules.upload_sheet, inbox, last_row=rules.header_row)
-    verdicts = publish(judge_uploads(scanned, rules).drop(*LAYOUT), f"{output}/{REPORT}", "uploads")
-    rejected = verdicts.where(F.col("status") != "ok").select(
-        F.col("source_id").alias("path"), F.concat_ws("/", "status", "source_id").alias("new_path")
-    )
-    copy_files(rejected, inbox, Folder.at(spark, output))
-    return verdicts
+    with scratch_scope(spark):
+        (inbox, files), quarantine = find_uploads(spark, source, output), Folder.at(spark, output)
+        is_single_workbook = inbox != Folder.at(spark, source)
+        if quarantine == Folder.at(spark, source):
+            raise UnusableInputError("The quarantine needs a folder of its own, or its copies would pass for uploads")
+        is_own = F.col("source_id") == split_location(spark, source)[1] if is_single_workbook else F.lit(True)
+        scanned = scan_sheets(files, sheet or rules.upload_sheet, inbox, last_row=rules.header_row)
+        verdicts = materialize(judge_uploads(scanned, rules).drop(*LAYOUT))
+        rejected = files.join(verdicts.where(F.col("status") != "ok"), "source_id")
+        copies = rejected.withColumn("path", F.concat_ws("/", "status", "source_id"))
+        Outbox(quarantine, is_own, record="quarantined").deliver_copies(copies, inbox)
+
+        reports = f"{quarantine.uri}/{REPORT}"
+        if is_single_workbook and (earlier := read_published(spark, reports, "uploads")) is not None:
+            verdicts = verdicts.unionByName(earlier.where(~is_own).select(*verdicts.columns))
+        return publish(verdicts, reports, "uploads").where(is_own)
 
 
 def issue_receipts(uploads: DataFrame, output: str, rules: ImportRules = DEFAULT_RULES) -> DataFrame:

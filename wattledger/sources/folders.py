@@ -242,14 +242,3 @@ def write_files(files: DataFrame, folder: Folder) -> None:
     """Write each row's `content` at its `path`."""
     with folder.staged() as target:
         for_each(files.select("path", "content"), target.write)
-
-
-def copy_files(files: DataFrame, origin: Folder, destination: Folder) -> None:
-    """Copy each row's `path` in one folder to its `new_path` in another."""
-    with destination.staged() as target:
-
-        def copy(path: str, new_path: str) -> None:
-            with origin.open(path) as content:
-                target.write(new_path, content)
-
-        for_each(deal_files(files).select("path", "new_path"), copy)

@@ -1,27 +1,26 @@
 """A folder of workbooks that a job changes as a whole, so that nobody imports a failed run's or an outdated one.
 
 Tasks only write drafts. Once every draft of the job is there, the workbooks that it leaves outdated move to
-`_superseded`, and the drafts into place. The table `_report/written` tells the next run which files are this
+`_superseded`, and the drafts into place. A table in `_report` tells the next run which files are this
 library's. All steps run on the executors and can be repeated, so a rerun after a stop leaves the same folder.
 """
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.partitions import spread
 from wattledger.scratch import materialize
-from wattledger.sources.folders import REPORT, RETIRED, Folder, for_each
+from wattledger.sources.folders import REPORT, RETIRED, Folder, deal_files, for_each
 from wattledger.sources.published import publish, read_published
 from wattledger.sources.workbooks import MAX_SHEET_LINES, write_sheets
 
-_RECORD = "written"
-
 
 @dataclass(frozen=True)
 class _Delivery:
@@ -37,14 +36,25 @@ class _Delivery:
     def draft(self, path: str, content: bytes) -> None:
         self.folder.write(self._draft_of(path), content)
 
-    def _holds(self, path: str, digest: str) -> bool:
-        if not self.folder.is_file(path):
-            return False
+    def draft_copy(self, path: str, origin: Folder, original: str) -> str | None:
+        """Draft a copy of a file and return its digest, or None if the file is no longer there."""
+        try:
+            content = origin.open(original)
+        except (FileNotFoundError, NotADirectoryError):
+            return None
+        with content:
+            self.folder.write(self._draft_of(path), content)
+        return self._digest(self._draft_of(path))
+
+    def _digest(self, path: str) -> str:
+        found = hashlib.sha256()
         with self.folder.open(path) as content:
-            found = hashlib.sha256()
             while chunk := content.read(1 << 20):
                 found.update(chunk)
-        return found.hexdigest() == digest
+        return found.hexdigest()
+
+    def _holds(self, path: str, digest: str) -> bool:
+        return self.folder.is_file(path) and self._digest(path) == digest
 
     def place(self, path: str, digest: str) -> None:
         try:
@@ -69,19 +79,42 @@ def _on_executors(workbooks: DataFrame, step: Callable[[str, str], None]) -> Non
 class Outbox:
     """Where a run's workbooks go, and which workbooks of earlier runs it `replaces`.
 
-    That is all of them, none, or those whose `source_id` meets a condition.
+    That is all of them, none, or those whose `source_id` meets a condition. They are known from the table `record`,
+    so jobs that share a folder under different records leave each other's files alone.
     """
 
     folder: Folder
     replaces: Column | bool = True
+    record: str = "written"
 
     def deliver(
         self, lines: DataFrame, targets: DataFrame, headers: dict[str, str], max_lines: int = MAX_SHEET_LINES
     ) -> DataFrame:
         """Write the workbooks of `write_sheets` now, and return its stored result. If that fails, nothing changes."""
+        return self._commit(lambda delivery: write_sheets(lines, targets, headers, delivery.draft, max_lines))
+
+    def deliver_copies(self, files: DataFrame, origin: Folder) -> DataFrame:
+        """Copy each file whose path in `origin` is its `source_id` to its `path` here: all of them, or none.
+
+        Returns their `source_id`, `path` and `digest`. The last two are null for a file that has left meanwhile.
+        """
+        inputs = deal_files(files).select("source_id", "path")
+
+        def draft_all(delivery: _Delivery) -> DataFrame:
+            def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    digests = [delivery.draft_copy(row["path"], origin, row["source_id"]) for row in batch.to_pylist()]
+                    yield batch.append_column("digest", pa.array(digests, pa.string()))
+
+            copies = inputs.mapInArrow(copy, "source_id string, path string, digest string")
+            return copies.withColumn("path", F.when(F.isnotnull("digest"), F.col("path")))
+
+        return self._commit(draft_all)
+
+    def _commit(self, draft_all: Callable[[_Delivery], DataFrame]) -> DataFrame:
         with self.folder.staged() as staged:
             delivery = _Delivery(staged)
-            outcomes = materialize(write_sheets(lines, targets, headers, delivery.draft, max_lines))
+            outcomes = materialize(draft_all(delivery))
             drafts = outcomes.dropna(subset="path").select(F.col("source_id").cast("string"), "path", "digest")
             if self.replaces is not False:
                 self._take_over(delivery, drafts)
@@ -91,9 +124,9 @@ class Outbox:
     def _take_over(self, delivery: _Delivery, drafts: DataFrame) -> None:
         """Retire the outdated workbooks and record the drafts, in that order: what is in place is always on record."""
         reports, record = f"{self.folder.uri}/{REPORT}", drafts
-        if (earlier := read_published(drafts.sparkSession, reports, _RECORD)) is not None:
+        if (earlier := read_published(drafts.sparkSession, reports, self.record)) is not None:
             earlier = earlier.join(drafts.select("path", F.col("digest").alias("successor")), "path", "left")
             outdated = F.isnotnull("successor") | F.lit(self.replaces)
             _on_executors(earlier.where(outdated & ~F.col("digest").eqNullSafe(F.col("successor"))), delivery.retire)
             record = drafts.unionByName(earlier.where(~outdated).drop("successor"))
-        publish(record, reports, _RECORD)
+        publish(record, reports, self.record)
