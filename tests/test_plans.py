@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattledger.catalog import find_queries
 from wattledger.layout import FIELDS
 from wattledger.ledger import Ledger
-from wattledger.operators.contracts import keep_contracts, scan_filter
+from wattledger.operators.contracts import drop_footer, keep_contracts, scan_filter
 from wattledger.operators.lines import order_lines
 from wattledger.operators.ordered import with_range_block
 from wattledger.sources.tables import read_table
@@ -66,6 +66,13 @@ def test_a_report_that_needs_no_row_order_neither_sorts_nor_shuffles_contracts(s
     assert sum("contract_rows" in scan for scan in steps(text, "Scan parquet")) == 1
 
 
+def test_cutoffs_too_many_to_broadcast_cost_no_extra_scan(spark, data_dir, plan, as_if_large):
+    text = plan(drop_footer(read_table(spark, data_dir, "contract_rows")))
+    assert sum("contract_rows" in scan for scan in steps(text, "Scan parquet")) == 1
+    (shuffle,) = (step for step in steps(text, "Exchange") if "account_name" in step)
+    assert re.search(r"hashpartitioning\(source_id#\w+, _salt#", shuffle) and not steps(text, "BroadcastExchange")
+
+
 def test_uploads_are_decoded_where_they_are_read(spark, data_dir, plan):
     assert not steps(plan(scan_sheets(read_table(spark, data_dir, "export_files"), "Import ERP")), "Exchange")
 

@@ -149,10 +149,11 @@ def drop_footer(rows: DataFrame, rules: ImportRules = DEFAULT_RULES, exports: Da
     from_end = F.row_number().over(Window.partitionBy("source_id").orderBy(F.desc("row_no")))
     last_rows = filled.select(*ROW_KEY, from_end.alias("from_end")).where(F.col("from_end") <= max(size, 1))
     footer_from = F.when(F.count("*") == size, F.min("row_no")).alias("footer_from")
-    cutoffs = last_rows.groupBy("source_id").agg(footer_from)
+    cutoffs = last_rows.groupBy("source_id").agg(footer_from, F.max(row_block()).alias("last_block"))
     cutoffs = Lookup.stored(cutoffs if exports is None else cutoffs.join(exports, "source_id"))
     is_contract = F.isnull("footer_from") | (F.col("row_no") < F.col("footer_from"))
-    return trim_fields(cutoffs.join_by_part(filled, ["source_id"], "row_block").where(is_contract).drop("footer_from"))
+    with_cutoff = cutoffs.join_by_block(filled, ["source_id"], "row_block", "last_block")
+    return trim_fields(with_cutoff.where(is_contract).drop("footer_from"))
 
 
 def count_rows(rows: DataFrame, rules: ImportRules = DEFAULT_RULES) -> DataFrame:

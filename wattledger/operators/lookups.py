@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from wattledger.partitions import task_count
 from wattledger.scratch import materialize, materialize_observed
 
 MAX_BROADCAST_ROWS = 250_000
@@ -72,6 +73,20 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(on), how)
         return spread_join(rows, self.table, on, part, how)
 
+    def join_by_block(self, rows: DataFrame, on: Sequence[str], block: str, last_block: str) -> DataFrame:
+        """Inner-join a table that knows each key's `last_block` to rows whose `block` counts up from 0.
+
+        Beyond the bounds, a table row is copied for each block of its key, but at most once per task. Unlike
+        `spread_join`, that takes no extra pass over the rows to learn which blocks there are.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table.drop(last_block)), list(on))
+        salts, zero = task_count(rows.sparkSession), F.lit(0).cast("long")
+        last_salt = F.least(F.greatest(last_block, zero), F.lit(salts - 1))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(zero, last_salt))).drop(last_block)
+        salted = rows.withColumn("_salt", F.greatest(block, zero) % salts)
+        return salted.join(copies.hint("merge"), [*on, "_salt"]).drop("_salt")
+
     def subset(self, condition: Column, *columns: Column | str) -> "Lookup":
         """Some of the rows and columns, without measuring again."""
         return Lookup(self.table.where(condition).select(*columns), self.is_small)
