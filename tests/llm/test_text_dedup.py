@@ -53,6 +53,16 @@ def test_members_of_different_groups_meet_once_and_a_flood_costs_linear_work(spa
     assert max(map(len, tiles.values())) < 40 and sum(map(len, tiles.values())) < 6 * len(members)
 
 
+def test_no_batch_outweighs_its_share_by_more_than_a_tile(spark):
+    sizes = [2, 3, 2, 40, 2, 50] * 150 + [600]
+    members = [(bucket, n, max(n, size - 400), 1) for bucket, size in enumerate(sizes) for n in range(size)]
+    tiled = buckets.cut_into_tiles(spark.createDataFrame(members, "bucket long, id long, group long, weight long"), 50)
+    tiles = tiled.groupBy(*buckets.TILE, "batch").count().toPandas()
+    loads, share = tiles.groupby("batch")["count"].sum(), buckets.PARTS_PER_BATCH * 50
+    assert not tiles.duplicated(buckets.TILE).any()
+    assert loads.max() <= share + tiles["count"].max() and loads.median() >= 0.9 * share
+
+
 def plain_groups(texts: dict[int, str | None], n: int) -> list[tuple]:
     sets = {}
     for doc_id, words in zip(texts, map(words_of, texts.values())):

@@ -1,6 +1,6 @@
 """Compare the members of hash buckets in tasks of bounded size, and turn the links found into components."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.operators.components import connected_components
@@ -28,6 +28,15 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return left.drop("salts").join(right.drop("salts"), [key, "salt"], how).drop("salt")
 
 
+def _weight_of_tiles_before(low: Column, high: Column) -> Column:
+    """What a bucket's tiles weigh before that of two parts, when they are ordered by `high` and then by `low`."""
+    rest_parts = F.col("rest_parts")
+    rest_part = (F.col("weight") - F.col("main_weight")) / rest_parts
+    main_part = F.zeroifnull(F.try_divide("main_weight", "main_parts"))
+    with_main = ((high - rest_parts) * rest_parts + low) * (rest_part + main_part)
+    return F.when(high < rest_parts, (high**2 + 2 * low) * rest_part).otherwise(rest_parts**2 * rest_part + with_main)
+
+
 def cut_into_tiles(members: DataFrame, part_weight: int) -> DataFrame:
     """Arrange the members (`bucket`, `id`, `group`, `weight`) so that two of different groups meet in exactly one tile.
 
@@ -35,8 +44,9 @@ def cut_into_tiles(members: DataFrame, part_weight: int) -> DataFrame:
     of about `part_weight`, and each two parts make a tile. But the bucket's heaviest group has parts of its
     own, which never meet each other, so a flood of near copies costs linear work. No member is left out.
 
-    Returns `id`, `group`, `part`, the `TILE` columns and `batch`. A batch has whole tiles that weigh
-    as much as a few parts, and is meant for one call of vectorised code.
+    Returns `id`, `group`, `part`, the `TILE` columns and `batch`, which is meant for one call of vectorised code.
+    Tiles are laid end to end in a few lanes, and the lanes cut by weight. So a batch has whole tiles that weigh no
+    more than `PARTS_PER_BATCH` parts and one tile, however many batches there are.
     """
     groups = members.groupBy("bucket", "group").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
     buckets = groups.groupBy("bucket").agg(
@@ -60,20 +70,21 @@ def cut_into_tiles(members: DataFrame, part_weight: int) -> DataFrame:
         F.when(is_heavy, rest).otherwise(1).alias("rest_parts"),
     )
     main_parts, rest_parts = F.col("main_parts"), F.col("rest_parts")
-    copied = F.col("weight") * (rest_parts + main_parts) - F.col("main_weight") * main_parts
-    layout, measured = materialize_observed(layout, load=F.sum(copied))
-    batches = part_count(members.sparkSession, (measured["load"] or 0) / (PARTS_PER_BATCH * part_weight))
+    lanes, load = task_count(members.sparkSession), _weight_of_tiles_before(F.lit(0), rest_parts + main_parts)
+    lane = F.pmod(F.xxhash64("bucket"), F.lit(lanes))
+    start = F.sum(load).over(Window.partitionBy(lane).orderBy("bucket")) - load
+    layout, measured = materialize_observed(layout.withColumn("start", start), load=F.greatest(F.sum(load), F.lit(1)))
+    batch_weight = measured["load"] / part_count(members.sparkSession, measured["load"] / PARTS_PER_BATCH / part_weight)
 
     in_main, draw = F.col("group").eqNullSafe(F.col("main_group")), F.xxhash64("id")
     placed = salted_join(members.select("bucket", "id", "group"), layout, "bucket").select(
-        "bucket",
-        "id",
-        "group",
+        "*",
         F.when(in_main, rest_parts + F.pmod(draw, main_parts)).otherwise(F.pmod(draw, rest_parts)).alias("part"),
         F.explode(F.sequence(F.lit(0), rest_parts + F.when(in_main, 0).otherwise(main_parts) - 1)).alias("other"),
     )
-    tiled = placed.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")
-    return tiled.withColumn("batch", F.pmod(F.xxhash64(*TILE), F.lit(batches)))
+    tiled = placed.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    stretch = F.floor((F.col("start") + _weight_of_tiles_before(F.col("low"), F.col("high"))) / batch_weight)
+    return tiled.select("id", "group", "part", *TILE, (stretch * lanes + lane).alias("batch"))
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
