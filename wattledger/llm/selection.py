@@ -1,24 +1,55 @@
 """Apply an operator's decisions to the documents that it judged."""
 
+import math
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.lookups import broadcast_if_small
-from wattledger.scratch import materialize
+from wattledger.operators.lookups import Lookup
+from wattledger.partitions import task_count
+
+DOCUMENTS_PER_BUCKET = 100_000
+MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
+
+
+def bucket_count(docs: DataFrame) -> int:
+    """How many buckets suit a corpus: enough for every task, and for each to fit in one."""
+    wanted = max(math.ceil(docs.count() / DOCUMENTS_PER_BUCKET), task_count(docs.sparkSession))
+    return min(wanted, int(docs.sparkSession.conf.get(MAX_BUCKETS_SETTING)))
+
+
+def store_by_id(docs: DataFrame, location: str, buckets: int) -> DataFrame:
+    """Write documents to a new folder as Parquet in buckets of `doc_id`, and return them as stored.
+
+    A join on `doc_id` then brings the other side to the texts, and what it keeps is stored again without a shuffle.
+    """
+    spark, name = docs.sparkSession, f"documents_{uuid.uuid4().hex}"
+    docs.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id").saveAsTable(name, "parquet", path=location)
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog can tell a reader of the buckets. The table is external, so its files outlast its name.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _stored_ids(rows: DataFrame) -> DataFrame:
+    """The `doc_id` of some rows, as the side of a join that is hashed, so that no texts are sorted for it."""
+    ids = Lookup.stored(rows.select("doc_id"))
+    return ids.hinted() if ids.is_small else ids.table.distinct().hint("shuffle_hash")
 
 
 def keep_chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that `decisions` (`doc_id`, `kept`) keeps, with all their columns and no others.
 
     An id is kept if all its rows are, and then one of them stays. Rows without an id go. Only the exceptions
-    are joined, so the texts are not shuffled as long as those are few enough to broadcast.
+    are joined, as a broadcast if they are few. However many they are, the texts of `store_by_id` are not shuffled.
     """
     identified = docs.where(F.col("doc_id").isNotNull())
-    rejected = materialize(decisions.where(~F.col("kept")).select("doc_id"))
-    repeated = materialize(identified.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"))
-    chosen = identified.join(broadcast_if_small(rejected), "doc_id", "left_anti")
+    rejected = _stored_ids(decisions.where(~F.col("kept")))
+    repeated = _stored_ids(identified.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1"))
+    chosen = identified.join(rejected, "doc_id", "left_anti")
     if not repeated.isEmpty():
-        repeated = broadcast_if_small(repeated)
         once = chosen.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
         chosen = chosen.join(repeated, "doc_id", "left_anti").union(once)
     return chosen.select(*(F.col("`" + name.replace("`", "``") + "`") for name in docs.columns))
