@@ -17,10 +17,10 @@ from wattledger.llm.byte_bpe import ByteVocabulary, encode
 from wattledger.llm.merging import vocabulary_path
 from wattledger.llm.quality import classify_quality
 from wattledger.llm.queries import BYTE_RANKS, read_corpus_table, tempered_mixture
-from wattledger.llm.selection import keep_chosen
+from wattledger.llm.selection import bucket_count, keep_chosen, store_by_id
 from wattledger.llm.text_dedup import near_duplicate_texts
 from wattledger.llm.toxicity import drop_toxic, fit_toxicity
-from wattledger.scratch import scratch_folder, scratch_scope
+from wattledger.scratch import materialize, scratch_folder, scratch_scope
 from wattledger.session import build_session
 
 
@@ -63,14 +63,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder. Each result is written as Parquet to the shared folder."""
+    """Apply all stages to the documents of a data folder. Each result is written as Parquet to the shared folder.
+
+    The first result is dealt into buckets by `doc_id`. Later decisions travel to the texts, which stay in them.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, last = (stage for _, stage in STAGES)
+    buckets = bucket_count(docs)
+    for stage in filters:
         result = f"{scratch_folder(spark)}/documents"
         with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(result)
-        docs = spark.read.parquet(result)
-    return docs
+            docs = store_by_id(stage(spark, docs, sf_dir), result, buckets)
+    return materialize(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
