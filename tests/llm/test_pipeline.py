@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ import corpus_pipeline
 from tests.comparing import tuples
 from tests.llm.corpus import INSULTS, documents, labels, prose, with_words
 from wattledger.llm import mixing
-from wattledger.llm.selection import keep_chosen
+from wattledger.llm.selection import keep_chosen, store_by_id
 from wattledger.scratch import materialize
 
 CLEAN, TOXIC, JUNK, COPIES = range(400), range(400, 480), range(480, 560), range(560, 600)
@@ -89,6 +90,27 @@ def test_decisions_apply_alike_when_they_are_too_many_to_broadcast(spark, as_if_
     assert kept.columns == docs.columns and tuples(kept, "doc_id", "text") == [(1, "b"), (3, "d")]
 
 
+def test_stored_texts_stay_in_their_buckets_however_many_are_rejected(spark, tmp_path, as_if_large, capsys):
+    given = documents(spark, [(None, "no id"), *((n, f"text {n}") for n in range(200))])
+    docs = store_by_id(given, f"{tmp_path}/all", buckets=5)
+    kept = keep_chosen(docs, docs.select("doc_id", (F.col("doc_id") % 3 == 0).alias("kept")))
+    kept.repartition(5, "doc_id").explain("formatted")
+    steps = re.split(r"\n\(\d+\) ", capsys.readouterr().out)[1:]
+    assert not any("text#" in step for step in steps if step.startswith(("Exchange", "Sort")))
+    assert not any(step.startswith("BroadcastExchange") for step in steps)
+
+    stored = store_by_id(kept, f"{tmp_path}/kept", buckets=5)
+    assert stored.dtypes == given.dtypes and len(list(tmp_path.glob("kept/*.parquet"))) == 5
+    assert ids(stored) == ids(spark.read.parquet(f"{tmp_path}/kept")) == list(range(0, 200, 3))
+    assert not spark.catalog.listTables(pattern="documents_*")
+
+
+def test_a_whole_run_equals_its_stages_one_by_one(spark, after):
+    folder = after["input"].inputFiles()[0].partition("/documents.parquet")[0]
+    columns = ["doc_id", "n_tokens", "decoded_sha256"]
+    assert tuples(corpus_pipeline.run(spark, folder), *columns) == tuples(after["byte_bpe"], *columns)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
     assert result.collect() == [] and "token_ids" in result.columns
