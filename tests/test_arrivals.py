@@ -46,6 +46,23 @@ def test_a_file_that_lands_as_another_leaves_is_seen(inbox, poll):
     assert poll() == [["nord/b.xlsx"]]
 
 
+def test_a_file_that_is_replaced_is_listed_again(inbox, poll):
+    inbox.write("a.xlsx", b"")
+    poll()
+    inbox.write("a.xlsx", b"corrected")
+    assert [poll(), poll()] == [[["a.xlsx"]], []]
+
+
+def test_links_are_followed_unless_they_lead_in_a_circle(tmp_path):
+    inbox = Folder(f"file:{tmp_path}/in")
+    for path in ("in/a/1", "in/b/2", "elsewhere/3"):
+        Folder(f"file:{tmp_path}").write(path, b"")
+    for link, target in {"a/b": "../b", "b/a": "../a", "c": "../elsewhere", "up": "..", "self": "self"}.items():
+        (tmp_path / "in" / link).symlink_to(target)
+    files = sorted(entry["path"] for entry in inbox.entries(recursive=True) if entry["size"] is not None)
+    assert files == ["a/1", "a/b/2", "a/b/a", "b/2", "b/a/1", "b/a/b", "c/3", "self", "up"]
+
+
 def test_a_folder_too_full_to_poll_loses_no_file(inbox, poll, monkeypatch):
     monkeypatch.setattr(arrivals, "MAX_POLLED_FILES", 3)
     for number in range(30):

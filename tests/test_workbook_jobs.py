@@ -280,6 +280,16 @@ def test_an_upload_that_leaves_before_its_quarantine_stops_no_other(spark, tmp_p
     assert files_under(tmp_path / "out") == ["empty_file/stays.xlsx"]
 
 
+def test_pipes_and_stray_links_get_a_status_and_stop_no_upload(spark, tmp_path):
+    inbox = Path(land(tmp_path / "in", {"ok é.xlsx": upload([])}))
+    os.mkfifo(inbox / "pipe")
+    for link, target in {"here": ".", "linked.xlsx": "ok é.xlsx", "nowhere": "absent", "self": "self"}.items():
+        (inbox / link).symlink_to(target)
+    verdicts = dict(tuples(uploads.quarantine_uploads(spark, str(inbox), f"{tmp_path}/out"), "source_id", "status"))
+    strays = dict.fromkeys(["here", "nowhere", "pipe", "self"], "no_file")
+    assert verdicts == strays | {"linked.xlsx": "ok", "ok é.xlsx": "ok"}
+
+
 def test_an_inbox_cannot_be_its_own_quarantine(spark, tmp_path):
     inbox = land(tmp_path, {"vide.xlsx": b""})
     with pytest.raises(UnusableInputError, match="folder of its own"):
@@ -425,3 +435,32 @@ def test_a_stream_stopped_after_reporting_a_batch_answers_only_the_later_uploads
     watch_inbox(spark, land(tmp_path / "in", {"b.xlsx": b""}), chart, f"{tmp_path}/out").awaitTermination()
     report = spark.read.parquet(f"{tmp_path}/out/_report/arrivals")
     assert tuples(report, "source_id", "status", "batch_no") == [("a.xlsx", "ok", 0), ("b.xlsx", "empty_file", 1)]
+
+
+def test_a_resent_upload_replaces_or_withdraws_its_workbook_even_across_a_stop(spark, tmp_path, chart, monkeypatch):
+    def stop_before_reporting(table: StoredTable, *batch) -> None:
+        if table.folder.uri.endswith("/arrivals"):
+            raise InterruptedError("stopped by the test")
+        append(table, *batch)
+
+    names, outbox, append = ["broken.xlsx", "changed.xlsx", "same.xlsx"], tmp_path / "out", StoredTable.append
+    inbox = land(tmp_path / "in", dict.fromkeys(names, upload(WORKED_EXPORT)))
+    watch_inbox(spark, inbox, chart, str(outbox)).awaitTermination()
+    _, changed, same = files_under(outbox)
+    written_at = (outbox / same).stat().st_mtime_ns
+
+    land(tmp_path / "in", {"broken.xlsx": b"a;b", "changed.xlsx": upload(FOOTER)})
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped by the test"):
+        patch.setattr(StoredTable, "append", stop_before_reporting)
+        watch_inbox(spark, inbox, chart, str(outbox), resends=True).awaitTermination()
+    assert main(["watch", inbox, "--chart", chart, "--output", str(outbox), "--resends"]) == 0
+
+    assert files_under(outbox) == [changed, same] and (outbox / same).stat().st_mtime_ns == written_at
+    assert written_rows(outbox / changed) == [HEADER]
+    retired = sorted(path.name for path in (outbox / "_superseded").rglob("*.xlsx") if path.is_file())
+    assert retired == ["broken_transforme.xlsx", "changed_transforme.xlsx"]
+    assert tuples(spark.read.parquet(f"{outbox}/_report/arrivals"), "batch_no", "source_id", "line_count") == [
+        *((0, name, 12) for name in names),
+        (1, "broken.xlsx", None),
+        (1, "changed.xlsx", 0),
+    ]

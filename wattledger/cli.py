@@ -99,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     watch = job("watch", _watch, "Import each upload as it lands.", "folder to watch")
     watch.add_argument("--every", help="polling interval, such as '30 seconds' (default: catch up and stop)")
+    watch.add_argument("--resends", action="store_true", help="import a file again whenever it is replaced")
     validate = job("validate", _validate, "Quarantine uploads that cannot be imported.", "folder", needs_chart=False)
     for command in (watch, validate):
         command.add_argument("--sheet", help=f"default: {DEFAULT_RULES.upload_sheet}")

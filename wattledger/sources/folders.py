@@ -16,6 +16,7 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import batched
+from pathlib import Path
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -70,6 +71,18 @@ class _FileByRanges(io.RawIOBase):
         self._stored.close()
 
 
+def _leads_back(link: Path) -> bool:
+    """Whether walking the folder that a link names would come to that link again."""
+    return any(parent.resolve().is_relative_to(link.resolve()) for parent in link.parents)
+
+
+def _size_and_time(entry: os.DirEntry) -> tuple[int | None, int | None]:
+    """None for a folder. A link that leads nowhere or in a circle is listed like a file, so that it gets a verdict."""
+    if entry.is_symlink() and (not os.path.exists(entry) or _leads_back(Path(os.fsdecode(entry)))):
+        return 0, entry.stat(follow_symlinks=False).st_mtime_ns
+    return (None, None) if entry.is_dir() else (entry.stat().st_size, entry.stat().st_mtime_ns)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A location that tasks can carry with them. All paths given to its methods are relative to it."""
@@ -114,33 +127,37 @@ class Folder:
         filesystem, location = self._locate(path)
         return filesystem.get_file_info(location).is_file
 
-    def _children(self, path: str, wanted: Callable[[str], bool]) -> Iterator[tuple[str, int | None]]:
+    def _children(self, path: str, wanted: Callable[[str], bool]) -> Iterator[tuple[str, int | None, int | None]]:
         filesystem, location = self._locate(path)
         if filesystem.type_name != "local":
             found = filesystem.get_file_info(fs.FileSelector(location, allow_not_found=True))
-            children = ((posixpath.join(path, info.base_name), info.size) for info in found)
-            yield from ((child, size) for child, size in children if wanted(child))
+            children = ((posixpath.join(path, info.base_name), info.size, info.mtime_ns) for info in found)
+            yield from (child for child in children if wanted(child[0]))
             return
         # PyArrow reads a whole directory before it returns any of it. A file may vanish while this one is read.
         with suppress(FileNotFoundError), os.scandir(location.encode()) as found:
             for entry in found:
                 if wanted(child := posixpath.join(path, entry.name.decode(errors="replace"))):
                     with suppress(FileNotFoundError):
-                        yield child, None if entry.is_dir() else entry.stat().st_size
+                        yield child, *_size_and_time(entry)
 
     def entries(self, path: str = "", recursive: bool = False, wanted: Callable[[str], bool] = bool) -> Iterator[dict]:
         """Yield the `path` and `size` (None for a folder) of what lies in `path`, one directory at a time.
 
-        Of what lies directly in it, only the `wanted` paths are looked at.
+        Of what lies directly in it, only the `wanted` paths are looked at. A file's `version` changes with its
+        size or its time of modification.
         """
-        for child, size in self._children(path, wanted):
-            yield {"path": child, "size": size}
+        for child, size, modified in self._children(path, wanted):
+            yield {"path": child, "size": size, "version": f"{size}@{modified}"}
             if recursive and size is None:
                 yield from self.entries(child, recursive)
 
     def open(self, path: str) -> BinaryIO:
         """A file for reading. A small one is fetched at once, and a large one is never held whole."""
         filesystem, location = self._locate(path)
+        # Opening a pipe would wait for a writer for ever.
+        if filesystem.type_name == "local" and not os.path.isfile(location.encode()):
+            raise FileNotFoundError(f"There is no regular file at {location}")
         stored = filesystem.open_input_file(location)
         if stored.size() > FETCHED_BYTES:
             return _FileByRanges(stored)

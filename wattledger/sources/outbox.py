@@ -19,6 +19,7 @@ from wattledger.partitions import spread
 from wattledger.scratch import materialize
 from wattledger.sources.folders import REPORT, RETIRED, Folder, deal_files, for_each
 from wattledger.sources.published import publish, read_published
+from wattledger.sources.stored import StoredTable
 from wattledger.sources.workbooks import MAX_SHEET_LINES, write_sheets
 
 
@@ -130,3 +131,22 @@ class Outbox:
             _on_executors(earlier.where(outdated & ~F.col("digest").eqNullSafe(F.col("successor"))), delivery.retire)
             record = drafts.unionByName(earlier.where(~outdated).drop("successor"))
         publish(record, reports, self.record)
+
+
+@dataclass(frozen=True, eq=False)
+class BatchOutbox(Outbox):
+    """The outbox of one batch of a stream, which replaces the earlier workbooks of the `resent` uploads (`source_id`).
+
+    Its record only grows, so a batch writes its own rows however many came before. Outdated rows do no harm,
+    since a workbook is only retired under the digest that it has now.
+    """
+
+    record: str = "delivered"
+    resent: DataFrame | None = None
+
+    def _take_over(self, delivery: _Delivery, drafts: DataFrame) -> None:
+        record = StoredTable(drafts.sparkSession, f"{self.folder.uri}/{REPORT}/{self.record}")
+        if self.resent is not None and record.exists():
+            earlier = record.read().join(self.resent, "source_id", "left_semi").distinct()
+            _on_executors(earlier.join(drafts, ["path", "digest"], "left_anti"), delivery.retire)
+        record.append(record.next_batch_no(), drafts)

@@ -87,7 +87,7 @@ def decode_sheet(
     once to check it, and once to pass its rows on.
     """
     if content is None:
-        return iter([_verdict("no_file", "The file is no longer there.")])
+        return iter([_verdict("no_file", "The file is no longer there, or is no regular file.")])
     file = io.BytesIO(content) if isinstance(content, bytes) else content
     if not file.seek(0, io.SEEK_END):
         return iter([_verdict("empty_file", "The file is empty.")])

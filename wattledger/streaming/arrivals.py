@@ -3,9 +3,9 @@
 Spark's file source would lose uploads. It hides the names that start with '_' or '.', gives no row for an empty
 file, ignores a file that is moved in with an old time stamp, and remembers every path in one JVM.
 
-Here the names in the folder are hashed into shares, and an offset is a digest of each share's paths. A micro-batch
+Here the names in the folder are hashed into shares, and an offset is a digest of each share's files. A micro-batch
 has the executors list the shares whose digest changed. Spark's own stream state, which is spread over the
-executors and saved with the checkpoint, then drops the paths that have been seen before.
+executors and saved with the checkpoint, then drops the files that have been seen before.
 """
 
 import hashlib
@@ -29,7 +29,7 @@ SHARES = 256
 # A poll looks at no more files than this. In a fuller folder it leaves all the looking to the executors.
 MAX_POLLED_FILES = 100_000
 
-_FILES = pa.schema({"path": pa.string(), "size": pa.int64()})
+_FILES = pa.schema({"path": pa.string(), "size": pa.int64(), "version": pa.string()})
 
 
 def _share_of(path: str) -> str:
@@ -37,7 +37,7 @@ def _share_of(path: str) -> str:
 
 
 class FolderReader(DataSourceStreamReader):
-    """Gives every file of a folder at least once after it has landed, and nothing while no file lands or leaves."""
+    """Gives every file of a folder at least once after it has landed or changed, and nothing while all is still."""
 
     def __init__(self, folder: Folder, tasks: int):
         self.folder, self.tasks = folder, tasks
@@ -53,8 +53,8 @@ class FolderReader(DataSourceStreamReader):
     def latestOffset(self) -> dict[str, int]:
         """The digest of each share that has files, in whatever order they are listed."""
         digests, files = {}, self._files()
-        for path in (file["path"] for file in islice(files, MAX_POLLED_FILES)):
-            digest = int.from_bytes(hashlib.blake2b(path.encode(), digest_size=16).digest())
+        for path, version in ((file["path"], file["version"]) for file in islice(files, MAX_POLLED_FILES)):
+            digest = int.from_bytes(hashlib.blake2b(f"{version} {path}".encode(), digest_size=16).digest())
             digests[_share_of(path)] = digests.get(_share_of(path), 0) ^ digest
         return digests if next(files, None) is None else dict.fromkeys(map(str, range(SHARES)), uuid.uuid4().int)
 
@@ -78,7 +78,7 @@ class FolderSource(DataSource):
         return "folder_files"
 
     def schema(self) -> StructType:
-        """A file's `path` in the folder, and its `size`."""
+        """A file's `path` in the folder, its `size` and its `version`."""
         return from_arrow_schema(_FILES)
 
     def streamReader(self, schema: StructType) -> FolderReader:
@@ -86,11 +86,12 @@ class FolderSource(DataSource):
         return FolderReader(Folder(self.options["uri"]), int(self.options["tasks"]))
 
 
-def arriving_files(spark: SparkSession, folder: Folder) -> DataFrame:
+def arriving_files(spark: SparkSession, folder: Folder, resends: bool = False) -> DataFrame:
     """A stream with the rows of `list_files`: each path exactly once, in the first batch after it has landed.
 
+    With `resends`, a path comes again for each new `version` of its file.
     Contents stay where they are until `scan_sheets` opens them, so a finished upload is never read again.
     """
     spark.dataSource.register(FolderSource)
     files = spark.readStream.format(FolderSource.name()).load(uri=folder.uri, tasks=task_count(spark))
-    return files.dropDuplicates(["path"]).withColumn("source_id", F.col("path"))
+    return files.dropDuplicates(["path", "version"] if resends else ["path"]).withColumn("source_id", F.col("path"))

@@ -13,7 +13,7 @@ from wattledger.operators.accounts import AccountBook
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.scratch import materialize_observed, scratch_scope
 from wattledger.sources.folders import CHECKPOINT, REPORT, Folder
-from wattledger.sources.outbox import Outbox
+from wattledger.sources.outbox import BatchOutbox
 from wattledger.sources.stored import StoredTable
 from wattledger.streaming.arrivals import arriving_files
 from wattledger.streaming.sinks import start, was_cut_short
@@ -29,14 +29,22 @@ def report_table(spark: SparkSession, outbox: Folder) -> StoredTable:
 class Inbox:
     """A folder of uploads, and the folder that their import workbooks and their `report` go to."""
 
-    def __init__(self, spark: SparkSession, source: str, output: str, book: AccountBook, sheet: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str,
+        book: AccountBook,
+        sheet: str | None = None,
+        resends: bool = False,
+    ):
         self.spark, self.inbox, outbox = spark, Folder.at(spark, source), Folder.at(spark, output)
         if not self.inbox.exists():
             raise UnusableInputError(f"{self.inbox.uri} does not exist")
         if self.inbox.holds(outbox):
             raise UnusableInputError("The output folder must lie outside the watched folder")
-        self.outbox, self.report = Outbox(outbox, replaces=False), report_table(spark, outbox)
-        self.book, self.sheet = book, sheet or book.rules.upload_sheet
+        self.outbox, self.report = outbox, report_table(spark, outbox)
+        self.book, self.sheet, self.resends = book, sheet or book.rules.upload_sheet, resends
 
     def watch(
         self, every: str | None = None, files_per_batch: int = FILES_PER_BATCH, checkpoint: str | None = None
@@ -48,7 +56,7 @@ class Inbox:
             nonlocal is_resuming
             # Only the first batch can hold finished uploads: those of a batch cut short, or of a lost checkpoint.
             if is_resuming and self.report.exists():
-                files = files.join(self.report.read(), "source_id", "left_anti")
+                files = self._unanswered(files)
             with scratch_scope(self.spark):
                 files, counted = materialize_observed(files, files=F.count("*"))
                 parts = math.ceil(counted["files"] / files_per_batch)
@@ -56,18 +64,29 @@ class Inbox:
                     self._answer(files.where(F.pmod(F.hash("path"), F.lit(parts)) == part))
             is_resuming = False
 
-        writer = arriving_files(self.spark, self.inbox).writeStream.foreachBatch(answer_all)
-        checkpoint = checkpoint or f"{self.outbox.folder.uri}/{CHECKPOINT}"
+        writer = arriving_files(self.spark, self.inbox, self.resends).writeStream.foreachBatch(answer_all)
+        # The two kinds of stream keep their state under different keys, so they cannot share a checkpoint.
+        checkpoint = checkpoint or f"{self.outbox.uri}/{CHECKPOINT}{'/resends' if self.resends else ''}"
         if not every and was_cut_short(self.spark, checkpoint):
             # Spark catches up on a Python source in a single batch, which this time is only the unfinished one.
             start(self.spark, writer, checkpoint).awaitTermination()
         return start(self.spark, writer, checkpoint, every)
 
+    def _unanswered(self, files: DataFrame) -> DataFrame:
+        """The files that the report lacks. A row of it that names no `version` stands for every version."""
+        answered = self.spark.read.schema("source_id string, version string").parquet(self.report.folder.uri)
+        is_answer = files["source_id"] == answered["source_id"]
+        if self.resends:
+            is_answer &= answered["version"].isNull() | (files["version"] == answered["version"])
+        return files.join(answered, is_answer, "left_anti")
+
     def _answer(self, files: DataFrame) -> None:
         with scratch_scope(self.spark):
             files = files.withColumn("output_path", own_folder_path())
-            outcomes = transform_uploads(files, self.inbox, self.outbox, self.book, self.sheet)
-            self.report.append(self.report.next_batch_no(), outcomes)
+            outbox = BatchOutbox(self.outbox, resent=files if self.resends else None)
+            outcomes = transform_uploads(files, self.inbox, outbox, self.book, self.sheet)
+            versions = files.select("source_id", "version")
+            self.report.append(self.report.next_batch_no(), outcomes.join(versions, "source_id"))
 
 
 def watch_inbox(
@@ -81,11 +100,16 @@ def watch_inbox(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     checkpoint: str | None = None,
+    resends: bool = False,
 ) -> StreamingQuery:
     """Write an import workbook under `output` for each new file under `source`.
 
     Every upload, rejected or not, gets one row in the output's `report_table`, even if the checkpoint is lost.
     A file must land in one step, and is read once: a corrected export needs a new path. The chart is read at the start.
+
+    With `resends`, a file whose size or time of modification is new counts as a new upload, with a row of its own.
+    Its earlier workbook then moves to `_superseded`, also if the new upload is rejected, so that a withdrawn version
+    cannot be billed. Of versions that replace each other between two polls, only the last is seen.
     """
-    inbox = Inbox(spark, source, output, load_book(spark, chart, aliases, rules), sheet)
+    inbox = Inbox(spark, source, output, load_book(spark, chart, aliases, rules), sheet, resends)
     return inbox.watch(every, files_per_batch, checkpoint)
