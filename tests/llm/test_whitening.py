@@ -12,7 +12,7 @@ from tests.comparing import tuples
 from tests.llm.corpus import embeddings
 from wattledger.llm import whitening
 from wattledger.llm.queries import whitened_embeddings
-from wattledger.llm.whitening import Whitening, quantize, scatter, total_scatter
+from wattledger.llm.whitening import Whitening, quantize, scatter, scatter_cells, total_scatter
 
 UNUSABLE = [None, [], *([odd, 1.0] for odd in (None, math.nan, math.inf, -1e300))]
 
@@ -57,6 +57,23 @@ def test_the_query_matches_a_decomposition_of_all_rows(spark, tmp_path):
     assert 0 < column["identity_error"].min() == column["identity_error"].max() < 1e-11
 
 
+def test_stored_cells_of_added_and_removed_points_give_the_axes_of_a_new_fit(spark, tmp_path):
+    # In floating point, these outliers would leave no digit of the other points' sums.
+    first, second, outliers = correlated(70, 4).tolist(), correlated(50, 4, 1).tolist(), [[1e15] * 4, [1.0, 2.0]]
+
+    def points(vectors: list):
+        return quantize(embeddings(spark, enumerate(vectors)))
+
+    withdrawn = scatter_cells(points(outliers), removed=True)
+    for cells in (scatter_cells(points(first + outliers + UNUSABLE)), scatter_cells(points(second)), withdrawn):
+        cells.write.parquet(str(tmp_path), mode="append")
+    updated, refitted = Whitening.from_cells(spark.read.parquet(str(tmp_path))), Whitening.fit(points(first + second))
+    assert list(updated.axes) == [4] and all(map(np.array_equal, updated.axes[4], refitted.axes[4]))
+    assert Whitening.from_cells(withdrawn.limit(0)).axes == {}
+    with pytest.raises(ValueError, match="had not been added"):
+        Whitening.from_cells(withdrawn)
+
+
 def test_an_offset_beyond_double_precision_changes_nothing(spark):
     table = embeddings(spark, enumerate(correlated(100, 5).tolist()))
     results = []

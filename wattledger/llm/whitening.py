@@ -80,27 +80,43 @@ def scatter(points: np.ndarray) -> np.ndarray:
     return products + np.outer(shift, sums) + np.outer(sums, shift) + len(points) * np.outer(shift, shift)
 
 
-def total_scatter(points: DataFrame) -> dict[int, np.ndarray]:
-    """The `scatter` of all points of each length. A task sends the upper half of one matrix per length."""
+def scatter_cells(points: DataFrame, removed: bool = False) -> DataFrame:
+    """The `scatter` of all points of each length, as a table. A task sends the upper half of one matrix per length.
+
+    The union of such tables stands for the union of their points, less those whose table was made as `removed`.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(int)
         for _, matrix in _matrices(batches):
-            totals[matrix.shape[1]] += scatter(matrix)
+            totals[matrix.shape[1]] += scatter(matrix) * (-1 if removed else 1)
         for width, total in totals.items():
             i, j = np.triu_indices(width + 1)
             high, low = (pa.array(digits.tolist(), _DIGIT) for digits in (total[i, j] // _BASE, total[i, j] % _BASE))
             yield pa.record_batch({"width": np.full(len(i), width), "i": i, "j": j, "high": high, "low": low})
 
     parts = points.select("point").mapInArrow(add_up, "width long, i long, j long, high decimal(38), low decimal(38)")
-    cells, totals = parts.groupBy("width", "i", "j").sum("high", "low").toArrow(), {}
-    for width, i, j, high, low in zip(*(column.to_pylist() for column in cells.columns)):
+    return _added_up(parts)
+
+
+def _added_up(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("width", "i", "j").agg(F.sum("high").alias("high"), F.sum("low").alias("low"))
+
+
+def _as_matrices(cells: DataFrame) -> dict[int, np.ndarray]:
+    totals = {}
+    for width, i, j, high, low in zip(*(column.to_pylist() for column in cells.toArrow().columns)):
         if width not in totals:
             totals[width] = np.empty((width + 1, width + 1), object)
         totals[width][i, j] = totals[width][j, i] = int(high) * _BASE + int(low)
     return totals
 
 
+def total_scatter(points: DataFrame) -> dict[int, np.ndarray]:
+    """The `scatter` of all points of each length."""
+    return _as_matrices(scatter_cells(points))
+
+
 class Axes(NamedTuple):
     """The `count` and the `sums` of some points, and their principal `directions`, as columns, by falling variance."""
 
@@ -150,6 +166,18 @@ class Whitening:
         """
         return cls({width: Axes.of(total, components) for width, total in total_scatter(points).items()})
 
+    @classmethod
+    def from_cells(cls, cells: DataFrame, components: int = 32) -> "Whitening":
+        """Fit on a union of `scatter_cells`, so that a table that grows or shrinks is never read again.
+
+        The sums are exact, so the axes equal those of `fit` on the remaining points bit for bit. A length of which
+        no point remains has none. Only points that were added may be removed.
+        """
+        totals = _as_matrices(_added_up(cells))
+        if any(total[0, 0] <= 0 and total.any() for total in totals.values()):
+            raise ValueError("Points were removed that had not been added")
+        return cls({width: Axes.of(total, components) for width, total in totals.items() if total[0, 0]})
+
     def _fitted(self, points: DataFrame) -> DataFrame:
         return points.select("vec_id", "point").where(F.size("point").isin(list(self.axes)))
 
