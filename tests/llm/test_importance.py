@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_TEXTS, RARE_WORDS, documents, prose, words_of
 from wattledger.llm import importance
-from wattledger.llm.importance import HashedNgrams, ImportanceModel, resample
+from wattledger.llm.importance import HashedNgrams, ImportanceModel, divergence_reduction, resample
 
 
 def plain_words(text: str | None) -> list[str]:
@@ -74,6 +74,23 @@ def test_the_draw_moves_towards_the_target(spark):
     assert len(drawn) == 50 and sum(doc_id < 100 for (doc_id,) in drawn) >= 45
 
 
+def test_the_reduction_is_the_difference_of_two_plain_divergences(spark):
+    draw, features = random.Random(2), HashedNgrams(buckets=50)
+    near, far = [" ".join(draw.choices(RARE_WORDS[:3], k=99)), None], [prose(draw, 400), *ODD_TEXTS]
+
+    def shares(texts: list) -> list[float]:
+        counts = Counter(bucket for text in texts for bucket in plain_buckets(text, features))
+        return [(counts[bucket] + 1) / (counts.total() + 50) for bucket in range(50)]
+
+    def divergence(texts: list) -> float:
+        return sum(p * math.log(p / q) for p, q in zip(shares(near * 2), shares(texts)))
+
+    for drawn, moves_nearer in ((near, True), (far, False), ([], False)):
+        tables = (documents(spark, enumerate(texts)) for texts in (drawn, near + far, near * 2))
+        found = divergence_reduction(*tables, features)
+        assert found == pytest.approx(divergence(near + far) - divergence(drawn)) and (found > 0) == moves_nearer
+
+
 def test_ties_go_to_the_smaller_id_and_rows_without_one_are_not_drawn(spark, monkeypatch):
     monkeypatch.setattr(importance, "_gumbel_noise", lambda seed: F.col("doc_id") * 0)
     docs = documents(spark, [(doc_id, "the same") for doc_id in (5, None, 2, 2, 9, 7, 8)])

@@ -136,3 +136,17 @@ def resample(
     return placed.select(
         "doc_id", "n_features", "weight", "score", F.when(drawn, rank).alias("rank"), "n_words", drawn.alias("kept")
     )
+
+
+def divergence_reduction(
+    drawn: DataFrame, docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams()
+) -> float:
+    """How much nearer to the target the `drawn` texts are than all `docs`, in nats per feature.
+
+    That is the fall in the Kullback-Leibler divergence from the target's buckets, by which draws can be compared
+    before a model is trained on one. A draw that moves away scores below 0. Every row's whole `text` counts,
+    null as empty, with one more in each bucket, so an empty table stands for even shares.
+    """
+    counts = (features.count(table) + 1.0 for table in (drawn, docs, target))
+    in_draw, in_corpus, in_target = (count / count.sum() for count in counts)
+    return float(in_target @ np.log(in_draw / in_corpus))
