@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_TEXTS, RARE_WORDS, documents, prose
-from wattledger.llm.quality_rules import Threshold, apply_rules, text_counts
+from wattledger.llm.quality_rules import Threshold, apply_rules, rule_costs, text_counts
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -67,6 +67,15 @@ def test_a_ratio_right_at_a_bound_passes(spark):
     assert found == [(0.06, False), (0.07, True), (0.57, True), (0.58, False)]
 
 
+def test_each_rule_is_charged_with_what_it_rejects_and_with_what_only_it_rejects(spark):
+    rules = [Threshold("length", "n_words", at_least=3), Threshold("symbols", "n_symbols", "n_words", at_most=0.5)]
+    counts = text_counts(documents(spark, enumerate([None, "a b", "a b", "# #", "# # # d", "# # c d", "a b c"])))
+    assert tuples(rule_costs(counts, rules)) == [("length", 4, 6, 3, 4), ("symbols", 2, 6, 1, 4)]
+    assert tuples(rule_costs(counts.limit(0), rules)) == [("length", 0, 0, 0, 0), ("symbols", 0, 0, 0, 0)]
+    with pytest.raises(ValueError, match="no rules"):
+        rule_costs(counts, [])
+
+
 def test_odd_rows_each_get_a_verdict(spark):
     docs = documents(spark, [(None, None), (1, ""), (1, "")])
     found = tuples(apply_rules(docs), "doc_id", "symbols_ratio", "broken_rules")

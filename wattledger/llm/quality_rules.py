@@ -147,3 +147,25 @@ def apply_rules(
         name_list(broken).alias("broken_rules"),
         (~reduce(operator.or_, broken.values(), F.lit(False))).alias("kept"),
     )
+
+
+def rule_costs(counts: DataFrame, rules: Sequence[Threshold] = PROSE_RULES) -> DataFrame:
+    """For each `rule`, the `documents` and `words` that it rejects, and of those the ones that it rejects `_alone`.
+
+    The latter are what dropping the rule would win back. `counts` is a result of `text_counts` or `apply_rules`;
+    store it once, and thresholds can be tuned without reading a text again. One pass sums all rules, so a task
+    sends one row. Repeated rows all count, an empty table gives zeros, and other columns are ignored.
+    """
+    if not rules:
+        raise ValueError("There are no rules to report on")
+    is_alone = sum(rule.is_broken().cast("int") for rule in rules) == 1
+
+    def cost(rejected: Column, suffix: str = "") -> list[Column]:
+        words = F.zeroifnull(F.sum(F.when(rejected, F.col("n_words"))))
+        return [F.count_if(rejected).alias(f"documents{suffix}"), words.alias(f"words{suffix}")]
+
+    costs = (
+        F.struct(F.lit(rule.name).alias("rule"), *cost(rule.is_broken()), *cost(rule.is_broken() & is_alone, "_alone"))
+        for rule in rules
+    )
+    return counts.agg(F.array(*costs).alias("costs")).select(F.inline("costs"))
