@@ -16,7 +16,7 @@ from tests.samples import FOOTER, WORKED_EXPORT, sheet, worked_lines
 from tests.spreadsheets import files_under, land, padded, rows_xml, workbook, written_rows
 from wattledger.cli import main
 from wattledger.errors import MissingColumnsError, UnusableInputError
-from wattledger.jobs import queries, salvage, uploads, workbook_import
+from wattledger.jobs import audit, queries, salvage, uploads, workbook_import
 from wattledger.jobs.charts import read_chart_workbook
 from wattledger.layout import FIELDS, IMPORT_COLUMNS, IMPORT_HEADERS
 from wattledger.operators.contracts import keep_contracts
@@ -63,6 +63,7 @@ def test_a_folder_is_imported_and_a_rerun_mends_its_output(spark, tmp_path, char
     report = workbook_import.import_workbooks(spark, inbox, chart, str(outbox), "Import ERP", aliases)
 
     assert files_under(outbox) == expected
+    assert [path.read_bytes() for path in outbox.glob(f"_superseded/*/{expected[1]}")] == [b"left by an earlier run"]
     assert written_rows(outbox / expected[0]) == [HEADER]
     assert tuples(report, "source_id", "status", "bad_fields", "line_count", "price_total") == [
         ("nord/Contrats.XLSX", "ok", "", 0, 0.0),
@@ -143,6 +144,26 @@ def test_a_failed_job_changes_no_workbook_and_a_stopped_one_is_finished_by_the_n
     assert deliver("af", "'third'") == {"a": "third", "d": "edited by hand", "f": "third"}
 
 
+def test_an_audit_names_the_workbooks_that_are_not_as_they_were_written(spark, tmp_path, capsys):
+    with pytest.raises(UnusableInputError, match="No import"):
+        audit.audit_workbooks(spark, str(tmp_path))
+    targets = spark.createDataFrame([(n, f"{n}_transforme.xlsx") for n in "abc"], "source_id string, path string")
+    lines = targets.selectExpr("source_id", "1L AS line_pos", "1 AS line_count", "path AS n")
+    Outbox(Folder.at(spark, tmp_path)).deliver(lines, targets, {"n": "N"})
+    assert main(["audit", str(tmp_path)]) == 0
+
+    land(tmp_path, {"b_transforme.xlsx": b"edited by hand", "an export.xlsx": b""})
+    (tmp_path / "c_transforme.xlsx").rename(tmp_path / "d_transforme.xlsx")
+    assert main(["audit", str(tmp_path)]) == 1
+    assert len(capsys.readouterr().out.splitlines()) == 3
+    assert tuples(spark.read.parquet(f"{tmp_path}/_report/audit")) == [
+        ("a_transforme.xlsx", "intact", "a"),
+        ("b_transforme.xlsx", "edited", "b"),
+        ("c_transforme.xlsx", "missing", "c"),
+        ("d_transforme.xlsx", "unrecorded", None),
+    ]
+
+
 def test_no_upload_is_lost_for_its_name(spark, tmp_path, chart):
     names = sorted(["a.xlsx", "_mars.xlsx", "_nord/b.xlsx", ".c.xlsx", "x" * 250 + ".xlsx"])
     inbox = land(tmp_path / "in", dict.fromkeys(names, upload(WORKED_EXPORT)))
@@ -464,3 +485,5 @@ def test_a_resent_upload_replaces_or_withdraws_its_workbook_even_across_a_stop(s
         (1, "broken.xlsx", None),
         (1, "changed.xlsx", 0),
     ]
+    states = tuples(audit.audit_workbooks(spark, str(outbox)), "path", "state")
+    assert states == [(changed, "intact"), (same, "intact")]

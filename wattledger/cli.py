@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from wattledger.catalog import find_queries
 from wattledger.errors import UnusableInputError
-from wattledger.jobs import corrections, recovery, repairs, salvage, table_import, uploads, workbook_import
+from wattledger.jobs import audit, corrections, recovery, repairs, salvage, table_import, uploads, workbook_import
 from wattledger.jobs.charts import load_book
 from wattledger.rules import DEFAULT_RULES, ImportRules
 from wattledger.session import build_session
@@ -58,6 +58,14 @@ def _rebuild_ledger(spark: SparkSession, source: str, output: str) -> None:
     print(f"{recovery.rebuild_ledger(spark, source, output).count()} entries stored in {output}/ledger")
 
 
+def _audit(spark: SparkSession, output: str) -> int:
+    faults = 0
+    for workbook in audit.audit_workbooks(spark, output).where("state != 'intact'").orderBy("path").toLocalIterator():
+        print(f"{workbook.path} is {workbook.state}")
+        faults += 1
+    return min(faults, 1)
+
+
 def _repair(spark: SparkSession, source: str, output: str, rules: ImportRules) -> None:
     repaired = repairs.store_repaired_contracts(table_import.read_export_rows(spark, source), output, rules)
     repaired.groupBy("filled_fields").count().orderBy("filled_fields").show(truncate=False)
@@ -118,6 +126,11 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (watch, validate, recover, rows, grids, repair, send, ledger):
         command.add_argument("--output", required=True, help="output folder")
 
+    summary = "Name the import workbooks that are edited, missing or unrecorded, and fail if there are any."
+    check = commands.add_parser("audit", help=summary, description=summary)
+    check.set_defaults(run=_audit)
+    check.add_argument("output", help="output folder of 'import' or 'watch'")
+
     queries = find_queries()
     query = commands.add_parser(
         "query",
@@ -136,8 +149,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     try:
-        options.pop("run")(SparkSession.getActiveSession() or build_session(), **options)
+        return options.pop("run")(SparkSession.getActiveSession() or build_session(), **options) or 0
     except (UnusableInputError, AnalysisException) as error:
         print(f"wattledger: {error}", file=sys.stderr)
         return 1
-    return 0

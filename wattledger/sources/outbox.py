@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass, field
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,14 @@ from wattledger.sources.stored import StoredTable
 from wattledger.sources.workbooks import MAX_SHEET_LINES, write_sheets
 
 
+def digest_of(content: BinaryIO) -> str:
+    """The digest under which a file is on record."""
+    found = hashlib.sha256()
+    while chunk := content.read(1 << 20):
+        found.update(chunk)
+    return found.hexdigest()
+
+
 @dataclass(frozen=True)
 class _Delivery:
     """The steps of one run that tasks carry out, in a `Folder.staged`."""
@@ -48,16 +57,25 @@ class _Delivery:
         return self._digest(self._draft_of(path))
 
     def _digest(self, path: str) -> str:
-        found = hashlib.sha256()
         with self.folder.open(path) as content:
-            while chunk := content.read(1 << 20):
-                found.update(chunk)
-        return found.hexdigest()
+            return digest_of(content)
 
     def _holds(self, path: str, digest: str) -> bool:
         return self.folder.is_file(path) and self._digest(path) == digest
 
+    def _save_other(self, path: str, digest: str) -> None:
+        """Keep a copy of what is about to be replaced by other bytes, such as a workbook that was edited by hand."""
+        try:
+            content = self.folder.open(path)
+        except FileNotFoundError:
+            return
+        with content:
+            if digest_of(content) != digest:
+                content.seek(0)
+                self.folder.write(f"{self.attic}/{path}", content)
+
     def place(self, path: str, digest: str) -> None:
+        self._save_other(path, digest)
         try:
             self.folder.move(self._draft_of(path), path)
         except FileNotFoundError:
