@@ -14,7 +14,8 @@ from tests.comparing import tuples
 from tests.llm.corpus import COMMON_WORDS, ODD_TEXTS, documents, labels, prose, words_of
 from wattledger.llm import ngram_join, sharded_weights
 from wattledger.llm.kneser_ney import DEFAULT_DISCOUNTS, SHAPE_SMOOTHING, WORDS_PER_SHAPE, KneserNeyModel
-from wattledger.llm.quality import STEPS, classify_quality
+from wattledger.llm.quality import HELD_OUT_ONE_IN, STEPS, classify_quality
+from wattledger.llm.sampling import uniform_draw
 from wattledger.llm.spelling import N_SHAPES, word_shapes
 from wattledger.llm.stupid_backoff import backoff_scores
 
@@ -185,6 +186,15 @@ def test_gibberish_of_the_right_shape_is_rejected_however_large_the_vocabulary(s
     assert judged.where("doc_id >= 500 and doc_id % 7 = 0 and kept").count() <= 2
 
 
+def test_the_model_learns_every_trusted_text_that_is_not_held_out(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('word', id + 100000) AS text", "'en' AS lang")
+    judged = classify_quality(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    held_out = uniform_draw("doc_id", "quality threshold") < 1 / HELD_OUT_ONE_IN
+    # Each text is a word of its own, and all have one shape. So a perplexity only tells whether it was learnt.
+    found = tuples(judged.select("perplexity", held_out).distinct())
+    assert [is_held_out for _, is_held_out in found] == [False, True]
+
+
 def test_each_language_gets_the_quantile_that_misjudges_the_fewest_labels(spark, model):
     draw = random.Random(4)
     noise = [draw.randrange(30) for _ in range(300)]

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.kneser_ney import KneserNeyModel
-from wattledger.llm.sampling import sample_texts, uniform_draw
+from wattledger.llm.sampling import uniform_draw
+from wattledger.llm.texts import whole_text
 from wattledger.operators.lookups import broadcast_if_small, join_short_rows
 from wattledger.operators.ordered import overall, sum_before, with_running
-from wattledger.partitions import hash_part
+from wattledger.partitions import hash_part, spread
 from wattledger.scratch import materialize
 
 # Quantiles are read from a histogram of all documents, with this many steps per unit of log-perplexity.
@@ -17,6 +18,12 @@ STEPS, STEPS_PER_BLOCK = 1000, 50
 HELD_OUT_ONE_IN = 5
 
 
+def _distinct_texts(docs: DataFrame, among: DataFrame) -> DataFrame:
+    """Each different `text` of the documents whose `doc_id` is in `among`."""
+    chosen = docs.join(broadcast_if_small(among.select("doc_id")), "doc_id", "left_semi")
+    return spread(chosen.select(whole_text()), "text").distinct()
+
+
 def _votes(labels: DataFrame, weight_of_good: Column) -> DataFrame:
     """What it is worth to keep each labelled `doc_id`, as its `vote`: negative for junk."""
     vote = F.when(F.min("quality") == 0, -1).when(F.min("quality") == 1, weight_of_good)
@@ -46,13 +53,12 @@ def classify_quality(
     docs: DataFrame,
     labels: DataFrame,
     quantile: float | None = None,
-    max_trusted: int = 8_000,
     model: KneserNeyModel | None = None,
 ) -> DataFrame:
     """Return `doc_id`, `lang`, `n_words`, `perplexity`, `quantile`, `threshold` and `kept` for every row.
 
-    `labels` gives some `doc_id` a `quality` of 1 or 0. Unless a `model` is given, one is fitted on a uniform
-    sample of at most `max_trusted` documents of quality 1. Every whole `text` is scored.
+    `labels` gives some `doc_id` a `quality` of 1 or 0. Unless a `model` is given, one is fitted on the documents of
+    quality 1, however many there are: each is either learnt from or held out to vote. Every whole `text` is scored.
 
     A document is kept if its perplexity is at most the `quantile` of all those of its `lang`. Languages differ
     in how much junk they have, so by default each gets the quantile that misjudges the fewest of its labelled
@@ -67,7 +73,7 @@ def classify_quality(
     if model is None:
         held_out = uniform_draw("doc_id", "quality threshold") < 1 / HELD_OUT_ONE_IN
         trusted = labels.where((F.col("quality") == 1) & ~held_out)
-        model = KneserNeyModel.fit(sample_texts(docs, max_trusted, among=trusted))
+        model = KneserNeyModel.fit(_distinct_texts(docs, among=trusted))
         weight_of_good = F.when(held_out, HELD_OUT_ONE_IN)
     scored = materialize(model.perplexity(docs, "doc_id", "lang")).withColumns(
         {
