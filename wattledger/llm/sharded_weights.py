@@ -12,6 +12,7 @@ Weights are whole multiples of a tiny unit, so a text's total does not depend on
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -34,6 +35,8 @@ SHARD_ENTRIES = 400_000
 # The filter has a 64-bit word for so many entries, and 32 MB at most. Beyond that it only lets more through.
 ENTRIES_PER_WORD, MAX_SCREEN_BITS = 5, 22
 SLICES_PER_BLOCK, BATCHES_PER_PIECE = 5, 32
+# Sorting keys takes several times their room, so a block sorts them in two to this power of ranges, one at a time.
+RANGE_BITS = 3
 # There is a copy of a shard for each time that the corpus holds this much text.
 TEXT_BYTES_PER_TASK = 64 << 20
 
@@ -70,24 +73,39 @@ def _inverted(keys: list[np.ndarray], rows: list[np.ndarray], n_rows: int) -> tu
     return distinct, uses
 
 
+def _screened(exploded: Exploded, first_row: int, screen: np.ndarray, range_bits: int) -> Iterator[tuple]:
+    """The keys that the table may hold, in runs: the number of a range of keys, some keys in it, and their rows."""
+    rows = (owners(exploded.lengths) + first_row).astype(np.min_scalar_type(first_row + len(exploded.lengths)))
+    for keys in exploded.keys:
+        may_match = _marks(keys) & ~screen[keys >> KEY_BITS - _bits_for(len(screen))] == 0
+        ranges = (keys >> KEY_BITS - range_bits).astype(np.uint8)
+        for number in range(1 << range_bits):
+            chosen = np.flatnonzero(may_match & (ranges == number))
+            yield number, keys[chosen], rows[chosen]
+
+
 def _requests(slices: Sequence[pa.RecordBatch], explode: Callable, screen: np.ndarray, shard_bits: int) -> pa.Table:
     """What one block sends to each shard. One of the requests also carries the block's `rows`, less their texts."""
-    keys, rows, described, n_rows = [], [], [], 0
+    range_bits = min(RANGE_BITS, shard_bits)
+    keys, rows, described, n_rows = defaultdict(list), defaultdict(list), [], 0
     for batch in slices:
         exploded = explode(batch["text"])
-        row = (owners(exploded.lengths) + n_rows).astype(np.int32)
-        for some in exploded.keys:
-            may_match = _marks(some) & ~screen[some >> KEY_BITS - _bits_for(len(screen))] == 0
-            keys.append(some[may_match])
-            rows.append(row[may_match])
+        for number, some, their_rows in _screened(exploded, n_rows, screen, range_bits):
+            keys[number].append(some)
+            rows[number].append(their_rows)
         carried = batch.drop_columns(["text", "_row"]).append_column("length", pa.array(exploded.lengths))
         described.append(carried.append_column("total", pa.array(exploded.start)))
         n_rows += len(batch)
+        del exploded
     with pa.ipc.new_stream(sink := pa.BufferOutputStream(), described[0].schema) as stream:
         stream.write(pa.Table.from_batches(described))
 
-    keys, uses = _inverted(keys, rows, n_rows)
-    bounds = _shard_bounds(keys, shard_bits)
+    packed_keys, packed_uses, per_range = [], [], 1 << shard_bits - range_bits
+    for number in range(1 << range_bits):
+        distinct, uses = _inverted(keys.pop(number), rows.pop(number), n_rows)
+        bounds = _shard_bounds(distinct, shard_bits)[number * per_range : (number + 1) * per_range + 1]
+        packed_keys += pack_sorted(distinct, bounds)
+        packed_uses += pack_sorted(uses, np.searchsorted(uses, bounds * n_rows))
     block, shards = slices[0]["_row"][0].as_py(), range(1 << shard_bits)
     carrier = hash((block, n_rows)) % len(shards)
     return pa.table(
@@ -95,8 +113,8 @@ def _requests(slices: Sequence[pa.RecordBatch], explode: Callable, screen: np.nd
             "block": [block] * len(shards),
             "shard": list(shards),
             "n_rows": [n_rows] * len(shards),
-            "keys": pack_sorted(keys, bounds),
-            "uses": pack_sorted(uses, np.searchsorted(uses, bounds * n_rows)),
+            "keys": packed_keys,
+            "uses": packed_uses,
             "rows": [sink.getvalue().to_pybytes() if shard == carrier else None for shard in shards],
         }
     )
@@ -145,6 +163,7 @@ class ShardedWeights:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for some in map(pa.Table.from_batches, batched(batches, BATCHES_PER_PIECE)):
                 yield from packed(some["key"].to_numpy(), np.rint(some["weight"].to_numpy() / UNIT)).to_batches()
+            release_memory()
 
         def merge(pieces: pa.Table) -> pa.Table:
             keys = np.concatenate(list(unpack_sorted(pieces["keys"])))

@@ -30,7 +30,8 @@ def _slices(texts: pa.Array) -> Iterator[slice]:
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds a few megabytes of `text`."""
-    return (batch[rows] for batch in batches for rows in _slices(batch["text"]))
+    yield from (batch[rows] for batch in batches for rows in _slices(batch["text"]))
+    release_memory()
 
 
 def per_text(compute: Callable[..., pa.Array], return_type: str, *others: Column) -> Column:
