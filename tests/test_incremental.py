@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import samples
 from tests.comparing import connect, seen_by_any_reader, tuples
@@ -65,6 +66,27 @@ def feed(spark, tmp_path):
     return land
 
 
+@pytest.fixture
+def set_aside(monkeypatch) -> set[str]:
+    """The names of all columns that get written to scratch space."""
+    columns, write = set(), DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        if path.endswith("/rows"):
+            columns.update(writer._df.columns)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return columns
+
+
+def test_a_delivery_makes_no_scratch_copy_of_its_rows_or_lines(spark, tmp_path, book, set_aside):
+    table, rows = CurrentOrderLines(spark, str(tmp_path), book), frame(spark, "contract_rows", export(1, [deal("5")]))
+    table.apply(1, frame(spark, "export_log", [notice(1, "a", 5)]), rows)
+    assert tuples(table.read(), "line_pos", "unit_price") == [(1, 5.0), (2, None)]
+    assert "file_path" in set_aside and "unit_price" not in set_aside
+
+
 def test_only_a_newer_version_replaces_the_lines_of_its_path(spark, tmp_path, book):
     rows = frame(spark, "contract_rows", [row for source_id in (1, 2, 3, 4) for row in export(source_id, [deal("5")])])
     table = CurrentOrderLines(spark, str(tmp_path), book)

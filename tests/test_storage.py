@@ -15,7 +15,7 @@ from wattledger.sources import folders
 from wattledger.sources.archive import archive_id, restore
 from wattledger.sources.folders import Folder, deal_files, list_files, write_files
 from wattledger.sources.published import OutputFolder, publish
-from wattledger.sources.stored import KeyedTable, StoredTable
+from wattledger.sources.stored import FILES_PER_PARTITION, KeyedTable, StoredTable
 
 
 def test_any_reader_sees_a_published_table_once_after_a_failed_run_and_a_rerun(spark, tmp_path):
@@ -73,6 +73,32 @@ def test_a_batch_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
     assert seen_by_any_reader(reopened) == [(n, "new" if n == 7 else "old") for n in range(100)]
 
 
+@pytest.mark.parametrize("first_replaced", [2, 20, 38])
+def test_a_batch_too_large_to_broadcast_keeps_few_or_many_old_rows(spark, tmp_path, monkeypatch, first_replaced):
+    monkeypatch.setattr("wattledger.operators.lookups.MAX_BROADCAST_ROWS", 5)
+    table = KeyedTable(spark, str(tmp_path), ["id"], partitions=2)
+    new = numbered(spark, range(first_replaced, 60), "new")
+    table.upsert(0, numbered(spark, range(40), "old"))
+    table.upsert(1, new, cleared=new, all_cleared=True)
+    assert seen_by_any_reader(table) == [(n, "old" if n < first_replaced else "new") for n in range(60)]
+
+
+def test_rows_outside_the_cleared_partitions_replace_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], partitions=2)
+    table.upsert(0, numbered(spark, range(10), "old"))
+    with pytest.raises(ValueError, match="not among the cleared"):
+        table.upsert(1, numbered(spark, range(1), "new"), cleared=spark.range(0), all_cleared=True)
+    assert seen_by_any_reader(table) == [(n, "old") for n in range(10)]
+
+
+def test_files_do_not_pile_up_in_a_partition(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], partitions=1)
+    for n in range(FILES_PER_PARTITION + 1):
+        table.upsert(n, numbered(spark, range(n, n + 1), "new"))
+        assert len(list(tmp_path.glob("key_hash*/*.parquet"))) <= FILES_PER_PARTITION
+    assert table.read().count() == FILES_PER_PARTITION + 1
+
+
 @pytest.mark.parametrize("renames", [0, 1, 2, 4])
 def test_a_stop_between_any_two_renames_doubles_nothing_and_is_finished_by_a_rerun(spark, tmp_path, renames):
     def counted(rows):

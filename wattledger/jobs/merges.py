@@ -48,9 +48,9 @@ class CurrentOrderLines:
             arrived = arrived.join(stored, "file_path", "left").where(is_newer).drop("stored")
         with scratch_scope(rows.sparkSession):
             arrived = materialize(arrived)
-            own_rows = materialize(rows_of(rows, arrived.select("source_id")))
-            contracts = keep_contracts(own_rows, self.book.rules, arrived)
-            self.lines.upsert(batch_no, order_lines(contracts, self.book, "file_path"), cleared=arrived)
+            contracts = keep_contracts(rows_of(rows, arrived.select("source_id")), self.book.rules, arrived)
+            lines = order_lines(contracts, self.book, "file_path")
+            self.lines.upsert(batch_no, lines, cleared=arrived, all_cleared=True)
             self.versions.upsert(batch_no, arrived)
 
     def read(self) -> DataFrame:

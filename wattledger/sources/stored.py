@@ -6,16 +6,19 @@ partition and a replayed batch is recognised. A table takes one writer at a time
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.operators.lookups import join_short_rows
+from wattledger.operators.lookups import Lookup
 from wattledger.partitions import task_count
-from wattledger.scratch import materialize, materialize_observed, scratch_scope
+from wattledger.scratch import materialize, scratch_scope
 from wattledger.sources.published import OutputFolder
 
 PARTITIONS_PER_TASK = 2
+# Once partitions have this many files on average, a batch joins the files of those that it rewrites.
+FILES_PER_PARTITION = 4
 
 _BATCH, _HASH, _APPLIED = "batch_no", "key_hash_mod_", "_applied"
 
@@ -102,25 +105,28 @@ class KeyedTable(_BatchedTable):
         """The current rows, or only the partitions of the keys in `near`. Use them before the next batch is applied."""
         rows = self._partitioned_rows()
         if near is not None:
-            rows = rows.where(F.col(self._column).isin(near.agg(F.collect_set(self._partition())).first()[0]))
+            rows = rows.where(F.col(self._column).isin(self._partitions_of(near)))
         return rows.drop(self._column)
 
-    def upsert(self, batch_no: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+    def upsert(
+        self, batch_no: int, rows: DataFrame, cleared: DataFrame | None = None, all_cleared: bool = False
+    ) -> None:
         """Replace the rows of the keys in `rows`, unless this batch is already there.
 
-        The keys in `cleared` lose their old rows even when `rows` has none for them.
+        The keys in `cleared` lose their old rows even when `rows` has none for them. Say `all_cleared` if they
+        include every key of `rows`. The rows are then written once, instead of being stored first to learn their keys.
         """
         if self.has_batch(batch_no):
             return
-        changes = rows.withColumn("_is_row", F.lit(True))
-        if cleared is not None:
-            changes = changes.unionByName(cleared.select(*self.key), allowMissingColumns=True)
         with scratch_scope(self.spark):
-            changes, seen = materialize_observed(changes, touched=F.collect_set(self._partition()))
-            current, touched = changes.where("_is_row").drop("_is_row"), list(seen["touched"])
+            named = [] if cleared is None else [cleared]
+            if not (named and all_cleared):
+                rows = materialize(rows)
+                named.append(rows)
+            keys = Lookup.stored(reduce(DataFrame.union, (some.select(*self.key) for some in named)).distinct())
+            current, touched = self._placed(rows), self._partitions_of(keys.table)
             if self.exists():
-                stored = self._partitioned_rows().where(F.col(self._column).isin(touched))
-                current = current.unionByName(self._without(stored, changes).select(*rows.columns))
+                current = current.unionByName(self._without(touched, keys).select(*current.columns))
             else:
                 touched.append(0)
             self._accept(self._draft(current, touched), batch_no)
@@ -144,21 +150,46 @@ class KeyedTable(_BatchedTable):
         key = (F.col(name).cast("string") for name in self.key)
         return F.pmod(F.xxhash64(*key), F.lit(int(self._column.removeprefix(_HASH)))).cast("int")
 
-    def _without(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        keys = changes.select(*self.key).distinct()
+    def _partitions_of(self, keys: DataFrame) -> list[int]:
+        return keys.agg(F.collect_set(self._partition())).first()[0]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with their partition, dealt out so that each partition gets few files."""
+        return rows.withColumn(self._column, self._partition()).hint("rebalance", self._column)
+
+    def _without(self, touched: list[int], keys: Lookup) -> DataFrame:
+        """The stored rows that stay in the `touched` partitions, ready to be written like `_placed` ones.
+
+        They already lie by partition. So they are only shuffled if neither the keys that go nor those that stay
+        can be broadcast, or to join the files that many batches have left.
+        """
+        stored, how = self._partitioned_rows().where(F.col(self._column).isin(touched)), "anti"
+        if not keys.is_small:
+            held = materialize(stored.select(*self.key).distinct())
+            keys = Lookup.stored(held.join(keys.table, self.key, "semi"))
+            if not keys.is_small and (staying := Lookup.stored(held.join(keys.table, self.key, "anti"))).is_small:
+                keys, how = staying, "semi"
+        if keys.is_small:
+            same = [stored[name].eqNullSafe(keys.table[name]) for name in self.key] if how == "semi" else self.key
+            kept = stored.join(keys.hinted(), same, how)
+            partitions = sum(name.startswith(_HASH) for name in self.folder.names())
+            return kept if len(stored.inputFiles()) < FILES_PER_PARTITION * partitions else self._placed(kept)
         if self.spread_by is None:
-            return stored.join(keys, self.key, "left_anti")
-        return join_short_rows(stored.withColumn("_slice", F.hash(self.spread_by)), keys, self.key, "_slice", "anti")
+            return self._placed(stored.join(keys.table, self.key, how))
+        sliced = stored.withColumn("_slice", F.hash(self.spread_by))
+        return self._placed(keys.join_by_part(sliced, self.key, "_slice", how))
 
-    def _draft(self, rows: DataFrame, touched: list[int]) -> str:
+    def _draft(self, placed: DataFrame, touched: list[int]) -> str:
         """Write the next version of the `touched` partitions. One that has no rows left is an empty folder."""
-        placed = rows.withColumn(self._column, self._partition()).hint("rebalance", self._column)
         draft = self.folder.draft(placed, partition_by=self._column)
-        emptied = {f"{self._column}={partition}" for partition in touched}.difference(self.folder.names(draft))
-        for name in emptied:
+        wanted = {f"{self._column}={partition}" for partition in touched}
+        written = {name for name in self.folder.names(draft) if name.startswith(_HASH)}
+        if not written <= wanted:
+            raise ValueError("Some rows have keys that are not among the cleared ones.")
+        for name in wanted - written:
             if name.endswith("=0"):
                 # Partition 0 always has a file, so that readers find the columns of a table without rows.
-                rows.limit(0).write.parquet(f"{self.folder.uri}/{draft}/{name}")
+                placed.drop(self._column).limit(0).write.parquet(f"{self.folder.uri}/{draft}/{name}")
             else:
                 self.folder.make_folder(f"{draft}/{name}")
         return draft
