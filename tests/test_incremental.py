@@ -149,6 +149,13 @@ def test_late_rows_move_the_footer_and_a_restart_doubles_nothing(spark, tmp_path
     assert product_lines() == [(17, 1, "A"), (18, 3, "")]
 
 
+def test_revised_lines_go_straight_to_their_table(spark, tmp_path, book, set_aside):
+    live = LiveOrderLines(spark, str(tmp_path), book)
+    live.apply(frame(spark, "contract_rows", export(1, [deal("5")])), 0)
+    assert tuples(live.read(), "line_pos", "unit_price") == [(1, 5.0), (2, None)]
+    assert "row_block" in set_aside and "unit_price" not in set_aside
+
+
 def test_an_export_that_arrives_in_order_has_only_its_end_rewritten(spark, tmp_path, book, as_if_large):
     rows = export(1, [{"client": client} for client in "AAB" * 13 + "C   CA    ADD"])
     live = LiveOrderLines(spark, str(tmp_path), book, partitions=200)

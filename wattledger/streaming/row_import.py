@@ -79,14 +79,15 @@ class LiveOrderLines:
             stale = materialize(_stale_blocks(touched, batch_no, self.book.rules))
             first = F.min(F.struct("first_row_no", "rows_above", "client_above")).alias("first")
             tails = materialize(stale.groupBy("source_id").agg(first).select("source_id", "first.*"))
+            tail_rows = rows_of(self.rows.read(), tails.select("source_id", "first_row_no"))
             # A tail is the whole export or has at least a footer's rows, so its own footer is the export's.
-            contracts = keep_contracts(rows_of(self.rows.read(), tails), self.book.rules).withColumns(
+            contracts = keep_contracts(tail_rows, self.book.rules, tails.drop("first_row_no")).withColumns(
                 {
                     "contract_no": F.col("contract_no") + F.col("rows_above"),
                     "previous_client": F.coalesce("previous_client", "client_above"),
                 }
             )
-            self.lines.upsert(batch_no, order_lines(contracts, self.book, "row_block"), cleared=stale)
+            self.lines.upsert(batch_no, order_lines(contracts, self.book, "row_block"), cleared=stale, all_cleared=True)
 
     def follow(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Apply a stream of export rows."""
