@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -149,6 +150,22 @@ def test_a_lost_task_is_retried_and_leaves_no_torn_file(spark, tmp_path):
     assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {str(n): str(n) for n in range(10, 40)}
 
 
+def test_a_task_holds_few_of_the_files_that_it_writes(spark, tmp_path, monkeypatch):
+    def note_batches(rows, action) -> None:
+        sizes = rows.mapInArrow(lambda batches: (pa.record_batch({"n": [some.nbytes]}) for some in batches), "n long")
+        held.extend(size for (size,) in tuples(sizes))
+        for_each(rows, action)
+
+    for_each, held = folders.for_each, []
+    spark.conf.unset(setting := "spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(folders, "for_each", note_batches)
+    files = spark.range(200, numPartitions=1).selectExpr("string(id) path", "binary(rpad(id, 100000)) content")
+    write_files(files, Folder(f"file:{tmp_path}"))
+    assert [file.stat().st_size for file in tmp_path.iterdir()] == [100_000] * 200
+    assert max(held) < 4 << 20
+    assert spark.conf.get(setting, None) is None
+
+
 def test_archived_uploads_keep_every_name_that_cannot_leave_their_folder(spark):
     kept = ["_hidden.xlsx", ".c.xlsx", "a:b.xlsx", "Contrats d'avril (1) 50%.XLSX"]
     names = {name: name for name in kept} | {"../../x.xlsx": "..%2F..%2Fx.xlsx", "": "%", "..": "%..", "a\0": "a%00"}

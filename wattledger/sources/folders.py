@@ -36,6 +36,8 @@ MAX_NAME_BYTES = 255
 TASK_BYTES, OPENING_BYTES = 16 << 20, 4 << 10
 # No more of a file than this is fetched at once.
 FETCHED_BYTES = 16 << 20
+# Contents reach Python about this much at a time. By default a batch is thousands of files, held several times over.
+CONTENT_BATCH_BYTES, BATCH_SIZE_SETTING = 2 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SHARED_OUT_LEVELS = 2
 ENTRIES_AT_ONCE = 10_000
@@ -255,7 +257,21 @@ def for_each(rows: DataFrame, action: Callable[..., None]) -> None:
     rows.mapInArrow(run, rows.schema).write.format("noop").mode("append").save()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs that run inside the block hand Python their rows about `CONTENT_BATCH_BYTES` at a time."""
+    before = spark.conf.get(BATCH_SIZE_SETTING, None)
+    spark.conf.set(BATCH_SIZE_SETTING, CONTENT_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_SIZE_SETTING)
+        elif before != str(CONTENT_BATCH_BYTES):
+            spark.conf.set(BATCH_SIZE_SETTING, before)
+
+
 def write_files(files: DataFrame, folder: Folder) -> None:
-    """Write each row's `content` at its `path`."""
-    with folder.staged() as target:
+    """Write each row's `content` at its `path`. A task holds a few megabytes of them at a time, or one large file."""
+    with small_batches(files.sparkSession), folder.staged() as target:
         for_each(files.select("path", "content"), target.write)

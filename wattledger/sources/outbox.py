@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattledger.partitions import spread
 from wattledger.scratch import materialize
-from wattledger.sources.folders import REPORT, RETIRED, Folder, deal_files, for_each
+from wattledger.sources.folders import REPORT, RETIRED, Folder, deal_files, for_each, small_batches
 from wattledger.sources.published import publish, read_published
 from wattledger.sources.stored import StoredTable
 from wattledger.sources.workbooks import MAX_SHEET_LINES, write_sheets
@@ -110,7 +110,8 @@ class Outbox:
         self, lines: DataFrame, targets: DataFrame, headers: dict[str, str], max_lines: int = MAX_SHEET_LINES
     ) -> DataFrame:
         """Write the workbooks of `write_sheets` now, and return its stored result. If that fails, nothing changes."""
-        return self._commit(lambda delivery: write_sheets(lines, targets, headers, delivery.draft, max_lines))
+        with small_batches(lines.sparkSession):
+            return self._commit(lambda delivery: write_sheets(lines, targets, headers, delivery.draft, max_lines))
 
     def deliver_copies(self, files: DataFrame, origin: Folder) -> DataFrame:
         """Copy each file whose path in `origin` is its `source_id` to its `path` here: all of them, or none.
