@@ -24,7 +24,7 @@ from wattledger.sources import outbox as delivering
 from wattledger.sources.folders import Folder
 from wattledger.sources.outbox import Outbox
 from wattledger.sources.stored import StoredTable
-from wattledger.streaming.inbox import report_table, watch_inbox
+from wattledger.streaming.inbox import Inbox, report_table, watch_inbox
 
 HEADER = list(IMPORT_HEADERS.values())
 
@@ -421,6 +421,21 @@ def test_the_inbox_stream_resumes_without_redoing_uploads(spark, tmp_path, chart
     ]
 
 
+def test_a_stream_writes_its_sheets_in_small_batches(spark, tmp_path, book, monkeypatch):
+    def note_and_write(lines, *arguments):
+        # A stream's batches run in a session of their own, and only its settings count.
+        limits.append(lines.sparkSession.conf.get(setting, None))
+        return write_sheets(lines, *arguments)
+
+    write_sheets, limits = delivering.write_sheets, []
+    monkeypatch.setattr(delivering, "write_sheets", note_and_write)
+    spark.conf.unset(setting := "spark.sql.execution.arrow.maxBytesPerBatch")
+    inbox = land(tmp_path / "in", {"a.xlsx": upload(WORKED_EXPORT)})
+    Inbox(spark, inbox, f"{tmp_path}/out", book).watch().awaitTermination()
+    assert files_under(tmp_path / "out") == ["a.xlsx.import/a_transforme.xlsx"]
+    assert limits == [str(2 << 20)]
+
+
 def test_a_polling_stream_answers_empty_and_hidden_files_that_land_alone(spark, tmp_path, chart):
     (inbox := tmp_path / "in").mkdir()
     report = report_table(spark, Folder.at(spark, tmp_path / "out"))
