@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import tuples
 from tests.llm.corpus import COMMON_WORDS, ODD_TEXTS, documents, labels, prose, words_of
@@ -18,6 +20,7 @@ from wattledger.llm.quality import HELD_OUT_ONE_IN, STEPS, classify_quality
 from wattledger.llm.sampling import uniform_draw
 from wattledger.llm.spelling import N_SHAPES, word_shapes
 from wattledger.llm.stupid_backoff import backoff_scores
+from wattledger.scratch import shared_root
 
 
 @pytest.fixture
@@ -131,6 +134,39 @@ def test_perplexities_match_a_plain_model_of_words_over_many_shards(spark, monke
     assert found[-1][-1] == found[-2][-1]
 
 
+def test_lots_waves_and_short_codes_change_no_perplexity(spark, monkeypatch):
+    draw = random.Random(5)
+    docs = documents(spark, [(None, "the of"), *enumerate([*ODD_TEXTS, *(prose(draw, 100) for _ in range(60))])] * 2)
+    trusted = docs.where("doc_id % 2 = 0")
+    expected = tuples(KneserNeyModel.fit(trusted).perplexity(docs, "doc_id"))
+    for name, value in {
+        "kneser_ney.GRAMS_PER_SHARD": 1_000,
+        "kneser_ney.SHORT_CODES": 20,
+        "staging.MIN_SHARDS_PER_LOT": 1,
+        "staging.MAX_LOTS": 2,
+        "sharded_weights.SHARD_ENTRIES": 1_000,
+        "sharded_weights.TEXT_BYTES_PER_WAVE": 1,
+        "sharded_weights.MAX_WAVES": 3,
+    }.items():
+        monkeypatch.setattr(f"wattledger.llm.{name}", value)
+    assert tuples(KneserNeyModel.fit(trusted).perplexity(docs, "doc_id")) == expected
+
+
+def test_a_fit_stores_little_more_than_its_model(spark, monkeypatch):
+    def stored() -> int:
+        return sum(file.stat().st_size for file in Path(shared_root(spark)).rglob("*.parquet"))
+
+    def write_and_measure(*arguments, **options) -> None:
+        write(*arguments, **options)
+        sizes.append(stored())
+
+    draw, write, sizes = random.Random(6), DataFrameWriter.parquet, [stored()]
+    texts = [" ".join(f"w{n}" for n in draw.choices(range(5_000), k=500)) for _ in range(200)]
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    KneserNeyModel.fit(documents(spark, enumerate(texts)))
+    assert max(sizes) - sizes[0] < 2 * (stored() - sizes[0])
+
+
 def test_the_plain_model_gives_all_possible_words_a_probability_of_one():
     grams = word_ngrams(prose(random.Random(0), 2_000), 3)
     probability, known = plain_kneser_ney(grams), {gram[-1] for gram in grams}

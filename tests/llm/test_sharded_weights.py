@@ -5,7 +5,8 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from wattledger.llm.packing import unpack_sorted
+from wattledger.llm.arrays import sort_hashes
+from wattledger.llm.packing import pack_signed, pack_small, unpack_signed, unpack_small, unpack_sorted
 from wattledger.llm.sharded_weights import KEY_BITS, Exploded, _requests
 
 
@@ -21,3 +22,17 @@ def test_a_block_asks_for_all_its_keys_in_little_more_room_than_they_take():
         tracemalloc.stop()
     assert np.array_equal(np.concatenate(list(unpack_sorted(requests["keys"]))), np.unique(keys))
     assert peak < 3 * keys.nbytes
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too():
+    hashes = np.array([3, 1 << 61, 2, -5, 3, 0, (1 << 61) - 1, 1])
+    rising, order = sort_hashes(hashes)
+    assert rising.tolist() == sorted(hashes)
+    assert order.tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
+def test_large_values_survive_among_small_ones():
+    runs = [[0, 255, 256, -1], [(1 << 32) - 2, (1 << 32) - 1, 1 << 32, 7], [-(1 << 63)]]
+    values, bounds = np.concatenate(runs), np.array([0, 4, 8, 9])
+    assert [run.tolist() for run in unpack_small(pack_small(values, bounds))] == runs
+    assert [run.tolist() for run in unpack_signed(pa.array(pack_signed(values, bounds)))] == runs

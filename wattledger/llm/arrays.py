@@ -19,6 +19,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit integers in rising order, and their stable `argsort`. That is faster where their high bits differ."""
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    rising = hashes[order]
+    if (rising[1:] < rising[:-1]).any():
+        mended = np.argsort(rising, kind="stable")
+        return rising[mended], order[mended]
+    return rising, order
+
+
 def release_memory() -> None:
     """Return freed memory to the system. A worker outlives its task, and would else stay as large as it ever was."""
     pa.default_memory_pool().release_unused()

@@ -7,22 +7,28 @@ table holds, of all orders, so that one join replaces the usual chain of lookups
 
 Every word and n-gram of the trusted text is in the model, under a hash. Below the single words lies a distribution
 over all possible ones, by their shape, which is all that a word outside the trusted text has.
+
+The fit groups the n-grams of each order twice: by context to count them, from the highest order down, and by suffix
+to interpolate them, from the lowest up. A context or suffix has one n-gram per word at most, however often it occurs.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import offsets_of, positions
-from wattledger.llm.sharded_weights import KEY_BITS, Exploded, ShardedWeights
+from wattledger.llm.arrays import offsets_of, positions, run_bounds, sort_hashes
+from wattledger.llm.sharded_weights import Exploded, ShardedWeights, weight_pieces, weights_step
 from wattledger.llm.spelling import N_SHAPES, START, Spelt
+from wattledger.llm.staging import KEY_BITS, PIECES, Staging, Step, opened
 from wattledger.llm.texts import text_slices, whole_text
 from wattledger.scratch import materialize, materialize_observed, scratch_folder, scratch_scope, shuffles_freed
 
@@ -34,17 +40,37 @@ WORDS_PER_SHAPE = 10_000_000
 SHAPE_SMOOTHING = 0.01
 # An n-gram's key is the XOR of its words' hashes, each rotated by this many bits for every word that follows it.
 _TURN = 21
+# A task of the fit works on about this many n-grams at a time.
+GRAMS_PER_SHARD = 400_000
+# So many of the most frequent words get a short code. That only saves room: the model is the same with any number.
+SHORT_CODES = 1 << 19
+
+
+class _Lexicon(NamedTuple):
+    """Codes that compress well: a word's is its rank among the hashes of the `frequent` words, or else its hash."""
+
+    frequent: Broadcast
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> "_Lexicon":
+        ranked = vocabulary.orderBy(F.desc("count"), "word").limit(SHORT_CODES).select("word").toArrow()
+        return cls(vocabulary.sparkSession.sparkContext.broadcast(np.append(START, ranked["word"].to_numpy())))
 
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        return pc.coalesce(pc.index_in(hashes, pa.array(self.frequent.value)).cast(pa.int64()), hashes).to_numpy()
 
-def _key(words: Sequence[str]) -> Column:
-    """The key of the n-gram in some columns, which name its last word first."""
-    turns = ((word, _TURN * back % 64) for back, word in enumerate(words))
-    turned = (F.shiftleft(word, turn).bitwiseOR(F.shiftrightunsigned(word, 64 - turn)) for word, turn in turns)
-    return F.shiftrightunsigned(reduce(Column.bitwiseXOR, turned, F.lit(0).cast("long")), 64 - KEY_BITS)
+    def keys(self, words: np.ndarray) -> np.ndarray:
+        """The key of the n-gram in each column of codes, which names its last word first."""
+        frequent, keys = self.frequent.value.view(np.uint64), np.zeros(words.shape[1], np.uint64)
+        for codes in words[::-1]:
+            hashes, unsigned = frequent.take(codes, mode="clip"), codes.view(np.uint64)
+            np.copyto(hashes, unsigned, where=unsigned >= len(frequent))
+            keys = (keys << _TURN | keys >> 64 - _TURN) ^ hashes
+        return (keys >> 64 - KEY_BITS).view(np.int64)
 
 
 def _keys(spelt: Spelt, order: int) -> np.ndarray:
-    """Row n - 1 has the `_key` of the n words that end at each place. Any number of `START` precede a text."""
+    """Row n - 1 has the key of the n words that end at each place. Any number of `START` precede a text."""
     keys, firsts = np.empty((order, len(spelt.hashes)), np.uint64), offsets_of(spelt.lengths)[:-1]
     keys[0] = spelt.hashes.view(np.uint64)
     for n in range(1, order):
@@ -54,31 +80,16 @@ def _keys(spelt: Spelt, order: int) -> np.ndarray:
     return (keys >> 64 - KEY_BITS).view(np.int64)
 
 
-def _count_ngrams(texts: DataFrame, words: Sequence[str]) -> DataFrame:
-    """The `count` of each n-gram of the highest order, partitioned by context."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            spelt = Spelt.of(batch["text"])
-            place = positions(spelt.lengths)
-            _, first, count = np.unique(_keys(spelt, len(words))[-1, place > 0], return_index=True, return_counts=True)
-            ends = np.flatnonzero(place)[first]
-            grams = (np.where(place >= back, np.roll(spelt.hashes, back), START)[ends] for back in range(len(words)))
-            yield pa.record_batch([*grams, count], [*words, "count"])
-
-    tallies = texts.mapInArrow(tally, ", ".join(f"{name} long" for name in [*words, "count"]))
-    return tallies.repartition(*words[1:]).groupBy(*words).agg(F.sum("count").alias("count"))
-
-
 def _vocabulary(texts: DataFrame) -> DataFrame:
-    """The `shape` of each different word `w0`."""
+    """The `shape` and the `count` of each different `word`."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spelt in (Spelt.of(batch["text"]) for batch in text_slices(batches)):
-            words, first = np.unique(spelt.hashes, return_index=True)
-            yield pa.record_batch({"w0": words, "shape": spelt.shapes[first]}).filter(words != START)
+            words, first, count = np.unique(spelt.hashes, return_index=True, return_counts=True)
+            yield pa.record_batch({"word": words, "shape": spelt.shapes[first], "count": count}).filter(words != START)
 
-    return texts.mapInArrow(tally, "w0 long, shape long").distinct()
+    tallies = texts.mapInArrow(tally, "word long, shape long, count long")
+    return tallies.groupBy("word", "shape").agg(F.sum("count").alias("count"))
 
 
 def _word_probabilities(vocabulary: DataFrame) -> np.ndarray:
@@ -97,48 +108,132 @@ def _discounts(have: Sequence[int]) -> Sequence[float]:
     return estimated if min(estimated) > 0 else DEFAULT_DISCOUNTS
 
 
-class _Level(NamedTuple):
-    """The stored n-grams of one order, each with its `own` share and the `mass` that its context holds back."""
+def _single(values: np.ndarray) -> np.ndarray:
+    """Doubles rounded to single precision, which is that of the model."""
+    return np.float64(np.float32(values))
+
+
+class _Figures(NamedTuple):
+    """The n-grams of one order: their `total` count, how many have the counts 1, 2 and more, and the `discounts`."""
 
-    grams: DataFrame
-    size: int
+    total: int
+    kinds: Sequence[int]
+    discounts: Sequence[float]
 
     @classmethod
-    def of(cls, counts: DataFrame, words: Sequence[str]) -> "_Level":
-        """Discount a table of counts. A context has one row for each word at most, however often it occurs."""
-        count, kind = F.col("count"), F.least("count", F.lit(3))
-        sums = {"total": F.sum(count), **{f"kind_{k}": F.count_if(kind == k) for k in (1, 2, 3)}}
-        figures = {"size": F.count("*"), **{f"have_{k}": F.count_if(count == k) for k in (1, 2, 3, 4)}}
-        if context := words[1:]:
-            same_context = Window.partitionBy(*context)
-            columns = {name: value.over(same_context) for name, value in sums.items()}
-            columns["leads"] = F.col("w0") == F.min("w0").over(same_context)
-            stored, measured = materialize_observed(counts.withColumns(columns), **figures)
+    def of(cls, reports: Iterator[DataFrame]) -> "_Figures":
+        reported = (figures.ravel() for lot in reports for figures in opened(lot.toArrow()))
+        size, total, *have = sum(reported, np.zeros(6, np.int64)).tolist()
+        return cls(total, (have[0], have[1], size - have[0] - have[1]), _discounts(have))
+
+    def held_back(self, kinds: Sequence) -> float | np.ndarray:
+        """What the discounts take from a context whose n-grams are of these `kinds`."""
+        return sum(discount * kind for discount, kind in zip(self.discounts, kinds))
+
+
+@dataclass(frozen=True)
+class _Level:
+    """What tasks do with the n-grams of `n` words. In their matrices, an n-gram is a column that starts with codes."""
+
+    n: int
+    # How the n-grams of each order, from the single words up, are sharded.
+    layouts: Sequence[Step]
+    lexicon: _Lexicon
+
+    def step(self, name: str, n: int | None = None) -> Step:
+        """A step of this level, or of that of `n`."""
+        n = n or self.n
+        return replace(self.layouts[n - 1], name=f"{name}-{n}")
+
+    @property
+    def figures(self) -> Step:
+        """Where each shard reports how many n-grams it has, their total count, and how many have the counts 1 to 4."""
+        return Step.of(f"figures-{self.n}", 1)
+
+    def _summed(self, tallies: np.ndarray) -> np.ndarray:
+        """Add up the counts, in the last row, of equal n-grams."""
+        keys, order = sort_hashes(self.lexicon.keys(tallies[:-1]))
+        firsts = run_bounds(keys)[:-1]
+        return np.vstack([tallies[:-1].take(order[firsts], axis=1), np.add.reduceat(tallies[-1, order], firsts)])
+
+    def _tallied(self, words: Sequence[np.ndarray]) -> pa.Table:
+        """Count some n-grams, for the shards of their contexts. A single word has none, and goes by itself."""
+        tallies = self._summed(np.vstack([*words, np.ones_like(words[0])]))
+        keys = self.lexicon.keys(tallies[1:-1] if len(words) > 1 else tallies[:1])
+        return self.step("count", len(words)).pieces(keys, tallies)
+
+    def tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count the n-grams of some texts."""
+        for spelt in (Spelt.of(batch["text"]) for batch in text_slices(batches)):
+            codes, place = self.lexicon.codes(spelt.hashes), positions(spelt.lengths)
+            ends = np.flatnonzero(place)
+            words = [codes[ends - np.minimum(back, place[ends])] for back in range(self.n)]
+            yield from self._tallied(words).to_batches()
+
+    def priors(self, by_shape: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give the single words of a vocabulary the probabilities of their shapes, in place of those of suffixes."""
+        for batch in batches:
+            words = self.lexicon.codes(batch["word"].to_numpy())[None]
+            columns = [*words, by_shape[batch["shape"].to_numpy()]]
+            yield from self.step("interpolate").pieces(self.lexicon.keys(words), columns).to_batches()
+
+    def count(self, pieces: pa.Table) -> Iterator[pa.Table]:
+        """Finish the counts of a shard of contexts, and pass each n-gram on to its suffix with its context's sums."""
+        # A frequent context has a tally from every slice of text, so they are added up while they are opened.
+        held, waiting = [], 0
+        for tallies in opened(pieces):
+            held.append(tallies)
+            if (waiting := waiting + tallies.shape[1]) > 2 * GRAMS_PER_SHARD + held[0].shape[1]:
+                held, waiting = [self._summed(np.hstack(held))], 0
+        grams = self._summed(np.hstack(held))
+        del held
+        figures = [grams.shape[1], grams[-1].sum(), *(np.count_nonzero(grams[-1] == k) for k in (1, 2, 3, 4))]
+        yield self.figures.pieces(np.zeros(1, np.int64), np.array(figures)[:, None])
+        if self.n == 1:
+            # All single words share the empty context, whose sums are only known from the figures.
+            unknown = np.zeros((5, grams.shape[1]), np.int64)
+            yield self.step("interpolate").pieces(self.lexicon.keys(grams[:1]), [*grams, *unknown])
+            return
+        contexts, order = sort_hashes(self.lexicon.keys(grams[1:-1]))
+        grams, bounds = grams.take(order, axis=1), run_bounds(contexts)
+        suffixes, count, lengths = grams[: self.n - 1], grams[-1], np.diff(bounds)
+        # Below the highest order, an n-gram's count is the number of different words seen before it.
+        yield self._tallied(suffixes)
+        kinds = (np.add.reduceat(np.minimum(count, 3) == k, bounds[:-1], dtype=np.int64) for k in (1, 2, 3))
+        total, leads = np.repeat(np.add.reduceat(count, bounds[:-1]), lengths), positions(lengths) == 0
+        columns = [*grams, total, *(np.repeat(kind, lengths) for kind in kinds), leads.astype(np.int64)]
+        yield self.step("interpolate").pieces(self.lexicon.keys(suffixes), columns)
+
+    def interpolate(self, figures: _Figures, weights: Step, pieces: pa.Table) -> Iterator[pa.Table]:
+        """Join a shard's n-grams to their suffixes, to find their probabilities and weights, and the backoffs.
+
+        An n-gram that is a suffix in turn takes its weight along, and enters the model from the next level.
+        """
+        # The n-grams have more columns than their suffixes, which have a probability and a weight at most.
+        n_suffix = max(self.n - 1, 1)
+        is_gram = pc.greater(pc.list_value_length(pieces["columns"]), n_suffix + 2)
+        grams, shorter = (np.hstack(list(opened(pieces.filter(side)))) for side in (is_gram, pc.invert(is_gram)))
+        words, (count, total, *kinds, leads) = grams[: self.n], grams[self.n :]
+        suffixes = self.lexicon.keys(shorter[:n_suffix])
+        if self.n == 1:
+            total, kinds, lower = figures.total, figures.kinds, shorter[-1].view(np.float64)
+        else:
+            lower, lower_weight = shorter[-2:].astype(np.int32).view(np.float32)
+        own = _single((count - np.array(figures.discounts)[np.minimum(count, 3) - 1]) / total)
+        mass = _single(figures.held_back(kinds) / total)
+        inherited = mass * lower[pc.index_in(self.lexicon.keys(words[:n_suffix]), pa.array(suffixes)).to_numpy()]
+        keys, weight, entries = self.lexicon.keys(words), np.log1p(own / inherited), []
+        if self.n < len(self.layouts):
+            bits = np.float32([own + inherited, weight]).view(np.int32).astype(np.int64)
+            yield self.step("interpolate", self.n + 1).pieces(keys, [*words, *bits])
         else:
-            stored, measured = materialize_observed(counts, **figures, **sums)
-            stored = stored.withColumns({"leads": F.lit(False), **{name: F.lit(measured[name] or 0) for name in sums}})
-        discounts = _discounts([measured[f"have_{k}"] for k in (1, 2, 3, 4)])
-        held_back = sum(discount * F.col(f"kind_{k}") for k, discount in enumerate(discounts, 1))
-        left = count - F.lit(list(discounts))[kind - 1]
-        shares = [F.try_divide(left, "total").alias("own"), F.try_divide(held_back, "total").alias("mass")]
-        return cls(stored.select(*words, "leads", *shares), measured["size"])
-
-
-def _interpolated(grams: DataFrame, words: Sequence[str], shorter: DataFrame) -> DataFrame:
-    """Store each n-gram's `key`, `weight` and `probability`, and once for each `context` its `backoff`."""
-    shares = [F.col(name).cast("float") for name in ("own", "mass")]
-    lower = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("lower"))
-    joined = grams.select(*words, "leads", *shares).join(lower, _key(words[:-1] or words) == F.col("suffix"))
-    inherited = F.col("mass").cast("double") * F.col("lower")
-    return materialize(
-        joined.select(
-            _key(words).alias("key"),
-            F.log1p(F.col("own") / inherited).cast("float").alias("weight"),
-            (F.col("own") + inherited).cast("float").alias("probability"),
-            F.when(F.col("leads"), _key(words[1:])).alias("context"),
-            F.when(F.col("leads"), F.log("mass")).cast("float").alias("backoff"),
-        )
-    )
+            entries.append((keys, weight))
+        if self.n > 1:
+            leads = np.flatnonzero(leads)
+            entries += [(suffixes, lower_weight), (self.lexicon.keys(words[1:].take(leads, 1)), np.log(mass[leads]))]
+            del grams, shorter, words, count, total, kinds
+            keys, weight = map(np.concatenate, zip(*entries))
+            yield weight_pieces(weights, keys, _single(weight))
 
 
 @dataclass(frozen=True)
@@ -154,25 +249,30 @@ class KneserNeyModel:
         """Learn from the whole `text` of all rows. Without rows, all words are as likely."""
         if order < 2:
             raise ValueError("A Kneser-Ney model needs an order of 2 or more.")
-        spark, words = trusted.sparkSession, [f"w{back}" for back in range(order)]
+        spark = trusted.sparkSession
         location = f"{scratch_folder(spark)}/weights"
         with scratch_scope(spark), shuffles_freed(spark):
-            texts = materialize(trusted.select(whole_text()))
-            levels = [_Level.of(_count_ngrams(texts, words), words)]
-            # Below the highest order, an n-gram's count is the number of different words seen before it.
-            for n in range(order - 1, 0, -1):
-                levels.insert(0, _Level.of(levels[0].grams.groupBy(*words[:n]).count(), words[:n]))
-
-            vocabulary = materialize(_vocabulary(texts))
-            by_shape = _word_probabilities(vocabulary)
-            of_shape = F.arrow_udf(lambda shapes: pa.array(by_shape[shapes.to_numpy()]), "double")
-            shorter, entries = vocabulary.select(_key(["w0"]).alias("key"), of_shape("shape").alias("probability")), []
-            for n, level in enumerate(levels, 1):
-                shorter = _interpolated(level.grams, words[:n], shorter)
-                entries += [shorter.select("key", "weight"), shorter.select("context", "backoff").dropna()]
-            size = sum(level.size for level in levels)
-            weights = ShardedWeights.store(reduce(DataFrame.union, entries), size, location)
-            (for_new_words,) = levels[0].grams.select("mass").first() or [1.0]
+            staging = Staging(spark)
+            with scratch_scope(spark):
+                texts = materialize(trusted.select(whole_text()))
+                vocabulary, measured = materialize_observed(_vocabulary(texts), words=F.zeroifnull(F.sum("count")))
+                by_shape, lexicon = _word_probabilities(vocabulary), _Lexicon.of(vocabulary)
+                shards = 1 + measured["words"] // GRAMS_PER_SHARD
+                layouts = [Step.of("words", math.ceil(shards / 4)), *[Step.of("n-grams", shards)] * (order - 1)]
+                levels = [_Level(n, layouts, lexicon) for n in range(1, order + 1)]
+                staging.add(vocabulary.mapInArrow(partial(levels[0].priors, by_shape), PIECES))
+                staging.add(texts.mapInArrow(levels[-1].tally, PIECES))
+
+            for level in reversed(levels):
+                staging.run(level.step("count"), level.count)
+            figures = [_Figures.of(staging.take(level.figures)) for level in levels]
+            size = sum(sum(own.kinds) for own in figures)
+            for level, own in zip(levels, figures):
+                staging.run(level.step("interpolate"), partial(level.interpolate, own, weights_step(size)))
+            lexicon.frequent.destroy()
+            weights = ShardedWeights.store(staging, size, location)
+        of_words = figures[0]
+        for_new_words = of_words.held_back(of_words.kinds) / of_words.total if size else 1.0
         return cls(order, weights, math.log(for_new_words) + np.log(by_shape))
 
     def perplexity(self, docs: DataFrame, *carried: str) -> DataFrame:

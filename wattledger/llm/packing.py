@@ -1,11 +1,15 @@
 """Runs of whole numbers as compressed bytes, so that one shuffled row can carry many thousands."""
 
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
+# The bytes per value and the number of values in a run of small ones.
+_HEADER = "<BI"
+
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     """Compress each run of 64-bit values, one byte position after the other, since each has statistics of its own."""
@@ -13,8 +17,8 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     for start, stop in zip(bounds, bounds[1:]):
         stream = compressor.compressobj(size=planes[start:stop].size)
         parts = [
-            stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for plane in planes[start:stop].T
+            stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            for plane in np.ascontiguousarray(planes[start:stop].T)
         ]
         runs.append(b"".join([*parts, stream.flush()]))
     return runs
@@ -28,6 +32,48 @@ def unpack(packed: pa.ChunkedArray) -> Iterator[np.ndarray]:
         yield np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
 
+def pack_small(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Like `pack`, for values that mostly fit in four bytes. The others leave a zero, and follow their run whole."""
+    values, compressor, runs = values.view(np.uint64), zstandard.ZstdCompressor(level=1), []
+    is_large = values >= (1 << 32) - 1
+    small = (values.astype(np.uint32) + 1) * ~is_large
+    width = max(int(small.max(initial=0)).bit_length() + 7 >> 3, 1)
+    planes = np.ascontiguousarray(small.view(np.uint8).reshape(-1, 4).T[:width])
+    for start, stop in zip(bounds, bounds[1:]):
+        large = values[start:stop][is_large[start:stop]].tobytes()
+        stream = compressor.compressobj(size=planes[:, start:stop].size + len(large))
+        parts = [
+            stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes[:, start:stop]
+        ]
+        header = struct.pack(_HEADER, width, stop - start)
+        runs.append(b"".join([header, *parts, stream.compress(large), stream.flush()]))
+    return runs
+
+
+def unpack_small(packed: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """The runs that `pack_small` was given."""
+    decompressor = zstandard.ZstdDecompressor()
+    for run in packed:
+        width, length = struct.unpack_from(_HEADER, run)
+        data, values = decompressor.decompress(run[struct.calcsize(_HEADER) :]), np.zeros(length, np.int64)
+        for place in range(width):
+            values.view(np.uint8)[place::8] = np.frombuffer(data, np.uint8, length, place * length)
+        values -= 1
+        if large := data[width * length :]:
+            values[values < 0] = np.frombuffer(large, np.int64)
+        yield values
+
+
+def pack_signed(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """`pack_small` for values of either sign, which moves to the lowest bit so that the high bytes stay empty."""
+    return pack_small(values << 1 ^ values >> 63, bounds)
+
+
+def unpack_signed(packed: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """The runs that `pack_signed` was given."""
+    return ((run.view(np.uint64) >> 1).view(np.int64) ^ -(run & 1) for run in unpack_small(packed.to_pylist()))
+
+
 def pack_sorted(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     """`pack` for rising values, of which only the gaps are kept."""
     firsts, gaps = bounds[bounds < len(values)], np.diff(values, prepend=0)

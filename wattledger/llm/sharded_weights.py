@@ -8,10 +8,14 @@ The texts never move, and no n-gram gets a row of its own:
    of blocks, so neither a frequent n-gram nor a large corpus makes a task larger.
 3. The sums of a block are added up.
 
+The requests outweigh the texts. So a large corpus goes through these steps in a few waves, each of which frees its
+shuffle files before the next begins. The table is stored in buckets, and stays there unless it has to be copied.
+
 Weights are whole multiples of a tiny unit, so a text's total does not depend on the block that it was in.
 """
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -21,24 +25,31 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import owners, release_memory
-from wattledger.llm.packing import pack, pack_sorted, unpack, unpack_sorted
-from wattledger.llm.texts import text_slices, whole_text
+from wattledger.llm.arrays import owners, release_memory, run_bounds, sort_hashes
+from wattledger.llm.packing import pack, pack_signed, pack_sorted, unpack, unpack_signed, unpack_sorted
+from wattledger.llm.selection import MAX_BUCKETS_SETTING
+from wattledger.llm.staging import KEY_BITS, SHARDS_PER_TASK, Staging, Step
+from wattledger.llm.texts import SLICE_BYTES, text_slices, whole_text
+from wattledger.partitions import task_count
+from wattledger.scratch import materialize, shuffles_freed
+from wattledger.sources.folders import small_batches
 
-KEY_BITS = 62
 UNIT = 2.0**-20
 SHARD_ENTRIES = 400_000
 # The filter has a 64-bit word for so many entries, and 32 MB at most. Beyond that it only lets more through.
 ENTRIES_PER_WORD, MAX_SCREEN_BITS = 5, 22
-SLICES_PER_BLOCK, BATCHES_PER_PIECE = 5, 32
+SLICES_PER_BLOCK = 5
 # Sorting keys takes several times their room, so a block sorts them in two to this power of ranges, one at a time.
 RANGE_BITS = 3
 # There is a copy of a shard for each time that the corpus holds this much text.
 TEXT_BYTES_PER_TASK = 64 << 20
+# Every wave scans the corpus and the table, so their number is bounded: beyond it, they grow instead.
+TEXT_BYTES_PER_WAVE, MAX_WAVES = 96 << 20, 7
 
 
 class Exploded(NamedTuple):
@@ -65,12 +76,13 @@ def _marks(keys: np.ndarray) -> np.ndarray:
 
 def _inverted(keys: list[np.ndarray], rows: list[np.ndarray], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, and each use of one as its rank times `n_rows` plus its row, both sorted."""
-    coded = pa.chunked_array(keys).dictionary_encode().combine_chunks()
-    distinct, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    uses = (rank * n_rows)[coded.indices.to_numpy()]
-    uses += np.concatenate(rows)
-    uses.sort()
-    return distinct, uses
+    rising, order = sort_hashes(np.concatenate(keys))
+    bounds = run_bounds(rising)
+    uses = owners(np.diff(bounds))
+    uses *= n_rows
+    uses += np.concatenate(rows)[order]
+    uses.sort(kind="stable")
+    return rising[bounds[:-1]], uses
 
 
 def _screened(exploded: Exploded, first_row: int, screen: np.ndarray, range_bits: int) -> Iterator[tuple]:
@@ -124,7 +136,7 @@ def _look_up(requests: pa.Table, shard: pa.Table) -> pa.Table:
     """Answer each request with the `sums` of the weights that its rows match."""
     # A last entry that no key equals ends every search.
     held = np.concatenate([*unpack_sorted(shard["keys"]), [1 << KEY_BITS]])
-    weights, sums = np.concatenate([*unpack(shard["weights"]), [0]]), []
+    weights, sums = np.concatenate([*unpack_signed(shard["weights"]), [0]]), []
     asked = zip(unpack_sorted(requests["keys"]), unpack_sorted(requests["uses"]), requests["n_rows"].to_pylist())
     for keys, uses, n_rows in asked:
         at, (rank, row) = np.searchsorted(held, keys), np.divmod(uses, n_rows)
@@ -140,64 +152,93 @@ def _add_up(replies: pa.Table) -> pa.Table:
     return rows.drop_columns("total").append_column("total", pa.array(totals))
 
 
+def weights_step(n_entries: int) -> Step:
+    """The step that gathers a table of about so many entries."""
+    return Step.of("weights", 1 << _bits_for(n_entries / SHARD_ENTRIES))
+
+
+def weight_pieces(step: Step, keys: np.ndarray, weights: np.ndarray) -> pa.Table:
+    """Some entries of a table, as pieces for its `weights_step`. A key is a 62-bit hash, and its weights add up."""
+    keys, order = sort_hashes(keys)
+    units, shard_bits = np.rint(weights[order] / UNIT).astype(np.int64), _bits_for(step.shards)
+    bounds = np.unique(_shard_bounds(keys, shard_bits))
+    shards = keys[bounds[:-1]] >> KEY_BITS - shard_bits
+    return step.addressed(shards, pack_sorted(keys, bounds), pack_signed(units, bounds))
+
+
 @dataclass(frozen=True)
 class ShardedWeights:
-    """The stored `shards` of a table, two to the power `shard_bits` of them, and each one's part of the `screen`."""
+    """The stored `shards` of a table, two to the power `shard_bits` of them, and the `screen` of all their keys."""
 
     shards: DataFrame
     shard_bits: int
     screen: Broadcast
 
     @classmethod
-    def store(cls, entries: DataFrame, n_entries: int, location: str) -> "ShardedWeights":
-        """Write about `n_entries` rows of `key` and `weight`. A key is a 62-bit hash, and its weights add up."""
-        shard_bits = _bits_for(n_entries / SHARD_ENTRIES)
+    def store(cls, staging: Staging, n_entries: int, location: str) -> "ShardedWeights":
+        """Merge the `weight_pieces` that wait for the `weights_step` of `n_entries`, into a new folder."""
+        spark, step = staging.spark, weights_step(n_entries)
+        shard_bits = _bits_for(step.shards)
         screen_bits = max(min(_bits_for(n_entries / ENTRIES_PER_WORD), MAX_SCREEN_BITS), shard_bits)
 
-        def packed(keys: np.ndarray, weights: np.ndarray) -> pa.Table:
-            keys, entry = np.unique(keys, return_inverse=True)
-            bounds, weights = np.unique(_shard_bounds(keys, shard_bits)), np.bincount(entry, weights).astype(np.int64)
-            shards = keys[bounds[:-1]] >> KEY_BITS - shard_bits
-            return pa.table({"shard": shards, "keys": pack_sorted(keys, bounds), "weights": pack(weights, bounds)})
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for some in map(pa.Table.from_batches, batched(batches, BATCHES_PER_PIECE)):
-                yield from packed(some["key"].to_numpy(), np.rint(some["weight"].to_numpy() / UNIT)).to_batches()
-            release_memory()
-
         def merge(pieces: pa.Table) -> pa.Table:
-            keys = np.concatenate(list(unpack_sorted(pieces["keys"])))
-            screen = np.zeros(1 << screen_bits - shard_bits, np.int64)
+            keys, units = (pc.list_element(pieces["columns"], column) for column in (0, 1))
+            keys, order = sort_hashes(np.concatenate(list(unpack_sorted(keys))))
+            firsts = run_bounds(keys)[:-1]
+            keys, weights = keys[firsts], np.add.reduceat(np.concatenate(list(unpack_signed(units)))[order], firsts)
+            screen, whole = np.zeros(1 << screen_bits - shard_bits, np.int64), np.array([0, len(keys)])
             np.bitwise_or.at(screen, (keys >> KEY_BITS - screen_bits) % len(screen), _marks(keys))
-            shard = packed(keys, np.concatenate(list(unpack(pieces["weights"]))))
-            return shard.append_column("screen", pa.array([screen.tobytes()]))
-
-        schema = "shard long, keys binary, weights binary"
-        pieces = entries.mapInArrow(cut, schema).groupBy("shard")
-        pieces.applyInArrow(merge, f"{schema}, screen binary").write.parquet(location)
-        shards = entries.sparkSession.read.schema(f"{schema}, screen binary").parquet(location)
-        parts, empty = dict(shards.select("shard", "screen").toLocalIterator()), bytes(8 << screen_bits - shard_bits)
-        screen = entries.sparkSession.sparkContext.broadcast([parts.get(n, empty) for n in range(1 << shard_bits)])
-        return cls(shards.drop("screen"), shard_bits, screen)
+            packed = {"keys": pack_sorted(keys, whole), "weights": pack_signed(weights, whole)}
+            return pa.table({"shard": keys[:1] >> KEY_BITS - shard_bits, **packed, "screen": [screen.tobytes()]})
+
+        schema, name = "shard long, keys binary, weights binary, screen binary", f"weights_{uuid.uuid4().hex}"
+        buckets = max(step.shards // SHARDS_PER_TASK, min(step.shards, task_count(spark)))
+        buckets = min(buckets, int(spark.conf.get(MAX_BUCKETS_SETTING)))
+        spark.createDataFrame([], schema).limit(0).write.bucketBy(buckets, "shard").saveAsTable(
+            name, "parquet", path=location
+        )
+        try:
+            with shuffles_freed(spark):
+                for lot in staging.take_shards(step):
+                    lot.applyInArrow(merge, schema).write.insertInto(name)
+            shards = spark.table(name)
+        finally:
+            # The table is external, so its files outlast its name.
+            spark.sql(f"DROP TABLE {name}")
+        parts = np.zeros((step.shards, 1 << screen_bits - shard_bits), np.int64)
+        for shard, part in shards.select("shard", "screen").toLocalIterator():
+            parts[shard] = np.frombuffer(part, np.int64)
+        return cls(shards.drop("screen"), shard_bits, spark.sparkContext.broadcast(parts.ravel()))
 
     def totals(self, docs: DataFrame, carried: Sequence[str], explode: Callable[[pa.Array], Exploded]) -> DataFrame:
-        """Return the `carried` columns of every row, the `length` of its exploded `text` and its `total` weight."""
-        screen_parts, shard_bits = self.screen, self.shard_bits
+        """Store the `carried` columns of every row, the `length` of its exploded `text` and its `total` weight."""
+        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+        waves = min(1 + size // TEXT_BYTES_PER_WAVE, MAX_WAVES)
+        wave = F.pmod(F.xxhash64(*carried, "text"), F.lit(waves))
+        with shuffles_freed(docs.sparkSession), small_batches(docs.sparkSession, SLICE_BYTES):
+            parts = (self._totals(docs.where(wave == n), size // waves, carried, explode) for n in range(waves))
+            return reduce(DataFrame.union, map(materialize, parts))
+
+    def _totals(self, docs: DataFrame, size: int, carried: Sequence[str], explode: Callable) -> DataFrame:
+        """The `totals` of one wave, which has about `size` bytes of text."""
+        screen, shard_bits = self.screen, self.shard_bits
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            screen = np.frombuffer(b"".join(screen_parts.value), np.int64)
             for slices in batched(text_slices(batches), SLICES_PER_BLOCK):
-                yield from _requests(slices, explode, screen, shard_bits).to_batches()
+                yield from _requests(slices, explode, screen.value, shard_bits).to_batches()
                 release_memory()
 
-        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-        batches = 1 + size // (TEXT_BYTES_PER_TASK << shard_bits)
+        # A wave has only a part of each partition, so a task takes several of them to fill its blocks.
+        tasks = max(math.ceil(size / TEXT_BYTES_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
         # In a fixed order, a retried task cuts the same blocks.
-        rows = docs.select(*carried, whole_text()).sortWithinPartitions(F.xxhash64(*carried, "text"))
+        rows = docs.select(*carried, whole_text()).coalesce(tasks).sortWithinPartitions(F.xxhash64(*carried, "text"))
         schema = "block long, shard long, n_rows long, keys binary, uses binary, rows binary"
         requests = rows.withColumn("_row", F.monotonically_increasing_id()).mapInArrow(ask, schema)
-        asking = requests.withColumn("batch", F.pmod(F.hash("block"), F.lit(batches))).groupBy("shard", "batch")
-        copies = self.shards.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-        joined = asking.cogroup(copies.groupBy("shard", "batch"))
+        shards, groups = self.shards, ["shard"]
+        if (batches := 1 + size // (TEXT_BYTES_PER_TASK << shard_bits)) > 1:
+            requests = requests.withColumn("batch", F.pmod(F.hash("block"), F.lit(batches)))
+            shards = shards.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+            groups.append("batch")
+        joined = requests.groupBy(*groups).cogroup(shards.groupBy(*groups))
         replies = joined.applyInArrow(_look_up, "block long, rows binary, sums binary").groupBy("block")
         return replies.applyInArrow(_add_up, ", ".join([*map(" ".join, rows.dtypes[:-1]), "length long, total double"]))

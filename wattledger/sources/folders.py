@@ -258,16 +258,16 @@ def for_each(rows: DataFrame, action: Callable[..., None]) -> None:
 
 
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Have the jobs that run inside the block hand Python their rows about `CONTENT_BATCH_BYTES` at a time."""
-    before = spark.conf.get(BATCH_SIZE_SETTING, None)
-    spark.conf.set(BATCH_SIZE_SETTING, CONTENT_BATCH_BYTES)
+def small_batches(spark: SparkSession, size: int | None = None) -> Iterator[None]:
+    """Have the jobs inside the block hand Python their rows about `size`, or `CONTENT_BATCH_BYTES`, at a time."""
+    before, size = spark.conf.get(BATCH_SIZE_SETTING, None), size or CONTENT_BATCH_BYTES
+    spark.conf.set(BATCH_SIZE_SETTING, size)
     try:
         yield
     finally:
         if before is None:
             spark.conf.unset(BATCH_SIZE_SETTING)
-        elif before != str(CONTENT_BATCH_BYTES):
+        elif before != str(size):
             spark.conf.set(BATCH_SIZE_SETTING, before)
 
 
