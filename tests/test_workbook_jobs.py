@@ -436,6 +436,21 @@ def test_a_stream_writes_its_sheets_in_small_batches(spark, tmp_path, book, monk
     assert limits == [str(2 << 20)]
 
 
+def test_a_task_that_renders_sheets_needs_no_second_python_worker(spark, tmp_path, book, monkeypatch):
+    def note_and_write(lines, *arguments):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        stored.extend(lines.inputFiles())
+        return write_sheets(lines, *arguments)
+
+    write_sheets, plans, stored = delivering.write_sheets, [], []
+    monkeypatch.setattr(delivering, "write_sheets", note_and_write)
+    inbox = land(tmp_path / "in", {"a.xlsx": upload(WORKED_EXPORT)})
+    Inbox(spark, inbox, f"{tmp_path}/out", book).watch().awaitTermination()
+    assert len(written_rows(tmp_path / "out/a.xlsx.import/a_transforme.xlsx")) == 13
+    assert ["Python" in plan or "Arrow" in plan for plan in plans] == [False]
+    assert stored and not any(os.path.exists(uri.removeprefix("file:")) for uri in stored)
+
+
 def test_a_polling_stream_answers_empty_and_hidden_files_that_land_alone(spark, tmp_path, chart):
     (inbox := tmp_path / "in").mkdir()
     report = report_table(spark, Folder.at(spark, tmp_path / "out"))

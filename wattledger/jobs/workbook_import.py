@@ -13,8 +13,8 @@ from wattledger.operators.contracts import keep_contracts
 from wattledger.operators.grids import bind_headers
 from wattledger.operators.lines import order_lines
 from wattledger.rules import DEFAULT_RULES, ImportRules
-from wattledger.scratch import materialize, scratch_scope
-from wattledger.sources.folders import REPORT, Folder, fitting_name, split_location
+from wattledger.scratch import materialize, materialized, scratch_scope
+from wattledger.sources.folders import REPORT, Folder, fitting_name, small_batches, split_location
 from wattledger.sources.outbox import Outbox
 from wattledger.sources.published import publish, read_published
 from wattledger.sources.workbooks import MAX_SHEET_LINES, file_verdicts, scan_sheets, sheet_grid
@@ -31,7 +31,11 @@ def write_import_workbooks(
     sized = contracts.withColumn("line_count", F.col("contract_count") * LINES_PER_CONTRACT)
     # An export that will be refused needs no lines beyond those that tell its size.
     sized = sized.where((F.col("line_count") <= max_lines) | (F.col("contract_no") == 1))
-    return outbox.deliver(order_lines(sized, book, "line_count"), targets, IMPORT_HEADERS, max_lines).select(
+    lines = order_lines(sized, book, "line_count").select("source_id", "line_pos", "line_count", *IMPORT_COLUMNS)
+    # Folding labels and rendering sheets both run in Python. A task that did both would hold two workers at once.
+    with small_batches(lines.sparkSession), materialized(lines) as stored:
+        written = outbox.deliver(stored, targets, IMPORT_HEADERS, max_lines)
+    return written.select(
         "source_id",
         F.when(F.col("written"), "written").otherwise("too_large").alias("status"),
         F.concat(F.lit(f"{outbox.folder.uri}/"), "path").alias("output_path"),

@@ -79,6 +79,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block. Unlike with `scratch_scope`, what the block itself stores is kept."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        rows.write.parquet(f"{folder}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    finally:
+        filesystem, path = hadoop_path(rows.sparkSession, folder)
+        filesystem.delete(path, True)
+
+
 def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`materialize`, and the values of some aggregates over the rows, taken while they are written."""
     observation = Observation()
