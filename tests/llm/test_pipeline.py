@@ -3,8 +3,11 @@
 import hashlib
 import random
 import re
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -114,3 +117,27 @@ def test_a_whole_run_equals_its_stages_one_by_one(spark, after):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
     assert result.collect() == [] and "token_ids" in result.columns
+
+
+def test_the_quality_stage_keeps_no_shuffled_n_grams_on_disk(spark, tmp_path):
+    def shuffle_files() -> dict[Path, int]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        sizes = {}
+        for file in (file for folder in folders for file in Path(folder).rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return sizes
+
+    def write_and_measure(*arguments, **options) -> None:
+        write(*arguments, **options)
+        left.append(sum(size for file, size in shuffle_files().items() if file not in earlier))
+
+    draw = random.Random(1)
+    rows = [(n, prose(draw, 2_000), "en", "web") for n in range(50)]
+    folder = write_corpus(spark, tmp_path, rows, [(n, 1, 0) for n in range(50)])
+    write, earlier, left = DataFrameWriter.parquet, shuffle_files(), []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_measure)
+        kept = corpus_pipeline.remove_poor(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert ids(kept) == list(range(50))
+    assert max(left) < sum(len(text) for _, text, *_ in rows) / 10
